@@ -1,0 +1,74 @@
+"""Iterative graph operators on edge lists. Each pass is checkpointed in the shared folder."""
+
+from __future__ import annotations
+
+from functools import reduce
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from velotide.session import checkpoint
+
+_STEPS_PER_CHECKPOINT = 3
+
+
+def connected_components(edges: DataFrame) -> DataFrame:
+    """The `component` of each `vertex` that an edge (`a`, `b`) links to another vertex.
+
+    A component is named after one of its vertices. This is randomised contraction (Bögeholz, Brand
+    and Todor, 2020): every vertex merges into the neighbour that hashes lowest, so the graph shrinks
+    by a constant factor per pass, long chains included, and the edge list never grows.
+    """
+    both_ways = edges.where("a <> b").selectExpr("inline(array(struct(a, b), struct(b AS a, a AS b)))")
+    edges = checkpoint(both_ways.distinct())
+    merges = []
+    while not edges.isEmpty():
+        seed = len(merges)
+        lowest = edges.groupBy("a").agg(F.expr(f"min_by(b, xxhash64(b, {seed})) AS b"))
+        merge = lowest.selectExpr("a AS vertex", f"IF(xxhash64(b, {seed}) < xxhash64(a, {seed}), b, a) AS component")
+        merge = checkpoint(_follow(merge, merge))
+        renamed = edges.join(merge.toDF("a", "new_a"), "a").join(merge.toDF("b", "new_b"), "b")
+        edges = checkpoint(renamed.where("new_a <> new_b").selectExpr("new_a AS a", "new_b AS b").distinct())
+        merges.append(merge)
+    return reduce(lambda later, merge: _follow(merge, later), reversed(merges), edges.toDF("vertex", "component"))
+
+
+def _follow(merge: DataFrame, later: DataFrame) -> DataFrame:
+    """Apply one renaming of vertices after another."""
+    joined = merge.join(later.toDF("component", "renamed"), "component", "left")
+    return joined.selectExpr("vertex", "coalesce(renamed, component) AS component")
+
+
+def greedy_transfers(routes: DataFrame) -> DataFrame:
+    """Use the routes in order of `cost`, `source`, `sink`, each time moving all that both ends still allow.
+
+    `routes` has those three columns, the source's `supply` and the sink's `demand`. The result has
+    `source`, `sink`, `cost` and `amount` for the routes that move anything. It equals the one-by-one
+    result, but each step settles, in parallel, every route whose amount is already certain.
+    """
+    open_routes = routes.withColumn("amount", F.lit(None).cast("bigint"))
+    settled = []
+    while True:
+        for _ in range(_STEPS_PER_CHECKPOINT):
+            open_routes = _settle(open_routes)
+        state = checkpoint(open_routes)
+        settled.append(state.where("amount IS NOT NULL").select("source", "sink", "cost", "amount"))
+        open_routes = state.where("amount IS NULL")
+        if open_routes.isEmpty():
+            return reduce(DataFrame.unionByName, settled)
+
+
+def _settle(routes: DataFrame) -> DataFrame:
+    """Settle the routes that get their full load even if every cheaper route at either end does too."""
+    at_source, at_sink = Window.partitionBy("source"), Window.partitionBy("sink")
+    so_far = Window.unboundedPreceding, Window.currentRow
+    return (
+        routes.withColumn("load", F.expr("IF(amount IS NULL, least(supply, demand), 0)"))
+        .withColumn("sent", F.sum("load").over(at_source.orderBy("cost", "sink").rowsBetween(*so_far)))
+        .withColumn("received", F.sum("load").over(at_sink.orderBy("cost", "source").rowsBetween(*so_far)))
+        .withColumn("moved", F.expr("IF(sent <= supply AND received <= demand, load, 0)"))
+        .withColumn("demand", F.col("demand") - F.sum("moved").over(at_sink))
+        .withColumn("supply", F.col("supply") - F.sum("moved").over(at_source))
+        .selectExpr("source", "sink", "cost", "supply", "demand", "coalesce(amount, nullif(moved, 0)) AS amount")
+        .where("amount IS NOT NULL OR (supply > 0 AND demand > 0)")
+    )

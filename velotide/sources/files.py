@@ -1,0 +1,54 @@
+"""The few file-system calls that Spark's readers and writers don't offer, on any Hadoop file system."""
+
+from __future__ import annotations
+
+from pyspark.sql import SparkSession
+
+
+class Files:
+    """The file system that holds `root`."""
+
+    def __init__(self, spark: SparkSession, root: str):
+        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._system = self._path(root).getFileSystem(spark._jsc.hadoopConfiguration())
+
+    def exists(self, path: str) -> bool:
+        return self._system.exists(self._path(path))
+
+    def names(self, folder: str) -> list[str]:
+        """The sorted names in `folder`, without those that Spark treats as hidden."""
+        if not self.exists(folder):
+            return []
+        found = (status.getPath().getName() for status in self._system.listStatus(self._path(folder)))
+        return sorted(name for name in found if not name.startswith(("_", ".")))
+
+    def make_folder(self, folder: str) -> None:
+        self._system.mkdirs(self._path(folder))
+
+    def move(self, source: str, target: str) -> None:
+        """Rename `source` to `target`, which must not exist yet."""
+        destination = self._path(target)
+        self._system.mkdirs(destination.getParent())
+        if self._system.exists(destination) or not self._system.rename(self._path(source), destination):
+            raise OSError(f"could not move {source} to {target}")
+
+    def read_text(self, path: str) -> str:
+        stream = self._system.open(self._path(path))
+        try:
+            return bytes(stream.readAllBytes()).decode()
+        finally:
+            stream.close()
+
+    def write_text(self, path: str, text: str = "") -> None:
+        stream = self._system.create(self._path(path))
+        try:
+            stream.write(text.encode())
+        finally:
+            stream.close()
+
+    def set_modified(self, path: str, epoch_millis: int) -> None:
+        self._system.setTimes(self._path(path), epoch_millis, -1)
+
+    def discard(self, path: str) -> None:
+        """Remove a staging file or folder. Only for paths that the caller has just made itself."""
+        self._system.delete(self._path(path), True)
