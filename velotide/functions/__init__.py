@@ -1 +1,5 @@
-"""Column expressions built from Spark functions alone; no row passes through Python."""
+"""Scalar expressions built from Spark functions alone; no row passes through Python.
+
+`documents` and `places` compose SQL text, for `selectExpr` or `expr`. They make wide, deeply nested
+expressions, which streams rebuild for every batch, and text reaches the JVM in a single call.
+"""

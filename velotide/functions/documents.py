@@ -1,13 +1,13 @@
-"""Reading and writing JSON documents whose shape can't be trusted."""
+"""SQL expressions that read and write JSON documents whose shape can't be trusted."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
+# A stretch of JSON that may hold spaces only inside strings, then the white space that ends it.
+_UP_TO_SPACE = r'((?:[^"\s]++|"(?:[^"\\]++|\\.)*+")*+)\s*+'
 
 
-def decode_payload(body: Column, path: str = "", kind: str = "variant") -> Column:
-    """Parse `body` once into a struct of `fault` and `value`.
+def decode_payload(body: str, path: str = "", kind: str = "variant") -> str:
+    """Parse the text `body` once into a struct of `fault` and `value`.
 
     `value` is what lies at the dotted `path`, read as type `kind`. A field or list element that
     doesn't fit its type is null and leaves its neighbours alone. `fault` is 'no_body' for null or
@@ -15,31 +15,33 @@ def decode_payload(body: Column, path: str = "", kind: str = "variant") -> Colum
     """
     # Spark stops reading after the first JSON value and would accept trailing text. Inside
     # [body, seal] the seal is found in second place only if the body is one complete value.
-    seal = F.xxhash64(body)
-    sealed = F.try_parse_json(F.concat(F.lit("["), body, F.lit(","), seal.cast("string"), F.lit("]")))
-
-    def unseal(document: Column) -> Column:
-        is_json = F.try_variant_get(document, "$[1]", "bigint").eqNullSafe(seal)
-        fault = F.when(body.isNull() | (body == ""), "no_body").when(~is_json, "not_json")
-        value = F.try_variant_get(document, f"$[0].{path}" if path else "$[0]", kind)
-        return F.struct(fault.alias("fault"), F.when(is_json, value).alias("value"))
-
+    seal = f"xxhash64({body})"
+    sealed = f"try_parse_json(concat('[', {body}, ',', string({seal}), ']'))"
+    is_json = f"(try_variant_get(document, '$[1]', 'bigint') <=> {seal})"
+    fault = f"CASE WHEN {body} IS NULL OR {body} = '' THEN 'no_body' WHEN NOT {is_json} THEN 'not_json' END"
+    value = f"IF({is_json}, try_variant_get(document, '$[0]{'.' if path else ''}{path}', '{kind}'), NULL)"
     # Binding the document to a lambda variable keeps Catalyst from repeating the parse per use.
-    return F.transform(F.array(sealed), unseal)[0]
+    return f"transform(array({sealed}), document -> struct({fault} AS fault, {value} AS value))[0]"
 
 
-def encode_payload(body: Column) -> Column:
-    """`body` as compact JSON with every field kept, or null if it isn't JSON."""
-    return F.to_json(decode_payload(body)["value"])
+def encode_payload(body: str) -> str:
+    """`body` without white space outside its strings, or null if it isn't JSON. Nothing else is respelt."""
+    return f"IF({decode_payload(body, kind='boolean')}.fault IS NULL, regexp_replace({body}, r'{_UP_TO_SPACE}', '$1'), NULL)"
 
 
-def typed_value(value: Column, kind: str) -> Column:
-    """A JSON number or boolean as type `kind`, else null.
+def typed_value(value: str, kind: str) -> str:
+    """The variant `value` as type `kind` if it is a JSON number or boolean that fits, else null.
 
     Unlike a cast, this doesn't take "12", 12.5 or true for an integer. Decimals are rounded as
     written, halves away from zero.
     """
-    text = F.to_json(value)
     if kind == "boolean":
-        return F.try_element_at(F.expr("map('true', true, 'false', false)"), text)
-    return text.try_cast(kind)
+        return f"try_element_at(map('true', true, 'false', false), to_json({value}))"
+    return f"try_cast(to_json({value}) AS {kind})"
+
+
+def json_type(value: str) -> str:
+    """The JSON type of the variant `value`: 'string', 'number', 'boolean', 'null', 'array' or 'object'."""
+    return f"""CASE split_part(schema_of_variant({value}), '<', 1)
+        WHEN 'STRING' THEN 'string' WHEN 'BOOLEAN' THEN 'boolean' WHEN 'VOID' THEN 'null'
+        WHEN 'ARRAY' THEN 'array' WHEN 'OBJECT' THEN 'object' ELSE 'number' END"""

@@ -1,10 +1,7 @@
-"""Picking a place out of the address components of a reverse-geocode answer."""
+"""SQL expressions that pick a place out of the address components of a reverse-geocode answer."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
 # The geocoder's component tags that make up a place.
 POSTAL_CODE = "postal_code"
 NEIGHBOURHOOD = "neighborhood"
@@ -17,45 +14,45 @@ PLACE_TAGS = (POSTAL_CODE, NEIGHBOURHOOD, BOROUGH, COUNTY, STATE)
 BLANK_NAMES = ("", "0")
 
 
-def has_type(types: Column, *tags: str) -> Column:
-    """Whether `types` holds one of `tags` exactly. Never null."""
-    return F.coalesce(F.arrays_overlap(types, F.lit(list(tags))), F.lit(False))
+def _literals(texts: tuple[str, ...]) -> str:
+    return ", ".join(f"'{text}'" for text in texts)
+
 
+def has_type(types: str, *tags: str) -> str:
+    """Whether the array `types` holds one of `tags` exactly. Never null."""
+    return f"coalesce(arrays_overlap({types}, array({_literals(tags)})), false)"
 
-def all_components(results: Column) -> Column:
-    """The address components of all results in one array, in document order."""
-    return F.flatten(F.array_compact(results["address_components"]))
 
+def all_components(results: str) -> str:
+    """The address components of all `results` in one array, in document order."""
+    return f"flatten(array_compact({results}.address_components))"
 
-def _names(components: Column, tag: str, name: str) -> Column:
+
+def _names(components: str, tag: str, name: str) -> str:
     """The usable names tagged `tag`, in document order."""
-    return F.filter(components, lambda c: has_type(c["types"], tag) & ~c[name].isin(*BLANK_NAMES))[name]
+    return f"filter({components}, c -> {has_type('c.types', tag)} AND c.{name} NOT IN ({_literals(BLANK_NAMES)})).{name}"
 
 
-def first_component_by_type(components: Column, tag: str, name: str = "short_name") -> Column:
-    """The first usable name tagged `tag`, or null."""
-    return F.get(_names(components, tag, name), 0)
+def first_component_by_type(components: str, tag: str) -> str:
+    """The first usable name tagged `tag`, or null. A state goes by its long name, all else by the short one."""
+    return f"get({_names(components, tag, 'long_name' if tag == STATE else 'short_name')}, 0)"
 
 
-def second_neighborhood(components: Column) -> Column:
+def second_neighborhood(components: str) -> str:
     """The first neighbourhood name that differs from the first one; case counts."""
-    return F.get(F.array_distinct(_names(components, NEIGHBOURHOOD, "short_name")), 1)
-
-
-def place_fallback(value: Column, fallback: Column) -> Column:
-    """`value`, or `fallback` where it is null or blank."""
-    return F.when(~value.isin(*BLANK_NAMES), value).otherwise(fallback)
-
-
-def place_columns(components: Column) -> dict[str, Column]:
-    """The four columns of a place. Outside cities, county and state stand in for hood and borough."""
-    return {
-        "zip": first_component_by_type(components, POSTAL_CODE),
-        "hood_1": place_fallback(
-            first_component_by_type(components, NEIGHBOURHOOD), first_component_by_type(components, COUNTY)
-        ),
-        "hood_2": second_neighborhood(components),
-        "borough": place_fallback(
-            first_component_by_type(components, BOROUGH), first_component_by_type(components, STATE, "long_name")
-        ),
-    }
+    return f"get(array_distinct({_names(components, NEIGHBOURHOOD, 'short_name')}), 1)"
+
+
+def place_fallback(components: str, tag: str, fallback_tag: str) -> str:
+    """The first usable name tagged `tag`, or else the first tagged `fallback_tag`."""
+    return f"coalesce({first_component_by_type(components, tag)}, {first_component_by_type(components, fallback_tag)})"
+
+
+def place(components: str) -> str:
+    """A struct of `zip`, `hood_1`, `hood_2` and `borough`. Outside cities, county and state stand in."""
+    return f"""struct(
+        {first_component_by_type(components, POSTAL_CODE)} AS zip,
+        {place_fallback(components, NEIGHBOURHOOD, COUNTY)} AS hood_1,
+        {second_neighborhood(components)} AS hood_2,
+        {place_fallback(components, BOROUGH, STATE)} AS borough
+    )"""

@@ -1,47 +1,67 @@
 """Correcting stored availability rows as later weather and places arrive.
 
-No row is added or removed, and dates without a corrected row are not rewritten. Each job returns the
-rows it corrected. `since` limits the search to intervals from that hour on.
+No row is added or removed. A narrow scan finds the dates that have a row to correct, and only those
+are rewritten; each job returns them. `since` limits the search to that date and later ones.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
-from datetime import datetime
+from datetime import date, datetime, time
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from velotide.operators.merge import as_updates
+from velotide.functions.clock import wall_clock
 from velotide.plans import refresh
-from velotide.plans.availability import hour_slice
 from velotide.schemas import AVAILABILITY, STATION_LOCATIONS, WEATHER
-from velotide.session import checkpoint
-from velotide.sources.warehouse import Warehouse
+from velotide.sources.warehouse import Table, Warehouse, dates_of, in_spans
+
+# Corrects availability rows that lie in the given span, whose ends may be open; see `plans.refresh`.
+Correction = Callable[[DataFrame, tuple[datetime | None, datetime | None]], DataFrame]
 
 
 def refresh_weather(
-    warehouse: Warehouse, as_of: datetime, match: str = refresh.CALENDAR_HOUR, since: datetime | None = None
-) -> DataFrame:
+    warehouse: Warehouse, as_of: datetime, match: str = refresh.CALENDAR_HOUR, since: date | None = None
+) -> set[date]:
     """Replace the forecasts of past intervals with observations or newer forecasts."""
-    return _correct(warehouse, as_of, since, lambda rows, weather: refresh.refreshed_forecasts(rows, weather, as_of, match))
+
+    def correction(rows: DataFrame, span: tuple) -> DataFrame:
+        weather = warehouse.read(WEATHER, *span) if match == refresh.CALENDAR_HOUR else warehouse.read(WEATHER)
+        return refresh.refresh_forecasts(rows, weather, as_of, match)
+
+    return _correct(warehouse, correction, as_of, since)
 
 
-def fill_missing_weather(warehouse: Warehouse, as_of: datetime, since: datetime | None = None) -> DataFrame:
+def fill_missing_weather(warehouse: Warehouse, as_of: datetime, since: date | None = None) -> set[date]:
     """Add weather to rows built before any had arrived; `refresh_weather` never touches those."""
-    return _correct(warehouse, as_of, since, refresh.filled_weather)
+
+    def correction(rows: DataFrame, span: tuple) -> DataFrame:
+        return refresh.fill_weather(rows, warehouse.read(WEATHER, *span))
+
+    return _correct(warehouse, correction, as_of, since)
 
 
-def fill_missing_places(warehouse: Warehouse, as_of: datetime, since: datetime | None = None) -> DataFrame:
+def fill_missing_places(warehouse: Warehouse, as_of: datetime, since: date | None = None) -> set[date]:
     """Add place and weather to rows built before their station was geocoded."""
-    locations = warehouse.read(STATION_LOCATIONS)
-    return _correct(warehouse, as_of, since, lambda rows, weather: refresh.filled_places(rows, locations, weather))
+
+    def correction(rows: DataFrame, span: tuple) -> DataFrame:
+        return refresh.fill_places(rows, warehouse.read(WEATHER, *span), warehouse.read(STATION_LOCATIONS))
+
+    return _correct(warehouse, correction, as_of, since)
+
+
+def apply_correction(table: Table, dates: set[date], correction: Correction, as_of: datetime) -> None:
+    """Rewrite `dates` of the availability table, moving `updated_at` on the corrected rows."""
+    updated_at = F.when(F.col("corrected"), wall_clock(as_of)).otherwise(F.col("updated_at"))
+    for start, end in in_spans(dates):
+        rows = table.read({day for day in dates if start.date() <= day < end.date()})
+        table.replace_dates(correction(rows, (start, end)).withColumn("updated_at", updated_at))
 
 
-def _correct(
-    warehouse: Warehouse, as_of: datetime, since: datetime | None, plan: Callable[[DataFrame, DataFrame], DataFrame]
-) -> DataFrame:
+def _correct(warehouse: Warehouse, correction: Correction, as_of: datetime, since: date | None) -> set[date]:
     table = warehouse.table(AVAILABILITY)
-    start = since and hour_slice(since, 0)[0]
-    corrected = checkpoint(plan(table.between(start, None), warehouse.read(WEATHER, start)))
-    table.put(as_updates(corrected, AVAILABILITY, as_of))
-    return corrected
+    span = since and datetime.combine(since, time.min), None
+    dates = dates_of(correction(table.between(*span), span).where("corrected"), "time_interval")
+    apply_correction(table, dates, correction, as_of)
+    return dates

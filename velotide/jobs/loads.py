@@ -25,7 +25,7 @@ from velotide.schemas import (
     Feed,
     TableSpec,
 )
-from velotide.session import cached, checkpoint, run_together
+from velotide.session import checkpoint, run_together, temporary_checkpoints
 from velotide.sources.landing import Landing
 from velotide.sources.warehouse import Warehouse, hours_of
 
@@ -38,34 +38,42 @@ def _new_payloads(landing: Landing, warehouse: Warehouse, feed: Feed) -> Iterato
     """
     columns = {feed.payload_id: "bigint", "created_at": "timestamp_ntz"}
     loaded = warehouse.table(TableSpec(f"loaded/source={feed.source}", columns, dated_by="created_at"))
-    with cached(distinct_payloads(landing.read(feed), feed, warehouse.zone)) as landed:
-        payloads = loaded.unseen(landed, [feed.payload_id])
+    with temporary_checkpoints(warehouse.spark):
+        payloads = checkpoint(distinct_payloads(landing.read(feed), feed, warehouse.zone))
+        payloads = loaded.unseen(payloads, [feed.payload_id])
         yield payloads
         loaded.append(payloads)
 
 
 def ingest_snapshots(landing: Landing, warehouse: Warehouse, as_of: datetime) -> None:
     """Load landed polls: archive each, upsert its stations and append one reading per valid entry."""
-    with _new_payloads(landing, warehouse, SNAPSHOTS) as polls, cached(snapshots.explode_stations(polls)) as checked:
-        store_polls(polls, checked, warehouse, as_of)
+    with _new_payloads(landing, warehouse, SNAPSHOTS) as polls:
+        store_polls(polls, warehouse, as_of)
 
 
-def store_polls(polls: DataFrame, checked: DataFrame, warehouse: Warehouse, as_of: datetime, keep_newer: bool = False) -> None:
-    """Make the four independent writes that `polls`, and their `checked` entries, call for."""
-    run_together(
-        warehouse.spark,
-        lambda: archive_snapshots(polls, warehouse),
-        lambda: upsert_stations(accepted(checked), warehouse, as_of, keep_newer),
-        lambda: append_docks(accepted(checked), warehouse),
-        lambda: quarantine(checked, SNAPSHOTS, warehouse),
-    )
+def store_polls(polls: DataFrame, warehouse: Warehouse, as_of: datetime, keep_newer: bool = False) -> DataFrame:
+    """Make the four independent writes that `polls` call for, and return their valid entries."""
+
+    def store_entries() -> DataFrame:
+        checked = checkpoint(snapshots.explode_stations(polls))
+        entries = accepted(checked)
+        run_together(
+            warehouse.spark,
+            lambda: append_docks(entries, warehouse),
+            lambda: upsert_stations(entries, warehouse, as_of, keep_newer),
+            lambda: quarantine(checked, SNAPSHOTS, warehouse),
+        )
+        return entries
+
+    entries, _ = run_together(warehouse.spark, store_entries, lambda: archive_snapshots(polls, warehouse))
+    return entries
 
 
 def archive_snapshots(polls: DataFrame, warehouse: Warehouse) -> None:
     """Append each poll that is JSON, and not archived yet, to `stations_raw`, numbered in fetch order."""
     archive = warehouse.table(STATIONS_RAW)
-    with cached(snapshots.project_archive(polls)) as encoded:
-        rows = archive.unseen(encoded.where("data IS NOT NULL"), ["poll_id"])
+    with temporary_checkpoints(warehouse.spark):
+        rows = archive.unseen(checkpoint(snapshots.project_archive(polls)).where("data IS NOT NULL"), ["poll_id"])
         archive.append(assign_ids(rows, archive.highest_id(), snapshots.POLL_ORDER))
 
 
@@ -99,10 +107,9 @@ def resolve_locations(landing: Landing, warehouse: Warehouse) -> None:
     """
     table = warehouse.table(STATION_LOCATIONS)
     responses = distinct_payloads(landing.read(GEOCODES), GEOCODES, warehouse.zone)
-    with (
-        cached(locations.response_places(responses)) as places,
-        cached(locations.first_answers(places, warehouse.read(STATIONS), table.read())) as answers,
-    ):
+    with temporary_checkpoints(warehouse.spark):
+        places = checkpoint(locations.response_places(responses))
+        answers = locations.first_answers(places, warehouse.read(STATIONS), table.read())
         run_together(
             warehouse.spark,
             lambda: table.append(assign_ids(accepted(answers), table.highest_id(), ["station_id"])),
@@ -118,7 +125,8 @@ def ingest_weather(landing: Landing, warehouse: Warehouse, as_of: datetime) -> N
 
 def upsert_weather(responses: DataFrame, warehouse: Warehouse, as_of: datetime, keep_newer: bool = False) -> None:
     """Upsert the valid hours of `responses` and quarantine the rest."""
-    with cached(weather.explode_weather_hours(responses)) as checked:
+    with temporary_checkpoints(warehouse.spark):
+        checked = checkpoint(weather.explode_weather_hours(responses))
         latest = weather.latest_weather(accepted(checked), warehouse.zone)
         run_together(
             warehouse.spark,

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -9,16 +10,14 @@ from pyspark.sql import functions as F
 
 from velotide.functions.clock import INTERVAL_MINUTES, minutes
 from velotide.jobs.quarantine import REJECTED_AVAILABILITY
-from velotide.operators.conform import Check, accepted, apply_checks, rejected
 from velotide.operators.merge import IS_NEW, as_changes, upsert_changes, with_stored
 from velotide.plans.availability import closing_groups, enrich, filter_hour_slice, hour_slice, rollup_intervals
 from velotide.schemas import AVAILABILITY, DOCKS, STATION_LOCATIONS, STATIONS, WEATHER
-from velotide.session import cached, checkpoint, run_together
-from velotide.sources.warehouse import Warehouse
+from velotide.session import checkpoint, run_together, temporary_checkpoints
+from velotide.sources.warehouse import Span, Warehouse, in_spans
 
-Span = tuple[datetime | None, datetime | None]
-
-_NAMELESS = Check("nameless_station", "station_name", "station_name IS NULL")
+# Turns readings, or summaries of them, into status groups; see `rollup_intervals`.
+Grouping = Callable[[DataFrame], DataFrame]
 
 
 def build_availability(warehouse: Warehouse, as_of: datetime, hours_back: int = 1, include_start: bool = False) -> None:
@@ -27,7 +26,8 @@ def build_availability(warehouse: Warehouse, as_of: datetime, hours_back: int =
     A reading taken exactly on the hour counts only with `include_start`.
     """
     hour = hour_slice(as_of, hours_back)
-    _roll_up(filter_hour_slice(warehouse.read(DOCKS, *hour), as_of, hours_back, include_start), warehouse, as_of, hour)
+    readings = filter_hour_slice(warehouse.read(DOCKS, *hour), as_of, hours_back, include_start)
+    roll_up(readings, warehouse, as_of, hour)
 
 
 def backfill_availability(
@@ -42,7 +42,8 @@ def backfill_availability(
             raise ValueError(f"{bound} is not the start of a {INTERVAL_MINUTES}-minute interval")
     if start and end and start >= end:
         raise ValueError(f"start {start} must be before end {end}")
-    _roll_up(warehouse.read(DOCKS, start, end), warehouse, as_of, (start, end))
+    for span in _spans_with_readings(warehouse, start, end):
+        roll_up(warehouse.read(DOCKS, *span), warehouse, as_of, span)
 
 
 def catch_up_availability(warehouse: Warehouse, as_of: datetime, since: datetime | None = None) -> DataFrame:
@@ -51,48 +52,71 @@ def catch_up_availability(warehouse: Warehouse, as_of: datetime, since: datetime
     Returns the rows written, each with its `action`, 'insert' or 'replace'. All are stamped with
     `as_of`, changed or not, so that they aren't due again. `since` skips the hours before its own.
     """
-    span = (since and hour_slice(since, 0)[0], hour_slice(as_of, 0)[0])
     table = warehouse.table(AVAILABILITY)
-    with cached(_intervals(warehouse.read(DOCKS, *span))) as intervals:
-        checked = apply_checks(describe_intervals(intervals, warehouse, span), [_NAMELESS])
-        paired = with_stored(accepted(checked), table.between(*span), AVAILABILITY.key)
-        written_early = F.col("stored.updated_at") < F.col("time_interval") + minutes(INTERVAL_MINUTES)
-        due = checkpoint(as_changes(paired.where(F.isnull("stored") | written_early), AVAILABILITY, F.lit(True), as_of))
-        run_together(warehouse.spark, lambda: table.put(due), lambda: _quarantine(checked, warehouse, span))
-    return due.withColumn("action", F.expr(f"IF({IS_NEW}, 'insert', 'replace')")).drop(IS_NEW)
+    written = table.read([]).withColumn(IS_NEW, F.lit(True))
+    for span in _spans_with_readings(warehouse, since and hour_slice(since, 0)[0], hour_slice(as_of, 0)[0]):
+        written = written.unionByName(_catch_up(warehouse, as_of, span))
+    return written.withColumn("action", F.expr(f"IF({IS_NEW}, 'insert', 'replace')")).drop(IS_NEW)
 
 
-def describe_intervals(intervals: DataFrame, warehouse: Warehouse, span: Span, time: str = "time_interval") -> DataFrame:
+def describe(rows: DataFrame, warehouse: Warehouse, span: Span, time: str = "time_interval") -> DataFrame:
     """Add station, place and weather, as they are stored now, to rows whose `time` lies in `span`."""
     start, end = span
-    weather = warehouse.read(WEATHER, start and hour_slice(start, 0)[0], end)
-    return enrich(intervals, warehouse.read(STATIONS), warehouse.read(STATION_LOCATIONS), weather, time)
-
+    weather = warehouse.read(WEATHER, hour_slice(start, 0)[0], end)
+    return enrich(rows, warehouse.read(STATIONS), warehouse.read(STATION_LOCATIONS), weather, time)
 
-def upsert_availability(rows: DataFrame, warehouse: Warehouse, as_of: datetime, span: Span) -> None:
-    """Upsert described intervals that lie in `span`. A stored row keeps its first `station_name`.
 
-    Rows of a station without a name can't be stored and go to the quarantine.
-    """
-    table = warehouse.table(AVAILABILITY)
-    checked = apply_checks(rows, [_NAMELESS])
+def roll_up(
+    readings: DataFrame, warehouse: Warehouse, as_of: datetime, span: Span, grouping: Grouping = rollup_intervals
+) -> None:
+    """Upsert the intervals of `readings`, which lie in `span`. Those of a nameless station go to the quarantine."""
     run_together(
         warehouse.spark,
-        lambda: table.put(upsert_changes(table.between(*span), accepted(checked), AVAILABILITY, as_of)),
-        lambda: _quarantine(checked, warehouse, span),
+        lambda: upsert_availability(_named_intervals(grouping(readings), warehouse, span), warehouse, as_of, span),
+        lambda: _quarantine_nameless(readings, warehouse, span, grouping),
     )
 
 
-def _intervals(readings: DataFrame) -> DataFrame:
-    return closing_groups(rollup_intervals(readings)).drop("latest")
+def upsert_availability(rows: DataFrame, warehouse: Warehouse, as_of: datetime, span: Span) -> None:
+    """Upsert availability rows that lie in `span`. A stored row keeps its first `station_name`."""
+    table = warehouse.table(AVAILABILITY)
+    table.put(upsert_changes(table.between(*span), rows, AVAILABILITY, as_of), rebalance=False)
 
 
-def _roll_up(readings: DataFrame, warehouse: Warehouse, as_of: datetime, span: Span) -> None:
-    with cached(_intervals(readings)) as intervals:
-        upsert_availability(describe_intervals(intervals, warehouse, span), warehouse, as_of, span)
+def _named_intervals(groups: DataFrame, warehouse: Warehouse, span: Span) -> DataFrame:
+    return describe(closing_groups(groups), warehouse, span).where("station_name IS NOT NULL")
+
+
+def _spans_with_readings(warehouse: Warehouse, start: datetime | None, end: datetime | None) -> list[Span]:
+    start, end = start or datetime.min, end or datetime.max
+    spans = in_spans(day for day in warehouse.dates(DOCKS) if start.date() <= day <= end.date())
+    return [(max(first, start), min(last, end)) for first, last in spans]
+
+
+def _catch_up(warehouse: Warehouse, as_of: datetime, span: Span) -> DataFrame:
+    table = warehouse.table(AVAILABILITY)
+    readings = warehouse.read(DOCKS, *span)
+    named = _named_intervals(rollup_intervals(readings), warehouse, span)
+    written_early = F.col("stored.updated_at") < F.col("time_interval") + minutes(INTERVAL_MINUTES)
+    due = with_stored(named, table.between(*span), AVAILABILITY.key).where(F.isnull("stored") | written_early)
+    changes, _ = run_together(
+        warehouse.spark,
+        lambda: checkpoint(as_changes(due, AVAILABILITY, F.lit(True), as_of)),
+        lambda: _quarantine_nameless(readings, warehouse, span, rollup_intervals),
+    )
+    table.put(changes, rebalance=False)
+    return changes
 
 
-def _quarantine(checked: DataFrame, warehouse: Warehouse, span: Span) -> None:
+def _quarantine_nameless(readings: DataFrame, warehouse: Warehouse, span: Span, grouping: Grouping) -> None:
     table = warehouse.table(REJECTED_AVAILABILITY)
-    rows = rejected(checked).withColumn("content", F.to_json(F.struct("station_status", "available_bikes", "available_docks")))
-    table.put(upsert_changes(table.between(*span), rows, REJECTED_AVAILABILITY))
+    with temporary_checkpoints(warehouse.spark):
+        # The checkpoint tells Spark how few they are, so it can pick out their readings without a shuffle.
+        nameless = checkpoint(warehouse.read(STATIONS).where("name IS NULL").selectExpr("id AS station_id"))
+        rows = closing_groups(grouping(readings.join(nameless, "station_id", "left_semi"))).selectExpr(
+            *AVAILABILITY.key,
+            "'nameless_station' AS reason",
+            "'station_name' AS field",
+            "to_json(struct(station_status, available_bikes, available_docks)) AS content",
+        )
+        table.put(upsert_changes(table.between(*span), rows, REJECTED_AVAILABILITY))

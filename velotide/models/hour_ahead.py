@@ -18,10 +18,10 @@ from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from velotide.files import Files
 from velotide.functions.clock import HOUR_SECONDS, is_weekend, wall_clock, wall_seconds
 from velotide.functions.status import has_bike_count
-from velotide.session import cached, checkpoint
-from velotide.sources.files import Files
+from velotide.session import checkpoint, run_together, temporary_checkpoints
 
 _SLOT = ["station_id", "weekend", "hour"]
 
@@ -82,7 +82,7 @@ def _with_other_days(cases: DataFrame) -> DataFrame:
 
 
 def _with_features(cases: DataFrame, features: tuple[str, ...]) -> DataFrame:
-    """Add the vector `features`. A habit without cases, like any missing input, contributes nothing."""
+    """Add the array `features`. A habit without cases, like any missing input, contributes nothing."""
     weight = f"(cases + {_HABIT_PRIOR})"
     terms = cases.selectExpr(
         "*",
@@ -92,7 +92,11 @@ def _with_features(cases: DataFrame, features: tuple[str, ...]) -> DataFrame:
         "coalesce(baseline_bikes - older_bikes, 0) AS trend",
         "IF(baseline_docks >= 0, baseline_docks, NULL) AS room",
     )
-    return terms.withColumn("features", array_to_vector(F.expr(f"CAST(array({', '.join(features)}) AS array<double>)")))
+    return terms.selectExpr("*", f"CAST(array({', '.join(features)}) AS array<double>) AS features")
+
+
+def _vectorised(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("features", array_to_vector("features"))
 
 
 @dataclass(frozen=True)
@@ -141,11 +145,16 @@ EMPTY = Target(
 
 def train(cases: DataFrame, target: Target, folder: str) -> None:
     """Fit a model for `target` on `cases` and save it in the new folder `folder`."""
-    _habits(cases).write.parquet(f"{folder}/habits")
-    examples = _with_features(_with_other_days(cases), target.features).selectExpr("features", f"double({target.label}) AS label")
-    if not cases.isEmpty():
-        with cached(examples):
-            target.estimator().fit(examples).save(f"{folder}/weights")
+    spark = cases.sparkSession
+    described = _with_features(_with_other_days(cases), target.features)
+    with temporary_checkpoints(spark):
+        examples, _ = run_together(
+            spark,
+            lambda: checkpoint(described.selectExpr("features", f"double({target.label}) AS label")),
+            lambda: _habits(cases).write.parquet(f"{folder}/habits"),
+        )
+        if not examples.isEmpty():
+            target.estimator().fit(_vectorised(examples)).save(f"{folder}/weights")
 
 
 def score(spark: SparkSession, folder: str, target: Target, cases: DataFrame) -> DataFrame:
@@ -155,7 +164,8 @@ def score(spark: SparkSession, folder: str, target: Target, cases: DataFrame) ->
         return cases.withColumn("forecast", F.expr("double(baseline_bikes = 0)" if target.is_chance else "double(baseline_bikes)"))
     model: Model = (LogisticRegressionModel if target.is_chance else LinearRegressionModel).load(f"{folder}/weights")
     forecast = vector_to_array("probability")[1] if target.is_chance else F.expr("greatest(baseline_bikes + prediction, 0)")
-    return model.transform(_with_features(known, target.features)).select(*cases.columns, F.round(forecast, _DECIMALS).alias("forecast"))
+    scored = model.transform(_vectorised(_with_features(known, target.features)))
+    return scored.select(*cases.columns, F.round(forecast, _DECIMALS).alias("forecast"))
 
 
 def backtest(availability: DataFrame, target: Target, cutoff: datetime, folder: str) -> tuple[DataFrame, DataFrame]:

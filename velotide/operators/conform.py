@@ -27,7 +27,7 @@ def apply_checks(rows: DataFrame, checks: Iterable[Check]) -> DataFrame:
     checks = list(checks)
     reason = " ".join(f"WHEN {check.fails} THEN '{check.reason}'" for check in checks)
     field = " ".join(f"WHEN {check.fails} THEN '{check.field}'" for check in checks)
-    return rows.withColumns({"reason": F.expr(f"CASE {reason} END"), "field": F.expr(f"CASE {field} END")})
+    return rows.selectExpr("*", f"CASE {reason} END AS reason", f"CASE {field} END AS field")
 
 
 def accepted(checked: DataFrame) -> DataFrame:

@@ -29,9 +29,13 @@ def latest_per_key(rows: DataFrame, key: Sequence[str], order: Iterable[str]) ->
 
 
 def with_stored(incoming: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataFrame:
-    """`incoming` with a struct `stored` that holds the stored row of the same key, if any."""
-    others = [name for name in stored.columns if name not in key]
-    return incoming.join(stored.select(*key, F.struct(*others).alias("stored")), list(key), "left")
+    """`incoming` with a struct `stored` that holds the stored row of the same key, if any.
+
+    Keys are unique, so a sort-merge join can't be skewed. It is asked for because the stored side may
+    be a fact table that looks small enough to broadcast only on disk.
+    """
+    others = ", ".join(f"`{name}`" for name in stored.columns if name not in key)
+    return incoming.join(stored.selectExpr(*key, f"struct({others}) AS stored").hint("merge"), list(key), "left")
 
 
 def stamp_audit(paired: DataFrame, changed: Column, as_of: datetime) -> DataFrame:
@@ -67,11 +71,5 @@ def upsert_changes(
     return as_changes(paired.where(F.isnull("stored") | due), spec, changed, as_of)
 
 
-def as_updates(rows: DataFrame, spec: TableSpec, as_of: datetime) -> DataFrame:
-    """Turn stored rows whose values have been changed into finished rows that replace them."""
-    stamped = rows.withColumns({"updated_at": wall_clock(as_of), IS_NEW: F.lit(False)})
-    return stamped.select(*spec.stored_columns, IS_NEW)
-
-
 def _differs(names: Iterable[str]) -> Column:
     return F.expr(" OR ".join(f"`{name}` IS DISTINCT FROM stored.`{name}`" for name in names) or "false")

@@ -86,7 +86,7 @@ def collapse_runs(
     """
     sliced = readings.select("station_id", *_ORDER, *values, *carry, hour_floor("created_at").alias("hour_start"))
     sliced, part = _split_crowded(sliced, max_rows)
-    return _stitch(_runs_within(sliced, part, values, carry), part, values, carry)
+    return _stitch(checkpoint(_runs_within(sliced, part, values, carry)), values, carry)
 
 
 def _runs_within(sliced: DataFrame, part: Sequence[str], values: Sequence[str], carry: Sequence[str]) -> DataFrame:
@@ -105,7 +105,7 @@ def _runs_within(sliced: DataFrame, part: Sequence[str], values: Sequence[str],
     end = F.struct("place", "created_at", "next_seen")
     ends = marked.where("opens OR closes").withColumn("end", F.when(F.col("closes"), end).otherwise(F.lead(end).over(in_order)))
     return ends.where("opens").selectExpr(
-        *part,
+        "station_id",
         *values,
         *carry,
         "id AS first_id",
@@ -117,7 +117,7 @@ def _runs_within(sliced: DataFrame, part: Sequence[str], values: Sequence[str],
     )
 
 
-def _stitch(pieces: DataFrame, part: Sequence[str], values: Sequence[str], carry: Sequence[str]) -> DataFrame:
+def _stitch(pieces: DataFrame, values: Sequence[str], carry: Sequence[str]) -> DataFrame:
     """Join runs across parts. Only a part's first and last run can continue, so only they meet per station."""
     columns = ["station_id", *values, *carry, "first_id", "first_seen", "last_seen", "readings", "next_seen"]
     at_edge = F.expr("leads OR next_seen IS NULL")

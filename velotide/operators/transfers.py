@@ -1,4 +1,4 @@
-"""Iterative graph operators on edge lists. Each pass is checkpointed in the shared folder."""
+"""Matching supply with demand, with the result of going one by one but computed in parallel."""
 
 from __future__ import annotations
 
@@ -7,36 +7,36 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from velotide.operators.ordering import running_total
 from velotide.session import checkpoint
 
 _STEPS_PER_CHECKPOINT = 3
+_UNITS_PER_BUCKET = 16
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
-    """The `component` of each `vertex` that an edge (`a`, `b`) links to another vertex.
+def queued_transfers(balances: DataFrame, group: str) -> DataFrame:
+    """Within each `group`, let the lowest `id` with a positive `excess` serve the lowest with a negative one.
 
-    A component is named after one of its vertices. This is randomised contraction (Bögeholz, Brand
-    and Todor, 2020): every vertex merges into the neighbour that hashes lowest, so the graph shrinks
-    by a constant factor per pass, long chains included, and the edge list never grows.
+    Each side's amounts are laid end to end in id order, and a source serves a sink by as much as their
+    stretches overlap. That takes no pairing of all with all, and no task sees a whole group. The result
+    has `source`, `sink` and `amount`.
     """
-    both_ways = edges.where("a <> b").selectExpr("inline(array(struct(a, b), struct(b AS a, a AS b)))")
-    edges = checkpoint(both_ways.distinct())
-    merges = []
-    while not edges.isEmpty():
-        seed = len(merges)
-        lowest = edges.groupBy("a").agg(F.expr(f"min_by(b, xxhash64(b, {seed})) AS b"))
-        merge = lowest.selectExpr("a AS vertex", f"IF(xxhash64(b, {seed}) < xxhash64(a, {seed}), b, a) AS component")
-        merge = checkpoint(_follow(merge, merge))
-        renamed = edges.join(merge.toDF("a", "new_a"), "a").join(merge.toDF("b", "new_b"), "b")
-        edges = checkpoint(renamed.where("new_a <> new_b").selectExpr("new_a AS a", "new_b AS b").distinct())
-        merges.append(merge)
-    return reduce(lambda later, merge: _follow(merge, later), reversed(merges), edges.toDF("vertex", "component"))
-
-
-def _follow(merge: DataFrame, later: DataFrame) -> DataFrame:
-    """Apply one renaming of vertices after another."""
-    joined = merge.join(later.toDF("component", "renamed"), "component", "left")
-    return joined.selectExpr("vertex", "coalesce(renamed, component) AS component")
+    sized = balances.where("excess <> 0").selectExpr(group, "id", "excess > 0 AS gives", "abs(excess) AS size")
+    lined_up = running_total(sized, [group, "gives", "id"], "size", "end")
+    origins = lined_up.groupBy(group, "gives").agg(F.expr("min(end - size) AS origin"))
+    stretches = (
+        lined_up.join(origins, [group, "gives"])
+        .selectExpr(group, "gives", "struct(id, end - origin - size AS start, end - origin AS end) AS own")
+        .selectExpr("*", f"explode(sequence(own.start DIV {_UNITS_PER_BUCKET}, own.end DIV {_UNITS_PER_BUCKET})) AS bucket")
+    )
+    sources = stretches.where("gives").selectExpr(group, "bucket", "own AS a")
+    sinks = stretches.where("NOT gives").selectExpr(group, "bucket", "own AS b")
+    return (
+        sources.join(sinks, [group, "bucket"])
+        .where(f"greatest(a.start, b.start) DIV {_UNITS_PER_BUCKET} = bucket")
+        .selectExpr("a.id AS source", "b.id AS sink", "least(a.end, b.end) - greatest(a.start, b.start) AS amount")
+        .where("amount > 0")
+    )
 
 
 def greedy_transfers(routes: DataFrame) -> DataFrame:

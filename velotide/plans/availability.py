@@ -75,7 +75,7 @@ def join_locations(rows: DataFrame, locations: DataFrame) -> DataFrame:
 
 def weather_copies() -> list[Column]:
     """A weather row's columns under the names that they have in availability."""
-    return [F.col(source).alias(copy) for copy, source in WEATHER_COPIES.items()]
+    return [F.expr(f"{source} AS {copy}") for copy, source in WEATHER_COPIES.items()]
 
 
 def join_weather_hour(rows: DataFrame, weather: DataFrame, time: str = "time_interval") -> DataFrame:

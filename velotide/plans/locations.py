@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from velotide.functions.places import PLACE_TAGS, all_components, has_type, place_columns
+from velotide.functions.places import PLACE_TAGS, all_components, has_type, place
 from velotide.operators.conform import length_check
 from velotide.operators.merge import first_per_key
 from velotide.plans.payloads import check_items, decode_payloads
@@ -25,32 +25,32 @@ def flatten_components(responses: DataFrame) -> DataFrame:
         .select(*envelope, F.posexplode("items.address_components").alias("result_pos", "components"))
         .select(*envelope, "result_pos", F.posexplode("components").alias("component_pos", "component"))
         .where("component IS NOT NULL")
-        .select(
+        .selectExpr(
             "response_id",
             "result_pos",
             "component_pos",
             "station_id",
             "component.short_name",
             "component.long_name",
-            F.concat_ws(",", "component.types").alias("types"),
-            has_type(F.col("component.types"), *PLACE_TAGS).alias("is_place"),
+            "concat_ws(',', component.types) AS types",
+            f"{has_type('component.types', *PLACE_TAGS)} AS is_place",
         )
     )
 
 
+def response_components(responses: DataFrame) -> DataFrame:
+    """Each response with all its address `components` in one array, or else its `fault`."""
+    decoded = decode_payloads(responses, GEOCODES, RESULT_TYPE)
+    return decoded.withColumn("components", F.expr(all_components("items"))).drop("items")
+
+
 def response_places(responses: DataFrame) -> DataFrame:
     """The place that each response names. Unreadable responses and places too long to store have a `reason`.
 
     The choice depends on document order, so it is made inside the response's own arrays.
     """
-    places = (
-        decode_payloads(responses, GEOCODES, RESULT_TYPE)
-        .withColumn("items", all_components(F.col("items")))
-        .withColumns({**place_columns(F.col("items")), "readable": F.isnull("fault")})
-        .withColumn("item", F.struct(*PLACE_COLUMNS))
-        .drop("items")
-    )
-    return check_items(places, PLACE_CHECKS)
+    places = response_components(responses).selectExpr("*", f"{place('components')} AS item")
+    return check_items(places.selectExpr("* EXCEPT (components)", "item.*", "fault IS NULL AS readable"), PLACE_CHECKS)
 
 
 def anti_join_located(stations: DataFrame, locations: DataFrame) -> DataFrame:
@@ -58,6 +58,24 @@ def anti_join_located(stations: DataFrame, locations: DataFrame) -> DataFrame:
     return stations.withColumnRenamed("id", "station_id").join(locations.select("station_id").distinct(), "station_id", "left_anti")
 
 
+def count_locations(stations: DataFrame, locations: DataFrame) -> DataFrame:
+    """Each station, by `station_id`, with its `location_rows`, their `distinct_zips` and the first row's `zip`."""
+    found = locations.groupBy("station_id").agg(
+        F.count("*").alias("location_rows"),
+        F.count_distinct("zip").alias("distinct_zips"),
+        F.min_by("zip", "id").alias("zip"),
+    )
+    counted = stations.withColumnRenamed("id", "station_id").join(found, "station_id", "left")
+    return counted.fillna(0, ["location_rows", "distinct_zips"])
+
+
+def distinct_zips(locations: DataFrame) -> DataFrame:
+    """Each postal code in use, null included, with its number of `stations` and their lowest id."""
+    return locations.groupBy("zip").agg(
+        F.count_distinct("station_id").alias("stations"), F.min("station_id").alias("sample_station_id")
+    )
+
+
 def first_answers(places: DataFrame, stations: DataFrame, locations: DataFrame) -> DataFrame:
     """For each unlocated station, the place from its earliest readable response, if there is one."""
     earliest = first_per_key(places.where("readable"), ["station_id"], ["fetched_at", "response_id"])

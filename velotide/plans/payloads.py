@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from velotide.functions.clock import LOCAL_ZONE, epoch_to_local
@@ -18,21 +18,20 @@ PAYLOAD_CHECKS = tuple(Check(fault, "body", f"fault = '{fault}'") for fault in (
 
 def distinct_payloads(deliveries: DataFrame, feed: Feed, zone: str = LOCAL_ZONE) -> DataFrame:
     """One row per payload, with its number of `deliveries` and its local fetch time as `created_at`."""
-    copied = (F.first(name).alias(name) for name in feed.envelope if name != feed.payload_id)
-    payloads = deliveries.groupBy(feed.payload_id).agg(*copied, F.count("*").alias("deliveries"))
+    copied = (F.expr(f"first({name}) AS {name}") for name in feed.envelope if name != feed.payload_id)
+    payloads = deliveries.groupBy(feed.payload_id).agg(*copied, F.expr("count(*) AS deliveries"))
     return payloads.withColumn("created_at", epoch_to_local("fetched_at", zone))
 
 
-def _computed_once(columns: Column) -> Column:
-    """The fields of a struct as columns. Filters can't pass a generator, so they don't recompute them."""
-    return F.inline(F.array(columns))
+def _with_fields(rows: DataFrame, struct: str) -> DataFrame:
+    """Add the fields of `struct` as columns. Filters can't pass a generator, so they won't recompute them."""
+    return rows.selectExpr("*", f"inline(array({struct}))")
 
 
 def decode_payloads(payloads: DataFrame, feed: Feed, element_type: str) -> DataFrame:
     """Add a payload's list as `items`, or else its `fault`. Only unreadable payloads keep their `body`."""
-    decoded = decode_payload(F.col("body"), feed.list_path, f"array<{element_type}>")
-    return payloads.select("*", _computed_once(decoded)).selectExpr(
-        *(name for name in payloads.columns if name != "body"),
+    return _with_fields(payloads, decode_payload("body", feed.list_path, f"array<{element_type}>")).selectExpr(
+        "* EXCEPT (body, fault, value)",
         "IF(value IS NULL, body, NULL) AS body",
         "IF(value IS NULL, coalesce(fault, 'no_list'), NULL) AS fault",
         "value AS items",
@@ -41,8 +40,7 @@ def decode_payloads(payloads: DataFrame, feed: Feed, element_type: str) -> DataF
 
 def explode_items(decoded: DataFrame) -> DataFrame:
     """One row per list element (`pos`, `item`), and one with a null `pos` per unreadable payload."""
-    others = (name for name in decoded.columns if name != "items")
-    items = decoded.select(*others, F.posexplode_outer("items").alias("pos", "item"))
+    items = decoded.selectExpr("* EXCEPT (items)", "posexplode_outer(items) AS (pos, item)")
     return items.where("pos IS NOT NULL OR fault IS NOT NULL")
 
 
@@ -54,17 +52,17 @@ def element_type(fields: Iterable[tuple[str, str]]) -> str:
 def type_items(items: DataFrame, fields: Mapping[str, tuple[str, str]]) -> DataFrame:
     """Add a typed column for each (field, type) of `item`; null where the field is absent or mistyped."""
     columns = (
-        (F.col(f"item.{field}") if kind == "string" else typed_value(F.col(f"item.{field}"), kind)).alias(name)
+        f"item.{field} AS {name}" if kind == "string" else f"{typed_value(f'item.{field}', kind)} AS {name}"
         for name, (field, kind) in fields.items()
     )
-    return items.select("*", _computed_once(F.struct(*columns)))
+    return _with_fields(items, f"struct({', '.join(columns)})")
 
 
 def check_items(items: DataFrame, checks: Iterable[Check]) -> DataFrame:
     """Give unreadable payloads and failing elements their `reason`, and their text as `content`."""
-    checked = apply_checks(items, (*PAYLOAD_CHECKS, *checks))
-    content = F.expr("IF(reason IS NULL, NULL, coalesce(body, to_json(item)))")
-    return checked.withColumn("content", content).drop("body", "fault", "item")
+    return apply_checks(items, (*PAYLOAD_CHECKS, *checks)).selectExpr(
+        "* EXCEPT (body, fault, item)", "IF(reason IS NULL, NULL, coalesce(body, to_json(item))) AS content"
+    )
 
 
 def unreadable_payloads(payloads: DataFrame, feed: Feed) -> DataFrame:

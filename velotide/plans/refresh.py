@@ -1,10 +1,11 @@
 """Corrections to availability rows whose weather or place became known only after they were built.
 
-Each correction returns just the rows that change, with all their columns.
+Each correction returns all the rows it was given, with `corrected` true on those it changed.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
@@ -20,27 +21,28 @@ CALENDAR_HOUR = "calendar_hour"
 DAY_OF_MONTH = "day_of_month"
 MATCHES = (CALENDAR_HOUR, DAY_OF_MONTH)
 
-_NO_PLACE = "zip IS NULL AND borough IS NULL AND hood IS NULL"
 
+def is_stale_forecast(as_of: datetime) -> Column:
+    """Whether a row still holds a forecast although its interval began before `as_of`."""
+    return (F.col("weather_status") == PREDICTED) & (F.col("time_interval") < wall_clock(as_of))
 
-def filter_stale_forecasts(availability: DataFrame, as_of: datetime) -> DataFrame:
-    """The rows that still hold a forecast although their interval began before `as_of`."""
-    return availability.where((F.col("weather_status") == PREDICTED) & (F.col("time_interval") < wall_clock(as_of)))
 
-
-def _brings_news(weather: Column) -> Column:
+def weather_changed(weather: Column) -> Column:
+    """Whether the struct `weather` has another status or temperature than the row. A null is no difference."""
     return (weather["weather_status"] != F.col("weather_status")) | (weather["temperature"] != F.col("temperature"))
 
 
-def join_weather_refresh(availability: DataFrame, weather: DataFrame, match: str = CALENDAR_HOUR) -> DataFrame:
-    """Add a struct `weather` with the `timestamp` and eight columns of the matching weather row, or null.
+def join_weather_refresh(
+    availability: DataFrame, weather: DataFrame, match: str = CALENDAR_HOUR, extra: Sequence[str] = ()
+) -> DataFrame:
+    """Add a struct `weather` with the `timestamp`, eight copied and `extra` columns of the matching row, or null.
 
     'calendar_hour' matches the row's own hour. 'day_of_month' is the legacy rule, which ignores month
     and year: of all months' rows for that day and hour, it takes the latest that differs from the row.
     """
     if match not in MATCHES:
         raise ValueError(f"match must be one of {MATCHES}, got {match!r}")
-    values = F.struct("timestamp", *weather_copies())
+    values = F.struct("timestamp", *weather_copies(), *extra)
     if match == CALENDAR_HOUR:
         hourly = weather.select("zip", F.col("timestamp").alias("slot"), values.alias("weather"))
         return availability.withColumn("slot", hour_floor("time_interval")).join(hourly, ["zip", "slot"], "left").drop("slot")
@@ -51,36 +53,37 @@ def join_weather_refresh(availability: DataFrame, weather: DataFrame, match: str
     return (
         availability.withColumn("slot", date_parts("time_interval").dropFields("date"))
         .join(monthly, ["zip", "slot"], "left")
-        .withColumn("weather", F.get(F.filter("months", _brings_news), 0))
+        .withColumn("weather", F.get(F.filter("months", weather_changed), 0))
         .drop("slot", "months")
     )
 
 
-def filter_weather_changed(joined: DataFrame) -> DataFrame:
-    """The rows whose `weather` has another status or temperature. A null is no difference."""
-    return joined.where(_brings_news(F.col("weather")))
-
+def update_from_weather(joined: DataFrame, due: Column) -> DataFrame:
+    """Mark the `due` rows as `corrected`; those with a `weather` take its eight columns, nulls included."""
+    taken = {name: F.expr(f"IF(corrected AND weather IS NOT NULL, weather.{name}, {name})") for name in WEATHER_COPIES}
+    return joined.withColumn("corrected", due).withColumns(taken)
 
-def update_from_weather(joined: DataFrame) -> DataFrame:
-    """Overwrite the eight weather columns, nulls included, where there is a `weather`; adds `weather_timestamp`."""
-    taken = {name: F.expr(f"IF(weather IS NULL, {name}, weather.{name})") for name in WEATHER_COPIES}
-    return joined.withColumns({**taken, "weather_timestamp": F.col("weather.timestamp")}).drop("weather")
 
+def refresh_forecasts(availability: DataFrame, weather: DataFrame, as_of: datetime, match: str = CALENDAR_HOUR) -> DataFrame:
+    """Let the forecast of each past row give way to an observation or to a newer forecast."""
+    joined = join_weather_refresh(availability, weather, match)
+    return update_from_weather(joined, is_stale_forecast(as_of) & weather_changed(F.col("weather")))
 
-def refreshed_forecasts(availability: DataFrame, weather: DataFrame, as_of: datetime, match: str = CALENDAR_HOUR) -> DataFrame:
-    """Past rows whose forecast gives way to an observation or to a newer forecast."""
-    joined = join_weather_refresh(filter_stale_forecasts(availability, as_of), weather, match)
-    return update_from_weather(filter_weather_changed(joined))
 
+def fill_weather(availability: DataFrame, weather: DataFrame) -> DataFrame:
+    """Give the rows that were built without any weather that of their hour, if there is some now."""
+    joined = join_weather_refresh(availability, weather)
+    return update_from_weather(joined, F.expr("weather_status IS NULL AND weather IS NOT NULL"))
 
-def filled_weather(availability: DataFrame, weather: DataFrame) -> DataFrame:
-    """Rows that were built without any weather and for whose hour there is some now."""
-    joined = join_weather_refresh(availability.where("weather_status IS NULL"), weather)
-    return update_from_weather(joined.where("weather IS NOT NULL"))
 
-
-def filled_places(availability: DataFrame, locations: DataFrame, weather: DataFrame) -> DataFrame:
-    """Rows that were built without any place and whose station has one now, with that place's weather."""
-    places = station_places(locations).where(f"NOT ({_NO_PLACE})")
-    placed = availability.where(_NO_PLACE).drop("zip", "borough", "hood").join(places, "station_id")
-    return update_from_weather(join_weather_refresh(placed, weather))
+def fill_places(availability: DataFrame, weather: DataFrame, locations: DataFrame) -> DataFrame:
+    """Give the rows that were built without any place their station's, if it has one now, and its weather."""
+    names = "zip", "borough", "hood"
+    no_place = " AND ".join(f"{name} IS NULL" for name in names)
+    places = station_places(locations).where(f"NOT ({no_place})").select("station_id", F.struct(*names).alias("place"))
+    placed = (
+        availability.join(places, "station_id", "left")
+        .withColumn("placed", F.expr(f"{no_place} AND place IS NOT NULL"))
+        .withColumns({name: F.expr(f"IF(placed, place.{name}, {name})") for name in names})
+    )
+    return update_from_weather(join_weather_refresh(placed, weather), F.col("placed"))

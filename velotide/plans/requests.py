@@ -20,7 +20,7 @@ def geocode_requests(stations: DataFrame, locations: DataFrame) -> DataFrame:
     return pending.select("station_id", request_key("latitude", "longitude").alias("latlng"))
 
 
-def sample_station_per_zip(locations: DataFrame, stations: DataFrame) -> DataFrame:
+def sample_positions(locations: DataFrame, stations: DataFrame) -> DataFrame:
     """For each postal code, the lowest-id station that has both coordinates, and those coordinates."""
     positions = stations.where(has_coordinates()).selectExpr("id AS station_id", "latitude", "longitude")
     candidates = locations.where("zip IS NOT NULL").join(positions, "station_id")
@@ -34,7 +34,7 @@ def forecast_requests(locations: DataFrame, stations: DataFrame, instant: int, d
     if not days or any(type(day) is not int or day < 0 for day in days):
         raise ValueError(f"days_ago must be one or more whole numbers of at least 0, got {days}")
     return (
-        sample_station_per_zip(locations, stations)
+        sample_positions(locations, stations)
         .select("zip", F.explode(F.lit(sorted(set(days)))).alias("days_ago"), "station_id", "latitude", "longitude")
         .withColumn("epoch", epoch_days_ago(F.lit(instant), "days_ago"))
         .withColumn("request_key", request_key("latitude", "longitude", F.col("epoch")))

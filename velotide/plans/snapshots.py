@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from velotide.functions.documents import encode_payload
 from velotide.operators.conform import Check, accepted, length_check
@@ -77,7 +76,7 @@ def project_docks(entries: DataFrame) -> DataFrame:
 
 def project_archive(polls: DataFrame) -> DataFrame:
     """Each poll with its body as compact JSON in `data`, which is null if the body isn't JSON."""
-    return polls.select(*POLL_ORDER, encode_payload(F.col("body")).alias("data"), "created_at")
+    return polls.selectExpr(*POLL_ORDER, f"{encode_payload('body')} AS data", "created_at")
 
 
 def lost_readings(archive: DataFrame, docks: DataFrame) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from velotide.functions.clock import EPOCH_RANGE, LOCAL_ZONE, epoch_to_local
+from velotide.functions.documents import typed_value
 from velotide.functions.status import weather_status
 from velotide.operators.conform import Check, accepted, length_check
 from velotide.operators.merge import latest_per_key
@@ -32,7 +33,7 @@ HOUR_CHECKS = (
     Check("bad_zip", "zip", f"zip IS NULL OR length(zip) NOT BETWEEN 1 AND {ZIP_LIMIT}"),
     Check("no_time", "time", "epoch IS NULL"),
     *(
-        Check("missing_measure", field, f"{name} IS NULL AND try_cast(to_json(item.{field}) AS double) IS NULL")
+        Check("missing_measure", field, f"{name} IS NULL AND {typed_value(f'item.{field}', 'double')} IS NULL")
         for name, field in MEASURE_FIELDS.items()
     ),
     *(Check("out_of_range", field, f"{name} IS NULL") for name, field in MEASURE_FIELDS.items()),

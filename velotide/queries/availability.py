@@ -2,16 +2,20 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from velotide.functions.clock import local_now, wall_clock
 from velotide.jobs import corrections, rollups
 from velotide.plans.availability import hour_slice
-from velotide.plans.refresh import DAY_OF_MONTH
+from velotide.plans.refresh import DAY_OF_MONTH, refresh_forecasts
 from velotide.queries.defaults import EXPORTED_AT, REFRESHED_AT
 from velotide.schemas import AVAILABILITY, DOCKS, STATION_LOCATIONS, STATIONS, WEATHER, WEATHER_COPIES
 from velotide.sources.export import Export
+from velotide.sources.warehouse import Warehouse
 
 _ROLLUP_TABLES = (DOCKS, STATIONS, STATION_LOCATIONS, WEATHER, AVAILABILITY)
 
@@ -46,18 +50,33 @@ def refresh_weather(spark: SparkSession, folder: str, as_of: datetime = REFRESHE
 
 def refresh_weather_day_of_month(spark: SparkSession, folder: str, as_of: datetime = REFRESHED_AT) -> DataFrame:
     """Refresh by the legacy match on day and hour; return the rows changed, flagging another month's weather."""
-    changed = corrections.refresh_weather(Export(spark, folder).draft(AVAILABILITY, WEATHER), as_of, DAY_OF_MONTH)
-    other_month = "to_date(weather_timestamp) <> to_date(time_interval) AS other_month"
-    return changed.selectExpr(*AVAILABILITY.key, *WEATHER_COPIES, "weather_timestamp", other_month)
+    export = Export(spark, folder)
+    corrections.refresh_weather(export.draft(AVAILABILITY, WEATHER), as_of, DAY_OF_MONTH)
+    # The table doesn't keep which hour a row's weather came from, so the job's plan is asked for it.
+    changed = refresh_forecasts(export.read(AVAILABILITY), export.read(WEATHER), as_of, DAY_OF_MONTH).where("corrected")
+    return changed.selectExpr(
+        *AVAILABILITY.key,
+        *WEATHER_COPIES,
+        "weather.timestamp AS weather_timestamp",
+        "to_date(weather.timestamp) <> to_date(time_interval) AS other_month",
+    )
 
 
-def fill_missing_weather(spark: SparkSession, folder: str, as_of: datetime = EXPORTED_AT) -> DataFrame:
+def fill_missing_weather(spark: SparkSession, folder: str) -> DataFrame:
     """Add weather to the rows built without any; return those rows."""
-    filled = corrections.fill_missing_weather(Export(spark, folder).draft(AVAILABILITY, WEATHER), as_of)
+    filled = _rows_stamped_by(corrections.fill_missing_weather, Export(spark, folder).draft(AVAILABILITY, WEATHER))
     return filled.select(*AVAILABILITY.key, "zip", *WEATHER_COPIES)
 
 
-def fill_missing_places(spark: SparkSession, folder: str, as_of: datetime = EXPORTED_AT) -> DataFrame:
+def fill_missing_places(spark: SparkSession, folder: str) -> DataFrame:
     """Add place and weather to the rows built before their station was geocoded; return those rows."""
-    filled = corrections.fill_missing_places(Export(spark, folder).draft(AVAILABILITY, STATION_LOCATIONS, WEATHER), as_of)
+    warehouse = Export(spark, folder).draft(AVAILABILITY, STATION_LOCATIONS, WEATHER)
+    filled = _rows_stamped_by(corrections.fill_missing_places, warehouse)
     return filled.select(*AVAILABILITY.key, "zip", "borough", "hood", *WEATHER_COPIES)
+
+
+def _rows_stamped_by(job: Callable[[Warehouse, datetime], object], warehouse: Warehouse) -> DataFrame:
+    """Run a correction as of now, a time that no exported row bears, and read back the rows it changed."""
+    now = local_now(warehouse.zone)
+    job(warehouse, now)
+    return warehouse.read(AVAILABILITY).where(F.col("updated_at") == wall_clock(now))

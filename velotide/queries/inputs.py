@@ -9,11 +9,16 @@ from velotide.schemas import Feed, TableSpec
 from velotide.sources.export import Export
 
 
+def table(spark: SparkSession, folder: str, source: TableSpec | Feed) -> DataFrame:
+    """One stored table of the export in `folder`, or all deliveries of one feed."""
+    return Export(spark, folder).read(source)
+
+
 def tables(spark: SparkSession, folder: str, *specs: TableSpec) -> list[DataFrame]:
-    """Stored tables of the export in `folder`."""
-    return [Export(spark, folder).read(spec) for spec in specs]
+    """Several stored tables of the export."""
+    return [table(spark, folder, spec) for spec in specs]
 
 
 def payloads(spark: SparkSession, folder: str, feed: Feed) -> DataFrame:
     """The exported payloads of `feed`, each once."""
-    return distinct_payloads(Export(spark, folder).read(feed), feed)
+    return distinct_payloads(table(spark, folder, feed), feed)

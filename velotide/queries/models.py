@@ -9,14 +9,14 @@ from pyspark.sql import DataFrame, SparkSession
 from velotide.jobs import products
 from velotide.models import demand, outlook, weather
 from velotide.queries.defaults import HELD_OUT_FROM
-from velotide.queries.inputs import payloads, tables
+from velotide.queries.inputs import payloads, table, tables
 from velotide.schemas import AVAILABILITY, DOCKS, FORECASTS, STATION_LOCATIONS, STATIONS, WEATHER
 from velotide.sources.export import Export
 
 
 def station_state_outlook(spark: SparkSession, folder: str) -> DataFrame:
     """Each station's chance of being empty or full two hours on, by the state it starts in."""
-    return outlook.station_state_outlook(*tables(spark, folder, AVAILABILITY))
+    return outlook.station_state_outlook(table(spark, folder, AVAILABILITY))
 
 
 def forecast_bikes(spark: SparkSession, folder: str, cutoff: datetime = HELD_OUT_FROM) -> DataFrame:
@@ -36,7 +36,7 @@ def cluster_station_profiles(spark: SparkSession, folder: str) -> DataFrame:
 
 def weather_turnover_model(spark: SparkSession, folder: str) -> DataFrame:
     """Per borough, how temperature, rain and wind relate to daytime bike movement."""
-    return weather.weather_turnover_model(*tables(spark, folder, AVAILABILITY))
+    return weather.weather_turnover_model(table(spark, folder, AVAILABILITY))
 
 
 def correct_forecast_temperature(spark: SparkSession, folder: str) -> DataFrame:

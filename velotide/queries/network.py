@@ -4,14 +4,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from velotide.queries.inputs import tables
+from velotide.queries.inputs import table, tables
 from velotide.reports import network
 from velotide.schemas import AVAILABILITY, DOCKS, STATION_LOCATIONS, STATIONS
 
 
 def nearest_bike_when_empty(spark: SparkSession, folder: str) -> DataFrame:
     """For each interval a station was empty, the nearest station with a bike."""
-    return network.nearest_bike_when_empty(*tables(spark, folder, AVAILABILITY))
+    return network.nearest_bike_when_empty(table(spark, folder, AVAILABILITY))
 
 
 def neighbour_correlation(spark: SparkSession, folder: str) -> DataFrame:
@@ -21,7 +21,7 @@ def neighbour_correlation(spark: SparkSession, folder: str) -> DataFrame:
 
 def walkable_station_groups(spark: SparkSession, folder: str) -> DataFrame:
     """The groups of stations that short walks link."""
-    return network.walkable_station_groups(*tables(spark, folder, STATIONS))
+    return network.walkable_station_groups(table(spark, folder, STATIONS))
 
 
 def spread_zips_to_unlocated(spark: SparkSession, folder: str) -> DataFrame:

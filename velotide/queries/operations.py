@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from velotide.jobs import products
 from velotide.queries.defaults import EXPORTED_AT
-from velotide.queries.inputs import payloads, tables
+from velotide.queries.inputs import payloads, table, tables
 from velotide.reports import stations, supply, usage
 from velotide.schemas import AVAILABILITY, DOCKS, SNAPSHOTS, STATION_LOCATIONS, STATIONS
 from velotide.sources.export import Export
@@ -26,7 +26,7 @@ def station_history(spark: SparkSession, folder: str) -> DataFrame:
 
 def feed_membership_changes(spark: SparkSession, folder: str) -> DataFrame:
     """The stations that joined the feed, left it or are absent from it."""
-    return stations.feed_membership_changes(payloads(spark, folder, SNAPSHOTS), *tables(spark, folder, STATIONS))
+    return stations.feed_membership_changes(payloads(spark, folder, SNAPSHOTS), table(spark, folder, STATIONS))
 
 
 def compact_readings(spark: SparkSession, folder: str) -> DataFrame:
@@ -36,7 +36,7 @@ def compact_readings(spark: SparkSession, folder: str) -> DataFrame:
 
 def service_outages(spark: SparkSession, folder: str) -> DataFrame:
     """Each period in which a station was out of service."""
-    return stations.service_outages(*tables(spark, folder, DOCKS))
+    return stations.service_outages(table(spark, folder, DOCKS))
 
 
 def unusable_docks(spark: SparkSession, folder: str) -> DataFrame:
@@ -46,7 +46,7 @@ def unusable_docks(spark: SparkSession, folder: str) -> DataFrame:
 
 def station_hourly_flows(spark: SparkSession, folder: str) -> DataFrame:
     """Per station and hour, the bikes taken and returned."""
-    return usage.station_hourly_flows(*tables(spark, folder, DOCKS))
+    return usage.station_hourly_flows(table(spark, folder, DOCKS))
 
 
 def rebalancing_events(spark: SparkSession, folder: str) -> DataFrame:
@@ -66,34 +66,34 @@ def approx_empty_stations(spark: SparkSession, folder: str) -> DataFrame:
 
 def shortage_spells(spark: SparkSession, folder: str) -> DataFrame:
     """The unbroken periods in which a working station was empty or full."""
-    return supply.shortage_spells(*tables(spark, folder, AVAILABILITY))
+    return supply.shortage_spells(table(spark, folder, AVAILABILITY))
 
 
 def station_daily_service(spark: SparkSession, folder: str) -> DataFrame:
     """Each station's day: intervals in service, empty and full."""
-    return supply.station_daily_service(*tables(spark, folder, AVAILABILITY))
+    return supply.station_daily_service(table(spark, folder, AVAILABILITY))
 
 
 def hood_hourly_profile(spark: SparkSession, folder: str) -> DataFrame:
     """Each neighbourhood's typical supply by hour and type of day."""
-    return supply.hood_hourly_profile(*tables(spark, folder, AVAILABILITY))
+    return supply.hood_hourly_profile(table(spark, folder, AVAILABILITY))
 
 
 def place_supply_totals(spark: SparkSession, folder: str) -> DataFrame:
     """Bikes and free docks per interval for each neighbourhood, each borough and the network."""
-    return supply.place_supply_totals(*tables(spark, folder, AVAILABILITY))
+    return supply.place_supply_totals(table(spark, folder, AVAILABILITY))
 
 
 def emptiest_stations(spark: SparkSession, folder: str) -> DataFrame:
     """The five stations per borough that are most often empty in the rush hours."""
-    return supply.emptiest_stations(*tables(spark, folder, AVAILABILITY))
+    return supply.emptiest_stations(table(spark, folder, AVAILABILITY))
 
 
 def availability_anomalies(spark: SparkSession, folder: str) -> DataFrame:
     """The intervals in which a station's bikes were far from usual."""
-    return supply.availability_anomalies(*tables(spark, folder, AVAILABILITY))
+    return supply.availability_anomalies(table(spark, folder, AVAILABILITY))
 
 
 def fill_short_gaps(spark: SparkSession, folder: str) -> DataFrame:
     """The rows that fill holes of up to two hours in each station's series."""
-    return supply.fill_short_gaps(*tables(spark, folder, AVAILABILITY))
+    return supply.fill_short_gaps(table(spark, folder, AVAILABILITY))

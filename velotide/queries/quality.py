@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from velotide.plans.locations import flatten_components
-from velotide.queries.inputs import payloads, tables
+from velotide.queries.inputs import payloads, table, tables
 from velotide.reports import quality
 from velotide.schemas import AVAILABILITY, DOCKS, GEOCODES, SNAPSHOTS, STATION_LOCATIONS, STATIONS, WEATHER
 
@@ -42,7 +42,7 @@ def availability_drift_audit(spark: SparkSession, folder: str) -> DataFrame:
 
 def late_readings(spark: SparkSession, folder: str) -> DataFrame:
     """Per hour, how many readings arrived late, and by how much."""
-    return quality.late_readings(*tables(spark, folder, DOCKS))
+    return quality.late_readings(table(spark, folder, DOCKS))
 
 
 def reading_coverage(spark: SparkSession, folder: str) -> DataFrame:
@@ -52,9 +52,9 @@ def reading_coverage(spark: SparkSession, folder: str) -> DataFrame:
 
 def stale_contact_report(spark: SparkSession, folder: str) -> DataFrame:
     """Per station and date, the readings taken over an hour after the station's last contact."""
-    return quality.stale_contact_report(*tables(spark, folder, DOCKS))
+    return quality.stale_contact_report(table(spark, folder, DOCKS))
 
 
 def heavy_reporting_stations(spark: SparkSession, folder: str) -> DataFrame:
     """The stations that send at least 5% of a date's readings."""
-    return quality.heavy_reporting_stations(*tables(spark, folder, DOCKS))
+    return quality.heavy_reporting_stations(table(spark, folder, DOCKS))

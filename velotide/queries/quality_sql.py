@@ -94,15 +94,20 @@ LEFT JOIN gaps USING (station_id, dt)
 GROUP BY station_id, dt
 """
 
-STALE_CONTACTS = """
-WITH parsed AS (
-    SELECT *, try_strptime(last_communication_time, ['%Y-%m-%d %I:%M:%S %p', '%Y-%m-%dT%H:%M:%S']) AS contact FROM docks
-),
-lags AS (
-    SELECT *, CASE WHEN last_communication_time IN (strftime(contact, '%Y-%m-%d %I:%M:%S %p'), strftime(contact, '%Y-%m-%dT%H:%M:%S'))
-        THEN date_sub('second', contact, created_at) END AS seconds
-    FROM parsed
-)
+CONTACTS = """
+    contacts AS (
+        SELECT *, IF(
+            last_communication_time IN (strftime(loose, '%Y-%m-%d %I:%M:%S %p'), strftime(loose, '%Y-%m-%dT%H:%M:%S')),
+            loose, NULL) AS contact
+        FROM (
+            SELECT *, try_strptime(last_communication_time, ['%Y-%m-%d %I:%M:%S %p', '%Y-%m-%dT%H:%M:%S']) AS loose
+            FROM docks
+        )
+    )"""
+
+STALE_CONTACTS = f"""
+WITH {CONTACTS},
+lags AS (SELECT *, date_sub('second', contact, created_at) AS seconds FROM contacts)
 SELECT station_id, created_at::DATE AS dt, count(*) AS readings, count(*) - count(seconds) AS unparsed,
     count(*) FILTER (seconds > 3600) AS stale, max(seconds) AS max_lag_seconds
 FROM lags GROUP BY ALL

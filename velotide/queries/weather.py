@@ -4,24 +4,24 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from velotide.queries.inputs import payloads, tables
+from velotide.queries.inputs import payloads, table, tables
 from velotide.reports import weather
 from velotide.schemas import AVAILABILITY, DOCKS, FORECASTS, STATION_LOCATIONS, WEATHER
 
 
 def daily_weather(spark: SparkSession, folder: str) -> DataFrame:
     """Each postal code's weather per date."""
-    return weather.daily_weather(*tables(spark, folder, WEATHER))
+    return weather.daily_weather(table(spark, folder, WEATHER))
 
 
 def interpolate_weather_gaps(spark: SparkSession, folder: str) -> DataFrame:
     """Estimates for short runs of missing weather hours."""
-    return weather.interpolate_weather_gaps(*tables(spark, folder, WEATHER))
+    return weather.interpolate_weather_gaps(table(spark, folder, WEATHER))
 
 
 def availability_by_weather(spark: SparkSession, folder: str) -> DataFrame:
     """Bike supply per borough, temperature band and wet or dry weather."""
-    return weather.availability_by_weather(*tables(spark, folder, AVAILABILITY))
+    return weather.availability_by_weather(table(spark, folder, AVAILABILITY))
 
 
 def rain_effect_on_turnover(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,18 +1,23 @@
-"""Stations in relation to their neighbours. Distances are great-circle metres, rounded."""
+"""Stations in relation to their neighbours. Distances are great-circle metres, rounded.
+
+Where availability is joined with itself, a sort-merge join is asked for: a few of its columns
+compress so well that Spark would otherwise try to broadcast them.
+"""
 
 from __future__ import annotations
 
 import math
-from functools import reduce
-from itertools import count
+from functools import partial, reduce
+from itertools import count, takewhile
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from velotide.functions.geo import has_position, point
 from velotide.functions.status import has_bike_count, has_both_counts, in_service
-from velotide.operators.graphs import connected_components, greedy_transfers
-from velotide.operators.proximity import nearest_within, pairs_within
+from velotide.operators.components import connected_components
+from velotide.operators.proximity import MAX_CELL_TARGETS, crowded_cells, nearest_within, pairs_within
+from velotide.operators.transfers import greedy_transfers, queued_transfers
 from velotide.plans.availability import join_locations
 from velotide.reports.stations import latest_readings
 from velotide.schemas import AVAILABILITY
@@ -37,7 +42,7 @@ def nearest_bike_when_empty(availability: DataFrame, radius_m: int = LONG_WALK_M
     key = list(AVAILABILITY.key)
     rows = availability.where(in_service() & has_position()).withColumn("point", point())
     empty = rows.where("available_bikes = 0").select(*key, "point")
-    stocked = as_targets(rows.where("available_bikes > 0"), "time_interval", "available_bikes")
+    stocked = as_targets(rows.where("available_bikes > 0"), "time_interval", "available_bikes").hint("merge")
     return empty.join(nearest_within(empty, stocked, radius_m, on=["time_interval"]), key, "left").selectExpr(
         *key, "target_id AS nearest_station_id", "distance_m", "available_bikes AS nearest_bikes"
     )
@@ -53,7 +58,7 @@ def neighbour_correlation(
     return (
         pairs.selectExpr("station_id AS station_a", "target_id AS station_b", "distance_m")
         .join(series.toDF("station_a", "time_interval", "a"), "station_a")
-        .join(series.toDF("station_b", "time_interval", "b"), ["station_b", "time_interval"])
+        .join(series.toDF("station_b", "time_interval", "b").hint("merge"), ["station_b", "time_interval"])
         .groupBy("station_a", "station_b", "distance_m")
         .agg(
             F.expr("count(*) AS intervals"),
@@ -105,12 +110,49 @@ def spread_zips_to_unlocated(stations: DataFrame, locations: DataFrame, radius_m
         settled.append(donors)
 
 
-def rebalancing_plan(docks: DataFrame, stations: DataFrame, radius_m: int = LONG_WALK_M) -> DataFrame:
-    """Bike moves that bring nearby stations towards half full, shortest trips first."""
-    excess = latest_readings(docks).where(has_both_counts()).selectExpr(
-        "station_id", "available_bikes - (bigint(available_bikes) + available_docks) DIV 2 AS excess"
+def rebalancing_plan(
+    docks: DataFrame, stations: DataFrame, radius_m: int = LONG_WALK_M, max_cell_stations: int = MAX_CELL_TARGETS
+) -> DataFrame:
+    """Bike moves that bring nearby stations towards half full, shortest trips first.
+
+    Where stations crowd together, listing all routes at once would pair each with each. The plan is
+    then made in rings, from the same spot outwards, and each ring pairs only what the last one left.
+    """
+    excess = "available_bikes - (bigint(available_bikes) + available_docks) DIV 2 AS excess"
+    current = latest_readings(docks).where(has_both_counts()).selectExpr("station_id", excess)
+    balances = checkpoint(current.join(positioned(stations), "station_id"))
+
+    rings = [partial(_moves_within, radius_m=radius_m)]
+    if not crowded_cells(as_targets(balances), radius_m, [], max_cell_stations).isEmpty():
+        inner = takewhile(lambda metres: metres < radius_m, (4**step - 1 for step in count()))
+        rings = [_moves_on_the_spot, *(partial(_moves_within, radius_m=metres) for metres in inner), *rings]
+    moves = [rings[0](balances)]
+    for ring in rings[1:]:
+        balances = checkpoint(_balances_after(balances, moves[-1]))
+        moves.append(ring(balances))
+    return reduce(DataFrame.unionByName, moves).selectExpr(
+        "source AS from_station_id", "sink AS to_station_id", "int(amount) AS bikes", "cost AS distance_m"
     )
-    balances = checkpoint(excess.join(positioned(stations), "station_id"))
-    routes = pairs_within(balances.where("excess > 0"), as_targets(balances.where("excess < 0"), "-excess AS demand"), radius_m)
-    moves = greedy_transfers(routes.selectExpr("station_id AS source", "target_id AS sink", "distance_m AS cost", "excess AS supply", "demand"))
-    return moves.selectExpr("source AS from_station_id", "sink AS to_station_id", "int(amount) AS bikes", "cost AS distance_m")
+
+
+def _moves_within(balances: DataFrame, radius_m: int) -> DataFrame:
+    short = as_targets(balances.where("excess < 0"), "-excess AS demand")
+    routes = pairs_within(balances.where("excess > 0"), short, radius_m)
+    return greedy_transfers(
+        routes.selectExpr("station_id AS source", "target_id AS sink", "distance_m AS cost", "excess AS supply", "demand")
+    )
+
+
+def _moves_on_the_spot(balances: DataFrame) -> DataFrame:
+    """The moves between stations that share a position, unless another position also rounds to 0 m away."""
+    spots = balances.select("point").distinct()
+    blurred = pairs_within(spots, spots.toDF("target_point"), 0).where("point <> target_point")
+    apart = balances.join(blurred.select("point").distinct(), "point", "left_anti").withColumnRenamed("station_id", "id")
+    return checkpoint(queued_transfers(apart, "point").withColumn("cost", F.lit(0)))
+
+
+def _balances_after(balances: DataFrame, moves: DataFrame) -> DataFrame:
+    ends = moves.selectExpr("stack(2, source, -amount, sink, amount) AS (station_id, gain)")
+    gains = ends.groupBy("station_id").agg(F.sum("gain").alias("gain"))
+    after = balances.join(gains, "station_id", "left").withColumn("excess", F.expr("excess + coalesce(gain, 0)"))
+    return after.where("excess <> 0").drop("gain")

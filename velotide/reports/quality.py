@@ -14,10 +14,11 @@ from velotide.functions.clock import (
     time_bucket,
     wall_seconds,
 )
+from velotide.functions.documents import json_type
 from velotide.functions.status import OBSERVED
 from velotide.operators.ordering import running_max
 from velotide.plans.availability import GROUP_KEY, READING_ORDER
-from velotide.plans.locations import station_places
+from velotide.plans.locations import count_locations, distinct_zips, station_places
 from velotide.plans.payloads import decode_payloads
 from velotide.plans.refresh import join_weather_refresh
 from velotide.plans.snapshots import ENTRY_FIELDS
@@ -47,16 +48,11 @@ def rollup_reading_accounting(docks: DataFrame, stations: DataFrame) -> DataFram
 
 def feed_schema_drift(polls: DataFrame) -> DataFrame:
     """Every field and JSON type that station entries really have, with when it was first and last sent."""
-    json_type = F.expr(
-        """CASE left(schema_of_variant(value), 4)
-             WHEN 'STRI' THEN 'string' WHEN 'BOOL' THEN 'boolean' WHEN 'VOID' THEN 'null'
-             WHEN 'ARRA' THEN 'array' WHEN 'OBJE' THEN 'object' ELSE 'number' END AS json_type"""
-    )
     return (
         decode_payloads(polls, SNAPSHOTS, "map<string, variant>")
         .select("poll_id", "fetched_at", F.explode("items").alias("entry"))
         .select("poll_id", "fetched_at", F.explode("entry").alias("field", "value"))
-        .groupBy("poll_id", "fetched_at", "field", json_type)
+        .groupBy("poll_id", "fetched_at", "field", F.expr(json_type("value")).alias("json_type"))
         .count()
         .groupBy("field", "json_type")
         .agg(
@@ -71,22 +67,14 @@ def feed_schema_drift(polls: DataFrame) -> DataFrame:
 
 def station_location_audit(stations: DataFrame, locations: DataFrame) -> DataFrame:
     """Per station, its location rows, whether they give one postal code, and whether the feed's own agrees."""
-    found = locations.groupBy("station_id").agg(
-        F.count("*").alias("location_rows"), F.count_distinct("zip").alias("distinct_zips"), F.min_by("zip", "id").alias("zip")
-    )
-    return (
-        stations.selectExpr("id AS station_id", "nullif(trim(postal_code), '') AS feed_zip")
-        .join(found, "station_id", "left")
-        .fillna(0, ["location_rows", "distinct_zips"])
-        .selectExpr(
-            "station_id",
-            "location_rows",
-            "distinct_zips",
-            "zip",
-            """CASE WHEN location_rows = 0 THEN 'pending' WHEN distinct_zips > 1 THEN 'conflict'
-                    WHEN zip IS NULL THEN 'no_zip' ELSE 'located' END AS state""",
-            f"left(feed_zip, {ZIP_LIMIT}) = zip AS feed_agrees",
-        )
+    return count_locations(stations, locations).selectExpr(
+        "station_id",
+        "location_rows",
+        "distinct_zips",
+        "zip",
+        """CASE WHEN location_rows = 0 THEN 'pending' WHEN distinct_zips > 1 THEN 'conflict'
+                WHEN zip IS NULL THEN 'no_zip' ELSE 'located' END AS state""",
+        f"left(nullif(trim(postal_code), ''), {ZIP_LIMIT}) = zip AS feed_agrees",
     )
 
 
@@ -98,12 +86,7 @@ def zip_weather_coverage(locations: DataFrame, weather: DataFrame) -> DataFrame:
         F.count_if(observed).alias("observed_hours"),
         F.max(F.when(observed, F.col("timestamp"))).alias("last_observed"),
     )
-    return (
-        locations.groupBy("zip")
-        .agg(F.count_distinct("station_id").alias("stations"), F.min("station_id").alias("sample_station_id"))
-        .join(hours, "zip", "left")
-        .fillna(0, ["weather_hours", "observed_hours"])
-    )
+    return distinct_zips(locations).join(hours, "zip", "left").fillna(0, ["weather_hours", "observed_hours"])
 
 
 def availability_drift_audit(availability: DataFrame, stations: DataFrame, locations: DataFrame, weather: DataFrame) -> DataFrame:

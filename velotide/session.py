@@ -7,10 +7,13 @@ import uuid
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.util import inheritable_thread_target
 
+from velotide.files import Files
+
 RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -19,11 +22,17 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # JSON allows a field to be named twice; the last value then counts.
     "spark.sql.variant.allowDuplicateKeys": "true",
-    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # These tables shrink a hundredfold in Parquet. Without the next two settings, Spark takes a file of a
+    # few megabytes for little work: it broadcasts millions of rows, or reads them in a single task.
+    "spark.sql.sources.fileCompressionFactor": "10",
+    "spark.sql.files.openCostInBytes": "512k",
     # Recording a Python call site for every column expression slows down plan building.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# The checkpoint folders made so far inside the innermost `temporary_checkpoints` block, if there is one.
+_temporary: ContextVar[list[str] | None] = ContextVar("temporary_checkpoints", default=None)
+
 
 def build_session(name: str = "velotide", settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or reuse a session with the recommended settings, overridden by `settings`."""
@@ -60,10 +69,25 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     """
     spark = rows.sparkSession
     folder = scratch_folder(spark, "checkpoint")
+    if (made := _temporary.get()) is not None:
+        made.append(folder)
     rows.write.parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)
 
 
+@contextmanager
+def temporary_checkpoints(spark: SparkSession) -> Iterator[None]:
+    """Remove, when the block ends, the checkpoints that were made inside it."""
+    made: list[str] = []
+    token = _temporary.set(made)
+    try:
+        yield
+    finally:
+        _temporary.reset(token)
+        for folder in made:
+            Files(spark, folder).discard(folder)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache `rows` for the actions inside the block. Lost partitions are recomputed."""
@@ -88,5 +112,5 @@ def setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
 def run_together(spark: SparkSession, *actions: Callable[[], object]) -> list:
     """Submit independent Spark actions at once, wait for all, and return their results in order."""
     with ThreadPoolExecutor(len(actions)) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        futures = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action)) for action in actions]
     return [future.result() for future in futures]

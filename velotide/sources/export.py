@@ -16,10 +16,10 @@ from pyspark.sql import functions as F
 
 from velotide.schemas import DOCKS, Feed, TableSpec, ddl
 from velotide.session import run_together, scratch_folder
-from velotide.sources.files import Files
+from velotide.files import Files
 from velotide.sources.landing import Landing
 from velotide.sources.readings import watch_readings
-from velotide.sources.warehouse import UNDATED, Table, Warehouse
+from velotide.sources.warehouse import UNDATED, Table, Warehouse, dates_of
 
 REPLAY_BATCHES = 2
 
@@ -101,6 +101,9 @@ class _DraftTable(Table):
     def between(self, start: datetime | None, end: datetime | None) -> DataFrame:
         return self._within(self.read(), start, end)
 
+    def dates(self) -> set[date]:
+        return dates_of(self._exported, self.spec.dated_by) | super().dates()
+
     def is_empty(self) -> bool:
         return False
 
@@ -109,6 +112,10 @@ class _DraftTable(Table):
             self._highest_exported = self._exported.agg(F.max("id")).first()[0] or 0
         return super().highest_id() or self._highest_exported
 
+    def replace_dates(self, rows: DataFrame, rebalance: bool = True) -> None:
+        # Unlike a stored table, an export isn't laid out by date.
+        super().replace_dates(rows, rebalance)
+
     def _publish_whole(self, folder: str) -> None:
         super()._publish_whole(folder)
         self._exported, self._highest_exported = self._exported.limit(0), 0

@@ -10,11 +10,10 @@ A file must appear whole: write it under a name that starts with `_` or `.`, the
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from velotide.functions.clock import EPOCH_RANGE
 from velotide.schemas import Feed, ddl
-from velotide.sources.files import Files
+from velotide.files import Files
 
 _RAW_LINE = "raw_line"
 _OPTIONS = {"recursiveFileLookup": "true", "mode": "PERMISSIVE", "columnNameOfCorruptRecord": _RAW_LINE}
@@ -62,13 +61,12 @@ def _envelopes(lines: DataFrame, feed: Feed) -> DataFrame:
     A torn line, or one without its id or fetch time, must neither stop a load nor vanish. It becomes
     an unreadable payload, fetched at 0 under a negative id, which the load then quarantines.
     """
-    damaged = F.expr(f"{_RAW_LINE} IS NOT NULL OR {feed.payload_id} IS NULL OR fetched_at IS NULL")
-    damaged |= ~F.col("fetched_at").between(*EPOCH_RANGE)
-    text = F.coalesce(F.col(_RAW_LINE), F.to_json(F.struct(*feed.envelope)))
+    first, last = EPOCH_RANGE
+    intact = f"{_RAW_LINE} IS NULL AND {feed.payload_id} IS NOT NULL AND fetched_at BETWEEN {first} AND {last}"
+    text = f"coalesce({_RAW_LINE}, to_json(struct({', '.join(feed.envelope)})))"
     stand_ins = {
-        feed.payload_id: F.xxhash64(text).bitwiseOR(F.lit(-(2**63))),
-        "fetched_at": F.lit(0),
-        "body": F.concat(F.lit("damaged line: "), text),
+        feed.payload_id: f"xxhash64({text}) | shiftleft(1L, 63)",
+        "fetched_at": "0",
+        "body": f"concat('damaged line: ', {text})",
     }
-    repaired = {name: F.when(damaged, value).otherwise(F.col(name)) for name, value in stand_ins.items()}
-    return lines.withColumns(repaired).select(*feed.envelope)
+    return lines.selectExpr(*(f"IF({intact}, {name}, {stand_ins.get(name, name)}) AS {name}" for name in feed.envelope))

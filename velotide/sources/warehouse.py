@@ -21,23 +21,37 @@ from pyspark.sql import functions as F
 from velotide.functions.clock import LOCAL_ZONE, wall_clock
 from velotide.operators.merge import IS_NEW, upsert_changes
 from velotide.schemas import TableSpec, ddl
-from velotide.sources.files import Files
+from velotide.files import Files
 
 # A staged write has up to three folders: rows to add, new contents of some dates, or a whole table.
-_ADDED, _REVISED, _WHOLE = "effect=add", "effect=revise", "effect=whole"
+_ADDED, _REVISED, _WHOLE = f"{IS_NEW}=true", f"{IS_NEW}=false", "whole"
 # Its marker files: staged in full; nothing left to overwrite; finished by a later run.
 _READY, _OVERWRITTEN, _RECOVERED = "_ready", "_overwritten", "_recovered"
 
+# A start, included, and an end, excluded.
+Span = tuple[datetime, datetime]
+
 # The one "date" of a table that is stored whole.
 UNDATED = None
 
+# Jobs that cover many dates write this many at a time. That bounds a write's shuffle, its staged copy,
+# the files that each of its tasks opens, and the work that a stop can undo.
+DATES_PER_WRITE = 14
+
 
 def dates_of(rows: DataFrame, time: str) -> set[date]:
     """The calendar dates on which the `time` of `rows` falls."""
     return {row[0] for row in rows.select(F.to_date(time)).distinct().collect()}
 
 
-def hours_of(rows: DataFrame, time: str) -> tuple[datetime, datetime] | None:
+def in_spans(dates: Iterable[date]) -> list[Span]:
+    """Consecutive time spans that cover `dates`, each with at most `DATES_PER_WRITE` of them."""
+    midnights = [datetime.combine(day, datetime.min.time()) for day in sorted(dates)]
+    chunks = (midnights[start : start + DATES_PER_WRITE] for start in range(0, len(midnights), DATES_PER_WRITE))
+    return [(chunk[0], chunk[-1] + timedelta(days=1)) for chunk in chunks]
+
+
+def hours_of(rows: DataFrame, time: str) -> Span | None:
     """The start and end of the whole hours that cover the `time` of `rows`, or None without rows."""
     first, last = rows.agg(F.min(time), F.max(time)).first()
     if first is None:
@@ -63,8 +77,12 @@ class Table:
 
     def between(self, start: datetime | None, end: datetime | None) -> DataFrame:
         """The rows with `start <= time < end`; None leaves that side open."""
-        first, last = (start or datetime.min).date(), (end or datetime.max).date()
-        return self._within(self.read([day for day in self._folders() if first <= day <= last]), start, end)
+        first, last = (start or datetime.min).date(), ((end or datetime.max) - timedelta.resolution).date()
+        return self._within(self.read({day for day in self.dates() if first <= day <= last}), start, end)
+
+    def dates(self) -> set[date]:
+        """The dates that have rows."""
+        return set(self._folders())
 
     def read_around(self, rows: DataFrame) -> DataFrame:
         """The stored rows that share a date with some of `rows`."""
@@ -85,10 +103,14 @@ class Table:
         note = f"{self._state}/highest_id"
         return int(self._files.read_text(note)) if self._files.exists(note) else 0
 
-    def append(self, rows: DataFrame) -> None:
-        """Add `rows`, all or none."""
+    def append(self, rows: DataFrame, rebalance: bool = True) -> None:
+        """Add `rows`, all or none.
+
+        Rebalancing gives each date files of an even size, at the price of a shuffle. A large write to a
+        few dates, whose tasks are evenly loaded already, does better without.
+        """
         stage = self._new_stage()
-        self._write(rows, f"{stage}/{_ADDED}")
+        self._write(rows.selectExpr("*", f"true AS {IS_NEW}"), stage, [IS_NEW], rebalance)
         self._commit(stage)
 
     def append_new(self, rows: DataFrame, on: Sequence[str] | None = None) -> None:
@@ -99,23 +121,28 @@ class Table:
         """Insert or overwrite `incoming`, which has one row per key; see `upsert_changes`."""
         self.put(upsert_changes(self.read_around(incoming), incoming, self.spec, as_of, keep_newer))
 
-    def put(self, changes: DataFrame) -> None:
+    def put(self, changes: DataFrame, rebalance: bool = True) -> None:
         """Store finished rows that say in `is_new` whether they add a key or replace a stored row.
 
         Only dates on which a stored row is replaced are rewritten. Other dates just gain files.
         """
         stage = self._new_stage()
-        self._write(changes.withColumn("effect", F.expr(f"IF({IS_NEW}, 'add', 'revise')")), stage, "effect")
-        revised = self._date_folders(f"{stage}/{_REVISED}")
-        if revised:
+        self._write(changes, stage, [IS_NEW], rebalance)
+        if revised := self._date_folders(f"{stage}/{_REVISED}"):
             kept = self.read(revised).join(self._scan(revised.values()), list(self.spec.key), "left_anti")
-            self._write(kept, f"{stage}/{_REVISED}")
+            self._write(kept, f"{stage}/{_REVISED}", [], rebalance)
+        self._commit(stage)
+
+    def replace_dates(self, rows: DataFrame, rebalance: bool = False) -> None:
+        """Make `rows` the whole content of the dates on which they fall."""
+        stage = self._new_stage()
+        self._write(rows, f"{stage}/{_REVISED}", [], rebalance)
         self._commit(stage)
 
     def replace(self, rows: DataFrame) -> None:
         """Make `rows` the whole table."""
         stage = self._new_stage()
-        self._write(rows, f"{stage}/{_WHOLE}")
+        self._write(rows, f"{stage}/{_WHOLE}", [], rebalance=self.spec.dated_by is not None)
         self._commit(stage)
 
     def open_for_writing(self) -> None:
@@ -176,12 +203,16 @@ class Table:
     def _new_stage(self) -> str:
         return f"{self._state}/staged/{uuid.uuid4().hex}"
 
-    def _write(self, rows: DataFrame, folder: str, *by: str) -> None:
-        rows = self._with_stored_columns(rows, *by)
-        if self.spec.dated_by is not None:
-            rows, by = rows.withColumn("dt", F.to_date(self.spec.dated_by)), (*by, "dt")
-        # Rebalancing splits a large date over many tasks and keeps a small one in few files.
-        rows.hint("rebalance", *by).write.mode("append").partitionBy(*by).parquet(folder)
+    def _write(self, rows: DataFrame, folder: str, by: list[str], rebalance: bool) -> None:
+        rows, by_date = self._dated(self._with_stored_columns(rows, *by))
+        if rebalance:
+            rows = rows.hint("rebalance", *by_date)
+        rows.write.mode("append").partitionBy(by + by_date).parquet(folder)
+
+    def _dated(self, rows: DataFrame) -> tuple[DataFrame, list[str]]:
+        if self.spec.dated_by is None:
+            return rows, []
+        return rows.selectExpr("*", f"to_date(`{self.spec.dated_by}`) AS dt"), ["dt"]
 
     def _commit(self, stage: str) -> None:
         if self.spec.numbered:
@@ -238,10 +269,8 @@ class Table:
             self._files.move(f"{folder}/{name}", f"{home}/added-{name}")
 
     def _overwrite(self, folders: Iterable[str], mode: str) -> None:
-        rows, by = self._scan(folders), []
-        if self.spec.dated_by is not None:
-            rows, by = rows.withColumn("dt", F.to_date(self.spec.dated_by)), ["dt"]
-        rows.write.mode("overwrite").option("partitionOverwriteMode", mode).partitionBy(by).parquet(self.path)
+        rows, by_date = self._dated(self._scan(folders))
+        rows.write.mode("overwrite").option("partitionOverwriteMode", mode).partitionBy(by_date).parquet(self.path)
 
 
 class Warehouse:
@@ -256,7 +285,11 @@ class Warehouse:
         """A table's declared columns, optionally for `start <= time < end` only. Never writes."""
         table = self._table(spec)
         rows = table.read() if start is None and end is None else table.between(start, end)
-        return rows.select(*spec.columns)
+        return rows.drop(*spec.lineage)
+
+    def dates(self, spec: TableSpec) -> set[date]:
+        """The dates on which a table has rows."""
+        return self._table(spec).dates()
 
     def table(self, spec: TableSpec) -> Table:
         """Open a table for writing. A job that reads and writes the same table opens it first."""

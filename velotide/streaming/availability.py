@@ -7,22 +7,19 @@ those of the intervals that it touches.
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from velotide.functions.clock import local_now
 from velotide.jobs.loads import store_polls
-from velotide.jobs.rollups import describe_intervals, upsert_availability
-from velotide.operators.conform import accepted
+from velotide.jobs.rollups import describe, roll_up, upsert_availability
 from velotide.plans.availability import closing_groups, combine_groups, rollup_intervals
-from velotide.plans.snapshots import ENTRY_ORDER, explode_stations
+from velotide.plans.snapshots import ENTRY_ORDER
 from velotide.schemas import AVAILABILITY, DOCKS, SNAPSHOTS, WEATHER_COPIES, TableSpec
-from velotide.session import cached
+from velotide.session import checkpoint
 from velotide.sources.landing import Landing
-from velotide.sources.warehouse import Warehouse, hours_of
+from velotide.sources.warehouse import Span, Warehouse, hours_of
 from velotide.streaming.runner import for_each_batch, for_each_landing
 
 _READING = ("id", "station_id", "created_at", "station_status", "available_bikes", "available_docks")
@@ -40,7 +37,10 @@ def stream_availability(readings: DataFrame, warehouse: Warehouse, every: str |
     """Keep `availability` up to date with a stream of readings, open intervals included."""
 
     def revise(batch: DataFrame) -> None:
-        _revise_intervals(rollup_intervals(batch), warehouse, "reading_groups")
+        groups = checkpoint(rollup_intervals(batch))
+        if span := hours_of(groups, "time_interval"):
+            groups = _with_earlier_batches(groups, span, warehouse, "reading_groups")
+            roll_up(groups, warehouse, local_now(warehouse.zone), span, grouping=_regroup)
 
     return for_each_batch(readings, revise, warehouse, "availability", every)
 
@@ -48,16 +48,15 @@ def stream_availability(readings: DataFrame, warehouse: Warehouse, every: str |
 def stream_feed_to_availability(landing: Landing, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
     """Load landed polls and roll them up in one stream. An interval is named after its last named entry."""
 
-    def load(landed: DataFrame) -> None:
-        with cached(landed) as polls, cached(explode_stations(polls)) as checked:
-            store_polls(polls, checked, warehouse, local_now(warehouse.zone), keep_newer=True)
-            named = accepted(checked).where("name IS NOT NULL").withColumnRenamed("status", "station_status")
-            _revise_intervals(
-                rollup_intervals(named, order=("created_at", *ENTRY_ORDER, "name")),
-                warehouse,
-                "entry_groups",
-                finish=lambda rows: rows.withColumn("station_name", F.col("latest.name")),
-            )
+    def load(polls: DataFrame) -> None:
+        now = local_now(warehouse.zone)
+        entries = store_polls(checkpoint(polls), warehouse, now, keep_newer=True)
+        named = entries.where("name IS NOT NULL").withColumnRenamed("status", "station_status")
+        groups = checkpoint(rollup_intervals(named, order=("created_at", *ENTRY_ORDER, "name")))
+        if span := hours_of(groups, "time_interval"):
+            groups = _with_earlier_batches(groups, span, warehouse, "entry_groups")
+            rows = describe(closing_groups(_regroup(groups)), warehouse, span)
+            upsert_availability(rows.withColumn("station_name", F.col("latest.name")), warehouse, now, span)
 
     return for_each_landing(landing, SNAPSHOTS, load, warehouse, "feed_to_availability", every)
 
@@ -71,22 +70,19 @@ def stream_enrich_readings(readings: DataFrame, warehouse: Warehouse, every: str
             # Ids rise with arrival, so Parquet statistics skip nearly all that earlier batches wrote.
             written = table.between(*span).where(F.col("id").between(*batch.agg(F.min("id"), F.max("id")).first()))
             fresh = batch if written.isEmpty() else batch.join(written, "id", "left_anti")
-            table.append(describe_intervals(fresh, warehouse, span, "created_at"))
+            table.append(describe(fresh, warehouse, span, "created_at"), rebalance=False)
 
     return for_each_batch(readings, enrich, warehouse, "enriched_readings", every)
 
 
-def _revise_intervals(
-    new_groups: DataFrame, warehouse: Warehouse, memory: str, finish: Callable[[DataFrame], DataFrame] = lambda rows: rows
-) -> None:
-    """Rebuild the intervals that `new_groups` touch from these and from the groups in the table `memory`."""
-    seen = warehouse.table(TableSpec(memory, dict(new_groups.dtypes), dated_by="time_interval"))
-    with cached(new_groups) as groups:
-        span = hours_of(groups, "time_interval")
-        if span is None:
-            return
-        earlier = seen.between(*span).join(groups, list(AVAILABILITY.key), "left_semi")
-        with cached(closing_groups(combine_groups(groups.unionByName(earlier)))) as intervals:
-            rows = finish(describe_intervals(intervals, warehouse, span))
-            upsert_availability(rows, warehouse, local_now(warehouse.zone), span)
-        seen.append(groups)
+def _with_earlier_batches(groups: DataFrame, span: Span, warehouse: Warehouse, memory: str) -> DataFrame:
+    """Add `groups` to the table `memory`, and return them with the earlier groups of the same intervals."""
+    seen = warehouse.table(TableSpec(memory, dict(groups.dtypes), dated_by="time_interval"))
+    earlier = seen.between(*span).join(groups.hint("merge"), list(AVAILABILITY.key), "left_semi")
+    seen.append(groups, rebalance=False)
+    return groups.unionByName(earlier)
+
+
+def _regroup(groups: DataFrame) -> DataFrame:
+    """Groups are few per interval, so one shuffle by interval serves this step and all that follow."""
+    return combine_groups(groups.repartition(*AVAILABILITY.key))

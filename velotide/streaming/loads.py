@@ -10,19 +10,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from velotide.functions.clock import hour_floor, local_now
+from velotide.functions.clock import local_now
 from velotide.functions.geo import has_coordinates, request_key
 from velotide.functions.status import OBSERVED, PREDICTED
 from velotide.jobs import loads
+from velotide.jobs.corrections import apply_correction
 from velotide.jobs.quarantine import quarantine
 from velotide.operators.conform import accepted
-from velotide.operators.merge import as_updates, first_per_key
-from velotide.plans.availability import weather_copies
+from velotide.operators.merge import first_per_key
 from velotide.plans.locations import anti_join_located
-from velotide.plans.snapshots import explode_stations, valid_entries
+from velotide.plans.refresh import join_weather_refresh, update_from_weather
+from velotide.plans.snapshots import STATION_FIELDS, explode_stations, valid_entries
 from velotide.plans.weather import label_hours, valid_hours
 from velotide.schemas import AVAILABILITY, FORECASTS, SNAPSHOTS, STATION_LOCATIONS, WEATHER, WEATHER_COPIES, TableSpec
-from velotide.session import cached, run_together
+from velotide.session import checkpoint, run_together
 from velotide.sources.landing import Landing
 from velotide.sources.warehouse import Warehouse, dates_of
 from velotide.streaming.runner import for_each_landing
@@ -50,12 +51,12 @@ def stream_docks(landing: Landing, warehouse: Warehouse, every: str | None = Non
     """Append the readings of each landed poll to `docks`, exactly once."""
 
     def load(polls: DataFrame) -> None:
-        with cached(explode_stations(polls)) as checked:
-            run_together(
-                warehouse.spark,
-                lambda: loads.append_docks(accepted(checked), warehouse),
-                lambda: quarantine(checked, SNAPSHOTS, warehouse),
-            )
+        checked = checkpoint(explode_stations(polls).drop(*STATION_FIELDS.keys() - {"status"}))
+        run_together(
+            warehouse.spark,
+            lambda: loads.append_docks(accepted(checked), warehouse),
+            lambda: quarantine(checked, SNAPSHOTS, warehouse),
+        )
 
     return for_each_landing(landing, SNAPSHOTS, load, warehouse, "docks", every)
 
@@ -99,12 +100,16 @@ def stream_refresh_weather(landing: Landing, warehouse: Warehouse, every: str |
         table = warehouse.table(AVAILABILITY)
         observations = label_hours(valid_hours(responses), warehouse.zone).where(F.col("status") == OBSERVED)
         first_to_land = first_per_key(observations, WEATHER.key, ["response_id", F.desc("pos")])
-        with cached(first_to_land.select(*WEATHER.key, "response_id", *weather_copies())) as observed:
-            forecasts = table.read(dates_of(observed, "timestamp")).where(F.col("weather_status") == PREDICTED)
-            hourly = forecasts.drop(*WEATHER_COPIES).withColumn("timestamp", hour_floor("time_interval"))
-            corrected = hourly.join(observed, list(WEATHER.key))
-            # The log comes first: once the table is updated, a replay no longer finds these rows.
-            warehouse.table(WEATHER_CORRECTIONS).append_new(corrected)
-            table.put(as_updates(corrected, AVAILABILITY, local_now(warehouse.zone)))
+        observed = checkpoint(first_to_land)
+
+        def observe(rows: DataFrame) -> DataFrame:
+            joined = join_weather_refresh(rows, observed, extra=["response_id"])
+            return update_from_weather(joined, (F.col("weather_status") == PREDICTED) & F.isnotnull("weather"))
+
+        changes = observe(table.read(dates_of(observed, "timestamp"))).where("corrected")
+        log = checkpoint(changes.select(*AVAILABILITY.key, "weather.response_id", *WEATHER_COPIES))
+        # The log comes first: once the table is updated, a replay no longer finds these rows.
+        warehouse.table(WEATHER_CORRECTIONS).append_new(log)
+        apply_correction(table, dates_of(log, "time_interval"), lambda rows, _: observe(rows), local_now(warehouse.zone))
 
     return for_each_landing(landing, FORECASTS, correct, warehouse, "refresh_weather", every)

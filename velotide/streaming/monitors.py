@@ -12,7 +12,7 @@ from velotide.operators.merge import latest_per_key
 from velotide.plans.availability import extremes
 from velotide.plans.locations import station_places
 from velotide.schemas import STATION_LOCATIONS, TableSpec, ddl
-from velotide.session import cached, setting
+from velotide.session import checkpoint, setting
 from velotide.sources.warehouse import Warehouse
 from velotide.streaming.runner import for_each_batch, start
 
@@ -106,8 +106,7 @@ def stream_zip_shortage(readings: DataFrame, warehouse: Warehouse, every: str |
     )
 
     def publish(batch: DataFrame) -> None:
-        with cached(batch) as changed:
-            warehouse.table(ZIP_SHORTAGE).upsert(changed)
+        warehouse.table(ZIP_SHORTAGE).upsert(checkpoint(batch))
 
     return for_each_batch(windows, publish, warehouse, ZIP_SHORTAGE.name, every, mode="update")
 
@@ -120,10 +119,9 @@ def stream_shortage_alerts(readings: DataFrame, warehouse: Warehouse, every: str
 
     def alert(batch: DataFrame) -> None:
         progress = warehouse.table(SHORTAGE_PROGRESS)
-        with cached(follow_shortages(batch, progress.read())) as moments:
-            alerts = moments.where("alert IS NOT NULL").select("station_id", "alert.*")
-            warehouse.table(SHORTAGE_ALERTS).append_new(alerts)
-            progress.upsert(latest_per_key(moments, ["station_id"], ["created_at", "last_id"]))
+        moments = checkpoint(follow_shortages(batch, progress.read()))
+        warehouse.table(SHORTAGE_ALERTS).append_new(moments.where("alert IS NOT NULL").select("station_id", "alert.*"))
+        progress.upsert(latest_per_key(moments, ["station_id"], ["created_at", "last_id"]))
 
     return for_each_batch(readings, alert, warehouse, SHORTAGE_ALERTS.name, every)
 

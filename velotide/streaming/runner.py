@@ -9,6 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from velotide.plans.payloads import distinct_payloads
 from velotide.schemas import Feed
+from velotide.session import temporary_checkpoints
 from velotide.sources.landing import Landing
 from velotide.sources.warehouse import Warehouse
 
@@ -28,7 +29,12 @@ def for_each_batch(
     mode: str = "append",
 ) -> StreamingQuery:
     """Pass each micro-batch to `handle`, which must be safe to repeat: a stop replays the open batch."""
-    return start(stream.writeStream.outputMode(mode).foreachBatch(lambda batch, _: handle(batch)), warehouse, name, every)
+
+    def run(batch: DataFrame, _batch_id: int) -> None:
+        with temporary_checkpoints(warehouse.spark):
+            handle(batch)
+
+    return start(stream.writeStream.outputMode(mode).foreachBatch(run), warehouse, name, every)
 
 
 def for_each_landing(
