@@ -1,7 +1,7 @@
 """Correcting stored availability rows as later weather and places arrive.
 
 No row is added or removed. A narrow scan finds the dates that have a row to correct, and only those
-are rewritten; each job returns them. `since` limits the search to that date and later ones.
+are rewritten; each job returns them. `since` limits the search to its own date and later ones.
 """
 
 from __future__ import annotations
@@ -22,7 +22,7 @@ Correction = Callable[[DataFrame, tuple[datetime | None, datetime | None]], Data
 
 
 def refresh_weather(
-    warehouse: Warehouse, as_of: datetime, match: str = refresh.CALENDAR_HOUR, since: date | None = None
+    warehouse: Warehouse, as_of: datetime, match: str = refresh.CALENDAR_HOUR, since: datetime | None = None
 ) -> set[date]:
     """Replace the forecasts of past intervals with observations or newer forecasts."""
 
@@ -33,7 +33,7 @@ def refresh_weather(
     return _correct(warehouse, correction, as_of, since)
 
 
-def fill_missing_weather(warehouse: Warehouse, as_of: datetime, since: date | None = None) -> set[date]:
+def fill_missing_weather(warehouse: Warehouse, as_of: datetime, since: datetime | None = None) -> set[date]:
     """Add weather to rows built before any had arrived; `refresh_weather` never touches those."""
 
     def correction(rows: DataFrame, span: tuple) -> DataFrame:
@@ -42,7 +42,7 @@ def fill_missing_weather(warehouse: Warehouse, as_of: datetime, since: date | No
     return _correct(warehouse, correction, as_of, since)
 
 
-def fill_missing_places(warehouse: Warehouse, as_of: datetime, since: date | None = None) -> set[date]:
+def fill_missing_places(warehouse: Warehouse, as_of: datetime, since: datetime | None = None) -> set[date]:
     """Add place and weather to rows built before their station was geocoded."""
 
     def correction(rows: DataFrame, span: tuple) -> DataFrame:
@@ -59,7 +59,7 @@ def apply_correction(table: Table, dates: set[date], correction: Correction, as_
         table.replace_dates(correction(rows, (start, end)).withColumn("updated_at", updated_at))
 
 
-def _correct(warehouse: Warehouse, correction: Correction, as_of: datetime, since: date | None) -> set[date]:
+def _correct(warehouse: Warehouse, correction: Correction, as_of: datetime, since: datetime | None) -> set[date]:
     table = warehouse.table(AVAILABILITY)
     span = since and datetime.combine(since, time.min), None
     dates = dates_of(correction(table.between(*span), span).where("corrected"), "time_interval")

@@ -8,6 +8,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 
 from velotide.jobs import corrections, loads, rollups
+from velotide.plans.availability import hour_slice
 from velotide.schemas import STORED_TABLES, TableSpec
 from velotide.session import checkpoint
 from velotide.sources.landing import Landing
@@ -52,7 +53,7 @@ def run_jobs(
         "snapshots": lambda: loads.ingest_snapshots(landing, warehouse, as_of),
         "locations": lambda: loads.resolve_locations(landing, warehouse),
         "weather": lambda: loads.ingest_weather(landing, warehouse, as_of),
-        "availability": lambda: rollups.backfill_availability(warehouse, as_of, start=since),
+        "availability": lambda: rollups.backfill_availability(warehouse, as_of, since and hour_slice(since, 0)[0]),
         "refresh": lambda: corrections.refresh_weather(warehouse, as_of, since=since),
     }
     log = warehouse.table(FINISHED_JOBS)

@@ -7,7 +7,7 @@ a pickup and a return between two readings cancel.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from velotide.functions.clock import HOUR_SECONDS, is_weekend, seconds_between
@@ -57,27 +57,40 @@ def station_exposure(docks: DataFrame) -> DataFrame:
 def fit_rates(exposure: DataFrame, locations: DataFrame, weather: DataFrame) -> DataFrame:
     """Add `rate`, the rides per open hour that are to be expected.
 
-    It is a product of four factors, each fitted to what the ones before leave unexplained: the time
-    of day across the network, the weather, the station, and the station at that time of day.
+    It is a product of factors, each fitted to what the ones before leave unexplained. The station
+    comes first: busy stations run empty at the peak, and the quiet ones that stay open would otherwise
+    make the peak look calm. Then come the time of day and the weather across the network, the station
+    once more, and the station at that time of day.
     """
-    sky = weather.selectExpr("zip", "timestamp AS hour_start", "precip_intensity > 0 AS wet", f"temperature < {COLD_FAHRENHEIT} AS cold")
-    rows = checkpoint(
+    sky = weather.selectExpr(
+        "zip", "timestamp AS hour_start", "precip_intensity > 0 AS wet", f"temperature < {COLD_FAHRENHEIT} AS cold"
+    )
+    rows = (
         join_locations(exposure, locations)
         .join(sky, ["zip", "hour_start"], "left")
         .fillna(False, ["wet", "cold"])
-        .select(*exposure.columns, "wet", "cold", is_weekend("hour_start").alias("weekend"), F.hour("hour_start").alias("hour"))
-    ).withColumn("rate", F.lit(1.0))
-
-    seen, expected = F.sum("rides"), F.sum(F.col("rate") * F.col("open_hours"))
-    # A network-wide group is huge, so it is aggregated and joined back; a station's has one row per hour.
-    for group in (["side", "weekend", "hour"], ["side", "wet", "cold"]):
-        factors = rows.groupBy(group).agg(((seen + _PRIOR_RIDES) / (expected + _PRIOR_RIDES)).alias("factor"))
-        # At most 96 rows, by the calendar.
-        rows = rows.join(F.broadcast(factors), group).withColumn("rate", F.expr("rate * factor")).drop("factor")
-    for group in (["station_id", "side"], ["station_id", "side", "weekend", "hour"]):
-        alike = Window.partitionBy(group)
-        rows = rows.withColumn("rate", F.col("rate") * (seen.over(alike) + _PRIOR_RIDES) / (expected.over(alike) + _PRIOR_RIDES))
-    return rows.select(*exposure.columns, "rate")
+        .select(*exposure.columns, "wet", "cold")
+        .withColumns({"weekend": is_weekend("hour_start"), "hour": F.hour("hour_start"), "rate": F.lit(1.0)})
+    )
+    rows = checkpoint(_fit_per_station(rows))
+    rows = _fit_across_network(_fit_across_network(rows, "weekend", "hour"), "wet", "cold")
+    return _fit_per_station(_fit_per_station(rows), "weekend", "hour").select(*exposure.columns, "rate")
+
+
+def _factor(over: str = "") -> str:
+    return f"(sum(rides) {over} + {_PRIOR_RIDES}) / (sum(rate * open_hours) {over} + {_PRIOR_RIDES})"
+
+
+def _fit_per_station(rows: DataFrame, *by: str) -> DataFrame:
+    """A station has one row per side and hour, so a window is safe."""
+    over = f"OVER (PARTITION BY {', '.join(('station_id', 'side', *by))})"
+    return rows.withColumn("rate", F.expr(f"rate * {_factor(over)}"))
+
+
+def _fit_across_network(rows: DataFrame, *by: str) -> DataFrame:
+    """These groups are huge, so they are aggregated and joined back. There are at most 2 x 2 x 24 of them."""
+    factors = rows.groupBy("side", *by).agg(F.expr(f"{_factor()} AS factor"))
+    return rows.join(F.broadcast(factors), ["side", *by]).withColumn("rate", F.expr("rate * factor")).drop("factor")
 
 
 def estimate_unmet_demand(

@@ -55,4 +55,5 @@ def cluster_station_profiles(availability: DataFrame, clusters: int = 4) -> tupl
 
 
 def _fit(vectors: DataFrame, clusters: int, seed: int) -> KMeansModel:
-    return KMeans(k=clusters, seed=seed, maxIter=100, tol=1e-4, predictionCol="cluster").fit(vectors)
+    # The default block solver fails when there are fewer distinct profiles than clusters.
+    return KMeans(k=clusters, seed=seed, maxIter=100, solver="row", predictionCol="cluster").fit(vectors)

@@ -70,7 +70,8 @@ def nearest_within(
     """Each distinct seeker with its nearest target within `radius_m`; ties go to the lowest `target_id`.
 
     Targets must agree with the seeker in `on`. With `per`, a seeker gets the nearest target for each
-    value of those target columns. Seekers without a target are left out, and so are both points.
+    value of those target columns. Seekers without a target are left out, and so are both points: rows
+    that differ only in `point` count as one seeker that stands in several places.
 
     Cells with few targets are searched directly. Crowded cells are searched from coarse to fine, so
     the answer is exact and the work stays near linear even if most targets stand in one spot.

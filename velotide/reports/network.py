@@ -76,9 +76,8 @@ def walkable_station_groups(stations: DataFrame, radius_m: int = SHORT_WALK_M) -
     edge = radius_m / math.sqrt(3)
     cube = F.expr(f"concat_ws(' ', {', '.join(f'string(floor(point.{axis} / {edge}D))' for axis in 'xyz')})")
     points = positioned(stations, "total_docks").withColumn("vertex", cube)
-    links = nearest_within(
-        points.selectExpr("station_id", "point", "vertex AS a"), as_targets(points, "vertex AS b"), radius_m, per=["b"]
-    )
+    spots = points.selectExpr("point", "vertex AS a").distinct()
+    links = nearest_within(spots, as_targets(points, "vertex AS b"), radius_m, per=["b"])
     members = points.join(connected_components(links.select("a", "b")), "vertex", "left").selectExpr(
         "station_id", "total_docks", "coalesce(component, vertex) AS component"
     )

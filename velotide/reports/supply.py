@@ -115,7 +115,7 @@ def emptiest_stations(availability: DataFrame, top: int = 5, min_intervals: int
     )
 
 
-def availability_anomalies(availability: DataFrame, min_rows: int = 8, min_bikes: float = 5, spreads: float = 4) -> DataFrame:
+def availability_anomalies(availability: DataFrame, min_rows: int = 8, min_bikes: float = 5.0, spreads: float = 4.0) -> DataFrame:
     """The intervals whose bikes are far from the station's median for that hour and type of day.
 
     Far means by more than `min_bikes` and by more than `spreads` median absolute deviations.
