@@ -134,13 +134,17 @@ def build(folder):
         for time in [pick(moments) + timedelta(seconds=pick([0, 0, 0, 1, 299, 0.25]))]
     ]
     polls = [
-        poll(id, pick(moments[::5]), *(some_entry() for _ in range(pick([0, 6, 12])))) | pick([{}] * 5 + [{"fetched_at": time}])
+        poll(id, pick(moments[::5]), *(some_entry() for _ in range(pick([0, 6, 12])))) | pick(
+            [{}] * 5 + [{"fetched_at": time}]
+        )
         for id in ids(80)
         for time in [1_730_610_000 + 600 * chance.randrange(12)]
     ]
     polls[1]["body"] = json.dumps(json.loads(polls[1]["body"]), indent=2, ensure_ascii=False)
     forecasts = [
-        forecast(id, pick([*ZIPS, *ZIPS[:2], "100011"]), start + 1_800 * chance.randrange(-20, 20), *map(some_hour, times))
+        forecast(
+            id, pick([*ZIPS, *ZIPS[:2], "100011"]), start + 1_800 * chance.randrange(-20, 20), *map(some_hour, times)
+        )
         for id in ids(120)
         for start in [epoch(pick([*starts, datetime(2024, 10, 28)]))]
         for times in [[start + 3_600 * step for step in (*range(7), 3)]]
@@ -149,7 +153,10 @@ def build(folder):
         interval(id, time, pick(COUNTS), pick(COUNTS), latitude=latitude, longitude=longitude, zip=pick(ZIPS))
         | {"station_status": pick(STATUSES), "borough": pick([NAMES[id % 2]] * 20 + [None]), "hood": pick(NAMES)}
         | {"temperature": pick([-0.5, 40, 55.5, None]), "precip_intensity": pick([0, 0, 0.2, None])}
-        | {"wind_speed": pick([0, 3.5, 12]), "weather_status": pick(["observed", "observed", "predicted", "Predicted", None])}
+        | {
+            "wind_speed": pick([0, 3.5, 12]),
+            "weather_status": pick(["observed", "observed", "predicted", "Predicted", None]),
+        }
         for id, (latitude, longitude) in zip(STATION_IDS, POSITIONS)
         for time in quarters
         if chance.random() < 0.9
@@ -167,6 +174,7 @@ def build(folder):
         schemas.WEATHER: [
             weather_row(code, time, pick(["observed", "observed", "predicted", "Observed"]), summary=pick(NAMES))
             | {"temperature": pick([-0.5, 40, 55.5]), "precip_intensity": pick([0, 0.2])}
+            | ({"status": "observed", "precip_intensity": time.day % 2} if time.hour == 16 else {})
             for code in ZIPS[:-1]
             for time in hours
             if chance.random() < 0.7

@@ -47,7 +47,7 @@ def morning(warehouse):
 
 
 def gist(warehouse):
-    columns = "station_id", "time_interval", "station_status", "available_bikes", "available_docks", "zip", "temperature"
+    columns = *AVAILABILITY.key, "station_status", "available_bikes", "available_docks", "zip", "temperature"
     return rows_of(warehouse.read(AVAILABILITY), *columns)
 
 
@@ -95,7 +95,9 @@ def test_hourly_runs_add_up_to_a_backfill(morning, warehouse):
 
 def test_a_backfill_range_includes_its_start_and_excludes_its_end(morning, warehouse):
     rollups.backfill_availability(warehouse, NOW, at("10:15"), at("11:00"))
-    assert [(row[1], row[-1]) for row in gist(warehouse)] == [(at("10:15"), 60), (at("10:30"), None), (at("10:45"), None)]
+    assert [(row[1], row[-1]) for row in gist(warehouse)] == [
+        (at("10:15"), 60), (at("10:30"), None), (at("10:45"), None)
+    ]
     with pytest.raises(ValueError, match="15-minute"):
         rollups.backfill_availability(warehouse, NOW, at("10:10"))
 
@@ -167,9 +169,13 @@ def test_missing_weather_is_filled_once(forecasts, warehouse):
 
 def test_a_filled_place_keeps_the_stored_weather_if_it_has_none_of_its_own(warehouse):
     time = at("10:00")
-    store(warehouse, AVAILABILITY, [interval(id, time, temperature=5, hood="" if id == 3 else None) for id in (1, 2, 3)])
+    store(
+        warehouse, AVAILABILITY, [interval(id, time, temperature=5, hood="" if id == 3 else None) for id in (1, 2, 3)]
+    )
     store(warehouse, STATION_LOCATIONS, [location(id, id, str(id)) for id in (1, 2, 3)])
     store(warehouse, WEATHER, [weather_row("1", time, temperature=60)])
     corrections.fill_missing_places(warehouse, NOW)
     assert corrections.fill_missing_places(warehouse, LATER) == set()
-    assert rows_of(warehouse.read(AVAILABILITY), "station_id", "zip", "temperature") == [(1, "1", 60), (2, "2", 5), (3, None, 5)]
+    assert rows_of(warehouse.read(AVAILABILITY), "station_id", "zip", "temperature") == [
+        (1, "1", 60), (2, "2", 5), (3, None, 5)
+    ]

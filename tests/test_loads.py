@@ -57,7 +57,9 @@ def assert_polls_loaded(warehouse):
         (9, "Station 9", None, LONG_AGO, LONG_AGO),
     ]
     quarantined = warehouse.read(QUARANTINES[SNAPSHOTS])
-    assert rows_of(quarantined, "poll_id", "pos", "reason") == [(5, 1, "negative_id"), (8, None, "not_json"), (9, None, "no_list")]
+    assert rows_of(quarantined, "poll_id", "pos", "reason") == [
+        (5, 1, "negative_id"), (8, None, "not_json"), (9, None, "no_list")
+    ]
     assert quarantined.where("poll_id = 8").first().content == "<html>"
 
 
@@ -99,7 +101,9 @@ def test_a_mistyped_landing_area_is_an_error(landing, warehouse):
 
 def test_the_archive_holds_each_poll_with_its_json_value_unchanged(spark, data_dir):
     folder = str(data_dir / "sf0.01")
-    sent = run_sql(folder, "SELECT DISTINCT * FROM station_snapshots WHERE json_valid(body) ORDER BY fetched_at, poll_id")
+    sent = run_sql(
+        folder, "SELECT DISTINCT * FROM station_snapshots WHERE json_valid(body) ORDER BY fetched_at, poll_id"
+    )
     highest = run_sql(folder, "SELECT max(id) FROM stations_raw")[0][0].as_py()
     archived = rows_of(load_queries.archive_snapshots(spark, folder), "id", "poll_id", "data")
     assert [(id, poll_id, json.loads(data)) for id, poll_id, data in archived] == [
@@ -138,7 +142,12 @@ def test_places_are_picked_in_document_order(landing, warehouse):
             [component("NJ", "administrative_area_level_1", long_name="New Jersey")],
         ),
         geocode(3, 3),
-        geocode(4, 4, [component(name, hood) for name in ("", "0", "Dune", "dune")], [component("South", "sublocality_level_1")]),
+        geocode(
+            4,
+            4,
+            [component(name, hood) for name in ("", "0", "Dune", "dune")],
+            [component("South", "sublocality_level_1")],
+        ),
         geocode(5, 5, [component("10001-1234", code)]),
         geocode(6, 6, [component("10006", code)]),
         geocode(7, 1, [component("99999", code)]),
@@ -153,7 +162,9 @@ def test_places_are_picked_in_document_order(landing, warehouse):
         (13, 3, None, None, None, None),
         (14, 4, None, "Dune", "dune", None),
     ]
-    assert rows_of(warehouse.read(QUARANTINES[GEOCODES]), "response_id", "reason") == [(5, "text_too_long"), (8, "no_body")]
+    assert rows_of(warehouse.read(QUARANTINES[GEOCODES]), "response_id", "reason") == [
+        (5, "text_too_long"), (8, "no_body")
+    ]
     assert rows_of(requests.request_geocodes(warehouse), "station_id") == [(5,), (7,)]
 
 
@@ -170,7 +181,9 @@ def test_weather_is_labelled_rounded_and_overwritten(landing, warehouse):
         (at("10:00"), "predicted", "Clear", 0, NOW),
         (at("11:00"), "predicted", "It's wet", Decimal("1.01"), NOW),
     ]
-    assert rows_of(warehouse.read(QUARANTINES[FORECASTS]), "pos", "reason", "field") == [(3, "missing_measure", "ozone")]
+    assert rows_of(warehouse.read(QUARANTINES[FORECASTS]), "pos", "reason", "field") == [
+        (3, "missing_measure", "ozone")
+    ]
 
 
 def test_stations_without_a_coordinate_are_set_aside(spark, warehouse):

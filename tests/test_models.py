@@ -17,6 +17,7 @@ from velotide.queries import models as queries
 from velotide.queries import operations, operations_sql
 from velotide.queries.defaults import HELD_OUT_FROM
 from velotide.queries.inputs_sql import HAS_BIKE_COUNT, HAS_BOTH_COUNTS
+from velotide.reports import usage
 from velotide.schemas import AVAILABILITY, DOCKS, STATION_LOCATIONS, STATIONS, WEATHER
 
 
@@ -40,10 +41,14 @@ def test_the_bike_forecast_beats_no_change_on_held_out_days(spark, folder):
     warehouse = Export(spark, folder).draft(AVAILABILITY)
     found = products.train_bike_forecast(warehouse, HELD_OUT_FROM).orderBy(*AVAILABILITY.key).toArrow().to_pandas()
     cases = pairs_apart(folder, 60).query("time_interval >= @HELD_OUT_FROM")
-    assert found.iloc[:, :4].values.tolist() == cases[[*AVAILABILITY.key, "available_bikes", "earlier_bikes"]].values.tolist()
+    assert found.iloc[:, :4].values.tolist() == cases[
+        [*AVAILABILITY.key, "available_bikes", "earlier_bikes"]
+    ].values.tolist()
     assert (found.predicted_bikes >= 0).all()
 
-    model, baseline = (((found[name] - found.actual_bikes) ** 2).mean() for name in ("predicted_bikes", "baseline_bikes"))
+    model, baseline = (
+        ((found[name] - found.actual_bikes) ** 2).mean() for name in ("predicted_bikes", "baseline_bikes")
+    )
     assert model**0.5 < 0.85 * baseline**0.5
     report = spark.read.parquet(f"{warehouse.root}/bike_forecast_errors").first()
     assert (report.model_mse, report.baseline_mse) == pytest.approx((model, baseline))
@@ -66,7 +71,9 @@ def test_a_forecast_uses_no_count_newer_than_an_hour(spark, data_dir, tmp_path):
     forecasts = []
     for name, table in {"true": rows, "altered": altered}.items():
         scored, _ = hour_ahead.backtest(table, hour_ahead.BIKES, HELD_OUT_FROM, str(tmp_path / name))
-        forecasts.append(rows_of(scored.where(F.col("time_interval") <= wall_clock(moment)), *AVAILABILITY.key, "forecast"))
+        forecasts.append(
+            rows_of(scored.where(F.col("time_interval") <= wall_clock(moment)), *AVAILABILITY.key, "forecast")
+        )
     assert forecasts[0] and forecasts[0] == forecasts[1]
 
 
@@ -85,8 +92,10 @@ def test_station_types_are_tight_and_repeat(spark, folder):
     hourly = run_sql(
         folder,
         f"""SELECT station_id, list(fill ORDER BY hour) AS fills FROM (
-            SELECT station_id, hour(time_interval) AS hour, avg(available_bikes / (available_bikes + available_docks)) AS fill
-            FROM availability WHERE {HAS_BOTH_COUNTS} AND available_bikes + available_docks > 0 AND isodow(time_interval) <= 5
+            SELECT station_id, hour(time_interval) AS hour,
+                avg(available_bikes / (available_bikes + available_docks)) AS fill
+            FROM availability
+            WHERE {HAS_BOTH_COUNTS} AND available_bikes + available_docks > 0 AND isodow(time_interval) <= 5
             GROUP BY ALL
         ) GROUP BY ALL HAVING count(*) = 24 ORDER BY station_id""",
     ).to_pydict()
@@ -132,7 +141,9 @@ def test_the_turnover_model_has_no_coefficients_where_they_are_not_unique(spark)
         "wind follows warmth": lambda t: (t, chance.randrange(2), 0.3 * t + 1.1),
     }
     rows = [
-        interval(id, at("07:00") + timedelta(minutes=15 * step), chance.randrange(9), borough=name, weather_status="observed")
+        interval(
+            id, at("07:00") + timedelta(minutes=15 * step), chance.randrange(9), borough=name, weather_status="observed"
+        )
         | dict(zip(("temperature", "precip_intensity", "wind_speed"), sky(chance.randrange(400, 700) / 10)))
         for id, (name, sky) in enumerate(skies.items())
         for step in range(48)
@@ -141,14 +152,30 @@ def test_the_turnover_model_has_no_coefficients_where_they_are_not_unique(spark)
     assert [(row[0], row.count(None)) for row in fits] == [(name, 0 if name == "varied" else 5) for name in skies]
 
 
-def test_sketched_station_counts_are_close(spark, data_dir):
-    folder = data_dir / "sf0.1"
+@pytest.mark.parametrize("size", ["sf0.001", "sf0.1"])
+def test_sketched_station_counts_are_close(spark, data_dir, size):
+    folder = data_dir / size
     exact = sorted(tuple(row.values()) for row in run_sql(folder, operations_sql.EXACT_STATION_COUNTS).to_pylist())
     found = rows_of(operations.approx_empty_stations(spark, folder))
     assert [row[:3] for row in found] == [row[:3] for row in exact]
     assert [row[3:] for row in found] == [pytest.approx(row[3:], rel=0.03) for row in exact]
 
 
+def test_sketches_of_many_stations_ignore_repeats_and_partitioning(spark):
+    docks = spark.range(150_000).selectExpr(
+        "id DIV 2 AS station_id",
+        "make_timestamp_ntz(2019, 5, 7, int(id % 3), 0, 0) AS created_at",
+        "'In Service' AS station_status",
+        "int(id % 4) AS available_bikes",
+    )
+    once, repeated = (
+        rows_of(usage.count_sketched_stations(usage.hourly_station_sketches(rows)).drop("readings"))
+        for rows in (docks, docks.union(docks).repartition(5))
+    )
+    assert once == repeated
+    assert once[0][2:] == pytest.approx((75_000, 37_500), rel=0.03)
+
+
 def test_unmet_demand_recovers_a_known_rate_and_credits_a_neighbour(spark):
     # Stations 1 and 3 lose a bike every ten minutes, are empty from 10:00 to 14:00, and so turn away 24 riders a day.
     times = [(day, step, at("06:00", day) + timedelta(minutes=10 * step)) for day in range(3) for step in range(49)]

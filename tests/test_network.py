@@ -25,8 +25,15 @@ def spread_by_hand(stations, locations):
     codes = {id: first_rows[id] for id in stations if first_rows.get(id) is not None}
     result = {id: (id, None, None, None, None) for id in stations if id not in codes}
     for number in count(1):
-        offers = {id: min((metres(stations[id], stations[donor]), donor) for donor in codes) for id in stations.keys() - codes.keys()}
-        taken = {id: (id, codes[donor], donor, distance, number) for id, (distance, donor) in offers.items() if distance <= 400}
+        offers = {
+            id: min((metres(stations[id], stations[donor]), donor) for donor in codes)
+            for id in stations.keys() - codes.keys()
+        }
+        taken = {
+            id: (id, codes[donor], donor, distance, number)
+            for id, (distance, donor) in offers.items()
+            if distance <= 400
+        }
         if not taken:
             return sorted(result.values())
         result |= taken
@@ -65,7 +72,9 @@ def test_codes_spread_along_a_chain_and_ties_go_to_the_lowest_id(spark):
     stations = [north(id, distance) for id, distance in enumerate([1_600, 0, 400, 400, 800, 1_200, 2_001])]
     stations += [station(7, latitude=0, longitude=0), station(8, longitude=None)]
     locations = [location(1, 0, "10001"), location(2, 1, ""), location(3, 2, None), location(4, 2, "10002")]
-    found = network.spread_zips_to_unlocated(frame(spark, STATIONS, stations), frame(spark, STATION_LOCATIONS, locations))
+    found = network.spread_zips_to_unlocated(
+        frame(spark, STATIONS, stations), frame(spark, STATION_LOCATIONS, locations)
+    )
     assert rows_of(found) == [
         (2, "", 1, 400, 1),
         (3, "", 1, 400, 1),
@@ -85,8 +94,12 @@ def test_rebalancing_where_many_stations_share_a_spot(spark, max_cell_stations):
     chance = random.Random(6)
     distances = [0] * 14 + [300] * 4 + [300.2] * 3 + [chance.randrange(2_500) for _ in range(20)]
     stations = [north(id, distance) for id, distance in enumerate(chance.sample(distances, len(distances)))]
-    readings = [reading(id, id // 2, DAY, chance.randrange(-1, 30), chance.randrange(30)) for id in range(2 * len(stations))]
-    found = network.rebalancing_plan(frame(spark, DOCKS, readings), frame(spark, STATIONS, stations), 1_000, max_cell_stations)
+    readings = [
+        reading(id, id // 2, DAY, chance.randrange(-1, 30), chance.randrange(30)) for id in range(2 * len(stations))
+    ]
+    found = network.rebalancing_plan(
+        frame(spark, DOCKS, readings), frame(spark, STATIONS, stations), 1_000, max_cell_stations
+    )
     assert rows_of(found) == rebalance_by_hand(readings, stations)
 
 

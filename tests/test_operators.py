@@ -5,10 +5,12 @@ from datetime import timedelta
 from itertools import accumulate, groupby, pairwise
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.support import DAY, METRES_PER_DEGREE, frame, metres, reading, rows_of, station
 from velotide.operators.components import connected_components
 from velotide.operators.conform import conform
+from velotide.operators.lookups import lookup_join
 from velotide.operators.ordering import assign_ids, order_blocks, running_max
 from velotide.operators.proximity import nearest_within
 from velotide.operators.sequences import MAX_SLICE_ROWS, collapse_runs, with_previous
@@ -72,7 +74,10 @@ def test_with_previous(spark, readings, within, max_rows):
 def test_collapse_runs(spark, readings, max_rows):
     runs = [list(run) for _, run in groupby(readings, lambda row: (row["station_id"], row["available_bikes"]))]
     ends = [b[0]["created_at"] if a[0]["station_id"] == b[0]["station_id"] else None for a, b in pairwise(runs)]
-    expected = [(run[0]["id"], run[0]["created_at"], run[-1]["created_at"], len(run), end) for run, end in zip(runs, [*ends, None])]
+    expected = [
+        (run[0]["id"], run[0]["created_at"], run[-1]["created_at"], len(run), end)
+        for run, end in zip(runs, [*ends, None])
+    ]
     found = collapse_runs(frame(spark, DOCKS, readings), ["available_bikes"], max_rows=max_rows)
     assert rows_of(found, "first_id", "first_seen", "last_seen", "readings", "next_seen") == sorted(expected)
 
@@ -83,7 +88,9 @@ def test_nearest_within_a_crowd(spark, max_targets):
 
     def scattered(count, spread_m):
         degrees = spread_m / METRES_PER_DEGREE
-        return [tuple(round(centre + chance.uniform(-degrees, degrees), 8) for centre in (40.7, -74)) for _ in range(count)]
+        return [
+            tuple(round(centre + chance.uniform(-degrees, degrees), 8) for centre in (40.7, -74)) for _ in range(count)
+        ]
 
     spots = scattered(100, 0) + scattered(200, 3) + scattered(150, 4_000)
     stations = [station(id, latitude=a, longitude=b) for id, (a, b) in enumerate(chance.sample(spots, len(spots)))]
@@ -96,7 +103,9 @@ def test_nearest_within_a_crowd(spark, max_targets):
         700,
         max_targets=max_targets,
     )
-    assert rows_of(found, "station_id", "distance_m", "target_id") == [row for row in nearest if row[1] <= 700]
+    assert rows_of(found, "station_id", "distance_m", "target_id") == [
+        row if row[1] <= 700 else (row[0], None, None) for row in nearest
+    ]
 
 
 def test_connected_components_of_a_long_chain_a_star_and_a_pair(spark):
@@ -132,6 +141,14 @@ def test_queued_transfers(spark):
     assert rows_of(found) == one_by_one(routes, {id: abs(n) for id, n in excess.items()})
 
 
+@pytest.mark.parametrize("max_broadcast_rows", [2, 1])
+def test_a_lookup_join_spreads_a_hot_key(spark, max_broadcast_rows):
+    rows = spark.range(900).selectExpr("id", "greatest(id - 897, 0) AS key")
+    joined = lookup_join(rows, numbers(spark, "key value", [(0, 7), (1, 8)]), "key", "id", max_broadcast_rows)
+    assert rows_of(joined, "id", "value") == [*((id, 7) for id in range(898)), (898, 8)]
+    assert joined.select(F.spark_partition_id()).distinct().count() >= 3
+
+
 def test_conform_names_the_first_fault_and_keeps_the_row(spark):
     columns = dict.fromkeys(["id", "station_id", "zip"], "string")
     rows = [("1", "7", "07302"), ("2", None, "1234567"), ("3", "seven", None), ("4", "7", "123456")]

@@ -13,7 +13,9 @@ def plan_of(spark, data_dir, capsys):
     """A query's plan as it is when no table is small enough to broadcast."""
 
     def explain(query):
-        with setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"), setting(spark, "spark.sql.debug.maxToStringFields", "500"):
+        with setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"), setting(
+            spark, "spark.sql.debug.maxToStringFields", "500"
+        ):
             query(spark, data_dir / "sf0.001").explain()
         return capsys.readouterr().out
 

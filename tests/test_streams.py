@@ -5,9 +5,32 @@ from pathlib import Path
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.support import at, entry, epoch, forecast, frame, hour, interval, location, poll, reading, rows_of, station, store
+from tests.support import (
+    at,
+    entry,
+    epoch,
+    forecast,
+    frame,
+    hour,
+    interval,
+    location,
+    poll,
+    reading,
+    rows_of,
+    station,
+    store,
+)
 from velotide.jobs.quarantine import QUARANTINES
-from velotide.schemas import AVAILABILITY, DOCKS, FORECASTS, SNAPSHOTS, STATION_LOCATIONS, STATIONS, STATIONS_RAW, WEATHER
+from velotide.schemas import (
+    AVAILABILITY,
+    DOCKS,
+    FORECASTS,
+    SNAPSHOTS,
+    STATION_LOCATIONS,
+    STATIONS,
+    STATIONS_RAW,
+    WEATHER,
+)
 from velotide.sources.readings import watch_readings
 from velotide.streaming import availability, loads, monitors
 
@@ -66,7 +89,9 @@ def test_an_old_forecast_does_not_replace_an_observation(land, warehouse):
     time = epoch(at("10:00"))
     land(loads.stream_upsert_weather, FORECASTS, forecast(1, "07302", time + 7_200, hour(time, temperature=60)))
     land(loads.stream_upsert_weather, FORECASTS, forecast(2, "07302", time - 7_200, hour(time), hour(time + 3_600)))
-    assert rows_of(warehouse.read(WEATHER), "timestamp", "status") == [(at("10:00"), "observed"), (at("11:00"), "predicted")]
+    assert rows_of(warehouse.read(WEATHER), "timestamp", "status") == [
+        (at("10:00"), "observed"), (at("11:00"), "predicted")
+    ]
 
 
 def test_a_new_station_is_requested_once(land, warehouse):
@@ -77,23 +102,39 @@ def test_a_new_station_is_requested_once(land, warehouse):
 
 
 def test_the_first_observation_to_land_replaces_a_forecast_for_good(land, warehouse):
-    store(warehouse, AVAILABILITY, [interval(1, at(clock), zip="07302", weather_status="predicted") for clock in ("10:45", "11:00")])
+    store(
+        warehouse,
+        AVAILABILITY,
+        [interval(1, at(clock), zip="07302", weather_status="predicted") for clock in ("10:45", "11:00")],
+    )
     time = epoch(at("10:00"))
-    land(loads.stream_refresh_weather, FORECASTS, forecast(1, "07302", time + 7_200, hour(time, temperature=60), hour(time + 3_600)))
+    land(
+        loads.stream_refresh_weather,
+        FORECASTS,
+        forecast(1, "07302", time + 7_200, hour(time, temperature=60), hour(time + 3_600)),
+    )
     forget_last_commit(warehouse)
     land(loads.stream_refresh_weather, FORECASTS, forecast(2, "07302", time + 9_000, hour(time, temperature=70)))
-    assert rows_of(warehouse.read(AVAILABILITY), "weather_status", "temperature") == [("observed", 60), ("predicted", None)]
+    assert rows_of(warehouse.read(AVAILABILITY), "weather_status", "temperature") == [
+        ("observed", 60), ("predicted", None)
+    ]
     assert rows_of(warehouse.read(loads.WEATHER_CORRECTIONS), "time_interval", "response_id") == [(at("10:45"), 1)]
 
 
 def test_a_very_late_reading_revives_the_status_group_that_had_lost(spark, send, warehouse):
     store(warehouse, STATIONS, [station(1)])
     stream = availability.stream_availability
-    send(stream, reading(1, 1, at("10:01"), 2), reading(2, 1, at("10:02"), 9, status=None), reading(3, 1, at("10:00", days=9)))
+    send(
+        stream,
+        reading(1, 1, at("10:01"), 2),
+        reading(2, 1, at("10:02"), 9, status=None),
+        reading(3, 1, at("10:00", days=9)),
+    )
     warehouse.table(STATIONS).replace(frame(spark, STATIONS, [station(1, name="Renamed")]))
     forget_last_commit(warehouse)
     send(stream, reading(4, 1, at("10:03"), 7))
-    assert rows_of(warehouse.read(AVAILABILITY), "time_interval", "station_name", "station_status", "available_bikes") == [
+    stored = warehouse.read(AVAILABILITY)
+    assert rows_of(stored, "time_interval", "station_name", "station_status", "available_bikes") == [
         (at("10:00"), "Station 1", "In Service", 2),
         (at("10:00", days=9), "Station 1", "In Service", 5),
     ]
@@ -106,7 +147,9 @@ def test_the_feed_stream_resumes_between_its_writes(land, warehouse, monkeypatch
         patch.setattr(availability, "upsert_availability", lambda *_: 1 / 0)
         land(stream, SNAPSHOTS, first)
     land(stream, SNAPSHOTS, first, poll(2, at("10:01"), entry(1, availableDocks=8)))
-    assert rows_of(warehouse.read(AVAILABILITY), "station_name", "available_bikes", "available_docks") == [("Station 1", 3, 8)]
+    assert rows_of(
+        warehouse.read(AVAILABILITY), "station_name", "available_bikes", "available_docks"
+    ) == [("Station 1", 3, 8)]
     assert [warehouse.read(spec).count() for spec in (STATIONS_RAW, STATIONS, DOCKS)] == [2, 2, 3]
 
 
@@ -121,7 +164,9 @@ def test_each_batch_is_enriched_once_with_the_lookups_of_its_time(send, warehous
 
 def test_an_interval_takes_late_readings_until_it_closes_and_then_leaves_no_state(send, warehouse):
     def closed():
-        return rows_of(monitors.read_appended(warehouse, monitors.CLOSED_INTERVALS), "time_interval", "available_bikes", "readings")
+        return rows_of(
+            monitors.read_appended(warehouse, monitors.CLOSED_INTERVALS), "time_interval", "available_bikes", "readings"
+        )
 
     send(monitors.stream_rollup, reading(1, 1, at("10:00")), reading(2, 1, at("12:14:59")))
     assert closed() == []
@@ -133,7 +178,12 @@ def test_an_interval_takes_late_readings_until_it_closes_and_then_leaves_no_stat
 
 
 def test_a_station_is_reported_silent_without_another_reading_from_it(send, warehouse):
-    send(monitors.stream_silent_stations, reading(1, 1, at("10:00")), reading(2, 1, at("11:00")), reading(3, 2, at("11:00:01")))
+    send(
+        monitors.stream_silent_stations,
+        reading(1, 1, at("10:00")),
+        reading(2, 1, at("11:00")),
+        reading(3, 2, at("11:00:01")),
+    )
     send(monitors.stream_silent_stations, reading(4, 1, at("10:30")), reading(5, 3, at("13:30")))
     assert rows_of(monitors.read_appended(warehouse, monitors.SILENT_STATIONS)) == [(1, at("10:00"), at("11:00"), 3)]
 
@@ -144,7 +194,9 @@ def test_a_shortage_is_followed_across_restarts_and_raises_one_alert(send, wareh
     send(stream, reading(4, 1, at("10:30"), 0), reading(5, 2, at("10:30"), 1), reading(6, 2, at("10:30"), 0))
     forget_last_commit(warehouse)
     send(stream, reading(7, 1, at("10:30"), 0), reading(8, 1, at("11:30"), 0), reading(9, 2, at("11:30"), 0))
-    assert rows_of(warehouse.read(monitors.SHORTAGE_ALERTS)) == [(4, 1, at("10:00"), at("10:30")), (9, 2, at("10:30"), at("11:30"))]
+    assert rows_of(warehouse.read(monitors.SHORTAGE_ALERTS)) == [
+        (4, 1, at("10:00"), at("10:30")), (9, 2, at("10:30"), at("11:30"))
+    ]
 
 
 def test_sliding_windows_are_revised_without_counting_a_reading_twice(send, warehouse):

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from velotide.functions.clock import LOCAL_ZONE, local_now
-from velotide.jobs import corrections, cycle, imports, loads, products, quarantine, requests, rollups
+from velotide.jobs import corrections, cycle, imports, loads, products, quarantine, requests, rollups, upkeep
 from velotide.models import demand, outlook
 from velotide.models import weather as weather_models
 from velotide.plans.payloads import distinct_payloads
@@ -55,6 +55,7 @@ JOBS = (
     quarantine.validate_weather_hours,
     imports.migrate_stored_tables,
     imports.import_from_database,
+    upkeep.merge_small_files,
     products.write_station_history,
     products.write_compact_readings,
     products.write_station_sketches,
@@ -141,6 +142,7 @@ _OPTIONS = {
     "instant": {"type": int, "help": "an epoch second; by default, now"},
     "days_ago": {"type": int, "nargs": "+"},
     "include_start": {"action": "store_true"},
+    "keep_newer": {"action": "store_true"},
     "match": {"choices": MATCHES},
     "only": {"choices": cycle.CYCLE},
     "run_id": {},

@@ -35,6 +35,11 @@ def local_now(zone: str = LOCAL_ZONE) -> datetime:
     return datetime.now(ZoneInfo(zone)).replace(tzinfo=None, microsecond=0)
 
 
+def start_of_hour(moment: datetime) -> datetime:
+    """`moment` without its minutes and seconds."""
+    return moment.replace(minute=0, second=0, microsecond=0)
+
+
 def wall_clock(moment: datetime) -> Column:
     """A wall-clock literal."""
     if moment.tzinfo is not None:

@@ -26,7 +26,8 @@ def decode_payload(body: str, path: str = "", kind: str = "variant") -> str:
 
 def encode_payload(body: str) -> str:
     """`body` without white space outside its strings, or null if it isn't JSON. Nothing else is respelt."""
-    return f"IF({decode_payload(body, kind='boolean')}.fault IS NULL, regexp_replace({body}, r'{_UP_TO_SPACE}', '$1'), NULL)"
+    is_json = f"{decode_payload(body, kind='boolean')}.fault IS NULL"
+    return f"IF({is_json}, regexp_replace({body}, r'{_UP_TO_SPACE}', '$1'), NULL)"
 
 
 def typed_value(value: str, kind: str) -> str:

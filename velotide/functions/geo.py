@@ -1,12 +1,10 @@
-"""Positions and distances on a spherical Earth."""
+"""A station's coordinates: whether they are usable, and how a fetcher spells them."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-EARTH_RADIUS_M = 6_371_000
-
 
 def has_coordinates() -> Column:
     """Whether both `latitude` and `longitude` are given."""
@@ -18,35 +16,6 @@ def has_position() -> Column:
     return has_coordinates() & F.expr("latitude <> 0 OR longitude <> 0")
 
 
-def point() -> Column:
-    """`latitude` and `longitude` as a struct of x, y and z, in metres from the Earth's centre.
-
-    A grid over these axes has no seam at the poles or the date line.
-    """
-    ring = f"{EARTH_RADIUS_M} * cos(radians(latitude))"
-    return F.expr(
-        f"struct({ring} * cos(radians(longitude)) AS x, {ring} * sin(radians(longitude)) AS y, "
-        f"{EARTH_RADIUS_M} * sin(radians(latitude)) AS z)"
-    )
-
-
-def squared_chord(a: Column, b: Column) -> Column:
-    """The squared straight-line distance between two points; cheap, and ordered like `distance_m`."""
-    x, y, z = (a[axis] - b[axis] for axis in "xyz")
-    return x * x + y * y + z * z
-
-
-def arc_m(chord: Column) -> Column:
-    """The great-circle distance that spans `chord`, rounded to whole metres."""
-    diameter = 2 * EARTH_RADIUS_M
-    return F.floor(diameter * F.asin(F.least(chord / diameter, F.lit(1.0))) + 0.5).cast("int")
-
-
-def distance_m(a: Column, b: Column) -> Column:
-    """The great-circle distance between two points, rounded to whole metres."""
-    return arc_m(F.sqrt(squared_chord(a, b)))
-
-
 def request_key(latitude: Column | str, longitude: Column | str, epoch: Column | None = None) -> Column:
     """`latitude,longitude[,epoch]` with eight decimals and no exponent; null without a coordinate."""
     key = F.concat(F.format_number(latitude, 8), F.lit(","), F.format_number(longitude, 8))

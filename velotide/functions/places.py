@@ -30,7 +30,8 @@ def all_components(results: str) -> str:
 
 def _names(components: str, tag: str, name: str) -> str:
     """The usable names tagged `tag`, in document order."""
-    return f"filter({components}, c -> {has_type('c.types', tag)} AND c.{name} NOT IN ({_literals(BLANK_NAMES)})).{name}"
+    usable = f"{has_type('c.types', tag)} AND c.{name} NOT IN ({_literals(BLANK_NAMES)})"
+    return f"filter({components}, c -> {usable}).{name}"
 
 
 def first_component_by_type(components: str, tag: str) -> str:

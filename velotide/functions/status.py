@@ -13,7 +13,8 @@ PREDICTED = "predicted"
 
 def in_service() -> Column:
     """Whether `station_status` is 'In Service', ignoring case and outer spaces. Never null."""
-    return F.expr("lower(trim(station_status)) <=> 'in service'")
+    # Nearly every row takes the cheap first test.
+    return F.expr("station_status <=> 'In Service' OR lower(trim(station_status)) <=> 'in service'")
 
 
 def has_bike_count() -> Column:

@@ -7,8 +7,8 @@ from functools import reduce
 
 from pyspark.sql import DataFrame
 
+from velotide.functions.clock import start_of_hour
 from velotide.jobs import corrections, loads, rollups
-from velotide.plans.availability import hour_slice
 from velotide.schemas import STORED_TABLES, TableSpec
 from velotide.session import checkpoint
 from velotide.sources.landing import Landing
@@ -53,7 +53,7 @@ def run_jobs(
         "snapshots": lambda: loads.ingest_snapshots(landing, warehouse, as_of),
         "locations": lambda: loads.resolve_locations(landing, warehouse),
         "weather": lambda: loads.ingest_weather(landing, warehouse, as_of),
-        "availability": lambda: rollups.backfill_availability(warehouse, as_of, since and hour_slice(since, 0)[0]),
+        "availability": lambda: rollups.backfill_availability(warehouse, as_of, since and start_of_hour(since)),
         "refresh": lambda: corrections.refresh_weather(warehouse, as_of, since=since),
     }
     log = warehouse.table(FINISHED_JOBS)
@@ -70,5 +70,7 @@ def run_jobs(
 
 def table_sizes(warehouse: Warehouse, name: str = "row_count") -> DataFrame:
     """The number of rows in each stored table, as column `name`."""
-    counts = (warehouse.read(spec).selectExpr(f"'{spec.name}' AS table_name", f"count(*) AS {name}") for spec in STORED_TABLES)
+    counts = (
+        warehouse.read(spec).selectExpr(f"'{spec.name}' AS table_name", f"count(*) AS {name}") for spec in STORED_TABLES
+    )
     return reduce(DataFrame.unionByName, counts)

@@ -8,6 +8,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame
 
+from velotide.functions.clock import epoch_to_local
 from velotide.jobs.quarantine import quarantine
 from velotide.operators.conform import accepted
 from velotide.operators.ordering import assign_ids
@@ -38,17 +39,20 @@ def _new_payloads(landing: Landing, warehouse: Warehouse, feed: Feed) -> Iterato
     """
     columns = {feed.payload_id: "bigint", "created_at": "timestamp_ntz"}
     loaded = warehouse.table(TableSpec(f"loaded/source={feed.source}", columns, dated_by="created_at"))
+    landed = landing.read(feed).withColumn("created_at", epoch_to_local("fetched_at", warehouse.zone))
     with temporary_checkpoints(warehouse.spark):
-        payloads = checkpoint(distinct_payloads(landing.read(feed), feed, warehouse.zone))
-        payloads = loaded.unseen(payloads, [feed.payload_id])
+        payloads = checkpoint(distinct_payloads(loaded.unseen(landed, [feed.payload_id]), feed, warehouse.zone))
         yield payloads
         loaded.append(payloads)
 
 
-def ingest_snapshots(landing: Landing, warehouse: Warehouse, as_of: datetime) -> None:
-    """Load landed polls: archive each, upsert its stations and append one reading per valid entry."""
+def ingest_snapshots(landing: Landing, warehouse: Warehouse, as_of: datetime, keep_newer: bool = False) -> None:
+    """Load landed polls: archive each, upsert its stations and append one reading per valid entry.
+
+    A station takes the run's last entry, however old; with `keep_newer`, only if no earlier run had a newer one.
+    """
     with _new_payloads(landing, warehouse, SNAPSHOTS) as polls:
-        store_polls(polls, warehouse, as_of)
+        store_polls(polls, warehouse, as_of, keep_newer)
 
 
 def store_polls(polls: DataFrame, warehouse: Warehouse, as_of: datetime, keep_newer: bool = False) -> DataFrame:
@@ -117,10 +121,13 @@ def resolve_locations(landing: Landing, warehouse: Warehouse) -> None:
         )
 
 
-def ingest_weather(landing: Landing, warehouse: Warehouse, as_of: datetime) -> None:
-    """Load landed weather responses. Each hour overwrites what is stored for its postal code and time."""
+def ingest_weather(landing: Landing, warehouse: Warehouse, as_of: datetime, keep_newer: bool = False) -> None:
+    """Load landed weather responses, labelling each hour observed or predicted.
+
+    An hour overwrites what is stored for its postal code and time; with `keep_newer`, only if it was fetched later.
+    """
     with _new_payloads(landing, warehouse, FORECASTS) as responses:
-        upsert_weather(responses, warehouse, as_of)
+        upsert_weather(responses, warehouse, as_of, keep_newer)
 
 
 def upsert_weather(responses: DataFrame, warehouse: Warehouse, as_of: datetime, keep_newer: bool = False) -> None:

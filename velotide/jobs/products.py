@@ -21,7 +21,9 @@ def write_station_history(polls: DataFrame, warehouse: Warehouse) -> DataFrame:
 
 def write_compact_readings(warehouse: Warehouse) -> DataFrame:
     """Write `compact_readings`, by the date on which a stretch begins, and return it."""
-    return warehouse.publish("compact_readings", stations.compact_readings(warehouse.read(DOCKS)), dated_by="first_seen")
+    return warehouse.publish(
+        "compact_readings", stations.compact_readings(warehouse.read(DOCKS)), dated_by="first_seen"
+    )
 
 
 def write_station_sketches(warehouse: Warehouse) -> DataFrame:

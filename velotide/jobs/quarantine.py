@@ -70,7 +70,9 @@ def quarantined_payloads(warehouse: Warehouse) -> DataFrame:
     parts = (
         warehouse.read(spec)
         .where("field = 'body'")
-        .selectExpr(f"'{feed.source}' AS source", f"{feed.payload_id} AS payload_id", "fetched_at", "reason", "deliveries")
+        .selectExpr(
+            f"'{feed.source}' AS source", f"{feed.payload_id} AS payload_id", "fetched_at", "reason", "deliveries"
+        )
         for feed, spec in QUARANTINES.items()
     )
     return reduce(DataFrame.unionByName, parts)

@@ -8,7 +8,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from velotide.functions.clock import INTERVAL_MINUTES, minutes
+from velotide.functions.clock import INTERVAL_MINUTES, minutes, start_of_hour
 from velotide.jobs.quarantine import REJECTED_AVAILABILITY
 from velotide.operators.merge import IS_NEW, as_changes, upsert_changes, with_stored
 from velotide.plans.availability import closing_groups, enrich, filter_hour_slice, hour_slice, rollup_intervals
@@ -54,16 +54,16 @@ def catch_up_availability(warehouse: Warehouse, as_of: datetime, since: datetime
     """
     table = warehouse.table(AVAILABILITY)
     written = table.read([]).withColumn(IS_NEW, F.lit(True))
-    for span in _spans_with_readings(warehouse, since and hour_slice(since, 0)[0], hour_slice(as_of, 0)[0]):
+    for span in _spans_with_readings(warehouse, since and start_of_hour(since), start_of_hour(as_of)):
         written = written.unionByName(_catch_up(warehouse, as_of, span))
     return written.withColumn("action", F.expr(f"IF({IS_NEW}, 'insert', 'replace')")).drop(IS_NEW)
 
 
-def describe(rows: DataFrame, warehouse: Warehouse, span: Span, time: str = "time_interval") -> DataFrame:
-    """Add station, place and weather, as they are stored now, to rows whose `time` lies in `span`."""
+def describe(intervals: DataFrame, warehouse: Warehouse, span: Span) -> DataFrame:
+    """Add station, place and weather, as they are stored now, to intervals that lie in `span`."""
     start, end = span
-    weather = warehouse.read(WEATHER, hour_slice(start, 0)[0], end)
-    return enrich(rows, warehouse.read(STATIONS), warehouse.read(STATION_LOCATIONS), weather, time)
+    weather = warehouse.read(WEATHER, start_of_hour(start), end)
+    return enrich(intervals, warehouse.read(STATIONS), warehouse.read(STATION_LOCATIONS), weather)
 
 
 def roll_up(

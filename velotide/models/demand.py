@@ -44,7 +44,8 @@ def station_exposure(docks: DataFrame) -> DataFrame:
         F.expr("sum(seconds * (int(available_bikes = 0) + int(previous.available_bikes = 0))) / 2 AS empty"),
         F.expr("sum(seconds * (int(available_docks = 0) + int(previous.available_docks = 0))) / 2 AS full"),
     )
-    return hours.selectExpr("*", "stack(2, 'pickup', pickups, empty, 'return', returns, full) AS (side, rides, blocked)").selectExpr(
+    sides = "stack(2, 'pickup', pickups, empty, 'return', returns, full) AS (side, rides, blocked)"
+    return hours.selectExpr("*", sides).selectExpr(
         "station_id",
         "hour_start",
         "side",
@@ -112,7 +113,12 @@ def estimate_unmet_demand(
     )
     return (
         hours.join(ways_out, key, "left")
-        .selectExpr("*", "rate * blocked_hours AS unmet", f"coalesce(1 - distance_m / {walk_m}, 0) AS walk_on", "side = 'pickup' AS pickup")
+        .selectExpr(
+            "*",
+            "rate * blocked_hours AS unmet",
+            f"coalesce(1 - distance_m / {walk_m}, 0) AS walk_on",
+            "side = 'pickup' AS pickup",
+        )
         .groupBy("station_id", F.to_date("hour_start").alias("dt"))
         .agg(
             F.expr("sum(IF(pickup, rides, 0)) AS pickups"),

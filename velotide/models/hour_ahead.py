@@ -161,9 +161,13 @@ def score(spark: SparkSession, folder: str, target: Target, cases: DataFrame) ->
     """Add the `forecast` of the model saved in `folder`. A model that saw no case expects no change."""
     known = cases.join(spark.read.parquet(f"{folder}/habits"), _SLOT, "left").fillna(0, list(_HABITS))
     if not Files(spark, folder).exists(f"{folder}/weights"):
-        return cases.withColumn("forecast", F.expr("double(baseline_bikes = 0)" if target.is_chance else "double(baseline_bikes)"))
+        return cases.withColumn(
+            "forecast", F.expr("double(baseline_bikes = 0)" if target.is_chance else "double(baseline_bikes)")
+        )
     model: Model = (LogisticRegressionModel if target.is_chance else LinearRegressionModel).load(f"{folder}/weights")
-    forecast = vector_to_array("probability")[1] if target.is_chance else F.expr("greatest(baseline_bikes + prediction, 0)")
+    forecast = vector_to_array("probability")[1] if target.is_chance else F.expr(
+        "greatest(baseline_bikes + prediction, 0)"
+    )
     scored = model.transform(_vectorised(_with_features(known, target.features)))
     return scored.select(*cases.columns, F.round(forecast, _DECIMALS).alias("forecast"))
 

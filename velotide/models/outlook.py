@@ -26,7 +26,9 @@ def station_state_outlook(availability: DataFrame, doublings: int = 3) -> DataFr
     chain = (
         availability.where(has_both_counts())
         .selectExpr("station_id", "time_interval", state)
-        .withColumns({"next_state": F.lead("state").over(in_order), "next_time": F.lead("time_interval").over(in_order)})
+        .withColumns(
+            {"next_state": F.lead("state").over(in_order), "next_time": F.lead("time_interval").over(in_order)}
+        )
         .where(F.col("next_time") == F.col("time_interval") + minutes(INTERVAL_MINUTES))
         .groupBy("station_id", "state", "next_state")
         .count()
@@ -38,8 +40,14 @@ def station_state_outlook(availability: DataFrame, doublings: int = 3) -> DataFr
     )
     kept = ["station_id", *(f"from_{a}" for a in STATES)]
     # A state that was never left stays as it is.
-    chain = chain.selectExpr(*kept, *(f"IF(from_{a} > 0, {a}_{b} / from_{a}, {int(a == b)}) AS {a}_{b}" for a, b in moves))
+    chain = chain.selectExpr(
+        *kept, *(f"IF(from_{a} > 0, {a}_{b} / from_{a}, {int(a == b)}) AS {a}_{b}" for a, b in moves)
+    )
     for _ in range(doublings):
-        chain = chain.selectExpr(*kept, *(f"{' + '.join(f'{a}_{via} * {via}_{b}' for via in STATES)} AS {a}_{b}" for a, b in moves))
+        chain = chain.selectExpr(
+            *kept, *(f"{' + '.join(f'{a}_{via} * {via}_{b}' for via in STATES)} AS {a}_{b}" for a, b in moves)
+        )
     starts = ", ".join(f"'{a}', from_{a}, {a}_empty, {a}_full" for a in STATES)
-    return chain.selectExpr("station_id", f"stack({len(STATES)}, {starts}) AS (start_state, transitions, p_empty, p_full)").where("transitions > 0")
+    return chain.selectExpr(
+        "station_id", f"stack({len(STATES)}, {starts}) AS (start_state, transitions, p_empty, p_full)"
+    ).where("transitions > 0")

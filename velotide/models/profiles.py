@@ -42,15 +42,20 @@ def cluster_station_profiles(availability: DataFrame, clusters: int = 4) -> tupl
     labelled = profiles.withColumn("cluster", F.lit(0))
     if stations := profiles.count():
         # Seeded starts repeat only if the rows are laid out the same way on every run and cluster.
-        laid_out = profiles.repartition(-(-stations // _STATIONS_PER_TASK), "station_id").sortWithinPartitions("station_id")
+        laid_out = profiles.repartition(
+            -(-stations // _STATIONS_PER_TASK), "station_id"
+        ).sortWithinPartitions("station_id")
         with cached(laid_out.select(array_to_vector("profile").alias("features"))) as vectors:
-            models = run_together(profiles.sparkSession, *(partial(_fit, vectors, clusters, seed) for seed in range(_STARTS)))
+            models = run_together(
+                profiles.sparkSession, *(partial(_fit, vectors, clusters, seed) for seed in range(_STARTS))
+            )
         best = min(models, key=lambda model: float(f"{model.summary.trainingCost:.9g}"))
         labelled = best.transform(profiles.withColumn("features", array_to_vector("profile")))
 
     mean_profile = F.expr(f"array({', '.join(f'avg(profile[{hour}])' for hour in range(_HOURS))}) AS mean_profile")
     means = labelled.groupBy("cluster").agg(F.count("*").alias("stations"), mean_profile)
-    distance = "sqrt(aggregate(zip_with(profile, mean_profile, (a, b) -> (a - b) * (a - b)), 0D, (sum, x) -> sum + x)) AS distance"
+    squares = "zip_with(profile, mean_profile, (a, b) -> (a - b) * (a - b))"
+    distance = f"sqrt(aggregate({squares}, 0D, (total, square) -> total + square)) AS distance"
     return labelled.join(means, "cluster").selectExpr("station_id", "mean_fill", "cluster", distance), means
 
 

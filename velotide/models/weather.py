@@ -32,7 +32,9 @@ def weather_turnover_model(availability: DataFrame, min_cases: int = 100) -> Dat
         availability.where(F.hour("time_interval").between(first_hour - 1, last_hour) & has_bike_count())
         .withColumn("y", movement)
         .where((F.hour("time_interval") >= first_hour) & (F.col("weather_status") == OBSERVED))
-        .selectExpr("borough", "double(temperature) AS t", "double(precip_intensity > 0) AS r", "double(wind_speed) AS w", "y")
+        .selectExpr(
+            "borough", "double(temperature) AS t", "double(precip_intensity > 0) AS r", "double(wind_speed) AS w", "y"
+        )
         .dropna()
     )
     moments = cases.groupBy("borough").agg(
@@ -81,6 +83,8 @@ def correct_forecast_temperature(responses: DataFrame) -> DataFrame:
     return (
         latest_per_key(hours, HOUR_KEY, ["is_observation", *FETCH_ORDER])
         .where("NOT is_observation")
-        .selectExpr(*HOUR_KEY, "temperature AS forecast_temperature", f"(epoch - fetched_at) / {HOUR_SECONDS} AS lead_hours")
+        .selectExpr(
+            *HOUR_KEY, "temperature AS forecast_temperature", f"(epoch - fetched_at) / {HOUR_SECONDS} AS lead_hours"
+        )
         .withColumn("corrected_temperature", F.col("forecast_temperature") - usual_error)
     )

@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 from velotide.functions.clock import minutes
 
 
-def steps_in_gaps(rows: DataFrame, series: str, time: str, values: Sequence[str], step_minutes: int, max_gap_minutes: int) -> DataFrame:
+def steps_in_gaps(
+    rows: DataFrame, series: str, time: str, values: Sequence[str], step_minutes: int, max_gap_minutes: int
+) -> DataFrame:
     """One row per `series` and missing `time` between two rows at most `max_gap_minutes` apart.
 
     The structs `before` and `after` hold the `time` and `values` of those two rows. A series has at
@@ -20,7 +22,9 @@ def steps_in_gaps(rows: DataFrame, series: str, time: str, values: Sequence[str]
     row = F.struct(time, *values)
     start, end = F.col(f"before.{time}"), F.col(f"after.{time}")
     return (
-        rows.select(series, row.alias("before"), F.lead(row).over(Window.partitionBy(series).orderBy(time)).alias("after"))
+        rows.select(
+            series, row.alias("before"), F.lead(row).over(Window.partitionBy(series).orderBy(time)).alias("after")
+        )
         .where((end > start + step) & (end <= start + minutes(max_gap_minutes)))
         .withColumn("steps", F.explode(F.expr(f"sequence(1, {max_gap_minutes // step_minutes})")))
         .select(series, (start + step * F.col("steps")).alias(time), "before", "after")

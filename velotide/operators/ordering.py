@@ -10,7 +10,7 @@ import operator
 from collections.abc import Callable, Sequence
 from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from velotide.session import checkpoint
@@ -27,29 +27,33 @@ def order_blocks(rows: DataFrame, order: Sequence[str]) -> DataFrame:
     return checkpoint(rows.repartitionByRange(*order).withColumn("block", F.spark_partition_id()))
 
 
-def _before_block(blocks: DataFrame, total: Column, combine: Callable[[int, int], int], neutral: int) -> Column:
-    """`total` combined over all blocks before a row's own. Collects one integer per shuffle partition."""
-    totals = {block: value for block, value in blocks.groupBy("block").agg(total).collect() if value is not None}
-    in_order = (totals.get(block, neutral) for block in range(max(totals, default=0)))
-    return F.expr(f"array({', '.join(f'{value}L' for value in accumulate(in_order, combine, initial=neutral))})[block]")
+def _with_carry(blocks: DataFrame, total: Column, combine: Callable[[int, int], int], neutral: int) -> DataFrame:
+    """Put each block in a partition of its own, and add `_carry`, the `total` of all earlier blocks combined.
+
+    This collects one integer per shuffle partition, however large the table is.
+    """
+    totals = dict(blocks.groupBy("block").agg(F.coalesce(total, F.lit(neutral))).collect())
+    earlier = (totals.get(block, neutral) for block in range(max(totals, default=0)))
+    carries = [f"{carry}L" for carry in accumulate(earlier, combine, initial=neutral)]
+    return blocks.repartitionById(len(carries), "block").selectExpr(
+        "*", f"array({', '.join(carries)})[block] AS _carry"
+    )
 
 
-def _so_far(order: Sequence[str]):
+def _so_far(order: Sequence[str]) -> WindowSpec:
     return Window.partitionBy("block").orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
 
 def running_total(rows: DataFrame, order: Sequence[str], value: str, name: str) -> DataFrame:
     """Add `name`, the sum of the integer `value` up to and including each row. `order` must be unique."""
-    blocks = order_blocks(rows, order)
-    before = _before_block(blocks, F.sum(value), operator.add, 0)
-    return blocks.withColumn(name, before + F.sum(value).over(_so_far(order))).drop("block")
+    blocks = _with_carry(order_blocks(rows, order), F.sum(value), operator.add, 0)
+    return blocks.withColumn(name, F.col("_carry") + F.sum(value).over(_so_far(order))).drop("block", "_carry")
 
 
 def running_max(rows: DataFrame, order: Sequence[str], value: str, name: str) -> DataFrame:
     """Add `name`, the greatest integer `value` up to and including each row. `order` must be unique."""
-    blocks = order_blocks(rows, order)
-    before = _before_block(blocks, F.max(value), max, _LOWEST_BIGINT)
-    return blocks.withColumn(name, F.greatest(before, F.max(value).over(_so_far(order)))).drop("block")
+    blocks = _with_carry(order_blocks(rows, order), F.max(value), max, _LOWEST_BIGINT)
+    return blocks.withColumn(name, F.greatest("_carry", F.max(value).over(_so_far(order)))).drop("block", "_carry")
 
 
 def assign_ids(rows: DataFrame, after: int, batch: Sequence[str], position: str | None = None) -> DataFrame:

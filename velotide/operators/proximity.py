@@ -1,6 +1,6 @@
 """Spatial joins as equi-joins on grid cells.
 
-Seekers have a column `point` and targets a column `target_point`, both made by `geo.point`.
+Seekers have a column `point` and targets a column `target_point`, both made by `sphere.point`.
 Distances are great-circle metres, rounded, and a radius includes its own value.
 """
 
@@ -12,7 +12,8 @@ from itertools import product
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from velotide.functions.geo import arc_m, distance_m, squared_chord
+from velotide.functions.sphere import AXES, distance_m, grid_position, squared_chord
+from velotide.operators.crowds import crowded_groups
 from velotide.session import checkpoint
 
 MAX_CELL_TARGETS = 500
@@ -20,43 +21,53 @@ MAX_CELL_TARGETS = 500
 # Each step of the search in a crowded cell divides the cell edge by this.
 _ZOOM = 4
 
+_DISTANCE = distance_m("point", "target_point")
+
 
 def _edge(radius_m: int) -> float:
     """The cell edge at which everything that rounds to `radius_m` or less spans two cells per axis."""
     return 2 * (radius_m + 0.5)
 
 
-def _cell(point: str, edge: float) -> Column:
-    return F.expr(f"xxhash64({', '.join(f'floor({point}.{axis} / {edge}D)' for axis in 'xyz')})")
+def _cell(edge: float) -> Column:
+    return F.expr(f"xxhash64({grid_position('target_point', edge)})")
 
 
 def _cells_in_reach(edge: float) -> Column:
     """The eight cells that meet at the corner nearest to `point`."""
     corners = (
-        ", ".join(f"floor(point.{axis} / {edge}D - 0.5D) + {step}" for axis, step in zip("xyz", steps))
+        ", ".join(f"floor(point.{axis} / {edge}D - 0.5D) + {step}" for axis, step in zip(AXES, steps))
         for steps in product((0, 1), repeat=3)
     )
-    return F.explode(F.expr(f"array({', '.join(f'xxhash64({corner})' for corner in corners)})"))
+    return F.expr(f"explode(array({', '.join(f'xxhash64({corner})' for corner in corners)}))")
+
 
+def pairs_within(
+    seekers: DataFrame, targets: DataFrame, radius_m: int, on: Sequence[str] = (), how: str = "inner"
+) -> DataFrame:
+    """Each seeker with each target that agrees in `on` and lies within `radius_m`; adds `distance_m`.
 
-def pairs_within(seekers: DataFrame, targets: DataFrame, radius_m: int, on: Sequence[str] = ()) -> DataFrame:
-    """Each seeker with each target that agrees in `on` and lies within `radius_m`; adds `distance_m`."""
+    With `how='left'`, a seeker also gets a row of nulls for each cell in which it finds nothing.
+    """
     edge = _edge(radius_m)
-    ends = F.col("point"), F.col("target_point")
+    renamed = {name: f"target_{name}" for name in (*on, "cell")}
+    conditions = [
+        *(f"{own} = {other}" for own, other in renamed.items()),
+        f"{squared_chord('point', 'target_point')} <= {(edge / 2) ** 2}D",
+        f"{_DISTANCE} <= {radius_m}",
+    ]
+    placed = targets.withColumn("cell", _cell(edge)).withColumnsRenamed(renamed)
     return (
         seekers.withColumn("cell", _cells_in_reach(edge))
-        .join(targets.withColumn("cell", _cell("target_point", edge)), [*on, "cell"])
-        .where(squared_chord(*ends) <= (edge / 2) ** 2)
-        .withColumn("distance_m", distance_m(*ends))
-        .where(F.col("distance_m") <= radius_m)
-        .drop("cell")
+        .join(placed, F.expr(" AND ".join(conditions)), how)
+        .withColumn("distance_m", F.expr(f"IF(target_point IS NULL, NULL, {_DISTANCE})"))
+        .drop("cell", *renamed.values())
     )
 
 
-def crowded_cells(targets: DataFrame, radius_m: int, on: Sequence[str], max_targets: int) -> DataFrame:
-    """The `on` values and `cell`s in which `pairs_within` would compare a seeker with over `max_targets`."""
-    sizes = targets.groupBy(*on, _cell("target_point", _edge(radius_m)).alias("cell")).count()
-    return sizes.where(F.col("count") > max_targets).drop("count")
+def crowded_cells(targets: DataFrame, radius_m: int, on: Sequence[str], max_targets: int) -> DataFrame | None:
+    """The `on` values and `cell`s in which a seeker would meet over about `max_targets`; None if there are none."""
+    return crowded_groups(targets.withColumn("cell", _cell(_edge(radius_m))), [*on, "cell"], max_targets)
 
 
 def nearest_within(
@@ -70,27 +81,28 @@ def nearest_within(
     """Each distinct seeker with its nearest target within `radius_m`; ties go to the lowest `target_id`.
 
     Targets must agree with the seeker in `on`. With `per`, a seeker gets the nearest target for each
-    value of those target columns. Seekers without a target are left out, and so are both points: rows
-    that differ only in `point` count as one seeker that stands in several places.
+    value of those target columns; without, a seeker that finds none gets nulls. Both points are dropped:
+    rows that differ only in `point` count as one seeker that stands in several places.
 
     Cells with few targets are searched directly. Crowded cells are searched from coarse to fine, so
     the answer is exact and the work stays near linear even if most targets stand in one spot.
     """
     seeker = [name for name in seekers.columns if name != "point"]
     details = [name for name in targets.columns if name not in (*on, *per, "target_id", "target_point")]
+    how = "inner" if per else "left"
 
     crowded = crowded_cells(targets, radius_m, on, max_targets)
-    if crowded.isEmpty():
-        candidates = pairs_within(seekers, targets, radius_m, on)
+    if crowded is None:
+        candidates = pairs_within(seekers, targets, radius_m, on, how)
     else:
-        crowded = checkpoint(crowded)
-        placed = targets.withColumn("cell", _cell("target_point", _edge(radius_m)))
+        placed = targets.withColumn("cell", _cell(_edge(radius_m)))
         sparse = placed.join(crowded, [*on, "cell"], "left_anti").drop("cell")
         dense = checkpoint(placed.join(crowded, [*on, "cell"], "left_semi").drop("cell"))
-        candidates = pairs_within(seekers, sparse, radius_m, on).unionByName(_zoom_in(seekers, dense, radius_m, on, per))
+        candidates = pairs_within(seekers, sparse, radius_m, on, how)
+        candidates = candidates.unionByName(_zoom_in(seekers, dense, radius_m, on, per))
 
-    best = F.min(F.struct("distance_m", "target_id", *details))
-    return candidates.groupBy(*seeker, *per).agg(best.alias("best")).select(*seeker, *per, "best.*")
+    found = f"IF(distance_m IS NULL, NULL, struct({', '.join(['distance_m', 'target_id', *details])}))"
+    return candidates.groupBy(*seeker, *per).agg(F.expr(f"min({found}) AS best")).select(*seeker, *per, "best.*")
 
 
 def _zoom_in(seekers: DataFrame, targets: DataFrame, radius_m: int, on: Sequence[str], per: Sequence[str]) -> DataFrame:
@@ -100,20 +112,20 @@ def _zoom_in(seekers: DataFrame, targets: DataFrame, radius_m: int, on: Sequence
     gives up a cell once nothing in that box could beat the best representative it has seen.
     """
     target = F.struct("target_id", *(name for name in targets.columns if name not in (*on, *per, "target_id")))
-    box = [F.expr(f"{end}(target_point.{axis}) AS {end}_{axis}") for axis in "xyz" for end in ("min", "max")]
-    nearest_in_box = F.expr(f"struct({', '.join(f'least(greatest(point.{a}, min_{a}), max_{a}) AS {a}' for a in 'xyz')})")
-    bound = arc_m(F.sqrt(squared_chord(F.col("point"), nearest_in_box)))
+    box = [F.expr(f"{end}(target_point.{axis}) AS {end}_{axis}") for axis in AXES for end in ("min", "max")]
+    clamped = ", ".join(f"least(greatest(point.{axis}, min_{axis}), max_{axis}) AS {axis}" for axis in AXES)
     best = F.min(F.array("distance_m", "target.target_id")).over(Window.partitionBy(*seekers.columns, *per))
 
     edge = _edge(radius_m)
     search, match = seekers.withColumn("parent", _cells_in_reach(edge)), [*on, "parent"]
     while True:
-        cells = targets.groupBy(
-            *on, *per, _cell("target_point", edge).alias("parent"), _cell("target_point", edge / _ZOOM).alias("cell")
-        ).agg(F.min(target).alias("target"), *box)
+        nested = _cell(edge).alias("parent"), _cell(edge / _ZOOM).alias("cell")
+        cells = targets.groupBy(*on, *per, *nested).agg(F.min(target).alias("target"), *box)
         promising = checkpoint(
             search.join(cells, match)
-            .withColumns({"distance_m": distance_m(F.col("point"), F.col("target.target_point")), "bound": bound})
+            .withColumn("nearest_in_box", F.expr(f"struct({clamped})"))
+            .withColumn("bound", F.expr(distance_m("point", "nearest_in_box")))
+            .withColumn("distance_m", F.expr(distance_m("point", "target.target_point")))
             .where(F.col("bound") <= radius_m)
             .withColumn("best", best)
             .where(F.array("bound", "target.target_id") <= F.col("best"))

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from velotide.functions.clock import hour_floor, minutes, subtract_hours
+from velotide.operators.crowds import crowded_groups
 from velotide.operators.ordering import order_blocks
 from velotide.session import checkpoint
 
@@ -21,26 +22,19 @@ MAX_SLICE_ROWS = 2_000_000
 
 _SLICE = ["station_id", "hour_start"]
 _ORDER = ["created_at", "id"]
-# How many sampled rows stand for a slice of the greatest allowed size.
-_SAMPLE_PER_SLICE = 200
 
 
 def _split_crowded(sliced: DataFrame, max_rows: int | None) -> tuple[DataFrame, list[str]]:
     """Cut slices of over about `max_rows` rows into blocks; return the rows and the columns of a part.
 
-    The sample decides only how the work is divided; every row is kept. A caller that knows its slices
-    to be small passes None and saves the check.
+    A caller that knows its slices to be small passes None and saves the check.
     """
-    if max_rows is None:
+    crowded = None if max_rows is None else crowded_groups(sliced, _SLICE, max_rows)
+    if crowded is None:
         return sliced, _SLICE
-    fraction = min(1.0, _SAMPLE_PER_SLICE / max_rows)
-    sizes = sliced.sample(fraction, seed=0).groupBy(*_SLICE).count()
-    crowded = sizes.where(F.col("count") > max_rows * fraction).drop("count")
-    if crowded.isEmpty():
-        return sliced, _SLICE
-    crowded = checkpoint(crowded)
     calm = sliced.join(crowded, _SLICE, "left_anti").withColumn("block", F.lit(0))
-    return calm.unionByName(order_blocks(sliced.join(crowded, _SLICE, "left_semi"), _SLICE + _ORDER)), [*_SLICE, "block"]
+    busy = order_blocks(sliced.join(crowded, _SLICE, "left_semi"), _SLICE + _ORDER)
+    return calm.unionByName(busy), [*_SLICE, "block"]
 
 
 def with_previous(
@@ -63,14 +57,16 @@ def with_previous(
         sliced = sliced.withColumn("hour_start", F.explode(hours))
 
     sliced, part = _split_crowded(sliced, max_rows)
-    reading = F.struct(*_ORDER, *values)
-    paired = sliced.withColumn("previous", F.lag(reading).over(Window.partitionBy(*part).orderBy(*_ORDER)))
+    in_order = Window.partitionBy(*part).orderBy(*_ORDER)
+    lags = (F.lag(name).over(in_order).alias(name) for name in (*_ORDER, *values))
+    paired = sliced.withColumn("previous", F.struct(*lags))
     if part != _SLICE:
-        ends = sliced.groupBy(*part).agg(F.max(reading).alias("end"))
-        handed_on = ends.select(*part, F.lag("end").over(Window.partitionBy(*_SLICE).orderBy("block")).alias("end"))
-        paired = paired.join(handed_on, part).withColumn("previous", F.coalesce("previous", "end")).drop("end", "block")
+        ends = sliced.groupBy(*part).agg(F.max(F.struct(*_ORDER, *values)).alias("end"))
+        handed_on = ends.withColumn("end", F.lag("end").over(Window.partitionBy(*_SLICE).orderBy("block")))
+        previous = F.expr("IF(previous.created_at IS NULL, end, previous)")
+        paired = paired.join(handed_on, part).withColumn("previous", previous).drop("end", "block")
 
-    paired = paired.where("previous IS NOT NULL AND created_at >= hour_start")
+    paired = paired.where("previous.created_at IS NOT NULL AND created_at >= hour_start")
     if within_minutes is None:
         return paired
     return paired.where(F.col("created_at") <= F.col("previous.created_at") + minutes(within_minutes))
@@ -91,30 +87,36 @@ def collapse_runs(
 
 def _runs_within(sliced: DataFrame, part: Sequence[str], values: Sequence[str], carry: Sequence[str]) -> DataFrame:
     """The runs of each part on its own. `leads` marks the first, and the last has no `next_seen`."""
-    in_order = Window.partitionBy(*part).orderBy(*_ORDER)
-    state = F.struct(*values)
-    marked = sliced.withColumns(
-        {
-            "place": F.row_number().over(in_order),
-            "opens": ~state.eqNullSafe(F.lag(state).over(in_order)),
-            "closes": ~state.eqNullSafe(F.lead(state).over(in_order)),
-            "next_seen": F.lead("created_at").over(in_order),
-        }
+    over = f"OVER (PARTITION BY {', '.join(part)} ORDER BY {', '.join(_ORDER)})"
+
+    def differs_from(neighbour: str) -> str:
+        changes = (f"`{name}` IS DISTINCT FROM {neighbour}(`{name}`) {over}" for name in values)
+        return " OR ".join([f"{neighbour}(created_at) {over} IS NULL", *changes])
+
+    def at_end(name: str) -> str:
+        # Among the readings that open or close a run, a run's last is its first or the one right after.
+        return f"IF(closes, {name}, lead({name}) {over})"
+
+    marked = sliced.selectExpr(
+        "*",
+        f"row_number() {over} AS place",
+        f"lead(created_at) {over} AS next_time",
+        f"{differs_from('lag')} AS opens",
+        f"{differs_from('lead')} AS closes",
     )
-    # Among the readings that open or close a run, a run's last is its first or the one right after.
-    end = F.struct("place", "created_at", "next_seen")
-    ends = marked.where("opens OR closes").withColumn("end", F.when(F.col("closes"), end).otherwise(F.lead(end).over(in_order)))
-    return ends.where("opens").selectExpr(
+    runs = marked.where("opens OR closes").selectExpr(
         "station_id",
         *values,
         *carry,
         "id AS first_id",
         "created_at AS first_seen",
-        "end.created_at AS last_seen",
-        "CAST(end.place - place + 1 AS bigint) AS readings",
-        "end.next_seen AS next_seen",
+        f"{at_end('created_at')} AS last_seen",
+        f"bigint({at_end('place')} - place + 1) AS readings",
+        f"{at_end('next_time')} AS next_seen",
         "place = 1 AS leads",
+        "opens",
     )
+    return runs.where("opens").drop("opens")
 
 
 def _stitch(pieces: DataFrame, values: Sequence[str], carry: Sequence[str]) -> DataFrame:

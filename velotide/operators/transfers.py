@@ -27,7 +27,9 @@ def queued_transfers(balances: DataFrame, group: str) -> DataFrame:
     stretches = (
         lined_up.join(origins, [group, "gives"])
         .selectExpr(group, "gives", "struct(id, end - origin - size AS start, end - origin AS end) AS own")
-        .selectExpr("*", f"explode(sequence(own.start DIV {_UNITS_PER_BUCKET}, own.end DIV {_UNITS_PER_BUCKET})) AS bucket")
+        .selectExpr(
+            "*", f"explode(sequence(own.start DIV {_UNITS_PER_BUCKET}, own.end DIV {_UNITS_PER_BUCKET})) AS bucket"
+        )
     )
     sources = stretches.where("gives").selectExpr(group, "bucket", "own AS a")
     sinks = stretches.where("NOT gives").selectExpr(group, "bucket", "own AS b")

@@ -13,7 +13,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from velotide.functions.clock import hour_floor, time_bucket, wall_clock
+from velotide.functions.clock import hour_floor, start_of_hour, time_bucket, wall_clock
 from velotide.operators.merge import latest_per_key
 from velotide.plans.locations import station_places
 from velotide.schemas import AVAILABILITY, WEATHER_COPIES
@@ -26,7 +26,7 @@ def hour_slice(as_of: datetime, hours_back: int) -> tuple[datetime, datetime]:
     """The start and end of a clock hour: the running one for 0, the last full one for 1, and so on."""
     if type(hours_back) is not int or hours_back < 0:
         raise ValueError(f"hours_back must be a whole number of at least 0, got {hours_back!r}")
-    start = as_of.replace(minute=0, second=0, microsecond=0) - timedelta(hours=hours_back)
+    start = start_of_hour(as_of) - timedelta(hours=hours_back)
     return start, start + timedelta(hours=1)
 
 
@@ -63,9 +63,14 @@ def closing_groups(groups: DataFrame) -> DataFrame:
     return latest_per_key(groups, AVAILABILITY.key, ["latest"])
 
 
+def station_identities(stations: DataFrame) -> DataFrame:
+    """Each station's current name and position, under the names that they have in availability."""
+    return stations.selectExpr("id AS station_id", "name AS station_name", "latitude", "longitude")
+
+
 def join_stations(rows: DataFrame, stations: DataFrame) -> DataFrame:
     """Add the station's current name and position. Rows of unknown stations are dropped."""
-    return rows.join(stations.selectExpr("id AS station_id", "name AS station_name", "latitude", "longitude"), "station_id")
+    return rows.join(station_identities(stations), "station_id")
 
 
 def join_locations(rows: DataFrame, locations: DataFrame) -> DataFrame:
@@ -81,17 +86,19 @@ def weather_copies() -> list[Column]:
 def join_weather_hour(rows: DataFrame, weather: DataFrame, time: str = "time_interval") -> DataFrame:
     """Add the weather at the row's `zip` in the hour of `time`. A missing hour gives nulls."""
     hourly = weather.select("zip", F.col("timestamp").alias("hour_start"), *weather_copies())
-    return rows.withColumn("hour_start", hour_floor(time)).join(hourly, ["zip", "hour_start"], "left").drop("hour_start")
+    return rows.withColumn("hour_start", hour_floor(time)).join(
+        hourly, ["zip", "hour_start"], "left"
+    ).drop("hour_start")
 
 
-def enrich(
-    rows: DataFrame, stations: DataFrame, locations: DataFrame, weather: DataFrame, time: str = "time_interval"
-) -> DataFrame:
-    """Add station, place and weather to the rows of known stations."""
-    return join_weather_hour(join_locations(join_stations(rows, stations), locations), weather, time)
+def enrich(intervals: DataFrame, stations: DataFrame, locations: DataFrame, weather: DataFrame) -> DataFrame:
+    """Add station, place and weather to the intervals of known stations."""
+    return join_weather_hour(join_locations(join_stations(intervals, stations), locations), weather)
 
 
-def project_availability(readings: DataFrame, stations: DataFrame, locations: DataFrame, weather: DataFrame) -> DataFrame:
+def project_availability(
+    readings: DataFrame, stations: DataFrame, locations: DataFrame, weather: DataFrame
+) -> DataFrame:
     """The availability rows that `readings` give for named stations, without audit columns."""
     rows = enrich(closing_groups(rollup_intervals(readings)), stations, locations, weather)
     return rows.where("station_name IS NOT NULL").select(*AVAILABILITY.data_columns)

@@ -45,11 +45,15 @@ def join_weather_refresh(
     values = F.struct("timestamp", *weather_copies(), *extra)
     if match == CALENDAR_HOUR:
         hourly = weather.select("zip", F.col("timestamp").alias("slot"), values.alias("weather"))
-        return availability.withColumn("slot", hour_floor("time_interval")).join(hourly, ["zip", "slot"], "left").drop("slot")
+        return availability.withColumn("slot", hour_floor("time_interval")).join(
+            hourly, ["zip", "slot"], "left"
+        ).drop("slot")
 
     # One element per stored month: folding them into an array keeps the join from multiplying rows.
     months = F.sort_array(F.collect_list(values), asc=False)
-    monthly = weather.groupBy("zip", date_parts("timestamp").dropFields("date").alias("slot")).agg(months.alias("months"))
+    monthly = weather.groupBy(
+        "zip", date_parts("timestamp").dropFields("date").alias("slot")
+    ).agg(months.alias("months"))
     return (
         availability.withColumn("slot", date_parts("time_interval").dropFields("date"))
         .join(monthly, ["zip", "slot"], "left")
@@ -64,7 +68,9 @@ def update_from_weather(joined: DataFrame, due: Column) -> DataFrame:
     return joined.withColumn("corrected", due).withColumns(taken)
 
 
-def refresh_forecasts(availability: DataFrame, weather: DataFrame, as_of: datetime, match: str = CALENDAR_HOUR) -> DataFrame:
+def refresh_forecasts(
+    availability: DataFrame, weather: DataFrame, as_of: datetime, match: str = CALENDAR_HOUR
+) -> DataFrame:
     """Let the forecast of each past row give way to an observation or to a newer forecast."""
     joined = join_weather_refresh(availability, weather, match)
     return update_from_weather(joined, is_stale_forecast(as_of) & weather_changed(F.col("weather")))

@@ -43,7 +43,9 @@ def forecast_requests(locations: DataFrame, stations: DataFrame, instant: int, d
 
 def missing_weather_requests(availability: DataFrame, weather: DataFrame, today: date) -> DataFrame:
     """The postal codes and dates on which availability needs hours that are missing or not yet observed."""
-    needed = availability.where("zip IS NOT NULL").select("zip", hour_floor("time_interval").alias("timestamp")).distinct()
+    needed = availability.where("zip IS NOT NULL").select(
+        "zip", hour_floor("time_interval").alias("timestamp")
+    ).distinct()
     return (
         needed.join(weather, ["zip", "timestamp"], "left")
         .withColumn("dt", F.to_date("timestamp"))

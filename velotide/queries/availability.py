@@ -20,7 +20,9 @@ from velotide.sources.warehouse import Warehouse
 _ROLLUP_TABLES = (DOCKS, STATIONS, STATION_LOCATIONS, WEATHER, AVAILABILITY)
 
 
-def build_availability(spark: SparkSession, folder: str, as_of: datetime = EXPORTED_AT, hours_back: int = 1) -> DataFrame:
+def build_availability(
+    spark: SparkSession, folder: str, as_of: datetime = EXPORTED_AT, hours_back: int = 1
+) -> DataFrame:
     """Run the hourly rollup; return that hour's availability rows afterwards."""
     warehouse = Export(spark, folder).draft(*_ROLLUP_TABLES)
     rollups.build_availability(warehouse, as_of, hours_back)
@@ -37,7 +39,14 @@ def backfill_availability(spark: SparkSession, folder: str, as_of: datetime = EX
 def catch_up_availability(spark: SparkSession, folder: str, as_of: datetime = EXPORTED_AT) -> DataFrame:
     """Build the closed intervals that are missing or were written too early; return the gist of them."""
     return rollups.catch_up_availability(Export(spark, folder).draft(*_ROLLUP_TABLES), as_of).select(
-        *AVAILABILITY.key, "action", "station_status", "available_bikes", "available_docks", "zip", "temperature", "weather_status"
+        *AVAILABILITY.key,
+        "action",
+        "station_status",
+        "available_bikes",
+        "available_docks",
+        "zip",
+        "temperature",
+        "weather_status",
     )
 
 

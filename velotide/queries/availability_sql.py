@@ -2,7 +2,8 @@
 
 from velotide.queries.inputs_sql import PLACES, SKY, WEATHER_COLUMNS, each, intervals_of
 
-OVERWRITTEN = f"station_status, latitude, longitude, zip, borough, hood, available_bikes, available_docks, {WEATHER_COLUMNS}"
+OVERWRITTEN = f"""station_status, latitude, longitude, zip, borough, hood, available_bikes, available_docks,
+    {WEATHER_COLUMNS}"""
 
 LAST_FULL_HOUR = "created_at > TIMESTAMP '2024-11-04 17:00:00' AND created_at < TIMESTAMP '2024-11-04 18:00:00'"
 IS_STALE = "a.weather_status = 'predicted' AND a.time_interval < TIMESTAMP '2024-11-04 18:00:00'"
@@ -26,7 +27,8 @@ def built_from(readings: str) -> str:
 def _merged_with(readings: str) -> str:
     return f"""
     WITH {built_from(readings)}
-    SELECT station_id, time_interval, coalesce(a.station_name, n.station_name) AS station_name, {each("n.#", OVERWRITTEN)},
+    SELECT station_id, time_interval, coalesce(a.station_name, n.station_name) AS station_name,
+        {each("n.#", OVERWRITTEN)},
         coalesce(a.created_at, TIMESTAMP '2024-11-04 18:20:00') AS created_at,
         IF(a.created_at IS NULL OR {each("n.# IS DISTINCT FROM a.#", OVERWRITTEN, " OR ")},
             TIMESTAMP '2024-11-04 18:20:00', a.updated_at) AS updated_at

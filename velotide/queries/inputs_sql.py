@@ -80,7 +80,8 @@ def entries_of(source: str) -> str:
             e ->> 'location' AS location,
             e ->> 'landMark' AS land_mark,
             e ->> 'city' AS city,
-            CASE WHEN json_type(e, 'testStation') = 'BOOLEAN' THEN (e ->> 'testStation') = 'true' END AS is_test_station,
+            CASE WHEN json_type(e, 'testStation') = 'BOOLEAN' THEN (e ->> 'testStation') = 'true' END
+                AS is_test_station,
             {number("availableBikes", "INTEGER")} AS available_bikes,
             {number("availableDocks", "INTEGER")} AS available_docks,
             e ->> 'lastCommunicationTime' AS last_communication_time,
@@ -124,7 +125,10 @@ COMPONENTS = f"""
             c ->> 'long_name' AS long_name, coalesce(json_extract_string(c, '$.types[*]'), []) AS tags
         FROM (
             SELECT *, unnest(parts) AS c, (generate_subscripts(parts, 1) - 1)::INTEGER AS component_pos
-            FROM (SELECT *, json_extract(e, '$.address_components[*]') AS parts FROM {elements("geocode_responses", "results")})
+            FROM (
+                SELECT *, json_extract(e, '$.address_components[*]') AS parts
+                FROM {elements("geocode_responses", "results")}
+            )
         )
         WHERE json_type(c) = 'OBJECT'
     )"""
@@ -148,7 +152,8 @@ ANSWERS = f"""{COMPONENTS},
     answers AS (
         SELECT *, zips[1] AS zip, coalesce(hoods[1], counties[1]) AS hood_1,
             list_filter(hoods, lambda h: h <> hoods[1])[1] AS hood_2, coalesce(boroughs[1], states[1]) AS borough,
-            coalesce(length(zip), 0) <= 5 AND greatest(length(hood_1), length(hood_2), length(borough), 0) <= 255 AS fits
+            coalesce(length(zip), 0) <= 5 AND greatest(length(hood_1), length(hood_2), length(borough), 0) <= 255
+                AS fits
         FROM (SELECT DISTINCT response_id, station_id, fetched_at FROM geocode_responses WHERE {is_readable("results")})
         LEFT JOIN tagged USING (response_id)
     ),
@@ -163,7 +168,10 @@ PLACES = """
     )"""
 
 SKY = f"""
-    sky AS (SELECT zip, timestamp AS hour_start, summary AS weather_summary, {COPIED_MEASURES}, status AS weather_status FROM weather)"""
+    sky AS (
+        SELECT zip, timestamp AS hour_start, summary AS weather_summary, {COPIED_MEASURES}, status AS weather_status
+        FROM weather
+    )"""
 
 
 def intervals_of(readings: str, latest_first: str = "created_at DESC, id DESC") -> str:
@@ -173,7 +181,9 @@ def intervals_of(readings: str, latest_first: str = "created_at DESC, id DESC")
         SELECT station_id, time_interval, date_trunc('hour', time_interval) AS hour_start, station_status,
             min(available_bikes) AS available_bikes, max(available_docks) AS available_docks
         FROM (
-            SELECT *, first_value(station_status) OVER (PARTITION BY station_id, time_interval ORDER BY {latest_first}) AS closing
+            SELECT *,
+                first_value(station_status) OVER (PARTITION BY station_id, time_interval ORDER BY {latest_first})
+                    AS closing
             FROM (SELECT *, {quarter("created_at")} AS time_interval FROM {readings})
         )
         WHERE station_status IS NOT DISTINCT FROM closing

@@ -46,7 +46,9 @@ def archive_snapshots(spark: SparkSession, folder: str) -> DataFrame:
     """Archive the landed polls as compact JSON; return the rows appended."""
     warehouse = Export(spark, folder).draft(STATIONS_RAW)
     loads.archive_snapshots(payloads(spark, folder, SNAPSHOTS), warehouse)
-    return warehouse.table(STATIONS_RAW).read().where("poll_id IS NOT NULL").select("id", "poll_id", "data", "created_at")
+    return warehouse.table(STATIONS_RAW).read().where("poll_id IS NOT NULL").select(
+        "id", "poll_id", "data", "created_at"
+    )
 
 
 def repair_docks_from_archive(spark: SparkSession, folder: str) -> DataFrame:
@@ -117,13 +119,17 @@ def quarantine_payloads(spark: SparkSession, folder: str) -> DataFrame:
 def validate_station_entries(spark: SparkSession, folder: str) -> DataFrame:
     """Split the landed station entries into accepted and rejected; return the rejects."""
     export = Export(spark, folder)
-    return quarantine.validate_station_entries(export, export.draft()).select("poll_id", "pos", "station_id", "reason", "field")
+    return quarantine.validate_station_entries(export, export.draft()).select(
+        "poll_id", "pos", "station_id", "reason", "field"
+    )
 
 
 def validate_weather_hours(spark: SparkSession, folder: str) -> DataFrame:
     """Split the landed weather hours into accepted and rejected; return the rejects."""
     export = Export(spark, folder)
-    return quarantine.validate_weather_hours(export, export.draft()).select("response_id", "pos", "zip", "epoch", "reason")
+    return quarantine.validate_weather_hours(export, export.draft()).select(
+        "response_id", "pos", "zip", "epoch", "reason"
+    )
 
 
 def migrate_stored_tables(spark: SparkSession, folder: str) -> DataFrame:

@@ -59,7 +59,8 @@ MERGED_WEATHER = f"""
 WITH {HOURS}, {LAST_HOURS}
 SELECT zip, timestamp, {each("n.#", _WEATHER_VALUES)},
     coalesce(w.created_at, TIMESTAMP '2024-11-08 12:00:00') AS created_at,
-    IF({each("n.# IS DISTINCT FROM w.#", _WEATHER_VALUES, " OR ")}, TIMESTAMP '2024-11-08 12:00:00', w.updated_at) AS updated_at
+    IF({each("n.# IS DISTINCT FROM w.#", _WEATHER_VALUES, " OR ")}, TIMESTAMP '2024-11-08 12:00:00', w.updated_at)
+        AS updated_at
 FROM last_hours n LEFT JOIN weather w USING (zip, timestamp)
 UNION ALL BY NAME
 SELECT * FROM weather ANTI JOIN hours USING (zip, timestamp)
@@ -80,11 +81,13 @@ names AS (
 ),
 readings AS (SELECT station_id, created_at FROM docks UNION ALL SELECT station_id, {local("fetched_at")} FROM entries),
 growth (table_name, rows_before, gained) AS (
-    SELECT 'stations_raw', (SELECT count(*) FROM stations_raw), count(DISTINCT poll_id) FROM station_snapshots WHERE json_valid(body)
+    SELECT 'stations_raw', (SELECT count(*) FROM stations_raw), count(DISTINCT poll_id) FROM station_snapshots
+    WHERE json_valid(body)
     UNION ALL
     SELECT 'docks', (SELECT count(*) FROM docks), count(*) FROM entries
     UNION ALL
-    SELECT 'stations', (SELECT count(*) FROM stations), count(*) FROM names WHERE station_id NOT IN (SELECT id FROM stations)
+    SELECT 'stations', (SELECT count(*) FROM stations), count(*) FROM names
+    WHERE station_id NOT IN (SELECT id FROM stations)
     UNION ALL
     SELECT 'station_locations', (SELECT count(*) FROM station_locations), count(*)
     FROM first_answers SEMI JOIN names USING (station_id) ANTI JOIN station_locations USING (station_id) WHERE fits
@@ -148,7 +151,8 @@ WITH unreadable (source, payload_id, fetched_at, body) AS (
     SELECT 'weather', response_id, fetched_at, body FROM weather_responses WHERE NOT {is_readable("hourly.data")}
 )
 SELECT source, payload_id, fetched_at,
-    CASE WHEN coalesce(body, '') = '' THEN 'no_body' WHEN NOT json_valid(body) THEN 'not_json' ELSE 'no_list' END AS reason,
+    CASE WHEN coalesce(body, '') = '' THEN 'no_body' WHEN NOT json_valid(body) THEN 'not_json' ELSE 'no_list' END
+        AS reason,
     count(*) AS deliveries
 FROM unreadable GROUP BY ALL
 """

@@ -23,10 +23,14 @@ walks AS MATERIALIZED (
     FROM sites a JOIN sites b ON {_SAME_BAND} WHERE distance_m <= 1000
 ),
 shortages AS (SELECT * FROM working WHERE available_bikes = 0),
-options AS MATERIALIZED (SELECT station_id, time_interval, destination, distance_m FROM shortages JOIN walks ON origin = site),
+options AS MATERIALIZED (
+    SELECT station_id, time_interval, destination, distance_m FROM shortages JOIN walks ON origin = site
+),
 nearest AS (
-    SELECT o.station_id, o.time_interval, t.station_id AS nearest_station_id, distance_m, t.available_bikes AS nearest_bikes
-    FROM options o JOIN working t ON t.site = destination AND t.time_interval = o.time_interval AND t.available_bikes > 0
+    SELECT o.station_id, o.time_interval, t.station_id AS nearest_station_id, distance_m,
+        t.available_bikes AS nearest_bikes
+    FROM options o JOIN working t ON t.site = destination AND t.time_interval = o.time_interval
+        AND t.available_bikes > 0
     QUALIFY row_number() OVER (PARTITION BY o.station_id, o.time_interval ORDER BY distance_m, t.station_id) = 1
 )
 SELECT station_id, time_interval, nearest_station_id, distance_m, nearest_bikes
@@ -37,7 +41,8 @@ NEIGHBOUR_CORRELATION = f"""
 WITH {_LINKS},
 series AS (SELECT station_id, time_interval, available_bikes AS bikes FROM availability WHERE {HAS_BIKE_COUNT}),
 firsts AS MATERIALIZED (SELECT * FROM links JOIN series ON station_id = station_a WHERE station_a < station_b)
-SELECT station_a, station_b, distance_m, count(*) AS intervals, count(*) FILTER (a.bikes = 0 AND b.bikes = 0) AS both_empty,
+SELECT station_a, station_b, distance_m, count(*) AS intervals,
+    count(*) FILTER (a.bikes = 0 AND b.bikes = 0) AS both_empty,
     IF(count(DISTINCT a.bikes) > 1 AND count(DISTINCT b.bikes) > 1, corr(a.bikes, b.bikes), NULL) AS correlation
 FROM firsts a JOIN series b ON b.station_id = station_b AND b.time_interval = a.time_interval
 GROUP BY ALL HAVING intervals >= 24

@@ -25,7 +25,9 @@ sightings AS (
     SELECT *, to_json(struct_pack(name, latitude, longitude, total_docks, status))::VARCHAR AS state FROM entries
     QUALIFY row_number() OVER (PARTITION BY station_id, fetched_at ORDER BY poll_id DESC, pos DESC) = 1
 ),
-changes AS (SELECT * FROM sightings QUALIFY state IS DISTINCT FROM lag(state) OVER (PARTITION BY station_id ORDER BY fetched_at))
+changes AS (
+    SELECT * FROM sightings QUALIFY state IS DISTINCT FROM lag(state) OVER (PARTITION BY station_id ORDER BY fetched_at)
+)
 SELECT station_id, (row_number() OVER w)::INTEGER AS version, name, latitude, longitude, total_docks, status,
     fetched_at AS valid_from, lead(fetched_at) OVER w AS valid_to
 FROM changes WINDOW w AS (PARTITION BY station_id ORDER BY fetched_at)
@@ -46,7 +48,9 @@ WHERE change IS NOT NULL
 """
 
 STRETCHES = f"""
-WITH states AS (SELECT *, to_json(struct_pack(available_bikes, available_docks, station_status))::VARCHAR AS state FROM docks),
+WITH states AS (
+    SELECT *, to_json(struct_pack(available_bikes, available_docks, station_status))::VARCHAR AS state FROM docks
+),
 marked AS (SELECT *, state IS DISTINCT FROM lag(state) OVER {_IN_ORDER} AS opens FROM states),
 numbered AS (SELECT *, count(*) FILTER (opens) OVER {_IN_ORDER} AS stretch FROM marked)
 SELECT min(id) FILTER (opens) AS first_id, station_id, available_bikes, available_docks, station_status,
@@ -56,11 +60,13 @@ FROM numbered GROUP BY station_id, stretch, available_bikes, available_docks, st
 
 OUTAGES = f"""
 WITH numbered AS (
-    SELECT *, {IN_SERVICE} AS up, count(*) FILTER ({IN_SERVICE}) OVER {_IN_ORDER} AS ups FROM docks WHERE station_status IS NOT NULL
+    SELECT *, {IN_SERVICE} AS up, count(*) FILTER ({IN_SERVICE}) OVER {_IN_ORDER} AS ups FROM docks
+    WHERE station_status IS NOT NULL
 ),
 outages AS (
     SELECT station_id, ups, first(id ORDER BY created_at, id) AS first_id,
-        first(station_status ORDER BY created_at, id) AS first_status, min(created_at) AS started_at, count(*) AS readings
+        first(station_status ORDER BY created_at, id) AS first_status, min(created_at) AS started_at,
+            count(*) AS readings
     FROM numbered WHERE NOT up GROUP BY ALL
 )
 SELECT first_id, o.station_id, first_status, started_at, n.created_at AS ended_at,
@@ -104,7 +110,8 @@ WITH {PLACES}
 SELECT zip, hour_of_day, readings, bikes[(readings + 9) // 10] AS p10, bikes[(readings + 1) // 2] AS p50,
     bikes[(9 * readings + 9) // 10] AS p90
 FROM (
-    SELECT zip, hour(created_at)::INTEGER AS hour_of_day, count(*) AS readings, list_sort(list(available_bikes)) AS bikes
+    SELECT zip, hour(created_at)::INTEGER AS hour_of_day, count(*) AS readings,
+        list_sort(list(available_bikes)) AS bikes
     FROM docks LEFT JOIN places USING (station_id) WHERE {HAS_BIKE_COUNT} GROUP BY ALL
 )
 """
@@ -124,18 +131,24 @@ WITH short AS (
     SELECT station_id, time_interval, 'full' FROM availability WHERE {IN_SERVICE} AND available_docks = 0
 ),
 marked AS (
-    SELECT *, time_interval <> lag(time_interval) OVER (PARTITION BY station_id, kind ORDER BY time_interval) + INTERVAL 15 MINUTES AS opens
+    SELECT *,
+        time_interval <> lag(time_interval)
+            OVER (PARTITION BY station_id, kind ORDER BY time_interval) + INTERVAL 15 MINUTES AS opens
     FROM short
 )
-SELECT station_id, kind, min(time_interval) AS spell_start, max(time_interval) + INTERVAL 15 MINUTES AS spell_end, count(*) AS intervals
-FROM (SELECT *, count(*) FILTER (opens) OVER (PARTITION BY station_id, kind ORDER BY time_interval) AS spell FROM marked)
+SELECT station_id, kind, min(time_interval) AS spell_start, max(time_interval) + INTERVAL 15 MINUTES AS spell_end,
+    count(*) AS intervals
+FROM (
+    SELECT *, count(*) FILTER (opens) OVER (PARTITION BY station_id, kind ORDER BY time_interval) AS spell FROM marked
+)
 GROUP BY station_id, kind, spell
 """
 
 DAILY_SERVICE = f"""
 SELECT *, sum(empty_intervals) OVER w / nullif(sum(measured) OVER w, 0) AS empty_share_7d
 FROM (
-    SELECT station_id, time_interval::DATE AS dt, count(*) AS intervals, count(*) FILTER ({HAS_BOTH_COUNTS}) AS measured,
+    SELECT station_id, time_interval::DATE AS dt, count(*) AS intervals,
+        count(*) FILTER ({HAS_BOTH_COUNTS}) AS measured,
         count(*) FILTER ({HAS_BOTH_COUNTS} AND available_bikes = 0) AS empty_intervals,
         count(*) FILTER ({HAS_BOTH_COUNTS} AND available_docks = 0) AS full_intervals,
         avg(available_bikes) FILTER ({HAS_BOTH_COUNTS}) AS mean_bikes
@@ -165,7 +178,8 @@ FROM (
     SELECT borough, station_id, arg_max(station_name, time_interval) AS station_name, count(*) AS intervals,
         count(*) FILTER (available_bikes = 0) AS empty_intervals, empty_intervals / intervals AS empty_share
     FROM availability
-    WHERE {HAS_BIKE_COUNT} AND borough IS NOT NULL AND isodow(time_interval) <= 5 AND hour(time_interval) IN (7, 8, 9, 16, 17, 18)
+    WHERE {HAS_BIKE_COUNT} AND borough IS NOT NULL AND isodow(time_interval) <= 5
+        AND hour(time_interval) IN (7, 8, 9, 16, 17, 18)
     GROUP BY borough, station_id
 )
 WHERE intervals >= 20 AND empty_intervals > 0
@@ -175,7 +189,8 @@ QUALIFY rank <= 5
 _ALIKE = "(PARTITION BY station_id, hour(time_interval), isodow(time_interval) > 5)"
 
 ANOMALIES = f"""
-SELECT station_id, time_interval, available_bikes, usual_bikes, median(abs(available_bikes - usual_bikes)) OVER {_ALIKE} AS spread
+SELECT station_id, time_interval, available_bikes, usual_bikes,
+    median(abs(available_bikes - usual_bikes)) OVER {_ALIKE} AS spread
 FROM (
     SELECT *, median(available_bikes::DOUBLE) OVER {_ALIKE} AS usual_bikes FROM availability WHERE {HAS_BIKE_COUNT}
     QUALIFY count(*) OVER {_ALIKE} >= 8

@@ -20,7 +20,8 @@ GROUP BY ALL
 
 FEED_FIELDS = f"""
 SELECT field,
-    CASE json_type(e, '$."' || field || '"') WHEN 'VARCHAR' THEN 'string' WHEN 'BOOLEAN' THEN 'boolean' WHEN 'NULL' THEN 'null'
+    CASE json_type(e, '$."' || field || '"') WHEN 'VARCHAR' THEN 'string' WHEN 'BOOLEAN' THEN 'boolean' WHEN 'NULL'
+        THEN 'null'
         WHEN 'ARRAY' THEN 'array' WHEN 'OBJECT' THEN 'object' ELSE 'number' END AS json_type,
     count(*) AS entries, count(DISTINCT poll_id) AS polls,
     min(fetched_at) AS first_fetched_at, max(fetched_at) AS last_fetched_at,
@@ -52,8 +53,12 @@ GROUP BY s.id, s.postal_code, p.zip
 
 ZIP_COVERAGE = """
 SELECT zip, stations, sample_station_id, count(timestamp) AS weather_hours,
-    count(*) FILTER (status = 'observed') AS observed_hours, max(timestamp) FILTER (status = 'observed') AS last_observed
-FROM (SELECT zip, count(DISTINCT station_id) AS stations, min(station_id) AS sample_station_id FROM station_locations GROUP BY zip)
+    count(*) FILTER (status = 'observed') AS observed_hours,
+        max(timestamp) FILTER (status = 'observed') AS last_observed
+FROM (
+    SELECT zip, count(DISTINCT station_id) AS stations, min(station_id) AS sample_station_id
+    FROM station_locations GROUP BY zip
+)
 LEFT JOIN weather USING (zip)
 GROUP BY ALL
 """
@@ -74,7 +79,8 @@ HAVING name_differs + position_differs + place_differs + weather_differs > 0
 """
 
 LATENESS = """
-SELECT date_trunc('hour', created_at) AS hour_start, count(*) AS readings, count(*) FILTER (late > 900) AS over_15_minutes,
+SELECT date_trunc('hour', created_at) AS hour_start, count(*) AS readings,
+    count(*) FILTER (late > 900) AS over_15_minutes,
     count(*) FILTER (late > 7200) AS over_2_hours, max(late) AS max_late_seconds
 FROM (SELECT created_at, date_sub('second', created_at, max(created_at) OVER (ORDER BY id)) AS late FROM docks)
 GROUP BY ALL

@@ -67,7 +67,9 @@ def scan_table(spark: SparkSession, folder: str) -> DataFrame:
 
 def decode_payload(spark: SparkSession, folder: str) -> DataFrame:
     """Each poll with the reason why its body isn't JSON, or null if it is."""
-    return payloads(spark, folder, SNAPSHOTS).selectExpr("poll_id", f"{documents.decode_payload('body')}.fault AS fault")
+    return payloads(spark, folder, SNAPSHOTS).selectExpr(
+        "poll_id", f"{documents.decode_payload('body')}.fault AS fault"
+    )
 
 
 def encode_payload(spark: SparkSession, folder: str) -> DataFrame:
@@ -260,7 +262,9 @@ def filter_keyed(spark: SparkSession, folder: str) -> DataFrame:
     return availability.filter_keyed(table(spark, folder, DOCKS))
 
 
-def filter_hour_slice(spark: SparkSession, folder: str, as_of: datetime = EXPORTED_AT, hours_back: int = 1) -> DataFrame:
+def filter_hour_slice(
+    spark: SparkSession, folder: str, as_of: datetime = EXPORTED_AT, hours_back: int = 1
+) -> DataFrame:
     """The readings that one hourly run takes."""
     return availability.filter_hour_slice(table(spark, folder, DOCKS), as_of, hours_back)
 

@@ -119,7 +119,9 @@ FROM answers LEFT JOIN components USING (response_id) GROUP BY response_id
 
 FIRST_NAMES = f"""
 WITH {ANSWERS},
-firsts (response_id, {_TAGS}) AS (SELECT response_id, zips[1], hoods[1], boroughs[1], counties[1], states[1] FROM answers)
+firsts (response_id, {_TAGS}) AS (
+    SELECT response_id, zips[1], hoods[1], boroughs[1], counties[1], states[1] FROM answers
+)
 SELECT * FROM firsts
 """
 

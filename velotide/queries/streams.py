@@ -5,7 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from velotide.plans.availability import READING_ORDER
-from velotide.schemas import AVAILABILITY, DOCKS, FORECASTS, SNAPSHOTS, STATION_LOCATIONS, STATIONS, WEATHER, WEATHER_COPIES
+from velotide.schemas import (
+    AVAILABILITY,
+    DOCKS,
+    FORECASTS,
+    SNAPSHOTS,
+    STATION_LOCATIONS,
+    STATIONS,
+    WEATHER,
+    WEATHER_COPIES,
+)
 from velotide.sources.export import Export
 from velotide.streaming import availability, loads, monitors
 
@@ -64,7 +73,14 @@ def stream_feed_to_availability(spark: SparkSession, folder: str) -> DataFrame:
     warehouse = export.draft(STATION_LOCATIONS, WEATHER)
     availability.stream_feed_to_availability(export.replay(SNAPSHOTS), warehouse).awaitTermination()
     return warehouse.read(AVAILABILITY).select(
-        *AVAILABILITY.key, "station_status", "available_bikes", "available_docks", "zip", "borough", "hood", *WEATHER_COPIES
+        *AVAILABILITY.key,
+        "station_status",
+        "available_bikes",
+        "available_docks",
+        "zip",
+        "borough",
+        "hood",
+        *WEATHER_COPIES,
     )
 
 

@@ -62,7 +62,8 @@ AVAILABILITY_FROM_POLLS = f"""
 WITH {ENTRIES}, {PLACES}, {SKY},
 readings AS (SELECT *, {local("fetched_at")} AS created_at FROM entries WHERE name IS NOT NULL),
 {intervals_of("readings", "created_at DESC, fetched_at DESC, poll_id DESC, pos DESC")}
-SELECT station_id, time_interval, station_status, available_bikes, available_docks, zip, borough, hood, {WEATHER_COLUMNS}
+SELECT station_id, time_interval, station_status, available_bikes, available_docks, zip, borough, hood,
+    {WEATHER_COLUMNS}
 FROM intervals LEFT JOIN places USING (station_id) LEFT JOIN sky USING (zip, hour_start)
 """
 
@@ -86,18 +87,26 @@ GROUP BY ALL
 
 CLOSED_SESSIONS = f"""
 WITH paused AS (
-    SELECT *, created_at > lag(created_at) OVER (PARTITION BY station_id ORDER BY created_at, id) + INTERVAL 30 MINUTES AS resumes
+    SELECT *,
+        created_at > lag(created_at) OVER (PARTITION BY station_id ORDER BY created_at, id) + INTERVAL 30 MINUTES
+            AS resumes
     FROM docks
 ),
-numbered AS (SELECT *, count(*) FILTER (resumes) OVER (PARTITION BY station_id ORDER BY created_at, id) AS stretch FROM paused)
+numbered AS (
+    SELECT *, count(*) FILTER (resumes) OVER (PARTITION BY station_id ORDER BY created_at, id) AS stretch FROM paused
+)
 SELECT station_id, min(created_at) AS session_start, max(created_at) AS last_seen, count(*) AS readings
 FROM numbered GROUP BY station_id, stretch
 HAVING last_seen + INTERVAL 30 MINUTES <= {_WATERMARK}
 """
 
 SHORTAGE_ALERTS = f"""
-WITH counted AS (SELECT *, available_bikes = 0 AND {IN_SERVICE} AS is_empty FROM docks WHERE available_bikes IS NOT NULL),
-numbered AS (SELECT *, count(*) FILTER (NOT is_empty) OVER (PARTITION BY station_id ORDER BY created_at, id) AS run FROM counted),
+WITH counted AS (
+    SELECT *, available_bikes = 0 AND {IN_SERVICE} AS is_empty FROM docks WHERE available_bikes IS NOT NULL
+),
+numbered AS (
+    SELECT *, count(*) FILTER (NOT is_empty) OVER (PARTITION BY station_id ORDER BY created_at, id) AS run FROM counted
+),
 runs AS (SELECT *, min(created_at) OVER (PARTITION BY station_id, run) AS empty_since FROM numbered WHERE is_empty)
 SELECT id AS reading_id, station_id, empty_since, created_at AS alerted_at
 FROM runs WHERE created_at >= empty_since + INTERVAL 30 MINUTES

@@ -19,7 +19,9 @@ missing AS (
     SELECT *, unnest(range(timestamp + INTERVAL 1 HOUR, gap_end, INTERVAL 1 HOUR)) AS moment
     FROM gaps WHERE gap_end <= timestamp + INTERVAL 4 HOURS
 ),
-weighted AS (SELECT *, date_sub('second', timestamp, moment) / date_sub('second', timestamp, gap_end) AS weight FROM missing)
+weighted AS (
+    SELECT *, date_sub('second', timestamp, moment) / date_sub('second', timestamp, gap_end) AS weight FROM missing
+)
 SELECT a.zip, moment AS timestamp,
     {each("(1 - weight) * a.# + weight * b.# AS #", "temperature, humidity, wind_speed, precip_intensity")},
     a.status = 'observed' AND b.status = 'observed' AS both_observed
@@ -27,7 +29,8 @@ FROM weighted a JOIN weather b ON b.zip = a.zip AND b.timestamp = a.gap_end
 """
 
 SUPPLY_BY_WEATHER = f"""
-SELECT borough, (floor(temperature / 10) * 10)::INTEGER AS temperature_band, precip_intensity > 0 AS is_wet, {SUPPLY_MEASURES}
+SELECT borough, (floor(temperature / 10) * 10)::INTEGER AS temperature_band, precip_intensity > 0 AS is_wet,
+    {SUPPLY_MEASURES}
 FROM availability
 WHERE {HAS_BIKE_COUNT} AND weather_status = 'observed' AND temperature IS NOT NULL AND precip_intensity IS NOT NULL
 GROUP BY ALL
@@ -37,14 +40,16 @@ RAIN_EFFECT = f"""
 WITH {PLACES}, {SKY},
 changes AS (
     SELECT station_id, date_trunc('hour', created_at) AS hour_start,
-        available_bikes - lag(available_bikes) OVER (PARTITION BY station_id, hour_start ORDER BY created_at, id) AS change
+        available_bikes - lag(available_bikes) OVER (PARTITION BY station_id, hour_start ORDER BY created_at, id)
+            AS change
     FROM docks WHERE {HAS_BIKE_COUNT}
 ),
 hours AS (SELECT station_id, hour_start, sum(abs(change)) AS turnover FROM changes GROUP BY ALL HAVING count(*) >= 2),
 cells AS (
     SELECT zip, station_id, hour(hour_start), avg(turnover) FILTER (precip_intensity > 0) AS wet,
         avg(turnover) FILTER (precip_intensity <= 0) AS dry
-    FROM hours JOIN places USING (station_id) JOIN sky USING (zip, hour_start) WHERE weather_status = 'observed' GROUP BY ALL
+    FROM hours JOIN places USING (station_id) JOIN sky USING (zip, hour_start)
+    WHERE weather_status = 'observed' GROUP BY ALL
 )
 SELECT zip, count(*) AS cells, avg(wet) AS wet_turnover, avg(dry) AS dry_turnover,
     wet_turnover / nullif(dry_turnover, 0) AS wet_to_dry

@@ -1,6 +1,6 @@
 """Stations in relation to their neighbours. Distances are great-circle metres, rounded.
 
-Where availability is joined with itself, a sort-merge join is asked for: a few of its columns
+Where availability is joined, a sort-merge join is asked for: a few of its columns on their own
 compress so well that Spark would otherwise try to broadcast them.
 """
 
@@ -13,7 +13,8 @@ from itertools import count, takewhile
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from velotide.functions.geo import has_position, point
+from velotide.functions.geo import has_position
+from velotide.functions.sphere import grid_position, point
 from velotide.functions.status import has_bike_count, has_both_counts, in_service
 from velotide.operators.components import connected_components
 from velotide.operators.proximity import MAX_CELL_TARGETS, crowded_cells, nearest_within, pairs_within
@@ -29,7 +30,7 @@ LONG_WALK_M = 1_000
 
 def positioned(stations: DataFrame, *columns: str) -> DataFrame:
     """The `station_id`, `point` and further `columns` of the stations whose position is known."""
-    return stations.where(has_position()).select(F.col("id").alias("station_id"), point().alias("point"), *columns)
+    return stations.where(has_position()).selectExpr("id AS station_id", f"{point()} AS point", *columns)
 
 
 def as_targets(stations: DataFrame, *expressions: str) -> DataFrame:
@@ -39,12 +40,11 @@ def as_targets(stations: DataFrame, *expressions: str) -> DataFrame:
 
 def nearest_bike_when_empty(availability: DataFrame, radius_m: int = LONG_WALK_M) -> DataFrame:
     """For each interval in which a working station was empty, the nearest one that had a bike, if any did."""
-    key = list(AVAILABILITY.key)
-    rows = availability.where(in_service() & has_position()).withColumn("point", point())
-    empty = rows.where("available_bikes = 0").select(*key, "point")
-    stocked = as_targets(rows.where("available_bikes > 0"), "time_interval", "available_bikes").hint("merge")
-    return empty.join(nearest_within(empty, stocked, radius_m, on=["time_interval"]), key, "left").selectExpr(
-        *key, "target_id AS nearest_station_id", "distance_m", "available_bikes AS nearest_bikes"
+    rows = availability.where(in_service() & has_position()).selectExpr("*", f"{point()} AS point")
+    empty = rows.where("available_bikes = 0").select(*AVAILABILITY.key, "point")
+    stocked = as_targets(rows.where("available_bikes > 0"), "time_interval", "available_bikes")
+    return nearest_within(empty, stocked.hint("merge"), radius_m, on=["time_interval"]).selectExpr(
+        *AVAILABILITY.key, "target_id AS nearest_station_id", "distance_m", "available_bikes AS nearest_bikes"
     )
 
 
@@ -57,13 +57,13 @@ def neighbour_correlation(
     series = availability.where(has_bike_count()).select("station_id", "time_interval", "available_bikes")
     return (
         pairs.selectExpr("station_id AS station_a", "target_id AS station_b", "distance_m")
-        .join(series.toDF("station_a", "time_interval", "a"), "station_a")
+        .join(series.toDF("station_a", "time_interval", "a").hint("merge"), "station_a")
         .join(series.toDF("station_b", "time_interval", "b").hint("merge"), ["station_b", "time_interval"])
         .groupBy("station_a", "station_b", "distance_m")
         .agg(
             F.expr("count(*) AS intervals"),
             F.expr("count_if(a = 0 AND b = 0) AS both_empty"),
-            F.expr("IF(min(a) < max(a) AND min(b) < max(b), try_divide(covar_pop(a, b), sqrt(var_pop(a) * var_pop(b))), NULL) AS correlation"),
+            F.expr("try_divide(covar_pop(a, b), sqrt(var_pop(a) * var_pop(b))) AS correlation"),
         )
         .where(F.col("intervals") >= min_intervals)
     )
@@ -73,8 +73,7 @@ def walkable_station_groups(stations: DataFrame, radius_m: int = SHORT_WALK_M) -
     """Each station with the group that chains of short walks link it to, named after its lowest id."""
     # All stations in a cube whose diagonal is one walk are linked, so cubes stand in for them, and
     # one link per station and neighbouring cube is enough.
-    edge = radius_m / math.sqrt(3)
-    cube = F.expr(f"concat_ws(' ', {', '.join(f'string(floor(point.{axis} / {edge}D))' for axis in 'xyz')})")
+    cube = F.expr(f"string(array({grid_position('point', radius_m / math.sqrt(3))}))")
     points = positioned(stations, "total_docks").withColumn("vertex", cube)
     spots = points.selectExpr("point", "vertex AS a").distinct()
     links = nearest_within(spots, as_targets(points, "vertex AS b"), radius_m, per=["b"])
@@ -96,12 +95,13 @@ def spread_zips_to_unlocated(stations: DataFrame, locations: DataFrame, radius_m
     offered as donors: any earlier one within reach would already have passed its code on.
     """
     points = checkpoint(join_locations(positioned(stations), locations).select("station_id", "point", "zip"))
-    waiting, donors = points.where("zip IS NULL").drop("zip"), points.where("zip IS NOT NULL")
+    waiting, donors = points.where("zip IS NULL"), points.where("zip IS NOT NULL")
     settled = []
     for number in count(1):
-        offers = nearest_within(waiting, as_targets(donors, "zip"), radius_m).withColumn("round_number", F.lit(number))
-        state = checkpoint(waiting.join(offers, "station_id", "left"))
-        waiting, donors = state.where("zip IS NULL").select("station_id", "point"), state.where("zip IS NOT NULL")
+        seekers = waiting.selectExpr("station_id", "point", "point AS home")
+        offers = nearest_within(seekers, as_targets(donors, "zip"), radius_m).withColumnRenamed("home", "point")
+        state = checkpoint(offers.selectExpr("*", f"IF(zip IS NULL, NULL, {number}) AS round_number"))
+        waiting, donors = state.where("zip IS NULL"), state.where("zip IS NOT NULL")
         stations_left, coded = state.agg(F.count("*"), F.count("zip")).first()
         if coded in (0, stations_left):
             result = reduce(DataFrame.unionByName, [*settled, state])
@@ -122,7 +122,7 @@ def rebalancing_plan(
     balances = checkpoint(current.join(positioned(stations), "station_id"))
 
     rings = [partial(_moves_within, radius_m=radius_m)]
-    if not crowded_cells(as_targets(balances), radius_m, [], max_cell_stations).isEmpty():
+    if crowded_cells(as_targets(balances), radius_m, [], max_cell_stations) is not None:
         inner = takewhile(lambda metres: metres < radius_m, (4**step - 1 for step in count()))
         rings = [_moves_on_the_spot, *(partial(_moves_within, radius_m=metres) for metres in inner), *rings]
     moves = [rings[0](balances)]
@@ -138,7 +138,9 @@ def _moves_within(balances: DataFrame, radius_m: int) -> DataFrame:
     short = as_targets(balances.where("excess < 0"), "-excess AS demand")
     routes = pairs_within(balances.where("excess > 0"), short, radius_m)
     return greedy_transfers(
-        routes.selectExpr("station_id AS source", "target_id AS sink", "distance_m AS cost", "excess AS supply", "demand")
+        routes.selectExpr(
+            "station_id AS source", "target_id AS sink", "distance_m AS cost", "excess AS supply", "demand"
+        )
     )
 
 
@@ -146,7 +148,9 @@ def _moves_on_the_spot(balances: DataFrame) -> DataFrame:
     """The moves between stations that share a position, unless another position also rounds to 0 m away."""
     spots = balances.select("point").distinct()
     blurred = pairs_within(spots, spots.toDF("target_point"), 0).where("point <> target_point")
-    apart = balances.join(blurred.select("point").distinct(), "point", "left_anti").withColumnRenamed("station_id", "id")
+    apart = balances.join(
+        blurred.select("point").distinct(), "point", "left_anti"
+    ).withColumnRenamed("station_id", "id")
     return checkpoint(queued_transfers(apart, "point").withColumn("cost", F.lit(0)))
 
 

@@ -39,7 +39,9 @@ def rollup_reading_accounting(docks: DataFrame, stations: DataFrame) -> DataFram
         docks.withColumn("time_interval", time_bucket("created_at"))
         .groupBy(*GROUP_KEY, F.expr("created_at = time_interval AND minute(created_at) = 0 AS on_the_hour"))
         .agg(F.count("*").alias("readings"), F.max(F.struct(*READING_ORDER)).alias("latest"))
-        .withColumn("closing_status", F.nth_value("station_status", 1).over(closing.rowsBetween(Window.unboundedPreceding, 0)))
+        .withColumn(
+            "closing_status", F.nth_value("station_status", 1).over(closing.rowsBetween(Window.unboundedPreceding, 0))
+        )
         .join(stations.selectExpr("id AS station_id", "name IS NOT NULL AS named"), "station_id", "left")
         .groupBy(F.to_date("time_interval").alias("dt"), fate.alias("fate"))
         .agg(F.sum("readings").alias("readings"), F.count_distinct("station_id").alias("stations"))
@@ -89,7 +91,9 @@ def zip_weather_coverage(locations: DataFrame, weather: DataFrame) -> DataFrame:
     return distinct_zips(locations).join(hours, "zip", "left").fillna(0, ["weather_hours", "observed_hours"])
 
 
-def availability_drift_audit(availability: DataFrame, stations: DataFrame, locations: DataFrame, weather: DataFrame) -> DataFrame:
+def availability_drift_audit(
+    availability: DataFrame, stations: DataFrame, locations: DataFrame, weather: DataFrame
+) -> DataFrame:
     """The stations and dates whose rows no longer agree with the current station, place or weather."""
 
     def differing(current: str, *names: str) -> Column:
@@ -174,6 +178,8 @@ def heavy_reporting_stations(docks: DataFrame, percent: int = 5) -> DataFrame:
 
     Counts combine before the shuffle, so exact counts cost no more than a sketch would.
     """
-    counts = docks.groupBy(F.to_date("created_at").alias("dt"), "station_id").agg(F.count("*").alias("estimated_readings"))
+    counts = docks.groupBy(F.to_date("created_at").alias("dt"), "station_id").agg(
+        F.count("*").alias("estimated_readings")
+    )
     totals = counts.groupBy("dt").agg(F.sum("estimated_readings").alias("day_readings"))
     return counts.join(totals, "dt").where(F.col("estimated_readings") * 100 >= F.col("day_readings") * percent)

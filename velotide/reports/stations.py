@@ -52,14 +52,18 @@ def station_history(polls: DataFrame) -> DataFrame:
     )
 
 
-def feed_membership_changes(polls: DataFrame, stations: DataFrame, gone_after_seconds: int = 2 * HOUR_SECONDS) -> DataFrame:
+def feed_membership_changes(
+    polls: DataFrame, stations: DataFrame, gone_after_seconds: int = 2 * HOUR_SECONDS
+) -> DataFrame:
     """The stations that the polls have 'added', never list ('absent'), or stopped listing ('left')."""
     listed = (
         valid_entries(polls)
         .select("poll_id", "fetched_at", "station_id")
         .distinct()
         .groupBy("station_id")
-        .agg(F.min("fetched_at").alias("first_seen"), F.max("fetched_at").alias("last_seen"), F.count("*").alias("polls"))
+        .agg(
+            F.min("fetched_at").alias("first_seen"), F.max("fetched_at").alias("last_seen"), F.count("*").alias("polls")
+        )
         .transform(checkpoint)
     )
     change = (
@@ -102,7 +106,11 @@ def unusable_docks(docks: DataFrame, stations: DataFrame) -> DataFrame:
     """Per station and date, the docks that its stated size has and that held no bike and weren't free."""
     seen = (
         docks.where(has_both_counts())
-        .groupBy("station_id", F.to_date("created_at").alias("dt"), F.expr("bigint(available_bikes) + available_docks AS usable"))
+        .groupBy(
+            "station_id",
+            F.to_date("created_at").alias("dt"),
+            F.expr("bigint(available_bikes) + available_docks AS usable"),
+        )
         .count()
     )
     unusable = F.expr("greatest(total_docks - usable, 0)")

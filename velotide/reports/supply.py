@@ -31,7 +31,9 @@ def shortage_spells(availability: DataFrame) -> DataFrame:
     step = minutes(INTERVAL_MINUTES)
     kinds = "explode(array(IF(available_bikes = 0, 'empty', NULL), IF(available_docks = 0, 'full', NULL))) AS kind"
     # Along an unbroken chain the time and the row number advance together, so their difference names it.
-    chain = F.col("time_interval") - step * F.row_number().over(Window.partitionBy("station_id", "kind").orderBy("time_interval"))
+    chain = F.col("time_interval") - step * F.row_number().over(
+        Window.partitionBy("station_id", "kind").orderBy("time_interval")
+    )
     return (
         availability.where(in_service() & F.expr("available_bikes = 0 OR available_docks = 0"))
         .selectExpr("station_id", "time_interval", kinds)
@@ -100,7 +102,11 @@ def emptiest_stations(availability: DataFrame, top: int = 5, min_intervals: int
     return (
         availability.where(F.isnotnull("borough") & rush & has_bike_count())
         .groupBy("borough", "station_id", "station_name")
-        .agg(F.expr("count(*) AS seen"), F.expr("count_if(available_bikes = 0) AS empty"), F.expr("max(time_interval) AS last"))
+        .agg(
+            F.expr("count(*) AS seen"),
+            F.expr("count_if(available_bikes = 0) AS empty"),
+            F.expr("max(time_interval) AS last"),
+        )
         .groupBy("borough", "station_id")
         .agg(
             F.max_by("station_name", "last").alias("station_name"),
@@ -115,7 +121,9 @@ def emptiest_stations(availability: DataFrame, top: int = 5, min_intervals: int
     )
 
 
-def availability_anomalies(availability: DataFrame, min_rows: int = 8, min_bikes: float = 5.0, spreads: float = 4.0) -> DataFrame:
+def availability_anomalies(
+    availability: DataFrame, min_rows: int = 8, min_bikes: float = 5.0, spreads: float = 4.0
+) -> DataFrame:
     """The intervals whose bikes are far from the station's median for that hour and type of day.
 
     Far means by more than `min_bikes` and by more than `spreads` median absolute deviations.
@@ -137,4 +145,6 @@ def fill_short_gaps(availability: DataFrame, max_gap_minutes: int = 120) -> Data
     """The rows that fill short holes in each station's series, copied from the row before the hole."""
     values = ["station_status", "available_bikes", "available_docks"]
     added = steps_in_gaps(availability, "station_id", "time_interval", values, INTERVAL_MINUTES, max_gap_minutes)
-    return added.selectExpr("station_id", "time_interval", "before.time_interval AS source_interval", *(f"before.{name}" for name in values))
+    return added.selectExpr(
+        "station_id", "time_interval", "before.time_interval AS source_interval", *(f"before.{name}" for name in values)
+    )

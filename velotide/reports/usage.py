@@ -16,7 +16,7 @@ MAX_STEP_MINUTES = 20
 TRUCK_BIKES = 8
 
 QUANTILE_PERCENTS = (10, 50, 90)
-# 2^14 registers give a distinct count a standard error of about 0.8%.
+# A sketch keeps the 2^14 lowest hashes: exact up to that many stations, and about 0.8% off beyond.
 _SKETCH_BITS = 14
 
 
@@ -58,7 +58,9 @@ def bike_quantiles(docks: DataFrame, locations: DataFrame) -> DataFrame:
 
     Bike counts take few distinct values, so a histogram is as small as a sketch, and exact.
     """
-    by_station = docks.where(has_bike_count()).groupBy("station_id", F.hour("created_at").alias("hour_of_day"), "available_bikes").count()
+    by_station = docks.where(has_bike_count()).groupBy(
+        "station_id", F.hour("created_at").alias("hour_of_day"), "available_bikes"
+    ).count()
     group = ["zip", "hour_of_day"]
     ascending = Window.partitionBy(group).orderBy("available_bikes")
     whole = ascending.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
@@ -68,20 +70,27 @@ def bike_quantiles(docks: DataFrame, locations: DataFrame) -> DataFrame:
         .agg(F.sum("count").alias("count"))
         .withColumns({"up_to": F.sum("count").over(ascending), "readings": F.sum("count").over(whole)})
         .groupBy(*group, "readings")
-        .agg(*(F.expr(f"min(IF(100 * up_to >= {p} * readings, available_bikes, NULL)) AS p{p}") for p in QUANTILE_PERCENTS))
+        .agg(
+            *(
+                F.expr(f"min(IF(100 * up_to >= {p} * readings, available_bikes, NULL)) AS p{p}")
+                for p in QUANTILE_PERCENTS
+            )
+        )
     )
 
 
 def hourly_station_sketches(docks: DataFrame) -> DataFrame:
-    """Per hour, the readings and HyperLogLog sketches of the stations that reported and that ran empty."""
+    """Per hour, the readings and theta sketches of the stations that reported and that ran empty."""
     return (
         docks.groupBy(hour_floor("created_at").alias("hour_start"), "station_id")
-        .agg(F.count("*").alias("readings"), F.bool_or(in_service() & (F.col("available_bikes") == 0)).alias("ran_empty"))
+        .agg(
+            F.count("*").alias("readings"), F.bool_or(in_service() & (F.col("available_bikes") == 0)).alias("ran_empty")
+        )
         .groupBy("hour_start")
         .agg(
             F.sum("readings").alias("readings"),
-            F.hll_sketch_agg("station_id", _SKETCH_BITS).alias("reporting"),
-            F.hll_sketch_agg(F.expr("IF(ran_empty, station_id, NULL)"), _SKETCH_BITS).alias("empty"),
+            F.theta_sketch_agg("station_id", _SKETCH_BITS).alias("reporting"),
+            F.theta_sketch_agg(F.expr("IF(ran_empty, station_id, NULL)"), _SKETCH_BITS).alias("empty"),
         )
     )
 
@@ -94,7 +103,7 @@ def count_sketched_stations(sketches: DataFrame) -> DataFrame:
         .groupBy("grain", "period_start")
         .agg(
             F.sum("readings").alias("readings"),
-            F.hll_sketch_estimate(F.hll_union_agg("reporting")).alias("reporting_stations"),
-            F.hll_sketch_estimate(F.hll_union_agg("empty")).alias("empty_stations"),
+            F.theta_sketch_estimate(F.theta_union_agg("reporting", _SKETCH_BITS)).alias("reporting_stations"),
+            F.theta_sketch_estimate(F.theta_union_agg("empty", _SKETCH_BITS)).alias("empty_stations"),
         )
     )

@@ -52,15 +52,23 @@ def availability_by_weather(availability: DataFrame) -> DataFrame:
     return (
         availability.where((F.col("weather_status") == OBSERVED) & has_bike_count())
         .where("temperature IS NOT NULL AND precip_intensity IS NOT NULL")
-        .groupBy("borough", F.expr("int(floor(double(temperature) / 10) * 10) AS temperature_band"), F.expr("precip_intensity > 0 AS is_wet"))
+        .groupBy(
+            "borough",
+            F.expr("int(floor(double(temperature) / 10) * 10) AS temperature_band"),
+            F.expr("precip_intensity > 0 AS is_wet"),
+        )
         .agg(*supply_measures())
     )
 
 
 def rain_effect_on_turnover(docks: DataFrame, locations: DataFrame, weather: DataFrame) -> DataFrame:
     """Per postal code, bike movement in wet and in dry hours, comparing each station and hour of day with itself."""
-    hours = bike_steps(docks, within_minutes=None).groupBy("station_id", "hour_start").agg(F.expr("sum(abs(change)) AS turnover"))
-    observed = weather.where(F.col("status") == OBSERVED).selectExpr("zip", "timestamp AS hour_start", "precip_intensity > 0 AS is_wet")
+    hours = bike_steps(docks, within_minutes=None).groupBy("station_id", "hour_start").agg(
+        F.expr("sum(abs(change)) AS turnover")
+    )
+    observed = weather.where(F.col("status") == OBSERVED).selectExpr(
+        "zip", "timestamp AS hour_start", "precip_intensity > 0 AS is_wet"
+    )
     return (
         join_locations(hours, locations)
         .join(observed, ["zip", "hour_start"])
@@ -77,7 +85,9 @@ def reported_hours(responses: DataFrame) -> DataFrame:
     """What each response says about each instant, and whether that `is_observation`. Parsed once and checkpointed."""
     hours = latest_per_key(valid_hours(responses), ["response_id", "epoch"], ["pos"])
     is_observation = f"epoch < fetched_at - {HOUR_SECONDS} AS is_observation"
-    return checkpoint(hours.selectExpr(*HOUR_KEY, *FETCH_ORDER, "temperature", "precip_intensity > 0 AS is_wet", is_observation))
+    return checkpoint(
+        hours.selectExpr(*HOUR_KEY, *FETCH_ORDER, "temperature", "precip_intensity > 0 AS is_wet", is_observation)
+    )
 
 
 def forecast_errors(hours: DataFrame) -> DataFrame:

@@ -18,10 +18,10 @@ from datetime import date, datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from velotide.functions.clock import LOCAL_ZONE, wall_clock
+from velotide.files import Files
+from velotide.functions.clock import LOCAL_ZONE, start_of_hour, wall_clock
 from velotide.operators.merge import IS_NEW, upsert_changes
 from velotide.schemas import TableSpec, ddl
-from velotide.files import Files
 
 # A staged write has up to three folders: rows to add, new contents of some dates, or a whole table.
 _ADDED, _REVISED, _WHOLE = f"{IS_NEW}=true", f"{IS_NEW}=false", "whole"
@@ -54,10 +54,7 @@ def in_spans(dates: Iterable[date]) -> list[Span]:
 def hours_of(rows: DataFrame, time: str) -> Span | None:
     """The start and end of the whole hours that cover the `time` of `rows`, or None without rows."""
     first, last = rows.agg(F.min(time), F.max(time)).first()
-    if first is None:
-        return None
-    on_the_hour = {"minute": 0, "second": 0, "microsecond": 0}
-    return first.replace(**on_the_hour), last.replace(**on_the_hour) + timedelta(hours=1)
+    return None if first is None else (start_of_hour(first), start_of_hour(last) + timedelta(hours=1))
 
 
 class Table:

@@ -14,9 +14,26 @@ from pyspark.sql.streaming import StreamingQuery
 from velotide.functions.clock import local_now
 from velotide.jobs.loads import store_polls
 from velotide.jobs.rollups import describe, roll_up, upsert_availability
-from velotide.plans.availability import closing_groups, combine_groups, rollup_intervals
+from velotide.operators.lookups import lookup_join
+from velotide.plans.availability import (
+    closing_groups,
+    combine_groups,
+    join_locations,
+    join_weather_hour,
+    rollup_intervals,
+    station_identities,
+)
 from velotide.plans.snapshots import ENTRY_ORDER
-from velotide.schemas import AVAILABILITY, DOCKS, SNAPSHOTS, WEATHER_COPIES, TableSpec
+from velotide.schemas import (
+    AVAILABILITY,
+    DOCKS,
+    SNAPSHOTS,
+    STATION_LOCATIONS,
+    STATIONS,
+    WEATHER,
+    WEATHER_COPIES,
+    TableSpec,
+)
 from velotide.session import checkpoint
 from velotide.sources.landing import Landing
 from velotide.sources.warehouse import Span, Warehouse, hours_of
@@ -65,12 +82,17 @@ def stream_enrich_readings(readings: DataFrame, warehouse: Warehouse, every: str
     """Append each reading of a known station to `enriched_readings`, with the lookups as they stand at that batch."""
 
     def enrich(batch: DataFrame) -> None:
-        if span := hours_of(batch, "created_at"):
-            table = warehouse.table(ENRICHED_READINGS)
-            # Ids rise with arrival, so Parquet statistics skip nearly all that earlier batches wrote.
-            written = table.between(*span).where(F.col("id").between(*batch.agg(F.min("id"), F.max("id")).first()))
-            fresh = batch if written.isEmpty() else batch.join(written, "id", "left_anti")
-            table.append(describe(fresh, warehouse, span, "created_at"), rebalance=False)
+        span = hours_of(batch, "created_at")
+        if span is None:
+            return
+        table = warehouse.table(ENRICHED_READINGS)
+        # Ids rise with arrival, so Parquet statistics skip nearly all that earlier batches wrote.
+        written = table.between(*span).where(F.col("id").between(*batch.agg(F.min("id"), F.max("id")).first()))
+        fresh = batch if written.isEmpty() else batch.join(written, "id", "left_anti")
+
+        stations = join_locations(station_identities(warehouse.read(STATIONS)), warehouse.read(STATION_LOCATIONS))
+        placed = lookup_join(fresh, stations, "station_id", spread_by="id")
+        table.append(join_weather_hour(placed, warehouse.read(WEATHER, *span), "created_at"), rebalance=False)
 
     return for_each_batch(readings, enrich, warehouse, "enriched_readings", every)
 

@@ -8,6 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from velotide.functions.clock import INTERVAL_MINUTES, from_event_time, minutes, to_event_time
 from velotide.functions.status import in_service
+from velotide.operators.lookups import lookup_join
 from velotide.operators.merge import latest_per_key
 from velotide.plans.availability import extremes
 from velotide.plans.locations import station_places
@@ -43,7 +44,13 @@ SILENT_STATIONS = TableSpec(
 
 ZIP_SHORTAGE = TableSpec(
     "zip_shortage",
-    {"zip": "string", "window_start": "timestamp_ntz", "readings": "bigint", "empty_readings": "bigint", "empty_share": "double"},
+    {
+        "zip": "string",
+        "window_start": "timestamp_ntz",
+        "readings": "bigint",
+        "empty_readings": "bigint",
+        "empty_share": "double",
+    },
     key=("zip", "window_start"),
     dated_by="window_start",
 )
@@ -83,7 +90,11 @@ def stream_silent_stations(readings: DataFrame, warehouse: Warehouse, every: str
     sessions = (
         _watermarked(readings)
         .groupBy("station_id", F.session_window("event_time", f"{SILENCE_MINUTES} minutes"))
-        .agg(F.min("created_at").alias("session_start"), F.max("created_at").alias("last_seen"), F.count("*").alias("readings"))
+        .agg(
+            F.min("created_at").alias("session_start"),
+            F.max("created_at").alias("last_seen"),
+            F.count("*").alias("readings"),
+        )
     )
     # Merging sessions before the shuffle reduces a flooding station to a few rows per task.
     with setting(readings.sparkSession, "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition", "true"):
@@ -95,13 +106,15 @@ def stream_zip_shortage(readings: DataFrame, warehouse: Warehouse, every: str |
 
     Stations are placed by the locations stored when the stream starts.
     """
-    zips = warehouse.read(STATION_LOCATIONS).transform(station_places).where("zip IS NOT NULL").select("station_id", "zip")
+    zips = station_places(warehouse.read(STATION_LOCATIONS)).where("zip IS NOT NULL").select("station_id", "zip")
+    counted = _watermarked(readings.where(in_service() & F.isnotnull("available_bikes")))
     windows = (
-        _watermarked(readings.where(in_service() & F.isnotnull("available_bikes")))
-        .join(zips, "station_id")
+        lookup_join(counted, zips, "station_id", spread_by="id")
         .groupBy("zip", F.window("event_time", "1 hour", f"{INTERVAL_MINUTES} minutes"))
         .agg(F.count("*").alias("readings"), F.count_if(F.col("available_bikes") == 0).alias("empty_readings"))
-        .withColumns({"window_start": from_event_time("window.start"), "empty_share": F.expr("empty_readings / readings")})
+        .withColumns(
+            {"window_start": from_event_time("window.start"), "empty_share": F.expr("empty_readings / readings")}
+        )
         .drop("window")
     )
 
@@ -161,7 +174,9 @@ def follow_shortages(readings: DataFrame, progress: DataFrame) -> DataFrame:
     continues = F.col("stays_empty") & F.lag("empty_since").over(in_order).isNotNull()
     run_start = F.last(F.when(~continues, F.col("empty_since")), ignorenulls=True).over(so_far)
     due = F.col("before.empty_since") + minutes(SHORTAGE_MINUTES)
-    alert = F.struct(F.col("first_id").alias("reading_id"), "before.empty_since", F.col("created_at").alias("alerted_at"))
+    alert = F.struct(
+        F.col("first_id").alias("reading_id"), "before.empty_since", F.col("created_at").alias("alerted_at")
+    )
     return (
         moments.unionByName(known, allowMissingColumns=True)
         .withColumn("superseded", F.max("known").over(whole) & ~F.max("known").over(so_far))
@@ -169,7 +184,10 @@ def follow_shortages(readings: DataFrame, progress: DataFrame) -> DataFrame:
         .withColumn("empty_since", F.when(F.isnotnull("empty_since"), run_start))
         .withColumn("before", F.lag(F.struct("created_at", "empty_since")).over(in_order))
         .withColumn("is_last", F.lead("known").over(in_order).isNull())
-        .withColumn("alert", F.when(F.col("starts_empty") & (F.col("before.created_at") < due) & (due <= F.col("created_at")), alert))
+        .withColumn(
+            "alert",
+            F.when(F.col("starts_empty") & (F.col("before.created_at") < due) & (due <= F.col("created_at")), alert),
+        )
         .where("alert IS NOT NULL OR is_last")
         .select(*SHORTAGE_PROGRESS.columns, "alert")
     )

@@ -38,9 +38,16 @@ def for_each_batch(
 
 
 def for_each_landing(
-    landing: Landing, feed: Feed, handle: Callable[[DataFrame], None], warehouse: Warehouse, name: str, every: str | None
+    landing: Landing,
+    feed: Feed,
+    handle: Callable[[DataFrame], None],
+    warehouse: Warehouse,
+    name: str,
+    every: str | None,
 ) -> StreamingQuery:
     """Pass the distinct payloads of each batch of landed files to `handle`; see `for_each_batch`."""
     return for_each_batch(
-        landing.watch(feed), lambda batch: handle(distinct_payloads(batch, feed, warehouse.zone)), warehouse, name, every
+        landing.watch(feed), lambda batch: handle(
+            distinct_payloads(batch, feed, warehouse.zone)
+        ), warehouse, name, every
     )
