@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 from velotide.functions.clock import wall_clock
 from velotide.plans import refresh
 from velotide.schemas import AVAILABILITY, STATION_LOCATIONS, WEATHER
-from velotide.sources.warehouse import Table, Warehouse, dates_of, in_spans
+from velotide.sources.spans import dates_of, in_spans
+from velotide.sources.warehouse import Table, Warehouse
 
 # Corrects availability rows that lie in the given span, whose ends may be open; see `plans.refresh`.
 Correction = Callable[[DataFrame, tuple[datetime | None, datetime | None]], DataFrame]

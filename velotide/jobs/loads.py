@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 from contextlib import contextmanager
 from datetime import datetime
+from functools import reduce
 
 from pyspark.sql import DataFrame
 
@@ -28,7 +29,8 @@ from velotide.schemas import (
 )
 from velotide.session import checkpoint, run_together, temporary_checkpoints
 from velotide.sources.landing import Landing
-from velotide.sources.warehouse import Warehouse, hours_of
+from velotide.sources.spans import spans_of
+from velotide.sources.warehouse import Warehouse
 
 
 @contextmanager
@@ -97,8 +99,8 @@ def repair_docks(warehouse: Warehouse, start: datetime | None = None, end: datet
     """Append the readings that archived polls hold and `docks` lacks, and return them."""
     docks = warehouse.table(DOCKS)
     archive = warehouse.read(STATIONS_RAW, start, end)
-    hours = hours_of(archive, "created_at")
-    lost = checkpoint(snapshots.lost_readings(archive, docks.between(*hours) if hours else docks.read([])))
+    logged = (docks.between(*span) for span in spans_of(archive, "created_at"))
+    lost = checkpoint(snapshots.lost_readings(archive, reduce(DataFrame.unionByName, logged, docks.read([]))))
     docks.append(assign_ids(lost, docks.highest_id(), ["archive_id"], "pos"))
     return lost.drop("pos")
 

@@ -14,7 +14,8 @@ from velotide.operators.merge import IS_NEW, as_changes, upsert_changes, with_st
 from velotide.plans.availability import closing_groups, enrich, filter_hour_slice, hour_slice, rollup_intervals
 from velotide.schemas import AVAILABILITY, DOCKS, STATION_LOCATIONS, STATIONS, WEATHER
 from velotide.session import checkpoint, run_together, temporary_checkpoints
-from velotide.sources.warehouse import Span, Warehouse, in_spans
+from velotide.sources.spans import Span, in_spans
+from velotide.sources.warehouse import Warehouse
 
 # Turns readings, or summaries of them, into status groups; see `rollup_intervals`.
 Grouping = Callable[[DataFrame], DataFrame]

@@ -19,7 +19,8 @@ from velotide.schemas import DOCKS, Feed, TableSpec, ddl
 from velotide.session import run_together, scratch_folder
 from velotide.sources.landing import Landing
 from velotide.sources.readings import watch_readings
-from velotide.sources.warehouse import UNDATED, Table, Warehouse, dates_of
+from velotide.sources.spans import dates_of, within
+from velotide.sources.warehouse import UNDATED, Table, Warehouse
 
 REPLAY_BATCHES = 2
 
@@ -99,7 +100,7 @@ class _DraftTable(Table):
         return exported.unionByName(super().read(dates))
 
     def between(self, start: datetime | None, end: datetime | None) -> DataFrame:
-        return self._within(self.read(), start, end)
+        return within(self.read(), self.spec.dated_by, start, end)
 
     def dates(self) -> set[date]:
         return dates_of(self._exported, self.spec.dated_by) | super().dates()

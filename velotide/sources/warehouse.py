@@ -6,7 +6,7 @@
 Spark's own commit can stop half-way, leaving part of an append or none of an overwritten date. So a
 write is first staged in full, then marked ready, and only then published. If publishing stops, the
 next writer finishes it from the staged copy, and until then `read` takes that copy into account.
-A table has one writer at a time.
+A table has one writer at a time, and readers are not isolated from a write that is being published.
 """
 
 from __future__ import annotations
@@ -19,43 +19,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from velotide.files import Files
-from velotide.functions.clock import LOCAL_ZONE, start_of_hour, wall_clock
+from velotide.functions.clock import LOCAL_ZONE
 from velotide.operators.merge import IS_NEW, upsert_changes
 from velotide.schemas import TableSpec, ddl
+from velotide.sources.spans import dates_of, within
 
 # A staged write has up to three folders: rows to add, new contents of some dates, or a whole table.
 _ADDED, _REVISED, _WHOLE = f"{IS_NEW}=true", f"{IS_NEW}=false", "whole"
 # Its marker files: staged in full; nothing left to overwrite; finished by a later run.
 _READY, _OVERWRITTEN, _RECOVERED = "_ready", "_overwritten", "_recovered"
 
-# A start, included, and an end, excluded.
-Span = tuple[datetime, datetime]
-
 # The one "date" of a table that is stored whole.
 UNDATED = None
 
-# Jobs that cover many dates write this many at a time. That bounds a write's shuffle, its staged copy,
-# the files that each of its tasks opens, and the work that a stop can undo.
-DATES_PER_WRITE = 14
-
-
-def dates_of(rows: DataFrame, time: str) -> set[date]:
-    """The calendar dates on which the `time` of `rows` falls."""
-    return {row[0] for row in rows.select(F.to_date(time)).distinct().collect()}
-
-
-def in_spans(dates: Iterable[date]) -> list[Span]:
-    """Consecutive time spans that cover `dates`, each with at most `DATES_PER_WRITE` of them."""
-    midnights = [datetime.combine(day, datetime.min.time()) for day in sorted(dates)]
-    chunks = (midnights[start : start + DATES_PER_WRITE] for start in range(0, len(midnights), DATES_PER_WRITE))
-    return [(chunk[0], chunk[-1] + timedelta(days=1)) for chunk in chunks]
-
-
-def hours_of(rows: DataFrame, time: str) -> Span | None:
-    """The start and end of the whole hours that cover the `time` of `rows`, or None without rows."""
-    first, last = rows.agg(F.min(time), F.max(time)).first()
-    return None if first is None else (start_of_hour(first), start_of_hour(last) + timedelta(hours=1))
-
 
 class Table:
     """One stored table. Get it from `Warehouse.table`."""
@@ -75,7 +51,7 @@ class Table:
     def between(self, start: datetime | None, end: datetime | None) -> DataFrame:
         """The rows with `start <= time < end`; None leaves that side open."""
         first, last = (start or datetime.min).date(), ((end or datetime.max) - timedelta.resolution).date()
-        return self._within(self.read({day for day in self.dates() if first <= day <= last}), start, end)
+        return within(self.read({day for day in self.dates() if first <= day <= last}), self.spec.dated_by, start, end)
 
     def dates(self) -> set[date]:
         """The dates that have rows."""
@@ -150,13 +126,6 @@ class Table:
             self._publish(stage)
             self._files.write_text(f"{stage}/{_RECOVERED}")
 
-    def _within(self, rows: DataFrame, start: datetime | None, end: datetime | None) -> DataFrame:
-        if start is not None:
-            rows = rows.where(F.col(self.spec.dated_by) >= wall_clock(start))
-        if end is not None:
-            rows = rows.where(F.col(self.spec.dated_by) < wall_clock(end))
-        return rows
-
     def _with_stored_columns(self, rows: DataFrame, *extra: str) -> DataFrame:
         absent = set(self.spec.lineage) - set(rows.columns)
         typed = (

@@ -7,6 +7,8 @@ those of the intervals that it touches.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -36,7 +38,8 @@ from velotide.schemas import (
 )
 from velotide.session import checkpoint
 from velotide.sources.landing import Landing
-from velotide.sources.warehouse import Span, Warehouse, hours_of
+from velotide.sources.spans import Span, spans_of, within
+from velotide.sources.warehouse import Warehouse
 from velotide.streaming.runner import for_each_batch, for_each_landing
 
 _READING = ("id", "station_id", "created_at", "station_status", "available_bikes", "available_docks")
@@ -54,9 +57,7 @@ def stream_availability(readings: DataFrame, warehouse: Warehouse, every: str |
     """Keep `availability` up to date with a stream of readings, open intervals included."""
 
     def revise(batch: DataFrame) -> None:
-        groups = checkpoint(rollup_intervals(batch))
-        if span := hours_of(groups, "time_interval"):
-            groups = _with_earlier_batches(groups, span, warehouse, "reading_groups")
+        for span, groups in _with_earlier_batches(rollup_intervals(batch), warehouse, "reading_groups"):
             roll_up(groups, warehouse, local_now(warehouse.zone), span, grouping=_regroup)
 
     return for_each_batch(readings, revise, warehouse, "availability", every)
@@ -69,9 +70,8 @@ def stream_feed_to_availability(landing: Landing, warehouse: Warehouse, every: s
         now = local_now(warehouse.zone)
         entries = store_polls(checkpoint(polls), warehouse, now, keep_newer=True)
         named = entries.where("name IS NOT NULL").withColumnRenamed("status", "station_status")
-        groups = checkpoint(rollup_intervals(named, order=("created_at", *ENTRY_ORDER, "name")))
-        if span := hours_of(groups, "time_interval"):
-            groups = _with_earlier_batches(groups, span, warehouse, "entry_groups")
+        new_groups = rollup_intervals(named, order=("created_at", *ENTRY_ORDER, "name"))
+        for span, groups in _with_earlier_batches(new_groups, warehouse, "entry_groups"):
             rows = describe(closing_groups(_regroup(groups)), warehouse, span)
             upsert_availability(rows.withColumn("station_name", F.col("latest.name")), warehouse, now, span)
 
@@ -82,27 +82,29 @@ def stream_enrich_readings(readings: DataFrame, warehouse: Warehouse, every: str
     """Append each reading of a known station to `enriched_readings`, with the lookups as they stand at that batch."""
 
     def enrich(batch: DataFrame) -> None:
-        span = hours_of(batch, "created_at")
-        if span is None:
-            return
         table = warehouse.table(ENRICHED_READINGS)
-        # Ids rise with arrival, so Parquet statistics skip nearly all that earlier batches wrote.
-        written = table.between(*span).where(F.col("id").between(*batch.agg(F.min("id"), F.max("id")).first()))
-        fresh = batch if written.isEmpty() else batch.join(written, "id", "left_anti")
-
         stations = join_locations(station_identities(warehouse.read(STATIONS)), warehouse.read(STATION_LOCATIONS))
-        placed = lookup_join(fresh, stations, "station_id", spread_by="id")
-        table.append(join_weather_hour(placed, warehouse.read(WEATHER, *span), "created_at"), rebalance=False)
+        placed = lookup_join(batch, stations, "station_id", spread_by="id")
+        # Ids rise with arrival, so Parquet statistics skip nearly all that earlier batches wrote.
+        in_id_range = F.col("id").between(*batch.agg(F.min("id"), F.max("id")).first())
+        for span in spans_of(batch, "created_at"):
+            rows, written = within(placed, "created_at", *span), table.between(*span).where(in_id_range)
+            if not written.isEmpty():
+                rows = rows.join(written, "id", "left_anti")
+            table.append(join_weather_hour(rows, warehouse.read(WEATHER, *span), "created_at"), rebalance=False)
 
     return for_each_batch(readings, enrich, warehouse, "enriched_readings", every)
 
 
-def _with_earlier_batches(groups: DataFrame, span: Span, warehouse: Warehouse, memory: str) -> DataFrame:
-    """Add `groups` to the table `memory`, and return them with the earlier groups of the same intervals."""
+def _with_earlier_batches(groups: DataFrame, warehouse: Warehouse, memory: str) -> Iterator[tuple[Span, DataFrame]]:
+    """Span by span, add `groups` to the table `memory`, and yield them with the earlier groups of their intervals."""
     seen = warehouse.table(TableSpec(memory, dict(groups.dtypes), dated_by="time_interval"))
-    earlier = seen.between(*span).join(groups.hint("merge"), list(AVAILABILITY.key), "left_semi")
-    seen.append(groups, rebalance=False)
-    return groups.unionByName(earlier)
+    groups = checkpoint(groups)
+    for span in spans_of(groups, "time_interval"):
+        new = within(groups, "time_interval", *span)
+        earlier = seen.between(*span).join(new.hint("merge"), list(AVAILABILITY.key), "left_semi")
+        seen.append(new, rebalance=False)
+        yield span, new.unionByName(earlier)
 
 
 def _regroup(groups: DataFrame) -> DataFrame:

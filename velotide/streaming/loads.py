@@ -25,7 +25,8 @@ from velotide.plans.weather import label_hours, valid_hours
 from velotide.schemas import AVAILABILITY, FORECASTS, SNAPSHOTS, STATION_LOCATIONS, WEATHER, WEATHER_COPIES, TableSpec
 from velotide.session import checkpoint, run_together
 from velotide.sources.landing import Landing
-from velotide.sources.warehouse import Warehouse, dates_of
+from velotide.sources.spans import dates_of
+from velotide.sources.warehouse import Warehouse
 from velotide.streaming.runner import for_each_landing
 
 NEW_STATION_REQUESTS = TableSpec(
