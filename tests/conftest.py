@@ -18,6 +18,11 @@ def spark():
             "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
             "spark.sql.shuffle.partitions": "8",
             "spark.default.parallelism": "3",
+            # Checksum files double the cost of the many tiny writes.
+            "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+            "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
+            "spark.buffer.pageSize": "1m",
+            "spark.sql.ui.explainMode": "simple",
             "spark.ui.showConsoleProgress": "false",
             # A zone with clock changes, to show that no result depends on the session's.
             "spark.sql.session.timeZone": "America/Los_Angeles",

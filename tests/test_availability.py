@@ -21,7 +21,7 @@ from tests.support import (
 from velotide.jobs import corrections, rollups
 from velotide.jobs.quarantine import REJECTED_AVAILABILITY
 from velotide.schemas import AVAILABILITY, DOCKS, STATION_LOCATIONS, STATIONS, WEATHER
-from velotide.sources.warehouse import DATES_PER_WRITE
+from velotide.sources.spans import DATES_PER_WRITE
 
 NOW, LATER = at("11:30"), at("11:45")
 

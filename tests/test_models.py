@@ -51,7 +51,7 @@ def test_the_bike_forecast_beats_no_change_on_held_out_days(spark, folder):
     )
     assert model**0.5 < 0.85 * baseline**0.5
     report = spark.read.parquet(f"{warehouse.root}/bike_forecast_errors").first()
-    assert (report.model_mse, report.baseline_mse) == pytest.approx((model, baseline))
+    assert (report.model_mse, report.no_change_mse) == pytest.approx((model, baseline))
 
 
 def test_the_chance_of_no_bikes_beats_the_usual_share_and_repeats(spark, folder):
@@ -176,15 +176,32 @@ def test_sketches_of_many_stations_ignore_repeats_and_partitioning(spark):
     assert once[0][2:] == pytest.approx((75_000, 37_500), rel=0.03)
 
 
-def test_unmet_demand_recovers_a_known_rate_and_credits_a_neighbour(spark):
-    # Stations 1 and 3 lose a bike every ten minutes, are empty from 10:00 to 14:00, and so turn away 24 riders a day.
-    times = [(day, step, at("06:00", day) + timedelta(minutes=10 * step)) for day in range(3) for step in range(49)]
-    rows = [(id, time, 9 if id == 2 else max(24 - step, 0)) for id in (1, 2, 3) for _, step, time in times]
-    docks = frame(spark, DOCKS, [reading(n, *row) for n, row in enumerate(rows)])
-    stations = [station(1), station(2, latitude=40.7 + 100 / METRES_PER_DEGREE), station(3, latitude=None)]
-    found = demand.estimate_unmet_demand(
-        docks, frame(spark, STATIONS, stations), frame(spark, STATION_LOCATIONS, []), frame(spark, WEATHER, [])
+@pytest.fixture
+def draining(spark):
+    """Stations 1 and 3 lose a bike every ten minutes, are empty from 10:00 to 14:00, and so turn away 24 riders a day.
+
+    Station 2, a hundred metres from station 1, always has bikes.
+    """
+    times = [(step, at("06:00", day) + timedelta(minutes=10 * step)) for day in range(3) for step in range(49)]
+    rows = [(id, time, 9 if id == 2 else max(24 - step, 0)) for id in (1, 2, 3) for step, time in times]
+    latitudes = {1: 40.7, 2: 40.7 + 100 / METRES_PER_DEGREE, 3: None}
+    return (
+        frame(spark, DOCKS, [reading(n, *row) for n, row in enumerate(rows)]),
+        frame(spark, STATIONS, [station(id, latitude=latitude, total_docks=30) for id, latitude in latitudes.items()]),
+        frame(spark, STATION_LOCATIONS, []),
+        frame(spark, WEATHER, []),
     )
+
+
+def test_a_station_that_drains_needs_room_for_its_whole_demand(draining):
+    advice = {row.station_id: row for row in demand.station_size_advice(*draining).collect()}
+    assert advice[1].bikes_needed == advice[1].docks_needed == pytest.approx(48, rel=0.2)
+    assert advice[1].spare_docks < 0
+    assert advice[2].docks_needed <= 1
+
+
+def test_unmet_demand_recovers_a_known_rate_and_credits_a_neighbour(draining):
+    found = demand.estimate_unmet_demand(*draining)
     days = {row.station_id: row for row in found.where(F.col("dt") == DAY.date()).collect()}
     assert (days[1].pickups, days[1].hours_empty) == (24, pytest.approx(4 + 5 / 60))
     assert days[1].unmet_pickups == pytest.approx(24, rel=0.25)

@@ -7,7 +7,7 @@ import pytest
 
 from tests.support import DAY, METRES_PER_DEGREE, frame, location, metres, reading, rows_of, run_sql, station
 from velotide.queries import network as queries
-from velotide.reports import network
+from velotide.reports import network, rebalancing
 from velotide.schemas import DOCKS, STATION_LOCATIONS, STATIONS
 
 
@@ -97,7 +97,7 @@ def test_rebalancing_where_many_stations_share_a_spot(spark, max_cell_stations):
     readings = [
         reading(id, id // 2, DAY, chance.randrange(-1, 30), chance.randrange(30)) for id in range(2 * len(stations))
     ]
-    found = network.rebalancing_plan(
+    found = rebalancing.rebalancing_plan(
         frame(spark, DOCKS, readings), frame(spark, STATIONS, stations), 1_000, max_cell_stations
     )
     assert rows_of(found) == rebalance_by_hand(readings, stations)

@@ -144,8 +144,8 @@ def test_queued_transfers(spark):
 @pytest.mark.parametrize("max_broadcast_rows", [2, 1])
 def test_a_lookup_join_spreads_a_hot_key(spark, max_broadcast_rows):
     rows = spark.range(900).selectExpr("id", "greatest(id - 897, 0) AS key")
-    joined = lookup_join(rows, numbers(spark, "key value", [(0, 7), (1, 8)]), "key", "id", max_broadcast_rows)
-    assert rows_of(joined, "id", "value") == [*((id, 7) for id in range(898)), (898, 8)]
+    joined = lookup_join(rows, numbers(spark, "key value", [(0, 7), (1, 8)]), "key", "left", max_broadcast_rows)
+    assert rows_of(joined, "id", "value") == [*((id, 7) for id in range(898)), (898, 8), (899, None)]
     assert joined.select(F.spark_partition_id()).distinct().count() >= 3
 
 

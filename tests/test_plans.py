@@ -33,7 +33,8 @@ def plan_of(spark, data_dir, capsys):
         quality.reading_coverage,
         quality.availability_drift_audit,
         operations.service_outages,
-        operations.rebalancing_events,
+        operations.unusable_docks,
+        operations.station_hourly_flows,
         weather.rain_effect_on_turnover,
         network.nearest_bike_when_empty,
         network.neighbour_correlation,
@@ -43,6 +44,12 @@ def test_no_python_no_product_and_no_forced_broadcast(plan_of, query):
     assert not re.search("Python|Pandas|CartesianProduct|Broadcast", plan_of(query))
 
 
+def test_truck_visits_broadcast_only_their_counted_lookup(plan_of):
+    plan = plan_of(operations.rebalancing_events)
+    assert plan.count("BroadcastExchange") == 1
+    assert not re.search("Python|Pandas|CartesianProduct|NestedLoop", plan)
+
+
 def test_readings_are_aggregated_before_their_first_shuffle(plan_of):
     operators = plan_of(steps.project_availability).splitlines()
     scan = next(n for n, line in enumerate(operators) if "FileScan" in line and "available_bikes" in line)

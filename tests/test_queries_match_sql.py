@@ -62,6 +62,7 @@ DEFINITIONS = {
     streams.stream_shortage_alerts: streams_sql.SHORTAGE_ALERTS,
     streams.stream_zip_shortage: streams_sql.ZIP_SHORTAGE,
     quality.rollup_reading_accounting: quality_sql.READING_FATES,
+    quality.feed_health: quality_sql.FEED_HEALTH,
     quality.feed_schema_drift: quality_sql.FEED_FIELDS,
     quality.flatten_address_components: quality_sql.ADDRESS_COMPONENTS,
     quality.station_location_audit: quality_sql.LOCATION_AUDIT,
@@ -95,6 +96,7 @@ DEFINITIONS = {
     network.nearest_bike_when_empty: network_sql.NEAREST_BIKES,
     network.neighbour_correlation: network_sql.NEIGHBOUR_CORRELATION,
     network.walkable_station_groups: network_sql.WALKABLE_GROUPS,
+    network.borrow_nearby_weather: network_sql.BORROWED_WEATHER,
     models.station_state_outlook: models_sql.STATE_OUTLOOK,
     models.correct_forecast_temperature: models_sql.CORRECTED_FORECASTS,
     steps.read_snapshots: steps_sql.POLL_DELIVERIES,

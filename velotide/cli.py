@@ -23,7 +23,7 @@ from velotide.models import demand, outlook
 from velotide.models import weather as weather_models
 from velotide.plans.payloads import distinct_payloads
 from velotide.plans.refresh import MATCHES
-from velotide.reports import network, quality, stations, supply, usage, weather
+from velotide.reports import network, quality, rebalancing, stations, supply, usage, weather
 from velotide.schemas import AVAILABILITY, DOCKS, FORECASTS, SNAPSHOTS, STATION_LOCATIONS, STATIONS, WEATHER
 from velotide.session import build_session, temporary_checkpoints
 from velotide.sources.database import Database
@@ -82,6 +82,7 @@ STREAMS = (
 # A report's result replaces the table `reports/<name>` of the warehouse.
 REPORTS = (
     quality.rollup_reading_accounting,
+    quality.feed_health,
     quality.feed_schema_drift,
     quality.station_location_audit,
     quality.zip_weather_coverage,
@@ -113,11 +114,13 @@ REPORTS = (
     network.neighbour_correlation,
     network.walkable_station_groups,
     network.spread_zips_to_unlocated,
-    network.rebalancing_plan,
+    network.borrow_nearby_weather,
+    rebalancing.rebalancing_plan,
     outlook.station_state_outlook,
     weather_models.weather_turnover_model,
     weather_models.correct_forecast_temperature,
     demand.estimate_unmet_demand,
+    demand.station_size_advice,
 )
 
 _TABLES = {

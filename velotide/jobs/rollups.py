@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from velotide.functions.clock import INTERVAL_MINUTES, minutes, start_of_hour
 from velotide.jobs.quarantine import REJECTED_AVAILABILITY
+from velotide.operators.lookups import lookup_join
 from velotide.operators.merge import IS_NEW, as_changes, upsert_changes, with_stored
 from velotide.plans.availability import closing_groups, enrich, filter_hour_slice, hour_slice, rollup_intervals
 from velotide.schemas import AVAILABILITY, DOCKS, STATION_LOCATIONS, STATIONS, WEATHER
@@ -111,10 +112,9 @@ def _catch_up(warehouse: Warehouse, as_of: datetime, span: Span) -> DataFrame:
 
 def _quarantine_nameless(readings: DataFrame, warehouse: Warehouse, span: Span, grouping: Grouping) -> None:
     table = warehouse.table(REJECTED_AVAILABILITY)
+    nameless = warehouse.read(STATIONS).where("name IS NULL").selectExpr("id AS station_id")
     with temporary_checkpoints(warehouse.spark):
-        # The checkpoint tells Spark how few they are, so it can pick out their readings without a shuffle.
-        nameless = checkpoint(warehouse.read(STATIONS).where("name IS NULL").selectExpr("id AS station_id"))
-        rows = closing_groups(grouping(readings.join(nameless, "station_id", "left_semi"))).selectExpr(
+        rows = closing_groups(grouping(lookup_join(readings, nameless, "station_id"))).selectExpr(
             *AVAILABILITY.key,
             "'nameless_station' AS reason",
             "'station_name' AS field",

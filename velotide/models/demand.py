@@ -131,3 +131,27 @@ def estimate_unmet_demand(
             F.expr("sum(unmet * (1 - walk_on)) AS lost_rides"),
         )
     )
+
+
+def station_size_advice(docks: DataFrame, stations: DataFrame, locations: DataFrame, weather: DataFrame) -> DataFrame:
+    """How many docks each station would need, and bikes at midnight, to turn nobody away without a truck.
+
+    Expected returns less expected pickups, summed through a day, trace the stock of a station without
+    limits. The advice is the span and the depth of that trace on the station's hardest day.
+    """
+    net = "sum(IF(side = 'pickup', -rate, rate) * (open_hours + blocked_hours)) AS net"
+    days = (
+        fit_rates(station_exposure(docks), locations, weather)
+        .groupBy("station_id", F.to_date("hour_start").alias("dt"), "hour_start")
+        .agg(F.expr(net))
+        .selectExpr("*", "sum(net) OVER (PARTITION BY station_id, dt ORDER BY hour_start) AS stock")
+        .groupBy("station_id", "dt")
+        .agg(F.expr("greatest(max(stock), 0) AS rise"), F.expr("greatest(-min(stock), 0) AS fall"))
+    )
+    needs = days.groupBy("station_id").agg(
+        F.expr("count(*) AS days"),
+        F.expr("int(round(max(fall))) AS bikes_needed"),
+        F.expr("int(round(max(rise + fall))) AS docks_needed"),
+    )
+    sized = needs.join(stations.selectExpr("id AS station_id", "total_docks"), "station_id")
+    return sized.withColumn("spare_docks", F.expr("total_docks - docks_needed"))

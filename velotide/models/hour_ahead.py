@@ -8,12 +8,14 @@ recent trend and the weather.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import datetime
+from functools import partial
 
-from pyspark.ml import Estimator, Model
+from pyspark.ml import Estimator
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -36,7 +38,7 @@ _HABITS = {
 # A habit counts half once it rests on this many cases.
 _HABIT_PRIOR = 4
 
-# Sums of floating-point numbers depend on the order in which tasks finish. Rounding hides that.
+# The last digits of a fitted weight depend on the order in which tasks finish. Without them, reruns agree.
 _DECIMALS = 6
 
 
@@ -95,27 +97,32 @@ def _with_features(cases: DataFrame, features: tuple[str, ...]) -> DataFrame:
     return terms.selectExpr("*", f"CAST(array({', '.join(features)}) AS array<double>) AS features")
 
 
-def _vectorised(rows: DataFrame) -> DataFrame:
-    return rows.withColumn("features", array_to_vector("features"))
-
-
 @dataclass(frozen=True)
 class Target:
-    """One thing to forecast. Its expressions are SQL over the columns of a case."""
+    """One thing to forecast. All texts are SQL over the columns of a case.
+
+    Attributes:
+        outcome: what is forecast.
+        no_change: the forecast that the station stays as it was.
+        label: what the linear model is fitted to.
+        features: what it is fitted on.
+        forecast: the forecast, given the model's weighted sum of the features as `score`.
+    """
 
+    outcome: str
+    no_change: str
     label: str
     features: tuple[str, ...]
-    is_chance: bool
-
-    def estimator(self) -> Estimator:
-        if self.is_chance:
-            return LogisticRegression(regParam=1e-4, maxIter=30)
-        return LinearRegression(regParam=1e-4, solver="normal")
+    forecast: str
+    estimator: Callable[[], Estimator]
+    model_class: type[LinearRegressionModel | LogisticRegressionModel]
 
 
 BIKES = Target(
-    "actual_bikes - baseline_bikes",
-    (
+    outcome="actual_bikes",
+    no_change="baseline_bikes",
+    label="actual_bikes - baseline_bikes",
+    features=(
         "usual_change",
         "greatest(least(usual_change, room), -baseline_bikes)",
         "IF(wet, usual_change, 0)",
@@ -124,12 +131,16 @@ BIKES = Target(
         "greatest(least(trend, room), -baseline_bikes)",
         "coalesce(bigint(room) - baseline_bikes, 0)",
     ),
-    is_chance=False,
+    forecast="greatest(baseline_bikes + score, 0)",
+    estimator=partial(LinearRegression, regParam=1e-4, solver="normal"),
+    model_class=LinearRegressionModel,
 )
 
 EMPTY = Target(
-    "actual_bikes = 0",
-    (
+    outcome="int(actual_bikes = 0)",
+    no_change="int(baseline_bikes = 0)",
+    label="int(actual_bikes = 0)",
+    features=(
         "int(baseline_bikes = 0)",
         "log1p(baseline_bikes)",
         "log1p(greatest(baseline_bikes + usual_change, 0))",
@@ -139,7 +150,9 @@ EMPTY = Target(
         "usual_empty",
         "int(wet)",
     ),
-    is_chance=True,
+    forecast="1 / (1 + exp(-score))",
+    estimator=partial(LogisticRegression, regParam=1e-4, maxIter=30),
+    model_class=LogisticRegressionModel,
 )
 
 
@@ -154,42 +167,34 @@ def train(cases: DataFrame, target: Target, folder: str) -> None:
             lambda: _habits(cases).write.parquet(f"{folder}/habits"),
         )
         if not examples.isEmpty():
-            target.estimator().fit(_vectorised(examples)).save(f"{folder}/weights")
+            model = target.estimator().fit(examples.withColumn("features", array_to_vector("features")))
+            model.save(f"{folder}/weights")
 
 
 def score(spark: SparkSession, folder: str, target: Target, cases: DataFrame) -> DataFrame:
     """Add the `forecast` of the model saved in `folder`. A model that saw no case expects no change."""
-    known = cases.join(spark.read.parquet(f"{folder}/habits"), _SLOT, "left").fillna(0, list(_HABITS))
     if not Files(spark, folder).exists(f"{folder}/weights"):
-        return cases.withColumn(
-            "forecast", F.expr("double(baseline_bikes = 0)" if target.is_chance else "double(baseline_bikes)")
-        )
-    model: Model = (LogisticRegressionModel if target.is_chance else LinearRegressionModel).load(f"{folder}/weights")
-    forecast = vector_to_array("probability")[1] if target.is_chance else F.expr(
-        "greatest(baseline_bikes + prediction, 0)"
-    )
-    scored = model.transform(_vectorised(_with_features(known, target.features)))
-    return scored.select(*cases.columns, F.round(forecast, _DECIMALS).alias("forecast"))
+        return cases.selectExpr("*", f"double({target.no_change}) AS forecast")
+    model = target.model_class.load(f"{folder}/weights")
+    intercept, *weights = (round(float(weight), _DECIMALS) for weight in (model.intercept, *model.coefficients))
+    weighted = " + ".join(f"{weight}D * features[{index}]" for index, weight in enumerate(weights))
+    known = cases.join(spark.read.parquet(f"{folder}/habits"), _SLOT, "left").fillna(0, list(_HABITS))
+    scored = _with_features(known, target.features).withColumn("score", F.expr(weighted) + intercept)
+    return scored.selectExpr(*cases.columns, f"{target.forecast} AS forecast")
 
 
 def backtest(availability: DataFrame, target: Target, cutoff: datetime, folder: str) -> tuple[DataFrame, DataFrame]:
     """Train on the cases before `cutoff`, save the model in `folder`, and score the rest with the saved copy.
 
-    Returns the scored cases and one row with the mean squared errors of the model and of a baseline:
-    no change for bikes, and the training cases' empty share for the chance of being empty.
+    Returns the scored cases, and one row with the mean squared errors of the model and of two baselines:
+    expecting no change, and always expecting the average outcome of the training cases.
     """
     cases = checkpoint(hour_ahead_cases(availability))
     is_past = F.col("time_interval") < wall_clock(cutoff)
     train(cases.where(is_past), target, folder)
     scored = score(cases.sparkSession, folder, target, cases.where(~is_past))
 
-    outcome, baseline = F.col("actual_bikes"), F.col("baseline_bikes")
-    if target.is_chance:
-        outcome = F.expr(f"double({target.label})")
-        baseline = cases.where(is_past).agg(F.avg(outcome)).scalar()
-    errors = scored.withColumn("baseline", baseline).agg(
-        F.count("*").alias("cases"),
-        F.avg((F.col("forecast") - outcome) ** 2).alias("model_mse"),
-        F.avg((F.col("baseline") - outcome) ** 2).alias("baseline_mse"),
-    )
-    return scored, errors
+    average = cases.where(is_past).selectExpr(f"avg({target.outcome})").scalar()
+    rivals = {"model": "forecast", "no_change": target.no_change, "average": "average"}
+    errors = (f"avg(pow({guess} - {target.outcome}, 2)) AS {name}_mse" for name, guess in rivals.items())
+    return scored, scored.withColumn("average", average).selectExpr("count(*) AS cases", *errors)

@@ -13,41 +13,43 @@ from velotide.functions.status import has_both_counts
 STATES = ("empty", "full", "low", "normal")
 LOW_BIKES = 3
 
+_MOVES = tuple(product(STATES, repeat=2))
+
 
 def station_state_outlook(availability: DataFrame, doublings: int = 3) -> DataFrame:
     """Per station and starting state, the chances of being empty and full after 2^`doublings` intervals.
 
     A station's transition matrix is held as 16 columns of one row and squared in place.
     """
+    totals = ["station_id", *(f"from_{a}" for a in STATES)]
+    # A state that was never left stays as it is.
+    chances = [f"IF(from_{a} > 0, {a}_{b} / from_{a}, {int(a == b)}) AS {a}_{b}" for a, b in _MOVES]
+    squared = [" + ".join(f"{a}_{via} * {via}_{b}" for via in STATES) + f" AS {a}_{b}" for a, b in _MOVES]
+
+    chain = _transition_counts(availability).selectExpr(*totals, *chances)
+    for _ in range(doublings):
+        chain = chain.selectExpr(*totals, *squared)
+    starts = ", ".join(f"'{a}', from_{a}, {a}_empty, {a}_full" for a in STATES)
+    one_per_start = f"stack({len(STATES)}, {starts}) AS (start_state, transitions, p_empty, p_full)"
+    return chain.selectExpr("station_id", one_per_start).where("transitions > 0")
+
+
+def _transition_counts(availability: DataFrame) -> DataFrame:
+    """Per station, how often an interval in state a had a next one (`from_a`), and one in state b (`a_b`)."""
     state = f"""CASE WHEN available_bikes = 0 THEN 'empty' WHEN available_docks = 0 THEN 'full'
                      WHEN available_bikes <= {LOW_BIKES} THEN 'low' ELSE 'normal' END AS state"""
     in_order = Window.partitionBy("station_id").orderBy("time_interval")
-    moves = list(product(STATES, repeat=2))
-    chain = (
+    return (
         availability.where(has_both_counts())
         .selectExpr("station_id", "time_interval", state)
-        .withColumns(
-            {"next_state": F.lead("state").over(in_order), "next_time": F.lead("time_interval").over(in_order)}
-        )
+        .withColumn("next_state", F.lead("state").over(in_order))
+        .withColumn("next_time", F.lead("time_interval").over(in_order))
         .where(F.col("next_time") == F.col("time_interval") + minutes(INTERVAL_MINUTES))
         .groupBy("station_id", "state", "next_state")
         .count()
         .groupBy("station_id")
         .agg(
             *(F.expr(f"sum(IF(state = '{a}', count, 0)) AS from_{a}") for a in STATES),
-            *(F.expr(f"sum(IF(state = '{a}' AND next_state = '{b}', count, 0)) AS {a}_{b}") for a, b in moves),
+            *(F.expr(f"sum(IF(state = '{a}' AND next_state = '{b}', count, 0)) AS {a}_{b}") for a, b in _MOVES),
         )
     )
-    kept = ["station_id", *(f"from_{a}" for a in STATES)]
-    # A state that was never left stays as it is.
-    chain = chain.selectExpr(
-        *kept, *(f"IF(from_{a} > 0, {a}_{b} / from_{a}, {int(a == b)}) AS {a}_{b}" for a, b in moves)
-    )
-    for _ in range(doublings):
-        chain = chain.selectExpr(
-            *kept, *(f"{' + '.join(f'{a}_{via} * {via}_{b}' for via in STATES)} AS {a}_{b}" for a, b in moves)
-        )
-    starts = ", ".join(f"'{a}', from_{a}, {a}_empty, {a}_full" for a in STATES)
-    return chain.selectExpr(
-        "station_id", f"stack({len(STATES)}, {starts}) AS (start_state, transitions, p_empty, p_full)"
-    ).where("transitions > 0")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from functools import partial
 
 from pyspark.ml.clustering import KMeans, KMeansModel
@@ -42,9 +43,8 @@ def cluster_station_profiles(availability: DataFrame, clusters: int = 4) -> tupl
     labelled = profiles.withColumn("cluster", F.lit(0))
     if stations := profiles.count():
         # Seeded starts repeat only if the rows are laid out the same way on every run and cluster.
-        laid_out = profiles.repartition(
-            -(-stations // _STATIONS_PER_TASK), "station_id"
-        ).sortWithinPartitions("station_id")
+        tasks = math.ceil(stations / _STATIONS_PER_TASK)
+        laid_out = profiles.repartition(tasks, "station_id").sortWithinPartitions("station_id")
         with cached(laid_out.select(array_to_vector("profile").alias("features"))) as vectors:
             models = run_together(
                 profiles.sparkSession, *(partial(_fit, vectors, clusters, seed) for seed in range(_STARTS))
@@ -56,7 +56,9 @@ def cluster_station_profiles(availability: DataFrame, clusters: int = 4) -> tupl
     means = labelled.groupBy("cluster").agg(F.count("*").alias("stations"), mean_profile)
     squares = "zip_with(profile, mean_profile, (a, b) -> (a - b) * (a - b))"
     distance = f"sqrt(aggregate({squares}, 0D, (total, square) -> total + square)) AS distance"
-    return labelled.join(means, "cluster").selectExpr("station_id", "mean_fill", "cluster", distance), means
+    # One mean per cluster.
+    members = labelled.join(F.broadcast(means), "cluster")
+    return members.selectExpr("station_id", "mean_fill", "cluster", distance), means
 
 
 def _fit(vectors: DataFrame, clusters: int, seed: int) -> KMeansModel:

@@ -1,4 +1,4 @@
-"""Joining rows with a hot key to a lookup table where Spark's adaptive skew handling can't be relied on."""
+"""Joining rows with a hot key to a lookup table, for where they can't be aggregated first."""
 
 from __future__ import annotations
 
@@ -12,16 +12,16 @@ SALTS = 64
 
 
 def lookup_join(
-    rows: DataFrame, lookup: DataFrame, key: str, spread_by: str, max_broadcast_rows: int = MAX_BROADCAST_ROWS
+    rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner", max_broadcast_rows: int = MAX_BROADCAST_ROWS
 ) -> DataFrame:
-    """The inner join of `rows`, which may be a stream, with `lookup` as it stands now.
+    """The inner or left join of `rows`, which may be a stream, with `lookup` as it stands now.
 
     The lookup is counted, and broadcast if it is small. Otherwise it is copied once per salt, and the
-    rows of each key are dealt out among the copies by their column `spread_by`.
+    rows of each key are dealt out among the copies by a hash of their values, alike on every retry.
     """
     lookup = checkpoint(lookup)
     if lookup.count() <= max_broadcast_rows:
-        return rows.join(F.broadcast(lookup), key)
-    salted = rows.withColumn("_salt", F.expr(f"pmod(xxhash64(`{spread_by}`), {SALTS})"))
-    copies = lookup.withColumn("_salt", F.expr(f"explode(sequence(0L, {SALTS - 1}))"))
-    return salted.join(copies.hint("merge"), [key, "_salt"]).drop("_salt")
+        return rows.join(F.broadcast(lookup), key, how)
+    salted = rows.selectExpr("*", f"pmod(xxhash64(*), {SALTS}) AS _salt")
+    copies = lookup.selectExpr("*", f"explode(sequence(0L, {SALTS - 1})) AS _salt")
+    return salted.join(copies.hint("merge"), [key, "_salt"], how).drop("_salt")

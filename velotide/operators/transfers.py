@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from velotide.operators.ordering import running_total
@@ -62,15 +62,14 @@ def greedy_transfers(routes: DataFrame) -> DataFrame:
 
 def _settle(routes: DataFrame) -> DataFrame:
     """Settle the routes that get their full load even if every cheaper route at either end does too."""
-    at_source, at_sink = Window.partitionBy("source"), Window.partitionBy("sink")
-    so_far = Window.unboundedPreceding, Window.currentRow
+    so_far = "ORDER BY cost, source, sink ROWS UNBOUNDED PRECEDING"
     return (
-        routes.withColumn("load", F.expr("IF(amount IS NULL, least(supply, demand), 0)"))
-        .withColumn("sent", F.sum("load").over(at_source.orderBy("cost", "sink").rowsBetween(*so_far)))
-        .withColumn("received", F.sum("load").over(at_sink.orderBy("cost", "source").rowsBetween(*so_far)))
-        .withColumn("moved", F.expr("IF(sent <= supply AND received <= demand, load, 0)"))
-        .withColumn("demand", F.col("demand") - F.sum("moved").over(at_sink))
-        .withColumn("supply", F.col("supply") - F.sum("moved").over(at_source))
+        routes.selectExpr("*", "IF(amount IS NULL, least(supply, demand), 0) AS load")
+        .selectExpr("*", f"sum(load) OVER (PARTITION BY source {so_far}) AS sent")
+        .selectExpr("*", f"sum(load) OVER (PARTITION BY sink {so_far}) AS received")
+        .selectExpr("*", "IF(sent <= supply AND received <= demand, load, 0) AS moved")
+        .withColumn("demand", F.expr("demand - sum(moved) OVER (PARTITION BY sink)"))
+        .withColumn("supply", F.expr("supply - sum(moved) OVER (PARTITION BY source)"))
         .selectExpr("source", "sink", "cost", "supply", "demand", "coalesce(amount, nullif(moved, 0)) AS amount")
         .where("amount IS NOT NULL OR (supply > 0 AND demand > 0)")
     )

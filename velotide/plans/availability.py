@@ -86,9 +86,8 @@ def weather_copies() -> list[Column]:
 def join_weather_hour(rows: DataFrame, weather: DataFrame, time: str = "time_interval") -> DataFrame:
     """Add the weather at the row's `zip` in the hour of `time`. A missing hour gives nulls."""
     hourly = weather.select("zip", F.col("timestamp").alias("hour_start"), *weather_copies())
-    return rows.withColumn("hour_start", hour_floor(time)).join(
-        hourly, ["zip", "hour_start"], "left"
-    ).drop("hour_start")
+    rows = rows.withColumn("hour_start", hour_floor(time))
+    return rows.join(hourly, ["zip", "hour_start"], "left").drop("hour_start")
 
 
 def enrich(intervals: DataFrame, stations: DataFrame, locations: DataFrame, weather: DataFrame) -> DataFrame:

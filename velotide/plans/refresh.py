@@ -44,24 +44,25 @@ def join_weather_refresh(
         raise ValueError(f"match must be one of {MATCHES}, got {match!r}")
     values = F.struct("timestamp", *weather_copies(), *extra)
     if match == CALENDAR_HOUR:
-        hourly = weather.select("zip", F.col("timestamp").alias("slot"), values.alias("weather"))
-        return availability.withColumn("slot", hour_floor("time_interval")).join(
-            hourly, ["zip", "slot"], "left"
-        ).drop("slot")
+        hourly = weather.select("zip", F.col("timestamp").alias("hour_start"), values.alias("weather"))
+        rows = availability.withColumn("hour_start", hour_floor("time_interval"))
+        return rows.join(hourly, ["zip", "hour_start"], "left").drop("hour_start")
 
     # One element per stored month: folding them into an array keeps the join from multiplying rows.
-    months = F.sort_array(F.collect_list(values), asc=False)
-    monthly = weather.groupBy(
-        "zip", date_parts("timestamp").dropFields("date").alias("slot")
-    ).agg(months.alias("months"))
+    months = F.sort_array(F.collect_list(values), asc=False).alias("months")
     return (
-        availability.withColumn("slot", date_parts("time_interval").dropFields("date"))
-        .join(monthly, ["zip", "slot"], "left")
+        availability.withColumn("slot", _hour_of_month("time_interval"))
+        .join(weather.groupBy("zip", _hour_of_month("timestamp").alias("slot")).agg(months), ["zip", "slot"], "left")
         .withColumn("weather", F.get(F.filter("months", weather_changed), 0))
         .drop("slot", "months")
     )
 
 
+def _hour_of_month(time: str) -> Column:
+    parts = date_parts(time)
+    return parts["day"] * 24 + parts["hour"]
+
+
 def update_from_weather(joined: DataFrame, due: Column) -> DataFrame:
     """Mark the `due` rows as `corrected`; those with a `weather` take its eight columns, nulls included."""
     taken = {name: F.expr(f"IF(corrected AND weather IS NOT NULL, weather.{name}, {name})") for name in WEATHER_COPIES}

@@ -41,13 +41,17 @@ def forecast_requests(locations: DataFrame, stations: DataFrame, instant: int, d
     )
 
 
+def needed_hours(availability: DataFrame) -> DataFrame:
+    """The distinct `zip` and `timestamp` for which availability has a use for weather."""
+    placed = availability.where("zip IS NOT NULL")
+    return placed.select("zip", hour_floor("time_interval").alias("timestamp")).distinct()
+
+
 def missing_weather_requests(availability: DataFrame, weather: DataFrame, today: date) -> DataFrame:
     """The postal codes and dates on which availability needs hours that are missing or not yet observed."""
-    needed = availability.where("zip IS NOT NULL").select(
-        "zip", hour_floor("time_interval").alias("timestamp")
-    ).distinct()
     return (
-        needed.join(weather, ["zip", "timestamp"], "left")
+        needed_hours(availability)
+        .join(weather, ["zip", "timestamp"], "left")
         .withColumn("dt", F.to_date("timestamp"))
         .groupBy("zip", "dt", F.expr(f"datediff(DATE '{today}', dt) AS days_ago"))
         .agg(

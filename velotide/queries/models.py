@@ -47,3 +47,8 @@ def correct_forecast_temperature(spark: SparkSession, folder: str) -> DataFrame:
 def estimate_unmet_demand(spark: SparkSession, folder: str) -> DataFrame:
     """Per station and date, the rides lost while it was empty or full."""
     return demand.estimate_unmet_demand(*tables(spark, folder, DOCKS, STATIONS, STATION_LOCATIONS, WEATHER))
+
+
+def station_size_advice(spark: SparkSession, folder: str) -> DataFrame:
+    """The docks and bikes that each station would need to meet its demand, beside the docks it has."""
+    return demand.station_size_advice(*tables(spark, folder, DOCKS, STATIONS, STATION_LOCATIONS, WEATHER))

@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from velotide.queries.inputs import table, tables
-from velotide.reports import network
-from velotide.schemas import AVAILABILITY, DOCKS, STATION_LOCATIONS, STATIONS
+from velotide.reports import network, rebalancing
+from velotide.schemas import AVAILABILITY, DOCKS, STATION_LOCATIONS, STATIONS, WEATHER
 
 
 def nearest_bike_when_empty(spark: SparkSession, folder: str) -> DataFrame:
@@ -31,4 +31,9 @@ def spread_zips_to_unlocated(spark: SparkSession, folder: str) -> DataFrame:
 
 def rebalancing_plan(spark: SparkSession, folder: str) -> DataFrame:
     """Bike moves from overfull to underfull stations, shortest trips first."""
-    return network.rebalancing_plan(*tables(spark, folder, DOCKS, STATIONS))
+    return rebalancing.rebalancing_plan(*tables(spark, folder, DOCKS, STATIONS))
+
+
+def borrow_nearby_weather(spark: SparkSession, folder: str) -> DataFrame:
+    """The nearest postal code's weather for each hour that availability needs and the weather table lacks."""
+    return network.borrow_nearby_weather(*tables(spark, folder, AVAILABILITY, STATIONS, STATION_LOCATIONS, WEATHER))

@@ -15,6 +15,11 @@ def rollup_reading_accounting(spark: SparkSession, folder: str) -> DataFrame:
     return quality.rollup_reading_accounting(*tables(spark, folder, DOCKS, STATIONS))
 
 
+def feed_health(spark: SparkSession, folder: str) -> DataFrame:
+    """Per hour, the polls that landed, and how many came twice, unreadable or out of order."""
+    return quality.feed_health(payloads(spark, folder, SNAPSHOTS))
+
+
 def feed_schema_drift(spark: SparkSession, folder: str) -> DataFrame:
     """The fields and JSON types that the station feed really sends."""
     return quality.feed_schema_drift(payloads(spark, folder, SNAPSHOTS))

@@ -1,6 +1,16 @@
 """The data-quality reports in DuckDB SQL."""
 
-from velotide.queries.inputs_sql import COMPONENTS, PLACES, SKY, WEATHER_COLUMNS, each, elements, quarter
+from velotide.queries.inputs_sql import (
+    COMPONENTS,
+    PLACES,
+    SKY,
+    WEATHER_COLUMNS,
+    each,
+    elements,
+    is_readable,
+    local,
+    quarter,
+)
 
 READING_FATES = f"""
 SELECT d.created_at::DATE AS dt,
@@ -18,6 +28,19 @@ FROM (
 GROUP BY ALL
 """
 
+FEED_HEALTH = f"""
+WITH polls AS (
+    SELECT fetched_at, count(*) - 1 AS repeats, max(fetched_at) OVER (ORDER BY poll_id) - fetched_at AS late,
+        CASE WHEN {is_readable("stationBeanList")} THEN json_array_length(body, '$.stationBeanList') END AS listed
+    FROM station_snapshots GROUP BY poll_id, fetched_at, body
+)
+SELECT date_trunc('hour', {local("fetched_at")}) AS hour_start, count(*) AS polls,
+    sum(repeats)::BIGINT AS repeated_deliveries, count(*) - count(listed) AS unreadable,
+    coalesce(sum(listed), 0)::BIGINT AS entries, count(*) FILTER (late > 0) AS landed_late,
+    max(late) AS max_late_seconds
+FROM polls GROUP BY 1
+"""
+
 FEED_FIELDS = f"""
 SELECT field,
     CASE json_type(e, '$."' || field || '"') WHEN 'VARCHAR' THEN 'string' WHEN 'BOOLEAN' THEN 'boolean' WHEN 'NULL'

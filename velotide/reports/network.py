@@ -7,25 +7,25 @@ compress so well that Spark would otherwise try to broadcast them.
 from __future__ import annotations
 
 import math
-from functools import partial, reduce
-from itertools import count, takewhile
+from functools import reduce
+from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from velotide.functions.geo import has_position
 from velotide.functions.sphere import grid_position, point
-from velotide.functions.status import has_bike_count, has_both_counts, in_service
+from velotide.functions.status import has_bike_count, in_service
 from velotide.operators.components import connected_components
-from velotide.operators.proximity import MAX_CELL_TARGETS, crowded_cells, nearest_within, pairs_within
-from velotide.operators.transfers import greedy_transfers, queued_transfers
-from velotide.plans.availability import join_locations
-from velotide.reports.stations import latest_readings
-from velotide.schemas import AVAILABILITY
+from velotide.operators.proximity import nearest_within, pairs_within
+from velotide.plans.availability import join_locations, weather_copies
+from velotide.plans.requests import needed_hours, sample_positions
+from velotide.schemas import AVAILABILITY, WEATHER, WEATHER_COPIES
 from velotide.session import checkpoint
 
 SHORT_WALK_M = 400
 LONG_WALK_M = 1_000
+SAME_SKY_M = 10_000
 
 
 def positioned(stations: DataFrame, *columns: str) -> DataFrame:
@@ -109,53 +109,20 @@ def spread_zips_to_unlocated(stations: DataFrame, locations: DataFrame, radius_m
         settled.append(donors)
 
 
-def rebalancing_plan(
-    docks: DataFrame, stations: DataFrame, radius_m: int = LONG_WALK_M, max_cell_stations: int = MAX_CELL_TARGETS
+def borrow_nearby_weather(
+    availability: DataFrame, stations: DataFrame, locations: DataFrame, weather: DataFrame, radius_m: int = SAME_SKY_M
 ) -> DataFrame:
-    """Bike moves that bring nearby stations towards half full, shortest trips first.
+    """For each hour that availability needs and the weather table lacks, the weather of the nearest postal code.
 
-    Where stations crowd together, listing all routes at once would pair each with each. The plan is
-    then made in rings, from the same spot outwards, and each ring pairs only what the last one left.
+    A code lies where its weather is fetched for. Without such a neighbour, the rest of the row is null.
     """
-    excess = "available_bikes - (bigint(available_bikes) + available_docks) DIV 2 AS excess"
-    current = latest_readings(docks).where(has_both_counts()).selectExpr("station_id", excess)
-    balances = checkpoint(current.join(positioned(stations), "station_id"))
-
-    rings = [partial(_moves_within, radius_m=radius_m)]
-    if crowded_cells(as_targets(balances), radius_m, [], max_cell_stations) is not None:
-        inner = takewhile(lambda metres: metres < radius_m, (4**step - 1 for step in count()))
-        rings = [_moves_on_the_spot, *(partial(_moves_within, radius_m=metres) for metres in inner), *rings]
-    moves = [rings[0](balances)]
-    for ring in rings[1:]:
-        balances = checkpoint(_balances_after(balances, moves[-1]))
-        moves.append(ring(balances))
-    return reduce(DataFrame.unionByName, moves).selectExpr(
-        "source AS from_station_id", "sink AS to_station_id", "int(amount) AS bikes", "cost AS distance_m"
-    )
-
-
-def _moves_within(balances: DataFrame, radius_m: int) -> DataFrame:
-    short = as_targets(balances.where("excess < 0"), "-excess AS demand")
-    routes = pairs_within(balances.where("excess > 0"), short, radius_m)
-    return greedy_transfers(
-        routes.selectExpr(
-            "station_id AS source", "target_id AS sink", "distance_m AS cost", "excess AS supply", "demand"
-        )
-    )
-
-
-def _moves_on_the_spot(balances: DataFrame) -> DataFrame:
-    """The moves between stations that share a position, unless another position also rounds to 0 m away."""
-    spots = balances.select("point").distinct()
-    blurred = pairs_within(spots, spots.toDF("target_point"), 0).where("point <> target_point")
-    apart = balances.join(
-        blurred.select("point").distinct(), "point", "left_anti"
-    ).withColumnRenamed("station_id", "id")
-    return checkpoint(queued_transfers(apart, "point").withColumn("cost", F.lit(0)))
-
-
-def _balances_after(balances: DataFrame, moves: DataFrame) -> DataFrame:
-    ends = moves.selectExpr("stack(2, source, -amount, sink, amount) AS (station_id, gain)")
-    gains = ends.groupBy("station_id").agg(F.sum("gain").alias("gain"))
-    after = balances.join(gains, "station_id", "left").withColumn("excess", F.expr("excess + coalesce(gain, 0)"))
-    return after.where("excess <> 0").drop("gain")
+    codes = sample_positions(locations, stations).where(has_position())
+    codes = codes.selectExpr("zip", "station_id", f"{point()} AS point")
+    missing = needed_hours(availability).join(weather, list(WEATHER.key), "left_anti")
+    offered = weather.join(codes, "zip").select("station_id", "point", *WEATHER.key, *weather_copies())
+    return nearest_within(
+        missing.join(codes.drop("station_id"), "zip", "left"),
+        as_targets(offered, "timestamp", "zip AS source_zip", *WEATHER_COPIES),
+        radius_m,
+        on=["timestamp"],
+    ).select(*WEATHER.key, "source_zip", "distance_m", *WEATHER_COPIES)

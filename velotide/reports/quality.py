@@ -9,6 +9,7 @@ from velotide.functions.clock import (
     HOUR_SECONDS,
     INTERVAL_MINUTES,
     from_wall_seconds,
+    hour_floor,
     parse_contact_time,
     seconds_between,
     time_bucket,
@@ -23,6 +24,7 @@ from velotide.plans.payloads import decode_payloads
 from velotide.plans.refresh import join_weather_refresh
 from velotide.plans.snapshots import ENTRY_FIELDS
 from velotide.schemas import AVAILABILITY, SNAPSHOTS, WEATHER_COPIES, ZIP_LIMIT
+from velotide.session import checkpoint
 
 
 def rollup_reading_accounting(docks: DataFrame, stations: DataFrame) -> DataFrame:
@@ -48,6 +50,24 @@ def rollup_reading_accounting(docks: DataFrame, stations: DataFrame) -> DataFram
     )
 
 
+def feed_health(polls: DataFrame) -> DataFrame:
+    """Per local hour of fetching, the polls that landed: repeated, unreadable, or behind a later-fetched one."""
+    decoded = decode_payloads(polls, SNAPSHOTS, "boolean")
+    sized = checkpoint(decoded.selectExpr("* EXCEPT (body, fault, items)", "array_size(items) AS entries"))
+    return (
+        running_max(sized, ["poll_id"], "fetched_at", "newest")
+        .groupBy(hour_floor("created_at").alias("hour_start"))
+        .agg(
+            F.expr("count(*) AS polls"),
+            F.expr("sum(deliveries - 1) AS repeated_deliveries"),
+            F.expr("count_if(entries IS NULL) AS unreadable"),
+            F.expr("coalesce(sum(entries), 0) AS entries"),
+            F.expr("count_if(fetched_at < newest) AS landed_late"),
+            F.expr("max(newest - fetched_at) AS max_late_seconds"),
+        )
+    )
+
+
 def feed_schema_drift(polls: DataFrame) -> DataFrame:
     """Every field and JSON type that station entries really have, with when it was first and last sent."""
     return (
@@ -182,4 +202,5 @@ def heavy_reporting_stations(docks: DataFrame, percent: int = 5) -> DataFrame:
         F.count("*").alias("estimated_readings")
     )
     totals = counts.groupBy("dt").agg(F.sum("estimated_readings").alias("day_readings"))
-    return counts.join(totals, "dt").where(F.col("estimated_readings") * 100 >= F.col("day_readings") * percent)
+    # One total per calendar date.
+    return counts.join(F.broadcast(totals), "dt").where(f"100 * estimated_readings >= {percent:d} * day_readings")

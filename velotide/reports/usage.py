@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 
 from velotide.functions.clock import hour_floor
 from velotide.functions.status import has_bike_count, in_service
+from velotide.operators.lookups import lookup_join
 from velotide.operators.sequences import with_previous
 from velotide.plans.availability import join_locations
+from velotide.plans.locations import station_places
 
 # Across a longer pause, a difference between two readings says little about what happened.
 MAX_STEP_MINUTES = 20
@@ -42,7 +44,9 @@ def station_hourly_flows(docks: DataFrame) -> DataFrame:
 
 def rebalancing_events(docks: DataFrame, locations: DataFrame, min_bikes: int = TRUCK_BIKES) -> DataFrame:
     """The sudden jumps in a station's bikes: a truck's 'delivery' or 'collection'."""
-    return join_locations(bike_steps(docks).where(F.abs("change") >= min_bikes), locations).selectExpr(
+    jumps = bike_steps(docks).where(F.abs("change") >= min_bikes)
+    boroughs = station_places(locations).select("station_id", "borough")
+    return lookup_join(jumps, boroughs, "station_id", "left").selectExpr(
         "id AS reading_id",
         "station_id",
         "created_at AS seen_at",
@@ -58,9 +62,8 @@ def bike_quantiles(docks: DataFrame, locations: DataFrame) -> DataFrame:
 
     Bike counts take few distinct values, so a histogram is as small as a sketch, and exact.
     """
-    by_station = docks.where(has_bike_count()).groupBy(
-        "station_id", F.hour("created_at").alias("hour_of_day"), "available_bikes"
-    ).count()
+    counted = docks.where(has_bike_count()).withColumn("hour_of_day", F.hour("created_at"))
+    by_station = counted.groupBy("station_id", "hour_of_day", "available_bikes").count()
     group = ["zip", "hour_of_day"]
     ascending = Window.partitionBy(group).orderBy("available_bikes")
     whole = ascending.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)

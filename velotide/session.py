@@ -26,6 +26,8 @@ RECOMMENDED_SETTINGS = {
     # few megabytes for little work: it broadcasts millions of rows, or reads them in a single task.
     "spark.sql.sources.fileCompressionFactor": "10",
     "spark.sql.files.openCostInBytes": "512k",
+    # One batch of a load compiles more than the default hundred classes, which the next would compile again.
+    "spark.sql.codegen.cache.maxEntries": "1000",
     # Recording a Python call site for every column expression slows down plan building.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

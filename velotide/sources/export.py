@@ -6,6 +6,7 @@ and a landing area in the shared folder, and the export itself never changes.
 
 from __future__ import annotations
 
+import math
 import time
 from collections.abc import Collection, Sequence
 from datetime import date, datetime
@@ -73,7 +74,7 @@ class Export:
         oldest = int(time.time()) - len(names)
         for age, name in enumerate(names):
             files.set_modified(f"{folder}/{name}", 1000 * (oldest + age))
-        return max(1, -(-len(names) // batches))
+        return max(1, math.ceil(len(names) / batches))
 
 
 class _DraftWarehouse(Warehouse):

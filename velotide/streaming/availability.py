@@ -84,7 +84,7 @@ def stream_enrich_readings(readings: DataFrame, warehouse: Warehouse, every: str
     def enrich(batch: DataFrame) -> None:
         table = warehouse.table(ENRICHED_READINGS)
         stations = join_locations(station_identities(warehouse.read(STATIONS)), warehouse.read(STATION_LOCATIONS))
-        placed = lookup_join(batch, stations, "station_id", spread_by="id")
+        placed = lookup_join(batch, stations, "station_id")
         # Ids rise with arrival, so Parquet statistics skip nearly all that earlier batches wrote.
         in_id_range = F.col("id").between(*batch.agg(F.min("id"), F.max("id")).first())
         for span in spans_of(batch, "created_at"):

@@ -86,9 +86,8 @@ def stream_new_stations(landing: Landing, warehouse: Warehouse, every: str | Non
     def request(polls: DataFrame) -> None:
         sightings = first_per_key(valid_entries(polls).where(has_coordinates()), ["station_id"], ["poll_id", "pos"])
         pending = anti_join_located(sightings, warehouse.read(STATION_LOCATIONS))
-        warehouse.table(NEW_STATION_REQUESTS).append_new(
-            pending.withColumn("latlng", request_key("latitude", "longitude"))
-        )
+        requests = pending.withColumn("latlng", request_key("latitude", "longitude"))
+        warehouse.table(NEW_STATION_REQUESTS).append_new(requests)
 
     return for_each_landing(landing, SNAPSHOTS, request, warehouse, "new_stations", every)
 
@@ -113,8 +112,7 @@ def stream_refresh_weather(landing: Landing, warehouse: Warehouse, every: str |
         log = checkpoint(changes.select(*AVAILABILITY.key, "weather.response_id", *WEATHER_COPIES))
         # The log comes first: once the table is updated, a replay no longer finds these rows.
         warehouse.table(WEATHER_CORRECTIONS).append_new(log)
-        apply_correction(
-            table, dates_of(log, "time_interval"), lambda rows, _: observe(rows), local_now(warehouse.zone)
-        )
+        dates = dates_of(log, "time_interval")
+        apply_correction(table, dates, lambda rows, _span: observe(rows), local_now(warehouse.zone))
 
     return for_each_landing(landing, FORECASTS, correct, warehouse, "refresh_weather", every)
