@@ -14,8 +14,7 @@ def spark():
         {
             "spark.master": "local[*]",
             "spark.driver.memory": "4g",
-            # Thousands of tiny jobs run fastest without the JVM's optimising compiler.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+            "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -Xms3g -XX:ReservedCodeCacheSize=512m",
             "spark.sql.shuffle.partitions": "8",
             "spark.default.parallelism": "3",
             # Checksum files double the cost of the many tiny writes.

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 
 from velotide.functions.clock import start_of_hour
 from velotide.jobs import corrections, loads, rollups
+from velotide.operators.lookups import filter_by_key
 from velotide.schemas import STORED_TABLES, TableSpec
 from velotide.session import checkpoint
 from velotide.sources.landing import Landing
@@ -59,8 +60,7 @@ def run_jobs(
     log = warehouse.table(FINISHED_JOBS)
     finished = set()
     if run_id is not None:
-        entries = log.read()
-        finished = {row.job for row in entries.where(entries.run_id == run_id).collect()}
+        finished = {row.job for row in filter_by_key(log.read(), "run_id", run_id).collect()}
     for name in CYCLE:
         if only in (None, name) and name not in finished:
             jobs[name]()

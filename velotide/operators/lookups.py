@@ -1,4 +1,4 @@
-"""Joining rows with a hot key to a lookup table, for where they can't be aggregated first."""
+"""Looking rows up by key."""
 
 from __future__ import annotations
 
@@ -11,13 +11,19 @@ MAX_BROADCAST_ROWS = 500_000
 SALTS = 64
 
 
+def filter_by_key(rows: DataFrame, key: str, value: object) -> DataFrame:
+    """The rows whose `key` equals `value`. None finds the rows in which it is null."""
+    return rows.where(F.col(key).eqNullSafe(value))
+
+
 def lookup_join(
     rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner", max_broadcast_rows: int = MAX_BROADCAST_ROWS
 ) -> DataFrame:
     """The inner or left join of `rows`, which may be a stream, with `lookup` as it stands now.
 
-    The lookup is counted, and broadcast if it is small. Otherwise it is copied once per salt, and the
-    rows of each key are dealt out among the copies by a hash of their values, alike on every retry.
+    This is for rows with a hot key that can't be aggregated first. The lookup is counted, and broadcast
+    if it is small. Otherwise it is copied once per salt, and the rows of each key are dealt out among
+    the copies by a hash of their values, alike on every retry.
     """
     lookup = checkpoint(lookup)
     if lookup.count() <= max_broadcast_rows:

@@ -1,6 +1,6 @@
 """The jobs' single steps, each on its own, for looking at what passes from one step to the next.
 
-These are the same functions that the jobs use. Except for the two appends, nothing is stored.
+Each applies one library function to whole tables. Except for the two appends, nothing is stored.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from velotide.functions import clock, documents, geo, places, status
 from velotide.jobs import loads
 from velotide.operators import conform as checks
-from velotide.operators import merge, ordering
+from velotide.operators import lookups, merge, ordering
 from velotide.plans import availability, locations, refresh, requests, snapshots, weather
 from velotide.plans.payloads import decode_payloads
 from velotide.queries.defaults import ALL_LOADED_AT, EXPORTED_AT, POLLS_LOADED_AT, REFRESHED_AT
@@ -184,7 +184,7 @@ def count_locations(spark: SparkSession, folder: str) -> DataFrame:
 
 def filter_by_key(spark: SparkSession, folder: str, zip_code: str | None = None) -> DataFrame:
     """The location rows with one postal code. The default, None, finds those that have no code."""
-    return table(spark, folder, STATION_LOCATIONS).where(F.col("zip").eqNullSafe(zip_code))
+    return lookups.filter_by_key(table(spark, folder, STATION_LOCATIONS), "zip", zip_code)
 
 
 def request_key(spark: SparkSession, folder: str) -> DataFrame:

@@ -12,7 +12,7 @@ A table has one writer at a time, and readers are not isolated from a write that
 from __future__ import annotations
 
 import uuid
-from collections.abc import Collection, Iterable, Sequence
+from collections.abc import Callable, Collection, Iterable, Sequence
 from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -32,6 +32,13 @@ _READY, _OVERWRITTEN, _RECOVERED = "_ready", "_overwritten", "_recovered"
 # The one "date" of a table that is stored whole.
 UNDATED = None
 
+# Spark doesn't push filters on TIMESTAMP_NTZ into Parquet, so dated files also hold each row's hour as an integer.
+_HOUR = "hour_number"
+
+
+def _hour_number(moment: datetime) -> int:
+    return (moment - datetime(1970, 1, 1)) // timedelta(hours=1)
+
 
 class Table:
     """One stored table. Get it from `Warehouse.table`."""
@@ -45,13 +52,17 @@ class Table:
 
     def read(self, dates: Collection[date] | None = None) -> DataFrame:
         """The stored rows. With `dates`, other dates' files are neither read nor listed."""
-        wanted = (paths for day, paths in self._folders().items() if dates is None or day is UNDATED or day in dates)
-        return self._scan(path for paths in wanted for path in paths)
+        return self._scan(self._paths(lambda day: dates is None or day is UNDATED or day in dates))
 
     def between(self, start: datetime | None, end: datetime | None) -> DataFrame:
-        """The rows with `start <= time < end`; None leaves that side open."""
-        first, last = (start or datetime.min).date(), ((end or datetime.max) - timedelta.resolution).date()
-        return within(self.read({day for day in self.dates() if first <= day <= last}), self.spec.dated_by, start, end)
+        """The rows with `start <= time < end`; None leaves that side open.
+
+        Other dates aren't listed, and within a date, the row groups of other hours aren't read.
+        """
+        first, last = start or datetime.min, (end or datetime.max) - timedelta.resolution
+        rows = self._scan(self._paths(lambda day: first.date() <= day <= last.date()), {_HOUR: "int"})
+        rows = rows.where(f"{_HOUR} BETWEEN {_hour_number(first)} AND {_hour_number(last)}").drop(_HOUR)
+        return within(rows, self.spec.dated_by, start, end)
 
     def dates(self) -> set[date]:
         """The dates that have rows."""
@@ -134,8 +145,11 @@ class Table:
         )
         return rows.selectExpr(*typed, *extra)
 
-    def _scan(self, folders: Iterable[str]) -> DataFrame:
-        columns = self.spec.stored_columns
+    def _paths(self, wanted: Callable[[date | None], bool]) -> list[str]:
+        return [path for day, paths in self._folders().items() if wanted(day) for path in paths]
+
+    def _scan(self, folders: Iterable[str], extra: dict[str, str] | None = None) -> DataFrame:
+        columns = self.spec.stored_columns | (extra or {})
         if paths := list(folders):
             return self.spark.read.schema(ddl(columns)).parquet(*paths)
         nulls = (f"CAST(NULL AS {kind}) AS `{name}`" for name, kind in columns.items())
@@ -178,7 +192,9 @@ class Table:
     def _dated(self, rows: DataFrame) -> tuple[DataFrame, list[str]]:
         if self.spec.dated_by is None:
             return rows, []
-        return rows.selectExpr("*", f"to_date(`{self.spec.dated_by}`) AS dt"), ["dt"]
+        time = f"`{self.spec.dated_by}`"
+        hour_number = f"24 * unix_date(to_date({time})) + hour({time}) AS {_HOUR}"
+        return rows.selectExpr("*", hour_number, f"to_date({time}) AS dt"), ["dt"]
 
     def _commit(self, stage: str) -> None:
         if self.spec.numbered:
