@@ -10,10 +10,11 @@ from pyspark.sql import functions as F
 from tests.support import DAY, METRES_PER_DEGREE, frame, metres, reading, rows_of, station
 from velotide.operators.components import connected_components
 from velotide.operators.conform import conform
+from velotide.operators.crowds import MAX_GROUP_ROWS
 from velotide.operators.lookups import lookup_join
 from velotide.operators.ordering import assign_ids, order_blocks, running_max
 from velotide.operators.proximity import nearest_within
-from velotide.operators.sequences import MAX_SLICE_ROWS, collapse_runs, with_previous
+from velotide.operators.sequences import collapse_runs, with_previous
 from velotide.operators.transfers import greedy_transfers, queued_transfers
 from velotide.reports.network import as_targets, positioned
 from velotide.schemas import DOCKS, STATION_LOCATIONS, STATIONS
@@ -55,7 +56,7 @@ def test_ids_continue_without_gaps_in_batch_and_position_order(spark):
     assert rows_of(found, "id", "time", "poll", "pos") == [(2**40 + n, *row) for n, row in enumerate(rows, 1)]
 
 
-@pytest.mark.parametrize("max_rows", [MAX_SLICE_ROWS, 8])
+@pytest.mark.parametrize("max_rows", [MAX_GROUP_ROWS, 8])
 @pytest.mark.parametrize("within", [20, None])
 def test_with_previous(spark, readings, within, max_rows):
     def close(a, b):
@@ -70,7 +71,7 @@ def test_with_previous(spark, readings, within, max_rows):
     assert rows_of(found, "id", "previous.id", "previous.available_bikes") == sorted(expected)
 
 
-@pytest.mark.parametrize("max_rows", [MAX_SLICE_ROWS, 8])
+@pytest.mark.parametrize("max_rows", [MAX_GROUP_ROWS, 8])
 def test_collapse_runs(spark, readings, max_rows):
     runs = [list(run) for _, run in groupby(readings, lambda row: (row["station_id"], row["available_bikes"]))]
     ends = [b[0]["created_at"] if a[0]["station_id"] == b[0]["station_id"] else None for a, b in pairwise(runs)]
@@ -142,11 +143,23 @@ def test_queued_transfers(spark):
 
 
 @pytest.mark.parametrize("max_broadcast_rows", [2, 1])
-def test_a_lookup_join_spreads_a_hot_key(spark, max_broadcast_rows):
-    rows = spark.range(900).selectExpr("id", "greatest(id - 897, 0) AS key")
-    joined = lookup_join(rows, numbers(spark, "key value", [(0, 7), (1, 8)]), "key", "left", max_broadcast_rows)
-    assert rows_of(joined, "id", "value") == [*((id, 7) for id in range(898)), (898, 8), (899, None)]
-    assert joined.select(F.spark_partition_id()).distinct().count() >= 3
+@pytest.mark.parametrize(("hot_key", "hot_value"), [("0", 7), ("NULL", None)])
+def test_a_lookup_join_spreads_a_hot_key(spark, max_broadcast_rows, hot_key, hot_value):
+    rows = spark.range(900).selectExpr("id", f"IF(id < 898, {hot_key}, id - 897) AS key")
+    lookup = numbers(spark, "key value", [(0, 7), (1, 8)])
+    joined = lookup_join(rows, lookup, ["key"], "left", max_broadcast_rows, max_key_rows=100)
+    assert rows_of(joined, "id", "value") == [*((id, hot_value) for id in range(898)), (898, 8), (899, None)]
+    assert max(count for _, count in joined.groupBy(F.spark_partition_id()).count().collect()) <= 300
+
+
+def test_a_stream_is_joined_to_a_lookup_too_large_to_broadcast(spark, tmp_path):
+    spark.range(50).selectExpr("id", "id % 3 AS key").write.parquet(str(tmp_path / "rows"))
+    rows = spark.readStream.schema("id bigint, key bigint").parquet(str(tmp_path / "rows"))
+    joined = lookup_join(rows, numbers(spark, "key value", [(0, 7), (1, 8)]), ["key"], max_broadcast_rows=1)
+    writer = joined.writeStream.option("checkpointLocation", str(tmp_path / "progress")).trigger(availableNow=True)
+    writer.start(str(tmp_path / "joined")).awaitTermination()
+    found = rows_of(spark.read.parquet(str(tmp_path / "joined")), "id", "value")
+    assert found == [(id, 7 + id % 3) for id in range(50) if id % 3 < 2]
 
 
 def test_conform_names_the_first_fault_and_keeps_the_row(spark):

@@ -18,8 +18,10 @@ from velotide.schemas import AVAILABILITY, STATION_LOCATIONS, WEATHER
 from velotide.sources.spans import dates_of, in_spans
 from velotide.sources.warehouse import Table, Warehouse
 
-# Corrects availability rows that lie in the given span, whose ends may be open; see `plans.refresh`.
-Correction = Callable[[DataFrame, tuple[datetime | None, datetime | None]], DataFrame]
+OpenSpan = tuple[datetime | None, datetime | None]
+
+# Corrects availability rows that lie in the given span; see `plans.refresh`.
+Correction = Callable[[DataFrame, OpenSpan], DataFrame]
 
 
 def refresh_weather(
@@ -27,7 +29,7 @@ def refresh_weather(
 ) -> set[date]:
     """Replace the forecasts of past intervals with observations or newer forecasts."""
 
-    def correction(rows: DataFrame, span: tuple) -> DataFrame:
+    def correction(rows: DataFrame, span: OpenSpan) -> DataFrame:
         weather = warehouse.read(WEATHER, *span) if match == refresh.CALENDAR_HOUR else warehouse.read(WEATHER)
         return refresh.refresh_forecasts(rows, weather, as_of, match)
 
@@ -37,7 +39,7 @@ def refresh_weather(
 def fill_missing_weather(warehouse: Warehouse, as_of: datetime, since: datetime | None = None) -> set[date]:
     """Add weather to rows built before any had arrived; `refresh_weather` never touches those."""
 
-    def correction(rows: DataFrame, span: tuple) -> DataFrame:
+    def correction(rows: DataFrame, span: OpenSpan) -> DataFrame:
         return refresh.fill_weather(rows, warehouse.read(WEATHER, *span))
 
     return _correct(warehouse, correction, as_of, since)
@@ -46,7 +48,7 @@ def fill_missing_weather(warehouse: Warehouse, as_of: datetime, since: datetime
 def fill_missing_places(warehouse: Warehouse, as_of: datetime, since: datetime | None = None) -> set[date]:
     """Add place and weather to rows built before their station was geocoded."""
 
-    def correction(rows: DataFrame, span: tuple) -> DataFrame:
+    def correction(rows: DataFrame, span: OpenSpan) -> DataFrame:
         return refresh.fill_places(rows, warehouse.read(WEATHER, *span), warehouse.read(STATION_LOCATIONS))
 
     return _correct(warehouse, correction, as_of, since)
@@ -62,7 +64,7 @@ def apply_correction(table: Table, dates: set[date], correction: Correction, as_
 
 def _correct(warehouse: Warehouse, correction: Correction, as_of: datetime, since: datetime | None) -> set[date]:
     table = warehouse.table(AVAILABILITY)
-    span = since and datetime.combine(since, time.min), None
+    span = (None if since is None else datetime.combine(since, time.min), None)
     dates = dates_of(correction(table.between(*span), span).where("corrected"), "time_interval")
     apply_correction(table, dates, correction, as_of)
     return dates

@@ -114,7 +114,7 @@ def _quarantine_nameless(readings: DataFrame, warehouse: Warehouse, span: Span,
     table = warehouse.table(REJECTED_AVAILABILITY)
     nameless = warehouse.read(STATIONS).where("name IS NULL").selectExpr("id AS station_id")
     with temporary_checkpoints(warehouse.spark):
-        rows = closing_groups(grouping(lookup_join(readings, nameless, "station_id"))).selectExpr(
+        rows = closing_groups(grouping(lookup_join(readings, nameless, ["station_id"]))).selectExpr(
             *AVAILABILITY.key,
             "'nameless_station' AS reason",
             "'station_name' AS field",

@@ -1,18 +1,28 @@
-"""Finding the groups that are too large to be treated like the others."""
+"""Measuring sizes before deciding how to divide work: which groups are too large, and what is small enough."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from velotide.session import checkpoint
 
+MAX_GROUP_ROWS = 2_000_000
+MAX_BROADCAST_ROWS = 500_000
+
 # How many sampled rows stand for a group of the greatest allowed size.
 _SAMPLE_PER_GROUP = 50
 
 
-def crowded_groups(rows: DataFrame, group: Sequence[str], max_rows: int) -> DataFrame | None:
+def broadcast_if_small(rows: DataFrame) -> DataFrame:
+    """Checkpoint and count `rows`, and have joins broadcast them if they are few."""
+    rows = checkpoint(rows)
+    return F.broadcast(rows) if rows.count() <= MAX_BROADCAST_ROWS else rows
+
+
+def crowded_groups(rows: DataFrame, group: Sequence[str], max_rows: int = MAX_GROUP_ROWS) -> DataFrame | None:
     """The `group` values with over about `max_rows` rows, or None if there are none.
 
     Sizes are estimated from a sample, so the answer may decide how work is divided but never what its
@@ -21,4 +31,4 @@ def crowded_groups(rows: DataFrame, group: Sequence[str], max_rows: int) -> Data
     fraction = min(1.0, _SAMPLE_PER_GROUP / max_rows)
     sizes = rows.sample(fraction, seed=0).groupBy(*group).count()
     crowded = sizes.where(f"count > {max_rows * fraction}").drop("count")
-    return None if crowded.isEmpty() else checkpoint(crowded)
+    return None if crowded.isEmpty() else broadcast_if_small(crowded)

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from velotide.operators.crowds import MAX_BROADCAST_ROWS, MAX_GROUP_ROWS, crowded_groups
 from velotide.session import checkpoint
 
-MAX_BROADCAST_ROWS = 500_000
 SALTS = 64
 
 
@@ -17,17 +19,38 @@ def filter_by_key(rows: DataFrame, key: str, value: object) -> DataFrame:
 
 
 def lookup_join(
-    rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner", max_broadcast_rows: int = MAX_BROADCAST_ROWS
+    rows: DataFrame,
+    lookup: DataFrame,
+    key: Sequence[str],
+    how: str = "inner",
+    max_broadcast_rows: int = MAX_BROADCAST_ROWS,
+    max_key_rows: int = MAX_GROUP_ROWS,
 ) -> DataFrame:
     """The inner or left join of `rows`, which may be a stream, with `lookup` as it stands now.
 
     This is for rows with a hot key that can't be aggregated first. The lookup is counted, and broadcast
-    if it is small. Otherwise it is copied once per salt, and the rows of each key are dealt out among
-    the copies by a hash of their values, alike on every retry.
+    if it is small. Otherwise its row for each hot key is copied once per salt, and that key's rows are
+    dealt out among the copies by a hash of their values, alike on every retry. In a stream, which
+    can't be measured beforehand, every key counts as hot.
     """
+    key = list(key)
     lookup = checkpoint(lookup)
     if lookup.count() <= max_broadcast_rows:
         return rows.join(F.broadcast(lookup), key, how)
-    salted = rows.selectExpr("*", f"pmod(xxhash64(*), {SALTS}) AS _salt")
-    copies = lookup.selectExpr("*", f"explode(sequence(0L, {SALTS - 1})) AS _salt")
-    return salted.join(copies.hint("merge"), [key, "_salt"], how).drop("_salt")
+
+    if rows.isStreaming:
+        rows, lookup = (side.withColumn("_hot", F.lit(True)) for side in (rows, lookup))
+    elif (hot := crowded_groups(rows, key, max_key_rows)) is not None:
+        rows, lookup = (_flag(side, hot) for side in (rows, lookup))
+    else:
+        return rows.join(lookup.hint("merge"), key, how)
+    salted = rows.selectExpr("* EXCEPT (_hot)", f"IF(_hot, pmod(xxhash64(*), {SALTS}), 0) AS _salt")
+    copies = lookup.selectExpr("* EXCEPT (_hot)", f"explode(sequence(0L, IF(_hot, {SALTS - 1}, 0))) AS _salt")
+    return salted.join(copies.hint("merge"), [*key, "_salt"], how).drop("_salt")
+
+
+def _flag(rows: DataFrame, hot: DataFrame) -> DataFrame:
+    """Add `_hot`. Keys are compared as structs, so that a null key, which can be hot too, is recognised."""
+    key = f"struct({', '.join(hot.columns)})"
+    flagged = rows.join(hot.selectExpr(f"{key} AS _key", "true AS _hot"), F.expr(f"{key} = _key"), "left")
+    return flagged.drop("_key")

@@ -14,12 +14,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from velotide.functions.clock import hour_floor, minutes, subtract_hours
-from velotide.operators.crowds import crowded_groups
+from velotide.operators.crowds import MAX_GROUP_ROWS, broadcast_if_small, crowded_groups
 from velotide.operators.ordering import order_blocks
 from velotide.session import checkpoint
 
-MAX_SLICE_ROWS = 2_000_000
-
 _SLICE = ["station_id", "hour_start"]
 _ORDER = ["created_at", "id"]
 
@@ -32,19 +30,19 @@ def _split_crowded(sliced: DataFrame, max_rows: int | None) -> tuple[DataFrame,
     crowded = None if max_rows is None else crowded_groups(sliced, _SLICE, max_rows)
     if crowded is None:
         return sliced, _SLICE
-    calm = sliced.join(crowded, _SLICE, "left_anti").withColumn("block", F.lit(0))
+    calm = sliced.join(crowded, _SLICE, "left_anti").withColumn("block", F.lit(None).cast("int"))
     busy = order_blocks(sliced.join(crowded, _SLICE, "left_semi"), _SLICE + _ORDER)
     return calm.unionByName(busy), [*_SLICE, "block"]
 
 
 def with_previous(
-    readings: DataFrame, values: Sequence[str], within_minutes: int | None, max_rows: int = MAX_SLICE_ROWS
+    readings: DataFrame, values: Sequence[str], within_minutes: int | None, max_rows: int = MAX_GROUP_ROWS
 ) -> DataFrame:
     """Pair each reading with the one before it at the same station, as a struct `previous`.
 
     Pairs are at most `within_minutes` (up to 60) apart, or, with None, lie in the same clock hour.
-    Readings without such a partner are left out. `hour_start` is the later reading's hour, and the
-    result is already partitioned by station and hour.
+    Readings without such a partner are left out. `hour_start` is the later reading's hour. Unless a
+    slice had to be cut, the result is already partitioned by station and hour.
     """
     if within_minutes is not None and not 0 <= within_minutes <= 60:
         raise ValueError(f"within_minutes must be between 0 and 60, got {within_minutes}")
@@ -61,10 +59,13 @@ def with_previous(
     lags = (F.lag(name).over(in_order).alias(name) for name in (*_ORDER, *values))
     paired = sliced.withColumn("previous", F.struct(*lags))
     if part != _SLICE:
-        ends = sliced.groupBy(*part).agg(F.max(F.struct(*_ORDER, *values)).alias("end"))
+        ends = sliced.where("block IS NOT NULL").groupBy(*part).agg(F.max(F.struct(*_ORDER, *values)).alias("end"))
         handed_on = ends.withColumn("end", F.lag("end").over(Window.partitionBy(*_SLICE).orderBy("block")))
-        previous = F.expr("IF(previous.created_at IS NULL, end, previous)")
-        paired = paired.join(handed_on, part).withColumn("previous", previous).drop("end", "block")
+        paired = (
+            paired.join(broadcast_if_small(handed_on), part, "left")
+            .withColumn("previous", F.expr("IF(previous.created_at IS NULL, end, previous)"))
+            .drop("end", "block")
+        )
 
     paired = paired.where("previous.created_at IS NOT NULL AND created_at >= hour_start")
     if within_minutes is None:
@@ -73,7 +74,7 @@ def with_previous(
 
 
 def collapse_runs(
-    readings: DataFrame, values: Sequence[str], carry: Sequence[str] = (), max_rows: int | None = MAX_SLICE_ROWS
+    readings: DataFrame, values: Sequence[str], carry: Sequence[str] = (), max_rows: int | None = MAX_GROUP_ROWS
 ) -> DataFrame:
     """One row per longest run of a station's readings with equal `values`; null equals null.
 

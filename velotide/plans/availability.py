@@ -83,11 +83,15 @@ def weather_copies() -> list[Column]:
     return [F.expr(f"{source} AS {copy}") for copy, source in WEATHER_COPIES.items()]
 
 
-def join_weather_hour(rows: DataFrame, weather: DataFrame, time: str = "time_interval") -> DataFrame:
-    """Add the weather at the row's `zip` in the hour of `time`. A missing hour gives nulls."""
-    hourly = weather.select("zip", F.col("timestamp").alias("hour_start"), *weather_copies())
-    rows = rows.withColumn("hour_start", hour_floor(time))
-    return rows.join(hourly, ["zip", "hour_start"], "left").drop("hour_start")
+def hourly_weather(weather: DataFrame) -> DataFrame:
+    """The eight weather columns by `zip` and `hour_start`."""
+    return weather.select("zip", F.col("timestamp").alias("hour_start"), *weather_copies())
+
+
+def join_weather_hour(intervals: DataFrame, weather: DataFrame) -> DataFrame:
+    """Add the weather at each interval's `zip` and hour. A missing hour gives nulls; no other stands in."""
+    rows = intervals.withColumn("hour_start", hour_floor("time_interval"))
+    return rows.join(hourly_weather(weather), ["zip", "hour_start"], "left").drop("hour_start")
 
 
 def enrich(intervals: DataFrame, stations: DataFrame, locations: DataFrame, weather: DataFrame) -> DataFrame:

@@ -46,7 +46,7 @@ def rebalancing_events(docks: DataFrame, locations: DataFrame, min_bikes: int =
     """The sudden jumps in a station's bikes: a truck's 'delivery' or 'collection'."""
     jumps = bike_steps(docks).where(F.abs("change") >= min_bikes)
     boroughs = station_places(locations).select("station_id", "borough")
-    return lookup_join(jumps, boroughs, "station_id", "left").selectExpr(
+    return lookup_join(jumps, boroughs, ["station_id"], "left").selectExpr(
         "id AS reading_id",
         "station_id",
         "created_at AS seen_at",

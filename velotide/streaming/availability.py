@@ -13,15 +13,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from velotide.functions.clock import local_now
+from velotide.functions.clock import hour_floor, local_now
 from velotide.jobs.loads import store_polls
 from velotide.jobs.rollups import describe, roll_up, upsert_availability
 from velotide.operators.lookups import lookup_join
 from velotide.plans.availability import (
     closing_groups,
     combine_groups,
+    hourly_weather,
     join_locations,
-    join_weather_hour,
     rollup_intervals,
     station_identities,
 )
@@ -84,14 +84,15 @@ def stream_enrich_readings(readings: DataFrame, warehouse: Warehouse, every: str
     def enrich(batch: DataFrame) -> None:
         table = warehouse.table(ENRICHED_READINGS)
         stations = join_locations(station_identities(warehouse.read(STATIONS)), warehouse.read(STATION_LOCATIONS))
-        placed = lookup_join(batch, stations, "station_id")
+        placed = lookup_join(batch.withColumn("hour_start", hour_floor("created_at")), stations, ["station_id"])
         # Ids rise with arrival, so Parquet statistics skip nearly all that earlier batches wrote.
         in_id_range = F.col("id").between(*batch.agg(F.min("id"), F.max("id")).first())
         for span in spans_of(batch, "created_at"):
             rows, written = within(placed, "created_at", *span), table.between(*span).where(in_id_range)
             if not written.isEmpty():
                 rows = rows.join(written, "id", "left_anti")
-            table.append(join_weather_hour(rows, warehouse.read(WEATHER, *span), "created_at"), rebalance=False)
+            weather = hourly_weather(warehouse.read(WEATHER, *span))
+            table.append(lookup_join(rows, weather, ["zip", "hour_start"], "left"), rebalance=False)
 
     return for_each_batch(readings, enrich, warehouse, "enriched_readings", every)
 

@@ -109,7 +109,7 @@ def stream_zip_shortage(readings: DataFrame, warehouse: Warehouse, every: str |
     zips = station_places(warehouse.read(STATION_LOCATIONS)).where("zip IS NOT NULL").select("station_id", "zip")
     counted = _watermarked(readings.where(in_service() & F.isnotnull("available_bikes")))
     windows = (
-        lookup_join(counted, zips, "station_id")
+        lookup_join(counted, zips, ["station_id"])
         .groupBy("zip", F.window("event_time", "1 hour", f"{INTERVAL_MINUTES} minutes"))
         .agg(F.count("*").alias("readings"), F.count_if(F.col("available_bikes") == 0).alias("empty_readings"))
         .withColumns(
