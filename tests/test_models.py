@@ -8,17 +8,32 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import DAY, METRES_PER_DEGREE, at, frame, interval, reading, rows_of, run_sql, station, store
+from tests.support import (
+    DAY,
+    METRES_PER_DEGREE,
+    at,
+    epoch,
+    forecast,
+    frame,
+    hour,
+    interval,
+    reading,
+    rows_of,
+    run_sql,
+    station,
+    store,
+)
 from velotide import Export
 from velotide.functions.clock import wall_clock
 from velotide.jobs import products
 from velotide.models import demand, hour_ahead, profiles, weather
+from velotide.plans.payloads import distinct_payloads
 from velotide.queries import models as queries
 from velotide.queries import operations, operations_sql
 from velotide.queries.defaults import HELD_OUT_FROM
 from velotide.queries.inputs_sql import HAS_BIKE_COUNT, HAS_BOTH_COUNTS
 from velotide.reports import usage
-from velotide.schemas import AVAILABILITY, DOCKS, STATION_LOCATIONS, STATIONS, WEATHER
+from velotide.schemas import AVAILABILITY, DOCKS, FORECASTS, STATION_LOCATIONS, STATIONS, WEATHER
 
 
 @pytest.fixture(scope="module")
@@ -132,26 +147,34 @@ def test_the_turnover_model_is_ordinary_least_squares(spark, folder):
     assert rows_of(queries.weather_turnover_model(spark, folder)) == expected
 
 
-def test_the_turnover_model_has_no_coefficients_where_they_are_not_unique(spark):
+def test_the_turnover_model_has_no_coefficients_where_they_are_not_unique(spark, uncoalesced):
     chance = random.Random(8)
     skies = {
         "always dry": lambda t: (t, 0, chance.randrange(20)),
-        "steady wind": lambda t: (t, chance.randrange(2), 3.3),
+        **{f"steady wind {n}": lambda t, n=n: (t, chance.randrange(2), 1.1 * n + 0.07) for n in range(10)},
         "varied": lambda t: (t, chance.randrange(2), chance.randrange(20)),
         "wind follows warmth": lambda t: (t, chance.randrange(2), 0.3 * t + 1.1),
     }
     rows = [
-        interval(
-            id, at("07:00") + timedelta(minutes=15 * step), chance.randrange(9), borough=name, weather_status="observed"
-        )
+        interval(id, at("07:00") + timedelta(minutes=15 * step), chance.randrange(9), borough=name)
         | dict(zip(("temperature", "precip_intensity", "wind_speed"), sky(chance.randrange(400, 700) / 10)))
-        for id, (name, sky) in enumerate(skies.items())
-        for step in range(48)
+        | {"weather_status": "observed"}
+        for id, (name, sky) in enumerate([*skies.items()] * 4)
+        for step in range(48 - id % 5)
     ]
-    fits = rows_of(weather.weather_turnover_model(frame(spark, AVAILABILITY, rows), min_cases=47))
+    fits = rows_of(weather.weather_turnover_model(frame(spark, AVAILABILITY, rows)))
     assert [(row[0], row.count(None)) for row in fits] == [(name, 0 if name == "varied" else 5) for name in skies]
 
 
+def test_forecasts_that_all_had_one_lead_teach_no_correction(spark, uncoalesced):
+    times = [epoch(DAY) + 3_600 * step for step in range(60)]
+    predicted = [forecast(time, "07302", time - 4_001, hour(time, temperature=50 + time % 7)) for time in times]
+    observed = [forecast(-time, "07302", time + 7_200, hour(time, temperature=40)) for time in times[:-1]]
+    responses = distinct_payloads(frame(spark, FORECASTS, predicted + observed), FORECASTS)
+    (row,) = weather.correct_forecast_temperature(responses).collect()
+    assert row.corrected_temperature == row.forecast_temperature
+
+
 @pytest.mark.parametrize("size", ["sf0.001", "sf0.1"])
 def test_sketched_station_counts_are_close(spark, data_dir, size):
     folder = data_dir / size

@@ -1,14 +1,15 @@
 """The iterative reports on neighbouring stations against plain loops."""
 
 import random
+from datetime import timedelta
 from itertools import count
 
 import pytest
 
-from tests.support import DAY, METRES_PER_DEGREE, frame, location, metres, reading, rows_of, run_sql, station
+from tests.support import DAY, METRES_PER_DEGREE, frame, interval, location, metres, reading, rows_of, run_sql, station
 from velotide.queries import network as queries
 from velotide.reports import network, rebalancing
-from velotide.schemas import DOCKS, STATION_LOCATIONS, STATIONS
+from velotide.schemas import AVAILABILITY, DOCKS, STATION_LOCATIONS, STATIONS
 
 
 def north(id, distance_m):
@@ -108,3 +109,13 @@ def test_a_crowd_of_stations_is_grouped_without_pairing_them_all(spark):
     stations = frame(spark, STATIONS, [*crowd, north(30_000, 410), north(30_001, 811)])
     groups = network.walkable_station_groups(stations).select("group_id", "group_stations").distinct()
     assert rows_of(groups) == [(0, 30_001), (30_001, 1)]
+
+
+def test_a_station_whose_bikes_never_vary_has_no_correlation(spark, uncoalesced):
+    # Averaging a constant over several tasks can leave a variance of 1e-30 instead of 0.
+    stations = [north(id, 10 * id) for id in range(30)]
+    rows = [
+        interval(id, DAY + timedelta(minutes=15 * step), id or step % 7) for id in range(30) for step in range(397)
+    ]
+    found = network.neighbour_correlation(frame(spark, STATIONS, stations), frame(spark, AVAILABILITY, rows))
+    assert rows_of(found.groupBy("intervals", "correlation").count()) == [(397, None, 30 * 29 // 2)]

@@ -1,5 +1,5 @@
 """Scalar expressions built from Spark functions alone; no row passes through Python.
 
-`documents`, `places` and `sphere` compose SQL text, for `selectExpr` or `expr`. Their expressions are
-deeply nested and are rebuilt for every batch or pass, and text reaches the JVM in a single call.
+`documents`, `places`, `sphere` and `moments` compose SQL text, for `selectExpr` or `expr`. Such nested
+expressions are rebuilt for every batch or pass, and text reaches the JVM in a single call.
 """

@@ -7,7 +7,8 @@ from itertools import combinations_with_replacement
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from velotide.functions.clock import HOUR_SECONDS, INTERVAL_MINUTES, minutes
+from velotide.functions.clock import INTERVAL_MINUTES, minutes
+from velotide.functions.moments import all_vary
 from velotide.functions.status import OBSERVED, has_bike_count
 from velotide.operators.merge import latest_per_key
 from velotide.reports.weather import FETCH_ORDER, HOUR_KEY, forecast_errors, reported_hours
@@ -23,31 +24,21 @@ def weather_turnover_model(availability: DataFrame, min_cases: int = 100) -> Dat
 
     The coefficients are null where they aren't unique, as when it never rained.
     """
-    in_order = Window.partitionBy("station_id").orderBy("time_interval")
-    follows = F.lag("time_interval").over(in_order) + minutes(INTERVAL_MINUTES) == F.col("time_interval")
-    movement = F.when(follows, F.abs(F.col("available_bikes") - F.lag("available_bikes").over(in_order)))
-    first_hour, last_hour = DAYTIME_HOURS
-    # t, r and w are temperature, rain and wind; y is the movement.
-    cases = (
-        availability.where(F.hour("time_interval").between(first_hour - 1, last_hour) & has_bike_count())
-        .withColumn("y", movement)
-        .where((F.hour("time_interval") >= first_hour) & (F.col("weather_status") == OBSERVED))
-        .selectExpr(
-            "borough", "double(temperature) AS t", "double(precip_intensity > 0) AS r", "double(wind_speed) AS w", "y"
-        )
-        .dropna()
-    )
+    # t, r and w are temperature, rain and wind; y is the movement. Two letters name a covariance.
+    cases = _daytime_movements(availability).toDF("borough", *"trwy")
     moments = cases.groupBy("borough").agg(
         F.count("*").alias("cases"),
+        F.expr(all_vary(*"trw")).alias("varied"),
         *(F.expr(f"avg({a}) AS {a}") for a in "trwy"),
         *(F.expr(f"covar_pop({a}, {b}) AS {a}{b}") for a, b in combinations_with_replacement("trwy", 2)),
     )
 
     # Cramer's rule on the centred normal equations.
-    matrix = [("tt", "tr", "tw"), ("tr", "rr", "rw"), ("tw", "rw", "ww")]
-    determinant = f"IF({_determinant(matrix)} > {_COLLINEAR} * tt * rr * ww, {_determinant(matrix)}, NULL)"
+    matrix, right_side = [("tt", "tr", "tw"), ("tr", "rr", "rw"), ("tw", "rw", "ww")], ("ty", "ry", "wy")
+    determinant = _determinant(matrix)
+    divisor = f"IF(varied AND {determinant} > {_COLLINEAR} * tt * rr * ww, {determinant}, NULL)"
     slopes = (
-        f"{_determinant([*matrix[:i], ('ty', 'ry', 'wy'), *matrix[i + 1:]])} / {determinant} AS {name}"
+        f"{_determinant([*matrix[:i], right_side, *matrix[i + 1 :]])} / {divisor} AS {name}"
         for i, name in enumerate(("per_degree", "if_wet", "per_mph"))
     )
     residual = "yy - per_degree * ty - if_wet * ry - per_mph * wy"
@@ -66,6 +57,21 @@ def weather_turnover_model(availability: DataFrame, min_cases: int = 100) -> Dat
     )
 
 
+def _daytime_movements(availability: DataFrame) -> DataFrame:
+    """Borough, temperature, rain, wind and the change in bikes of each daytime interval that has all five."""
+    in_order = Window.partitionBy("station_id").orderBy("time_interval")
+    follows = F.lag("time_interval").over(in_order) + minutes(INTERVAL_MINUTES) == F.col("time_interval")
+    movement = F.when(follows, F.abs(F.col("available_bikes") - F.lag("available_bikes").over(in_order)))
+    first_hour, last_hour = DAYTIME_HOURS
+    return (
+        availability.where(F.hour("time_interval").between(first_hour - 1, last_hour) & has_bike_count())
+        .withColumn("movement", movement)
+        .where((F.hour("time_interval") >= first_hour) & (F.col("weather_status") == OBSERVED))
+        .selectExpr("borough", "double(temperature)", "double(precip_intensity > 0)", "double(wind_speed)", "movement")
+        .dropna()
+    )
+
+
 def _determinant(rows: list[tuple[str, str, str]]) -> str:
     (a, b, c), (d, e, f), (g, h, i) = rows
     return f"({a} * ({e} * {i} - {f} * {h}) - {b} * ({d} * {i} - {f} * {g}) + {c} * ({d} * {h} - {e} * {g}))"
@@ -74,17 +80,12 @@ def _determinant(rows: list[tuple[str, str, str]]) -> str:
 def correct_forecast_temperature(responses: DataFrame) -> DataFrame:
     """The last forecast of each hour not yet observed, less the error that is usual at its lead time."""
     hours = reported_hours(responses)
-    slope, intercept = (
-        forecast_errors(hours)
-        .selectExpr("regr_slope(error, lead_hours)", "regr_intercept(error, lead_hours)")
-        .first()
-    )
-    usual_error = F.lit(0.0) if slope is None else intercept + slope * F.col("lead_hours")
+    line = all_vary("lead_hours"), "regr_slope(error, lead_hours)", "regr_intercept(error, lead_hours)"
+    fitted, slope, intercept = forecast_errors(hours).selectExpr(*line).first()
+    usual_error = intercept + slope * F.col("lead_hours") if fitted else F.lit(0.0)
     return (
         latest_per_key(hours, HOUR_KEY, ["is_observation", *FETCH_ORDER])
         .where("NOT is_observation")
-        .selectExpr(
-            *HOUR_KEY, "temperature AS forecast_temperature", f"(epoch - fetched_at) / {HOUR_SECONDS} AS lead_hours"
-        )
+        .selectExpr(*HOUR_KEY, "temperature AS forecast_temperature", "lead_hours")
         .withColumn("corrected_temperature", F.col("forecast_temperature") - usual_error)
     )

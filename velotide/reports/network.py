@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from velotide.functions.geo import has_position
+from velotide.functions.moments import all_vary
 from velotide.functions.sphere import grid_position, point
 from velotide.functions.status import has_bike_count, in_service
 from velotide.operators.components import connected_components
@@ -63,7 +64,7 @@ def neighbour_correlation(
         .agg(
             F.expr("count(*) AS intervals"),
             F.expr("count_if(a = 0 AND b = 0) AS both_empty"),
-            F.expr("try_divide(covar_pop(a, b), sqrt(var_pop(a) * var_pop(b))) AS correlation"),
+            F.expr(f"IF({all_vary('a', 'b')}, covar_pop(a, b) / sqrt(var_pop(a) * var_pop(b)), NULL) AS correlation"),
         )
         .where(F.col("intervals") >= min_intervals)
     )

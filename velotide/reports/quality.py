@@ -29,7 +29,7 @@ from velotide.session import checkpoint
 
 def rollup_reading_accounting(docks: DataFrame, stations: DataFrame) -> DataFrame:
     """Per date, how many readings the hourly rollup uses, and how many it loses for each reason."""
-    closing = Window.partitionBy(*AVAILABILITY.key).orderBy(F.desc("latest"))
+    latest_first = Window.partitionBy(*AVAILABILITY.key).orderBy(F.desc("latest"))
     fate = (
         F.when(F.col("on_the_hour"), "on_the_hour")
         .when(F.isnull("named"), "unknown_station")
@@ -41,9 +41,7 @@ def rollup_reading_accounting(docks: DataFrame, stations: DataFrame) -> DataFram
         docks.withColumn("time_interval", time_bucket("created_at"))
         .groupBy(*GROUP_KEY, F.expr("created_at = time_interval AND minute(created_at) = 0 AS on_the_hour"))
         .agg(F.count("*").alias("readings"), F.max(F.struct(*READING_ORDER)).alias("latest"))
-        .withColumn(
-            "closing_status", F.nth_value("station_status", 1).over(closing.rowsBetween(Window.unboundedPreceding, 0))
-        )
+        .withColumn("closing_status", F.first("station_status").over(latest_first))
         .join(stations.selectExpr("id AS station_id", "name IS NOT NULL AS named"), "station_id", "left")
         .groupBy(F.to_date("time_interval").alias("dt"), fate.alias("fate"))
         .agg(F.sum("readings").alias("readings"), F.count_distinct("station_id").alias("stations"))

@@ -30,10 +30,9 @@ def shortage_spells(availability: DataFrame) -> DataFrame:
     """Each unbroken chain of intervals in which a working station was 'empty' or 'full'."""
     step = minutes(INTERVAL_MINUTES)
     kinds = "explode(array(IF(available_bikes = 0, 'empty', NULL), IF(available_docks = 0, 'full', NULL))) AS kind"
+    in_order = Window.partitionBy("station_id", "kind").orderBy("time_interval")
     # Along an unbroken chain the time and the row number advance together, so their difference names it.
-    chain = F.col("time_interval") - step * F.row_number().over(
-        Window.partitionBy("station_id", "kind").orderBy("time_interval")
-    )
+    chain = F.col("time_interval") - step * F.row_number().over(in_order)
     return (
         availability.where(in_service() & F.expr("available_bikes = 0 OR available_docks = 0"))
         .selectExpr("station_id", "time_interval", kinds)

@@ -63,15 +63,13 @@ def availability_by_weather(availability: DataFrame) -> DataFrame:
 
 def rain_effect_on_turnover(docks: DataFrame, locations: DataFrame, weather: DataFrame) -> DataFrame:
     """Per postal code, bike movement in wet and in dry hours, comparing each station and hour of day with itself."""
-    hours = bike_steps(docks, within_minutes=None).groupBy("station_id", "hour_start").agg(
-        F.expr("sum(abs(change)) AS turnover")
-    )
-    observed = weather.where(F.col("status") == OBSERVED).selectExpr(
-        "zip", "timestamp AS hour_start", "precip_intensity > 0 AS is_wet"
-    )
+    steps = bike_steps(docks, within_minutes=None)
+    hours = steps.groupBy("station_id", "hour_start").agg(F.expr("sum(abs(change)) AS turnover"))
+    observed = weather.where(F.col("status") == OBSERVED)
+    rain = observed.selectExpr("zip", "timestamp AS hour_start", "precip_intensity > 0 AS is_wet")
     return (
         join_locations(hours, locations)
-        .join(observed, ["zip", "hour_start"])
+        .join(rain, ["zip", "hour_start"])
         .groupBy("zip", "station_id", F.hour("hour_start"))
         .agg(F.expr("avg(IF(is_wet, turnover, NULL)) AS wet"), F.expr("avg(IF(is_wet, NULL, turnover)) AS dry"))
         .where("wet IS NOT NULL AND dry IS NOT NULL")
@@ -83,11 +81,15 @@ def rain_effect_on_turnover(docks: DataFrame, locations: DataFrame, weather: Dat
 
 def reported_hours(responses: DataFrame) -> DataFrame:
     """What each response says about each instant, and whether that `is_observation`. Parsed once and checkpointed."""
-    hours = latest_per_key(valid_hours(responses), ["response_id", "epoch"], ["pos"])
-    is_observation = f"epoch < fetched_at - {HOUR_SECONDS} AS is_observation"
-    return checkpoint(
-        hours.selectExpr(*HOUR_KEY, *FETCH_ORDER, "temperature", "precip_intensity > 0 AS is_wet", is_observation)
+    hours = latest_per_key(valid_hours(responses), ["response_id", "epoch"], ["pos"]).selectExpr(
+        *HOUR_KEY,
+        *FETCH_ORDER,
+        "temperature",
+        "precip_intensity > 0 AS is_wet",
+        f"(epoch - fetched_at) / {HOUR_SECONDS} AS lead_hours",
+        f"epoch < fetched_at - {HOUR_SECONDS} AS is_observation",
     )
+    return checkpoint(hours)
 
 
 def forecast_errors(hours: DataFrame) -> DataFrame:
@@ -96,12 +98,7 @@ def forecast_errors(hours: DataFrame) -> DataFrame:
     return (
         hours.where("NOT is_observation")
         .join(observed.selectExpr(*HOUR_KEY, "temperature AS observed", "is_wet AS was_wet"), HOUR_KEY)
-        .selectExpr(
-            "zip",
-            f"(epoch - fetched_at) / {HOUR_SECONDS} AS lead_hours",
-            "double(temperature - observed) AS error",
-            "is_wet <> was_wet AS rain_missed",
-        )
+        .selectExpr("zip", "lead_hours", "double(temperature - observed) AS error", "is_wet <> was_wet AS rain_missed")
     )
 
 
