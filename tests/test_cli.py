@@ -26,9 +26,14 @@ def test_from_landed_files_to_a_report(spark, landing, warehouse):
     for load in ("ingest-snapshots", "resolve-locations", "run-update-cycle --only weather"):
         run(f"{load} --landing {landing.root}")
     run("build-availability --as-of 2019-05-07T12:30 --hours-back 2 --include-start")
-    run("shortage-spells")
+    run("shortage-spells --start 2019-05-07")
+    run("daily-weather --end 2019-05-07")
     run("stream-enrich-readings")
 
     assert rows_of(warehouse.read(AVAILABILITY), "zip", "temperature", "created_at") == [("07302", 60, at("12:30"))]
     assert rows_of(spark.read.parquet(f"{warehouse.root}/reports/shortage_spells"), "kind") == [("empty",)]
     assert rows_of(warehouse.read(ENRICHED_READINGS), "id", "temperature") == [(1, 60)]
+    assert spark.read.parquet(f"{warehouse.root}/reports/daily_weather").isEmpty()
+
+    warehouse.create_views()
+    assert rows_of(spark.sql("SELECT name FROM availability JOIN stations ON id = station_id")) == [("Station 1",)]

@@ -184,6 +184,14 @@ def test_sketched_station_counts_are_close(spark, data_dir, size):
     assert [row[3:] for row in found] == [pytest.approx(row[3:], rel=0.03) for row in exact]
 
 
+def test_stored_sketches_outlive_their_readings(spark, warehouse):
+    store(warehouse, DOCKS, [reading(1, 1, at("09:00"), 0), reading(2, 1, at("10:00"))])
+    products.write_station_sketches(warehouse)
+    warehouse.table(DOCKS).replace(frame(spark, DOCKS, [reading(3, 2, at("09:00", days=1))]))
+    counts = products.write_station_sketches(warehouse, since=at("12:00", days=1)).where("grain = 'day'")
+    assert rows_of(counts.drop("grain")) == [(DAY, 2, 1, 1), (at("00:00", days=1), 1, 1, 0)]
+
+
 def test_sketches_of_many_stations_ignore_repeats_and_partitioning(spark):
     docks = spark.range(150_000).selectExpr(
         "id DIV 2 AS station_id",

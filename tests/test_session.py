@@ -4,7 +4,7 @@ from urllib.parse import urlparse
 
 import pytest
 
-from velotide.session import checkpoint, run_together, setting, shared_folder, temporary_checkpoints
+from velotide.session import build_session, checkpoint, run_together, scratch_scope, setting, shared_folder
 
 
 def folder_of(rows):
@@ -22,9 +22,14 @@ def test_a_cluster_must_name_its_shared_folder():
         shared_folder(session)
 
 
+def test_a_session_keeps_the_settings_that_were_chosen_for_it(spark):
+    assert build_session().conf.get("spark.sql.session.timeZone") == "America/Los_Angeles"
+    assert spark.conf.get("spark.sql.variant.allowDuplicateKeys") == "true"
+
+
 def test_only_the_checkpoints_of_a_block_are_removed_with_it(spark):
     outside = checkpoint(spark.range(3))
-    with temporary_checkpoints(spark):
+    with scratch_scope(spark):
         inside = [checkpoint(spark.range(3)), *run_together(spark, lambda: checkpoint(spark.range(3)))]
     assert outside.count() == 3
     assert not any(folder_of(rows).exists() for rows in inside)

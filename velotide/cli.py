@@ -25,7 +25,7 @@ from velotide.plans.payloads import distinct_payloads
 from velotide.plans.refresh import MATCHES
 from velotide.reports import network, quality, rebalancing, stations, supply, usage, weather
 from velotide.schemas import AVAILABILITY, DOCKS, FORECASTS, SNAPSHOTS, STATION_LOCATIONS, STATIONS, WEATHER
-from velotide.session import build_session, temporary_checkpoints
+from velotide.session import build_session, scratch_scope
 from velotide.sources.database import Database
 from velotide.sources.export import Export
 from velotide.sources.landing import Landing
@@ -160,7 +160,7 @@ def build_parser() -> argparse.ArgumentParser:
     for function in (*JOBS, *STREAMS, *REPORTS):
         text = inspect.getdoc(function)
         command = commands.add_parser(function.__name__.replace("_", "-"), help=text.splitlines()[0], description=text)
-        command.set_defaults(function=function)
+        command.set_defaults(function=function, start=None, end=None, files_per_batch=None)
         _add_options(command, function)
     return parser
 
@@ -178,6 +178,9 @@ def _add_options(command: argparse.ArgumentParser, function: Callable) -> None:
         command.add_argument("--properties", type=Path, metavar="FILE", help="a JSON object of connection properties")
     if "readings" in parameters:
         command.add_argument("--readings", metavar="FOLDER", help="by default, the warehouse's docks")
+    if any(spec.dated_by for name, spec in _TABLES.items() if name in parameters):
+        command.add_argument("--start", **_TIME, help="read no rows before this time")
+        command.add_argument("--end", **_TIME, help="read no rows from this time on")
     if function in STREAMS:
         command.add_argument("--files-per-batch", type=int)
     for name, parameter in parameters.items():
@@ -190,14 +193,14 @@ def _add_options(command: argparse.ArgumentParser, function: Callable) -> None:
 def _argument(name: str, options: argparse.Namespace, warehouse: Warehouse) -> object:
     spark = warehouse.spark
     if name in _TABLES:
-        return warehouse.read(_TABLES[name])
+        return warehouse.read(_TABLES[name], options.start, options.end)
     if name in _PAYLOADS:
         return distinct_payloads(Landing(spark, options.landing).read(_PAYLOADS[name]), _PAYLOADS[name], warehouse.zone)
     match name:
         case "warehouse":
             return warehouse
         case "landing":
-            return Landing(spark, options.landing, getattr(options, "files_per_batch", None))
+            return Landing(spark, options.landing, options.files_per_batch)
         case "export":
             return Export(spark, options.export)
         case "database":
@@ -216,7 +219,7 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     options = build_parser().parse_args(arguments)
     function = options.function
     warehouse = Warehouse(spark or build_session(f"velotide {function.__name__}"), options.tables, options.zone)
-    with temporary_checkpoints(warehouse.spark):
+    with scratch_scope(warehouse.spark):
         result = function(*(_argument(name, options, warehouse) for name in inspect.signature(function).parameters))
         if isinstance(result, StreamingQuery):
             result.awaitTermination()

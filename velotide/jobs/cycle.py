@@ -11,7 +11,6 @@ from velotide.functions.clock import start_of_hour
 from velotide.jobs import corrections, loads, rollups
 from velotide.operators.lookups import filter_by_key
 from velotide.schemas import STORED_TABLES, TableSpec
-from velotide.session import checkpoint
 from velotide.sources.landing import Landing
 from velotide.sources.warehouse import Warehouse
 
@@ -34,9 +33,10 @@ def run_update_cycle(
     the refresh to later intervals. A stopped cycle can simply be run again; with the same `run_id`, it
     also skips the jobs that had finished.
     """
-    before = checkpoint(table_sizes(warehouse, "rows_before"))
+    before = table_sizes(warehouse)
     run_jobs(landing, warehouse, as_of, only, since, run_id)
-    return checkpoint(before.join(table_sizes(warehouse, "rows_after"), "table_name"))
+    growth = ", ".join(f"('{name}', {before[name]}L, {after}L)" for name, after in table_sizes(warehouse).items())
+    return warehouse.spark.sql(f"VALUES {growth} AS growth (table_name, rows_before, rows_after)")
 
 
 def run_jobs(
@@ -68,9 +68,7 @@ def run_jobs(
                 log.append(warehouse.spark.sql("SELECT ? AS run_id, ? AS job", args=[run_id, name]))
 
 
-def table_sizes(warehouse: Warehouse, name: str = "row_count") -> DataFrame:
-    """The number of rows in each stored table, as column `name`."""
-    counts = (
-        warehouse.read(spec).selectExpr(f"'{spec.name}' AS table_name", f"count(*) AS {name}") for spec in STORED_TABLES
-    )
-    return reduce(DataFrame.unionByName, counts)
+def table_sizes(warehouse: Warehouse) -> dict[str, int]:
+    """The number of rows in each of the six stored tables."""
+    counts = (warehouse.read(spec).selectExpr(f"'{spec.name}'", "count(*)") for spec in STORED_TABLES)
+    return dict(reduce(DataFrame.union, counts).collect())

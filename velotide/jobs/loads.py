@@ -27,7 +27,7 @@ from velotide.schemas import (
     Feed,
     TableSpec,
 )
-from velotide.session import checkpoint, run_together, temporary_checkpoints
+from velotide.session import checkpoint, run_together, scratch_scope
 from velotide.sources.landing import Landing
 from velotide.sources.spans import spans_of
 from velotide.sources.warehouse import Warehouse
@@ -42,7 +42,7 @@ def _new_payloads(landing: Landing, warehouse: Warehouse, feed: Feed) -> Iterato
     columns = {feed.payload_id: "bigint", "created_at": "timestamp_ntz"}
     loaded = warehouse.table(TableSpec(f"loaded/source={feed.source}", columns, dated_by="created_at"))
     landed = landing.read(feed).withColumn("created_at", epoch_to_local("fetched_at", warehouse.zone))
-    with temporary_checkpoints(warehouse.spark):
+    with scratch_scope(warehouse.spark):
         payloads = checkpoint(distinct_payloads(loaded.unseen(landed, [feed.payload_id]), feed, warehouse.zone))
         yield payloads
         loaded.append(payloads)
@@ -78,7 +78,7 @@ def store_polls(polls: DataFrame, warehouse: Warehouse, as_of: datetime, keep_ne
 def archive_snapshots(polls: DataFrame, warehouse: Warehouse) -> None:
     """Append each poll that is JSON, and not archived yet, to `stations_raw`, numbered in fetch order."""
     archive = warehouse.table(STATIONS_RAW)
-    with temporary_checkpoints(warehouse.spark):
+    with scratch_scope(warehouse.spark):
         rows = archive.unseen(checkpoint(snapshots.project_archive(polls)).where("data IS NOT NULL"), ["poll_id"])
         archive.append(assign_ids(rows, archive.highest_id(), snapshots.POLL_ORDER))
 
@@ -113,7 +113,7 @@ def resolve_locations(landing: Landing, warehouse: Warehouse) -> None:
     """
     table = warehouse.table(STATION_LOCATIONS)
     responses = distinct_payloads(landing.read(GEOCODES), GEOCODES, warehouse.zone)
-    with temporary_checkpoints(warehouse.spark):
+    with scratch_scope(warehouse.spark):
         places = checkpoint(locations.response_places(responses))
         answers = locations.first_answers(places, warehouse.read(STATIONS), table.read())
         run_together(
@@ -134,7 +134,7 @@ def ingest_weather(landing: Landing, warehouse: Warehouse, as_of: datetime, keep
 
 def upsert_weather(responses: DataFrame, warehouse: Warehouse, as_of: datetime, keep_newer: bool = False) -> None:
     """Upsert the valid hours of `responses` and quarantine the rest."""
-    with temporary_checkpoints(warehouse.spark):
+    with scratch_scope(warehouse.spark):
         checked = checkpoint(weather.explode_weather_hours(responses))
         latest = weather.latest_weather(accepted(checked), warehouse.zone)
         run_together(

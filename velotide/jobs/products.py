@@ -1,16 +1,16 @@
-"""Derived tables and models that are kept in the warehouse. Each run replaces its tables."""
+"""Derived tables and models that are kept in the warehouse. Each run replaces what it covers."""
 
 from __future__ import annotations
 
 import uuid
-from datetime import datetime
+from datetime import datetime, time
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from velotide.models import hour_ahead, profiles
 from velotide.reports import stations, usage
-from velotide.schemas import AVAILABILITY, DOCKS
+from velotide.schemas import AVAILABILITY, DOCKS, TableSpec
 from velotide.sources.warehouse import Warehouse
 
 
@@ -26,10 +26,16 @@ def write_compact_readings(warehouse: Warehouse) -> DataFrame:
     )
 
 
-def write_station_sketches(warehouse: Warehouse) -> DataFrame:
-    """Write `hourly_station_sketches`, and return the hourly and daily station counts that they give."""
-    sketches = warehouse.publish("hourly_station_sketches", usage.hourly_station_sketches(warehouse.read(DOCKS)))
-    return usage.count_sketched_stations(sketches)
+def write_station_sketches(warehouse: Warehouse, since: datetime | None = None) -> DataFrame:
+    """Write `hourly_station_sketches`, and return the hourly and daily station counts that they give.
+
+    With `since`, only its date and later ones are sketched anew. Sketches outlive their readings.
+    """
+    start = None if since is None else datetime.combine(since, time.min)
+    sketches = usage.hourly_station_sketches(warehouse.read(DOCKS, start))
+    table = warehouse.table(TableSpec("hourly_station_sketches", dict(sketches.dtypes), dated_by="hour_start"))
+    table.replace_dates(sketches)
+    return usage.count_sketched_stations(table.read())
 
 
 def write_station_types(warehouse: Warehouse) -> DataFrame:

@@ -12,7 +12,7 @@ from velotide.plans.payloads import distinct_payloads, unreadable_payloads
 from velotide.plans.snapshots import explode_stations
 from velotide.plans.weather import explode_weather_hours, label_hours
 from velotide.schemas import AVAILABILITY, FEEDS, FORECASTS, GEOCODES, SNAPSHOTS, Feed, TableSpec
-from velotide.session import checkpoint, run_together, temporary_checkpoints
+from velotide.session import checkpoint, run_together, scratch_scope
 from velotide.sources.export import Export
 from velotide.sources.landing import Landing
 from velotide.sources.warehouse import Warehouse
@@ -81,7 +81,7 @@ def quarantined_payloads(warehouse: Warehouse) -> DataFrame:
 def validate_station_entries(landing: Landing | Export, warehouse: Warehouse) -> DataFrame:
     """Split landed entries into `accepted_entries` and `rejected_entries` without loading them; return the rejects."""
     polls = distinct_payloads(landing.read(SNAPSHOTS), SNAPSHOTS, warehouse.zone)
-    with temporary_checkpoints(warehouse.spark):
+    with scratch_scope(warehouse.spark):
         entries = checkpoint(explode_stations(polls))
         return _publish_split(warehouse, "entries", accepted(entries), rejected(entries))
 
@@ -89,7 +89,7 @@ def validate_station_entries(landing: Landing | Export, warehouse: Warehouse) ->
 def validate_weather_hours(landing: Landing | Export, warehouse: Warehouse) -> DataFrame:
     """Split landed hours into `accepted_hours` and `rejected_hours` without loading them; return the rejects."""
     responses = distinct_payloads(landing.read(FORECASTS), FORECASTS, warehouse.zone)
-    with temporary_checkpoints(warehouse.spark):
+    with scratch_scope(warehouse.spark):
         hours = checkpoint(explode_weather_hours(responses))
         return _publish_split(warehouse, "hours", label_hours(accepted(hours), warehouse.zone), rejected(hours))
 

@@ -14,7 +14,7 @@ from velotide.operators.lookups import lookup_join
 from velotide.operators.merge import IS_NEW, as_changes, upsert_changes, with_stored
 from velotide.plans.availability import closing_groups, enrich, filter_hour_slice, hour_slice, rollup_intervals
 from velotide.schemas import AVAILABILITY, DOCKS, STATION_LOCATIONS, STATIONS, WEATHER
-from velotide.session import checkpoint, run_together, temporary_checkpoints
+from velotide.session import checkpoint, run_together, scratch_scope
 from velotide.sources.spans import Span, in_spans
 from velotide.sources.warehouse import Warehouse
 
@@ -113,7 +113,7 @@ def _catch_up(warehouse: Warehouse, as_of: datetime, span: Span) -> DataFrame:
 def _quarantine_nameless(readings: DataFrame, warehouse: Warehouse, span: Span, grouping: Grouping) -> None:
     table = warehouse.table(REJECTED_AVAILABILITY)
     nameless = warehouse.read(STATIONS).where("name IS NULL").selectExpr("id AS station_id")
-    with temporary_checkpoints(warehouse.spark):
+    with scratch_scope(warehouse.spark):
         rows = closing_groups(grouping(lookup_join(readings, nameless, ["station_id"]))).selectExpr(
             *AVAILABILITY.key,
             "'nameless_station' AS reason",

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from velotide.files import Files
 from velotide.functions.clock import HOUR_SECONDS, is_weekend, wall_clock, wall_seconds
 from velotide.functions.status import has_bike_count
-from velotide.session import checkpoint, run_together, temporary_checkpoints
+from velotide.session import checkpoint, run_together, scratch_scope
 
 _SLOT = ["station_id", "weekend", "hour"]
 
@@ -160,7 +160,7 @@ def train(cases: DataFrame, target: Target, folder: str) -> None:
     """Fit a model for `target` on `cases` and save it in the new folder `folder`."""
     spark = cases.sparkSession
     described = _with_features(_with_other_days(cases), target.features)
-    with temporary_checkpoints(spark):
+    with scratch_scope(spark):
         examples, _ = run_together(
             spark,
             lambda: checkpoint(described.selectExpr("features", f"double({target.label}) AS label")),

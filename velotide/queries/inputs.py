@@ -2,11 +2,16 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 
 from velotide.plans.payloads import distinct_payloads
 from velotide.schemas import Feed, TableSpec
+from velotide.session import scratch_scope
 from velotide.sources.export import Export
+from velotide.sources.warehouse import Warehouse
 
 
 def table(spark: SparkSession, folder: str, source: TableSpec | Feed) -> DataFrame:
@@ -22,3 +27,11 @@ def tables(spark: SparkSession, folder: str, *specs: TableSpec) -> list[DataFram
 def payloads(spark: SparkSession, folder: str, feed: Feed) -> DataFrame:
     """The exported payloads of `feed`, each once."""
     return distinct_payloads(table(spark, folder, feed), feed)
+
+
+@contextmanager
+def trial(spark: SparkSession, folder: str, *starting_with: TableSpec) -> Iterator[tuple[Export, Warehouse]]:
+    """The export and a draft warehouse to run a job on. The draft outlives the block; landed files don't."""
+    export = Export(spark, folder)
+    with scratch_scope(spark):
+        yield export, export.draft(*starting_with)

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from velotide.jobs import cycle, imports, loads, quarantine, requests
 from velotide.plans.snapshots import valid_entries
 from velotide.queries.defaults import ALL_LOADED_AT, EXPORTED_AT, EXPORTED_AT_EPOCH, POLLS_LOADED_AT
-from velotide.queries.inputs import payloads
+from velotide.queries.inputs import payloads, trial
 from velotide.schemas import (
     AVAILABILITY,
     DOCKS,
@@ -29,9 +29,8 @@ from velotide.sources.export import Export
 
 def ingest_snapshots(spark: SparkSession, folder: str, as_of: datetime = POLLS_LOADED_AT) -> DataFrame:
     """Load the landed polls into archive, stations and readings; return the readings appended."""
-    export = Export(spark, folder)
-    warehouse = export.draft(STATIONS_RAW, STATIONS, DOCKS)
-    loads.ingest_snapshots(export.land(SNAPSHOTS), warehouse, as_of)
+    with trial(spark, folder, STATIONS_RAW, STATIONS, DOCKS) as (export, warehouse):
+        loads.ingest_snapshots(export.land(SNAPSHOTS), warehouse, as_of)
     return warehouse.table(DOCKS).read().where("poll_id IS NOT NULL").select(*DOCKS.columns)
 
 
@@ -58,32 +57,29 @@ def repair_docks_from_archive(spark: SparkSession, folder: str) -> DataFrame:
 
 def resolve_locations(spark: SparkSession, folder: str) -> DataFrame:
     """Place the unlocated stations from the landed geocode responses; return the rows appended."""
-    export = Export(spark, folder)
-    warehouse = export.draft(STATIONS, STATION_LOCATIONS)
-    highest = warehouse.table(STATION_LOCATIONS).highest_id()
-    loads.resolve_locations(export.land(GEOCODES), warehouse)
+    with trial(spark, folder, STATIONS, STATION_LOCATIONS) as (export, warehouse):
+        highest = warehouse.table(STATION_LOCATIONS).highest_id()
+        loads.resolve_locations(export.land(GEOCODES), warehouse)
     return warehouse.read(STATION_LOCATIONS).where(f"id > {highest}")
 
 
 def ingest_weather(spark: SparkSession, folder: str, as_of: datetime = ALL_LOADED_AT) -> DataFrame:
     """Load the landed weather responses; return the whole weather table."""
-    export = Export(spark, folder)
-    warehouse = export.draft(WEATHER)
-    loads.ingest_weather(export.land(FORECASTS), warehouse, as_of)
+    with trial(spark, folder, WEATHER) as (export, warehouse):
+        loads.ingest_weather(export.land(FORECASTS), warehouse, as_of)
     return warehouse.read(WEATHER)
 
 
 def run_update_cycle(spark: SparkSession, folder: str, as_of: datetime = ALL_LOADED_AT) -> DataFrame:
     """Run all loads, the rollup and the refresh; return each table's size before and after."""
-    export = Export(spark, folder)
-    return cycle.run_update_cycle(export.land(*FEEDS), export.draft(*STORED_TABLES), as_of)
+    with trial(spark, folder, *STORED_TABLES) as (export, warehouse):
+        return cycle.run_update_cycle(export.land(*FEEDS), warehouse, as_of)
 
 
 def cold_start_availability(spark: SparkSession, folder: str, as_of: datetime = ALL_LOADED_AT) -> DataFrame:
     """Create all six tables from the landed payloads alone; return the gist of availability."""
-    export = Export(spark, folder)
-    warehouse = export.draft()
-    cycle.run_jobs(export.land(*FEEDS), warehouse, as_of)
+    with trial(spark, folder) as (export, warehouse):
+        cycle.run_jobs(export.land(*FEEDS), warehouse, as_of)
     return warehouse.read(AVAILABILITY).select(
         *AVAILABILITY.key,
         *("station_name", "station_status", "available_bikes", "available_docks"),
@@ -110,9 +106,8 @@ def missing_weather_requests(spark: SparkSession, folder: str, as_of: datetime =
 
 def quarantine_payloads(spark: SparkSession, folder: str) -> DataFrame:
     """Quarantine the unreadable payloads of all three feeds; return them with their reasons."""
-    export = Export(spark, folder)
-    warehouse = export.draft()
-    quarantine.quarantine_payloads(export, warehouse)
+    with trial(spark, folder) as (export, warehouse):
+        quarantine.quarantine_payloads(export, warehouse)
     return quarantine.quarantined_payloads(warehouse)
 
 

@@ -18,7 +18,7 @@ from velotide.operators import lookups, merge, ordering
 from velotide.plans import availability, locations, refresh, requests, snapshots, weather
 from velotide.plans.payloads import decode_payloads
 from velotide.queries.defaults import ALL_LOADED_AT, EXPORTED_AT, POLLS_LOADED_AT, REFRESHED_AT
-from velotide.queries.inputs import payloads, table, tables
+from velotide.queries.inputs import payloads, table, tables, trial
 from velotide.reports.stations import latest_readings
 from velotide.schemas import (
     AVAILABILITY,
@@ -194,9 +194,8 @@ def request_key(spark: SparkSession, folder: str) -> DataFrame:
 
 def append_locations(spark: SparkSession, folder: str) -> DataFrame:
     """Append the places of unlocated stations; return the whole location table."""
-    export = Export(spark, folder)
-    warehouse = export.draft(STATIONS, STATION_LOCATIONS)
-    loads.resolve_locations(export.land(GEOCODES), warehouse)
+    with trial(spark, folder, STATIONS, STATION_LOCATIONS) as (export, warehouse):
+        loads.resolve_locations(export.land(GEOCODES), warehouse)
     return warehouse.read(STATION_LOCATIONS)
 
 

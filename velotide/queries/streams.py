@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from velotide.plans.availability import READING_ORDER
+from velotide.queries.inputs import trial
 from velotide.schemas import (
     AVAILABILITY,
     DOCKS,
@@ -15,63 +16,55 @@ from velotide.schemas import (
     WEATHER,
     WEATHER_COPIES,
 )
-from velotide.sources.export import Export
 from velotide.streaming import availability, loads, monitors
 
 
 def stream_docks(spark: SparkSession, folder: str) -> DataFrame:
     """The readings appended from a stream of polls, each with its poll and list position."""
-    export = Export(spark, folder)
-    warehouse = export.draft()
-    loads.stream_docks(export.replay(SNAPSHOTS), warehouse).awaitTermination()
+    with trial(spark, folder) as (export, warehouse):
+        loads.stream_docks(export.replay(SNAPSHOTS), warehouse).awaitTermination()
     return warehouse.table(DOCKS).read().select(*DOCKS.lineage, *DOCKS.columns).drop("id")
 
 
 def stream_upsert_stations(spark: SparkSession, folder: str) -> DataFrame:
     """The stations after a stream of polls, each with the fetch time of the entry that it holds."""
-    export = Export(spark, folder)
-    warehouse = export.draft(STATIONS)
-    loads.stream_upsert_stations(export.replay(SNAPSHOTS), warehouse).awaitTermination()
+    with trial(spark, folder, STATIONS) as (export, warehouse):
+        loads.stream_upsert_stations(export.replay(SNAPSHOTS), warehouse).awaitTermination()
     return warehouse.table(STATIONS).read().selectExpr(*STATIONS.data_columns, "fetched_at AS last_fetched_at")
 
 
 def stream_upsert_weather(spark: SparkSession, folder: str) -> DataFrame:
     """The weather that a stream of responses builds from nothing, each hour with its fetch time."""
-    export = Export(spark, folder)
-    warehouse = export.draft()
-    loads.stream_upsert_weather(export.replay(FORECASTS), warehouse).awaitTermination()
+    with trial(spark, folder) as (export, warehouse):
+        loads.stream_upsert_weather(export.replay(FORECASTS), warehouse).awaitTermination()
     return warehouse.table(WEATHER).read().select(*WEATHER.data_columns, "fetched_at")
 
 
 def stream_new_stations(spark: SparkSession, folder: str) -> DataFrame:
     """The geocode requests raised as unlocated stations first show up in a stream of polls."""
-    export = Export(spark, folder)
-    warehouse = export.draft(STATION_LOCATIONS)
-    loads.stream_new_stations(export.replay(SNAPSHOTS), warehouse).awaitTermination()
+    with trial(spark, folder, STATION_LOCATIONS) as (export, warehouse):
+        loads.stream_new_stations(export.replay(SNAPSHOTS), warehouse).awaitTermination()
     return warehouse.read(loads.NEW_STATION_REQUESTS)
 
 
 def stream_refresh_weather(spark: SparkSession, folder: str) -> DataFrame:
     """The availability rows whose forecast a stream of responses has replaced with an observation."""
-    export = Export(spark, folder)
-    warehouse = export.draft(AVAILABILITY)
-    loads.stream_refresh_weather(export.replay(FORECASTS), warehouse).awaitTermination()
+    with trial(spark, folder, AVAILABILITY) as (export, warehouse):
+        loads.stream_refresh_weather(export.replay(FORECASTS), warehouse).awaitTermination()
     return warehouse.read(loads.WEATHER_CORRECTIONS)
 
 
 def stream_availability(spark: SparkSession, folder: str) -> DataFrame:
     """The availability built from readings in their order of arrival, late ones included."""
-    export = Export(spark, folder)
-    warehouse = export.draft(STATIONS, STATION_LOCATIONS, WEATHER)
-    availability.stream_availability(export.replay_readings("id"), warehouse).awaitTermination()
+    with trial(spark, folder, STATIONS, STATION_LOCATIONS, WEATHER) as (export, warehouse):
+        availability.stream_availability(export.replay_readings("id"), warehouse).awaitTermination()
     return warehouse.read(AVAILABILITY).select(*AVAILABILITY.data_columns)
 
 
 def stream_feed_to_availability(spark: SparkSession, folder: str) -> DataFrame:
     """The availability built straight from a stream of polls, without station name and position."""
-    export = Export(spark, folder)
-    warehouse = export.draft(STATION_LOCATIONS, WEATHER)
-    availability.stream_feed_to_availability(export.replay(SNAPSHOTS), warehouse).awaitTermination()
+    with trial(spark, folder, STATION_LOCATIONS, WEATHER) as (export, warehouse):
+        availability.stream_feed_to_availability(export.replay(SNAPSHOTS), warehouse).awaitTermination()
     return warehouse.read(AVAILABILITY).select(
         *AVAILABILITY.key,
         "station_status",
@@ -86,39 +79,34 @@ def stream_feed_to_availability(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_enrich_readings(spark: SparkSession, folder: str) -> DataFrame:
     """Each arriving reading of a known station, with station, place and weather."""
-    export = Export(spark, folder)
-    warehouse = export.draft(STATIONS, STATION_LOCATIONS, WEATHER)
-    availability.stream_enrich_readings(export.replay_readings("id"), warehouse).awaitTermination()
+    with trial(spark, folder, STATIONS, STATION_LOCATIONS, WEATHER) as (export, warehouse):
+        availability.stream_enrich_readings(export.replay_readings("id"), warehouse).awaitTermination()
     return warehouse.read(availability.ENRICHED_READINGS)
 
 
 def stream_rollup(spark: SparkSession, folder: str) -> DataFrame:
     """Each station's extremes per status in the quarter hours that the watermark has closed."""
-    export = Export(spark, folder)
-    warehouse = export.draft()
-    monitors.stream_rollup(export.replay_readings(*READING_ORDER), warehouse).awaitTermination()
+    with trial(spark, folder) as (export, warehouse):
+        monitors.stream_rollup(export.replay_readings(*READING_ORDER), warehouse).awaitTermination()
     return monitors.read_appended(warehouse, monitors.CLOSED_INTERVALS)
 
 
 def stream_silent_stations(spark: SparkSession, folder: str) -> DataFrame:
     """The stretches of reporting after which a station fell silent."""
-    export = Export(spark, folder)
-    warehouse = export.draft()
-    monitors.stream_silent_stations(export.replay_readings(*READING_ORDER), warehouse).awaitTermination()
+    with trial(spark, folder) as (export, warehouse):
+        monitors.stream_silent_stations(export.replay_readings(*READING_ORDER), warehouse).awaitTermination()
     return monitors.read_appended(warehouse, monitors.SILENT_STATIONS)
 
 
 def stream_shortage_alerts(spark: SparkSession, folder: str) -> DataFrame:
     """The alerts raised for working stations that had no bikes for half an hour."""
-    export = Export(spark, folder)
-    warehouse = export.draft()
-    monitors.stream_shortage_alerts(export.replay_readings(*READING_ORDER), warehouse).awaitTermination()
+    with trial(spark, folder) as (export, warehouse):
+        monitors.stream_shortage_alerts(export.replay_readings(*READING_ORDER), warehouse).awaitTermination()
     return warehouse.read(monitors.SHORTAGE_ALERTS)
 
 
 def stream_zip_shortage(spark: SparkSession, folder: str) -> DataFrame:
     """Each postal code's share of empty readings in sliding windows of one hour."""
-    export = Export(spark, folder)
-    warehouse = export.draft(STATION_LOCATIONS)
-    monitors.stream_zip_shortage(export.replay_readings(*READING_ORDER), warehouse).awaitTermination()
+    with trial(spark, folder, STATION_LOCATIONS) as (export, warehouse):
+        monitors.stream_zip_shortage(export.replay_readings(*READING_ORDER), warehouse).awaitTermination()
     return warehouse.read(monitors.ZIP_SHORTAGE)

@@ -14,10 +14,18 @@ from pyspark.util import inheritable_thread_target
 
 from velotide.files import Files
 
-RECOMMENDED_SETTINGS = {
+# Fixed once a session has started.
+STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
+    # One batch of a load compiles more than the default hundred classes, which the next would compile again.
+    "spark.sql.codegen.cache.maxEntries": "1000",
+    # Recording a Python call site for every column expression slows down plan building.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
+# Used unless the cluster or the caller has chosen otherwise.
+DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.enabled": "true",
     # Split a hot join key even when that costs the next operator a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # JSON allows a field to be named twice; the last value then counts.
@@ -26,20 +34,19 @@ RECOMMENDED_SETTINGS = {
     # few megabytes for little work: it broadcasts millions of rows, or reads them in a single task.
     "spark.sql.sources.fileCompressionFactor": "10",
     "spark.sql.files.openCostInBytes": "512k",
-    # One batch of a load compiles more than the default hundred classes, which the next would compile again.
-    "spark.sql.codegen.cache.maxEntries": "1000",
-    # Recording a Python call site for every column expression slows down plan building.
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
-# The checkpoint folders made so far inside the innermost `temporary_checkpoints` block, if there is one.
-_temporary: ContextVar[list[str] | None] = ContextVar("temporary_checkpoints", default=None)
+# The temporary folders handed out so far inside the innermost `scratch_scope`, if there is one.
+_scope: ContextVar[list[str] | None] = ContextVar("scratch_scope", default=None)
 
 
 def build_session(name: str = "velotide", settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Start or reuse a session with the recommended settings, overridden by `settings`."""
-    builder = SparkSession.builder.appName(name)
-    return builder.config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()
+    """Start or reuse a session that suits these jobs. `settings` override everything else."""
+    spark = SparkSession.builder.appName(name).config(map={**STARTUP_SETTINGS, **(settings or {})}).getOrCreate()
+    for key, value in DEFAULT_SETTINGS.items():
+        if spark.conf.get(key, None) is None:
+            spark.conf.set(key, value)
+    return spark
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -48,15 +55,13 @@ def shared_folder(spark: SparkSession) -> str:
     Only a single-machine session may go without the setting; it then gets a temporary folder.
     """
     context = spark.sparkContext
-    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if not folder:
+    if folder := spark.conf.get("spark.checkpoint.dir", None):
+        return folder.rstrip("/")
+    if context.getCheckpointDir() is None:
         if not context.master.startswith("local"):
             raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
-        folder = tempfile.mkdtemp(prefix="velotide-")
-        spark.conf.set("spark.checkpoint.dir", folder)
-    if context.getCheckpointDir() is None:
-        context.setCheckpointDir(folder)
-    return folder.rstrip("/")
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="velotide-"))
+    return context.getCheckpointDir()
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
@@ -64,32 +69,38 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/velotide/{label}-{uuid.uuid4().hex}"
 
 
-def checkpoint(rows: DataFrame) -> DataFrame:
-    """Compute `rows` now and keep them in the shared folder, where they outlive any executor.
-
-    They are kept as Parquet, so later plans prune their columns and know their true size.
-    """
-    spark = rows.sparkSession
-    folder = scratch_folder(spark, "checkpoint")
-    if (made := _temporary.get()) is not None:
+def temporary_folder(spark: SparkSession, label: str) -> str:
+    """A `scratch_folder` that is removed at the end of the enclosing `scratch_scope`, if there is one."""
+    folder = scratch_folder(spark, label)
+    if (made := _scope.get()) is not None:
         made.append(folder)
-    rows.write.parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    return folder
 
 
 @contextmanager
-def temporary_checkpoints(spark: SparkSession) -> Iterator[None]:
-    """Remove, when the block ends, the checkpoints that were made inside it."""
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove, when the block ends, the checkpoints and other temporary folders that were made inside it."""
     made: list[str] = []
-    token = _temporary.set(made)
+    token = _scope.set(made)
     try:
         yield
     finally:
-        _temporary.reset(token)
+        _scope.reset(token)
         for folder in made:
             Files(spark, folder).discard(folder)
 
 
+def checkpoint(rows: DataFrame) -> DataFrame:
+    """Compute `rows` now and keep them in the shared folder, where they outlive any executor.
+
+    They are kept as Parquet, so later plans prune their columns and know their true size.
+    """
+    spark = rows.sparkSession
+    folder = temporary_folder(spark, "checkpoint")
+    rows.write.parquet(folder)
+    return spark.read.schema(rows.schema).parquet(folder)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache `rows` for the actions inside the block. Lost partitions are recomputed."""

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from velotide.files import Files
 from velotide.schemas import DOCKS, Feed, TableSpec, ddl
-from velotide.session import run_together, scratch_folder
+from velotide.session import run_together, scratch_folder, temporary_folder
 from velotide.sources.landing import Landing
 from velotide.sources.readings import watch_readings
 from velotide.sources.spans import dates_of, within
@@ -47,19 +47,19 @@ class Export:
 
     def land(self, *feeds: Feed) -> Landing:
         """A new landing area that holds the exported payloads of `feeds`, unchanged."""
-        landing = Landing(self.spark, scratch_folder(self.spark, "landing"))
+        landing = Landing(self.spark, temporary_folder(self.spark, "landing"))
         run_together(self.spark, *(partial(landing.deliver, feed, self.read(feed)) for feed in feeds))
         return landing
 
     def replay(self, feed: Feed, batches: int = REPLAY_BATCHES) -> Landing:
         """A new landing area from which a stream takes `feed` in landing order, in `batches` batches."""
-        landing = Landing(self.spark, scratch_folder(self.spark, "landing"))
+        landing = Landing(self.spark, temporary_folder(self.spark, "landing"))
         landing.files_per_batch = self._write_in_order(feed, [feed.payload_id], landing.folder(feed), "json", batches)
         return landing
 
     def replay_readings(self, *order: str, batches: int = REPLAY_BATCHES) -> DataFrame:
         """All readings as a stream of `batches` batches that follow each other in `order`."""
-        folder = scratch_folder(self.spark, "readings")
+        folder = temporary_folder(self.spark, "readings")
         return watch_readings(self.spark, folder, self._write_in_order(DOCKS, order, folder, "parquet", batches))
 
     def _write_in_order(
@@ -70,7 +70,7 @@ class Export:
         self.read(source).repartitionByRange(ranges, *order).write.format(file_format).save(folder)
         files = Files(self.spark, folder)
         names = files.names(folder)
-        # A file stream takes the oldest files first.
+        # A file stream takes the oldest files first, so this needs a file system on which times can be set.
         oldest = int(time.time()) - len(names)
         for age, name in enumerate(names):
             files.set_modified(f"{folder}/{name}", 1000 * (oldest + age))

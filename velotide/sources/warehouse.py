@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from velotide.files import Files
 from velotide.functions.clock import LOCAL_ZONE
 from velotide.operators.merge import IS_NEW, upsert_changes
-from velotide.schemas import TableSpec, ddl
+from velotide.schemas import STORED_TABLES, TableSpec, ddl
 from velotide.sources.spans import dates_of, within
 
 # A staged write has up to three folders: rows to add, new contents of some dates, or a whole table.
@@ -264,9 +264,9 @@ class Warehouse:
         self.zone = zone
 
     def read(self, spec: TableSpec, start: datetime | None = None, end: datetime | None = None) -> DataFrame:
-        """A table's declared columns, optionally for `start <= time < end` only. Never writes."""
+        """A table's declared columns; if it is stored by date, only for `start <= time < end`. Never writes."""
         table = self._table(spec)
-        rows = table.read() if start is None and end is None else table.between(start, end)
+        rows = table.between(start, end) if spec.dated_by and (start or end) else table.read()
         return rows.drop(*spec.lineage)
 
     def dates(self, spec: TableSpec) -> set[date]:
@@ -285,6 +285,11 @@ class Warehouse:
         table.replace(rows)
         return table.read()
 
+    def create_views(self, start: datetime | None = None, end: datetime | None = None) -> None:
+        """Let `spark.sql` see the six tables as they are now; those stored by date, from `start` to `end`."""
+        for spec in STORED_TABLES:
+            self.read(spec, start, end).createOrReplaceTempView(spec.name)
+
     def checkpoint_folder(self, stream: str) -> str:
         """Where the stream called `stream` keeps its offsets and state."""
         return f"{self.root}/_checkpoints/{stream}"

@@ -9,7 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from velotide.plans.payloads import distinct_payloads
 from velotide.schemas import Feed
-from velotide.session import temporary_checkpoints
+from velotide.session import scratch_scope
 from velotide.sources.landing import Landing
 from velotide.sources.warehouse import Warehouse
 
@@ -31,7 +31,7 @@ def for_each_batch(
     """Pass each micro-batch to `handle`, which must be safe to repeat: a stop replays the open batch."""
 
     def run(batch: DataFrame, _batch_id: int) -> None:
-        with temporary_checkpoints(warehouse.spark):
+        with scratch_scope(warehouse.spark):
             handle(batch)
 
     return start(stream.writeStream.outputMode(mode).foreachBatch(run), warehouse, name, every)
