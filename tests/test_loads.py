@@ -122,6 +122,16 @@ def test_repair_appends_only_what_the_log_lacks(warehouse):
     assert rows_of(warehouse.read(DOCKS), "id", "station_id", "available_bikes") == [(7, 1, None), (8, 2, 2)]
 
 
+def test_a_load_that_is_rerun_after_a_repair_adds_nothing_twice(landing, warehouse, monkeypatch):
+    landing.drop(SNAPSHOTS, poll(1, NOW, entry(1), entry(2)))
+    with monkeypatch.context() as patch, pytest.raises(RuntimeError, match="stopped"):
+        patch.setattr(loads, "append_docks", fail)
+        loads.ingest_snapshots(landing, warehouse, NOW)
+    assert loads.repair_docks(warehouse).count() == 2
+    loads.ingest_snapshots(landing, warehouse, NOW)
+    assert rows_of(warehouse.read(DOCKS), "id", "station_id") == [(1, 1), (2, 2)]
+
+
 def test_places_are_picked_in_document_order(landing, warehouse):
     hood, code, borough = "neighborhood", "postal_code", "sublocality"
     store(warehouse, STATIONS, [station(id) for id in range(1, 8)])

@@ -5,7 +5,6 @@ from __future__ import annotations
 from collections.abc import Iterator
 from contextlib import contextmanager
 from datetime import datetime
-from functools import reduce
 
 from pyspark.sql import DataFrame
 
@@ -29,7 +28,6 @@ from velotide.schemas import (
 )
 from velotide.session import checkpoint, run_together, scratch_scope
 from velotide.sources.landing import Landing
-from velotide.sources.spans import spans_of
 from velotide.sources.warehouse import Warehouse
 
 
@@ -96,13 +94,15 @@ def append_docks(entries: DataFrame, warehouse: Warehouse) -> None:
 
 
 def repair_docks(warehouse: Warehouse, start: datetime | None = None, end: datetime | None = None) -> DataFrame:
-    """Append the readings that archived polls hold and `docks` lacks, and return them."""
+    """Append the readings that archived polls hold and `docks` lacks, and return them.
+
+    They are stored with their poll's id, so a rerun of the load that lost them won't add them again.
+    """
     docks = warehouse.table(DOCKS)
-    archive = warehouse.read(STATIONS_RAW, start, end)
-    logged = (docks.between(*span) for span in spans_of(archive, "created_at"))
-    lost = checkpoint(snapshots.lost_readings(archive, reduce(DataFrame.unionByName, logged, docks.read([]))))
+    archive = warehouse.table(STATIONS_RAW).between(start, end)
+    lost = checkpoint(snapshots.lost_readings(archive, docks.read_around(archive)))
     docks.append(assign_ids(lost, docks.highest_id(), ["archive_id"], "pos"))
-    return lost.drop("pos")
+    return lost.drop(*DOCKS.lineage)
 
 
 def resolve_locations(landing: Landing, warehouse: Warehouse) -> None:

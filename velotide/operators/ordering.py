@@ -35,9 +35,8 @@ def _with_carry(blocks: DataFrame, total: Column, combine: Callable[[int, int],
     totals = dict(blocks.groupBy("block").agg(F.coalesce(total, F.lit(neutral))).collect())
     earlier = (totals.get(block, neutral) for block in range(max(totals, default=0)))
     carries = [f"{carry}L" for carry in accumulate(earlier, combine, initial=neutral)]
-    return blocks.repartitionById(len(carries), "block").selectExpr(
-        "*", f"array({', '.join(carries)})[block] AS _carry"
-    )
+    carry = F.expr(f"array({', '.join(carries)})[block]")
+    return blocks.repartitionById(len(carries), "block").withColumn("_carry", carry)
 
 
 def _so_far(order: Sequence[str]) -> WindowSpec:

@@ -55,9 +55,8 @@ def response_places(responses: DataFrame) -> DataFrame:
 
 def anti_join_located(stations: DataFrame, locations: DataFrame) -> DataFrame:
     """The stations, by `station_id`, that have no location row. A row without a place still counts."""
-    return stations.withColumnRenamed("id", "station_id").join(
-        locations.select("station_id").distinct(), "station_id", "left_anti"
-    )
+    located = locations.select("station_id").distinct()
+    return stations.withColumnRenamed("id", "station_id").join(located, "station_id", "left_anti")
 
 
 def count_locations(stations: DataFrame, locations: DataFrame) -> DataFrame:

@@ -28,9 +28,12 @@ def _with_fields(rows: DataFrame, struct: str) -> DataFrame:
     return rows.selectExpr("*", f"inline(array({struct}))")
 
 
-def decode_payloads(payloads: DataFrame, feed: Feed, element_type: str) -> DataFrame:
-    """Add a payload's list as `items`, or else its `fault`. Only unreadable payloads keep their `body`."""
-    return _with_fields(payloads, decode_payload("body", feed.list_path, f"array<{element_type}>")).selectExpr(
+def decode_payloads(payloads: DataFrame, feed: Feed, item_type: str = "boolean") -> DataFrame:
+    """Add a payload's list as `items`, or else its `fault`. Only unreadable payloads keep their `body`.
+
+    The default `item_type` fits no object, and so gives the list's length without decoding its elements.
+    """
+    return _with_fields(payloads, decode_payload("body", feed.list_path, f"array<{item_type}>")).selectExpr(
         "* EXCEPT (body, fault, value)",
         "IF(value IS NULL, body, NULL) AS body",
         "IF(value IS NULL, coalesce(fault, 'no_list'), NULL) AS fault",
@@ -67,5 +70,5 @@ def check_items(items: DataFrame, checks: Iterable[Check]) -> DataFrame:
 
 def unreadable_payloads(payloads: DataFrame, feed: Feed) -> DataFrame:
     """The unreadable payloads, each with its `reason` and its body as `content`. Elements aren't decoded."""
-    checked = apply_checks(decode_payloads(payloads, feed, "boolean"), PAYLOAD_CHECKS)
+    checked = apply_checks(decode_payloads(payloads, feed), PAYLOAD_CHECKS)
     return checked.where("fault IS NOT NULL").withColumnRenamed("body", "content").drop("fault", "items")

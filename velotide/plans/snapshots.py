@@ -81,9 +81,9 @@ def project_archive(polls: DataFrame) -> DataFrame:
 
 def lost_readings(archive: DataFrame, docks: DataFrame) -> DataFrame:
     """The readings that archived polls hold and `docks` lacks, one per station and time."""
-    polls = archive.selectExpr("id AS archive_id", "data AS body", "created_at")
+    polls = archive.selectExpr("id AS archive_id", "poll_id", "data AS body", "created_at")
     readings = valid_entries(polls).selectExpr(
-        "station_id", *READING_FIELDS, "status AS station_status", "created_at", "archive_id", "pos"
+        "station_id", *READING_FIELDS, "status AS station_status", "created_at", "archive_id", *DOCKS.lineage
     )
     key = ["station_id", "created_at"]
     last = latest_per_key(readings, key, ["archive_id", "pos"])

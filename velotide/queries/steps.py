@@ -41,7 +41,7 @@ from velotide.sources.export import Export
 
 
 def _landed(spark: SparkSession, folder: str, feed: Feed, noun: str) -> DataFrame:
-    decoded = decode_payloads(Export(spark, folder).land(feed).read(feed), feed, "boolean")
+    decoded = decode_payloads(Export(spark, folder).land(feed).read(feed), feed)
     return decoded.selectExpr("* EXCEPT (body, fault, items)", f"array_size(items) AS {noun}")
 
 

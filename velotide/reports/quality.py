@@ -50,7 +50,7 @@ def rollup_reading_accounting(docks: DataFrame, stations: DataFrame) -> DataFram
 
 def feed_health(polls: DataFrame) -> DataFrame:
     """Per local hour of fetching, the polls that landed: repeated, unreadable, or behind a later-fetched one."""
-    decoded = decode_payloads(polls, SNAPSHOTS, "boolean")
+    decoded = decode_payloads(polls, SNAPSHOTS)
     sized = checkpoint(decoded.selectExpr("* EXCEPT (body, fault, items)", "array_size(items) AS entries"))
     return (
         running_max(sized, ["poll_id"], "fetched_at", "newest")

@@ -100,8 +100,8 @@ class _DraftTable(Table):
             exported = exported.where(F.to_date(self.spec.dated_by).isin(list(dates)))
         return exported.unionByName(super().read(dates))
 
-    def between(self, start: datetime | None, end: datetime | None) -> DataFrame:
-        return within(self.read(), self.spec.dated_by, start, end)
+    def between(self, start: datetime | None, end: datetime | None, dates: Collection[date] | None = None) -> DataFrame:
+        return within(self.read(dates), self.spec.dated_by, start, end)
 
     def dates(self) -> set[date]:
         return dates_of(self._exported, self.spec.dated_by) | super().dates()

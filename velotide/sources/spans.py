@@ -36,6 +36,12 @@ def dates_of(rows: DataFrame, column: str) -> set[date]:
     return {day for (day,) in rows.select(F.to_date(column)).distinct().collect()}
 
 
+def hours_by_date(rows: DataFrame, column: str) -> dict[date, Span]:
+    """For each date of the time `column`, the whole hours from its first row to its last."""
+    extents = rows.groupBy(F.to_date(column)).agg(F.min(column), F.max(column)).collect()
+    return {day: (start_of_hour(first), start_of_hour(last) + timedelta(hours=1)) for day, first, last in extents}
+
+
 def in_spans(dates: Iterable[date]) -> list[Span]:
     """Consecutive spans of whole days that cover `dates`, each with at most `DATES_PER_WRITE` of them."""
     midnights = sorted(datetime.combine(day, time.min) for day in dates)
@@ -48,8 +54,7 @@ def spans_of(rows: DataFrame, column: str) -> list[Span]:
     One very late row in a batch thus costs a look at its own date, not at all those since.
     """
     spans: list[Span] = []
-    for day, first, last in sorted(rows.groupBy(F.to_date(column)).agg(F.min(column), F.max(column)).collect()):
-        start, end = start_of_hour(first), start_of_hour(last) + timedelta(hours=1)
+    for day, (start, end) in sorted(hours_by_date(rows, column).items()):
         if spans and _can_extend(spans[-1], day):
             start, _ = spans.pop()
         spans.append((start, end))

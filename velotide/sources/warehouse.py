@@ -22,7 +22,7 @@ from velotide.files import Files
 from velotide.functions.clock import LOCAL_ZONE
 from velotide.operators.merge import IS_NEW, upsert_changes
 from velotide.schemas import STORED_TABLES, TableSpec, ddl
-from velotide.sources.spans import dates_of, within
+from velotide.sources.spans import hours_by_date, within
 
 # A staged write has up to three folders: rows to add, new contents of some dates, or a whole table.
 _ADDED, _REVISED, _WHOLE = f"{IS_NEW}=true", f"{IS_NEW}=false", "whole"
@@ -54,28 +54,31 @@ class Table:
         """The stored rows. With `dates`, other dates' files are neither read nor listed."""
         return self._scan(self._paths(lambda day: dates is None or day is UNDATED or day in dates))
 
-    def between(self, start: datetime | None, end: datetime | None) -> DataFrame:
-        """The rows with `start <= time < end`; None leaves that side open.
+    def between(self, start: datetime | None, end: datetime | None, dates: Collection[date] | None = None) -> DataFrame:
+        """The rows with `start <= time < end`, on `dates` if given; None leaves a side open.
 
         Other dates aren't listed, and within a date, the row groups of other hours aren't read.
         """
         first, last = start or datetime.min, (end or datetime.max) - timedelta.resolution
-        rows = self._scan(self._paths(lambda day: first.date() <= day <= last.date()), {_HOUR: "int"})
-        rows = rows.where(f"{_HOUR} BETWEEN {_hour_number(first)} AND {_hour_number(last)}").drop(_HOUR)
-        return within(rows, self.spec.dated_by, start, end)
+        paths = self._paths(lambda day: first.date() <= day <= last.date() and (dates is None or day in dates))
+        rows = self._scan(paths, {_HOUR: "int"}).where(
+            f"{_HOUR} BETWEEN {_hour_number(first)} AND {_hour_number(last)}"
+        )
+        return within(rows.drop(_HOUR), self.spec.dated_by, start, end)
 
     def dates(self) -> set[date]:
         """The dates that have rows."""
         return set(self._folders())
 
     def read_around(self, rows: DataFrame) -> DataFrame:
-        """The stored rows that share a date with some of `rows`."""
+        """The stored rows on the dates of `rows`, from their first hour to their last."""
         if self.spec.dated_by is None or self.is_empty():
             return self.read()
-        return self.read(dates_of(rows, self.spec.dated_by))
+        hours = hours_by_date(rows, self.spec.dated_by)
+        return self.between(hours[min(hours)][0], hours[max(hours)][1], hours) if hours else self.read([])
 
     def unseen(self, rows: DataFrame, on: Sequence[str]) -> DataFrame:
-        """Those of `rows` whose `on` columns are not stored on their date yet."""
+        """Those of `rows` whose `on` columns aren't stored yet. Rows that agree in `on` must agree in time."""
         return rows.join(self.read_around(rows).select(*on).distinct(), list(on), "left_anti")
 
     def is_empty(self) -> bool:
