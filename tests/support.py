@@ -180,6 +180,6 @@ def assert_same_table(found, expected):
         assert found[name].type == expected[name].type, name
         if not found[name].equals(expected[name]):
             wanted = expected[name].to_pylist()
-            assert found[name].to_pylist() == (
-                pytest.approx(wanted, rel=1e-9, abs=1e-9) if name in inexact else wanted
-            ), name
+            if name in inexact:
+                wanted = pytest.approx(wanted, rel=1e-9, abs=1e-9)
+            assert found[name].to_pylist() == wanted, name

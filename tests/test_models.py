@@ -101,7 +101,9 @@ def test_an_unseen_station_gets_a_forecast_even_from_a_flat_or_missing_history(w
     assert rows_of(products.train_empty_forecast(warehouse, cutoff), "station_id", "p_empty") == [(2, 0.0)]
 
 
-def test_station_types_are_tight_and_repeat(spark, folder):
+@pytest.mark.parametrize("size", ["sf0.001", "sf0.01", "sf0.1"])
+def test_station_types_are_tight_and_repeat(spark, data_dir, size):
+    folder = data_dir / size
     found, again = (rows_of(queries.cluster_station_profiles(spark, folder)) for _ in range(2))
     assert [row[2] for row in found] == [row[2] for row in again]
     hourly = run_sql(

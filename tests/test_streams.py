@@ -1,5 +1,6 @@
 """Streams across restarts, replayed batches, and late and repeated input."""
 
+from itertools import pairwise
 from pathlib import Path
 
 import pytest
@@ -20,6 +21,7 @@ from tests.support import (
     station,
     store,
 )
+from velotide import Export
 from velotide.jobs.quarantine import QUARANTINES
 from velotide.schemas import (
     AVAILABILITY,
@@ -33,6 +35,7 @@ from velotide.schemas import (
 )
 from velotide.sources.readings import watch_readings
 from velotide.streaming import availability, loads, monitors
+from velotide.streaming.runner import for_each_batch
 
 
 def forget_last_commit(warehouse):
@@ -70,6 +73,29 @@ def send(spark, warehouse, tmp_path):
     return run
 
 
+def test_a_replay_delivers_every_reading_in_ordered_batches(spark, data_dir, warehouse):
+    export = Export(spark, data_dir / "sf0.001")
+    batches = []
+
+    def note(batch):
+        batches.append(batch.selectExpr("min(created_at) AS first", "max(created_at) AS last", "count(*) AS n").first())
+
+    for_each_batch(export.replay_readings("created_at", batches=4), note, warehouse, "replay", None).awaitTermination()
+    assert len(batches) == 4
+    assert all(earlier.last < later.first for earlier, later in pairwise(batches))
+    assert sum(batch.n for batch in batches) == export.read(DOCKS).count()
+
+
+def test_a_running_stream_picks_up_files_as_they_land(landing, warehouse):
+    query = loads.stream_upsert_stations(landing, warehouse, every="100 milliseconds")
+    try:
+        landing.deliver(SNAPSHOTS, frame(landing.spark, SNAPSHOTS, [poll(1, at("10:00"), entry(1))]))
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert rows_of(warehouse.read(STATIONS), "id") == [(1,)]
+
+
 def test_readings_are_appended_exactly_once(land, warehouse):
     first = poll(1, at("10:00"), entry(1), None, entry(2))
     land(loads.stream_docks, SNAPSHOTS, first)

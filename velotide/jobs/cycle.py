@@ -33,10 +33,12 @@ def run_update_cycle(
     the refresh to later intervals. A stopped cycle can simply be run again; with the same `run_id`, it
     also skips the jobs that had finished.
     """
-    before = table_sizes(warehouse)
+    before = dict(table_sizes(warehouse).collect())
     run_jobs(landing, warehouse, as_of, only, since, run_id)
-    growth = ", ".join(f"('{name}', {before[name]}L, {after}L)" for name, after in table_sizes(warehouse).items())
-    return warehouse.spark.sql(f"VALUES {growth} AS growth (table_name, rows_before, rows_after)")
+    by_name = ", ".join(f"'{name}', {size}L" for name, size in before.items())
+    return table_sizes(warehouse).selectExpr(
+        "table_name", f"map({by_name})[table_name] AS rows_before", "size AS rows_after"
+    )
 
 
 def run_jobs(
@@ -68,7 +70,10 @@ def run_jobs(
                 log.append(warehouse.spark.sql("SELECT ? AS run_id, ? AS job", args=[run_id, name]))
 
 
-def table_sizes(warehouse: Warehouse) -> dict[str, int]:
-    """The number of rows in each of the six stored tables."""
-    counts = (warehouse.read(spec).selectExpr(f"'{spec.name}'", "count(*)") for spec in STORED_TABLES)
-    return dict(reduce(DataFrame.union, counts).collect())
+def table_sizes(warehouse: Warehouse) -> DataFrame:
+    """The `table_name` and `size` of each of the six stored tables."""
+
+    def count(spec: TableSpec) -> DataFrame:
+        return warehouse.read(spec).selectExpr(f"'{spec.name}' AS table_name", "count(*) AS size")
+
+    return reduce(DataFrame.unionByName, map(count, STORED_TABLES))

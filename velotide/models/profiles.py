@@ -39,19 +39,7 @@ def cluster_station_profiles(availability: DataFrame, clusters: int = 4) -> tupl
     Returns each station's `cluster` with its `distance` from the cluster's mean profile, and each
     cluster's `stations` and `mean_profile`.
     """
-    profiles = checkpoint(weekday_profiles(availability))
-    labelled = profiles.withColumn("cluster", F.lit(0))
-    if stations := profiles.count():
-        # Seeded starts repeat only if the rows are laid out the same way on every run and cluster.
-        tasks = math.ceil(stations / _STATIONS_PER_TASK)
-        laid_out = profiles.repartition(tasks, "station_id").sortWithinPartitions("station_id")
-        with cached(laid_out.select(array_to_vector("profile").alias("features"))) as vectors:
-            models = run_together(
-                profiles.sparkSession, *(partial(_fit, vectors, clusters, seed) for seed in range(_STARTS))
-            )
-        best = min(models, key=lambda model: float(f"{model.summary.trainingCost:.9g}"))
-        labelled = best.transform(profiles.withColumn("features", array_to_vector("profile")))
-
+    labelled = _label(checkpoint(weekday_profiles(availability)), clusters)
     mean_profile = F.expr(f"array({', '.join(f'avg(profile[{hour}])' for hour in range(_HOURS))}) AS mean_profile")
     means = labelled.groupBy("cluster").agg(F.count("*").alias("stations"), mean_profile)
     squares = "zip_with(profile, mean_profile, (a, b) -> (a - b) * (a - b))"
@@ -61,6 +49,19 @@ def cluster_station_profiles(availability: DataFrame, clusters: int = 4) -> tupl
     return members.selectExpr("station_id", "mean_fill", "cluster", distance), means
 
 
+def _label(profiles: DataFrame, clusters: int) -> DataFrame:
+    tasks = math.ceil(profiles.count() / _STATIONS_PER_TASK)
+    if tasks == 0:
+        return profiles.withColumn("cluster", F.lit(0))
+    profiles = profiles.withColumn("features", array_to_vector("profile"))
+    # Seeded starts repeat only if the rows are laid out the same way on every run and cluster.
+    with cached(profiles.repartition(tasks, "station_id").sortWithinPartitions("station_id")) as vectors:
+        starts = (partial(_fit, vectors, clusters, seed) for seed in range(_STARTS))
+        models = run_together(profiles.sparkSession, *starts)
+    # Starts that find the same groups differ in the last digits of their cost. The first of them wins.
+    return min(models, key=lambda model: float(f"{model.summary.trainingCost:.9g}")).transform(profiles)
+
+
 def _fit(vectors: DataFrame, clusters: int, seed: int) -> KMeansModel:
     # The default block solver fails when there are fewer distinct profiles than clusters.
     return KMeans(k=clusters, seed=seed, maxIter=100, solver="row", predictionCol="cluster").fit(vectors)

@@ -46,8 +46,8 @@ def for_each_landing(
     every: str | None,
 ) -> StreamingQuery:
     """Pass the distinct payloads of each batch of landed files to `handle`; see `for_each_batch`."""
-    return for_each_batch(
-        landing.watch(feed), lambda batch: handle(
-            distinct_payloads(batch, feed, warehouse.zone)
-        ), warehouse, name, every
-    )
+
+    def run(deliveries: DataFrame) -> None:
+        handle(distinct_payloads(deliveries, feed, warehouse.zone))
+
+    return for_each_batch(landing.watch(feed), run, warehouse, name, every)
