@@ -77,8 +77,8 @@ POSITIONS = [
 STATION_IDS = [0, *range(2, len(POSITIONS)), 2**40]
 
 
-def build(folder):
-    chance = random.Random(7)
+def build(folder, seed=7):
+    chance = random.Random(seed)
     pick = chance.choice
     listed = [*STATION_IDS, 77, 78]
 

@@ -40,7 +40,11 @@ def as_targets(stations: DataFrame, *expressions: str) -> DataFrame:
 
 
 def nearest_bike_when_empty(availability: DataFrame, radius_m: int = LONG_WALK_M) -> DataFrame:
-    """For each interval in which a working station was empty, the nearest one that had a bike, if any did."""
+    """For each interval in which a working station was empty, the nearest one that had a bike, if any did.
+
+    An empty station beside a stocked one is a nuisance; one without any in reach is a hole in the service.
+    Positions are those of the rows themselves, so a station that moved counts where it then stood.
+    """
     rows = availability.where(in_service() & has_position()).selectExpr("*", f"{point()} AS point")
     empty = rows.where("available_bikes = 0").select(*AVAILABILITY.key, "point")
     stocked = as_targets(rows.where("available_bikes > 0"), "time_interval", "available_bikes")
@@ -52,7 +56,11 @@ def nearest_bike_when_empty(availability: DataFrame, radius_m: int = LONG_WALK_M
 def neighbour_correlation(
     stations: DataFrame, availability: DataFrame, radius_m: int = SHORT_WALK_M, min_intervals: int = 24
 ) -> DataFrame:
-    """For each two stations a short walk apart, how often both were empty and how their bikes correlate."""
+    """For each two stations a short walk apart, how often both were empty and how their bikes correlate.
+
+    Neighbours that rise and fall together can't stand in for each other. Only intervals in which both were
+    working count, and the correlation is null if either count never varied.
+    """
     points = positioned(stations)
     pairs = pairs_within(points, as_targets(points), radius_m).where("station_id < target_id")
     series = availability.where(has_bike_count()).select("station_id", "time_interval", "available_bikes")
@@ -71,7 +79,10 @@ def neighbour_correlation(
 
 
 def walkable_station_groups(stations: DataFrame, radius_m: int = SHORT_WALK_M) -> DataFrame:
-    """Each station with the group that chains of short walks link it to, named after its lowest id."""
+    """Each station with the group that chains of short walks link it to, named after its lowest id.
+
+    Small groups are islands, where a rider who finds no bike or dock has nowhere else to go.
+    """
     # All stations in a cube whose diagonal is one walk are linked, so cubes stand in for them, and
     # one link per station and neighbouring cube is enough.
     cube = F.expr(f"string(array({grid_position('point', radius_m / math.sqrt(3))}))")

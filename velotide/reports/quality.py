@@ -28,7 +28,11 @@ from velotide.session import checkpoint
 
 
 def rollup_reading_accounting(docks: DataFrame, stations: DataFrame) -> DataFrame:
-    """Per date, how many readings the hourly rollup uses, and how many it loses for each reason."""
+    """Per date, how many readings the hourly rollup uses, and how many it loses for each reason.
+
+    Each reading has exactly one fate, so the counts add up to the log and explain any gap between it and
+    availability. 'other_status' is a reading whose status is not the one its interval ended with.
+    """
     latest_first = Window.partitionBy(*AVAILABILITY.key).orderBy(F.desc("latest"))
     fate = (
         F.when(F.col("on_the_hour"), "on_the_hour")
@@ -49,7 +53,10 @@ def rollup_reading_accounting(docks: DataFrame, stations: DataFrame) -> DataFram
 
 
 def feed_health(polls: DataFrame) -> DataFrame:
-    """Per local hour of fetching, the polls that landed: repeated, unreadable, or behind a later-fetched one."""
+    """Per local hour of fetching, the polls that landed: repeated, unreadable, or behind a later-fetched one.
+
+    A dip in polls or a rise in the rest points at the fetcher or the feed rather than at any station.
+    """
     decoded = decode_payloads(polls, SNAPSHOTS)
     sized = checkpoint(decoded.selectExpr("* EXCEPT (body, fault, items)", "array_size(items) AS entries"))
     return (
@@ -67,7 +74,11 @@ def feed_health(polls: DataFrame) -> DataFrame:
 
 
 def feed_schema_drift(polls: DataFrame) -> DataFrame:
-    """Every field and JSON type that station entries really have, with when it was first and last sent."""
+    """Every field and JSON type that station entries really have, with when it was first and last sent.
+
+    A load turns a mistyped field into null and ignores a new one, so only this report shows such a change.
+    Invalid entries count too; nested fields aren't listed.
+    """
     return (
         decode_payloads(polls, SNAPSHOTS, "map<string, variant>")
         .select("poll_id", "fetched_at", F.explode("items").alias("entry"))
@@ -86,7 +97,11 @@ def feed_schema_drift(polls: DataFrame) -> DataFrame:
 
 
 def station_location_audit(stations: DataFrame, locations: DataFrame) -> DataFrame:
-    """Per station, its location rows, whether they give one postal code, and whether the feed's own agrees."""
+    """Per station, its location rows, whether they give one postal code, and whether the feed's own agrees.
+
+    The postal code decides a station's weather and is never looked up again, so 'pending', 'conflict' and
+    'no_zip' mark the stations that get none, or perhaps the wrong one.
+    """
     return count_locations(stations, locations).selectExpr(
         "station_id",
         "location_rows",
@@ -99,7 +114,10 @@ def station_location_audit(stations: DataFrame, locations: DataFrame) -> DataFra
 
 
 def zip_weather_coverage(locations: DataFrame, weather: DataFrame) -> DataFrame:
-    """Each postal code in use, the missing code included, with its stations and its hours of weather."""
+    """Each postal code in use, the missing code included, with its stations and its hours of weather.
+
+    It shows which codes the weather fetcher has neglected, and how many stations that affects.
+    """
     observed = F.col("status") == OBSERVED
     hours = weather.groupBy("zip").agg(
         F.count("*").alias("weather_hours"),
@@ -112,7 +130,11 @@ def zip_weather_coverage(locations: DataFrame, weather: DataFrame) -> DataFrame:
 def availability_drift_audit(
     availability: DataFrame, stations: DataFrame, locations: DataFrame, weather: DataFrame
 ) -> DataFrame:
-    """The stations and dates whose rows no longer agree with the current station, place or weather."""
+    """The stations and dates whose rows no longer agree with the current station, place or weather.
+
+    Availability copies these when a row is built. The counts say how much a backfill or a refresh would
+    change. A lookup row that is missing counts as nulls.
+    """
 
     def differing(current: str, *names: str) -> Column:
         return F.expr(f"count_if({' OR '.join(f'{name} IS DISTINCT FROM {current}.{name}' for name in names)})")
@@ -136,7 +158,11 @@ def availability_drift_audit(
 
 
 def late_readings(docks: DataFrame) -> DataFrame:
-    """Per hour, how far its readings lagged behind the newest reading that had arrived before them."""
+    """Per hour, how far its readings lagged behind the newest reading that had arrived before them.
+
+    Readings arrive in id order. The result helps to choose a stream's delay and the hours to roll up again.
+    The repeated autumn hour shows as lateness.
+    """
     arrivals = running_max(docks.select("id", wall_seconds("created_at").alias("second")), ["id"], "second", "newest")
     lateness = F.col("newest") - F.col("second")
     return (
@@ -152,7 +178,10 @@ def late_readings(docks: DataFrame) -> DataFrame:
 
 
 def reading_coverage(stations: DataFrame, docks: DataFrame) -> DataFrame:
-    """Per station and date of the log, silent days included: readings, repeats, intervals and the longest gap."""
+    """Per station and date of the log, silent days included: readings, repeats, intervals and the longest gap.
+
+    It tells a station that nobody polled from one where nothing happened, before figures are compared.
+    """
     # After merging equal times, a station's day has at most one row per second, whatever it sent.
     moments = docks.groupBy("station_id", "created_at").count().withColumn("dt", F.to_date("created_at"))
     earlier = F.lag("created_at").over(Window.partitionBy("station_id", "dt").orderBy("created_at"))
@@ -177,7 +206,11 @@ def reading_coverage(stations: DataFrame, docks: DataFrame) -> DataFrame:
 
 
 def stale_contact_report(docks: DataFrame, stale_after_seconds: int = HOUR_SECONDS) -> DataFrame:
-    """Per station and date, the readings taken long after the station had last contacted the feed."""
+    """Per station and date, the readings taken long after the station had last contacted the feed.
+
+    The feed keeps repeating the last counts of a station that has lost its link, so such readings look
+    fresh and aren't. A contact time in neither known spelling is `unparsed`.
+    """
     lag = seconds_between(parse_contact_time("last_communication_time"), "created_at")
     return (
         docks.select("station_id", F.to_date("created_at").alias("dt"), lag.alias("lag"))

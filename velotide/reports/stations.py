@@ -39,7 +39,11 @@ def current_station_board(stations: DataFrame, docks: DataFrame, locations: Data
 
 
 def station_history(polls: DataFrame) -> DataFrame:
-    """Each station's successive versions of name, position, size and status, valid between epoch seconds."""
+    """Each station's successive versions of name, position, size and status, valid between epoch seconds.
+
+    The station table is overwritten in place, so its past can be told only from the polls. A return to
+    earlier values is a new version; absence from a poll ends none.
+    """
     sightings = latest_per_key(valid_entries(polls), ["station_id", "fetched_at"], ["poll_id", "pos"])
     # Ordered by instant, not by the local clock. With one sighting per second no slice is crowded.
     timeline = sightings.withColumns({"created_at": from_wall_seconds("fetched_at"), "id": F.col("fetched_at")})
@@ -55,7 +59,11 @@ def station_history(polls: DataFrame) -> DataFrame:
 def feed_membership_changes(
     polls: DataFrame, stations: DataFrame, gone_after_seconds: int = 2 * HOUR_SECONDS
 ) -> DataFrame:
-    """The stations that the polls have 'added', never list ('absent'), or stopped listing ('left')."""
+    """The stations that the polls have 'added', never list ('absent'), or stopped listing ('left').
+
+    Stations are never deleted, so the table alone doesn't show who has gone. A station has left if it was
+    last listed more than `gone_after_seconds` before the newest poll that lists any.
+    """
     listed = (
         valid_entries(polls)
         .select("poll_id", "fetched_at", "station_id")
@@ -79,7 +87,11 @@ def feed_membership_changes(
 
 
 def service_outages(docks: DataFrame) -> DataFrame:
-    """Each unbroken period in which a station was out of service, and when it returned, if it has."""
+    """Each unbroken period in which a station was out of service, and when it returned, if it has.
+
+    Any status but 'In Service' is down. A reading without a status, like a pause in reporting, neither
+    starts nor ends an outage.
+    """
     readings = docks.where("station_status IS NOT NULL").withColumn("down", ~in_service())
     return (
         collapse_runs(readings, ["down"], carry=["station_status"])
@@ -97,13 +109,21 @@ def service_outages(docks: DataFrame) -> DataFrame:
 
 
 def compact_readings(docks: DataFrame) -> DataFrame:
-    """The reading log with one row per stretch in which a station's counts and status didn't change."""
+    """The reading log with one row per stretch in which a station's counts and status didn't change.
+
+    Most polls repeat the last one, so this keeps every change in far fewer rows. A pause in reporting
+    doesn't end a stretch, and `readings` adds up to the size of the log.
+    """
     values = ["available_bikes", "available_docks", "station_status"]
     return collapse_runs(docks, values).select("first_id", "station_id", *values, "first_seen", "last_seen", "readings")
 
 
 def unusable_docks(docks: DataFrame, stations: DataFrame) -> DataFrame:
-    """Per station and date, the docks that its stated size has and that held no bike and weren't free."""
+    """Per station and date, the docks that its stated size has and that held no bike and weren't free.
+
+    Such docks are probably broken or blocked. Many readings `over_capacity` mean that the stated size is
+    out of date.
+    """
     seen = (
         docks.where(has_both_counts())
         .groupBy(

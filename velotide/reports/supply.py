@@ -27,7 +27,11 @@ def supply_measures() -> list[Column]:
 
 
 def shortage_spells(availability: DataFrame) -> DataFrame:
-    """Each unbroken chain of intervals in which a working station was 'empty' or 'full'."""
+    """Each unbroken chain of intervals in which a working station was 'empty' or 'full'.
+
+    How long a shortage lasts matters more to riders than how often one occurs. A missing interval ends a
+    spell; midnight doesn't.
+    """
     step = minutes(INTERVAL_MINUTES)
     kinds = "explode(array(IF(available_bikes = 0, 'empty', NULL), IF(available_docks = 0, 'full', NULL))) AS kind"
     in_order = Window.partitionBy("station_id", "kind").orderBy("time_interval")
@@ -49,7 +53,11 @@ def shortage_spells(availability: DataFrame) -> DataFrame:
 
 
 def station_daily_service(availability: DataFrame) -> DataFrame:
-    """Per station and date, the intervals measured, empty and full, and the empty share of the last seven days."""
+    """Per station and date, the intervals measured, empty and full, and the empty share of the last seven days.
+
+    An interval is measured if the station was in service with both counts known. Shares are of measured
+    intervals, so an outage doesn't pass for a shortage.
+    """
     week = Window.partitionBy("station_id").orderBy(F.unix_date("dt")).rangeBetween(-6, Window.currentRow)
     return (
         availability.withColumn("is_measured", has_both_counts())
@@ -76,7 +84,10 @@ def hood_hourly_profile(availability: DataFrame) -> DataFrame:
 
 
 def place_supply_totals(availability: DataFrame) -> DataFrame:
-    """Bikes and free docks per interval at each `level`: 'hood', 'borough' and 'network'."""
+    """Bikes and free docks per interval at each `level`: 'hood', 'borough' and 'network'.
+
+    Stations without a place form a group of their own, so every level adds up to the same totals.
+    """
     place = ["time_interval", "borough", "hood"]
     totals = ["stations", "bikes", "free_docks", "empty_stations"]
     # Grouping sets copy each input row once per level, so they are fed neighbourhood totals.
@@ -95,7 +106,11 @@ def place_supply_totals(availability: DataFrame) -> DataFrame:
 
 
 def emptiest_stations(availability: DataFrame, top: int = 5, min_intervals: int = 20) -> DataFrame:
-    """The `top` stations of each borough by the share of weekday rush-hour intervals without a bike."""
+    """The `top` stations of each borough by the share of weekday rush-hour intervals without a bike.
+
+    These are where more bikes would help commuters most. Stations seen in fewer than `min_intervals` are
+    left out, and ties go to the lowest id.
+    """
     rush = ~is_weekend("time_interval") & F.hour("time_interval").isin(*RUSH_HOURS)
     ranking = Window.partitionBy("borough").orderBy(F.desc("empty_share"), "station_id")
     return (
@@ -141,7 +156,11 @@ def availability_anomalies(
 
 
 def fill_short_gaps(availability: DataFrame, max_gap_minutes: int = 120) -> DataFrame:
-    """The rows that fill short holes in each station's series, copied from the row before the hole."""
+    """The rows that fill short holes in each station's series, copied from the row before the hole.
+
+    Charts and models that need an even series can add them to availability. A longer hole stays wholly
+    open, as nothing is known about it.
+    """
     values = ["station_status", "available_bikes", "available_docks"]
     added = steps_in_gaps(availability, "station_id", "time_interval", values, INTERVAL_MINUTES, max_gap_minutes)
     return added.selectExpr(

@@ -43,7 +43,10 @@ def station_hourly_flows(docks: DataFrame) -> DataFrame:
 
 
 def rebalancing_events(docks: DataFrame, locations: DataFrame, min_bikes: int = TRUCK_BIKES) -> DataFrame:
-    """The sudden jumps in a station's bikes: a truck's 'delivery' or 'collection'."""
+    """The sudden jumps in a station's bikes: a truck's 'delivery' or 'collection'.
+
+    They show where the operator has to step in, and which movements to leave out of ride counts.
+    """
     jumps = bike_steps(docks).where(F.abs("change") >= min_bikes)
     boroughs = station_places(locations).select("station_id", "borough")
     return lookup_join(jumps, boroughs, ["station_id"], "left").selectExpr(
@@ -83,7 +86,11 @@ def bike_quantiles(docks: DataFrame, locations: DataFrame) -> DataFrame:
 
 
 def hourly_station_sketches(docks: DataFrame) -> DataFrame:
-    """Per hour, the readings and theta sketches of the stations that reported and that ran empty."""
+    """Per hour, the readings and theta sketches of the stations that reported and that ran empty.
+
+    Distinct counts can't be added up, but sketches can, so any longer period can be counted without the
+    log.
+    """
     return (
         docks.groupBy(hour_floor("created_at").alias("hour_start"), "station_id")
         .agg(

@@ -21,7 +21,11 @@ FETCH_ORDER = ["fetched_at", "response_id"]
 
 
 def daily_weather(weather: DataFrame) -> DataFrame:
-    """Each postal code's weather per date, from whatever hours are stored."""
+    """Each postal code's weather per date, from whatever hours are stored.
+
+    It is meant to be joined to daily station figures. `main_summary` is the most frequent summary; ties go
+    to the first in code point order.
+    """
     return weather.groupBy("zip", F.to_date("timestamp").alias("dt")).agg(
         F.count("*").alias("hours"),
         F.count_if(F.col("status") == OBSERVED).alias("observed_hours"),
@@ -36,7 +40,11 @@ def daily_weather(weather: DataFrame) -> DataFrame:
 
 
 def interpolate_weather_gaps(weather: DataFrame, max_gap_hours: int = 4) -> DataFrame:
-    """Straight-line estimates for the hours missing from short gaps in each postal code's weather."""
+    """Straight-line estimates for the hours missing from short gaps in each postal code's weather.
+
+    The rollup takes no other hour in place of a missing one, so these hours would otherwise have no
+    weather.
+    """
     added = steps_in_gaps(weather, "zip", "timestamp", [*INTERPOLATED_MEASURES, "status"], 60, 60 * max_gap_hours)
     share = seconds_between("before.timestamp", "timestamp") / seconds_between("before.timestamp", "after.timestamp")
     return added.withColumn("share", share).selectExpr(
@@ -62,7 +70,11 @@ def availability_by_weather(availability: DataFrame) -> DataFrame:
 
 
 def rain_effect_on_turnover(docks: DataFrame, locations: DataFrame, weather: DataFrame) -> DataFrame:
-    """Per postal code, bike movement in wet and in dry hours, comparing each station and hour of day with itself."""
+    """Per postal code, bike movement in wet and in dry hours, comparing each station and hour of day with itself.
+
+    A cell is a station and hour of day that was seen both wet and dry. Averaging over cells keeps rainy
+    nights and busy stations from distorting the comparison.
+    """
     steps = bike_steps(docks, within_minutes=None)
     hours = steps.groupBy("station_id", "hour_start").agg(F.expr("sum(abs(change)) AS turnover"))
     observed = weather.where(F.col("status") == OBSERVED)
@@ -103,7 +115,11 @@ def forecast_errors(hours: DataFrame) -> DataFrame:
 
 
 def forecast_accuracy(responses: DataFrame) -> DataFrame:
-    """Temperature error and missed or false rain, per postal code and six hours of lead time."""
+    """Temperature error and missed or false rain, per postal code and six hours of lead time.
+
+    It says how far to trust availability rows that are still 'predicted'. The weather table keeps only the
+    last word on an hour, so this reads the responses.
+    """
     return (
         forecast_errors(reported_hours(responses))
         .groupBy("zip", F.expr("int(greatest(floor(lead_hours / 6) * 6, 0)) AS lead_hours"))
