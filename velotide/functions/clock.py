@@ -15,12 +15,15 @@ from pyspark.sql import functions as F
 
 LOCAL_ZONE = "America/New_York"
 INTERVAL_MINUTES = 15
+SECOND_MICROS = 1_000_000
 HOUR_SECONDS = 3_600
 DAY_SECONDS = 86_400
 
 # The epoch seconds that fall in the years 1 to 9999 in every zone, and so have a date to be stored by.
 EPOCH_RANGE = (-62_135_510_400, 253_402_214_400)
 
+_START_OF_1970 = datetime(1970, 1, 1)
+
 # The two spellings that the station feed uses for a station's last contact.
 _TWELVE_HOUR_TEXT = r"\A\d{4}-\d\d-\d\d (0[1-9]|1[0-2]):[0-5]\d:[0-5]\d [AP]M\z"
 _ISO_TEXT = r"\A\d{4}-\d\d-\d\dT([01]\d|2[0-3]):[0-5]\d:[0-5]\d\z"
@@ -59,12 +62,22 @@ def seconds_between(earlier: Column | str, later: Column | str) -> Column:
 
 def wall_seconds(time: Column | str) -> Column:
     """Wall-clock seconds since the start of 1970."""
-    return seconds_between(wall_clock(datetime(1970, 1, 1)), time)
+    return seconds_between(wall_clock(_START_OF_1970), time)
 
 
 def from_wall_seconds(seconds: Column | str) -> Column:
     """The inverse of `wall_seconds`."""
-    return wall_clock(datetime(1970, 1, 1)) + _column(seconds).try_cast("interval second")
+    return wall_clock(_START_OF_1970) + _column(seconds).try_cast("interval second")
+
+
+def wall_micros(time: Column | str) -> Column:
+    """Wall-clock microseconds since the start of 1970."""
+    return F.unix_micros(to_event_time(time))
+
+
+def from_wall_micros(micros: Column | str) -> Column:
+    """The inverse of `wall_micros`."""
+    return wall_clock(_START_OF_1970) + _column(micros) * F.expr("INTERVAL 1 MICROSECOND")
 
 
 def time_bucket(time: Column | str, width_minutes: int = INTERVAL_MINUTES) -> Column:
@@ -122,10 +135,9 @@ def parse_contact_time(text: Column | str) -> Column:
 
 def to_event_time(time: Column | str) -> Column:
     """A wall-clock time read as UTC, because watermarks accept only instants."""
-    since_1970 = _column(time) - wall_clock(datetime(1970, 1, 1))
-    return F.timestamp_seconds(since_1970.cast("decimal(18,6)"))
+    return F.timestamp_seconds((_column(time) - wall_clock(_START_OF_1970)).cast("decimal(18,6)"))
 
 
 def from_event_time(instant: Column | str) -> Column:
     """The inverse of `to_event_time`."""
-    return wall_clock(datetime(1970, 1, 1)) + F.unix_micros(instant) * F.expr("INTERVAL 1 MICROSECOND")
+    return from_wall_micros(F.unix_micros(instant))

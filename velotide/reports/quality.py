@@ -8,12 +8,13 @@ from pyspark.sql import functions as F
 from velotide.functions.clock import (
     HOUR_SECONDS,
     INTERVAL_MINUTES,
-    from_wall_seconds,
+    SECOND_MICROS,
+    from_wall_micros,
     hour_floor,
     parse_contact_time,
     seconds_between,
     time_bucket,
-    wall_seconds,
+    wall_micros,
 )
 from velotide.functions.documents import json_type
 from velotide.functions.status import OBSERVED
@@ -163,17 +164,17 @@ def late_readings(docks: DataFrame) -> DataFrame:
     Readings arrive in id order. The result helps to choose a stream's delay and the hours to roll up again.
     The repeated autumn hour shows as lateness.
     """
-    arrivals = running_max(docks.select("id", wall_seconds("created_at").alias("second")), ["id"], "second", "newest")
-    lateness = F.col("newest") - F.col("second")
+    arrivals = running_max(docks.select("id", wall_micros("created_at").alias("taken")), ["id"], "taken", "newest")
+    lateness = F.expr(f"(newest - taken) DIV {SECOND_MICROS}")
     return (
-        arrivals.groupBy(F.expr(f"second - pmod(second, {HOUR_SECONDS}) AS hour_start"))
+        arrivals.groupBy(F.expr(f"taken - pmod(taken, {HOUR_SECONDS * SECOND_MICROS}) AS hour_start"))
         .agg(
             F.count("*").alias("readings"),
             F.count_if(lateness > 15 * 60).alias("over_15_minutes"),
             F.count_if(lateness > 2 * HOUR_SECONDS).alias("over_2_hours"),
             F.max(lateness).alias("max_late_seconds"),
         )
-        .withColumn("hour_start", from_wall_seconds("hour_start"))
+        .withColumn("hour_start", from_wall_micros("hour_start"))
     )
 
 
