@@ -4,7 +4,18 @@ from urllib.parse import urlparse
 
 import pytest
 
-from velotide.session import build_session, checkpoint, run_together, scratch_scope, setting, shared_folder
+from tests.support import rows_of
+from velotide.queries.inputs import trial
+from velotide.schemas import SNAPSHOTS
+from velotide.session import (
+    build_session,
+    checkpoint,
+    default_settings,
+    run_together,
+    scratch_scope,
+    setting,
+    shared_folder,
+)
 
 
 def folder_of(rows):
@@ -27,6 +38,24 @@ def test_a_session_keeps_the_settings_that_were_chosen_for_it(spark):
     assert spark.conf.get("spark.sql.variant.allowDuplicateKeys") == "true"
 
 
+def test_lent_settings_spare_the_callers_own_and_are_taken_back(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.openCostInBytes", "1m")
+    before = session.conf.getAll
+    with default_settings(session):
+        assert session.conf.get("spark.sql.variant.allowDuplicateKeys") == "true"
+        assert session.conf.get("spark.sql.files.openCostInBytes") == "1m"
+    assert session.conf.getAll == before
+
+
+def test_a_trial_removes_the_files_it_landed_and_keeps_its_tables(spark, data_dir):
+    with trial(spark, data_dir / "sf0.001") as (export, warehouse):
+        landing = export.land(SNAPSHOTS)
+        copied = warehouse.publish("polls", landing.read(SNAPSHOTS))
+    assert not Path(urlparse(landing.root).path).exists()
+    assert rows_of(copied) == rows_of(export.read(SNAPSHOTS))
+
+
 def test_only_the_checkpoints_of_a_block_are_removed_with_it(spark):
     outside = checkpoint(spark.range(3))
     with scratch_scope(spark):

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -22,13 +22,18 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
     return F.broadcast(rows) if rows.count() <= MAX_BROADCAST_ROWS else rows
 
 
-def crowded_groups(rows: DataFrame, group: Sequence[str], max_rows: int = MAX_GROUP_ROWS) -> DataFrame | None:
-    """The `group` values with over about `max_rows` rows, or None if there are none.
+def crowded_groups(
+    rows: DataFrame,
+    group: Sequence[str],
+    max_rows: int = MAX_GROUP_ROWS,
+    prepare: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+) -> DataFrame | None:
+    """The `group` values with over about `max_rows` rows after the row-wise step `prepare`; None if there are none.
 
     Sizes are estimated from a sample, so the answer may decide how work is divided but never what its
     result is. It is checkpointed, so that every use of it divides the rows alike.
     """
     fraction = min(1.0, _SAMPLE_PER_GROUP / max_rows)
-    sizes = rows.sample(fraction, seed=0).groupBy(*group).count()
+    sizes = prepare(rows.sample(fraction, seed=0)).groupBy(*group).count()
     crowded = sizes.where(f"count > {max_rows * fraction}").drop("count")
     return None if crowded.isEmpty() else broadcast_if_small(crowded)

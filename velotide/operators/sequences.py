@@ -22,12 +22,25 @@ _SLICE = ["station_id", "hour_start"]
 _ORDER = ["created_at", "id"]
 
 
-def _split_crowded(sliced: DataFrame, max_rows: int | None) -> tuple[DataFrame, list[str]]:
-    """Cut slices of over about `max_rows` rows into blocks; return the rows and the columns of a part.
+def _slices(readings: DataFrame, lent_minutes: int | None) -> DataFrame:
+    """Add `hour_start`. The last `lent_minutes` of an hour are also copied into the next."""
+    sliced = readings.withColumn("hour_start", hour_floor("created_at"))
+    if lent_minutes is None:
+        return sliced
+    lent = F.col("created_at") >= F.col("hour_start") + minutes(60 - lent_minutes)
+    hours = F.when(lent, F.array("hour_start", subtract_hours("hour_start", -1))).otherwise(F.array("hour_start"))
+    return sliced.withColumn("hour_start", F.explode(hours))
+
+
+def _parts(readings: DataFrame, max_rows: int | None, lent_minutes: int | None = None) -> tuple[DataFrame, list[str]]:
+    """Slice `readings`, cutting slices of over about `max_rows` into blocks; also returns the columns of a part.
 
     A caller that knows its slices to be small passes None and saves the check.
     """
-    crowded = None if max_rows is None else crowded_groups(sliced, _SLICE, max_rows)
+    sliced = _slices(readings, lent_minutes)
+    crowded = None
+    if max_rows is not None:
+        crowded = crowded_groups(readings, _SLICE, max_rows, lambda sample: _slices(sample, lent_minutes))
     if crowded is None:
         return sliced, _SLICE
     calm = sliced.join(crowded, _SLICE, "left_anti").withColumn("block", F.lit(None).cast("int"))
@@ -46,15 +59,8 @@ def with_previous(
     """
     if within_minutes is not None and not 0 <= within_minutes <= 60:
         raise ValueError(f"within_minutes must be between 0 and 60, got {within_minutes}")
-    sliced = readings.select("station_id", *_ORDER, *values, hour_floor("created_at").alias("hour_start"))
-    if within_minutes is not None:
-        # The last minutes of an hour are also lent to the next, whose first reading may need them.
-        next_hour = subtract_hours("hour_start", -1)
-        lent = F.col("created_at") >= F.col("hour_start") + minutes(60 - within_minutes)
-        hours = F.when(lent, F.array("hour_start", next_hour)).otherwise(F.array("hour_start"))
-        sliced = sliced.withColumn("hour_start", F.explode(hours))
-
-    sliced, part = _split_crowded(sliced, max_rows)
+    # An hour's first reading may need a partner from the end of the hour before.
+    sliced, part = _parts(readings.select("station_id", *_ORDER, *values), max_rows, within_minutes)
     in_order = Window.partitionBy(*part).orderBy(*_ORDER)
     lags = (F.lag(name).over(in_order).alias(name) for name in (*_ORDER, *values))
     paired = sliced.withColumn("previous", F.struct(*lags))
@@ -81,8 +87,7 @@ def collapse_runs(
     Besides `station_id` and `values`, a run has `first_id`, `first_seen`, `last_seen`, `readings`,
     the `carry` columns of its first reading, and `next_seen`, the time of the reading that ends it.
     """
-    sliced = readings.select("station_id", *_ORDER, *values, *carry, hour_floor("created_at").alias("hour_start"))
-    sliced, part = _split_crowded(sliced, max_rows)
+    sliced, part = _parts(readings.select("station_id", *_ORDER, *values, *carry), max_rows)
     return _stitch(checkpoint(_runs_within(sliced, part, values, carry)), values, carry)
 
 

@@ -13,8 +13,8 @@ from velotide.jobs import corrections, rollups
 from velotide.plans.availability import hour_slice
 from velotide.plans.refresh import DAY_OF_MONTH, refresh_forecasts
 from velotide.queries.defaults import EXPORTED_AT, REFRESHED_AT
+from velotide.queries.inputs import trial
 from velotide.schemas import AVAILABILITY, DOCKS, STATION_LOCATIONS, STATIONS, WEATHER, WEATHER_COPIES
-from velotide.sources.export import Export
 from velotide.sources.warehouse import Warehouse
 
 _ROLLUP_TABLES = (DOCKS, STATIONS, STATION_LOCATIONS, WEATHER, AVAILABILITY)
@@ -24,46 +24,47 @@ def build_availability(
     spark: SparkSession, folder: str, as_of: datetime = EXPORTED_AT, hours_back: int = 1
 ) -> DataFrame:
     """Run the hourly rollup; return that hour's availability rows afterwards."""
-    warehouse = Export(spark, folder).draft(*_ROLLUP_TABLES)
-    rollups.build_availability(warehouse, as_of, hours_back)
+    with trial(spark, folder, *_ROLLUP_TABLES) as (_, warehouse):
+        rollups.build_availability(warehouse, as_of, hours_back)
     return warehouse.read(AVAILABILITY, *hour_slice(as_of, hours_back))
 
 
 def backfill_availability(spark: SparkSession, folder: str, as_of: datetime = EXPORTED_AT) -> DataFrame:
     """Roll up all readings; return the whole availability table."""
-    warehouse = Export(spark, folder).draft(*_ROLLUP_TABLES)
-    rollups.backfill_availability(warehouse, as_of)
+    with trial(spark, folder, *_ROLLUP_TABLES) as (_, warehouse):
+        rollups.backfill_availability(warehouse, as_of)
     return warehouse.read(AVAILABILITY)
 
 
 def catch_up_availability(spark: SparkSession, folder: str, as_of: datetime = EXPORTED_AT) -> DataFrame:
     """Build the closed intervals that are missing or were written too early; return the gist of them."""
-    return rollups.catch_up_availability(Export(spark, folder).draft(*_ROLLUP_TABLES), as_of).select(
-        *AVAILABILITY.key,
-        "action",
-        "station_status",
-        "available_bikes",
-        "available_docks",
-        "zip",
-        "temperature",
-        "weather_status",
-    )
+    with trial(spark, folder, *_ROLLUP_TABLES) as (_, warehouse):
+        return rollups.catch_up_availability(warehouse, as_of).select(
+            *AVAILABILITY.key,
+            "action",
+            "station_status",
+            "available_bikes",
+            "available_docks",
+            "zip",
+            "temperature",
+            "weather_status",
+        )
 
 
 def refresh_weather(spark: SparkSession, folder: str, as_of: datetime = REFRESHED_AT) -> DataFrame:
     """Replace past forecasts with newer weather for the same hour; return the whole availability table."""
-    warehouse = Export(spark, folder).draft(AVAILABILITY, WEATHER)
-    corrections.refresh_weather(warehouse, as_of)
+    with trial(spark, folder, AVAILABILITY, WEATHER) as (_, warehouse):
+        corrections.refresh_weather(warehouse, as_of)
     return warehouse.read(AVAILABILITY)
 
 
 def refresh_weather_day_of_month(spark: SparkSession, folder: str, as_of: datetime = REFRESHED_AT) -> DataFrame:
     """Refresh by the legacy match on day and hour; return the rows changed, flagging another month's weather."""
-    export = Export(spark, folder)
-    corrections.refresh_weather(export.draft(AVAILABILITY, WEATHER), as_of, DAY_OF_MONTH)
+    with trial(spark, folder, AVAILABILITY, WEATHER) as (export, warehouse):
+        corrections.refresh_weather(warehouse, as_of, DAY_OF_MONTH)
     # The table doesn't keep which hour a row's weather came from, so the job's plan is asked for it.
-    changed = refresh_forecasts(export.read(AVAILABILITY), export.read(WEATHER), as_of, DAY_OF_MONTH).where("corrected")
-    return changed.selectExpr(
+    refreshed = refresh_forecasts(export.read(AVAILABILITY), export.read(WEATHER), as_of, DAY_OF_MONTH)
+    return refreshed.where("corrected").selectExpr(
         *AVAILABILITY.key,
         *WEATHER_COPIES,
         "weather.timestamp AS weather_timestamp",
@@ -73,15 +74,16 @@ def refresh_weather_day_of_month(spark: SparkSession, folder: str, as_of: dateti
 
 def fill_missing_weather(spark: SparkSession, folder: str) -> DataFrame:
     """Add weather to the rows built without any; return those rows."""
-    filled = _rows_stamped_by(corrections.fill_missing_weather, Export(spark, folder).draft(AVAILABILITY, WEATHER))
-    return filled.select(*AVAILABILITY.key, "zip", *WEATHER_COPIES)
+    with trial(spark, folder, AVAILABILITY, WEATHER) as (_, warehouse):
+        filled = _rows_stamped_by(corrections.fill_missing_weather, warehouse)
+        return filled.select(*AVAILABILITY.key, "zip", *WEATHER_COPIES)
 
 
 def fill_missing_places(spark: SparkSession, folder: str) -> DataFrame:
     """Add place and weather to the rows built before their station was geocoded; return those rows."""
-    warehouse = Export(spark, folder).draft(AVAILABILITY, STATION_LOCATIONS, WEATHER)
-    filled = _rows_stamped_by(corrections.fill_missing_places, warehouse)
-    return filled.select(*AVAILABILITY.key, "zip", "borough", "hood", *WEATHER_COPIES)
+    with trial(spark, folder, AVAILABILITY, STATION_LOCATIONS, WEATHER) as (_, warehouse):
+        filled = _rows_stamped_by(corrections.fill_missing_places, warehouse)
+        return filled.select(*AVAILABILITY.key, "zip", "borough", "hood", *WEATHER_COPIES)
 
 
 def _rows_stamped_by(job: Callable[[Warehouse, datetime], object], warehouse: Warehouse) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from velotide.plans.payloads import distinct_payloads
 from velotide.schemas import Feed, TableSpec
-from velotide.session import scratch_scope
+from velotide.session import default_settings
 from velotide.sources.export import Export
 from velotide.sources.warehouse import Warehouse
 
@@ -33,5 +33,8 @@ def payloads(spark: SparkSession, folder: str, feed: Feed) -> DataFrame:
 def trial(spark: SparkSession, folder: str, *starting_with: TableSpec) -> Iterator[tuple[Export, Warehouse]]:
     """The export and a draft warehouse to run a job on. The draft outlives the block; landed files don't."""
     export = Export(spark, folder)
-    with scratch_scope(spark):
-        yield export, export.draft(*starting_with)
+    try:
+        with default_settings(spark):
+            yield export, export.draft(*starting_with)
+    finally:
+        export.discard_copies()

@@ -24,7 +24,6 @@ from velotide.schemas import (
     STORED_TABLES,
     WEATHER,
 )
-from velotide.sources.export import Export
 
 
 def ingest_snapshots(spark: SparkSession, folder: str, as_of: datetime = POLLS_LOADED_AT) -> DataFrame:
@@ -36,23 +35,23 @@ def ingest_snapshots(spark: SparkSession, folder: str, as_of: datetime = POLLS_L
 
 def upsert_stations(spark: SparkSession, folder: str, as_of: datetime = POLLS_LOADED_AT) -> DataFrame:
     """Bring the stations up to date from the landed polls; return the whole table."""
-    warehouse = Export(spark, folder).draft(STATIONS)
-    loads.upsert_stations(valid_entries(payloads(spark, folder, SNAPSHOTS)), warehouse, as_of)
+    with trial(spark, folder, STATIONS) as (_, warehouse):
+        loads.upsert_stations(valid_entries(payloads(spark, folder, SNAPSHOTS)), warehouse, as_of)
     return warehouse.read(STATIONS)
 
 
 def archive_snapshots(spark: SparkSession, folder: str) -> DataFrame:
     """Archive the landed polls as compact JSON; return the rows appended."""
-    warehouse = Export(spark, folder).draft(STATIONS_RAW)
-    loads.archive_snapshots(payloads(spark, folder, SNAPSHOTS), warehouse)
-    return warehouse.table(STATIONS_RAW).read().where("poll_id IS NOT NULL").select(
-        "id", "poll_id", "data", "created_at"
-    )
+    with trial(spark, folder, STATIONS_RAW) as (_, warehouse):
+        loads.archive_snapshots(payloads(spark, folder, SNAPSHOTS), warehouse)
+    appended = warehouse.table(STATIONS_RAW).read().where("poll_id IS NOT NULL")
+    return appended.select("id", "poll_id", "data", "created_at")
 
 
 def repair_docks_from_archive(spark: SparkSession, folder: str) -> DataFrame:
     """Append the readings that interrupted loads lost; return them with the archive row they came from."""
-    return loads.repair_docks(Export(spark, folder).draft(STATIONS_RAW, DOCKS))
+    with trial(spark, folder, STATIONS_RAW, DOCKS) as (_, warehouse):
+        return loads.repair_docks(warehouse)
 
 
 def resolve_locations(spark: SparkSession, folder: str) -> DataFrame:
@@ -89,19 +88,22 @@ def cold_start_availability(spark: SparkSession, folder: str, as_of: datetime =
 
 def geocode_requests(spark: SparkSession, folder: str) -> DataFrame:
     """Write and return the coordinates that still need a reverse-geocode lookup."""
-    return requests.request_geocodes(Export(spark, folder).draft(STATIONS, STATION_LOCATIONS))
+    with trial(spark, folder, STATIONS, STATION_LOCATIONS) as (_, warehouse):
+        return requests.request_geocodes(warehouse)
 
 
 def forecast_requests(
     spark: SparkSession, folder: str, instant: int = EXPORTED_AT_EPOCH, days_ago: Sequence[int] = (0, 1, 2)
 ) -> DataFrame:
     """Write and return one position and time to fetch weather for, per postal code and day."""
-    return requests.request_forecasts(Export(spark, folder).draft(STATIONS, STATION_LOCATIONS), instant, days_ago)
+    with trial(spark, folder, STATIONS, STATION_LOCATIONS) as (_, warehouse):
+        return requests.request_forecasts(warehouse, instant, days_ago)
 
 
 def missing_weather_requests(spark: SparkSession, folder: str, as_of: datetime = EXPORTED_AT) -> DataFrame:
     """Write and return the postal codes and days whose weather is missing or still a forecast."""
-    return requests.request_missing_weather(Export(spark, folder).draft(AVAILABILITY, WEATHER), as_of)
+    with trial(spark, folder, AVAILABILITY, WEATHER) as (_, warehouse):
+        return requests.request_missing_weather(warehouse, as_of)
 
 
 def quarantine_payloads(spark: SparkSession, folder: str) -> DataFrame:
@@ -113,21 +115,19 @@ def quarantine_payloads(spark: SparkSession, folder: str) -> DataFrame:
 
 def validate_station_entries(spark: SparkSession, folder: str) -> DataFrame:
     """Split the landed station entries into accepted and rejected; return the rejects."""
-    export = Export(spark, folder)
-    return quarantine.validate_station_entries(export, export.draft()).select(
-        "poll_id", "pos", "station_id", "reason", "field"
-    )
+    with trial(spark, folder) as (export, warehouse):
+        rejects = quarantine.validate_station_entries(export, warehouse)
+    return rejects.select("poll_id", "pos", "station_id", "reason", "field")
 
 
 def validate_weather_hours(spark: SparkSession, folder: str) -> DataFrame:
     """Split the landed weather hours into accepted and rejected; return the rejects."""
-    export = Export(spark, folder)
-    return quarantine.validate_weather_hours(export, export.draft()).select(
-        "response_id", "pos", "zip", "epoch", "reason"
-    )
+    with trial(spark, folder) as (export, warehouse):
+        rejects = quarantine.validate_weather_hours(export, warehouse)
+    return rejects.select("response_id", "pos", "zip", "epoch", "reason")
 
 
 def migrate_stored_tables(spark: SparkSession, folder: str) -> DataFrame:
     """Copy the six exported tables into a warehouse; return the rows per table and date of the copy."""
-    export = Export(spark, folder)
-    return imports.migrate_stored_tables(export, export.draft())
+    with trial(spark, folder) as (export, warehouse):
+        return imports.migrate_stored_tables(export, warehouse)

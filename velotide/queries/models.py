@@ -9,9 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from velotide.jobs import products
 from velotide.models import demand, outlook, weather
 from velotide.queries.defaults import HELD_OUT_FROM
-from velotide.queries.inputs import payloads, table, tables
+from velotide.queries.inputs import payloads, table, tables, trial
 from velotide.schemas import AVAILABILITY, DOCKS, FORECASTS, STATION_LOCATIONS, STATIONS, WEATHER
-from velotide.sources.export import Export
 
 
 def station_state_outlook(spark: SparkSession, folder: str) -> DataFrame:
@@ -21,17 +20,20 @@ def station_state_outlook(spark: SparkSession, folder: str) -> DataFrame:
 
 def forecast_bikes(spark: SparkSession, folder: str, cutoff: datetime = HELD_OUT_FROM) -> DataFrame:
     """Forecasts of bikes one hour ahead for the held-out intervals, beside the outcome."""
-    return products.train_bike_forecast(Export(spark, folder).draft(AVAILABILITY), cutoff)
+    with trial(spark, folder, AVAILABILITY) as (_, warehouse):
+        return products.train_bike_forecast(warehouse, cutoff)
 
 
 def predict_empty_station(spark: SparkSession, folder: str, cutoff: datetime = HELD_OUT_FROM) -> DataFrame:
     """The chance of no bikes one hour ahead for the held-out intervals, beside the outcome."""
-    return products.train_empty_forecast(Export(spark, folder).draft(AVAILABILITY), cutoff)
+    with trial(spark, folder, AVAILABILITY) as (_, warehouse):
+        return products.train_empty_forecast(warehouse, cutoff)
 
 
 def cluster_station_profiles(spark: SparkSession, folder: str) -> DataFrame:
     """Each station's type, by its weekday rhythm."""
-    return products.write_station_types(Export(spark, folder).draft(AVAILABILITY))
+    with trial(spark, folder, AVAILABILITY) as (_, warehouse):
+        return products.write_station_types(warehouse)
 
 
 def weather_turnover_model(spark: SparkSession, folder: str) -> DataFrame:

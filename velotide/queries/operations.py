@@ -8,10 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from velotide.jobs import products
 from velotide.queries.defaults import EXPORTED_AT
-from velotide.queries.inputs import payloads, table, tables
+from velotide.queries.inputs import payloads, table, tables, trial
 from velotide.reports import stations, supply, usage
 from velotide.schemas import AVAILABILITY, DOCKS, SNAPSHOTS, STATION_LOCATIONS, STATIONS
-from velotide.sources.export import Export
 
 
 def current_station_board(spark: SparkSession, folder: str, as_of: datetime = EXPORTED_AT) -> DataFrame:
@@ -21,7 +20,8 @@ def current_station_board(spark: SparkSession, folder: str, as_of: datetime = EX
 
 def station_history(spark: SparkSession, folder: str) -> DataFrame:
     """Write and return the versions that each station went through in the landed polls."""
-    return products.write_station_history(payloads(spark, folder, SNAPSHOTS), Export(spark, folder).draft())
+    with trial(spark, folder) as (_, warehouse):
+        return products.write_station_history(payloads(spark, folder, SNAPSHOTS), warehouse)
 
 
 def feed_membership_changes(spark: SparkSession, folder: str) -> DataFrame:
@@ -31,7 +31,8 @@ def feed_membership_changes(spark: SparkSession, folder: str) -> DataFrame:
 
 def compact_readings(spark: SparkSession, folder: str) -> DataFrame:
     """Write and return the reading log with one row per stretch without change."""
-    return products.write_compact_readings(Export(spark, folder).draft(DOCKS))
+    with trial(spark, folder, DOCKS) as (_, warehouse):
+        return products.write_compact_readings(warehouse)
 
 
 def service_outages(spark: SparkSession, folder: str) -> DataFrame:
@@ -61,7 +62,8 @@ def approx_bike_quantiles(spark: SparkSession, folder: str) -> DataFrame:
 
 def approx_empty_stations(spark: SparkSession, folder: str) -> DataFrame:
     """Store hourly sketches; return the stations that reported and ran empty, per hour and day."""
-    return products.write_station_sketches(Export(spark, folder).draft(DOCKS))
+    with trial(spark, folder, DOCKS) as (_, warehouse):
+        return products.write_station_sketches(warehouse)
 
 
 def shortage_spells(spark: SparkSession, folder: str) -> DataFrame:

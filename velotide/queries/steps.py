@@ -119,8 +119,8 @@ def assign_ids(spark: SparkSession, folder: str) -> DataFrame:
 
 def append_docks(spark: SparkSession, folder: str) -> DataFrame:
     """Append the landed readings and nothing else; return the whole reading log."""
-    warehouse = Export(spark, folder).draft(DOCKS)
-    loads.append_docks(snapshots.valid_entries(payloads(spark, folder, SNAPSHOTS)), warehouse)
+    with trial(spark, folder, DOCKS) as (_, warehouse):
+        loads.append_docks(snapshots.valid_entries(payloads(spark, folder, SNAPSHOTS)), warehouse)
     return warehouse.read(DOCKS)
 
 

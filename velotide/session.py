@@ -25,7 +25,6 @@ STARTUP_SETTINGS = {
 
 # Used unless the cluster or the caller has chosen otherwise.
 DEFAULT_SETTINGS = {
-    "spark.sql.session.timeZone": "UTC",
     # Split a hot join key even when that costs the next operator a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # JSON allows a field to be named twice; the last value then counts.
@@ -33,22 +32,38 @@ DEFAULT_SETTINGS = {
     # These tables shrink a hundredfold in Parquet. Without the next two settings, Spark takes a file of a
     # few megabytes for little work: it broadcasts millions of rows, or reads them in a single task.
     "spark.sql.sources.fileCompressionFactor": "10",
-    "spark.sql.files.openCostInBytes": "512k",
+    "spark.sql.files.openCostInBytes": "128k",
 }
 
-# The temporary folders handed out so far inside the innermost `scratch_scope`, if there is one.
+# The checkpoint folders made so far inside the innermost `scratch_scope`, if there is one.
 _scope: ContextVar[list[str] | None] = ContextVar("scratch_scope", default=None)
 
 
 def build_session(name: str = "velotide", settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or reuse a session that suits these jobs. `settings` override everything else."""
     spark = SparkSession.builder.appName(name).config(map={**STARTUP_SETTINGS, **(settings or {})}).getOrCreate()
-    for key, value in DEFAULT_SETTINGS.items():
-        if spark.conf.get(key, None) is None:
-            spark.conf.set(key, value)
+    _apply_defaults(spark)
     return spark
 
 
+@contextmanager
+def default_settings(spark: SparkSession) -> Iterator[None]:
+    """Lend `DEFAULT_SETTINGS` to a session that was built elsewhere, and leave it as it was afterwards."""
+    applied = _apply_defaults(spark)
+    try:
+        yield
+    finally:
+        for key in applied:
+            spark.conf.unset(key)
+
+
+def _apply_defaults(spark: SparkSession) -> list[str]:
+    unset = [key for key in DEFAULT_SETTINGS if spark.conf.get(key, None) is None]
+    for key in unset:
+        spark.conf.set(key, DEFAULT_SETTINGS[key])
+    return unset
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by `spark.checkpoint.dir`.
 
@@ -69,17 +84,9 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/velotide/{label}-{uuid.uuid4().hex}"
 
 
-def temporary_folder(spark: SparkSession, label: str) -> str:
-    """A `scratch_folder` that is removed at the end of the enclosing `scratch_scope`, if there is one."""
-    folder = scratch_folder(spark, label)
-    if (made := _scope.get()) is not None:
-        made.append(folder)
-    return folder
-
-
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
-    """Remove, when the block ends, the checkpoints and other temporary folders that were made inside it."""
+    """Remove, when the block ends, the checkpoints that were made inside it."""
     made: list[str] = []
     token = _scope.set(made)
     try:
@@ -96,7 +103,9 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     They are kept as Parquet, so later plans prune their columns and know their true size.
     """
     spark = rows.sparkSession
-    folder = temporary_folder(spark, "checkpoint")
+    folder = scratch_folder(spark, "checkpoint")
+    if (made := _scope.get()) is not None:
+        made.append(folder)
     rows.write.parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)
 

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from velotide.files import Files
 from velotide.schemas import DOCKS, Feed, TableSpec, ddl
-from velotide.session import run_together, scratch_folder, temporary_folder
+from velotide.session import run_together, scratch_folder
 from velotide.sources.landing import Landing
 from velotide.sources.readings import watch_readings
 from velotide.sources.spans import dates_of, within
@@ -32,6 +32,7 @@ class Export:
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = str(folder).rstrip("/")
+        self._copies: list[str] = []
 
     def path(self, source: TableSpec | Feed) -> str:
         return f"{self.folder}/{source.name}.parquet"
@@ -47,21 +48,31 @@ class Export:
 
     def land(self, *feeds: Feed) -> Landing:
         """A new landing area that holds the exported payloads of `feeds`, unchanged."""
-        landing = Landing(self.spark, temporary_folder(self.spark, "landing"))
+        landing = Landing(self.spark, self._new_copy("landing"))
         run_together(self.spark, *(partial(landing.deliver, feed, self.read(feed)) for feed in feeds))
         return landing
 
     def replay(self, feed: Feed, batches: int = REPLAY_BATCHES) -> Landing:
         """A new landing area from which a stream takes `feed` in landing order, in `batches` batches."""
-        landing = Landing(self.spark, temporary_folder(self.spark, "landing"))
+        landing = Landing(self.spark, self._new_copy("landing"))
         landing.files_per_batch = self._write_in_order(feed, [feed.payload_id], landing.folder(feed), "json", batches)
         return landing
 
     def replay_readings(self, *order: str, batches: int = REPLAY_BATCHES) -> DataFrame:
         """All readings as a stream of `batches` batches that follow each other in `order`."""
-        folder = temporary_folder(self.spark, "readings")
+        folder = self._new_copy("readings")
         return watch_readings(self.spark, folder, self._write_in_order(DOCKS, order, folder, "parquet", batches))
 
+    def discard_copies(self) -> None:
+        """Remove the scratch folders that this object has landed or replayed rows in."""
+        while self._copies:
+            folder = self._copies.pop()
+            Files(self.spark, folder).discard(folder)
+
+    def _new_copy(self, label: str) -> str:
+        self._copies.append(scratch_folder(self.spark, label))
+        return self._copies[-1]
+
     def _write_in_order(
         self, source: TableSpec | Feed, order: Sequence[str], folder: str, file_format: str, batches: int
     ) -> int:
@@ -114,10 +125,6 @@ class _DraftTable(Table):
             self._highest_exported = self._exported.agg(F.max("id")).first()[0] or 0
         return super().highest_id() or self._highest_exported
 
-    def replace_dates(self, rows: DataFrame, rebalance: bool = True) -> None:
-        # Unlike a stored table, an export isn't laid out by date.
-        super().replace_dates(rows, rebalance)
-
     def _publish_whole(self, folder: str) -> None:
         super()._publish_whole(folder)
         self._exported, self._highest_exported = self._exported.limit(0), 0
