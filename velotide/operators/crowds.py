@@ -17,8 +17,7 @@ _SAMPLE_PER_GROUP = 50
 
 
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
-    """Checkpoint and count `rows`, and have joins broadcast them if they are few."""
-    rows = checkpoint(rows)
+    """Count `rows`, which should be stored or checkpointed, and have joins broadcast them if they are few."""
     return F.broadcast(rows) if rows.count() <= MAX_BROADCAST_ROWS else rows
 
 
@@ -36,4 +35,4 @@ def crowded_groups(
     fraction = min(1.0, _SAMPLE_PER_GROUP / max_rows)
     sizes = prepare(rows.sample(fraction, seed=0)).groupBy(*group).count()
     crowded = sizes.where(f"count > {max_rows * fraction}").drop("count")
-    return None if crowded.isEmpty() else broadcast_if_small(crowded)
+    return None if crowded.isEmpty() else broadcast_if_small(checkpoint(crowded))

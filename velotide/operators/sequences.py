@@ -68,7 +68,7 @@ def with_previous(
         ends = sliced.where("block IS NOT NULL").groupBy(*part).agg(F.max(F.struct(*_ORDER, *values)).alias("end"))
         handed_on = ends.withColumn("end", F.lag("end").over(Window.partitionBy(*_SLICE).orderBy("block")))
         paired = (
-            paired.join(broadcast_if_small(handed_on), part, "left")
+            paired.join(broadcast_if_small(checkpoint(handed_on)), part, "left")
             .withColumn("previous", F.expr("IF(previous.created_at IS NULL, end, previous)"))
             .drop("end", "block")
         )

@@ -2,7 +2,7 @@
 
 Readings are aggregated before anything is joined to them. A station that floods the log is thereby
 reduced, task by task, to a few rows per interval before the first shuffle. The lookup tables grow
-with the network, so none is forced to broadcast; Spark does so only when it finds them small.
+with the network, so these steps force no broadcast; a lookup is broadcast only once it is found to be small.
 """
 
 from __future__ import annotations
