@@ -40,9 +40,12 @@ class Files:
             stream.close()
 
     def write_text(self, path: str, text: str = "") -> None:
+        self.write_bytes(path, text.encode())
+
+    def write_bytes(self, path: str, content: bytes) -> None:
         stream = self._system.create(self._path(path))
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
 
