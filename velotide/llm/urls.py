@@ -102,14 +102,10 @@ def _split(url: Column) -> Column:
 
 
 def _hashed_grams(parts: Column) -> Column:
-    """A long for each n-gram of the host, between dots, and of the path. The two never share a term."""
-
-    def grams(field: str, text: Column, length: int) -> Column:
-        found = F.regexp_extract_all(text, F.lit(f"(?s)(?=(.{{{length}}}))."), 1)
-        return F.transform(found, lambda gram: F.xxhash64(F.lit(field), gram))
-
-    fields = {"host": F.concat(F.lit("."), parts["host"], F.lit(".")), "path": F.lower(parts["path"])}
-    return F.concat(*(grams(field, text, length) for field, text in fields.items() for length in GRAM_LENGTHS))
+    """A long for each n-gram of the host, between dots, and of the path. A word counts alike in either."""
+    texts = [F.concat(F.lit("."), parts["host"], F.lit(".")), F.lower(parts["path"])]
+    grams = (F.regexp_extract_all(text, F.lit(f"(?s)(?=(.{{{n}}}))."), 1) for text in texts for n in GRAM_LENGTHS)
+    return F.transform(F.concat(*grams), lambda gram: F.xxhash64(gram))
 
 
 def _if_fits(rule: Rule, parts: Column) -> Column:
