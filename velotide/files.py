@@ -49,6 +49,9 @@ class Files:
         finally:
             stream.close()
 
+    def modified(self, path: str) -> int:
+        return self._system.getFileStatus(self._path(path)).getModificationTime()
+
     def set_modified(self, path: str, epoch_millis: int) -> None:
         self._system.setTimes(self._path(path), epoch_millis, -1)
 

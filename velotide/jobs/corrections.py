@@ -1,13 +1,14 @@
 """Correcting stored availability rows as later weather and places arrive.
 
-No row is added or removed. A narrow scan finds the dates that have a row to correct, and only those
-are rewritten; each job returns them. `since` limits the search to its own date and later ones.
+No row is added or removed. Narrow scans find the dates, and then the files, that have a row to correct. Only
+those files are rewritten, and each job returns the dates. `since` limits the search to its own date and later.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
 from datetime import date, datetime, time
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -55,11 +56,15 @@ def fill_missing_places(warehouse: Warehouse, as_of: datetime, since: datetime |
 
 
 def apply_correction(table: Table, dates: set[date], correction: Correction, as_of: datetime) -> None:
-    """Rewrite `dates` of the availability table, moving `updated_at` on the corrected rows."""
+    """Correct the availability rows of `dates`, moving `updated_at` on those that change."""
     updated_at = F.when(F.col("corrected"), wall_clock(as_of)).otherwise(F.col("updated_at"))
+
+    def stamped(span: OpenSpan, rows: DataFrame) -> DataFrame:
+        return correction(rows, span).withColumn("updated_at", updated_at)
+
     for start, end in in_spans(dates):
-        rows = table.read({day for day in dates if start.date() <= day < end.date()})
-        table.replace_dates(correction(rows, (start, end)).withColumn("updated_at", updated_at))
+        days = {day for day in dates if start.date() <= day < end.date()}
+        table.revise(days, partial(stamped, (start, end)), "corrected")
 
 
 def _correct(warehouse: Warehouse, correction: Correction, as_of: datetime, since: datetime | None) -> set[date]:

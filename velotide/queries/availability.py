@@ -64,11 +64,13 @@ def refresh_weather_day_of_month(spark: SparkSession, folder: str, as_of: dateti
         corrections.refresh_weather(warehouse, as_of, DAY_OF_MONTH)
     # The table doesn't keep which hour a row's weather came from, so the job's plan is asked for it.
     refreshed = refresh_forecasts(export.read(AVAILABILITY), export.read(WEATHER), as_of, DAY_OF_MONTH)
-    return refreshed.where("corrected").selectExpr(
+    origins = refreshed.where("corrected").selectExpr(*AVAILABILITY.key, "weather.timestamp AS weather_timestamp")
+    written = warehouse.read(AVAILABILITY).where(F.col("updated_at") == wall_clock(as_of))
+    return written.join(origins.hint("merge"), list(AVAILABILITY.key)).selectExpr(
         *AVAILABILITY.key,
         *WEATHER_COPIES,
-        "weather.timestamp AS weather_timestamp",
-        "to_date(weather.timestamp) <> to_date(time_interval) AS other_month",
+        "weather_timestamp",
+        "to_date(weather_timestamp) <> to_date(time_interval) AS other_month",
     )
 
 

@@ -8,11 +8,12 @@ from __future__ import annotations
 
 import math
 import time
-from collections.abc import Collection, Sequence
+from collections.abc import Callable, Collection, Sequence
 from datetime import date, datetime
 from functools import partial
+from itertools import pairwise
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from velotide.files import Files
@@ -21,7 +22,7 @@ from velotide.session import run_together, scratch_folder
 from velotide.sources.landing import Landing
 from velotide.sources.readings import watch_readings
 from velotide.sources.spans import dates_of, within
-from velotide.sources.warehouse import UNDATED, Table, Warehouse
+from velotide.sources.warehouse import Table, Warehouse
 
 REPLAY_BATCHES = 2
 
@@ -85,6 +86,8 @@ class Export:
         oldest = int(time.time()) - len(names)
         for age, name in enumerate(names):
             files.set_modified(f"{folder}/{name}", 1000 * (oldest + age))
+        if any(files.modified(f"{folder}/{a}") >= files.modified(f"{folder}/{b}") for a, b in pairwise(names)):
+            raise OSError(f"can't replay in order: the file system of {folder} doesn't keep the times set on files")
         return max(1, math.ceil(len(names) / batches))
 
 
@@ -106,9 +109,7 @@ class _DraftTable(Table):
         self._highest_exported: int | None = None
 
     def read(self, dates: Collection[date] | None = None) -> DataFrame:
-        exported = self._exported
-        if dates is not None and self.spec.dated_by is not None:
-            exported = exported.where(F.to_date(self.spec.dated_by).isin(list(dates)))
+        exported = self._exported if dates is None else self._exported.where(self._falls_on(dates))
         return exported.unionByName(super().read(dates))
 
     def between(self, start: datetime | None, end: datetime | None, dates: Collection[date] | None = None) -> DataFrame:
@@ -125,11 +126,23 @@ class _DraftTable(Table):
             self._highest_exported = self._exported.agg(F.max("id")).first()[0] or 0
         return super().highest_id() or self._highest_exported
 
+    def _supersede(
+        self, stage: str, dates: Collection[date | None], pick: Callable[[DataFrame], DataFrame]
+    ) -> DataFrame:
+        rows = super()._supersede(stage, dates, pick)
+        return rows if self.spec.dated_by is None else rows.unionByName(self._exported.where(self._falls_on(dates)))
+
+    def _publish_files(self, superseded: list[str], revised: dict[date | None, str]) -> None:
+        super()._publish_files(superseded, revised)
+        self._exported = self._exported.where(~self._falls_on(revised))
+
     def _publish_whole(self, folder: str) -> None:
         super()._publish_whole(folder)
         self._exported, self._highest_exported = self._exported.limit(0), 0
 
     def _publish_dates(self, revised: dict[date | None, str]) -> None:
         super()._publish_dates(revised)
-        copied = F.lit(True) if UNDATED in revised else F.to_date(self.spec.dated_by).isin(list(revised))
-        self._exported = self._exported.where(~copied)
+        self._exported = self._exported.where(~self._falls_on(revised))
+
+    def _falls_on(self, dates: Collection[date | None]) -> Column:
+        return F.lit(True) if self.spec.dated_by is None else F.to_date(self.spec.dated_by).isin(list(dates))

@@ -2,11 +2,15 @@
 
     <root>/<table>/dt=2024-11-04/part-*.parquet     readable by any Parquet tool
     <root>/_state/<table>/                          staged writes and the highest id
+    <root>/_superseded/<table>/dt=2024-11-04/       earlier runs' files that newer ones have replaced
 
 Spark's own commit can stop half-way, leaving part of an append or none of an overwritten date. So a
 write is first staged in full, then marked ready, and only then published. If publishing stops, the
 next writer finishes it from the staged copy, and until then `read` takes that copy into account.
 A table has one writer at a time, and readers are not isolated from a write that is being published.
+
+When rows of a dated table change, only the files that hold them are rewritten, and publishing only renames.
+A run removes the superseded files that it wrote itself. Those of earlier runs are set aside, and never read again.
 """
 
 from __future__ import annotations
@@ -29,6 +33,12 @@ _ADDED, _REVISED, _WHOLE = f"{IS_NEW}=true", f"{IS_NEW}=false", "whole"
 # Its marker files: staged in full; nothing left to overwrite; finished by a later run.
 _READY, _OVERWRITTEN, _RECOVERED = "_ready", "_overwritten", "_recovered"
 
+# If it has this list of files, its revised rows take their place instead of that of whole dates.
+_SUPERSEDED = "_superseded"
+
+# Starts the names of the files that this process adds to a date.
+_THIS_RUN = uuid.uuid4().hex[:12]
+
 # The one "date" of a table that is stored whole.
 UNDATED = None
 
@@ -48,6 +58,7 @@ class Table:
         self.spec = spec
         self.path = f"{root}/{spec.name}"
         self._state = f"{root}/_state/{spec.name}"
+        self._set_aside = f"{root}/{_SUPERSEDED}/{spec.name}"
         self._files = Files(spark, root)
 
     def read(self, dates: Collection[date] | None = None) -> DataFrame:
@@ -111,13 +122,22 @@ class Table:
     def put(self, changes: DataFrame, rebalance: bool = True) -> None:
         """Store finished rows that say in `is_new` whether they add a key or replace a stored row.
 
-        Only dates on which a stored row is replaced are rewritten. Other dates just gain files.
+        Of a dated table, only the files that hold a replaced row are rewritten. The rows that they keep go to other
+        files than the changes, so a row that changes again and again doesn't take its settled neighbours along.
         """
         stage = self._new_stage()
         self._write(changes, stage, [IS_NEW], rebalance)
         if revised := self._date_folders(f"{stage}/{_REVISED}"):
-            kept = self.read(revised).join(self._scan(revised.values()), list(self.spec.key), "left_anti")
-            self._write(kept, f"{stage}/{_REVISED}", [], rebalance)
+            key, replacements = list(self.spec.key), self._scan(revised.values())
+            stored = self._supersede(stage, revised, lambda rows: rows.join(replacements, key, "left_semi"))
+            self._write(stored.join(replacements, key, "left_anti"), f"{stage}/{_REVISED}", [], rebalance)
+        self._commit(stage)
+
+    def revise(self, dates: Collection[date], step: Callable[[DataFrame], DataFrame], changed: str) -> None:
+        """Apply the row-wise `step` to those files of `dates` in which it marks a row as `changed`."""
+        stage = self._new_stage()
+        stored = self._supersede(stage, dates, lambda rows: step(rows).where(changed))
+        self._write(step(stored), f"{stage}/{_REVISED}", [], rebalance=False)
         self._commit(stage)
 
     def replace_dates(self, rows: DataFrame, rebalance: bool = False) -> None:
@@ -140,6 +160,22 @@ class Table:
             self._publish(stage)
             self._files.write_text(f"{stage}/{_RECOVERED}")
 
+    def _supersede(
+        self, stage: str, dates: Collection[date | None], pick: Callable[[DataFrame], DataFrame]
+    ) -> DataFrame:
+        """Let `stage` replace the files of `dates` from which `pick` selects a row, and return all their rows."""
+        if self.spec.dated_by is None:
+            return self.read()
+        names = []
+        if folders := self._paths(lambda day: day in dates):
+            rows = self._scan(folders).withColumn("_file", F.substring_index("_metadata.file_path", "/", -2))
+            names = [name for (name,) in pick(rows).select("_file").distinct().collect()]
+        self._files.write_text(f"{stage}/{_SUPERSEDED}", "\n".join(names))
+        return self._scan(f"{self.path}/{name}" for name in names)
+
+    def _superseded(self, stage: str) -> list[str]:
+        return self._files.read_text(f"{stage}/{_SUPERSEDED}").splitlines()
+
     def _with_stored_columns(self, rows: DataFrame, *extra: str) -> DataFrame:
         absent = set(self.spec.lineage) - set(rows.columns)
         typed = (
@@ -173,15 +209,23 @@ class Table:
 
     def _folders(self) -> dict[date | None, list[str]]:
         """Where each date's rows lie, taking an unfinished write as done."""
-        current = self._date_folders(self.path)
-        added = {}
+        current = {day: [folder] for day, folder in self._date_folders(self.path).items()}
         for stage in self._unfinished():
-            if not self._marked(stage, _OVERWRITTEN):
+            arriving = [self._date_folders(f"{stage}/{_ADDED}")]
+            if self._marked(stage, _SUPERSEDED):
+                arriving.append(self._date_folders(f"{stage}/{_REVISED}"))
+                leaving = {f"{self.path}/{name}" for name in self._superseded(stage)}
+                for day in arriving[-1]:
+                    home = self._home(day)
+                    current[day] = sorted({f"{home}/{name}" for name in self._files.names(home)} - leaving)
+            elif not self._marked(stage, _OVERWRITTEN):
                 if self._files.exists(f"{stage}/{_WHOLE}"):
-                    current = self._date_folders(f"{stage}/{_WHOLE}")
-                current |= self._date_folders(f"{stage}/{_REVISED}")
-            added = self._date_folders(f"{stage}/{_ADDED}")
-        return {day: [part[day] for part in (current, added) if day in part] for day in current | added}
+                    current = {}
+                for part in (_WHOLE, _REVISED):
+                    current |= {day: [folder] for day, folder in self._date_folders(f"{stage}/{part}").items()}
+            for day, folder in (item for folders in arriving for item in folders.items()):
+                current.setdefault(day, []).append(folder)
+        return current
 
     def _new_stage(self) -> str:
         return f"{self._state}/staged/{uuid.uuid4().hex}"
@@ -218,14 +262,16 @@ class Table:
 
     def _publish(self, stage: str) -> None:
         """Bring a staged write into the table. Every step may be repeated."""
-        if not self._marked(stage, _OVERWRITTEN):
+        if self._marked(stage, _SUPERSEDED):
+            self._publish_files(self._superseded(stage), self._date_folders(f"{stage}/{_REVISED}"))
+        elif not self._marked(stage, _OVERWRITTEN):
             if self._files.exists(f"{stage}/{_WHOLE}"):
                 self._publish_whole(f"{stage}/{_WHOLE}")
             if revised := self._date_folders(f"{stage}/{_REVISED}"):
                 self._publish_dates(revised)
             self._files.write_text(f"{stage}/{_OVERWRITTEN}")
         for day, folder in self._date_folders(f"{stage}/{_ADDED}").items():
-            self._move_in(folder, self._home(day))
+            self._move_in(folder, self._home(day), "added")
         if self.spec.numbered:
             self._files.write_text(f"{self._state}/highest_id", self._files.read_text(f"{stage}/highest_id"))
 
@@ -242,16 +288,25 @@ class Table:
         for day in revised.keys() - set(occupied):
             self._files.move(revised[day], self._home(day))
 
+    def _publish_files(self, superseded: list[str], revised: dict[date | None, str]) -> None:
+        for name in superseded:
+            if f"/{_THIS_RUN}-" in name:
+                self._files.discard(f"{self.path}/{name}")
+            elif self._files.exists(f"{self.path}/{name}"):
+                self._files.move(f"{self.path}/{name}", f"{self._set_aside}/{name}")
+        for day, folder in revised.items():
+            self._move_in(folder, self._home(day), "revised")
+
     def _home(self, day: date | None) -> str:
         return self.path if day is UNDATED else f"{self.path}/dt={day}"
 
-    def _move_in(self, folder: str, home: str) -> None:
+    def _move_in(self, folder: str, home: str, kind: str) -> None:
         if not self._files.exists(home):
             self._files.move(folder, home)
             return
         # One task gives its added and its revised rows the same file name.
         for name in self._files.names(folder):
-            self._files.move(f"{folder}/{name}", f"{home}/added-{name}")
+            self._files.move(f"{folder}/{name}", f"{home}/{_THIS_RUN}-{kind}-{name}")
 
     def _overwrite(self, folders: Iterable[str], mode: str) -> None:
         rows, by_date = self._dated(self._scan(folders))
