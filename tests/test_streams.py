@@ -22,7 +22,9 @@ from tests.support import (
     store,
 )
 from velotide import Export
+from velotide.files import Files
 from velotide.jobs.quarantine import QUARANTINES
+from velotide.jobs.upkeep import merge_small_files
 from velotide.schemas import (
     AVAILABILITY,
     DOCKS,
@@ -233,3 +235,32 @@ def test_sliding_windows_are_revised_without_counting_a_reading_twice(send, ware
     shares = rows_of(warehouse.read(monitors.ZIP_SHORTAGE), "window_start", "readings", "empty_share")
     assert [row[1:] for row in shares] == [(1, 1.0)] * 3 + [(2, 0.5)] + [(1, 0.0)] * 3
     assert shares[0][0] == at("09:15")
+
+
+def test_a_replay_refuses_a_file_system_that_would_lose_its_order(spark, data_dir, monkeypatch):
+    monkeypatch.setattr(Files, "modified", lambda *_: 0)
+    with pytest.raises(OSError, match="can't replay in order"):
+        Export(spark, data_dir / "sf0.001").replay_readings("created_at")
+
+
+@pytest.mark.parametrize(
+    "stream, spec",
+    [
+        (monitors.stream_rollup, monitors.CLOSED_INTERVALS),
+        (monitors.stream_silent_stations, monitors.SILENT_STATIONS),
+        (monitors.stream_zip_shortage, monitors.ZIP_SHORTAGE),
+    ],
+)
+def test_upkeep_never_makes_a_stopped_monitor_count_a_reading_twice(spark, warehouse, stream, spec):
+    def resume(*readings):
+        store(warehouse, DOCKS, readings)
+        stream(watch_readings(spark, warehouse.table(DOCKS).path), warehouse).awaitTermination()
+
+    store(warehouse, STATION_LOCATIONS, [location(1, 1, "10001")])
+    resume(reading(1, 1, at("23:59")))
+    assert merge_small_files(warehouse, at("06:00", days=1)) == {at("23:59").date()}
+    resume(reading(2, 1, at("03:00", days=1)))
+    assert merge_small_files(warehouse, at("07:00", days=1)) == set()
+    resume(reading(3, 1, at("09:00", days=1)))
+    found = warehouse.read(spec) if spec.key else monitors.read_appended(warehouse, spec)
+    assert rows_of(found, "readings") == [(1,)] * (12 if spec.key else 2)

@@ -2,21 +2,24 @@
 
 from __future__ import annotations
 
-from datetime import datetime, timedelta
+from datetime import date, datetime, timedelta
 
-from velotide.schemas import STORED_TABLES
+from velotide.schemas import DOCKS, STORED_TABLES
 from velotide.sources.warehouse import Warehouse
+from velotide.streaming.monitors import monitors_have_closed
 
 
-def merge_small_files(warehouse: Warehouse, as_of: datetime, days: int = 1) -> None:
+def merge_small_files(warehouse: Warehouse, as_of: datetime, days: int = 1) -> set[date]:
     """Rewrite the `days` dates before that of `as_of` in files of an even size. No row changes.
 
-    Every load adds files to its date, so this is worth running once a day. A stream that watches
-    `docks` sees the rewritten readings again; run this at least three hours after midnight, when
-    each such stream either has them already or has moved past them.
+    Every load adds files to its date, so this is worth running once a day. A stream that watches `docks` sees
+    rewritten readings again, so a date's readings are left alone while a monitor, running or stopped, would still
+    count them. Those dates are returned; a later run with enough `days` catches up on them.
     """
     wanted = {as_of.date() - timedelta(days=back) for back in range(1, days + 1)}
+    still_counted = {day for day in wanted if not monitors_have_closed(warehouse, day)}
     for spec in STORED_TABLES:
         if spec.dated_by is not None:
             table = warehouse.table(spec)
-            table.replace_dates(table.read(wanted), rebalance=True)
+            table.replace_dates(table.read(wanted - still_counted if spec is DOCKS else wanted), rebalance=True)
+    return still_counted

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import date, datetime, time, timedelta
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -15,7 +17,7 @@ from velotide.plans.locations import station_places
 from velotide.schemas import STATION_LOCATIONS, TableSpec, ddl
 from velotide.session import checkpoint, setting
 from velotide.sources.warehouse import Warehouse
-from velotide.streaming.runner import for_each_batch, start
+from velotide.streaming.runner import committed_watermark, for_each_batch, start
 
 # How late a reading may be. Over an hour, because the wall clock steps back by one each autumn.
 ALLOWED_DELAY = "2 hours"
@@ -142,8 +144,8 @@ def stream_shortage_alerts(readings: DataFrame, warehouse: Warehouse, every: str
 def follow_shortages(readings: DataFrame, progress: DataFrame) -> DataFrame:
     """Carry each station's `progress` through `readings`; return the moments with an `alert`, and the last.
 
-    Readings are first reduced to one row per station and moment, so the window that follows sees at
-    most one row per second of the batch, however many readings a station sends.
+    Readings are first reduced to one row per station and moment, so the window that follows sees one row
+    per distinct time. Loads stamp readings in whole seconds, which bounds that by the length of the batch.
     """
     stocked_id = F.when(~(in_service() & (F.col("available_bikes") == 0)), F.col("id"))
     moments = (
@@ -198,6 +200,14 @@ def read_appended(warehouse: Warehouse, spec: TableSpec) -> DataFrame:
     return warehouse.spark.read.schema(ddl(spec.columns)).parquet(f"{warehouse.root}/{spec.name}").select(*spec.columns)
 
 
+def monitors_have_closed(warehouse: Warehouse, day: date) -> bool:
+    """Whether every counting monitor that has been started would now ignore a reading of `day` as too late."""
+    # No window or session reaches further than an hour beyond a reading.
+    last_end = datetime.combine(day, time.min) + timedelta(days=1, hours=1)
+    marks = (committed_watermark(warehouse, spec.name) for spec in (CLOSED_INTERVALS, SILENT_STATIONS, ZIP_SHORTAGE))
+    return all(mark is None or mark >= last_end for mark in marks)
+
+
 def _watermarked(readings: DataFrame) -> DataFrame:
     return readings.withColumn("event_time", to_event_time("created_at")).withWatermark("event_time", ALLOWED_DELAY)
 

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from velotide.files import Files
 from velotide.plans.payloads import distinct_payloads
 from velotide.schemas import Feed
 from velotide.session import scratch_scope
@@ -20,6 +23,18 @@ def start(writer: DataStreamWriter, warehouse: Warehouse, name: str, every: str
     return writer.option("checkpointLocation", warehouse.checkpoint_folder(name)).trigger(**trigger).start()
 
 
+def committed_watermark(warehouse: Warehouse, name: str) -> datetime | None:
+    """The watermark under which the stream `name` finished its last batch; None if it has never begun one."""
+    folder = warehouse.checkpoint_folder(name)
+    files = Files(warehouse.spark, folder)
+    if not files.names(f"{folder}/offsets"):
+        return None
+    if not (batches := [int(batch) for batch in files.names(f"{folder}/commits")]):
+        return datetime.min
+    _version, details, *_offsets = files.read_text(f"{folder}/offsets/{max(batches)}").splitlines()
+    return datetime(1970, 1, 1) + timedelta(milliseconds=json.loads(details)["batchWatermarkMs"])
+
+
 def for_each_batch(
     stream: DataFrame,
     handle: Callable[[DataFrame], None],
