@@ -17,11 +17,13 @@ from tests.support import (
     frame,
     hour,
     interval,
+    location,
     reading,
     rows_of,
     run_sql,
     station,
     store,
+    weather_row,
 )
 from velotide import Export
 from velotide.functions.clock import wall_clock
@@ -72,20 +74,24 @@ def test_the_bike_forecast_beats_no_change_on_held_out_days(spark, folder):
 def test_the_chance_of_no_bikes_beats_the_usual_share_and_repeats(spark, folder):
     first, second = (rows_of(queries.predict_empty_station(spark, folder)) for _ in range(2))
     assert first == second
+    cases = pairs_apart(folder, 60).query("time_interval >= @HELD_OUT_FROM")
+    assert [row[:3] for row in first] == list(zip(cases.station_id, cases.time_interval, cases.available_bikes == 0))
     is_empty, chance = np.array([row[2:] for row in first], dtype=float).T
     usual = (pairs_apart(folder, 60).query("time_interval < @HELD_OUT_FROM").available_bikes == 0).mean()
     assert ((0 <= chance) & (chance <= 1)).all()
     assert np.mean((chance - is_empty) ** 2) < 0.5 * np.mean((usual - is_empty) ** 2)
 
 
-def test_a_forecast_uses_no_count_newer_than_an_hour(spark, data_dir, tmp_path):
+@pytest.mark.parametrize("target", [hour_ahead.BIKES, hour_ahead.EMPTY], ids=["bikes", "empty"])
+def test_a_forecast_uses_no_count_newer_than_an_hour(spark, data_dir, tmp_path, target):
     rows = Export(spark, data_dir / "sf0.001").read(AVAILABILITY)
     moment = HELD_OUT_FROM + timedelta(hours=9)
-    too_new = (F.col("time_interval") > wall_clock(moment - timedelta(hours=1))).cast("int")
-    altered = rows.withColumns({name: F.col(name) * (1 + too_new) for name in ("available_bikes", "available_docks")})
+    too_new = F.col("time_interval") > wall_clock(moment - timedelta(hours=1))
+    counts = {name: F.col(name) for name in ("available_bikes", "available_docks")}
+    altered = rows.withColumns({name: F.when(too_new & (n >= 0), 2 * n + 1).otherwise(n) for name, n in counts.items()})
     forecasts = []
     for name, table in {"true": rows, "altered": altered}.items():
-        scored, _ = hour_ahead.backtest(table, hour_ahead.BIKES, HELD_OUT_FROM, str(tmp_path / name))
+        scored, _ = hour_ahead.backtest(table, target, HELD_OUT_FROM, str(tmp_path / name))
         forecasts.append(
             rows_of(scored.where(F.col("time_interval") <= wall_clock(moment)), *AVAILABILITY.key, "forecast")
         )
@@ -233,6 +239,44 @@ def test_a_station_that_drains_needs_room_for_its_whole_demand(draining):
     assert advice[2].docks_needed <= 1
 
 
+def assert_stock_fits(docks, stations, locations, weather):
+    advice = demand.station_size_advice(docks, stations, locations, weather)
+    days = demand.daily_swings(docks, locations, weather).join(advice, "station_id").collect()
+    assert days and all(day.fall <= day.bikes_needed <= day.docks_needed - day.rise for day in days)
+    return days
+
+
+def test_a_station_that_drains_one_day_and_fills_another_needs_room_for_both(spark):
+    changes = {0: -1, 4: 1}
+    times = [(day, step, at("06:00", day) + timedelta(minutes=10 * step)) for day in changes for step in range(25)]
+    rows = [reading(n, 1, time, 30 + changes[day] * step) for n, (day, step, time) in enumerate(times)]
+    tables = {DOCKS: rows, STATIONS: [station(1)], STATION_LOCATIONS: [], WEATHER: []}
+    days = assert_stock_fits(*(frame(spark, spec, rows) for spec, rows in tables.items()))
+    assert days[0].docks_needed > 1.5 * max(day.rise + day.fall for day in days) > 10
+
+
+def test_every_sample_station_can_hold_its_stock_on_every_day(spark, folder):
+    assert_stock_fits(*map(Export(spark, folder).read, (DOCKS, STATIONS, STATION_LOCATIONS, WEATHER)))
+
+
+def test_a_full_station_turns_away_fewer_returns_in_the_rain(spark):
+    """From 06:00 a station gains 2 bikes every ten minutes, or 1 on wet days, until it is full at 10:00."""
+    gains = {day: 1 + day % 2 for day in (0, 1, 2, 3)}
+    times = [(day, step, at("06:00", day) + timedelta(minutes=10 * step)) for day in gains for step in range(49)]
+    rows = [(id, time, gains[day] * max(24 - step, 0)) for id in range(4) for day, step, time in times]
+    hours = [(day, at(f"{hour:02d}:00", day)) for day in gains for hour in range(24)]
+    found = demand.estimate_unmet_demand(
+        frame(spark, DOCKS, [reading(n, id, time, 60 - free, free) for n, (id, time, free) in enumerate(rows)]),
+        frame(spark, STATIONS, map(station, range(4))),
+        frame(spark, STATION_LOCATIONS, [location(id, id, "10001") for id in range(4)]),
+        frame(spark, WEATHER, [weather_row("10001", time, precip_intensity=2 - gains[day]) for day, time in hours]),
+    )
+    wet, dry, *_ = found.where("station_id = 0").orderBy("dt").collect()
+    assert (wet.returns, dry.returns, wet.hours_full) == (24, 48, pytest.approx(4 + 5 / 60))
+    assert (wet.unmet_returns, dry.unmet_returns) == pytest.approx((24, 48), rel=0.25)
+    assert (dry.unmet_pickups, dry.lost_rides) == (0, pytest.approx(dry.unmet_returns))
+
+
 def test_unmet_demand_recovers_a_known_rate_and_credits_a_neighbour(draining):
     found = demand.estimate_unmet_demand(*draining)
     days = {row.station_id: row for row in found.where(F.col("dt") == DAY.date()).collect()}

@@ -137,10 +137,21 @@ def station_size_advice(docks: DataFrame, stations: DataFrame, locations: DataFr
     """How many docks each station would need, and bikes at midnight, to turn nobody away without a truck.
 
     Expected returns less expected pickups, summed through a day, trace the stock of a station without
-    limits. The advice is the span and the depth of that trace on the station's hardest day.
+    limits. It needs bikes for the deepest fall of any day, and free docks for the highest rise of any day.
     """
+    needs = daily_swings(docks, locations, weather).groupBy("station_id").agg(
+        F.expr("count(*) AS days"),
+        F.expr("int(ceil(max(fall))) AS bikes_needed"),
+        F.expr("int(ceil(max(fall)) + ceil(max(rise))) AS docks_needed"),
+    )
+    sized = needs.join(stations.selectExpr("id AS station_id", "total_docks"), "station_id")
+    return sized.withColumn("spare_docks", F.expr("total_docks - docks_needed"))
+
+
+def daily_swings(docks: DataFrame, locations: DataFrame, weather: DataFrame) -> DataFrame:
+    """Per station and date, how far a stock without limits would `rise` above and `fall` below its midnight level."""
     net = "sum(IF(side = 'pickup', -rate, rate) * (open_hours + blocked_hours)) AS net"
-    days = (
+    return (
         fit_rates(station_exposure(docks), locations, weather)
         .groupBy("station_id", F.to_date("hour_start").alias("dt"), "hour_start")
         .agg(F.expr(net))
@@ -148,10 +159,3 @@ def station_size_advice(docks: DataFrame, stations: DataFrame, locations: DataFr
         .groupBy("station_id", "dt")
         .agg(F.expr("greatest(max(stock), 0) AS rise"), F.expr("greatest(-min(stock), 0) AS fall"))
     )
-    needs = days.groupBy("station_id").agg(
-        F.expr("count(*) AS days"),
-        F.expr("int(round(max(fall))) AS bikes_needed"),
-        F.expr("int(round(max(rise + fall))) AS docks_needed"),
-    )
-    sized = needs.join(stations.selectExpr("id AS station_id", "total_docks"), "station_id")
-    return sized.withColumn("spare_docks", F.expr("total_docks - docks_needed"))
