@@ -2,14 +2,31 @@
 
 import random
 from datetime import timedelta
-from itertools import count
+from itertools import combinations, count
 
+import numpy as np
 import pytest
-
-from tests.support import DAY, METRES_PER_DEGREE, frame, interval, location, metres, reading, rows_of, run_sql, station
+from pyspark.sql import functions as F
+
+from tests.support import (
+    DAY,
+    METRES_PER_DEGREE,
+    at,
+    frame,
+    interval,
+    location,
+    metres,
+    reading,
+    rows_of,
+    run_sql,
+    station,
+    weather_row,
+)
+from velotide.operators import proximity, transfers
 from velotide.queries import network as queries
 from velotide.reports import network, rebalancing
-from velotide.schemas import AVAILABILITY, DOCKS, STATION_LOCATIONS, STATIONS
+from velotide.schemas import AVAILABILITY, DOCKS, STATION_LOCATIONS, STATIONS, WEATHER
+from velotide.session import checkpoint
 
 
 def north(id, distance_m):
@@ -104,6 +121,86 @@ def test_rebalancing_where_many_stations_share_a_spot(spark, max_cell_stations):
     assert rows_of(found) == rebalance_by_hand(readings, stations)
 
 
+@pytest.fixture
+def plan_and_passes(spark, monkeypatch):
+    """Plan for stations with the given excess of bikes; also count the passes of queues and of route lists."""
+    passes = []
+
+    def counting_checkpoint(rows):
+        passes.append("amount" in rows.columns)
+        return checkpoint(rows)
+
+    for module in (transfers, rebalancing):
+        monkeypatch.setattr(module, "checkpoint", counting_checkpoint)
+
+    def plan(stations, excess):
+        readings = [reading(id, id, DAY, 10 + bikes, 10 - bikes) for id, bikes in enumerate(excess)]
+        found = rebalancing.rebalancing_plan(frame(spark, DOCKS, readings), frame(spark, STATIONS, stations))
+        return rows_of(found), sum(passes), readings
+
+    return plan
+
+
+def test_hundreds_of_stations_on_one_spot_are_settled_at_once(plan_and_passes):
+    moves, passes, _ = plan_and_passes([north(id, 0) for id in range(240)], [4, -4] * 120)
+    assert (moves, passes) == ([(id, id + 1, 4, 0) for id in range(0, 240, 2)], 2)
+
+
+def test_two_opposite_crowds_are_settled_without_pairing_them(plan_and_passes):
+    moves, passes, _ = plan_and_passes([north(id, 300 * (id % 2)) for id in range(4_000)], [3, -3] * 2_000)
+    assert (moves, passes) == ([(id, id + 1, 3, 300) for id in range(0, 4_000, 2)], 3)
+
+
+@pytest.mark.parametrize("spots", [{0: 1, 300: -1, -300: -1}, {0: 1, 300: -1, 600: 1, 900: -1}])
+def test_crowds_at_tied_distances_get_the_exact_plan(plan_and_passes, spots):
+    chance = random.Random(7)
+    places = [*chance.choices(list(spots), k=14 * len(spots)), 120, 450]
+    stations = [north(id, place) for id, place in enumerate(places)]
+    moves, _, readings = plan_and_passes(stations, [spots.get(place, -1) * chance.randint(1, 9) for place in places])
+    assert moves == rebalance_by_hand(readings, stations)
+
+
+def test_weather_is_borrowed_from_any_distance_and_ties_go_to_the_lowest_station(spark):
+    stations = [station(1, latitude=0, longitude=0), north(2, 0), north(3, -900), north(4, 900), north(5, 500_000)]
+    locations = [location(id, id, zip) for id, zip in enumerate(["home", "home", "south", "north", "far"], 1)]
+    weather = [weather_row(zip, at("08:00")) for zip in ("south", "north", "far")]
+    weather += [weather_row("far", at("09:00")), weather_row("home", at("10:00"))]
+    needed = [interval(2, at(f"{hour:02d}:15"), zip="home") for hour in range(8, 12)]
+    needed.append(interval(9, at("08:00"), zip="lost"))
+    tables = zip((AVAILABILITY, STATIONS, STATION_LOCATIONS, WEATHER), (needed, stations, locations, weather))
+    found = network.borrow_nearby_weather(*(frame(spark, spec, rows) for spec, rows in tables))
+    assert rows_of(found, "zip", "timestamp", "source_zip", "distance_m") == [
+        ("home", at("08:00"), "south", 900),
+        ("home", at("09:00"), "far", 500_000),
+        ("home", at("11:00"), None, None),
+        ("lost", at("08:00"), None, None),
+    ]
+
+
+def test_neighbours_in_a_crowd_are_correlated_without_shuffling_their_intervals(spark, capsys):
+    chance = random.Random(8)
+    series = [{step: chance.randrange(4) for step in range(80, 130) if chance.random() < 0.9} for _ in range(8)]
+    rows = [interval(id, DAY + timedelta(minutes=15 * n), own[n]) for id, own in enumerate(series) for n in own]
+    stations = frame(spark, STATIONS, [north(id, 0) for id in range(8)])
+    found = network.neighbour_correlation(stations, frame(spark, AVAILABILITY, rows), max_cell_stations=2)
+    expected = []
+    for a, b in combinations(range(8), 2):
+        shared = [(series[a][n], series[b][n]) for n in series[a].keys() & series[b].keys()]
+        expected.append((a, b, 0, len(shared), shared.count((0, 0)), pytest.approx(np.corrcoef(*zip(*shared))[0, 1])))
+    found.explain()
+    plan = capsys.readouterr().out
+    assert "Exchange" not in plan[plan.index("partial_count") : plan.index("arrays_zip")]
+    assert rows_of(found) == expected
+
+
+def test_the_pairs_of_a_crowded_cell_are_spread_over_tasks(spark, uncoalesced):
+    points = network.positioned(frame(spark, STATIONS, [north(id, 0) for id in range(200)]))
+    targets = network.as_targets(points).hint("merge")
+    pairs = proximity.pairs_within(points, targets, 400, crowded=proximity.crowded_cells(targets, 400, [], 50))
+    sizes = [size for _, size in pairs.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 200**2 and max(sizes) < sum(sizes) / 2
+
+
 def test_a_crowd_of_stations_is_grouped_without_pairing_them_all(spark):
     crowd = [north(id, id % 1_000 / 100) for id in range(30_000)]
     stations = frame(spark, STATIONS, [*crowd, north(30_000, 410), north(30_001, 811)])

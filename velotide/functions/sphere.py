@@ -6,7 +6,10 @@ seam at the poles or the date line.
 
 from __future__ import annotations
 
+import math
+
 EARTH_RADIUS_M = 6_371_000
+FARTHEST_M = math.ceil(math.pi * EARTH_RADIUS_M)
 AXES = ("x", "y", "z")
 
 

@@ -7,12 +7,13 @@ Distances are great-circle metres, rounded, and a radius includes its own value.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 from itertools import product
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from velotide.functions.sphere import AXES, distance_m, grid_position, squared_chord
+from velotide.functions.sphere import AXES, FARTHEST_M, distance_m, grid_position, squared_chord
 from velotide.operators.crowds import crowded_groups
 from velotide.session import checkpoint
 
@@ -20,6 +21,10 @@ MAX_CELL_TARGETS = 500
 
 # Each step of the search in a crowded cell divides the cell edge by this.
 _ZOOM = 4
+# Each step of a search without limit multiplies the radius by this.
+_WIDENING = 8
+# Into how many blocks the targets of a crowded cell are split when all pairs are wanted.
+_BLOCKS = 32
 
 _DISTANCE = distance_m("point", "target_point")
 
@@ -43,25 +48,36 @@ def _cells_in_reach(edge: float) -> Column:
 
 
 def pairs_within(
-    seekers: DataFrame, targets: DataFrame, radius_m: int, on: Sequence[str] = (), how: str = "inner"
+    seekers: DataFrame,
+    targets: DataFrame,
+    radius_m: int,
+    on: Sequence[str] = (),
+    how: str = "inner",
+    crowded: DataFrame | None = None,
 ) -> DataFrame:
     """Each seeker with each target that agrees in `on` and lies within `radius_m`; adds `distance_m`.
 
     With `how='left'`, a seeker also gets a row of nulls for each cell in which it finds nothing.
+    The targets in `crowded` cells, as `crowded_cells` finds them, are split into blocks that go to different tasks.
     """
     edge = _edge(radius_m)
+    seekers, targets = seekers.withColumn("cell", _cells_in_reach(edge)), targets.withColumn("cell", _cell(edge))
+    if crowded is not None:
+        split = crowded.withColumn("blocks", F.lit(_BLOCKS))
+        seekers, targets = (side.join(split, crowded.columns, "left") for side in (seekers, targets))
+        seekers = seekers.selectExpr("* EXCEPT (blocks)", "explode(sequence(0, coalesce(blocks, 1) - 1)) AS block")
+        targets = targets.selectExpr("* EXCEPT (blocks)", "pmod(hash(target_id), coalesce(blocks, 1)) AS block")
+        on = [*on, "block"]
     renamed = {name: f"target_{name}" for name in (*on, "cell")}
     conditions = [
         *(f"{own} = {other}" for own, other in renamed.items()),
         f"{squared_chord('point', 'target_point')} <= {(edge / 2) ** 2}D",
         f"{_DISTANCE} <= {radius_m}",
     ]
-    placed = targets.withColumn("cell", _cell(edge)).withColumnsRenamed(renamed)
     return (
-        seekers.withColumn("cell", _cells_in_reach(edge))
-        .join(placed, F.expr(" AND ".join(conditions)), how)
+        seekers.join(targets.withColumnsRenamed(renamed), F.expr(" AND ".join(conditions)), how)
         .withColumn("distance_m", F.expr(f"IF(target_point IS NULL, NULL, {_DISTANCE})"))
-        .drop("cell", *renamed.values())
+        .drop("cell", "block", *renamed.values())
     )
 
 
@@ -105,6 +121,25 @@ def nearest_within(
     return candidates.groupBy(*seeker, *per).agg(F.expr(f"min({found}) AS best")).select(*seeker, *per, "best.*")
 
 
+def nearest_anywhere(seekers: DataFrame, targets: DataFrame, radius_m: int, on: Sequence[str]) -> DataFrame:
+    """Like `nearest_within`, but however far away the nearest target is.
+
+    The search starts at `radius_m` and widens only for the seekers that found nothing although they have a
+    point and some target agrees with them in `on`.
+    """
+    offered = targets.select(*on).distinct().withColumn("offered", F.lit(True))
+    waiting = seekers.join(offered, list(on), "left").withColumn("home", F.col("point"))
+    unfinished = F.expr("target_id IS NULL AND home IS NOT NULL AND offered IS NOT NULL")
+    settled = []
+    while True:
+        found = checkpoint(nearest_within(waiting, targets, radius_m, on))
+        waiting = found.where(unfinished).withColumn("point", F.col("home")).select(waiting.columns)
+        if radius_m >= FARTHEST_M or waiting.isEmpty():
+            return reduce(DataFrame.unionByName, [*settled, found]).drop("offered", "home")
+        settled.append(found.where(~unfinished))
+        radius_m *= _WIDENING
+
+
 def _zoom_in(seekers: DataFrame, targets: DataFrame, radius_m: int, on: Sequence[str], per: Sequence[str]) -> DataFrame:
     """Branch and bound over ever finer cells; returns a few pairs per seeker, the nearest among them.
 

@@ -1,7 +1,6 @@
 """The reports on neighbouring stations in DuckDB SQL, by brute force within a band of latitude."""
 
 from velotide.queries.inputs_sql import HAS_BIKE_COUNT, HAS_POSITION, IN_SERVICE, SKY, WEATHER_COLUMNS, distance
-from velotide.queries.loads_sql import SAMPLE_STATIONS
 
 # A hundredth of a degree of latitude is over 1,100 m.
 _SAME_BAND = "b.latitude BETWEEN a.latitude - 0.01 AND a.latitude + 0.01"
@@ -63,15 +62,19 @@ FROM (SELECT station_id, min(reached) AS group_id FROM reach GROUP BY ALL) JOIN
 
 BORROWED_WEATHER = f"""
 WITH {SKY},
-codes AS (SELECT * FROM ({SAMPLE_STATIONS}) WHERE {HAS_POSITION}),
+codes AS (
+    SELECT zip, station_id, latitude, longitude FROM station_locations JOIN stations ON stations.id = station_id
+    WHERE zip IS NOT NULL AND {HAS_POSITION}
+    QUALIFY row_number() OVER (PARTITION BY zip ORDER BY station_id) = 1
+),
 missing AS (
     SELECT zip, date_trunc('hour', time_interval) AS timestamp FROM availability WHERE zip IS NOT NULL
     EXCEPT SELECT zip, timestamp FROM weather
 ),
 offers AS (
     SELECT a.zip, hour_start AS timestamp, b.zip AS source_zip, {distance("a", "b")} AS distance_m, {WEATHER_COLUMNS}
-    FROM codes a JOIN codes b ON b.latitude BETWEEN a.latitude - 0.1 AND a.latitude + 0.1 JOIN sky ON sky.zip = b.zip
-    WHERE distance_m <= 10000
+    FROM missing JOIN codes a ON a.zip = missing.zip
+    JOIN sky ON hour_start = missing.timestamp JOIN codes b ON b.zip = sky.zip
     QUALIFY row_number() OVER (PARTITION BY a.zip, hour_start ORDER BY distance_m, b.station_id, b.zip) = 1
 )
 SELECT * FROM missing LEFT JOIN offers USING (zip, timestamp)

@@ -13,12 +13,13 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from velotide.functions.clock import DAY_SECONDS, INTERVAL_MINUTES, minutes
 from velotide.functions.geo import has_position
 from velotide.functions.moments import all_vary
 from velotide.functions.sphere import grid_position, point
 from velotide.functions.status import has_bike_count, in_service
 from velotide.operators.components import connected_components
-from velotide.operators.proximity import nearest_within, pairs_within
+from velotide.operators.proximity import MAX_CELL_TARGETS, crowded_cells, nearest_anywhere, nearest_within, pairs_within
 from velotide.plans.availability import join_locations, weather_copies
 from velotide.plans.requests import needed_hours, sample_positions
 from velotide.schemas import AVAILABILITY, WEATHER, WEATHER_COPIES
@@ -28,6 +29,8 @@ SHORT_WALK_M = 400
 LONG_WALK_M = 1_000
 SAME_SKY_M = 10_000
 
+_SLOTS_PER_DAY = DAY_SECONDS // (60 * INTERVAL_MINUTES)
+
 
 def positioned(stations: DataFrame, *columns: str) -> DataFrame:
     """The `station_id`, `point` and further `columns` of the stations whose position is known."""
@@ -54,21 +57,28 @@ def nearest_bike_when_empty(availability: DataFrame, radius_m: int = LONG_WALK_M
 
 
 def neighbour_correlation(
-    stations: DataFrame, availability: DataFrame, radius_m: int = SHORT_WALK_M, min_intervals: int = 24
+    stations: DataFrame,
+    availability: DataFrame,
+    radius_m: int = SHORT_WALK_M,
+    min_intervals: int = 24,
+    max_cell_stations: int = MAX_CELL_TARGETS,
 ) -> DataFrame:
     """For each two stations a short walk apart, how often both were empty and how their bikes correlate.
 
     Neighbours that rise and fall together can't stand in for each other. Only intervals in which both were
     working count, and the correlation is null if either count never varied.
+
+    Stations meet a day at a time, as arrays of counts. A pair's intervals exist only inside the task that sums them.
     """
     points = positioned(stations)
-    pairs = pairs_within(points, as_targets(points), radius_m).where("station_id < target_id")
-    series = availability.where(has_bike_count()).select("station_id", "time_interval", "available_bikes")
+    days = _bikes_by_day(availability).join(points, "station_id")
+    crowded = crowded_cells(as_targets(points), radius_m, [], max_cell_stations)
     return (
-        pairs.selectExpr("station_id AS station_a", "target_id AS station_b", "distance_m")
-        .join(series.toDF("station_a", "time_interval", "a").hint("merge"), "station_a")
-        .join(series.toDF("station_b", "time_interval", "b").hint("merge"), ["station_b", "time_interval"])
-        .groupBy("station_a", "station_b", "distance_m")
+        pairs_within(days, as_targets(days, "day", "bikes AS others").hint("merge"), radius_m, ["day"], crowded=crowded)
+        .where("station_id < target_id")
+        .selectExpr("station_id", "target_id", "distance_m", "inline(arrays_zip(bikes, others)) AS (a, b)")
+        .where("a IS NOT NULL AND b IS NOT NULL")
+        .groupBy(F.col("station_id").alias("station_a"), F.col("target_id").alias("station_b"), "distance_m")
         .agg(
             F.expr("count(*) AS intervals"),
             F.expr("count_if(a = 0 AND b = 0) AS both_empty"),
@@ -78,6 +88,19 @@ def neighbour_correlation(
     )
 
 
+def _bikes_by_day(availability: DataFrame) -> DataFrame:
+    """Per station and `day`, its `bikes` in each interval of the day; null where it had no usable count."""
+    slot = F.expr(f"int((60 * hour(time_interval) + minute(time_interval)) DIV {INTERVAL_MINUTES})")
+    in_slots = f"transform(sequence(0, {_SLOTS_PER_DAY - 1}), n -> get(counts, int(array_position(slots, n)) - 1))"
+    return (
+        availability.where(has_bike_count())
+        .groupBy("station_id", (F.col("time_interval") - slot * minutes(INTERVAL_MINUTES)).alias("day"))
+        .agg(F.collect_list(F.struct(slot.alias("slot"), "available_bikes")).alias("seen"))
+        .selectExpr("station_id", "day", "inline(array(struct(seen.slot, seen.available_bikes))) AS (slots, counts)")
+        .selectExpr("station_id", "day", f"{in_slots} AS bikes")
+    )
+
+
 def walkable_station_groups(stations: DataFrame, radius_m: int = SHORT_WALK_M) -> DataFrame:
     """Each station with the group that chains of short walks link it to, named after its lowest id.
 
@@ -126,13 +149,14 @@ def borrow_nearby_weather(
 ) -> DataFrame:
     """For each hour that availability needs and the weather table lacks, the weather of the nearest postal code.
 
-    A code lies where its weather is fetched for. Without such a neighbour, the rest of the row is null.
+    A code lies at its lowest-id station with a position. The search starts at `radius_m` and widens as needed, so
+    the rest of a row is null only if its code has no position or no placed code has weather for that hour.
     """
-    codes = sample_positions(locations, stations).where(has_position())
+    codes = sample_positions(locations, stations.where(has_position()))
     codes = codes.selectExpr("zip", "station_id", f"{point()} AS point")
     missing = needed_hours(availability).join(weather, list(WEATHER.key), "left_anti")
     offered = weather.join(codes, "zip").select("station_id", "point", *WEATHER.key, *weather_copies())
-    return nearest_within(
+    return nearest_anywhere(
         missing.join(codes.drop("station_id"), "zip", "left"),
         as_targets(offered, "timestamp", "zip AS source_zip", *WEATHER_COPIES),
         radius_m,

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from functools import partial, reduce
+from collections.abc import Callable
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,28 +17,42 @@ from velotide.session import checkpoint
 
 _INNER_RINGS_M = (0, 4, 16, 64, 256)
 
+# Between two spots with at least this many stations each, moves are queued instead of listing every route.
+_QUEUE_FROM = 8
+
 
 def rebalancing_plan(
     docks: DataFrame, stations: DataFrame, radius_m: int = LONG_WALK_M, max_cell_stations: int = MAX_CELL_TARGETS
 ) -> DataFrame:
     """Bike moves that bring nearby stations towards half full, shortest trips first.
 
-    Where stations crowd together, listing all routes at once would pair each with each. The same plan
-    is then made in rings, from the spot outwards, and each ring pairs only what the last one left.
+    Where stations crowd together, listing all routes at once would pair each with each. The same plan is then
+    made in rings, from the spot outwards, and each ring pairs only what the last one left. A ring also ends at each
+    distance that separates two crowded spots, whose stations simply serve each other in order of their ids.
     """
     excess = "available_bikes - (bigint(available_bikes) + available_docks) DIV 2 AS excess"
     current = latest_readings(docks).where(has_both_counts()).selectExpr("station_id", excess)
     balances = checkpoint(current.join(positioned(stations), "station_id"))
+    moves: list[DataFrame] = []
 
-    rings = [partial(_moves_within, radius_m)]
-    if crowded_cells(as_targets(balances), radius_m, [], max_cell_stations) is not None:
-        inner = (partial(_moves_within, metres) for metres in _INNER_RINGS_M if metres < radius_m)
-        rings = [_moves_on_the_spot, *inner, *rings]
-    moves = [rings[0](balances)]
-    for ring in rings[1:]:
+    def settle(ring: Callable[[int, DataFrame], DataFrame], metres: int) -> None:
+        nonlocal balances
+        moves.append(ring(metres, balances))
         balances = checkpoint(_balances_after(balances, moves[-1]))
-        moves.append(ring(balances))
-    return reduce(DataFrame.unionByName, moves).selectExpr(
+
+    radii, queued_m = [radius_m], -1
+    spots = balances.selectExpr("point AS target_point").distinct()
+    if crowded_cells(spots, radius_m, [], max_cell_stations) is not None:
+        radii = [*(metres for metres in _INNER_RINGS_M if metres < radius_m), radius_m]
+    for metres in radii:
+        while (queued_m := _next_between_crowds(balances, queued_m, metres)) is not None:
+            if queued_m:
+                settle(_moves_within, queued_m - 1)
+            settle(_queued_moves, queued_m)
+        if metres < radius_m:
+            settle(_moves_within, metres)
+        queued_m = metres
+    return reduce(DataFrame.unionByName, [*moves, _moves_within(radius_m, balances)]).selectExpr(
         "source AS from_station_id", "sink AS to_station_id", "int(amount) AS bikes", "cost AS distance_m"
     )
 
@@ -50,13 +65,35 @@ def _moves_within(radius_m: int, balances: DataFrame) -> DataFrame:
     return greedy_transfers(routes)
 
 
-def _moves_on_the_spot(balances: DataFrame) -> DataFrame:
-    """The moves between stations that share a position, unless another position also rounds to 0 m away."""
-    spots = balances.select("point").distinct()
-    close = pairs_within(spots, spots.toDF("target_point"), 0).where("point <> target_point")
-    apart = balances.join(close.select("point").distinct(), "point", "left_anti")
-    moves = queued_transfers(apart.withColumnRenamed("station_id", "id"), "point")
-    return checkpoint(moves.withColumn("cost", F.lit(0)))
+def _spot_routes(balances: DataFrame, radius_m: int, min_stations: int = 1) -> DataFrame:
+    """From each `point` with surplus to each `target_point` with need, where both have at least `min_stations`."""
+    spots = balances.groupBy("point", F.signum("excess").alias("side")).count().where(F.col("count") >= min_stations)
+    needy = spots.where("side < 0").selectExpr("point AS target_point")
+    return pairs_within(spots.where("side > 0").select("point"), needy, radius_m)
+
+
+def _next_between_crowds(balances: DataFrame, beyond_m: int, radius_m: int) -> int | None:
+    routes = _spot_routes(balances, radius_m, _QUEUE_FROM).where(F.col("distance_m") > beyond_m)
+    return routes.agg(F.min("distance_m")).first()[0]
+
+
+def _queued_moves(metres: int, balances: DataFrame) -> DataFrame:
+    """Moves over `metres`, once no shorter route is open, among spots that all reach each other and no others.
+
+    Usually these are two spots. All routes in such a queue tie, so the lowest ids on either side go first.
+    """
+    routes = (
+        _spot_routes(balances, metres)
+        .selectExpr("*", "min(point) OVER (PARTITION BY target_point) AS queue")
+        .selectExpr("*", "min(queue) OVER (PARTITION BY point) = max(queue) OVER (PARTITION BY point) AS exclusive")
+    )
+    routes = checkpoint(routes)
+    complete = "every(exclusive) AND count(*) = count(DISTINCT point) * count(DISTINCT target_point) AS complete"
+    queues = routes.groupBy("queue").agg(F.expr(complete)).where("complete")
+    sides = routes.join(queues, "queue").selectExpr("queue", "stack(2, point, 1D, target_point, -1D) AS (point, side)")
+    lined_up = balances.withColumn("side", F.signum("excess")).join(sides.distinct(), ["point", "side"])
+    moves = queued_transfers(checkpoint(lined_up.withColumnRenamed("station_id", "id")), "queue")
+    return checkpoint(moves.withColumn("cost", F.lit(metres)))
 
 
 def _balances_after(balances: DataFrame, moves: DataFrame) -> DataFrame:
