@@ -2,9 +2,29 @@
 
 from datetime import timedelta
 
-from tests.support import DAY, at, frame, interval, reading, rows_of, station, weather_row
+import pytest
+
+from tests.support import (
+    DAY,
+    at,
+    entry,
+    epoch,
+    forecast,
+    frame,
+    hour,
+    interval,
+    location,
+    poll,
+    reading,
+    rows_of,
+    station,
+    weather_row,
+)
+from velotide.models.outlook import station_state_outlook
+from velotide.plans.availability import filter_keyed, rollup_intervals
+from velotide.plans.payloads import distinct_payloads
 from velotide.reports import quality, stations, supply, usage, weather
-from velotide.schemas import AVAILABILITY, DOCKS, STATIONS, WEATHER
+from velotide.schemas import AVAILABILITY, DOCKS, FORECASTS, SNAPSHOTS, STATION_LOCATIONS, STATIONS, WEATHER
 
 
 def log(spark, *readings):
@@ -60,3 +80,168 @@ def test_the_main_summary_ignores_nulls_and_breaks_ties_by_code_point(spark):
     summaries = [None, None, None, "cloudy", "Rain", "cloudy", "Rain"]
     rows = [weather_row("07302", DAY + timedelta(hours=hour), summary=text) for hour, text in enumerate(summaries)]
     assert weather.daily_weather(frame(spark, WEATHER, rows)).first().main_summary == "Rain"
+
+
+def polls(spark, *deliveries):
+    return distinct_payloads(frame(spark, SNAPSHOTS, deliveries), SNAPSHOTS)
+
+
+def test_a_reading_without_a_station_is_never_rolled_up(spark):
+    docks = frame(spark, DOCKS, [reading(1, None, DAY), reading(2, 0, DAY)])
+    assert rows_of(filter_keyed(docks), "id") == [(2,)]
+    assert rows_of(rollup_intervals(docks), "station_id") == [(0,)]
+
+
+def test_each_reading_takes_the_first_fate_that_applies(spark):
+    rows = [(9, "10:00", None), (9, "10:15", None), (2, "10:01", "Planned"), (2, "10:02", None)]
+    rows += [(1, "10:15", None), (1, "10:20", "in service"), (1, "10:29", "In Service"), (1, "10:29", None)]
+    docks = frame(spark, DOCKS, [reading(n, id, at(clock), status=text) for n, (id, clock, text) in enumerate(rows)])
+    found = quality.rollup_reading_accounting(docks, frame(spark, STATIONS, [station(1), station(2, name=None)]))
+    assert rows_of(found.drop("dt")) == [
+        ("nameless_station", 2, 1),
+        ("on_the_hour", 1, 1),
+        ("other_status", 2, 1),
+        ("unknown_station", 1, 1),
+        ("used", 2, 1),
+    ]
+
+
+def test_drift_takes_the_first_location_and_counts_a_missing_lookup_as_nulls(spark):
+    current = {"latitude": 40.7, "longitude": -74.0, "zip": "10001"}
+    rows = [
+        interval(1, at("10:00"), **current),
+        interval(1, at("10:15"), **current, station_name="station 1", hood="Alder"),
+        interval(1, at("11:00"), **current),
+        interval(1, at("10:00", days=1), **current),
+        interval(2, at("10:00"), latitude=1),
+    ]
+    found = quality.availability_drift_audit(
+        frame(spark, AVAILABILITY, rows),
+        frame(spark, STATIONS, [station(1)]),
+        frame(spark, STATION_LOCATIONS, [location(2, 1, "10002"), location(1, 1, "10001")]),
+        frame(spark, WEATHER, [weather_row("10001", at("11:00"))]),
+    )
+    assert rows_of(found) == [(1, DAY.date(), 3, 1, 0, 1, 1), (2, DAY.date(), 1, 1, 1, 0, 0)]
+
+
+def test_a_version_survives_absence_and_ends_with_a_change_of_case(spark):
+    names = [("13:00", "A"), ("09:00", "A"), ("10:00", "lost tie"), ("10:00", "A"), ("12:00", "a")]
+    landed = [poll(id, at(clock), entry(1, stationName=name)) for id, (clock, name) in enumerate(names)]
+    found = stations.station_history(polls(spark, *landed, landed[1], poll(9, at("09:30"))))
+    nine, noon, one = (epoch(at(clock)) for clock in ("09:00", "12:00", "13:00"))
+    assert rows_of(found, "version", "name", "valid_from", "valid_to") == [
+        (1, "A", nine, noon),
+        (2, "a", noon, one),
+        (3, "A", one, None),
+    ]
+
+
+def test_a_station_has_left_only_after_more_than_two_hours(spark):
+    early = poll(1, at("09:59:59"), entry(1), entry(1), entry(5))
+    landed = polls(spark, early, early, poll(2, at("10:00"), entry(2)), poll(3, at("12:00"), entry(3), entry(-4)))
+    found = stations.feed_membership_changes(landed, frame(spark, STATIONS, map(station, (1, 2, 3, 4))))
+    then = early["fetched_at"]
+    assert rows_of(found) == [(1, "left", then, then, 1), (4, "absent", None, None, 0), (5, "added", then, then, 1)]
+
+
+def test_schema_drift_counts_explicit_nulls_but_not_nested_fields(spark):
+    first = poll(1, at("10:00"), {"id": 1}, {"id": 2.5, "ID": {"inner": 1}}, None, 7)
+    found = quality.feed_schema_drift(polls(spark, first, first, poll(2, at("11:00"), {"id": 3}, {"id": None})))
+    ten, eleven = epoch(at("10:00")), epoch(at("11:00"))
+    assert rows_of(found) == [
+        ("ID", "object", 1, 1, ten, ten, False),
+        ("id", "null", 1, 1, eleven, eleven, True),
+        ("id", "number", 3, 2, ten, eleven, True),
+    ]
+
+
+def test_feed_health_counts_repeats_failures_and_polls_that_land_behind_newer_ones(spark):
+    first, failed = poll(1, at("10:00"), entry(1), None), poll(3, at("11:00")) | {"body": "<html>"}
+    found = quality.feed_health(polls(spark, first, first, poll(2, at("11:00")), failed, poll(4, at("10:59:59"))))
+    assert rows_of(found) == [(at("10:00"), 2, 1, 0, 2, 1, 1), (at("11:00"), 2, 0, 1, 0, 0, 0)]
+
+
+def test_the_emptiest_need_twenty_rush_intervals_and_ties_go_to_the_lowest_id(spark):
+    rush = [at(f"{clock:02d}:{minute:02d}") for clock in (7, 8, 9, 16, 18) for minute in (0, 15, 30, 45)]
+    empty = {1: 5, 2: 10, 3: 5, 4: 0, 5: 20, 6: 20}
+    rows = [
+        interval(id, time, int(n >= count), borough=None if id == 6 else "North", station_name=str(n))
+        for id, count in empty.items()
+        for n, time in enumerate(rush[id == 5 :])
+    ]
+    rows += [interval(5, time, 0, borough="North") for time in (at("06:45"), at("10:00"), at("08:00", days=4))]
+    assert rows_of(supply.emptiest_stations(frame(spark, AVAILABILITY, rows))) == [
+        ("North", 1, 2, "19", 20, 10, 0.5),
+        ("North", 2, 1, "19", 20, 5, 0.25),
+        ("North", 3, 3, "19", 20, 5, 0.25),
+    ]
+
+
+def test_an_anomaly_must_exceed_both_limits_in_a_group_of_eight(spark):
+    series = {
+        1: [10, 10, 10, 10, 10, 10, 15, 16],
+        2: [0, 8, 8, 9, 12, 12, 13, 20],
+        3: [1, 1, 1, 1, 1, 1, 30, -1],
+    }
+    times = [at(f"10:{minute:02d}", day) for day in (0, 1) for minute in (0, 15, 30, 45)]
+    rows = [interval(id, time, bikes) for id, counts in series.items() for time, bikes in zip(times, counts)]
+    found = supply.availability_anomalies(frame(spark, AVAILABILITY, [*rows, interval(1, at("10:00", days=4), 40)]))
+    assert rows_of(found) == [(1, times[7], 16, 10.0, 0.0), (2, times[0], 0, 10.5, 2.5)]
+
+
+def test_rain_is_compared_only_within_a_station_and_hour_of_day(spark):
+    hours = {(0, 10): (0.01, [5, 4, 5]), (1, 10): (0, [0, 6]), (2, 10): (0, [9, -1, 7]), (0, 11): (1, [0, 9])}
+    hours |= {(3, 10): (1, [3]), (4, 10): (1, [0, 20])}
+    rows = [(at(f"{clock}:0{n}", day), x) for (day, clock), (_, seen) in hours.items() for n, x in enumerate(seen)]
+    sky = [
+        weather_row("10001", at(f"{clock}:00", day), "predicted" if day == 4 else "observed", precip_intensity=rain)
+        for (day, clock), (rain, _) in hours.items()
+    ]
+    found = weather.rain_effect_on_turnover(
+        frame(spark, DOCKS, [reading(id, 1, *row) for id, row in enumerate(rows)]),
+        frame(spark, STATION_LOCATIONS, [location(1, 1, "10001")]),
+        frame(spark, WEATHER, sky),
+    )
+    assert rows_of(found) == [("10001", 1, 2.0, 4.0, 0.5)]
+
+
+def test_forecasts_meet_the_last_observation_in_bands_of_six_hours(spark):
+    noon = epoch(at("12:00"))
+    said = {-21_600: (55, 0.004), -21_599: (53, 0.005), 3_600: (46, 0), 3_601: (99, 1), 7_200: (50, 0)}
+    responses = [
+        forecast(id, "10001", noon + after, hour(noon, temperature=0), hour(noon, temperature=t, precipIntensity=rain))
+        for id, (after, (t, rain)) in enumerate(said.items())
+    ]
+    found = weather.forecast_accuracy(distinct_payloads(frame(spark, FORECASTS, responses * 2), FORECASTS))
+    assert rows_of(found) == [("10001", 0, 2, -0.5, 3.5, pytest.approx(12.5**0.5), 1), ("10001", 6, 1, 5, 5, 5, 0)]
+
+
+def test_the_outlook_follows_eight_moves_and_a_state_without_moves_stays(spark):
+    counts = {"08:00": (4, 5), "08:15": (4, 5), "08:30": (0, 0), "09:00": (3, 5), "09:15": (3, 0)}
+    found = station_state_outlook(frame(spark, AVAILABILITY, [interval(1, at(t), *n) for t, n in counts.items()]))
+    assert rows_of(found) == [(1, "low", 1, 0, 1), (1, "normal", 2, 1 - 0.5**8, 0)]
+
+
+def test_a_null_place_is_told_from_a_total_by_its_level(spark):
+    rows = [interval(1, DAY, 0, 3, borough="North", hood="Alder"), interval(2, DAY, 2, 1, borough="North")]
+    rows += [interval(3, DAY, 4, 0), interval(4, DAY, 9, None), interval(5, DAY, station_status="Planned")]
+    assert rows_of(supply.place_supply_totals(frame(spark, AVAILABILITY, rows)).drop("time_interval")) == [
+        ("borough", None, None, 1, 4, 0, 0),
+        ("borough", "North", None, 2, 2, 4, 1),
+        ("hood", None, None, 1, 4, 0, 0),
+        ("hood", "North", None, 1, 2, 1, 0),
+        ("hood", "North", "Alder", 1, 0, 3, 1),
+        ("network", None, None, 3, 6, 4, 1),
+    ]
+
+
+def test_weather_is_interpolated_across_four_hours_but_not_five(spark):
+    known = [("08:00", "observed", 40), ("12:00", "predicted", 41), ("17:00", "observed", 0), ("19:00", "observed", 3)]
+    rows = [weather_row("10001", at(clock), status, temperature=degrees) for clock, status, degrees in known]
+    found = weather.interpolate_weather_gaps(frame(spark, WEATHER, [*rows, weather_row("10002", at("21:00"))]))
+    assert rows_of(found, "timestamp", "temperature", "both_observed") == [
+        (at("09:00"), 40.25, False),
+        (at("10:00"), 40.5, False),
+        (at("11:00"), 40.75, False),
+        (at("18:00"), 1.5, True),
+    ]
