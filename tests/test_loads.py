@@ -23,12 +23,13 @@ from tests.support import (
     station,
     store,
     weather_row,
+    write_export,
 )
 from velotide import Landing, Warehouse
 from velotide.jobs import cycle, loads, requests
 from velotide.jobs.quarantine import QUARANTINES
 from velotide.queries import loads as load_queries
-from velotide.queries import steps
+from velotide.queries import models, quality, steps
 from velotide.schemas import DOCKS, FORECASTS, GEOCODES, SNAPSHOTS, STATION_LOCATIONS, STATIONS, STATIONS_RAW, WEATHER
 
 NOW, LATER = at("12:00"), at("13:00")
@@ -132,6 +133,55 @@ def test_a_load_that_is_rerun_after_a_repair_adds_nothing_twice(landing, warehou
     assert rows_of(warehouse.read(DOCKS), "id", "station_id") == [(1, 1), (2, 2)]
 
 
+def test_a_rerun_after_a_repair_keeps_both_entries_of_a_station_listed_twice(landing, warehouse, monkeypatch):
+    landing.drop(SNAPSHOTS, poll(1, NOW, entry(1, availableBikes=0), entry(2), entry(1, availableBikes=7)))
+    with monkeypatch.context() as patch, pytest.raises(RuntimeError, match="stopped"):
+        patch.setattr(loads, "append_docks", fail)
+        loads.ingest_snapshots(landing, warehouse, NOW)
+    loads.repair_docks(warehouse)
+    loads.ingest_snapshots(landing, warehouse, NOW)
+    assert rows_of(warehouse.read(DOCKS), "station_id", "available_bikes") == [(1, 0), (1, 7), (2, 5)]
+
+
+def test_an_hour_without_a_date_is_valid_and_set_aside_only_by_the_write(spark, landing, warehouse, tmp_path):
+    times = [-(2**63), epoch(LATER), 1_000 * epoch(NOW)]
+    response = forecast(1, "10001", epoch(NOW), *map(hour, times))
+    folder = write_export(tmp_path, {FORECASTS: [response]})
+    assert load_queries.validate_weather_hours(spark, folder).isEmpty()
+    assert rows_of(steps.explode_weather_hours(spark, folder), "epoch") == [(time,) for time in times]
+    assert rows_of(models.correct_forecast_temperature(spark, folder), "epoch") == [(time,) for time in times[1:]]
+
+    landing.drop(FORECASTS, response)
+    loads.ingest_weather(landing, warehouse, NOW)
+    assert rows_of(warehouse.read(WEATHER), "timestamp") == [(LATER,)]
+    assert rows_of(warehouse.read(QUARANTINES[FORECASTS]), "pos", "reason") == [(0, "no_date"), (2, "no_date")]
+
+
+def test_a_payload_fetched_at_no_date_keeps_its_id_and_its_content(landing, warehouse):
+    in_milliseconds = 1_000 * epoch(NOW)
+    landing.drop(FORECASTS, forecast(1, "10001", in_milliseconds, hour(epoch(NOW))))
+    landing.drop(SNAPSHOTS, poll(1, NOW, entry(1)), poll(2, NOW, entry(2)) | {"fetched_at": in_milliseconds})
+    loads.ingest_weather(landing, warehouse, NOW)
+    for _ in range(2):
+        loads.ingest_snapshots(landing, warehouse, NOW)
+    assert rows_of(warehouse.read(WEATHER), "timestamp") == [(NOW,)]
+    assert rows_of(warehouse.read(DOCKS), "station_id") == [(1,)]
+    assert rows_of(warehouse.read(QUARANTINES[SNAPSHOTS]), "poll_id", "station_id", "reason") == [(2, 2, "no_date")]
+
+
+def test_every_query_reads_a_repeated_field_alike_on_a_plain_session(spark, tmp_path):
+    body = '{"stationBeanList": [{"id": 1, "id": 2, "availableBikes": 1e1}]}'
+    folder = write_export(tmp_path, {SNAPSHOTS: [poll(1, NOW) | {"body": body}]})
+    for query, column, expected in [
+        (steps.decode_payload, "fault", None),
+        (steps.encode_payload, "data", body.replace(" ", "")),
+        (steps.project_docks, "available_bikes", 10),
+        (quality.feed_health, "unreadable", 0),
+        (load_queries.upsert_stations, "id", 2),
+    ]:
+        assert rows_of(query(spark.newSession(), folder), column) == [(expected,)]
+
+
 def test_places_are_picked_in_document_order(landing, warehouse):
     hood, code, borough = "neighborhood", "postal_code", "sublocality"
     store(warehouse, STATIONS, [station(id) for id in range(1, 8)])

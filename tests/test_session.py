@@ -35,7 +35,7 @@ def test_a_cluster_must_name_its_shared_folder():
 
 def test_a_session_keeps_the_settings_that_were_chosen_for_it(spark):
     assert build_session().conf.get("spark.sql.session.timeZone") == "America/Los_Angeles"
-    assert spark.conf.get("spark.sql.variant.allowDuplicateKeys") == "true"
+    assert spark.conf.get("spark.sql.adaptive.forceOptimizeSkewedJoin") == "true"
 
 
 def test_lent_settings_spare_the_callers_own_and_are_taken_back(spark):
@@ -43,7 +43,7 @@ def test_lent_settings_spare_the_callers_own_and_are_taken_back(spark):
     session.conf.set("spark.sql.files.openCostInBytes", "1m")
     before = session.conf.getAll
     with default_settings(session):
-        assert session.conf.get("spark.sql.variant.allowDuplicateKeys") == "true"
+        assert session.conf.get("spark.sql.adaptive.forceOptimizeSkewedJoin") == "true"
         assert session.conf.get("spark.sql.files.openCostInBytes") == "1m"
     assert session.conf.getAll == before
 

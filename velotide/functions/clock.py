@@ -114,6 +114,16 @@ def epoch_to_local(epoch: Column | str, zone: str = LOCAL_ZONE) -> Column:
     return F.convert_timezone(F.lit("UTC"), F.lit(zone), from_wall_seconds(epoch))
 
 
+def has_date(epoch: Column | str) -> Column:
+    """Whether epoch seconds fall on a date that rows can be stored by."""
+    return _column(epoch).between(*EPOCH_RANGE)
+
+
+def filing_time(epoch: Column | str, zone: str = LOCAL_ZONE) -> Column:
+    """The local time to file a record about a payload under: when it was fetched, or 1970 if that has no date."""
+    return F.when(has_date(epoch), epoch_to_local(epoch, zone)).otherwise(wall_clock(_START_OF_1970))
+
+
 def epoch_days_ago(epoch: Column | str, days: Column | str) -> Column:
     """The instant exactly `days` times 24 hours before `epoch`, whatever the clocks did."""
     return _column(epoch) - _column(days).cast("bigint") * DAY_SECONDS

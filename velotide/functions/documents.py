@@ -33,12 +33,17 @@ def encode_payload(body: str) -> str:
 def typed_value(value: str, kind: str) -> str:
     """The variant `value` as type `kind` if it is a JSON number or boolean that fits, else null.
 
-    Unlike a cast, this doesn't take "12", 12.5 or true for an integer. Decimals are rounded as
-    written, halves away from zero.
+    Unlike a cast, this doesn't take "12", 12.5 or true for an integer, but it does take 12.0 and 1.2e1.
+    Decimals are rounded as written, halves away from zero.
     """
     if kind == "boolean":
         return f"try_element_at(map('true', true, 'false', false), to_json({value}))"
-    return f"try_cast(to_json({value}) AS {kind})"
+    as_written = f"try_cast(to_json({value}) AS {kind})"
+    if kind not in ("int", "bigint"):
+        return as_written
+    number = f"try_cast(to_json({value}) AS double)"
+    whole = f"IF({number} % 1 = 0 AND abs({number}) < {2**52}, {number}, NULL)"
+    return f"coalesce({as_written}, try_cast({whole} AS {kind}))"
 
 
 def json_type(value: str) -> str:

@@ -8,12 +8,12 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame
 
-from velotide.functions.clock import epoch_to_local
+from velotide.functions.clock import filing_time, has_date
 from velotide.jobs.quarantine import quarantine
 from velotide.operators.conform import accepted
 from velotide.operators.ordering import assign_ids
 from velotide.plans import locations, snapshots, weather
-from velotide.plans.payloads import distinct_payloads
+from velotide.plans.payloads import distinct_payloads, require_date
 from velotide.schemas import (
     DOCKS,
     FORECASTS,
@@ -39,11 +39,12 @@ def _new_payloads(landing: Landing, warehouse: Warehouse, feed: Feed) -> Iterato
     """
     columns = {feed.payload_id: "bigint", "created_at": "timestamp_ntz"}
     loaded = warehouse.table(TableSpec(f"loaded/source={feed.source}", columns, dated_by="created_at"))
-    landed = landing.read(feed).withColumn("created_at", epoch_to_local("fetched_at", warehouse.zone))
+    filed = {"created_at": filing_time("fetched_at", warehouse.zone)}
+    landed = landing.read(feed).withColumns(filed)
     with scratch_scope(warehouse.spark):
         payloads = checkpoint(distinct_payloads(loaded.unseen(landed, [feed.payload_id]), feed, warehouse.zone))
         yield payloads
-        loaded.append(payloads)
+        loaded.append(payloads.withColumns(filed))
 
 
 def ingest_snapshots(landing: Landing, warehouse: Warehouse, as_of: datetime, keep_newer: bool = False) -> None:
@@ -59,7 +60,7 @@ def store_polls(polls: DataFrame, warehouse: Warehouse, as_of: datetime, keep_ne
     """Make the four independent writes that `polls` call for, and return their valid entries."""
 
     def store_entries() -> DataFrame:
-        checked = checkpoint(snapshots.explode_stations(polls))
+        checked = checkpoint(snapshots.storable_entries(polls))
         entries = accepted(checked)
         run_together(
             warehouse.spark,
@@ -74,10 +75,11 @@ def store_polls(polls: DataFrame, warehouse: Warehouse, as_of: datetime, keep_ne
 
 
 def archive_snapshots(polls: DataFrame, warehouse: Warehouse) -> None:
-    """Append each poll that is JSON, and not archived yet, to `stations_raw`, numbered in fetch order."""
+    """Append each poll that is JSON, has a date and isn't archived yet to `stations_raw`, numbered in fetch order."""
     archive = warehouse.table(STATIONS_RAW)
     with scratch_scope(warehouse.spark):
-        rows = archive.unseen(checkpoint(snapshots.project_archive(polls)).where("data IS NOT NULL"), ["poll_id"])
+        compacted = checkpoint(snapshots.project_archive(polls.where(has_date("fetched_at"))))
+        rows = archive.unseen(compacted.where("data IS NOT NULL"), ["poll_id"])
         archive.append(assign_ids(rows, archive.highest_id(), snapshots.POLL_ORDER))
 
 
@@ -87,9 +89,9 @@ def upsert_stations(entries: DataFrame, warehouse: Warehouse, as_of: datetime, k
 
 
 def append_docks(entries: DataFrame, warehouse: Warehouse) -> None:
-    """Append a reading per valid entry, changed or not, for the polls that have no readings yet."""
+    """Append a reading per valid entry, changed or not, unless that very entry is stored already."""
     docks = warehouse.table(DOCKS)
-    readings = docks.unseen(snapshots.project_docks(entries), ["poll_id"])
+    readings = docks.unseen(snapshots.project_docks(entries), ["poll_id", "pos"])
     docks.append(assign_ids(readings, docks.highest_id(), snapshots.POLL_ORDER, "pos"))
 
 
@@ -133,9 +135,9 @@ def ingest_weather(landing: Landing, warehouse: Warehouse, as_of: datetime, keep
 
 
 def upsert_weather(responses: DataFrame, warehouse: Warehouse, as_of: datetime, keep_newer: bool = False) -> None:
-    """Upsert the valid hours of `responses` and quarantine the rest."""
+    """Upsert the valid hours of `responses` that have a date, and quarantine the rest."""
     with scratch_scope(warehouse.spark):
-        checked = checkpoint(weather.explode_weather_hours(responses))
+        checked = checkpoint(require_date(weather.explode_weather_hours(responses), "epoch", "time"))
         latest = weather.latest_weather(accepted(checked), warehouse.zone)
         run_together(
             warehouse.spark,

@@ -7,6 +7,7 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from velotide.functions.clock import filing_time
 from velotide.operators.conform import accepted, rejected
 from velotide.plans.payloads import distinct_payloads, unreadable_payloads
 from velotide.plans.snapshots import explode_stations
@@ -52,7 +53,8 @@ def quarantine(checked: DataFrame, feed: Feed, warehouse: Warehouse) -> None:
     """Append the rejects among `checked` to the feed's quarantine, once per payload."""
     spec = QUARANTINES[feed]
     absent = {name: F.lit(None) for name in spec.columns.keys() - set(checked.columns)}
-    warehouse.table(spec).append_new(rejected(checked).withColumns(absent), on=[feed.payload_id])
+    rejects = rejected(checked).withColumns(absent | {"created_at": filing_time("fetched_at", warehouse.zone)})
+    warehouse.table(spec).append_new(rejects, on=[feed.payload_id])
 
 
 def quarantine_payloads(landing: Landing | Export, warehouse: Warehouse) -> None:

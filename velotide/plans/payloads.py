@@ -7,10 +7,11 @@ from collections.abc import Iterable, Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from velotide.functions.clock import LOCAL_ZONE, epoch_to_local
+from velotide.functions.clock import LOCAL_ZONE, epoch_to_local, has_date
 from velotide.functions.documents import decode_payload, typed_value
 from velotide.operators.conform import Check, apply_checks
 from velotide.schemas import Feed
+from velotide.session import allow_repeated_fields
 
 # Why a whole payload is unreadable: no text, text that isn't JSON, or JSON without the feed's list.
 PAYLOAD_CHECKS = tuple(Check(fault, "body", f"fault = '{fault}'") for fault in ("no_body", "not_json", "no_list"))
@@ -33,6 +34,7 @@ def decode_payloads(payloads: DataFrame, feed: Feed, item_type: str = "boolean")
 
     The default `item_type` fits no object, and so gives the list's length without decoding its elements.
     """
+    allow_repeated_fields(payloads.sparkSession)
     return _with_fields(payloads, decode_payload("body", feed.list_path, f"array<{item_type}>")).selectExpr(
         "* EXCEPT (body, fault, value)",
         "IF(value IS NULL, body, NULL) AS body",
@@ -68,6 +70,13 @@ def check_items(items: DataFrame, checks: Iterable[Check]) -> DataFrame:
     )
 
 
+def require_date(checked: DataFrame, epoch: str, field: str) -> DataFrame:
+    """For a write by date: also reject, as 'no_date', valid elements whose `epoch` is outside the years 1 to 9999."""
+    undated = F.isnull("reason") & ~has_date(epoch)
+    verdict = {"reason": F.lit("no_date"), "field": F.lit(field), "content": F.to_json(F.struct("*"))}
+    return checked.withColumns({name: F.when(undated, value).otherwise(F.col(name)) for name, value in verdict.items()})
+
+
 def unreadable_payloads(payloads: DataFrame, feed: Feed) -> DataFrame:
     """The unreadable payloads, each with its `reason` and its body as `content`. Elements aren't decoded."""
     checked = apply_checks(decode_payloads(payloads, feed), PAYLOAD_CHECKS)

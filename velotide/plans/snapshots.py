@@ -7,8 +7,9 @@ from pyspark.sql import DataFrame
 from velotide.functions.documents import encode_payload
 from velotide.operators.conform import Check, accepted, length_check
 from velotide.operators.merge import latest_per_key
-from velotide.plans.payloads import check_items, decode_payloads, element_type, explode_items, type_items
+from velotide.plans.payloads import check_items, decode_payloads, element_type, explode_items, require_date, type_items
 from velotide.schemas import DOCKS, SNAPSHOTS, STATIONS
+from velotide.session import allow_repeated_fields
 
 # The feed field that fills each attribute of a station.
 STATION_FIELDS = {
@@ -58,6 +59,11 @@ def explode_stations(polls: DataFrame) -> DataFrame:
     return check_items(type_items(items, ENTRY_FIELDS), ENTRY_CHECKS)
 
 
+def storable_entries(polls: DataFrame) -> DataFrame:
+    """Like `explode_stations`, but the entries of a poll whose fetch time has no date are rejected too."""
+    return require_date(explode_stations(polls), "fetched_at", "fetched_at")
+
+
 def valid_entries(polls: DataFrame) -> DataFrame:
     """The entries that fit the stored tables."""
     return accepted(explode_stations(polls))
@@ -76,6 +82,7 @@ def project_docks(entries: DataFrame) -> DataFrame:
 
 def project_archive(polls: DataFrame) -> DataFrame:
     """Each poll with its body as compact JSON in `data`, which is null if the body isn't JSON."""
+    allow_repeated_fields(polls.sparkSession)
     return polls.selectExpr(*POLL_ORDER, f"{encode_payload('body')} AS data", "created_at")
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from velotide.functions.clock import EPOCH_RANGE, LOCAL_ZONE, epoch_to_local
+from velotide.functions.clock import LOCAL_ZONE, epoch_to_local, has_date
 from velotide.functions.documents import typed_value
 from velotide.functions.status import weather_status
 from velotide.operators.conform import Check, accepted, length_check
@@ -39,7 +39,6 @@ HOUR_CHECKS = (
     *(Check("out_of_range", field, f"{name} IS NULL") for name, field in MEASURE_FIELDS.items()),
     length_check("summary"),
     length_check("icon"),
-    Check("out_of_range", "time", f"epoch NOT BETWEEN {EPOCH_RANGE[0]} AND {EPOCH_RANGE[1]}"),
 )
 
 
@@ -50,7 +49,7 @@ def explode_weather_hours(responses: DataFrame) -> DataFrame:
 
 
 def valid_hours(responses: DataFrame) -> DataFrame:
-    """The hours that fit the weather table."""
+    """The hours that fit the weather table's columns. Their `epoch` may be any integer."""
     return accepted(explode_weather_hours(responses))
 
 
@@ -62,5 +61,5 @@ def label_hours(hours: DataFrame, zone: str = LOCAL_ZONE) -> DataFrame:
 
 
 def latest_weather(hours: DataFrame, zone: str = LOCAL_ZONE) -> DataFrame:
-    """The most recently fetched row per postal code and local hour. The repeated autumn hour gives one."""
-    return latest_per_key(label_hours(hours, zone), WEATHER.key, WEATHER.lineage)
+    """The most recently fetched row per postal code and local hour that has a date. The repeated hour gives one."""
+    return latest_per_key(label_hours(hours.where(has_date("epoch")), zone), WEATHER.key, WEATHER.lineage)

@@ -35,6 +35,7 @@ from velotide.schemas import (
     Feed,
     TableSpec,
 )
+from velotide.session import allow_repeated_fields
 from velotide.sources.export import Export
 
 # Reading and decoding
@@ -67,6 +68,7 @@ def scan_table(spark: SparkSession, folder: str) -> DataFrame:
 
 def decode_payload(spark: SparkSession, folder: str) -> DataFrame:
     """Each poll with the reason why its body isn't JSON, or null if it is."""
+    allow_repeated_fields(spark)
     return payloads(spark, folder, SNAPSHOTS).selectExpr(
         "poll_id", f"{documents.decode_payload('body')}.fault AS fault"
     )

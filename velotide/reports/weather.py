@@ -98,7 +98,7 @@ def reported_hours(responses: DataFrame) -> DataFrame:
         *FETCH_ORDER,
         "temperature",
         "precip_intensity > 0 AS is_wet",
-        f"(epoch - fetched_at) / {HOUR_SECONDS} AS lead_hours",
+        f"(double(epoch) - fetched_at) / {HOUR_SECONDS} AS lead_hours",
         f"epoch < fetched_at - {HOUR_SECONDS} AS is_observation",
     )
     return checkpoint(hours)

@@ -27,8 +27,6 @@ STARTUP_SETTINGS = {
 DEFAULT_SETTINGS = {
     # Split a hot join key even when that costs the next operator a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # JSON allows a field to be named twice; the last value then counts.
-    "spark.sql.variant.allowDuplicateKeys": "true",
     # These tables shrink a hundredfold in Parquet. Without the next two settings, Spark takes a file of a
     # few megabytes for little work: it broadcasts millions of rows, or reads them in a single task.
     "spark.sql.sources.fileCompressionFactor": "10",
@@ -64,6 +62,14 @@ def _apply_defaults(spark: SparkSession) -> list[str]:
     return unset
 
 
+def allow_repeated_fields(spark: SparkSession) -> None:
+    """Have the session accept JSON that names a field twice, as the standard does; the last value then counts.
+
+    Spark looks at this setting only when a plan runs, so it is left in place for as long as the session lasts.
+    """
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by `spark.checkpoint.dir`.
 

@@ -12,7 +12,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from velotide.files import Files
-from velotide.functions.clock import EPOCH_RANGE
 from velotide.schemas import Feed, ddl
 
 _RAW_LINE = "raw_line"
@@ -61,8 +60,7 @@ def _envelopes(lines: DataFrame, feed: Feed) -> DataFrame:
     A torn line, or one without its id or fetch time, must neither stop a load nor vanish. It becomes
     an unreadable payload, fetched at 0 under a negative id, which the load then quarantines.
     """
-    first, last = EPOCH_RANGE
-    intact = f"{_RAW_LINE} IS NULL AND {feed.payload_id} IS NOT NULL AND fetched_at BETWEEN {first} AND {last}"
+    intact = f"{_RAW_LINE} IS NULL AND {feed.payload_id} IS NOT NULL AND fetched_at IS NOT NULL"
     text = f"coalesce({_RAW_LINE}, to_json(struct({', '.join(feed.envelope)})))"
     stand_ins = {
         feed.payload_id: f"xxhash64({text}) | shiftleft(1L, 63)",

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from velotide.functions.clock import local_now
+from velotide.functions.clock import has_date, local_now
 from velotide.functions.geo import has_coordinates, request_key
 from velotide.functions.status import OBSERVED, PREDICTED
 from velotide.jobs import loads
@@ -20,7 +20,7 @@ from velotide.operators.conform import accepted
 from velotide.operators.merge import first_per_key
 from velotide.plans.locations import anti_join_located
 from velotide.plans.refresh import join_weather_refresh, update_from_weather
-from velotide.plans.snapshots import STATION_FIELDS, explode_stations, valid_entries
+from velotide.plans.snapshots import STATION_FIELDS, storable_entries, valid_entries
 from velotide.plans.weather import label_hours, valid_hours
 from velotide.schemas import AVAILABILITY, FORECASTS, SNAPSHOTS, STATION_LOCATIONS, WEATHER, WEATHER_COPIES, TableSpec
 from velotide.session import checkpoint, run_together
@@ -52,7 +52,7 @@ def stream_docks(landing: Landing, warehouse: Warehouse, every: str | None = Non
     """Append the readings of each landed poll to `docks`, exactly once."""
 
     def load(polls: DataFrame) -> None:
-        checked = checkpoint(explode_stations(polls).drop(*STATION_FIELDS.keys() - {"status"}))
+        checked = checkpoint(storable_entries(polls).drop(*STATION_FIELDS.keys() - {"status"}))
         run_together(
             warehouse.spark,
             lambda: loads.append_docks(accepted(checked), warehouse),
@@ -66,7 +66,7 @@ def stream_upsert_stations(landing: Landing, warehouse: Warehouse, every: str |
     """Keep `stations` current. A poll that lands late doesn't undo a newer one."""
 
     def load(polls: DataFrame) -> None:
-        loads.upsert_stations(valid_entries(polls), warehouse, local_now(warehouse.zone), keep_newer=True)
+        loads.upsert_stations(accepted(storable_entries(polls)), warehouse, local_now(warehouse.zone), keep_newer=True)
 
     return for_each_landing(landing, SNAPSHOTS, load, warehouse, "stations", every)
 
@@ -100,7 +100,8 @@ def stream_refresh_weather(landing: Landing, warehouse: Warehouse, every: str |
 
     def correct(responses: DataFrame) -> None:
         table = warehouse.table(AVAILABILITY)
-        observations = label_hours(valid_hours(responses), warehouse.zone).where(F.col("status") == OBSERVED)
+        hours = label_hours(valid_hours(responses).where(has_date("epoch")), warehouse.zone)
+        observations = hours.where(F.col("status") == OBSERVED)
         first_to_land = first_per_key(observations, WEATHER.key, ["response_id", F.desc("pos")])
         observed = checkpoint(first_to_land)
 
