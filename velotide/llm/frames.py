@@ -66,8 +66,13 @@ def salted_join(rows: DataFrame, lookup: DataFrame, key: Sequence[str], spread:
 
 
 def bounded_sample(rows: DataFrame, size: int) -> DataFrame:
-    """The `size` distinct rows that hash lowest, in that order, however `rows` is partitioned."""
-    return rows.distinct().orderBy(F.xxhash64(*rows.columns)).limit(size)
+    """The `size` distinct rows that hash lowest, in that order, however `rows` is partitioned.
+
+    A count says how low a hash must be to stand a chance, so only about twice `size` rows meet to be ranked.
+    """
+    rows, draw = rows.distinct(), F.xxhash64(*rows.columns)
+    share = 2 * (size + 64) / max(rows.count(), 1)
+    return rows.where(draw / 2.0**64 + 0.5 <= share).orderBy(draw).limit(size)
 
 
 def literal_table(spark: SparkSession, records: Iterable[dict], columns: str) -> DataFrame:
