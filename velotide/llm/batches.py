@@ -18,16 +18,24 @@ from pyspark.sql import functions as F
 from velotide.files import Files
 from velotide.session import scratch_folder
 
+BATCH_BYTES = 6 << 20
 SLICE_BYTES = 2 << 20
 
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 # Whether each byte value is ASCII white space.
 IS_SPACE = np.isin(np.arange(256), list(b" \t\n\v\f\r"))
 
 _supplied: WeakSet[SparkContext] = WeakSet()
 
 
-def ship_library(spark: SparkSession) -> None:
-    """Let the executors import this library, whether or not it is installed on them."""
+def prepare_workers(spark: SparkSession) -> None:
+    """Let Python workers import this library, installed or not, and keep the batches that they get small.
+
+    The batch size is a session setting that applies when a plan runs, so it stays. One chosen before is respected.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, BATCH_BYTES)
     context = spark.sparkContext
     if context in _supplied:
         return
@@ -77,6 +85,11 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data or b"", np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
+def strings(texts: pa.Array) -> np.ndarray:
+    """`texts` as Python strings. This is several times as fast as `to_pylist`."""
+    return texts.to_numpy(zero_copy_only=False)
+
+
 def list_values(lists: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The numbers in all `lists` end to end, and the offsets that delimit each. A null list is empty."""
     return lists.flatten().to_numpy(), offsets_of(lists.value_lengths().fill_null(0).to_numpy())

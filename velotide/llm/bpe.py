@@ -25,8 +25,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from velotide.llm.batches import readable, text_bytes
-from velotide.llm.tokens import ChunkEncoder, share_vocabulary, splits_between_words
+from velotide.llm.batches import readable, strings, text_bytes
+from velotide.llm.tokens import IDS, ChunkEncoder, share_vocabulary, splits_between_words
 
 # A stretch of text to normalise at once. It takes along the marks and Hangul letters that may compose with its end.
 _WINDOW = regex.compile(r"(?s).{1,128}[\p{M}\p{Hangul_Syllable_Type=V}\p{Hangul_Syllable_Type=T}]*")
@@ -67,8 +67,7 @@ def decode(rows: DataFrame, vocabulary: str) -> DataFrame:
 
     @F.arrow_udf("string")
     def decode_ids(lists: pa.Array) -> pa.Array:
-        decoder = _decoder(definition.value)
-        return pa.array(("".join(decoder.decode(ids.values)) if ids.is_valid else "" for ids in lists), pa.string())
+        return _decode_lists(definition.value, lists)
 
     return rows.withColumn("decoded", decode_ids("ids"))
 
@@ -196,10 +195,19 @@ class Decoder:
         yield incomplete.decode(errors="replace")
 
 
+def _decode_lists(definition: str, lists: pa.Array) -> pa.Array:
+    decoder = _decoder(definition)
+    return pa.array(["".join(decoder.decode(ids.values)) if ids.is_valid else "" for ids in lists], pa.string())
+
+
 @lru_cache(maxsize=1)
 def _encoder(definition: str) -> ChunkEncoder:
     transducer = Transducer(definition)
-    return ChunkEncoder(transducer.spec, lambda chunks: map(transducer.encode, chunks))
+
+    def encode_chunks(chunks: pa.Array) -> pa.Array:
+        return pa.array((list(transducer.encode(chunk)) for chunk in strings(chunks)), IDS)
+
+    return ChunkEncoder(transducer.spec, encode_chunks)
 
 
 @lru_cache(maxsize=1)

@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from velotide.llm.batches import ship_library
+from velotide.llm.batches import prepare_workers
 from velotide.llm.frames import salted_join
 from velotide.session import checkpoint
 
@@ -23,7 +23,7 @@ def name_components(nodes: DataFrame, links: DataFrame, max_task_links: int = MA
     shrinks chains and stars alike by a constant factor. Every join is salted and every pass checkpointed. Once
     a count shows that at most `max_task_links` are left, a task finishes them; the result doesn't depend on it.
     """
-    ship_library(nodes.sparkSession)
+    prepare_workers(nodes.sparkSession)
     links, merges = _stored(links), []
     while links.count() > max_task_links:
         merges.append(_lowest_neighbours(links, seed=len(merges)))

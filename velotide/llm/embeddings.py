@@ -18,7 +18,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from velotide.llm.batches import as_lists, ship_library
+from velotide.llm.batches import as_lists, prepare_workers
 from velotide.llm.components import join_roots, name_components
 from velotide.llm.frames import numbered, salted_join, shuffle_partitions
 from velotide.session import checkpoint
@@ -62,7 +62,7 @@ def group_similar_vectors(
     """
     if not 0 < threshold <= 1:
         raise ValueError("threshold must be above 0 and at most 1")
-    ship_library(vectors.sparkSession)
+    prepare_workers(vectors.sparkSession)
     label = F.col(within) if within else F.lit(0)
     finite = F.forall("embedding", lambda x: F.coalesce(F.abs(x) < math.inf, F.lit(False)))
     usable = label.isNotNull() & finite & F.exists("embedding", lambda x: x != 0)

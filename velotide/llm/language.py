@@ -18,7 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from velotide.llm.batches import offsets_of, readable, ship_library, text_bytes, text_slices
+from velotide.llm.batches import offsets_of, prepare_workers, readable, text_bytes, text_slices
 from velotide.llm.frames import restore, set_aside, with_fields
 
 UNDETERMINED = "und"
@@ -114,7 +114,7 @@ def identify_language(docs: DataFrame, languages: Mapping[str, Automaton]) -> Da
     Both run from 0 to 1. Ties go to the first label in order. If the text is null or has no letter, or
     `languages` is empty, the answer is `und` with zeros.
     """
-    ship_library(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(dict(sorted(languages.items())))
 
     @F.arrow_udf("lang_pred string, score double, coverage double")

@@ -7,7 +7,7 @@ epochs, a shuffle sends every island's best packing to the next island. Only len
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -15,9 +15,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from velotide.llm.batches import as_lists, offsets_of, ship_library
+from velotide.llm.batches import as_lists, list_values, offsets_of, prepare_workers, readable
 from velotide.llm.bin_evolution import Island
 from velotide.llm.frames import free_name, numbered, shuffle_partitions
+from velotide.llm.tokens import Digest, library_encoder, share_vocabulary
 from velotide.operators.ordering import running_total
 from velotide.session import checkpoint
 
@@ -36,21 +37,33 @@ class Evolution:
     seed: int = 0
 
 
-def cut_pieces(docs: DataFrame, capacity: int) -> DataFrame:
-    """Cut `docs` (`doc_id`, `ids`) into pieces of `capacity` ids, of which a document's last may be shorter.
+def cut_pieces(docs: DataFrame, vocabulary: str, end_id: int, capacity: int, digest: Digest | None = None) -> DataFrame:
+    """Tokenize each whole `text`, add `end_id`, and cut it into pieces of `capacity` ids; the last may be shorter.
 
-    A piece has `doc_id`, its number `piece` from 0, its `start` in the document, its `length` and its `ids`.
-    A row with null or empty `ids` has no piece. Repeated rows are each cut. Other columns are ignored.
+    A piece has `doc_id`, its number `piece` from 0, its `start` in the document, its `length`, its `ids`, and their
+    `digest` if one is asked for. A null or empty text is just `end_id`. Repeated rows and null ids are cut like any
+    other, and other columns are ignored.
     """
-    starts = f"sequence(0, greatest(array_size(ids) - 1, 0), {capacity:d})"
-    pieces = docs.selectExpr("doc_id", "ids", f"posexplode(IF(array_size(ids) > 0, {starts}, NULL)) AS (piece, start)")
-    return pieces.selectExpr(
-        "doc_id",
-        "piece",
-        "bigint(start) AS start",
-        f"bigint(least(array_size(ids) - start, {capacity:d})) AS length",
-        f"slice(ids, start + 1, {capacity:d}) AS ids",
-    )
+    definition = share_vocabulary(docs.sparkSession, vocabulary)
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ids, offsets = list_values(library_encoder(definition.value).encode(batch["text"], end_id))
+            counts = -(-np.diff(offsets) // capacity)
+            owners = np.repeat(np.arange(len(batch)), counts)
+            numbers = np.arange(len(owners)) - offsets_of(counts)[owners]
+            bounds = np.append(offsets[owners] + numbers * capacity, len(ids))
+            pieces = {
+                "doc_id": batch["doc_id"].take(owners),
+                "piece": numbers.astype(np.int32),
+                "start": numbers * capacity,
+                "length": np.diff(bounds),
+                "ids": as_lists(ids, bounds),
+            }
+            yield pa.record_batch(pieces | ({"digest": digest(pieces["ids"])} if digest else {}))
+
+    columns = "doc_id long, piece int, start long, length long, ids array<int>" + (", digest long" if digest else "")
+    return docs.select(F.col("doc_id").cast("long"), readable("text").alias("text")).mapInArrow(cut, columns)
 
 
 def pack_pieces(pieces: DataFrame, capacity: int, evolution: Evolution = Evolution()) -> DataFrame:
@@ -60,7 +73,7 @@ def pack_pieces(pieces: DataFrame, capacity: int, evolution: Evolution = Evoluti
     Every row is placed, also repeated ones and those with a null id, and the packing doesn't depend on how
     `pieces` is partitioned. A null length counts as 0; one below 0 or above `capacity` is an error.
     """
-    ship_library(pieces.sparkSession)
+    prepare_workers(pieces.sparkSession)
     row = free_name(pieces, "row")
     pieces = numbered(pieces.drop("sequence_id", "offset"), row)
     narrow = pieces.select(

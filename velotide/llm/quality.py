@@ -17,7 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from velotide.llm.batches import IS_SPACE, as_lists, readable, ship_library, text_bytes, text_slices
+from velotide.llm.batches import IS_SPACE, as_lists, prepare_workers, readable, text_bytes, text_slices
 from velotide.llm.frames import bounded_sample, with_fields
 from velotide.session import checkpoint
 
@@ -80,7 +80,7 @@ def learn_quality(docs: DataFrame, labels: DataFrame, max_examples: int = 4096,
     documents, chosen by hash, which bounds what is collected and later broadcast. Labels that are null, out of
     range or for unknown ids are ignored, and differing labels of one id are averaged.
     """
-    ship_library(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     texts = docs.select("doc_id", readable("text").alias("text"))
     marks = labels.selectExpr("doc_id", "try_cast(quality AS double) AS label").where("label IN (0, 1)")
     marks = marks.groupBy("doc_id").agg(F.avg("label").alias("label")).join(texts.select("doc_id").distinct(), "doc_id")
@@ -106,7 +106,7 @@ def score_quality(docs: DataFrame, model: QualityModel, neighbours: int = 15) ->
     Every text is compared with every example, a block at a time. Examples tied with the last neighbour vote too.
     A null, empty or blank text scores 0. With no examples, or no similar one, any other text scores 0.5.
     """
-    ship_library(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     @F.arrow_udf("score double, predicted int")

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from velotide.llm import bpe, embeddings, language, line_rules, packing, quality, secrets, simhash, token_files, urls
 from velotide.llm.starter_labels import labelled_findings, labelled_urls
-from velotide.llm.tokens import ids_crc32, tokenize, vocabulary_path
+from velotide.llm.tokens import crc32_of_ids, vocabulary_path
 from velotide.session import scratch_folder
 
 WORD_VOCABULARY = "word_bpe_49k.json"
@@ -41,6 +41,13 @@ def held_out() -> Column:
     return F.expr("crc32(CAST(doc_id AS string)) % 3 <=> 1").alias("held_out")
 
 
+def training_pieces(docs: DataFrame, vocabularies: str | None = None) -> DataFrame:
+    """`docs` as pieces that fit a training sequence, each with its `ids` and their checksum."""
+    vocabulary = vocabulary_path(WORD_VOCABULARY, vocabularies)
+    pieces = packing.cut_pieces(docs, vocabulary, PACKED_END_ID, SEQUENCE_TOKENS, crc32_of_ids)
+    return pieces.withColumnRenamed("digest", "ids_crc32")
+
+
 def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     """How likely each document is to be labelled as good, by the vote of its nearest labelled neighbours."""
     docs = read(spark, folder, "documents")
@@ -81,8 +88,8 @@ def token_file_contents(spark: SparkSession, folder: str, vocabularies: str | No
     """Write all documents as token files in the shared folder, and report each as read back from them."""
     corpus, vocabulary = scratch_folder(spark, "tokens"), vocabulary_path(BYTE_VOCABULARY, vocabularies)
     token_files.write_token_files(read(spark, folder, "documents"), corpus, vocabulary, FILE_END_ID)
-    return token_files.read_token_files(spark, corpus).select(
-        "doc_id", "start", F.array_size("ids").cast("long").alias("n_tokens"), ids_crc32("ids").alias("ids_crc32")
+    return token_files.read_token_files(spark, corpus, crc32_of_ids).selectExpr(
+        "doc_id", "start", "bigint(array_size(ids)) AS n_tokens", "digest AS ids_crc32"
     )
 
 
@@ -101,9 +108,8 @@ def simhash_groups(spark: SparkSession, folder: str) -> DataFrame:
 
 def packed_pieces(spark: SparkSession, folder: str, vocabularies: str | None = None) -> DataFrame:
     """Where each piece of each document lies among the training sequences."""
-    docs = tokenize(read(spark, folder, "documents"), vocabulary_path(WORD_VOCABULARY, vocabularies), PACKED_END_ID)
-    pieces = packing.cut_pieces(docs, SEQUENCE_TOKENS).withColumn("ids_crc32", ids_crc32("ids")).drop("ids")
-    return packing.pack_pieces(pieces, SEQUENCE_TOKENS)
+    pieces = training_pieces(read(spark, folder, "documents"), vocabularies)
+    return packing.pack_pieces(pieces.drop("ids"), SEQUENCE_TOKENS)
 
 
 def quality_rule_verdicts(spark: SparkSession, folder: str) -> DataFrame:

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from velotide.llm.batches import readable, ship_library
+from velotide.llm.batches import prepare_workers, readable
 from velotide.llm.components import name_components
 from velotide.llm.frames import free_name, numbered, salted_join
 from velotide.operators.crowds import broadcast_if_small
@@ -111,7 +111,7 @@ def near_pairs(
 def _grouped(docs: DataFrame, shingle_words: int, max_distance: int, segments: int, max_cell_points: int) -> DataFrame:
     if shingle_words < 1:
         raise ValueError("a shingle needs at least one word")
-    ship_library(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
 
     @F.arrow_udf("long")
     def fingerprint_texts(texts: pa.Array) -> pa.Array:

@@ -28,14 +28,13 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from velotide.files import Files
-from velotide.llm.batches import as_lists, list_values, readable, ship_library, spans, text_slices
+from velotide.llm.batches import as_lists, list_values, prepare_workers, readable, spans, text_slices
 from velotide.llm.frames import shuffle_partitions
-from velotide.llm.tokens import library_encoder, share_vocabulary
+from velotide.llm.tokens import TEXT_BYTES_AT_ONCE, Digest, library_encoder, share_vocabulary
 from velotide.operators.ordering import running_total
 from velotide.session import checkpoint
 
 _SHARD = "shard int, name string, dtype string, n_docs long, n_tokens long"
-_TEXT_BYTES_AT_ONCE = 4 << 20
 _TOKENS_AT_ONCE = 1 << 20
 
 
@@ -74,7 +73,7 @@ def write_token_files(
             offsets.write(np.zeros(1, "<u8"))
             for batch in chain([first], batches):
                 doc_ids.write(batch["doc_id"].drop_null().to_numpy().astype("<i8"))
-                for texts in text_slices(batch["text"], _TEXT_BYTES_AT_ONCE):
+                for texts in text_slices(batch["text"], TEXT_BYTES_AT_ONCE):
                     ids, ends = list_values(encoder.encode(texts, end_id))
                     tokens.write(ids.astype(dtype))
                     offsets.write((n_tokens + ends[1:]).astype("<u8"))
@@ -98,17 +97,19 @@ def read_index(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.schema(f"{_SHARD}, doc_base long, token_base long").parquet(f"{_absolute(folder)}/index")
 
 
-def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
-    """One row per document in `folder`: `doc_id`, `start` (the tokens of all documents before it) and `ids`."""
-    ship_library(spark)
+def read_token_files(spark: SparkSession, folder: str, digest: Digest | None = None) -> DataFrame:
+    """One row per document in `folder`: `doc_id`, `start` (all tokens before it), `ids` and, if asked, `digest`."""
+    prepare_workers(spark)
     folder = _absolute(folder)
 
     def read_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for shard in chain.from_iterable(batch.to_pylist() for batch in batches):
-            yield from _read_shard(f"{folder}/{shard['name']}", np.dtype(shard["dtype"]), shard["token_base"])
+            for docs in _read_shard(f"{folder}/{shard['name']}", np.dtype(shard["dtype"]), shard["token_base"]):
+                yield docs.append_column("digest", digest(docs["ids"])) if digest else docs
 
     shards = read_index(spark, folder).repartitionById(shuffle_partitions(spark), "shard")
-    return shards.mapInArrow(read_shards, "doc_id long, start long, ids array<int>")
+    columns = "doc_id long, start long, ids array<int>" + (", digest long" if digest else "")
+    return shards.mapInArrow(read_shards, columns)
 
 
 def _read_shard(stem: str, dtype: np.dtype, token_base: int) -> Iterator[pa.RecordBatch]:

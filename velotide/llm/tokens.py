@@ -10,36 +10,30 @@ import json
 import os
 import string
 import zlib
-from array import array
-from collections.abc import Callable, Iterable, Iterator
-from functools import lru_cache
-from itertools import batched, islice, pairwise
-from operator import attrgetter
+from collections.abc import Callable, Iterable
+from functools import lru_cache, partial
+from itertools import batched, pairwise
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from velotide.llm.batches import (
-    IS_SPACE,
-    as_lists,
-    list_values,
-    offsets_of,
-    readable,
-    ship_library,
-    text_bytes,
-    text_slices,
-)
-
-# What a worker remembers: about 100 MB at the most.
-_MEMO_CHUNKS = 690_000
-_MEMO_CHUNK_LENGTH = 40
-_SLICE_BYTES = 4 << 20
-_CHUNKS_AT_ONCE = 256
+from velotide.llm.batches import IS_SPACE, as_lists, list_values, prepare_workers, strings, text_bytes, text_slices
+
+# Reduces each list of ids to a long. An operator applies it in the worker that has the ids, sparing a second one.
+Digest = Callable[[pa.Array], pa.Array]
+
+IDS = pa.list_(pa.int32())
+TEXT_BYTES_AT_ONCE = 8 << 20
+
+# What a worker remembers.
+_MEMO = pa.schema({"chunk": pa.string(), "ids": IDS})
+_MEMO_BYTES = 48 << 20
+_CHUNKS_AT_ONCE = 64
 
 # The steps before the merges in a vocabulary that drops white space and marks word ends instead.
 _WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
@@ -60,33 +54,14 @@ def vocabulary_path(name: str, folder: str | None = None) -> str:
 
 def share_vocabulary(spark: SparkSession, path: str) -> Broadcast:
     """Send a vocabulary file's text to the executors, which need no copy of their own."""
-    ship_library(spark)
+    prepare_workers(spark)
     return spark.sparkContext.broadcast(Path(path).read_text(encoding="utf-8"))
 
 
-def tokenize(docs: DataFrame, vocabulary: str, end_id: int | None = None) -> DataFrame:
-    """Add `ids`: the whole `text` as the `vocabulary` file encodes it, then `end_id` if there is one.
-
-    Nothing is truncated or padded, and no special tokens are added. A null text counts as empty.
-    """
-    definition = share_vocabulary(docs.sparkSession, vocabulary)
-
-    @F.arrow_udf("array<int>")
-    def token_ids(texts: pa.Array) -> pa.Array:
-        return library_encoder(definition.value).encode(texts, end_id)
-
-    return docs.withColumn("ids", token_ids(readable("text")))
-
-
-def ids_crc32(ids: str) -> Column:
-    """The unsigned CRC-32 of the column `ids`, taken as little-endian 32-bit integers."""
-
-    @F.arrow_udf("long")
-    def checksums(lists: pa.Array) -> pa.Array:
-        values, offsets = list_values(lists)
-        return pa.array([zlib.crc32(values[a:b].astype("<u4")) for a, b in pairwise(offsets)], pa.int64())
-
-    return checksums(ids)
+def crc32_of_ids(lists: pa.Array) -> pa.Array:
+    """A `Digest`: the unsigned CRC-32 of each list of ids, taken as little-endian 32-bit integers."""
+    values, offsets = list_values(lists)
+    return pa.array([zlib.crc32(values[a:b].astype("<u4")) for a, b in pairwise(offsets)], pa.int64())
 
 
 def splits_between_words(spec: dict) -> bool:
@@ -114,17 +89,17 @@ class ChunkEncoder:
     isn't known to start afresh there gets them whole.
     """
 
-    def __init__(self, spec: dict, encode_chunks: Callable[[list[str]], Iterable[Iterable[int]]]):
+    def __init__(self, spec: dict, encode_chunks: Callable[[pa.Array], pa.Array]):
         self._encode_chunks = encode_chunks
         self._splits = splits_between_words(spec)
         marks = set(string.punctuation).difference(*(token["content"] for token in spec["added_tokens"]))
         self._kinds = bytes(_SPACE if IS_SPACE[byte] else _MARK if chr(byte) in marks else 0 for byte in range(256))
-        self._memo: dict[str, bytes] = {}
+        self._memo = pa.RecordBatch.from_pylist([], _MEMO)
 
     def encode(self, texts: pa.Array, end_id: int | None = None) -> pa.Array:
         """A list of ids per text, closed by `end_id` if there is one."""
-        parts = [self._encode_slice(part, end_id) for part in text_slices(texts, _SLICE_BYTES)]
-        return pa.concat_arrays(parts or [pa.array([], pa.list_(pa.int32()))])
+        parts = [self._encode_slice(part, end_id) for part in text_slices(texts, TEXT_BYTES_AT_ONCE)]
+        return pa.concat_arrays(parts or [pa.array([], IDS)])
 
     def _encode_slice(self, texts: pa.Array, end_id: int | None) -> pa.Array:
         data, offsets = text_bytes(texts)
@@ -132,8 +107,8 @@ class ChunkEncoder:
         is_cut[offsets] = True
         if self._splits:
             is_cut[self._boundaries(data)] = True
-        cuts = np.flatnonzero(is_cut)
-        chunks = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data))
+        cuts = np.flatnonzero(is_cut).astype(np.int32)
+        chunks = pa.StringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data))
         chunks = chunks.dictionary_encode()
         ids, chunk_offsets = list_values(self._look_up(chunks.dictionary).take(chunks.indices))
         offsets = chunk_offsets[np.searchsorted(cuts, offsets)]
@@ -149,18 +124,20 @@ class ChunkEncoder:
         return places[np.where(kinds[places] == _SPACE, ~after_space, _IS_LETTER[last])]
 
     def _look_up(self, distinct: pa.Array) -> pa.Array:
-        chunks = distinct.to_numpy(zero_copy_only=False).tolist()
-        packed = list(map(self._memo.get, chunks))
-        unknown = [place for place, ids in enumerate(packed) if ids is None]
-        if len(self._memo) + len(unknown) > _MEMO_CHUNKS:
+        # Probing with the memo makes Arrow hash the smaller side.
+        places = pc.index_in(self._memo["chunk"], value_set=distinct)
+        rows = np.full(len(distinct), -1)
+        rows[places.drop_null()] = pc.indices_nonzero(places.is_valid())
+        unknown = np.flatnonzero(rows < 0)
+        rows[unknown] = len(self._memo) + np.arange(len(unknown))
+
+        chunks = distinct.take(unknown)
+        self._memo = pa.concat_batches([self._memo, pa.record_batch([chunks, self._encode_chunks(chunks)], _MEMO)])
+        found = self._memo["ids"].take(rows)
+        while self._memo.nbytes > _MEMO_BYTES:
             # Common chunks turn up early, so the older half is the one worth keeping.
-            self._memo = dict(islice(self._memo.items(), _MEMO_CHUNKS // 2))
-        for place, ids in zip(unknown, self._encode_chunks([chunks[place] for place in unknown])):
-            packed[place] = array("i", ids).tobytes()
-            if len(chunks[place]) <= _MEMO_CHUNK_LENGTH:
-                self._memo[chunks[place]] = packed[place]
-        lengths = np.fromiter(map(len, packed), np.int64, len(packed)) // 4
-        return as_lists(np.frombuffer(b"".join(packed), np.int32), offsets_of(lengths))
+            self._memo = self._memo[: len(self._memo) // 2]
+        return found
 
 
 @lru_cache(maxsize=1)
@@ -171,9 +148,26 @@ def library_encoder(definition: str) -> ChunkEncoder:
     tokenizer = Tokenizer.from_str(definition)
     tokenizer.no_truncation()
     tokenizer.no_padding()
+    spec = json.loads(tokenizer.to_str())
+    del spec["model"]
+    if not splits_between_words(spec) or any("0" in token["content"] for token in spec["added_tokens"]):
+        return ChunkEncoder(spec, lambda chunks: _encode_each(tokenizer, strings(chunks)))
+    return ChunkEncoder(spec, partial(_encode_joined, tokenizer))
+
 
-    def encode_chunks(chunks: list[str]) -> Iterator[list[int]]:
-        for some in batched(chunks, _CHUNKS_AT_ONCE):
-            yield from map(attrgetter("ids"), tokenizer.encode_batch_fast(list(some), add_special_tokens=False))
+def _encode_each(tokenizer: Tokenizer, texts: Iterable[str]) -> pa.Array:
+    return pa.array((tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids for text in texts), IDS)
 
-    return ChunkEncoder(json.loads(tokenizer.to_str()), encode_chunks)
+
+def _encode_joined(tokenizer: Tokenizer, chunks: pa.Array) -> pa.Array:
+    """A call costs as much as a word does, so chunks go in together, with a digit that is a token of its own between.
+
+    Chunks that have digits themselves, or end in something that could attach to one, go in singly.
+    """
+    joinable = pc.match_substring_regex(chunks, r"^\PN*[\pL\pP]$").to_numpy(zero_copy_only=False)
+    texts = ("0".join((*some, "")) for some in batched(strings(chunks.filter(joinable)), _CHUNKS_AT_ONCE))
+    ids, _ = list_values(_encode_each(tokenizer, texts))
+    ends = np.flatnonzero(ids == tokenizer.encode("0", add_special_tokens=False).ids[0])
+    together = as_lists(np.delete(ids, ends), np.append(0, ends - np.arange(len(ends))))
+    singly = _encode_each(tokenizer, strings(chunks.filter(~joinable)))
+    return pa.concat_arrays([singly, together]).take(np.argsort(np.argsort(joinable, kind="stable")))
