@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 
 from velotide.llm import language, line_rules, packing, queries, secrets, simhash
 from velotide.llm.starter_labels import labelled_findings
-from velotide.llm.tokens import ids_crc32, tokenize, vocabulary_path
 from velotide.session import scratch_folder, scratch_scope
 
 
@@ -41,9 +40,7 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One row per piece of a document, with its ids and its place in a sequence. A null text is just the end id."""
-    tokenized = tokenize(docs, vocabulary_path(queries.WORD_VOCABULARY), queries.PACKED_END_ID)
-    packed = packing.pack_pieces(packing.cut_pieces(tokenized, queries.SEQUENCE_TOKENS), queries.SEQUENCE_TOKENS)
-    return packed.withColumn("ids_crc32", ids_crc32("ids"))
+    return packing.pack_pieces(queries.training_pieces(docs), queries.SEQUENCE_TOKENS)
 
 
 STAGES = [
