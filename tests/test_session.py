@@ -11,6 +11,7 @@ from velotide.session import (
     build_session,
     checkpoint,
     default_settings,
+    replace_checkpoint,
     run_together,
     scratch_scope,
     setting,
@@ -64,6 +65,15 @@ def test_only_the_checkpoints_of_a_block_are_removed_with_it(spark):
     assert not any(folder_of(rows).exists() for rows in inside)
 
 
+def test_a_loop_keeps_only_its_latest_checkpoint_and_never_removes_its_input(spark, tmp_path):
+    spark.range(3).write.parquet(str(tmp_path / "input"))
+    given = spark.read.parquet(str(tmp_path / "input"))
+    first = replace_checkpoint(given, given.selectExpr("id + 1 AS id"))
+    second = replace_checkpoint(first, first.selectExpr("id + 1 AS id"))
+    assert [folder_of(rows).exists() for rows in (given, first, second)] == [True, False, True]
+    assert rows_of(second) == [(2,), (3,), (4,)]
+
+
 def test_actions_run_together_all_finish_before_a_failure_is_raised(spark):
     finished = []
     with pytest.raises(ZeroDivisionError):

@@ -7,7 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from velotide.session import checkpoint
+from velotide.session import checkpoint, replace_checkpoint
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -26,7 +26,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         merge = lowest.selectExpr("a AS vertex", f"IF(xxhash64(b, {seed}) < xxhash64(a, {seed}), b, a) AS component")
         merge = checkpoint(_follow(merge, merge))
         renamed = edges.join(merge.toDF("a", "new_a"), "a").join(merge.toDF("b", "new_b"), "b")
-        edges = checkpoint(renamed.where("new_a <> new_b").selectExpr("new_a AS a", "new_b AS b").distinct())
+        edges = replace_checkpoint(edges, renamed.selectExpr("new_a AS a", "new_b AS b").where("a <> b").distinct())
         merges.append(merge)
     return reduce(lambda later, merge: _follow(merge, later), reversed(merges), edges.toDF("vertex", "component"))
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from velotide.functions.sphere import AXES, FARTHEST_M, distance_m, grid_position, squared_chord
 from velotide.operators.crowds import crowded_groups
-from velotide.session import checkpoint
+from velotide.session import checkpoint, replace_checkpoint
 
 MAX_CELL_TARGETS = 500
 
@@ -152,11 +152,12 @@ def _zoom_in(seekers: DataFrame, targets: DataFrame, radius_m: int, on: Sequence
     best = F.min(F.array("distance_m", "target.target_id")).over(Window.partitionBy(*seekers.columns, *per))
 
     edge = _edge(radius_m)
-    search, match = seekers.withColumn("parent", _cells_in_reach(edge)), [*on, "parent"]
+    state = search = seekers.withColumn("parent", _cells_in_reach(edge))
+    match = [*on, "parent"]
     while True:
         nested = _cell(edge).alias("parent"), _cell(edge / _ZOOM).alias("cell")
         cells = targets.groupBy(*on, *per, *nested).agg(F.min(target).alias("target"), *box)
-        promising = checkpoint(
+        promising = (
             search.join(cells, match)
             .withColumn("nearest_in_box", F.expr(f"struct({clamped})"))
             .withColumn("bound", F.expr(distance_m("point", "nearest_in_box")))
@@ -166,7 +167,8 @@ def _zoom_in(seekers: DataFrame, targets: DataFrame, radius_m: int, on: Sequence
             .where(F.array("bound", "target.target_id") <= F.col("best"))
             .select(*seekers.columns, *per, "cell", "target", "distance_m", "bound")
         )
-        if promising.where("bound < distance_m").isEmpty():
-            return promising.select(*seekers.columns, *per, "target.*", "distance_m")
-        search = promising.select(*seekers.columns, *per, F.col("cell").alias("parent"))
+        state = replace_checkpoint(state, promising)
+        if state.where("bound < distance_m").isEmpty():
+            return state.select(*seekers.columns, *per, "target.*", "distance_m")
+        search = state.select(*seekers.columns, *per, F.col("cell").alias("parent"))
         edge, match = edge / _ZOOM, [*on, *per, "parent"]

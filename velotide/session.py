@@ -8,6 +8,7 @@ from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from contextvars import ContextVar, copy_context
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.util import inheritable_thread_target
@@ -36,6 +37,9 @@ DEFAULT_SETTINGS = {
 # The checkpoint folders made so far inside the innermost `scratch_scope`, if there is one.
 _scope: ContextVar[list[str] | None] = ContextVar("scratch_scope", default=None)
 
+# The folder of each DataFrame that `checkpoint` has returned.
+_folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
 
 def build_session(name: str = "velotide", settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or reuse a session that suits these jobs. `settings` override everything else."""
@@ -113,7 +117,17 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     if (made := _scope.get()) is not None:
         made.append(folder)
     rows.write.parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    stored = spark.read.schema(rows.schema).parquet(folder)
+    _folders[stored] = folder
+    return stored
+
+
+def replace_checkpoint(earlier: DataFrame, rows: DataFrame) -> DataFrame:
+    """Checkpoint `rows`, then remove the `earlier` checkpoint, so that a loop keeps only its latest state."""
+    stored = checkpoint(rows)
+    if folder := _folders.pop(earlier, None):
+        Files(rows.sparkSession, folder).discard(folder)
+    return stored
 
 
 @contextmanager
