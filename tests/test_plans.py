@@ -4,7 +4,11 @@ import re
 
 import pytest
 
+from tests.support import rows_of
+from velotide import Export
+from velotide.plans.payloads import distinct_payloads, store_payloads
 from velotide.queries import network, operations, quality, steps, weather
+from velotide.schemas import SNAPSHOTS
 from velotide.session import setting
 
 
@@ -70,3 +74,13 @@ def test_hourly_flows_take_one_shuffle_that_splits_each_station_by_hour(plan_of)
 @pytest.mark.parametrize("query", [steps.project_docks, steps.upsert_weather, steps.place_fallback])
 def test_a_body_is_parsed_once(plan_of, query):
     assert plan_of(query).count("parseJson") == 1
+
+
+def test_a_load_drops_repeated_payloads_without_sorting_or_shuffling_a_body(spark, data_dir, capsys):
+    deliveries = Export(spark, data_dir / "sf0.01").read(SNAPSHOTS)
+    payloads = store_payloads(deliveries, SNAPSHOTS)
+    payloads.explain("formatted")
+    nodes = capsys.readouterr().out.split("\n\n")
+    moving = [node for node in nodes if re.match(r"\s*\(\d+\) \w*(Exchange|Sort)", node)]
+    assert moving and not any("body" in node for node in moving)
+    assert rows_of(payloads) == rows_of(distinct_payloads(deliveries, SNAPSHOTS))

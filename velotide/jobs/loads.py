@@ -13,7 +13,7 @@ from velotide.jobs.quarantine import quarantine
 from velotide.operators.conform import accepted
 from velotide.operators.ordering import assign_ids
 from velotide.plans import locations, snapshots, weather
-from velotide.plans.payloads import distinct_payloads, require_date
+from velotide.plans.payloads import distinct_payloads, require_date, store_payloads
 from velotide.schemas import (
     DOCKS,
     FORECASTS,
@@ -42,7 +42,7 @@ def _new_payloads(landing: Landing, warehouse: Warehouse, feed: Feed) -> Iterato
     filed = {"created_at": filing_time("fetched_at", warehouse.zone)}
     landed = landing.read(feed).withColumns(filed)
     with scratch_scope(warehouse.spark):
-        payloads = checkpoint(distinct_payloads(loaded.unseen(landed, [feed.payload_id]), feed, warehouse.zone))
+        payloads = store_payloads(loaded.unseen(landed, [feed.payload_id]), feed, warehouse.zone)
         yield payloads
         loaded.append(payloads.withColumns(filed))
 

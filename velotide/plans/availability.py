@@ -60,7 +60,8 @@ def combine_groups(groups: DataFrame) -> DataFrame:
 
 def closing_groups(groups: DataFrame) -> DataFrame:
     """Where the status changed within an interval, keep the group of the interval's last reading."""
-    return latest_per_key(groups, AVAILABILITY.key, ["latest"])
+    # An interval has few groups, so sorting them before the shuffle as well would save nothing.
+    return latest_per_key(groups.repartition(*AVAILABILITY.key), AVAILABILITY.key, ["latest"])
 
 
 def station_identities(stations: DataFrame) -> DataFrame:

@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 from velotide.functions.clock import LOCAL_ZONE, epoch_to_local, has_date
 from velotide.functions.documents import decode_payload, typed_value
 from velotide.operators.conform import Check, apply_checks
+from velotide.operators.crowds import broadcast_if_small
 from velotide.schemas import Feed
-from velotide.session import allow_repeated_fields
+from velotide.session import allow_repeated_fields, checkpoint
 
 # Why a whole payload is unreadable: no text, text that isn't JSON, or JSON without the feed's list.
 PAYLOAD_CHECKS = tuple(Check(fault, "body", f"fault = '{fault}'") for fault in ("no_body", "not_json", "no_list"))
@@ -24,6 +25,19 @@ def distinct_payloads(deliveries: DataFrame, feed: Feed, zone: str = LOCAL_ZONE)
     return payloads.withColumn("created_at", epoch_to_local("fetched_at", zone))
 
 
+def store_payloads(deliveries: DataFrame, feed: Feed, zone: str = LOCAL_ZONE) -> DataFrame:
+    """Like `distinct_payloads`, but checkpointed for several readers, and without sorting or shuffling the bodies.
+
+    Deliveries are stored as they come. Repeats are found on the id column alone, and skipped on reading.
+    """
+    rows = checkpoint(deliveries.select(*feed.envelope, F.monotonically_increasing_id().alias("row")))
+    counts = rows.groupBy(feed.payload_id).agg(F.count("*").alias("deliveries"), F.min("row").alias("first_row"))
+    repeats = broadcast_if_small(counts.where("deliveries > 1"))
+    firsts = rows.join(repeats, feed.payload_id, "left").where("first_row IS NULL OR first_row = row")
+    once = F.expr("coalesce(deliveries, 1) AS deliveries")
+    return firsts.select(*feed.envelope, once, epoch_to_local("fetched_at", zone).alias("created_at"))
+
+
 def _with_fields(rows: DataFrame, struct: str) -> DataFrame:
     """Add the fields of `struct` as columns. Filters can't pass a generator, so they won't recompute them."""
     return rows.selectExpr("*", f"inline(array({struct}))")

@@ -130,7 +130,10 @@ class _DraftTable(Table):
         self, stage: str, dates: Collection[date | None], pick: Callable[[DataFrame], DataFrame]
     ) -> DataFrame:
         rows = super()._supersede(stage, dates, pick)
-        return rows if self.spec.dated_by is None else rows.unionByName(self._exported.where(self._falls_on(dates)))
+        if self.spec.dated_by is None:
+            return rows
+        # An export isn't stored by date, so all rows of these dates may come from a single task.
+        return rows.unionByName(self._exported.where(self._falls_on(dates)).repartition(*self.spec.key))
 
     def _publish_files(self, superseded: list[str], revised: dict[date | None, str]) -> None:
         super()._publish_files(superseded, revised)
