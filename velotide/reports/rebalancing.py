@@ -59,7 +59,8 @@ def rebalancing_plan(
 
 def _moves_within(radius_m: int, balances: DataFrame) -> DataFrame:
     short = as_targets(balances.where("excess < 0"), "-excess AS demand")
-    routes = pairs_within(balances.where("excess > 0"), short, radius_m).selectExpr(
+    crowded = crowded_cells(short, radius_m, [], MAX_CELL_TARGETS)
+    routes = pairs_within(balances.where("excess > 0"), short, radius_m, crowded=crowded).selectExpr(
         "station_id AS source", "target_id AS sink", "distance_m AS cost", "excess AS supply", "demand"
     )
     return greedy_transfers(routes)
