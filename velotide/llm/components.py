@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from velotide.llm.batches import prepare_workers
 from velotide.llm.frames import salted_join
-from velotide.session import checkpoint
+from velotide.session import checkpoint, replace_checkpoint
 
 MAX_TASK_LINKS = 250_000
 
@@ -24,14 +24,15 @@ def name_components(nodes: DataFrame, links: DataFrame, max_task_links: int = MA
     a count shows that at most `max_task_links` are left, a task finishes them; the result doesn't depend on it.
     """
     prepare_workers(nodes.sparkSession)
-    links, merges = _stored(links), []
+    links, merges = checkpoint(_each_once(links)), []
     while links.count() > max_task_links:
         merges.append(_lowest_neighbours(links, seed=len(merges)))
-        links = _stored(_rename_and_turn(checkpoint(_rename_and_turn(links, merges[-1])), merges[-1]))
+        links = replace_checkpoint(links, _rename_and_turn(links, merges[-1]).distinct())
+        links = replace_checkpoint(links, _each_once(_rename_and_turn(links, merges[-1])))
     roots = links.coalesce(1).mapInArrow(_finish, "node long, root long")
     for merge in reversed(merges):
         followed = salted_join(merge, roots.toDF("root", "later"), ["root"], "node", "left")
-        roots = checkpoint(followed.select("node", F.coalesce("later", "root").alias("root")))
+        roots = replace_checkpoint(roots, followed.select("node", F.coalesce("later", "root").alias("root")))
 
     linked = checkpoint(roots.join(nodes.select("node", "first_id"), "node"))
     smallest = linked.groupBy("root").agg(F.min("first_id").alias("component_id"))
@@ -49,8 +50,8 @@ def join_roots(roots: np.ndarray, a: np.ndarray, b: np.ndarray) -> None:
             roots[:] = higher
 
 
-def _stored(links: DataFrame) -> DataFrame:
-    return checkpoint(links.where("a <> b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct())
+def _each_once(links: DataFrame) -> DataFrame:
+    return links.where("a <> b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
 
 
 def _lowest_neighbours(links: DataFrame, seed: int) -> DataFrame:
@@ -61,7 +62,7 @@ def _lowest_neighbours(links: DataFrame, seed: int) -> DataFrame:
 
 def _rename_and_turn(links: DataFrame, merge: DataFrame) -> DataFrame:
     """Replace each link's `a` by what it merged into, and swap its ends."""
-    return salted_join(links, merge.toDF("a", "root"), ["a"], "b").selectExpr("b AS a", "root AS b").distinct()
+    return salted_join(links, merge.toDF("a", "root"), ["a"], "b").selectExpr("b AS a", "root AS b")
 
 
 def _finish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -105,15 +105,19 @@ def assemble_sequences(packed: DataFrame) -> DataFrame:
     return packed.groupBy("sequence_id").agg(in_order).selectExpr("sequence_id", *columns)
 
 
+def migrate(packings: DataFrame, islands: int) -> DataFrame:
+    """Copy each island's best packing, the only one to carry the pool's `lengths`, to the next island of the ring."""
+    homes = f"IF(lengths IS NULL, array(island), array(island, (island + 1) % {islands:d}))"
+    return packings.selectExpr("pool", f"explode({homes}) AS island", "lengths", "bins")
+
+
 def _evolve(pools: DataFrame, capacity: int, evolution: Evolution) -> DataFrame:
-    """The best `bins` found for each `pool`. Of an island's rows, only that of its best carries the `lengths`."""
+    """The best `bins` that any island of each `pool` has after the last epoch."""
     islands = f"explode(sequence(0, {evolution.islands - 1:d})) AS island"
     packings = pools.selectExpr("pool", islands, "length AS lengths", "CAST(NULL AS array<int>) AS bins")
     for epoch in range(evolution.epochs):
-        if epoch:
-            homes = f"IF(lengths IS NULL, array(island), array(island, (island + 1) % {evolution.islands:d}))"
-            packings = packings.selectExpr("pool", f"explode({homes}) AS island", "lengths", "bins")
-        dealt = packings.repartition(shuffle_partitions(pools.sparkSession), "pool", "island")
+        settlers = migrate(packings, evolution.islands) if epoch else packings
+        dealt = settlers.repartition(shuffle_partitions(pools.sparkSession), "pool", "island")
         packings = dealt.groupBy("pool", "island").applyInArrow(_epoch(epoch, capacity, evolution), _PACKING)
     best = F.min_by("bins", F.struct("n_bins", -F.col("squares"), "island"))
     return packings.where("lengths IS NOT NULL").groupBy("pool").agg(best.alias("bins"))

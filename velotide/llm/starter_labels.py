@@ -119,13 +119,14 @@ def _look_alike(random: Random) -> tuple[str, tuple[str, str], str]:
 
 def _service_key(random: Random) -> str:
     """Random characters in the published format of one of several services' credentials."""
+    prefix = random.choice(["ghp_", "glpat-", "sk_live_", "sk-", "hf_"])
     armour = "-----{} RSA PRIVATE KEY-----"
     key_lines = [_draw(random, _BASE62 + "+/", 64) for _ in range(random.randint(1, 6))]
     return random.choice(
         [
             "AKIA" + _draw(random, string.ascii_uppercase + "234567", 16),
             "AIza" + _draw(random, _BASE62 + "_-", 35),
-            random.choice(["ghp_", "glpat-", "sk_live_", "sk-", "hf_"]) + _draw(random, _BASE62, random.randint(20, 48)),
+            prefix + _draw(random, _BASE62, random.randint(20, 48)),
             f"xoxb-{_draw(random, string.digits, 12)}-{_draw(random, _BASE62, 24)}",
             f"eyJ{_draw(random, _BASE62, 33)}.eyJ{_draw(random, _BASE62, 60)}.{_draw(random, _BASE62 + '_-', 43)}",
             "\n".join([armour.format("BEGIN"), *key_lines, armour.format("END")]),
