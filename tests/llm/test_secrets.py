@@ -40,6 +40,7 @@ def test_credentials_are_found_at_their_places_and_redacted(spark, forest):
 def test_the_forest_removes_look_alikes_by_content_neighbours_and_path(spark, forest):
     texts = [f"commit {HEX}", f"sha256: {MIXED}", "paid with 4012888888881881", "call getUserAccountManager2 first"]
     texts += ['api_key = "YOUR_API_KEY_HERE"', "password: ${DB_PASSWORD}", "DONAUDAMPFSCHIFFFAHRT!!", "token=[SECRET]"]
+    texts += ["raise FolderNotEmptyError", "def _setUnitsPerInch():", "key = id(self)", "token = self.reader.next()"]
     rows = [*texts, doc(20, MIXED, source="yarn.lock"), doc(21, f'token = "{HEX}"', source="tests/test_api.py")]
     for row in scan_secrets(documents(spark, rows), forest, path="source").collect():
         assert (row.n_candidates, row.secrets, row.redacted) == (1, [], row.text)
@@ -52,10 +53,11 @@ def test_held_out_findings_are_judged_right(spark, forest):
 
 
 def test_clean_and_odd_rows_stay_as_they_are(spark, forest):
-    rows = [*ODD_TEXTS, doc(None, prose(0)), doc(None, prose(0)), "a" * 200_000, "-" * 50_000, "key=" * 20_000]
-    docs = with_clashes(documents(spark, rows[:-1]), "redacted", "secrets", "path", "features")
+    rows = [*ODD_TEXTS, doc(None, prose(0)), doc(None, prose(0)), "a" * 200_000, "-" * 50_000]
+    docs = with_clashes(documents(spark, rows), "redacted", "secrets", "path", "features")
     assert sorted(redact_secrets(docs, forest, "source").collect(), key=str) == sorted(docs.collect(), key=str)
-    assert scan_secrets(with_clashes(documents(spark, rows[-1:]), "features"), forest).first().n_candidates == 1
+    chained = with_clashes(documents(spark, ["key=" * 20_000]), "features")
+    assert scan_secrets(chained, forest).first().n_candidates == 1
 
 
 def test_a_very_long_text_full_of_secrets_is_scanned_to_its_end(spark):

@@ -152,9 +152,12 @@ def _features(value: Column, before: Column, after: Column, path: Column) -> Col
         "class_transitions": rate(r"[a-z](?=[^a-z])|[A-Z](?=[^A-Z])|[0-9](?=[^0-9])|[\W_](?=[^\W_])"),
         "digit_transitions": rate(r"[0-9](?=[A-Za-z])|[A-Za-z](?=[0-9])"),
         "case_transitions": rate(r"[a-z](?=[A-Z])"),
+        "vowel_transitions": rate(r"(?i)[b-df-hj-np-tv-z](?=[aeiou])|[aeiou](?=[b-df-hj-np-tv-z])"),
+        "small_letter_runs": rate(r"[a-z](?=[a-z]{2})"),
         "repeats": rate(r"(.)(?=\1)"),
         "digits": rate(r"[0-9]"),
         "separators": rate(r"[-_/.]"),
+        "dotted": value.rlike(r"^[A-Za-z_]+\.[A-Za-z_]"),
         "template": value.rlike(r"[<>{}()\[\]]"),
         "dictionary_coverage": 1 - F.length(F.regexp_replace(value, dictionary, "")) / length,
         "known_prefix": value.rlike(_KNOWN_PREFIXES),

@@ -36,6 +36,7 @@ _PASSWORD_NAMES = "password passwd DB_PASSWORD pwd".split()
 _HARMLESS_NAMES = "commit revision sha256 md5 checksum digest hash etag request_id uuid order invoice".split()
 _ASSIGNMENTS = [('{} = "', '"'), ("{}=", ""), ("{}: ", ""), ('"{}": "', '",'), ("{} = '", "'"), ("the {} is ", ".")]
 _CODE_WORDS = "user service request handler config data manager report image release client factory event".split()
+_SHORT_WORDS = "is to of at by on for not get set per add with from next half text thread length bytes dst ctx".split()
 _PLACEHOLDERS = [
     *"YOUR_API_KEY_HERE your-token-here <your-password> ${SECRET_KEY} {{token}} changeme placeholder".split(),
     *"xxxxxxxxxxxxxxxxxxxx ******** os.environ[ process.env.API_KEY getPassword() required string".split(),
@@ -53,7 +54,7 @@ def labelled_urls(spark: SparkSession, size: int = 3000) -> DataFrame:
     return literal_table(spark, rows, "url string, blocked boolean")
 
 
-def labelled_findings(spark: SparkSession, size: int = 3000, seed: int = 0) -> DataFrame:
+def labelled_findings(spark: SparkSession, size: int = 4000, seed: int = 0) -> DataFrame:
     """`value`, `before`, `after`, `path` and `is_secret`: half credentials, half what is mistaken for them."""
     random = Random(seed)
 
@@ -95,28 +96,40 @@ def _credential(random: Random) -> tuple[str, tuple[str, str], str]:
 
 def _look_alike(random: Random) -> tuple[str, tuple[str, str], str]:
     kind, path = random.random(), random.choice(_ORDINARY_PATHS)
-    plain = random.choice([("", ""), ("", ""), _named(random, _CODE_WORDS)])
-    if kind < 0.2:
+    plain = random.choice([("", ""), ("", ""), ("self.", "()"), _named(random, _CODE_WORDS)])
+    if kind < 0.12:
         return _random_token(random), _named(random, _HARMLESS_NAMES), path
-    if kind < 0.35:
+    if kind < 0.24:
         number = _draw(random, string.digits, random.randint(16, 24))
         grouped = "-".join(_draw(random, string.digits, 4) for _ in range(4))
         return random.choice([_hex(random), _uuid(random), number, grouped]), plain, path
-    if kind < 0.6:
-        words = random.choice([random.sample(_CODE_WORDS, 4), [_coined(random) for _ in range(3)]])
-        words += random.choice([[], [str(random.randrange(3000))]])
-        styles = ["".join(map(str.capitalize, words)), "".join(words).upper(), "_".join(words).upper()]
-        return random.choice([*styles, "-".join(words), "/".join(words)]), plain, path
-    if kind < 0.82:
-        stand_in = random.choice([random.choice(_PLACEHOLDERS)] * 3 + [random.choice(_ORDINARY_TOPICS)])
+    if kind < 0.64:
+        return _identifier(random, random.randint(16, 36)), random.choice([plain] * 5 + [("key in ", "")]), path
+    if kind < 0.88:
+        call = f"{_identifier(random, 3)}({random.choice(['', '1', _identifier(random, 4)])})"
+        code = [call, f"self.{_identifier(random, 4)}", _identifier(random, random.randint(6, 24))]
+        stand_in = random.choice([*random.choices(_PLACEHOLDERS, k=3), *code, random.choice(_ORDINARY_TOPICS)])
         return stand_in, _named(random, _SECRET_NAMES + _PASSWORD_NAMES), path
-    if kind < 0.9:
+    if kind < 0.92:
         return f"com/{random.choice(_CODE_WORDS)}/{_random_token(random)}", ("https://cdn.site.", ""), path
-    if kind < 0.95:
+    if kind < 0.96:
         return _random_token(random), plain, random.choice(_GENERATED_PATHS)
     return _random_token(random), _named(random, _SECRET_NAMES), random.choice(_SAMPLE_PATHS)
 
 
+def _identifier(random: Random, min_length: int) -> str:
+    """Words joined in one of the styles of programs and addresses; long ones may include a number."""
+    words = []
+    while sum(map(len, words)) < min_length:
+        words.append(random.choice([*map(random.choice, (_CODE_WORDS, _SHORT_WORDS, _SHORT_WORDS)), _coined(random)]))
+    if min_length >= 16 and random.random() < 0.25:
+        words.insert(random.randint(1, len(words)), random.choice(["2", "32", "64", "256", "2019"]))
+    capitalised = "".join(map(str.capitalize, words))
+    joined = [capitalised, f"_{capitalised}", words[0] + capitalised[len(words[0]) :], capitalised + "IO"]
+    separated = [*(separator.join(words) for separator in "_-/"), "_".join(words).upper()]
+    return random.choice([*joined * 2, *separated, capitalised.upper()])
+
+
 def _service_key(random: Random) -> str:
     """Random characters in the published format of one of several services' credentials."""
     prefix = random.choice(["ghp_", "glpat-", "sk_live_", "sk-", "hf_"])
