@@ -6,6 +6,7 @@ import pytest
 
 from tests.llm.support import by_id, smallest_reachable, with_clashes
 from velotide.llm.embeddings import group_similar_vectors, principal_axes
+from velotide.session import setting
 
 
 def vectors(spark, rows, component=pa.float32()):
@@ -13,8 +14,8 @@ def vectors(spark, rows, component=pa.float32()):
     return spark.createDataFrame(pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], schema))
 
 
-@pytest.mark.parametrize("dimensions, decay, tile_vectors", [(70, 1.0, 4096), (40, 0.7, 100)])
-def test_links_and_groups_equal_those_of_all_cosines(spark, dimensions, decay, tile_vectors):
+@pytest.mark.parametrize("dimensions, decay, tile_values, tasks", [(70, 1.0, 10**6, "1"), (40, 0.7, 4000, "8")])
+def test_links_and_groups_equal_those_of_all_cosines(spark, dimensions, decay, tile_values, tasks):
     draw = np.random.default_rng(0)
     centres = draw.standard_normal((30, dimensions))[np.minimum(draw.integers(45, size=1500), 29)]
     matrix = ((centres + 0.3 * draw.standard_normal(centres.shape)) * decay ** np.arange(dimensions)).astype("f4")
@@ -24,7 +25,8 @@ def test_links_and_groups_equal_those_of_all_cosines(spark, dimensions, decay, t
     linked = (unit @ unit.T >= 0.93) & (labels[:, None] == labels) & ~np.eye(len(unit), dtype=bool)
 
     rows = vectors(spark, zip(range(len(matrix)), matrix, labels)).repartition(3)
-    found = sorted(group_similar_vectors(rows, 0.93, "label", tile_vectors).collect())
+    with setting(spark, "spark.sql.shuffle.partitions", tasks):
+        found = sorted(group_similar_vectors(rows, 0.93, "label", tile_values).collect())
     smallest = smallest_reachable(len(matrix), np.argwhere(np.triu(linked)).tolist())
     assert [row.n_links for row in found] == linked.sum(axis=1).tolist()
     assert [(row.component_id, row.kept) for row in found] == [(first, first == n) for n, first in enumerate(smallest)]

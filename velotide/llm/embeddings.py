@@ -23,7 +23,7 @@ from velotide.llm.components import join_roots, name_components
 from velotide.llm.frames import numbered, salted_join, shuffle_partitions
 from velotide.session import checkpoint
 
-TILE_VECTORS = 4096
+MAX_TILE_VALUES = 1 << 20
 
 # Only this many components are rotated, which bounds the broadcast axes at 8 MB. The rest keep their order.
 _MAX_AXES = 1024
@@ -47,14 +47,14 @@ class _Block(NamedTuple):
 
 
 def group_similar_vectors(
-    vectors: DataFrame, threshold: float, within: str | None = None, tile_vectors: int = TILE_VECTORS
+    vectors: DataFrame, threshold: float, within: str | None = None, max_tile_values: int = MAX_TILE_VALUES
 ) -> DataFrame:
     """One row per row of `vectors` (`vec_id`, `embedding`): `vec_id`, `n_links`, `component_id` and `kept`.
 
     Two rows link if their cosine, in double precision, is at least `threshold`, and they agree on the column
     `within`, if one is named. `n_links` counts a row's direct links, `component_id` is the smallest id it can
     reach, and `kept` says whether that is its own. No link is missed. Equal vectors are compared once, a task
-    holds two tiles of about `tile_vectors`, and it reports counts and groups instead of pairs.
+    holds two tiles of up to about `max_tile_values` components, and it reports counts and groups instead of pairs.
 
     A vector that is null, empty or zero, or has a null or non-finite component, links with nothing, nor does a
     row with a null `within`. Vectors of different lengths never link. Repeated rows link with each other. A null
@@ -77,7 +77,7 @@ def group_similar_vectors(
         copies.agg(F.min("row").alias("node"), F.min("vec_id").alias("first_id"), F.count("*").alias("copies"))
     )
 
-    found = checkpoint(_compare_tiles(nodes, threshold, tile_vectors))
+    found = checkpoint(_compare_tiles(nodes, threshold, max_tile_values))
     degrees = found.groupBy("node").agg(F.sum("links").alias("links"))
     named = name_components(nodes.drop("family", "embedding"), found.selectExpr("node AS a", "root AS b"))
     results = named.join(degrees, "node", "left").selectExpr(
@@ -108,7 +108,7 @@ def principal_axes(vectors: DataFrame) -> np.ndarray:
     return np.linalg.eigh(lower).eigenvectors[:, ::-1].copy()
 
 
-def _compare_tiles(nodes: DataFrame, threshold: float, tile_vectors: int) -> DataFrame:
+def _compare_tiles(nodes: DataFrame, threshold: float, max_tile_values: int) -> DataFrame:
     """For each pair of tiles and linked `node` in it: the rows it `links` with, and a `root` for its group there."""
     spark = nodes.sparkSession
     axes = spark.sparkContext.broadcast(principal_axes(nodes))
@@ -117,15 +117,16 @@ def _compare_tiles(nodes: DataFrame, threshold: float, tile_vectors: int) -> Dat
         return _link_tiles(pair, axes.value, threshold)
 
     pair = ["family", "first", "second"]
-    dealt = _deal_to_tile_pairs(nodes, axes, threshold, tile_vectors).repartition(shuffle_partitions(spark), *pair)
+    dealt = _deal_to_tile_pairs(nodes, axes, threshold, max_tile_values).repartition(shuffle_partitions(spark), *pair)
     return dealt.groupBy(*pair).applyInArrow(compare, "node long, links long, root long")
 
 
-def _deal_to_tile_pairs(nodes: DataFrame, axes: Broadcast, threshold: float, tile_vectors: int) -> DataFrame:
+def _deal_to_tile_pairs(nodes: DataFrame, axes: Broadcast, threshold: float, max_tile_values: int) -> DataFrame:
     """Give each vector a `tile`, and copy it to each pair of tiles (`first`, `second`) where it may have a link.
 
     Vectors are counted in thin slabs across the first axis, of which a family has at most 129. The running count
     gives each slab a range of places, and tiles are runs of places, so even a single slab can fill many tiles.
+    Larger tiles mean fewer copies, so they are as large as memory allows while a family still occupies every task.
     """
 
     @F.arrow_udf("int")
@@ -141,14 +142,17 @@ def _deal_to_tile_pairs(nodes: DataFrame, axes: Broadcast, threshold: float, til
         name: F.coalesce(F.sum("count").over(along.rangeBetween(Window.unboundedPreceding, last)), F.lit(0))
         for name, last in limits.items()
     }
-    slabs = placed.groupBy("family", "slab").count().withColumns(running)
+    tiles = math.sqrt(2 * shuffle_partitions(nodes.sparkSession))
+    wanted = F.greatest(F.sum("count").over(Window.partitionBy("family")) / tiles, F.lit(_BLOCK_VECTORS))
+    size = F.ceil(F.least(wanted, max_tile_values / F.greatest("family.length", F.lit(len(axes.value)))))
+    slabs = placed.groupBy("family", "slab").count().withColumns({**running, "size": size})
     tiled = salted_join(placed, slabs, ["family", "slab"], "node").selectExpr(
         "family",
         "node",
         "copies",
         "embedding",
-        f"(start + pmod(xxhash64(node), count)) div {tile_vectors:d} AS tile",
-        f"explode(sequence(reach_start div {tile_vectors:d}, (reach_end - 1) div {tile_vectors:d})) AS other",
+        "(start + pmod(xxhash64(node), count)) div size AS tile",
+        "explode(sequence(reach_start div size, (reach_end - 1) div size)) AS other",
     )
     return tiled.selectExpr("* EXCEPT (other)", "least(tile, other) AS first", "greatest(tile, other) AS second")
 
