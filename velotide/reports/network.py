@@ -19,6 +19,7 @@ from velotide.functions.moments import all_vary
 from velotide.functions.sphere import grid_position, point
 from velotide.functions.status import has_bike_count, in_service
 from velotide.operators.components import connected_components
+from velotide.operators.lookups import lookup_join
 from velotide.operators.proximity import MAX_CELL_TARGETS, crowded_cells, nearest_anywhere, nearest_within, pairs_within
 from velotide.plans.availability import join_locations, weather_copies
 from velotide.plans.requests import needed_hours, sample_positions
@@ -120,7 +121,7 @@ def walkable_station_groups(stations: DataFrame, radius_m: int = SHORT_WALK_M) -
         F.count("*").alias("group_stations"),
         F.sum(F.zeroifnull("total_docks")).alias("group_docks"),
     )
-    return members.join(groups, "component").drop("component", "total_docks")
+    return lookup_join(members, groups, ["component"]).drop("component", "total_docks")
 
 
 def spread_zips_to_unlocated(stations: DataFrame, locations: DataFrame, radius_m: int = SHORT_WALK_M) -> DataFrame:
