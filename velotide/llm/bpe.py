@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from velotide.llm.batches import readable, strings, text_bytes
+from velotide.llm.frames import with_fields
 from velotide.llm.tokens import IDS, ChunkEncoder, share_vocabulary, splits_between_words
 
 # A stretch of text to normalise at once. It takes along the marks and Hangul letters that may compose with its end.
@@ -72,6 +73,19 @@ def decode(rows: DataFrame, vocabulary: str) -> DataFrame:
     return rows.withColumn("decoded", decode_ids("ids"))
 
 
+def round_trip(docs: DataFrame, vocabulary: str) -> DataFrame:
+    """The same as `encode` and then `decode`, for which Spark would encode every text twice."""
+    Transducer(Path(vocabulary).read_text(encoding="utf-8"))
+    definition = share_vocabulary(docs.sparkSession, vocabulary)
+
+    @F.arrow_udf("ids array<int>, decoded string")
+    def encode_and_decode(texts: pa.Array) -> pa.Array:
+        ids = _encoder(definition.value).encode(texts)
+        return pa.record_batch({"ids": ids, "decoded": _decode_lists(definition.value, ids)}).to_struct_array()
+
+    return with_fields(docs, encode_and_decode(readable("text")))
+
+
 def sufficient_lookahead(merges: Sequence[tuple[str, str]]) -> int:
     """How many symbols at the end of an unfinished word its continuation can affect.
 

@@ -76,7 +76,7 @@ def secret_findings(spark: SparkSession, folder: str) -> DataFrame:
 def bpe_round_trips(spark: SparkSession, folder: str, vocabularies: str | None = None) -> DataFrame:
     """Each document's token count, and digests of its ids and of the text that they decode to."""
     vocabulary = vocabulary_path(WORD_VOCABULARY, vocabularies)
-    return bpe.decode(bpe.encode(read(spark, folder, "documents"), vocabulary), vocabulary).select(
+    return bpe.round_trip(read(spark, folder, "documents"), vocabulary).select(
         "doc_id",
         F.array_size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
