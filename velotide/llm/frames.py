@@ -76,6 +76,6 @@ def bounded_sample(rows: DataFrame, size: int) -> DataFrame:
 
 
 def literal_table(spark: SparkSession, records: Iterable[dict], columns: str) -> DataFrame:
-    """A small table of `records` with the DDL `columns`, held in the plan itself."""
+    """A small table of `records` with the DDL `columns`. It is stored at once, so no later plan carries it."""
     parsed = F.from_json(F.lit(json.dumps(list(records))), f"array<struct<{columns}>>")
-    return spark.range(1, numPartitions=1).select(F.inline(parsed))
+    return checkpoint(spark.range(1, numPartitions=1).select(F.inline(parsed)))
