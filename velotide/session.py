@@ -28,12 +28,16 @@ STARTUP_SETTINGS = {
 DEFAULT_SETTINGS = {
     # Split a hot join key even when that costs the next operator a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # These tables shrink a hundredfold in Parquet. Without the next two settings, Spark takes a file of a
-    # few megabytes for little work: it broadcasts millions of rows, or reads them in a single task.
+    # These tables shrink a hundredfold in Parquet. Without the next three settings, Spark takes a few
+    # megabytes for little work: it broadcasts millions of rows, or reads, parses or writes them in a single task.
     "spark.sql.sources.fileCompressionFactor": "10",
     "spark.sql.files.openCostInBytes": "128k",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "32k",
 }
 
+# For folders that only this library reads, which never looks for a _SUCCESS file.
+PRIVATE_WRITE_OPTIONS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
+
 # The checkpoint folders made so far inside the innermost `scratch_scope`, if there is one.
 _scope: ContextVar[list[str] | None] = ContextVar("scratch_scope", default=None)
 
@@ -116,7 +120,7 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     folder = scratch_folder(spark, "checkpoint")
     if (made := _scope.get()) is not None:
         made.append(folder)
-    rows.write.parquet(folder)
+    rows.write.options(**PRIVATE_WRITE_OPTIONS).parquet(folder)
     stored = spark.read.schema(rows.schema).parquet(folder)
     _folders[stored] = folder
     return stored
