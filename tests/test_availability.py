@@ -22,6 +22,7 @@ from velotide.jobs import corrections, rollups
 from velotide.jobs.quarantine import REJECTED_AVAILABILITY
 from velotide.schemas import AVAILABILITY, DOCKS, STATION_LOCATIONS, STATIONS, WEATHER
 from velotide.sources.spans import DATES_PER_WRITE
+from velotide.sources.warehouse import Table
 
 NOW, LATER = at("11:30"), at("11:45")
 
@@ -63,6 +64,42 @@ def test_the_hourly_rollup(morning, warehouse, include_start, first_counts):
     assert rows_of(warehouse.read(REJECTED_AVAILABILITY), "station_id", "reason") == [(6, "nameless_station")]
 
 
+ROLLUPS = [rollups.build_availability, rollups.backfill_availability, rollups.catch_up_availability]
+
+
+@pytest.mark.parametrize("job", ROLLUPS[:2])
+def test_one_scan_of_the_readings_serves_the_table_and_the_quarantine(morning, warehouse, monkeypatch, capsys, job):
+    write = Table._write
+
+    def explain_and_write(table, rows, *arguments):
+        rows.explain()
+        write(table, rows, *arguments)
+
+    monkeypatch.setattr(Table, "_write", explain_and_write)
+    job(warehouse, NOW)
+    scans = [line for line in capsys.readouterr().out.splitlines() if "FileScan" in line]
+    assert sum("available_bikes" in scan and "time_interval" not in scan for scan in scans) == 1
+    assert rows_of(warehouse.read(REJECTED_AVAILABILITY), "station_id") == [(6,)]
+
+
+@pytest.mark.parametrize("job", ROLLUPS)
+def test_a_station_that_lost_its_name_is_quarantined_and_keeps_its_stored_rows(spark, warehouse, job):
+    store(warehouse, STATIONS, [station(1)])
+    store(warehouse, DOCKS, [reading(1, 1, at("10:05"), 7, 20), reading(2, 1, at("10:20"), 5, 22)])
+    job(warehouse, NOW)
+    before = rows_of(warehouse.read(AVAILABILITY))
+
+    warehouse.table(STATIONS).replace(frame(spark, STATIONS, [station(1, name=None)]))
+    warehouse.table(DOCKS).append(frame(spark, DOCKS, [reading(3, 1, at("10:25"), 1, 26)]))
+    written = job(warehouse, LATER)
+    assert written is None or written.isEmpty()
+    assert rows_of(warehouse.read(AVAILABILITY)) == before
+    assert rows_of(warehouse.read(REJECTED_AVAILABILITY), "time_interval", "content") == [
+        (at("10:00"), '{"station_status":"In Service","available_bikes":7,"available_docks":20}'),
+        (at("10:15"), '{"station_status":"In Service","available_bikes":1,"available_docks":26}'),
+    ]
+
+
 def test_a_rerun_writes_nothing_and_a_moved_station_keeps_its_first_name(spark, morning, warehouse):
     rollups.build_availability(warehouse, NOW)
     before = parquet_files(warehouse.root)

@@ -2,8 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -31,11 +30,10 @@ from velotide.sources.landing import Landing
 from velotide.sources.warehouse import Warehouse
 
 
-@contextmanager
-def _new_payloads(landing: Landing, warehouse: Warehouse, feed: Feed) -> Iterator[DataFrame]:
-    """The landed payloads that no earlier run has loaded. They count as loaded once the block succeeds.
+def _load_new_payloads(landing: Landing, warehouse: Warehouse, feed: Feed, load: Callable[[DataFrame], object]) -> None:
+    """Give `load` the landed payloads that no earlier run has loaded. They count as loaded once it succeeds.
 
-    A stop inside the block leaves them new, so every write in it has to be safe to repeat.
+    A stop inside `load` leaves them new, so every write in it has to be safe to repeat.
     """
     columns = {feed.payload_id: "bigint", "created_at": "timestamp_ntz"}
     loaded = warehouse.table(TableSpec(f"loaded/source={feed.source}", columns, dated_by="created_at"))
@@ -43,8 +41,10 @@ def _new_payloads(landing: Landing, warehouse: Warehouse, feed: Feed) -> Iterato
     landed = landing.read(feed).withColumns(filed)
     with scratch_scope(warehouse.spark):
         payloads = store_payloads(loaded.unseen(landed, [feed.payload_id]), feed, warehouse.zone)
-        yield payloads
-        loaded.append(payloads.withColumns(filed))
+        _, mark_loaded = run_together(
+            warehouse.spark, lambda: load(payloads), lambda: loaded.prepare_append(payloads.withColumns(filed))
+        )
+        mark_loaded()
 
 
 def ingest_snapshots(landing: Landing, warehouse: Warehouse, as_of: datetime, keep_newer: bool = False) -> None:
@@ -52,8 +52,7 @@ def ingest_snapshots(landing: Landing, warehouse: Warehouse, as_of: datetime, ke
 
     A station takes the run's last entry, however old; with `keep_newer`, only if no earlier run had a newer one.
     """
-    with _new_payloads(landing, warehouse, SNAPSHOTS) as polls:
-        store_polls(polls, warehouse, as_of, keep_newer)
+    _load_new_payloads(landing, warehouse, SNAPSHOTS, lambda polls: store_polls(polls, warehouse, as_of, keep_newer))
 
 
 def store_polls(polls: DataFrame, warehouse: Warehouse, as_of: datetime, keep_newer: bool = False) -> DataFrame:
@@ -130,8 +129,7 @@ def ingest_weather(landing: Landing, warehouse: Warehouse, as_of: datetime, keep
 
     An hour overwrites what is stored for its postal code and time; with `keep_newer`, only if it was fetched later.
     """
-    with _new_payloads(landing, warehouse, FORECASTS) as responses:
-        upsert_weather(responses, warehouse, as_of, keep_newer)
+    _load_new_payloads(landing, warehouse, FORECASTS, lambda new: upsert_weather(new, warehouse, as_of, keep_newer))
 
 
 def upsert_weather(responses: DataFrame, warehouse: Warehouse, as_of: datetime, keep_newer: bool = False) -> None:

@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,16 +11,14 @@ from pyspark.sql import functions as F
 from velotide.functions.clock import INTERVAL_MINUTES, minutes, start_of_hour
 from velotide.jobs.quarantine import REJECTED_AVAILABILITY
 from velotide.operators.crowds import broadcast_if_small
-from velotide.operators.lookups import lookup_join
 from velotide.operators.merge import IS_NEW, as_changes, upsert_changes, with_stored
 from velotide.plans.availability import closing_groups, enrich, filter_hour_slice, hour_slice, rollup_intervals
 from velotide.schemas import AVAILABILITY, DOCKS, STATION_LOCATIONS, STATIONS, WEATHER
-from velotide.session import checkpoint, run_together, scratch_scope
+from velotide.session import checkpoint
 from velotide.sources.spans import Span, in_spans
 from velotide.sources.warehouse import Warehouse
 
-# Turns readings, or summaries of them, into status groups; see `rollup_intervals`.
-Grouping = Callable[[DataFrame], DataFrame]
+_NAMELESS = "station_name IS NULL"
 
 
 def build_availability(warehouse: Warehouse, as_of: datetime, hours_back: int = 1, include_start: bool = False) -> None:
@@ -30,7 +28,7 @@ def build_availability(warehouse: Warehouse, as_of: datetime, hours_back: int =
     """
     hour = hour_slice(as_of, hours_back)
     readings = filter_hour_slice(warehouse.read(DOCKS, *hour), as_of, hours_back, include_start)
-    roll_up(readings, warehouse, as_of, hour)
+    roll_up(rollup_intervals(readings), warehouse, as_of, hour)
 
 
 def backfill_availability(
@@ -46,7 +44,7 @@ def backfill_availability(
     if start and end and start >= end:
         raise ValueError(f"start {start} must be before end {end}")
     for span in _spans_with_readings(warehouse, start, end):
-        roll_up(warehouse.read(DOCKS, *span), warehouse, as_of, span)
+        roll_up(rollup_intervals(warehouse.read(DOCKS, *span)), warehouse, as_of, span)
 
 
 def catch_up_availability(warehouse: Warehouse, as_of: datetime, since: datetime | None = None) -> DataFrame:
@@ -70,25 +68,19 @@ def describe(intervals: DataFrame, warehouse: Warehouse, span: Span) -> DataFram
     return enrich(intervals, warehouse.read(STATIONS), warehouse.read(STATION_LOCATIONS), weather)
 
 
-def roll_up(
-    readings: DataFrame, warehouse: Warehouse, as_of: datetime, span: Span, grouping: Grouping = rollup_intervals
-) -> None:
-    """Upsert the intervals of `readings`, which lie in `span`. Those of a nameless station go to the quarantine."""
-    run_together(
-        warehouse.spark,
-        lambda: upsert_availability(_named_intervals(grouping(readings), warehouse, span), warehouse, as_of, span),
-        lambda: _quarantine_nameless(readings, warehouse, span, grouping),
-    )
+def roll_up(groups: DataFrame, warehouse: Warehouse, as_of: datetime, span: Span) -> None:
+    """Upsert the intervals of the status `groups`, which lie in `span`."""
+    upsert_availability(describe(closing_groups(groups), warehouse, span), warehouse, as_of, span)
 
 
 def upsert_availability(rows: DataFrame, warehouse: Warehouse, as_of: datetime, span: Span) -> None:
-    """Upsert availability rows that lie in `span`. A stored row keeps its first `station_name`."""
-    table = warehouse.table(AVAILABILITY)
-    table.put(upsert_changes(table.between(*span), rows, AVAILABILITY, as_of), rebalance=False)
-
+    """Upsert availability rows that lie in `span`. A stored row keeps its first `station_name`.
 
-def _named_intervals(groups: DataFrame, warehouse: Warehouse, span: Span) -> DataFrame:
-    return describe(closing_groups(groups), warehouse, span).where("station_name IS NOT NULL")
+    The rows of a nameless station are split off in the same pass, and go to the quarantine.
+    """
+    table = warehouse.table(AVAILABILITY)
+    changes = upsert_changes(table.between(*span), rows, AVAILABILITY, as_of, withhold=_NAMELESS)
+    table.put(changes, rebalance=False, divert=partial(_quarantine_nameless, warehouse, span))
 
 
 def _spans_with_readings(warehouse: Warehouse, start: datetime | None, end: datetime | None) -> list[Span]:
@@ -99,27 +91,21 @@ def _spans_with_readings(warehouse: Warehouse, start: datetime | None, end: date
 
 def _catch_up(warehouse: Warehouse, as_of: datetime, span: Span) -> DataFrame:
     table = warehouse.table(AVAILABILITY)
-    readings = warehouse.read(DOCKS, *span)
-    named = _named_intervals(rollup_intervals(readings), warehouse, span)
+    rows = describe(closing_groups(rollup_intervals(warehouse.read(DOCKS, *span))), warehouse, span)
+    paired = with_stored(rows, table.between(*span), AVAILABILITY.key)
     written_early = F.col("stored.updated_at") < F.col("time_interval") + minutes(INTERVAL_MINUTES)
-    due = with_stored(named, table.between(*span), AVAILABILITY.key).where(F.isnull("stored") | written_early)
-    changes, _ = run_together(
-        warehouse.spark,
-        lambda: checkpoint(as_changes(due, AVAILABILITY, F.lit(True), as_of)),
-        lambda: _quarantine_nameless(readings, warehouse, span, rollup_intervals),
-    )
-    table.put(changes, rebalance=False)
-    return changes
+    due = paired.where(F.isnull("stored") | written_early | F.expr(_NAMELESS))
+    changes = checkpoint(as_changes(due, AVAILABILITY, F.lit(True), as_of, withhold=_NAMELESS))
+    table.put(changes, rebalance=False, divert=partial(_quarantine_nameless, warehouse, span))
+    return changes.where(F.isnotnull(IS_NEW))
 
 
-def _quarantine_nameless(readings: DataFrame, warehouse: Warehouse, span: Span, grouping: Grouping) -> None:
+def _quarantine_nameless(warehouse: Warehouse, span: Span, nameless: DataFrame) -> None:
     table = warehouse.table(REJECTED_AVAILABILITY)
-    nameless = warehouse.read(STATIONS).where("name IS NULL").selectExpr("id AS station_id")
-    with scratch_scope(warehouse.spark):
-        rows = closing_groups(grouping(lookup_join(readings, nameless, ["station_id"]))).selectExpr(
-            *AVAILABILITY.key,
-            "'nameless_station' AS reason",
-            "'station_name' AS field",
-            "to_json(struct(station_status, available_bikes, available_docks)) AS content",
-        )
-        table.put(upsert_changes(table.between(*span), rows, REJECTED_AVAILABILITY))
+    rows = nameless.selectExpr(
+        *AVAILABILITY.key,
+        "'nameless_station' AS reason",
+        "'station_name' AS field",
+        "to_json(struct(station_status, available_bikes, available_docks)) AS content",
+    )
+    table.put(upsert_changes(table.between(*span), rows, REJECTED_AVAILABILITY))

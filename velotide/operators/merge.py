@@ -45,22 +45,31 @@ def stamp_audit(paired: DataFrame, changed: Column, as_of: datetime) -> DataFram
     return paired.withColumns({"created_at": F.coalesce("stored.created_at", now), "updated_at": updated_at})
 
 
-def as_changes(paired: DataFrame, spec: TableSpec, changed: Column, as_of: datetime | None) -> DataFrame:
-    """Turn rows from `with_stored` into finished rows of `spec`, flagged with `is_new`."""
+def as_changes(
+    paired: DataFrame, spec: TableSpec, changed: Column, as_of: datetime | None, withhold: str = "false"
+) -> DataFrame:
+    """Turn rows from `with_stored` into finished rows of `spec`, flagged with `is_new`: null where `withhold` holds."""
     if spec.audited:
         paired = stamp_audit(paired, changed, as_of)
     kept = {name: F.expr(f"IF(stored IS NULL, `{name}`, stored.`{name}`)") for name in spec.write_once}
-    return paired.withColumns({**kept, IS_NEW: F.isnull("stored")}).select(*spec.stored_columns, IS_NEW)
+    is_new = F.expr(f"IF({withhold}, NULL, stored IS NULL)")
+    return paired.withColumns({**kept, IS_NEW: is_new}).select(*spec.stored_columns, IS_NEW)
 
 
 def upsert_changes(
-    stored: DataFrame, incoming: DataFrame, spec: TableSpec, as_of: datetime | None = None, keep_newer: bool = False
+    stored: DataFrame,
+    incoming: DataFrame,
+    spec: TableSpec,
+    as_of: datetime | None = None,
+    keep_newer: bool = False,
+    withhold: str = "false",
 ) -> DataFrame:
     """The rows that upserting `incoming`, which has one row per key, would add or replace.
 
     An incoming row overwrites every value, nulls included, except the table's write-once columns.
     Rows that change nothing are left out, so a repeated load writes nothing. With `keep_newer`, a
-    stored row that came from a newer payload stays as it is.
+    stored row that came from a newer payload stays as it is. Rows that meet the condition `withhold`
+    neither add nor replace anything, and come back with a null `is_new`.
     """
     paired = with_stored(incoming, stored, spec.key)
     changed = _differs(name for name in spec.data_columns if name not in (*spec.key, *spec.write_once))
@@ -68,7 +77,7 @@ def upsert_changes(
     if keep_newer:
         stored_version = F.struct(*(f"stored.{name}" for name in spec.lineage))
         due = F.struct(*spec.lineage) > stored_version
-    return as_changes(paired.where(F.isnull("stored") | due), spec, changed, as_of)
+    return as_changes(paired.where(F.isnull("stored") | due | F.expr(withhold)), spec, changed, as_of, withhold)
 
 
 def _differs(names: Iterable[str]) -> Column:

@@ -18,6 +18,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Callable, Collection, Iterable, Sequence
 from datetime import date, datetime, timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,10 +27,13 @@ from velotide.files import Files
 from velotide.functions.clock import LOCAL_ZONE
 from velotide.operators.merge import IS_NEW, upsert_changes
 from velotide.schemas import STORED_TABLES, TableSpec, ddl
+from velotide.session import PRIVATE_WRITE_OPTIONS, run_together
 from velotide.sources.spans import hours_by_date, within
 
 # A staged write has up to three folders: rows to add, new contents of some dates, or a whole table.
 _ADDED, _REVISED, _WHOLE = f"{IS_NEW}=true", f"{IS_NEW}=false", "whole"
+# Spark's name for the folder of rows with a null `is_new`. It is never published.
+_WITHHELD = f"{IS_NEW}=__HIVE_DEFAULT_PARTITION__"
 # Its marker files: staged in full; nothing left to overwrite; finished by a later run.
 _READY, _OVERWRITTEN, _RECOVERED = "_ready", "_overwritten", "_recovered"
 
@@ -107,9 +111,13 @@ class Table:
         Rebalancing gives each date files of an even size, at the price of a shuffle. A large write to a
         few dates, whose tasks are evenly loaded already, does better without.
         """
+        self.prepare_append(rows, rebalance)()
+
+    def prepare_append(self, rows: DataFrame, rebalance: bool = True) -> Callable[[], None]:
+        """Write `rows` where no reader sees them yet, and return the function that adds them to the table."""
         stage = self._new_stage()
         self._write(rows.selectExpr("*", f"true AS {IS_NEW}"), stage, [IS_NEW], rebalance)
-        self._commit(stage)
+        return partial(self._commit, stage)
 
     def append_new(self, rows: DataFrame, on: Sequence[str] | None = None) -> None:
         """Add the rows that are `unseen` in `on`, by default the key."""
@@ -119,18 +127,25 @@ class Table:
         """Insert or overwrite `incoming`, which has one row per key; see `upsert_changes`."""
         self.put(upsert_changes(self.read_around(incoming), incoming, self.spec, as_of, keep_newer))
 
-    def put(self, changes: DataFrame, rebalance: bool = True) -> None:
+    def put(
+        self, changes: DataFrame, rebalance: bool = True, divert: Callable[[DataFrame], None] | None = None
+    ) -> None:
         """Store finished rows that say in `is_new` whether they add a key or replace a stored row.
 
         Of a dated table, only the files that hold a replaced row are rewritten. The rows that they keep go to other
         files than the changes, so a row that changes again and again doesn't take its settled neighbours along.
+
+        Rows with a null `is_new` aren't stored. If there are any, `divert` gets them before anything is published,
+        which spares the caller computing `changes` a second time.
         """
         stage = self._new_stage()
         self._write(changes, stage, [IS_NEW], rebalance)
-        if revised := self._date_folders(f"{stage}/{_REVISED}"):
-            key, replacements = list(self.spec.key), self._scan(revised.values())
-            stored = self._supersede(stage, revised, lambda rows: rows.join(replacements, key, "left_semi"))
-            self._write(stored.join(replacements, key, "left_anti"), f"{stage}/{_REVISED}", [], rebalance)
+        steps = [partial(self._stage_neighbours, stage, rebalance)]
+        if withheld := self._date_folders(f"{stage}/{_WITHHELD}"):
+            if divert is None:
+                raise ValueError(f"some changes to {self.spec.name} have a null {IS_NEW} and nowhere to go")
+            steps.append(partial(divert, self._scan(withheld.values())))
+        run_together(self.spark, *steps)
         self._commit(stage)
 
     def revise(self, dates: Collection[date], step: Callable[[DataFrame], DataFrame], changed: str) -> None:
@@ -160,6 +175,13 @@ class Table:
             self._publish(stage)
             self._files.write_text(f"{stage}/{_RECOVERED}")
 
+    def _stage_neighbours(self, stage: str, rebalance: bool) -> None:
+        """Add to `stage` the unchanged rows of the files that its revised rows supersede."""
+        if revised := self._date_folders(f"{stage}/{_REVISED}"):
+            key, replacements = list(self.spec.key), self._scan(revised.values())
+            stored = self._supersede(stage, revised, lambda rows: rows.join(replacements, key, "left_semi"))
+            self._write(stored.join(replacements, key, "left_anti"), f"{stage}/{_REVISED}", [], rebalance)
+
     def _supersede(
         self, stage: str, dates: Collection[date | None], pick: Callable[[DataFrame], DataFrame]
     ) -> DataFrame:
@@ -234,7 +256,7 @@ class Table:
         rows, by_date = self._dated(self._with_stored_columns(rows, *by))
         if rebalance:
             rows = rows.hint("rebalance", *by_date)
-        rows.write.mode("append").partitionBy(by + by_date).parquet(folder)
+        rows.write.mode("append").options(**PRIVATE_WRITE_OPTIONS).partitionBy(by + by_date).parquet(folder)
 
     def _dated(self, rows: DataFrame) -> tuple[DataFrame, list[str]]:
         if self.spec.dated_by is None:

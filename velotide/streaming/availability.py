@@ -58,7 +58,7 @@ def stream_availability(readings: DataFrame, warehouse: Warehouse, every: str |
 
     def revise(batch: DataFrame) -> None:
         for span, groups in _with_earlier_batches(rollup_intervals(batch), warehouse, "reading_groups"):
-            roll_up(groups, warehouse, local_now(warehouse.zone), span, grouping=_regroup)
+            roll_up(_regroup(groups), warehouse, local_now(warehouse.zone), span)
 
     return for_each_batch(readings, revise, warehouse, "availability", every)
 
