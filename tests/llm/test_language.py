@@ -1,3 +1,4 @@
+import pickle
 import random
 
 import numpy as np
@@ -35,7 +36,14 @@ def test_the_automaton_parses_as_a_search_for_longest_matches_does():
         reference = bytes(draw.choices(b"abc", k=size))
         texts = [bytes(draw.choices(b"abcd", [9, 9, 9, 1], k=length)) for length in range(40)] + [reference[:40]]
         blocks = np.array([list(text.ljust(40, b"\0")) for text in texts], np.uint8)
-        assert Automaton.of(reference).count_phrases(blocks).tolist() == [plain_phrases(t, reference) for t in texts]
+        assert Automaton(reference).count_phrases(blocks).tolist() == [plain_phrases(t, reference) for t in texts]
+
+
+def test_an_automaton_travels_without_its_table():
+    used = Automaton(prose(0, 2000).encode())
+    table, sent = used.table, pickle.dumps(used)
+    assert len(sent) < len(used.reference) + 200 < table.nbytes / 10
+    assert np.array_equal(pickle.loads(sent).table, table)
 
 
 def test_each_text_is_normalised_on_its_own():
@@ -63,7 +71,7 @@ def test_only_texts_without_a_letter_are_undetermined(spark, languages):
 
 
 def test_a_tie_goes_to_the_first_label(spark):
-    same = Automaton.of(b"same text")
+    same = Automaton(b"same text")
     assert tuple(identify_language(documents(spark, ["same"]), {"y": same, "x": same}).first())[-3:] == ("x", 0.5, 0.75)
 
 

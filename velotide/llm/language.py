@@ -11,6 +11,7 @@ import math
 import string
 from collections.abc import Mapping
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -40,24 +41,36 @@ _PAD, _UNSEEN = 0, 1
 class Automaton:
     """A reference's suffix automaton as a table, in which a byte that can't extend the match starts a new one.
 
-    `columns` maps bytes to columns. An entry is twice the offset of the next row, plus one if a phrase starts.
+    Only the reference travels, and each worker builds the table when it first needs it. A reference byte makes at
+    most two rows of 160 entries, and about 200 bytes of table for Latin scripts.
     """
 
-    columns: bytes
-    table: np.ndarray
-    phrase_bits: float
+    reference: bytes
 
-    @classmethod
-    def of(cls, reference: bytes) -> Automaton:
-        column_of = {0: _PAD} | {byte: column for column, byte in enumerate(sorted(set(reference)), _UNSEEN + 1)}
-        columns = bytes(column_of.get(byte, _UNSEEN) for byte in range(256))
-        edges, width = _suffix_automaton(reference.translate(columns)), len(column_of) + 1
+    def __reduce__(self) -> tuple:
+        return Automaton, (self.reference,)
+
+    @property
+    def phrase_bits(self) -> float:
+        """The price of one phrase."""
+        return math.log2(len(self.reference) + 1) + _PHRASE_BITS
+
+    @cached_property
+    def columns(self) -> bytes:
+        """The column of each byte value."""
+        column_of = {byte: column for column, byte in enumerate(sorted(set(self.reference)), _UNSEEN + 1)}
+        return bytes(column_of.get(byte, _UNSEEN if byte else _PAD) for byte in range(256))
+
+    @cached_property
+    def table(self) -> np.ndarray:
+        """A row per state. An entry is twice the offset of the next row, plus one if a phrase starts."""
+        edges, width = _suffix_automaton(self.reference.translate(self.columns)), max(self.columns) + 1
         restart = [int(column != _PAD) + 2 * width * edges[0].get(column, 0) for column in range(width)]
         table = np.tile(np.array(restart, np.int32), len(edges))
         for state in range(1, len(edges)):
             for column, target in edges[state].items():
                 table[state * width + column] = 2 * width * target
-        return cls(columns, table, math.log2(len(reference) + 1) + _PHRASE_BITS)
+        return table
 
     def count_phrases(self, blocks: np.ndarray) -> np.ndarray:
         """The number of phrases in each row of `blocks`, which are padded with zeros."""
@@ -77,8 +90,7 @@ def learn_languages(
     """An automaton for each `lang` in `labelled` (`text`, `lang`), built from a sample of its distinct passages.
 
     A language gets at most `max_language_bytes` of reference text, and all together `max_total_bytes`. That
-    bounds what is collected and broadcast: a reference byte makes at most two rows of 160 entries, and about
-    200 bytes of table for Latin scripts. Passages are chosen by their hash, so copies and order don't matter.
+    bounds what is collected and broadcast. Passages are chosen by their hash, so copies and order don't matter.
     Rows with a null or `und` label and passages without a letter teach nothing. Over 500 labels are an error.
     """
     rows = labelled.select(F.col("lang").cast("string"), F.col("text").cast("binary"))
@@ -97,13 +109,13 @@ def learn_languages(
     limits = F.create_map(*(F.lit(x) for lang, size in sizes.items() for x in (lang, 8 * (wanted + 32) / size)))
     drawn = passages.where(F.col("draw") < limits[F.col("lang")]).distinct()
     ranked = drawn.withColumn("rank", F.row_number().over(Window.partitionBy("lang").orderBy("draw", "passage")))
-    sample = ranked.where(F.col("rank") <= wanted).toArrow().sort_by("rank")
+    sample = ranked.where(F.col("rank") <= wanted).select("rank", "lang", "passage").collect()
 
     def reference(lang: str) -> bytes:
-        joined = " ".join(sample.filter(pc.field("lang") == lang)["passage"].to_pylist())
+        joined = " ".join(row.passage for row in sorted(sample) if row.lang == lang)
         return normalise(pa.array([joined.replace("\N{REPLACEMENT CHARACTER}", " ")]))[0].tobytes()
 
-    return {lang: Automaton.of(reference(lang)) for lang in sorted(sizes)}
+    return {lang: Automaton(reference(lang)) for lang in sorted(sizes)}
 
 
 def identify_language(docs: DataFrame, languages: Mapping[str, Automaton]) -> DataFrame:
@@ -152,7 +164,7 @@ def _identify(texts: pa.Array, languages: dict[str, Automaton]) -> pa.Array:
     blocks = np.zeros((len(filled), BLOCK_BYTES), np.uint8)
     blocks[np.arange(BLOCK_BYTES, dtype=np.int16) < filled[:, None]] = data
 
-    judges = languages or {UNDETERMINED: Automaton.of(b"")}
+    judges = languages or {UNDETERMINED: Automaton(b"")}
     phrases = np.stack([np.add.reduceat(judge.count_phrases(blocks), first_blocks[:-1]) for judge in judges.values()])
     prices = np.array([[judge.phrase_bits] for judge in judges.values()])
     costs = phrases * (prices / prices.max())
