@@ -12,7 +12,7 @@ from velotide.operators.components import connected_components
 from velotide.operators.conform import conform
 from velotide.operators.crowds import MAX_GROUP_ROWS
 from velotide.operators.lookups import lookup_join
-from velotide.operators.ordering import assign_ids, order_blocks, running_max
+from velotide.operators.ordering import assign_ids, key_blocks, order_blocks, running_max
 from velotide.operators.proximity import nearest_within
 from velotide.operators.sequences import collapse_runs, with_previous
 from velotide.operators.transfers import greedy_transfers, queued_transfers
@@ -43,9 +43,17 @@ def test_blocks_are_even_although_the_first_order_column_is_constant(spark):
     assert max(count for _, count in blocks.groupBy("block").count().collect()) < 200
 
 
+def test_blocks_of_a_key_are_even_and_in_order_however_its_values_are_spread(spark):
+    keys = [-(2**63), *range(700), *(2**40 * n**3 for n in range(1, 99)), 2**63 - 1]
+    blocks = [block for _, block in rows_of(key_blocks(numbers(spark, "id", zip(keys)), "id"))]
+    assert blocks == sorted(blocks)
+    assert max(map(blocks.count, set(blocks))) < 130
+    assert running_max(numbers(spark, "id value", []), "id", "value", "peak").isEmpty()
+
+
 def test_running_max_crosses_blocks(spark):
     values = [random.Random(n).randrange(-500, 0) + n for n in range(300)]
-    found = running_max(numbers(spark, "id value", enumerate(values)), ["id"], "value", "peak")
+    found = running_max(numbers(spark, "id value", enumerate(values)), "id", "value", "peak")
     assert rows_of(found, "id", "peak") == list(enumerate(accumulate(values, max)))
 
 

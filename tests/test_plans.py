@@ -71,6 +71,13 @@ def test_hourly_flows_take_one_shuffle_that_splits_each_station_by_hour(plan_of)
     assert re.search(r"station_id#\w+, hour_start#", exchange)
 
 
+def test_lateness_comes_straight_from_the_log_with_one_shuffle_of_the_readings(plan_of):
+    plan = plan_of(quality.late_readings)
+    assert re.findall("Exchange|partial_count|Window ", plan)[-3:] == ["partial_count", "Window ", "Exchange"]
+    assert plan.count("Exchange") == 2
+    assert "docks" in plan and "checkpoint" not in plan
+
+
 @pytest.mark.parametrize("query", [steps.project_docks, steps.upsert_weather, steps.place_fallback])
 def test_a_body_is_parsed_once(plan_of, query):
     assert plan_of(query).count("parseJson") == 1

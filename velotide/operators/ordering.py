@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from velotide.session import checkpoint
 
 _LOWEST_BIGINT = -(2**63)
+_SAMPLE_PER_BLOCK = 100
 
 
 def order_blocks(rows: DataFrame, order: Sequence[str]) -> DataFrame:
@@ -27,6 +28,25 @@ def order_blocks(rows: DataFrame, order: Sequence[str]) -> DataFrame:
     return checkpoint(rows.repartitionByRange(*order).withColumn("block", F.spark_partition_id()))
 
 
+def key_blocks(rows: DataFrame, key: str) -> DataFrame:
+    """Add `block` as `order_blocks` does, for one integer `key`, without moving or storing a row.
+
+    The bounds, one per shuffle partition, are quantiles of a sample. They become part of the plan, so every
+    reader sees the same blocks, and a row finds its own by binary search.
+    """
+    blocks = max(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), 2)
+    sample = rows.select(key).sample(min(1.0, _SAMPLE_PER_BLOCK * blocks / max(rows.count(), 1)), seed=0)
+    shares = f"array({', '.join(f'{n / blocks}D' for n in range(1, blocks))})"
+    quantiles = sample.agg(F.percentile_approx(key, F.expr(shares), 10 * blocks)).first()[0] or [0]
+    bounds = F.expr(f"array({', '.join(f'{bound}L' for bound in quantiles)})")
+
+    rows, block = rows.withColumn("block", F.lit(0)), F.col("block")
+    for power in reversed(range(len(quantiles).bit_length())):
+        further = block + 2**power
+        rows = rows.withColumn("block", F.when(F.get(bounds, further - 1) < F.col(key), further).otherwise(block))
+    return rows
+
+
 def _with_carry(blocks: DataFrame, total: Column, combine: Callable[[int, int], int], neutral: int) -> DataFrame:
     """Put each block in a partition of its own, and add `_carry`, the `total` of all earlier blocks combined.
 
@@ -49,10 +69,13 @@ def running_total(rows: DataFrame, order: Sequence[str], value: str, name: str)
     return blocks.withColumn(name, F.col("_carry") + F.sum(value).over(_so_far(order))).drop("block", "_carry")
 
 
-def running_max(rows: DataFrame, order: Sequence[str], value: str, name: str) -> DataFrame:
-    """Add `name`, the greatest integer `value` up to and including each row. `order` must be unique."""
-    blocks = _with_carry(order_blocks(rows, order), F.max(value), max, _LOWEST_BIGINT)
-    return blocks.withColumn(name, F.greatest("_carry", F.max(value).over(_so_far(order)))).drop("block", "_carry")
+def running_max(rows: DataFrame, key: str, value: str, name: str) -> DataFrame:
+    """Add `name`, the greatest integer `value` up to and including each row, in order of the unique integer `key`.
+
+    `rows` are shuffled once but scanned several times, so they should be stored or checkpointed.
+    """
+    blocks = _with_carry(key_blocks(rows, key), F.max(value), max, _LOWEST_BIGINT)
+    return blocks.withColumn(name, F.greatest("_carry", F.max(value).over(_so_far([key])))).drop("block", "_carry")
 
 
 def assign_ids(rows: DataFrame, after: int, batch: Sequence[str], position: str | None = None) -> DataFrame:

@@ -61,7 +61,7 @@ def feed_health(polls: DataFrame) -> DataFrame:
     decoded = decode_payloads(polls, SNAPSHOTS)
     sized = checkpoint(decoded.selectExpr("* EXCEPT (body, fault, items)", "array_size(items) AS entries"))
     return (
-        running_max(sized, ["poll_id"], "fetched_at", "newest")
+        running_max(sized, "poll_id", "fetched_at", "newest")
         .groupBy(hour_floor("created_at").alias("hour_start"))
         .agg(
             F.expr("count(*) AS polls"),
@@ -164,7 +164,7 @@ def late_readings(docks: DataFrame) -> DataFrame:
     Readings arrive in id order. The result helps to choose a stream's delay and the hours to roll up again.
     The repeated autumn hour shows as lateness.
     """
-    arrivals = running_max(docks.select("id", wall_micros("created_at").alias("taken")), ["id"], "taken", "newest")
+    arrivals = running_max(docks.select("id", wall_micros("created_at").alias("taken")), "id", "taken", "newest")
     lateness = F.expr(f"(newest - taken) DIV {SECOND_MICROS}")
     return (
         arrivals.groupBy(F.expr(f"taken - pmod(taken, {HOUR_SECONDS * SECOND_MICROS}) AS hour_start"))
