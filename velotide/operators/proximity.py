@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from velotide.functions.sphere import AXES, FARTHEST_M, distance_m, grid_position, squared_chord
-from velotide.operators.crowds import crowded_groups
+from velotide.operators.crowds import broadcast_if_small, crowded_groups
 from velotide.session import checkpoint, replace_checkpoint
 
 MAX_CELL_TARGETS = 500
@@ -34,8 +34,8 @@ def _edge(radius_m: int) -> float:
     return 2 * (radius_m + 0.5)
 
 
-def _cell(edge: float) -> Column:
-    return F.expr(f"xxhash64({grid_position('target_point', edge)})")
+def _cell(edge: float, point: str = "target_point") -> Column:
+    return F.expr(f"xxhash64({grid_position(point, edge)})")
 
 
 def _cells_in_reach(edge: float) -> Column:
@@ -81,6 +81,17 @@ def pairs_within(
     )
 
 
+def seekers_in_reach(seekers: DataFrame, targets: DataFrame, radius_m: int) -> DataFrame:
+    """The seekers in the cells around the stored `targets`: all that have one within `radius_m`, and a few more.
+
+    If a count shows that those cells are few, the seekers are filtered where they lie, without a shuffle.
+    """
+    edge = _edge(radius_m)
+    cells = targets.selectExpr("target_point AS point").select(_cells_in_reach(edge).alias("cell")).distinct()
+    placed = seekers.withColumn("cell", _cell(edge, "point"))
+    return placed.join(broadcast_if_small(cells), "cell", "left_semi").drop("cell")
+
+
 def crowded_cells(targets: DataFrame, radius_m: int, on: Sequence[str], max_targets: int) -> DataFrame | None:
     """The `on` values and `cell`s in which a seeker would meet over about `max_targets`; None if there are none."""
     return crowded_groups(targets.withColumn("cell", _cell(_edge(radius_m))), [*on, "cell"], max_targets)

@@ -20,7 +20,14 @@ from velotide.functions.sphere import grid_position, point
 from velotide.functions.status import has_bike_count, in_service
 from velotide.operators.components import connected_components
 from velotide.operators.lookups import lookup_join
-from velotide.operators.proximity import MAX_CELL_TARGETS, crowded_cells, nearest_anywhere, nearest_within, pairs_within
+from velotide.operators.proximity import (
+    MAX_CELL_TARGETS,
+    crowded_cells,
+    nearest_anywhere,
+    nearest_within,
+    pairs_within,
+    seekers_in_reach,
+)
 from velotide.plans.availability import join_locations, weather_copies
 from velotide.plans.requests import needed_hours, sample_positions
 from velotide.schemas import AVAILABILITY, WEATHER, WEATHER_COPIES
@@ -128,21 +135,25 @@ def spread_zips_to_unlocated(stations: DataFrame, locations: DataFrame, radius_m
     """Each station without a postal code, with the one that reaches it from its nearest coded neighbour.
 
     Codes spread one short walk at a time, counted by `round_number`. Only the stations coded last are
-    offered as donors: any earlier one within reach would already have passed its code on.
+    offered as donors: any earlier one within reach would already have passed its code on. A step
+    searches only around those donors, and stores only the stations that it codes.
     """
-    points = checkpoint(join_locations(positioned(stations), locations).select("station_id", "point", "zip"))
-    waiting, donors = points.where("zip IS NULL"), points.where("zip IS NOT NULL")
-    settled = []
+    station = ["station_id", "point"]
+    points = checkpoint(join_locations(positioned(stations), locations).select(*station, "zip").distinct())
+    uncoded, donors = points.where("zip IS NULL").drop("zip"), points.where("zip IS NOT NULL")
+    waves = []
     for number in count(1):
-        seekers = waiting.selectExpr("station_id", "point", "point AS home")
-        offers = nearest_within(seekers, as_targets(donors, "zip"), radius_m).withColumnRenamed("home", "point")
-        state = checkpoint(offers.selectExpr("*", f"IF(zip IS NULL, NULL, {number}) AS round_number"))
-        waiting, donors = state.where("zip IS NULL"), state.where("zip IS NOT NULL")
-        stations_left, coded = state.agg(F.count("*"), F.count("zip")).first()
-        if coded in (0, stations_left):
-            result = reduce(DataFrame.unionByName, [*settled, state])
+        targets = as_targets(donors, "zip")
+        seekers = seekers_in_reach(uncoded, targets, radius_m)
+        # Walks go both ways, so a donor's coded neighbours belong to its own wave or to the one before.
+        for wave in waves[-2:]:
+            seekers = seekers.join(wave, station, "left_anti")
+        offers = nearest_within(seekers.withColumn("home", F.col("point")), targets, radius_m)
+        donors = checkpoint(offers.where("zip IS NOT NULL").withColumnRenamed("home", "point"))
+        waves.append(donors.withColumn("round_number", F.lit(number)))
+        if donors.isEmpty():
+            result = uncoded.join(reduce(DataFrame.unionByName, waves), station, "left")
             return result.selectExpr("station_id", "zip", "target_id AS donor_id", "distance_m", "round_number")
-        settled.append(donors)
 
 
 def borrow_nearby_weather(
