@@ -7,7 +7,7 @@ from xxhash import xxh64_intdigest
 
 from tests.llm.support import ODD_TEXTS, by_id, doc, documents, prose, smallest_reachable, with_clashes, words_of
 from velotide.llm.components import name_components
-from velotide.llm.simhash import drop_near_copies, group_near_copies, near_pairs
+from velotide.llm.simhash import drop_near_copies, group_near_copies, near_pairs, segments_for
 
 
 def plain_fingerprint(text):
@@ -21,18 +21,25 @@ def distance(a, b):
     return ((a ^ b) % 2**64).bit_count()
 
 
-def test_groups_equal_those_of_comparing_all_pairs(spark):
+@pytest.mark.parametrize("segments", [None, 32])
+def test_groups_equal_those_of_comparing_all_pairs(spark, segments):
     edited = [f"{prose(n % 4, 600)} {prose(n, n % 9)}" for n in range(60)]
     texts = [*ODD_TEXTS, "ONE TWO", "a b c d", "É a", "é a", *edited, prose("long", 70_000)]
     prints = [plain_fingerprint(text) for text in texts]
     links = [(a, b) for a, b in combinations(range(len(texts)), 2) if distance(prints[a], prints[b]) <= 2]
     assert {distance(prints[a], prints[b]) for a, b in links} == {0, 1, 2}
-    found = by_id(group_near_copies(documents(spark, texts)))
+    found = by_id(group_near_copies(documents(spark, texts), segments=segments))
     assert [found[n].fingerprint % 2**64 for n in range(len(texts))] == prints
     assert [found[n].component_id for n in range(len(texts))] == smallest_reachable(len(texts), links)
 
 
-@pytest.mark.parametrize("max_distance, segments, cell_points", [(2, 16, 256), (2, 8, 2), (1, 32, 1), (3, 8, 256)])
+def test_the_grid_gets_finer_before_chance_meetings_take_over():
+    assert [segments_for(size) for size in (0, 10**6, 10**9, 10**10, 10**11)] == [16, 16, 16, 32, 32]
+
+
+@pytest.mark.parametrize(
+    "max_distance, segments, cell_points", [(2, 16, 256), (2, 32, 2), (2, 8, 2), (1, 32, 1), (3, 8, 256)]
+)
 def test_the_range_join_misses_no_pair_even_in_crowded_cells(spark, max_distance, segments, cell_points):
     draw, prints = random.Random(1), set()
     for centre in (0, 2**64 - 1, 2**63, *(draw.getrandbits(64) for _ in range(3))):

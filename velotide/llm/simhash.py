@@ -8,6 +8,7 @@ each walking half of it, which makes the range join an equi-join on cells. Pairs
 
 from __future__ import annotations
 
+import math
 from itertools import islice, repeat
 
 import numpy as np
@@ -26,21 +27,23 @@ HASH_SEED = 42
 MAX_CELL_POINTS = 256
 
 _SHINGLES_AT_ONCE = 50_000
+# Roughly how many pairs can be verified in the time that it takes to shuffle and sort one visit to a cell.
+_PAIRS_PER_VISIT = 20
 
 
 def group_near_copies(
     docs: DataFrame,
     shingle_words: int = 3,
     max_distance: int = 2,
-    segments: int = 16,
+    segments: int | None = None,
     max_cell_points: int = MAX_CELL_POINTS,
 ) -> DataFrame:
     """One row per row of `docs`: `doc_id`, `fingerprint` (the 64 bits as a long) and `component_id`.
 
     Fingerprints link if at most `max_distance` bits differ; `component_id` is the smallest `doc_id` reachable by
     links. No link is missed, whatever `segments` (8, 16 or 32) and `max_cell_points` are: more segments mean more
-    cells to visit but fewer pairs to verify, and a cell with more points is shared among tasks. Equal
-    fingerprints enter the search once.
+    cells to visit but fewer pairs to verify, and a cell with more points is shared among tasks. By default,
+    `segments_for` chooses by the size of the corpus. Equal fingerprints enter the search once.
 
     Null and wordless texts have fingerprint zero and link like any other. Repeated rows each get a row. A null
     `doc_id` links as usual but names no group, so a group of only such rows has a null `component_id`. Other
@@ -49,7 +52,9 @@ def group_near_copies(
     return _grouped(docs, shingle_words, max_distance, segments, max_cell_points).drop("text_hash", "root")
 
 
-def drop_near_copies(docs: DataFrame, shingle_words: int = 3, max_distance: int = 2, segments: int = 16) -> DataFrame:
+def drop_near_copies(
+    docs: DataFrame, shingle_words: int = 3, max_distance: int = 2, segments: int | None = None
+) -> DataFrame:
     """One row of `docs`, unchanged, for each group of `group_near_copies`: the one with the smallest `doc_id`.
 
     Among rows that share it, or if the group has only null ids, hashes of the text and the other columns decide.
@@ -80,6 +85,22 @@ def fingerprint(text: bytes, shingle_words: int = 3) -> int:
     return int.from_bytes(np.packbits(2 * votes > len(words) - width + 1).tobytes(), "little", signed=True)
 
 
+def segments_for(n_fingerprints: int, max_distance: int = 2) -> int:
+    """The grid that is less work for so many distinct fingerprints: 16 segments up to about a billion, then 32.
+
+    Unrelated fingerprints that meet by chance grow with the square of the corpus. The finer grid doubles the
+    cells to visit at the default distance, and makes such meetings ten thousand times rarer.
+    """
+
+    def work(segments: int) -> float:
+        bits, reach = 64 // segments, (max_distance + 1) // 2
+        near, far = (len(_moves(segments, bits + 1, steps)) for steps in (reach, max_distance - reach))
+        chance_of_same_cell = (math.comb(2 * bits, bits) / 4**bits) ** segments
+        return (near + far) * _PAIRS_PER_VISIT + near * far * chance_of_same_cell * n_fingerprints
+
+    return min((16, 32), key=work)
+
+
 def near_pairs(
     fingerprints: DataFrame, max_distance: int = 2, segments: int = 16, max_cell_points: int = MAX_CELL_POINTS
 ) -> DataFrame:
@@ -108,7 +129,9 @@ def near_pairs(
     return met.where(f"a < b AND bit_count(a ^ b) <= {max_distance:d}").select("a", "b")
 
 
-def _grouped(docs: DataFrame, shingle_words: int, max_distance: int, segments: int, max_cell_points: int) -> DataFrame:
+def _grouped(
+    docs: DataFrame, shingle_words: int, max_distance: int, segments: int | None, max_cell_points: int
+) -> DataFrame:
     if shingle_words < 1:
         raise ValueError("a shingle needs at least one word")
     prepare_workers(docs.sparkSession)
@@ -120,6 +143,8 @@ def _grouped(docs: DataFrame, shingle_words: int, max_distance: int, segments: i
     prints = fingerprint_texts(readable("text")).alias("fingerprint")
     rows = numbered(docs.select("doc_id", F.xxhash64("text").alias("text_hash"), prints))
     distinct = checkpoint(rows.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")))
+    if segments is None:
+        segments = segments_for(distinct.count(), max_distance)
     links = near_pairs(distinct, max_distance, segments, max_cell_points)
     named = name_components(distinct.withColumnRenamed("fingerprint", "node"), links)
     grouped = salted_join(rows, named.withColumnRenamed("node", "fingerprint"), ["fingerprint"], "row")
