@@ -28,7 +28,7 @@ from velotide.llm.batches import IS_SPACE, as_lists, list_values, prepare_worker
 Digest = Callable[[pa.Array], pa.Array]
 
 IDS = pa.list_(pa.int32())
-TEXT_BYTES_AT_ONCE = 8 << 20
+TEXT_BYTES_AT_ONCE = 4 << 20
 
 # What a worker remembers.
 _MEMO = pa.schema({"chunk": pa.string(), "ids": IDS})
@@ -99,6 +99,8 @@ class ChunkEncoder:
     def encode(self, texts: pa.Array, end_id: int | None = None) -> pa.Array:
         """A list of ids per text, closed by `end_id` if there is one."""
         parts = [self._encode_slice(part, end_id) for part in text_slices(texts, TEXT_BYTES_AT_ONCE)]
+        # Arrow's allocator would keep the working memory for as long as the worker lives.
+        pa.default_memory_pool().release_unused()
         return pa.concat_arrays(parts or [pa.array([], IDS)])
 
     def _encode_slice(self, texts: pa.Array, end_id: int | None) -> pa.Array:
