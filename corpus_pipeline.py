@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from velotide.files import Files
 from velotide.llm import language, line_rules, packing, queries, secrets, simhash
 from velotide.llm.starter_labels import labelled_findings
 from velotide.session import scratch_folder, scratch_scope
@@ -53,13 +54,18 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the `documents` in the folder `sf_dir`. An empty table gives no pieces."""
-    docs = queries.read(spark, sf_dir, "documents")
+    """Apply all stages to the `documents` in the folder `sf_dir`. An empty table gives no pieces.
+
+    A stage's result is removed once the next is stored, so at most two of them take up space at a time.
+    """
+    docs, earlier = queries.read(spark, sf_dir, "documents"), None
     for name, stage in STAGES:
         with scratch_scope(spark):
             result, folder = stage(spark, docs, sf_dir), scratch_folder(spark, name)
             result.write.parquet(folder)
-        docs = spark.read.schema(result.schema).parquet(folder)
+        if earlier:
+            Files(spark, earlier).discard(earlier)
+        docs, earlier = spark.read.schema(result.schema).parquet(folder), folder
     return docs
 
 
