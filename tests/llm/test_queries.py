@@ -22,9 +22,10 @@ from tests.llm.support import (
     prose,
     with_clashes,
 )
+from velotide.files import Files
 from velotide.llm import queries, queries_sql
 from velotide.llm.frames import salted_join
-from velotide.session import checkpoint, setting
+from velotide.session import checkpoint, setting, shared_folder
 
 
 @pytest.fixture(scope="module")
@@ -95,11 +96,17 @@ def test_every_stage_of_the_pipeline_takes_effect(spark, tmp_path):
     rows += [doc(14, clean[2].upper()), doc(15, clean[5] + " more"), rows[0], doc(16, leak.format("5e1b7c09" * 5))]
     pq.write_table(pa.Table.from_pylist(rows, DOCUMENTS), tmp_path / "documents.parquet")
 
+    scratch = f"{shared_folder(spark)}/velotide"
+    before = Files(spark, scratch).names(scratch)
+
     found = {}
     for piece in corpus_pipeline.run(spark, tmp_path).orderBy("piece").collect():
         found.setdefault(piece.doc_id, []).extend(piece.ids)
     expected = clean | {16: leak.format("[SECRET]")}
     assert found == {doc_id: [*library_ids(WORD_VOCABULARY, text), 1] for doc_id, text in expected.items()}
+    left = {name.split("-")[0] for name in Files(spark, scratch).names(scratch) if name not in before}
+    assert left - {"library"} == {"best_fit_packing"}
+    assert (tmp_path / "documents.parquet").exists()
 
 
 @pytest.mark.parametrize("name, stage", corpus_pipeline.STAGES, ids=[name for name, _ in corpus_pipeline.STAGES])
