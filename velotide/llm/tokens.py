@@ -28,7 +28,7 @@ from velotide.llm.batches import IS_SPACE, as_lists, list_values, prepare_worker
 Digest = Callable[[pa.Array], pa.Array]
 
 IDS = pa.list_(pa.int32())
-TEXT_BYTES_AT_ONCE = 4 << 20
+TEXT_BYTES_AT_ONCE = 1 << 20
 
 # What a worker remembers.
 _MEMO = pa.schema({"chunk": pa.string(), "ids": IDS})
