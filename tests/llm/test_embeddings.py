@@ -51,6 +51,17 @@ def test_a_cosine_exactly_at_the_threshold_links_also_in_very_long_vectors(spark
     assert [found[n].n_links for n in range(3)] == [1, 1, 0]
 
 
+def test_single_precision_screening_loses_no_pair_just_above_the_threshold(spark):
+    """Vectors within the first stage have no residual, so their bound is as tight as it can be."""
+    draw, rows = np.random.default_rng(1), []
+    for label in range(120):
+        along, across = np.linalg.qr(draw.standard_normal((12, 2))).Q.T
+        cosine = 0.93 + (1e-12 if label % 2 else -1e-12)
+        rows += [(2 * label, along, label), (2 * label + 1, cosine * along + math.sqrt(1 - cosine**2) * across, label)]
+    found = sorted(group_similar_vectors(vectors(spark, rows, pa.float64()), 0.93, "label").collect())
+    assert [row.n_links for row in found] == [0, 0, 1, 1] * 60
+
+
 def test_the_strongest_direction_comes_first(spark):
     axes = principal_axes(vectors(spark, [(0, [0.0, 0.0, 2.0], 0), (1, [0.0, 0.0, -1.0], 0), (2, [9.0, 0.0, 0.0], 0)]))
     assert np.abs(axes).argmax(axis=0).tolist() == [2, 0, 1]

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from itertools import combinations_with_replacement, product
 from typing import NamedTuple
 
 import numpy as np
@@ -27,23 +28,35 @@ MAX_TILE_VALUES = 1 << 20
 
 # Only this many components are rotated, which bounds the broadcast axes at 8 MB. The rest keep their order.
 _MAX_AXES = 1024
-# The bound is tested after every so many dimensions, on square blocks of so many vectors.
-_STAGE_DIMENSIONS = 16
+# The bound is tested after every stage of at least so many dimensions, on square blocks of so many vectors.
+_MIN_STAGE_DIMENSIONS = 16
 _BLOCK_VECTORS = 512
+# Unrelated vectors can be given up once 1 - threshold of their energy is added. The first stage holds this multiple.
+_FIRST_STAGE_MARGIN = 2.5
+# How many entries of a matrix product cost as much as gathering one pair.
+_PRODUCTS_PER_GATHER = 32
 _SLAB_WIDTH = 1 / 64
 # Far more than the rounding error of a rotation.
 _SLACK = 1e-9
 
 
 class _Block(NamedTuple):
-    """Vectors as given, rotated at unit length, and the norm of what is left of them after each stage."""
+    """Vectors by position, as given, rotated at unit length, and the norm of what is left of them after each stage.
 
+    `heads` is the first stage followed by its residual, in single precision, so one product bounds all cosines.
+    """
+
+    positions: np.ndarray
     given: np.ndarray
     rotated: np.ndarray
     residuals: np.ndarray
+    heads: np.ndarray
 
-    def take(self, positions: np.ndarray) -> _Block:
-        return _Block(*(part[positions] for part in self))
+    def split(self, chosen: np.ndarray) -> list[_Block]:
+        """The vectors that the mask `chosen` marks, in blocks."""
+        positions = self.positions[chosen]
+        runs = (positions[start : start + _BLOCK_VECTORS] for start in range(0, len(positions), _BLOCK_VECTORS))
+        return [_Block(*(part[run] for part in self)) for run in runs]
 
 
 def group_similar_vectors(
@@ -159,34 +172,37 @@ def _deal_to_tile_pairs(nodes: DataFrame, axes: Broadcast, threshold: float, max
 
 def _link_tiles(pair: pa.Table, axes: np.ndarray, threshold: float) -> pa.Table:
     nodes, copies, tiles = (pair[name].to_numpy() for name in ("node", "copies", "tile"))
-    first, second = (np.flatnonzero(tiles == pair[side][0].as_py()) for side in ("first", "second"))
-    same_tile = pair["first"][0] == pair["second"][0]
-    vectors = _prepare(pair["embedding"].combine_chunks(), axes)
+    first, second = pair["first"][0].as_py(), pair["second"][0].as_py()
+    vectors = _prepare(pair["embedding"].combine_chunks(), axes, threshold)
+    blocks = vectors.split(tiles == first)
+    if first == second:
+        meetings = combinations_with_replacement(blocks, 2)
+    else:
+        meetings = product(blocks, vectors.split(tiles == second))
+
     links, roots = np.zeros(len(pair), np.int64), np.arange(len(pair))
-    for start in range(0, len(first), _BLOCK_VECTORS):
-        left = first[start : start + _BLOCK_VECTORS]
-        for other in range(start if same_tile else 0, len(second), _BLOCK_VECTORS):
-            right = second[other : other + _BLOCK_VECTORS]
-            i, j = _link_blocks(vectors.take(left), vectors.take(right), threshold, same_tile and start == other)
-            np.add.at(links, left[i], copies[right[j]])
-            np.add.at(links, right[j], copies[left[i]])
-            join_roots(roots, left[i], right[j])
+    for left, right in meetings:
+        a, b = _link_blocks(left, right, threshold)
+        np.add.at(links, a, copies[b])
+        np.add.at(links, b, copies[a])
+        join_roots(roots, a, b)
     return pa.table({"node": nodes, "links": links, "root": nodes[roots]}).filter(links > 0)
 
 
-def _link_blocks(left: _Block, right: _Block, threshold: float, same: bool) -> tuple[np.ndarray, np.ndarray]:
-    """The positions of the pairs that reach `threshold`; within the `same` block, each pair once."""
-    cosines = left.rotated[:, :_STAGE_DIMENSIONS] @ right.rotated[:, :_STAGE_DIMENSIONS].T
-    hopeful = cosines + np.outer(left.residuals[:, 0], right.residuals[:, 0]) >= threshold - _SLACK
-    i, j = np.nonzero(np.triu(hopeful, 1) if same else hopeful)
-    cosines = cosines[i, j]
-    for stage in range(1, left.residuals.shape[1]):
+def _link_blocks(left: _Block, right: _Block, threshold: float) -> tuple[np.ndarray, np.ndarray]:
+    """The positions of the pairs that reach `threshold`; within one block, each pair once."""
+    width = left.heads.shape[1] - 1
+    # Twice the worst rounding error of the product. What passes is added up again in double precision.
+    rounding = (width + 3) * float(np.finfo(np.float32).eps)
+    hopeful = left.heads @ right.heads.T >= threshold - rounding
+    i, j = np.divmod(np.flatnonzero(np.triu(hopeful, 1) if left is right else hopeful), hopeful.shape[1])
+    cosines = np.zeros(len(i))
+    for stage in range(left.residuals.shape[1]):
         if not len(i):
             break
-        dimensions = slice(stage * _STAGE_DIMENSIONS, (stage + 1) * _STAGE_DIMENSIONS)
+        dimensions = slice(stage * width, (stage + 1) * width)
         a, b = left.rotated[:, dimensions], right.rotated[:, dimensions]
-        # While many pairs are left, one matrix product is cheaper than gathering them.
-        many = len(i) * _STAGE_DIMENSIONS > hopeful.size
+        many = len(i) * _PRODUCTS_PER_GATHER > hopeful.size
         cosines += (a @ b.T)[i, j] if many else np.einsum("ij,ij->i", a[i], b[j])
         alive = cosines + left.residuals[i, stage] * right.residuals[j, stage] >= threshold - _SLACK
         i, j, cosines = i[alive], j[alive], cosines[alive]
@@ -194,16 +210,22 @@ def _link_blocks(left: _Block, right: _Block, threshold: float, same: bool) -> t
     if (close := cosines < threshold + _SLACK).any():
         squares = np.outer(np.square(left.given).sum(axis=1), np.square(right.given).sum(axis=1))
         cosines[close] = (left.given @ right.given.T / np.sqrt(squares))[i[close], j[close]]
-    return i[cosines >= threshold], j[cosines >= threshold]
+    return left.positions[i[cosines >= threshold]], right.positions[j[cosines >= threshold]]
 
 
-def _prepare(embeddings: pa.Array, axes: np.ndarray) -> _Block:
+def _prepare(embeddings: pa.Array, axes: np.ndarray, threshold: float) -> _Block:
     given = _matrix(embeddings)
     unit = given / np.linalg.norm(given, axis=1, keepdims=True)
     rotated = np.hstack([unit[:, : len(axes)] @ axes[: unit.shape[1]], unit[:, len(axes) :]])
-    energies = np.add.reduceat(np.square(rotated), np.arange(0, rotated.shape[1], _STAGE_DIMENSIONS), axis=1)
+    squares = np.square(rotated)
+    enough = 1 + np.searchsorted(squares.mean(axis=0).cumsum(), _FIRST_STAGE_MARGIN * (1 - threshold))
+    width = max(enough, _MIN_STAGE_DIMENSIONS)
+
+    energies = np.add.reduceat(squares, np.arange(0, rotated.shape[1], width), axis=1)
     from_stage = np.cumsum(energies[:, ::-1], axis=1)[:, ::-1]
-    return _Block(given, rotated, np.sqrt(np.pad(from_stage[:, 1:], [(0, 0), (0, 1)])))
+    residuals = np.sqrt(np.pad(from_stage[:, 1:], [(0, 0), (0, 1)]))
+    heads = np.hstack([rotated[:, :width], residuals[:, :1]], dtype=np.float32)
+    return _Block(np.arange(len(given)), given, rotated, residuals, heads)
 
 
 def _matrix(embeddings: pa.Array) -> np.ndarray:
