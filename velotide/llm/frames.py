@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import string
 from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -24,6 +25,12 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda bound: body(bound))[0]
 
 
+def lower_ascii(text: Column) -> Column:
+    """`text` with A-Z lower-cased and all other letters as they are."""
+    translated = F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
+    return F.when(F.octet_length(text) == F.length(text), F.lower(text)).otherwise(translated)
+
+
 def with_fields(rows: DataFrame, record: Column) -> DataFrame:
     """Add the fields of the struct `record` as columns, replacing any of the same names.
 
