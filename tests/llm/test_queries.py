@@ -43,8 +43,10 @@ def texts(sample):
     [
         (queries.quality_rule_verdicts, queries_sql.QUALITY_RULE_VERDICTS, "documents"),
         (queries.embedding_groups, queries_sql.EMBEDDING_GROUPS, "embeddings"),
+        (queries.compressed_vectors, queries_sql.COMPRESSED_VECTORS, "embeddings"),
+        (queries.deduplicated_lines, queries_sql.DEDUPLICATED_LINES, "documents"),
     ],
-    ids=["rules", "embeddings"],
+    ids=["rules", "embeddings", "codes", "lines"],
 )
 def test_a_query_equals_its_sql(spark, data_dir, tmp_path, query, sql, table):
     database = duckdb.connect()

@@ -6,10 +6,25 @@ ids are reported as digests, which are enough to compare two runs or two tokeniz
 
 from __future__ import annotations
 
+from hashlib import sha256
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from velotide.llm import bpe, embeddings, language, line_rules, packing, quality, secrets, simhash, token_files, urls
+from velotide.llm import (
+    bpe,
+    embeddings,
+    language,
+    line_dedup,
+    line_rules,
+    packing,
+    quality,
+    secrets,
+    simhash,
+    token_files,
+    urls,
+    vector_codes,
+)
 from velotide.llm.starter_labels import labelled_findings, labelled_urls
 from velotide.llm.tokens import crc32_of_ids, vocabulary_path
 from velotide.session import scratch_folder
@@ -117,3 +132,21 @@ def quality_rule_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
     judged = line_rules.apply_quality_rules(read(spark, folder, "documents"))
     return judged.select("doc_id", *counts, "base_failed", "kept", "n_lines_removed", "n_words_removed")
+
+
+def compressed_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Each vector's four-byte code in hex, what it and its whole label lose by that, and a digest of the codebooks."""
+    vectors = read(spark, folder, "embeddings")
+    codebooks = vector_codes.learn_codebooks(vectors)
+    codes = vector_codes.encode_vectors(vectors, codebooks).select("vec_id", "label", "code", "error")
+    digest = sha256(",".join(map(str, codebooks.entries.ravel().tolist())).encode()).hexdigest()
+    return vector_codes.with_group_errors(codes, "label", "label_error").selectExpr(
+        "vec_id", "lower(hex(code)) AS code", "error", "label_error", f"'{digest}' AS codebooks_sha256"
+    )
+
+
+def deduplicated_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's lines, how many of them an earlier document already has, and a digest of the others."""
+    return line_dedup.drop_repeated_lines(read(spark, folder, "documents")).selectExpr(
+        "doc_id", "n_lines", "n_dropped", "sha2(coalesce(kept_text, ''), 256) AS kept_sha256"
+    )

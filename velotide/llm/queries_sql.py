@@ -1,4 +1,4 @@
-"""What two of the corpus queries return, stated by brute force in DuckDB SQL."""
+"""What some of the corpus queries return, stated by brute force in DuckDB SQL."""
 
 EMBEDDING_GROUPS = """
 WITH RECURSIVE usable AS (
@@ -88,3 +88,77 @@ SELECT
     n_lines_removed, n_words_removed
 FROM counts
 """
+
+DEDUPLICATED_LINES = r"""
+WITH lines AS (
+    SELECT doc_id, unnest(parts) AS line, generate_subscripts(parts, 1) AS pos
+    FROM (SELECT doc_id, string_split(coalesce(text, ''), chr(10)) AS parts FROM documents)
+),
+keyed AS (
+    SELECT *, translate(
+        regexp_replace(line, '^[\x20\x09-\x0D]+|[\x20\x09-\x0D]+$', '', 'g'),
+        'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'
+    ) AS key
+    FROM lines
+),
+judged AS (SELECT *, length(key) >= 10 AND doc_id > min(doc_id) OVER (PARTITION BY key) AS dropped FROM keyed)
+SELECT
+    doc_id,
+    count(*) AS n_lines,
+    count(*) FILTER (dropped) AS n_dropped,
+    sha256(coalesce(string_agg(line, chr(10) ORDER BY pos) FILTER (NOT dropped), '')) AS kept_sha256
+FROM judged
+GROUP BY doc_id
+"""
+
+
+def _nearest_entries(number: int) -> str:
+    return f"""
+nearest_{number} AS MATERIALIZED (
+    SELECT vec_id, label, part, entry, point,
+        list_sum(list_transform(point, lambda x, i: (x - centre[i]) * (x - centre[i]))) AS distance
+    FROM parts JOIN codebooks_{number} USING (part)
+    QUALIFY row_number() OVER (PARTITION BY vec_id, part ORDER BY distance, entry) = 1
+)"""
+
+
+def _lloyd_round(number: int) -> str:
+    return f"""{_nearest_entries(number)},
+codebooks_{number + 1} AS MATERIALIZED (
+    SELECT part, entry, coalesce(moved, centre) AS centre
+    FROM codebooks_{number} LEFT JOIN (
+        SELECT part, entry, list(mean ORDER BY place) AS moved
+        FROM (
+            SELECT part, entry, place, floor(sum(x) / count(*))::BIGINT AS mean
+            FROM (SELECT part, entry, unnest(point) AS x, generate_subscripts(point, 1) AS place FROM nearest_{number})
+            GROUP BY ALL
+        )
+        GROUP BY ALL
+    ) USING (part, entry)
+)"""
+
+
+COMPRESSED_VECTORS = f"""
+WITH parts AS MATERIALIZED (
+    SELECT vec_id, label, part, v[part * len(v) // 4 + 1:(part + 1) * len(v) // 4] AS point
+    FROM (
+        SELECT vec_id, label, unnest(range(4)) AS part,
+            list_transform(embedding, lambda x: floor(1024 * x::DOUBLE)::BIGINT) AS v
+        FROM embeddings
+        WHERE len(list_filter(embedding, lambda x: x IS NULL OR NOT isfinite(x))) = 0
+    )
+),
+codebooks_0 AS MATERIALIZED (
+    SELECT part, row_number() OVER (PARTITION BY part ORDER BY vec_id) - 1 AS entry, point AS centre
+    FROM parts QUALIFY entry < 256
+),{",".join(map(_lloyd_round, range(4)))},{_nearest_entries(4)}
+SELECT
+    vec_id,
+    string_agg(printf('%02x', entry), '' ORDER BY part) AS code,
+    sum(distance)::BIGINT AS error,
+    (sum(sum(distance)) OVER (PARTITION BY label))::BIGINT AS label_error,
+    (SELECT sha256(string_agg(array_to_string(centre, ','), ',' ORDER BY part, entry)) FROM codebooks_4)
+        AS codebooks_sha256
+FROM nearest_4
+GROUP BY vec_id, label
+"""
