@@ -4,6 +4,7 @@ import json
 import math
 from datetime import datetime, timedelta
 from decimal import Decimal
+from itertools import count
 from pathlib import Path
 from zoneinfo import ZoneInfo
 
@@ -13,6 +14,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from velotide import Landing
+from velotide.files import Files
 from velotide.plans.weather import MEASURE_FIELDS
 from velotide.schemas import FEEDS, STORED_TABLES, WEATHER_MEASURES, Feed, ddl
 
@@ -143,6 +145,35 @@ class LandedFiles(Landing):
         (folder / f"{len(list(folder.iterdir()))}.json").write_text("\n".join(lines))
 
 
+class Stop(Exception):
+    """Stands in for the process being killed."""
+
+
+def stops_at_every_rename(job, resumes=True):
+    """Run `job` until it ends, stopping it one rename further each time, and yield after every stop.
+
+    A job that `resumes` keeps the renames of earlier attempts; any other starts from the beginning.
+    """
+    move = Files.move
+
+    def move_or_stop(*arguments):
+        if next(allowed, None) is None:
+            raise Stop
+        move(*arguments)
+
+    for attempt in count():
+        allowed = iter(range(min(attempt, 1) if resumes else attempt))
+        try:
+            with pytest.MonkeyPatch.context() as patch:
+                patch.setattr(Files, "move", move_or_stop)
+                job()
+        except Stop:
+            yield
+        else:
+            assert attempt > 1, "the job should have had something to do"
+            return
+
+
 def rows_of(rows, *columns):
     """The rows as sorted tuples, nulls first."""
     found = (rows.select(*columns) if columns else rows).collect()

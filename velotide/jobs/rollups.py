@@ -15,7 +15,7 @@ from velotide.operators.merge import IS_NEW, as_changes, upsert_changes, with_st
 from velotide.plans.availability import closing_groups, enrich, filter_hour_slice, hour_slice, rollup_intervals
 from velotide.schemas import AVAILABILITY, DOCKS, STATION_LOCATIONS, STATIONS, WEATHER
 from velotide.session import checkpoint
-from velotide.sources.spans import Span, in_spans
+from velotide.sources.spans import Span, spans_between
 from velotide.sources.warehouse import Warehouse
 
 _NAMELESS = "station_name IS NULL"
@@ -43,7 +43,7 @@ def backfill_availability(
             raise ValueError(f"{bound} is not the start of a {INTERVAL_MINUTES}-minute interval")
     if start and end and start >= end:
         raise ValueError(f"start {start} must be before end {end}")
-    for span in _spans_with_readings(warehouse, start, end):
+    for span in spans_between(warehouse.dates(DOCKS), start, end):
         roll_up(rollup_intervals(warehouse.read(DOCKS, *span)), warehouse, as_of, span)
 
 
@@ -55,7 +55,7 @@ def catch_up_availability(warehouse: Warehouse, as_of: datetime, since: datetime
     """
     table = warehouse.table(AVAILABILITY)
     written = table.read([]).withColumn(IS_NEW, F.lit(True))
-    for span in _spans_with_readings(warehouse, since and start_of_hour(since), start_of_hour(as_of)):
+    for span in spans_between(warehouse.dates(DOCKS), since and start_of_hour(since), start_of_hour(as_of)):
         written = written.unionByName(_catch_up(warehouse, as_of, span))
     return written.withColumn("action", F.expr(f"IF({IS_NEW}, 'insert', 'replace')")).drop(IS_NEW)
 
@@ -83,12 +83,6 @@ def upsert_availability(rows: DataFrame, warehouse: Warehouse, as_of: datetime,
     table.put(changes, rebalance=False, divert=partial(_quarantine_nameless, warehouse, span))
 
 
-def _spans_with_readings(warehouse: Warehouse, start: datetime | None, end: datetime | None) -> list[Span]:
-    start, end = start or datetime.min, end or datetime.max
-    spans = in_spans(day for day in warehouse.dates(DOCKS) if start.date() <= day <= end.date())
-    return [(max(first, start), min(last, end)) for first, last in spans]
-
-
 def _catch_up(warehouse: Warehouse, as_of: datetime, span: Span) -> DataFrame:
     table = warehouse.table(AVAILABILITY)
     rows = describe(closing_groups(rollup_intervals(warehouse.read(DOCKS, *span))), warehouse, span)

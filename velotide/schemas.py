@@ -16,6 +16,9 @@ LATITUDE = "decimal(10,8)"
 LONGITUDE = "decimal(11,8)"
 MEASURE = "decimal(5,2)"
 
+# Identifies a landed file. One that lands again under its old name has another size or time, in milliseconds.
+LANDED_FILE = "struct<path:string,bytes:bigint,modified:bigint>"
+
 AUDIT_COLUMNS = {"created_at": "timestamp_ntz", "updated_at": "timestamp_ntz"}
 
 
@@ -38,6 +41,7 @@ class TableSpec:
         lineage: extra columns that name the payload a row came from, in the order that makes one
             payload newer than another. They are null in rows imported from elsewhere.
         numbered: whether `id` is a running number that continues from load to load.
+        watched: whether streams read the files that add its rows, which must then outlast a merge.
     """
 
     name: str
@@ -48,6 +52,7 @@ class TableSpec:
     write_once: tuple[str, ...] = ()
     lineage: Mapping[str, str] = field(default_factory=dict)
     numbered: bool = False
+    watched: bool = False
 
     @property
     def stored_columns(self) -> dict[str, str]:
@@ -116,6 +121,7 @@ DOCKS = TableSpec(
     required=("station_id", "created_at"),
     lineage={"poll_id": "bigint", "pos": "int"},
     numbered=True,
+    watched=True,
 )
 
 STATION_LOCATIONS = TableSpec(
@@ -131,6 +137,7 @@ STATION_LOCATIONS = TableSpec(
     },
     key=("id",),
     required=("station_id", "created_at"),
+    lineage={"located_at": "timestamp_ntz", "response_id": "bigint"},
     numbered=True,
 )
 

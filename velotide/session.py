@@ -2,18 +2,21 @@
 
 from __future__ import annotations
 
+import json
 import tempfile
 import uuid
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from contextvars import ContextVar, copy_context
 from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.util import inheritable_thread_target
 
 from velotide.files import Files
+from velotide.schemas import ddl
 
 # Fixed once a session has started.
 STARTUP_SETTINGS = {
@@ -134,6 +137,12 @@ def replace_checkpoint(earlier: DataFrame, rows: DataFrame) -> DataFrame:
     return stored
 
 
+def small_table(spark: SparkSession, rows: Iterable[Sequence], columns: Mapping[str, str]) -> DataFrame:
+    """A few `rows`, such as one per date, as a literal in the plan. No Python worker is needed to read it."""
+    text = json.dumps([dict(zip(columns, row)) for row in rows], default=str)
+    return spark.range(1, numPartitions=1).select(F.inline(F.from_json(F.lit(text), f"array<struct<{ddl(columns)}>>")))
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache `rows` for the actions inside the block. Lost partitions are recomputed."""

@@ -8,8 +8,9 @@ from __future__ import annotations
 
 import math
 import time
+import uuid
 from collections.abc import Callable, Collection, Sequence
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 from functools import partial
 from itertools import pairwise
 
@@ -21,7 +22,7 @@ from velotide.schemas import DOCKS, Feed, TableSpec, ddl
 from velotide.session import run_together, scratch_folder
 from velotide.sources.landing import Landing
 from velotide.sources.readings import watch_readings
-from velotide.sources.spans import dates_of, within
+from velotide.sources.spans import Span, dates_of, within
 from velotide.sources.warehouse import Table, Warehouse
 
 REPLAY_BATCHES = 2
@@ -118,6 +119,15 @@ class _DraftTable(Table):
     def dates(self) -> set[date]:
         return dates_of(self._exported, self.spec.dated_by) | super().dates()
 
+    def versions(self) -> dict[date, str]:
+        # An export isn't stored by date, so nothing vouches for a date being unchanged.
+        return {day: uuid.uuid4().hex for day in self.dates()}
+
+    def expire(self, span: Span, step: Callable[[DataFrame], DataFrame], expired: str) -> None:
+        super().expire(span, step, expired)
+        first, last = span[0].date(), (span[1] - timedelta.resolution).date()
+        self._exported = self._exported.where(~F.to_date(self.spec.dated_by).between(first, last))
+
     def is_empty(self) -> bool:
         return False
 

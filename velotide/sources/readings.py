@@ -5,11 +5,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from velotide.schemas import DOCKS, ddl
+from velotide.sources.warehouse import Table
 
 
 def watch_readings(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
-    """Stream the Parquet readings that appear anywhere under `folder`, such as a warehouse's `docks`."""
+    """Stream the Parquet readings that appear anywhere under `folder`.
+
+    If that is a warehouse's `docks`, each reading comes once, in the file that added it, whatever is merged later.
+    """
     reader = spark.readStream.schema(ddl(DOCKS.columns)).option("recursiveFileLookup", "true")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    root, _, name = str(folder).rstrip("/").rpartition("/")
+    if name == DOCKS.name and (table := Table(spark, root or ".", DOCKS)).is_managed():
+        return table.watch_additions(reader)
     return reader.parquet(str(folder))

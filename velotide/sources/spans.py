@@ -48,6 +48,13 @@ def in_spans(dates: Iterable[date]) -> list[Span]:
     return [(some[0], some[-1] + timedelta(days=1)) for some in batched(midnights, DATES_PER_WRITE)]
 
 
+def spans_between(dates: Iterable[date], start: datetime | None, end: datetime | None) -> list[Span]:
+    """The parts of `in_spans` that lie from `start` to `end`; None leaves that side open."""
+    start, end = start or datetime.min, end or datetime.max
+    spans = in_spans(day for day in dates if start.date() <= day and datetime.combine(day, time.min) < end)
+    return [(max(first, start), min(last, end)) for first, last in spans]
+
+
 def spans_of(rows: DataFrame, column: str) -> list[Span]:
     """Spans of whole hours that cover the time `column` of `rows`, and no date without a row.
 

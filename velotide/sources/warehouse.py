@@ -3,6 +3,7 @@
     <root>/<table>/dt=2024-11-04/part-*.parquet     readable by any Parquet tool
     <root>/_state/<table>/                          staged writes and the highest id
     <root>/_superseded/<table>/dt=2024-11-04/       earlier runs' files that newer ones have replaced
+    <root>/_expired/<table>/dt=2024-11-04/          earlier runs' files with rows that retention has removed
 
 Spark's own commit can stop half-way, leaving part of an append or none of an overwritten date. So a
 write is first staged in full, then marked ready, and only then published. If publishing stops, the
@@ -10,7 +11,7 @@ next writer finishes it from the staged copy, and until then `read` takes that c
 A table has one writer at a time, and readers are not isolated from a write that is being published.
 
 When rows of a dated table change, only the files that hold them are rewritten, and publishing only renames.
-A run removes the superseded files that it wrote itself. Those of earlier runs are set aside, and never read again.
+A run removes the superseded files that it wrote itself. Those of earlier runs are only ever set aside.
 """
 
 from __future__ import annotations
@@ -19,16 +20,18 @@ import uuid
 from collections.abc import Callable, Collection, Iterable, Sequence
 from datetime import date, datetime, timedelta
 from functools import partial
+from hashlib import sha256
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
-from velotide.files import Files
+from velotide.files import Files, literal_path
 from velotide.functions.clock import LOCAL_ZONE
 from velotide.operators.merge import IS_NEW, upsert_changes
 from velotide.schemas import STORED_TABLES, TableSpec, ddl
 from velotide.session import PRIVATE_WRITE_OPTIONS, run_together
-from velotide.sources.spans import hours_by_date, within
+from velotide.sources.spans import Span, hours_by_date, within
 
 # A staged write has up to three folders: rows to add, new contents of some dates, or a whole table.
 _ADDED, _REVISED, _WHOLE = f"{IS_NEW}=true", f"{IS_NEW}=false", "whole"
@@ -39,6 +42,8 @@ _READY, _OVERWRITTEN, _RECOVERED = "_ready", "_overwritten", "_recovered"
 
 # If it has this list of files, its revised rows take their place instead of that of whole dates.
 _SUPERSEDED = "_superseded"
+# If it has this marker too, those files hold rows that are to leave the table for good.
+_EXPIRED = "_expired"
 
 # Starts the names of the files that this process adds to a date.
 _THIS_RUN = uuid.uuid4().hex[:12]
@@ -50,6 +55,10 @@ UNDATED = None
 _HOUR = "hour_number"
 
 
+def _date_of(name: str) -> date:
+    return date.fromisoformat(name.partition("/")[0].removeprefix("dt="))
+
+
 def _hour_number(moment: datetime) -> int:
     return (moment - datetime(1970, 1, 1)) // timedelta(hours=1)
 
@@ -62,7 +71,7 @@ class Table:
         self.spec = spec
         self.path = f"{root}/{spec.name}"
         self._state = f"{root}/_state/{spec.name}"
-        self._set_aside = f"{root}/{_SUPERSEDED}/{spec.name}"
+        self._root = root
         self._files = Files(spark, root)
 
     def read(self, dates: Collection[date] | None = None) -> DataFrame:
@@ -85,6 +94,33 @@ class Table:
         """The dates that have rows."""
         return set(self._folders())
 
+    def versions(self) -> dict[date, str]:
+        """For each date, a token that changes whenever its files do. No file is opened."""
+
+        def version(day: date, paths: list[str]) -> str:
+            names = sorted(name for path in paths for name in self._files.names(path))
+            return sha256(" ".join([str(day), *names]).encode()).hexdigest()[:32]
+
+        return {day: version(day, paths) for day, paths in self._folders().items()}
+
+    def files(self, dates: Iterable[date]) -> list[str]:
+        """The data files of `dates`, by their names within the table's folder."""
+        return [f"dt={day}/{name}" for day in dates for name in self._files.names(self._home(day))]
+
+    def read_files(self, names: Iterable[str]) -> DataFrame:
+        """The rows of one or more `files`, each with the name of its `_file` and its `_row` there."""
+        return self._scan_with_places([f"{self.path}/{name}" for name in names])
+
+    def watch_additions(self, reader: DataStreamReader) -> DataFrame:
+        """Have `reader` stream the files that added rows, and none of those that rewrote them.
+
+        A file is known by its name alone, and is looked for among the superseded ones too. So a merge makes a stream
+        neither read it again nor miss it. A store that renames by copying resets its age, so no name is forgotten.
+        """
+        options = {"fileNameOnly": "true", "pathGlobFilter": "{part-*,*-added-*}", "maxFileAge": "36500d"}
+        name = self.spec.name
+        return reader.options(**options).parquet(f"{literal_path(self._root)}/{{{name},{_SUPERSEDED}/{name}}}")
+
     def read_around(self, rows: DataFrame) -> DataFrame:
         """The stored rows on the dates of `rows`, from their first hour to their last."""
         if self.spec.dated_by is None or self.is_empty():
@@ -102,8 +138,20 @@ class Table:
 
     def highest_id(self) -> int:
         """The highest id of a numbered table, or 0. It is noted at each write, so no row is read."""
-        note = f"{self._state}/highest_id"
-        return int(self._files.read_text(note)) if self._files.exists(note) else 0
+        return int(self.read_note("highest_id", "0"))
+
+    def read_note(self, name: str, default: str = "") -> str:
+        """The text that was noted about the table under `name`."""
+        note = f"{self._state}/{name}"
+        return self._files.read_text(note) if self._files.exists(note) else default
+
+    def write_note(self, name: str, text: str) -> None:
+        """Keep `text` beside the table. A stop can leave it torn."""
+        self._files.write_text(f"{self._state}/{name}", text)
+
+    def is_managed(self) -> bool:
+        """Whether a warehouse has ever written to this folder."""
+        return self._files.exists(self._state)
 
     def append(self, rows: DataFrame, rebalance: bool = True) -> None:
         """Add `rows`, all or none.
@@ -155,10 +203,38 @@ class Table:
         self._write(step(stored), f"{stage}/{_REVISED}", [], rebalance=False)
         self._commit(stage)
 
-    def replace_dates(self, rows: DataFrame, rebalance: bool = False) -> None:
+    def expire(self, span: Span, step: Callable[[DataFrame], DataFrame], expired: str) -> None:
+        """Remove the rows on the dates of `span` that the row-wise `step` marks as `expired`.
+
+        Only the files that hold such a row are touched. They leave together with their date's superseded files.
+        """
+        start, end = span
+        dates = [day for day in self.dates() if start.date() <= day <= (end - timedelta.resolution).date()]
+        stage = self._new_stage()
+        stored = self._supersede(stage, dates, lambda rows: step(rows).where(expired))
+        self._write(step(stored).where(~F.col(expired)), f"{stage}/{_REVISED}", [], rebalance=True)
+        self._files.write_text(f"{stage}/{_EXPIRED}")
+        self._commit(stage)
+
+    def swap_files(self, names: Sequence[str], rows: DataFrame, check: Callable[[DataFrame], None]) -> None:
+        """Put `rows`, as one sorted file per task and date, in the place of some `files`.
+
+        `check` is shown the new files' rows first. If it raises, the table stays as it is.
+        """
+        stage = self._new_stage()
+        try:
+            self._write(rows, f"{stage}/{_REVISED}", [], rebalance=False, in_order=True)
+            check(self._scan(self._date_folders(f"{stage}/{_REVISED}").values()))
+        except Exception:
+            self._files.discard(stage)
+            raise
+        self._files.write_text(f"{stage}/{_SUPERSEDED}", "\n".join(names))
+        self._commit(stage)
+
+    def replace_dates(self, rows: DataFrame) -> None:
         """Make `rows` the whole content of the dates on which they fall."""
         stage = self._new_stage()
-        self._write(rows, f"{stage}/{_REVISED}", [], rebalance)
+        self._write(rows, f"{stage}/{_REVISED}", [], rebalance=False)
         self._commit(stage)
 
     def replace(self, rows: DataFrame) -> None:
@@ -169,7 +245,7 @@ class Table:
 
     def open_for_writing(self) -> None:
         """Finish any write that stopped after it was staged. Refuses a folder made by something else."""
-        if self._files.names(self.path) and not self._files.exists(self._state):
+        if self._files.names(self.path) and not self.is_managed():
             raise ValueError(f"{self.path} exists but is not a table of this warehouse")
         for stage in self._unfinished():
             self._publish(stage)
@@ -190,8 +266,7 @@ class Table:
             return self.read()
         names = []
         if folders := self._paths(lambda day: day in dates):
-            rows = self._scan(folders).withColumn("_file", F.substring_index("_metadata.file_path", "/", -2))
-            names = [name for (name,) in pick(rows).select("_file").distinct().collect()]
+            names = [name for (name,) in pick(self._scan_with_places(folders)).select("_file").distinct().collect()]
         self._files.write_text(f"{stage}/{_SUPERSEDED}", "\n".join(names))
         return self._scan(f"{self.path}/{name}" for name in names)
 
@@ -216,11 +291,15 @@ class Table:
         nulls = (f"CAST(NULL AS {kind}) AS `{name}`" for name, kind in columns.items())
         return self.spark.sql(f"SELECT {', '.join(nulls)} WHERE false")
 
+    def _scan_with_places(self, paths: list[str]) -> DataFrame:
+        places = {"_file": F.substring_index("_metadata.file_path", "/", -2), "_row": F.col("_metadata.row_index")}
+        return self._scan(paths).withColumns(places)
+
     def _date_folders(self, folder: str) -> dict[date | None, str]:
         names = self._files.names(folder)
         if self.spec.dated_by is None:
             return {UNDATED: folder} if names else {}
-        return {date.fromisoformat(name.removeprefix("dt=")): f"{folder}/{name}" for name in names}
+        return {_date_of(name): f"{folder}/{name}" for name in names}
 
     def _unfinished(self) -> list[str]:
         stages = (f"{self._state}/staged/{name}" for name in self._files.names(f"{self._state}/staged"))
@@ -236,10 +315,9 @@ class Table:
             arriving = [self._date_folders(f"{stage}/{_ADDED}")]
             if self._marked(stage, _SUPERSEDED):
                 arriving.append(self._date_folders(f"{stage}/{_REVISED}"))
-                leaving = {f"{self.path}/{name}" for name in self._superseded(stage)}
-                for day in arriving[-1]:
-                    home = self._home(day)
-                    current[day] = sorted({f"{home}/{name}" for name in self._files.names(home)} - leaving)
+                leaving = set(self._superseded(stage))
+                for day in set(map(_date_of, leaving)):
+                    current[day] = [f"{self.path}/{name}" for name in self.files([day]) if name not in leaving]
             elif not self._marked(stage, _OVERWRITTEN):
                 if self._files.exists(f"{stage}/{_WHOLE}"):
                     current = {}
@@ -247,15 +325,17 @@ class Table:
                     current |= {day: [folder] for day, folder in self._date_folders(f"{stage}/{part}").items()}
             for day, folder in (item for folders in arriving for item in folders.items()):
                 current.setdefault(day, []).append(folder)
-        return current
+        return {day: paths for day, paths in current.items() if paths}
 
     def _new_stage(self) -> str:
         return f"{self._state}/staged/{uuid.uuid4().hex}"
 
-    def _write(self, rows: DataFrame, folder: str, by: list[str], rebalance: bool) -> None:
+    def _write(self, rows: DataFrame, folder: str, by: list[str], rebalance: bool, in_order: bool = False) -> None:
         rows, by_date = self._dated(self._with_stored_columns(rows, *by))
         if rebalance:
             rows = rows.hint("rebalance", *by_date)
+        if in_order:
+            rows = rows.sortWithinPartitions(*by, *by_date, _HOUR, *self.spec.key)
         rows.write.mode("append").options(**PRIVATE_WRITE_OPTIONS).partitionBy(by + by_date).parquet(folder)
 
     def _dated(self, rows: DataFrame) -> tuple[DataFrame, list[str]]:
@@ -285,6 +365,7 @@ class Table:
     def _publish(self, stage: str) -> None:
         """Bring a staged write into the table. Every step may be repeated."""
         if self._marked(stage, _SUPERSEDED):
+            self._retire(self._superseded(stage), self._marked(stage, _EXPIRED))
             self._publish_files(self._superseded(stage), self._date_folders(f"{stage}/{_REVISED}"))
         elif not self._marked(stage, _OVERWRITTEN):
             if self._files.exists(f"{stage}/{_WHOLE}"):
@@ -295,7 +376,7 @@ class Table:
         for day, folder in self._date_folders(f"{stage}/{_ADDED}").items():
             self._move_in(folder, self._home(day), "added")
         if self.spec.numbered:
-            self._files.write_text(f"{self._state}/highest_id", self._files.read_text(f"{stage}/highest_id"))
+            self.write_note("highest_id", self._files.read_text(f"{stage}/highest_id"))
 
     def _publish_whole(self, folder: str) -> None:
         if self._files.exists(self.path):
@@ -310,14 +391,30 @@ class Table:
         for day in revised.keys() - set(occupied):
             self._files.move(revised[day], self._home(day))
 
-    def _publish_files(self, superseded: list[str], revised: dict[date | None, str]) -> None:
-        for name in superseded:
-            if f"/{_THIS_RUN}-" in name:
+    def _retire(self, names: list[str], expired: bool) -> None:
+        """Take files out of the table. Only this run's own are removed, and none that a stream may yet want."""
+        for name in names:
+            awaited = self.spec.watched and not expired and "-added-" in name
+            if f"/{_THIS_RUN}-" in name and not awaited:
                 self._files.discard(f"{self.path}/{name}")
             elif self._files.exists(f"{self.path}/{name}"):
-                self._files.move(f"{self.path}/{name}", f"{self._set_aside}/{name}")
+                self._files.move(f"{self.path}/{name}", self._aside(_EXPIRED if expired else _SUPERSEDED, name))
+        for day in set(map(_date_of, names)) if expired else ():
+            self._expire_folder(self._aside(_SUPERSEDED, f"dt={day}"), day)
+
+    def _publish_files(self, superseded: list[str], revised: dict[date | None, str]) -> None:
         for day, folder in revised.items():
             self._move_in(folder, self._home(day), "revised")
+        for day in set(map(_date_of, superseded)) - revised.keys():
+            if not self.files([day]):
+                self._expire_folder(self._home(day), day)
+
+    def _expire_folder(self, folder: str, day: date) -> None:
+        if self._files.exists(folder):
+            self._files.move(folder, self._aside(_EXPIRED, f"dt={day}/{uuid.uuid4().hex}"))
+
+    def _aside(self, area: str, name: str) -> str:
+        return f"{self._root}/{area}/{self.spec.name}/{name}"
 
     def _home(self, day: date | None) -> str:
         return self.path if day is UNDATED else f"{self.path}/dt={day}"
@@ -349,6 +446,15 @@ class Warehouse:
         rows = table.between(start, end) if spec.dated_by and (start or end) else table.read()
         return rows.drop(*spec.lineage)
 
+    def read_dates(self, spec: TableSpec, dates: Collection[date] | None = None, lineage: bool = False) -> DataFrame:
+        """Like `read`, for any choice of `dates`, by default all, and if asked with the `lineage` columns."""
+        rows = self._table(spec).read(dates)
+        return rows if lineage else rows.drop(*spec.lineage)
+
+    def versions(self, spec: TableSpec) -> dict[date, str]:
+        """For each date of a table, a token that changes whenever its files do."""
+        return self._table(spec).versions()
+
     def dates(self, spec: TableSpec) -> set[date]:
         """The dates on which a table has rows."""
         return self._table(spec).dates()
