@@ -6,10 +6,10 @@ import pytest
 
 from tests.support import rows_of
 from velotide import Export
-from velotide.plans.payloads import distinct_payloads, store_payloads
+from velotide.plans.payloads import distinct_payloads, first_deliveries
 from velotide.queries import network, operations, quality, steps, weather
 from velotide.schemas import SNAPSHOTS
-from velotide.session import setting
+from velotide.session import checkpoint, setting
 
 
 @pytest.fixture
@@ -85,7 +85,8 @@ def test_a_body_is_parsed_once(plan_of, query):
 
 def test_a_load_drops_repeated_payloads_without_sorting_or_shuffling_a_body(spark, data_dir, capsys):
     deliveries = Export(spark, data_dir / "sf0.01").read(SNAPSHOTS)
-    payloads = store_payloads(deliveries, SNAPSHOTS)
+    landed = deliveries.selectExpr("*", "struct('a' AS path, 0 AS modified) AS file", "monotonically_increasing_id() row")
+    payloads = first_deliveries(checkpoint(landed), deliveries.limit(0), SNAPSHOTS).drop("file")
     payloads.explain("formatted")
     nodes = capsys.readouterr().out.split("\n\n")
     moving = [node for node in nodes if re.match(r"\s*\(\d+\) \w*(Exchange|Sort)", node)]

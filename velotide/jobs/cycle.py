@@ -54,7 +54,7 @@ def run_jobs(
         raise ValueError(f"only must be one of {CYCLE}, got {only!r}")
     jobs = {
         "snapshots": lambda: loads.ingest_snapshots(landing, warehouse, as_of),
-        "locations": lambda: loads.resolve_locations(landing, warehouse),
+        "locations": lambda: loads.resolve_locations(landing, warehouse, as_of),
         "weather": lambda: loads.ingest_weather(landing, warehouse, as_of),
         "availability": lambda: rollups.backfill_availability(warehouse, as_of, since and start_of_hour(since)),
         "refresh": lambda: corrections.refresh_weather(warehouse, as_of, since=since),

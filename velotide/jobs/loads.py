@@ -1,50 +1,87 @@
-"""Loading landed payloads into the stored tables."""
+"""Loading landed payloads into the stored tables. A load opens only files that are new to it; see `intake`."""
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from datetime import datetime
+from functools import reduce
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from velotide.functions.clock import filing_time, has_date
+from velotide.functions.clock import has_date, local_now, wall_clock
+from velotide.jobs.intake import LEDGERS, Tally, load_new_files
 from velotide.jobs.quarantine import quarantine
 from velotide.operators.conform import accepted
 from velotide.operators.ordering import assign_ids
 from velotide.plans import locations, snapshots, weather
-from velotide.plans.payloads import distinct_payloads, require_date, store_payloads
+from velotide.plans.payloads import require_date
 from velotide.schemas import (
     DOCKS,
     FORECASTS,
     GEOCODES,
+    LANDED_FILE,
     SNAPSHOTS,
     STATION_LOCATIONS,
     STATIONS,
     STATIONS_RAW,
     WEATHER,
-    Feed,
     TableSpec,
 )
 from velotide.session import checkpoint, run_together, scratch_scope
 from velotide.sources.landing import Landing
 from velotide.sources.warehouse import Warehouse
 
+# The place in each readable geocode response; one that doesn't fit has a `reason`. Answers wait here for their station.
+GEOCODE_ANSWERS = TableSpec(
+    "geocode_answers",
+    {
+        **dict.fromkeys(["response_id", "station_id", "fetched_at", "deliveries"], "bigint"),
+        **dict.fromkeys([*locations.PLACE_COLUMNS, "reason", "field", "content"], "string"),
+        "created_at": "timestamp_ntz",
+        "file": LANDED_FILE,
+    },
+    key=("response_id",),
+)
+
+
+def _no_tally(_checked: DataFrame) -> None:
+    """For streams, whose checkpoint remembers their files."""
+
+
+def load_landed_files(landing: Landing, warehouse: Warehouse, as_of: datetime, keep_newer: bool = False) -> None:
+    """Load the newly landed files of all three feeds. Polls come first, so a new station gets its place at once."""
+    ingest_snapshots(landing, warehouse, as_of, keep_newer)
+    run_together(
+        warehouse.spark,
+        lambda: resolve_locations(landing, warehouse, as_of),
+        lambda: ingest_weather(landing, warehouse, as_of, keep_newer),
+    )
 
-def _load_new_payloads(landing: Landing, warehouse: Warehouse, feed: Feed, load: Callable[[DataFrame], object]) -> None:
-    """Give `load` the landed payloads that no earlier run has loaded. They count as loaded once it succeeds.
 
-    A stop inside `load` leaves them new, so every write in it has to be safe to repeat.
+def landed_files(warehouse: Warehouse) -> DataFrame:
+    """The ledger: each `file` that a load has opened, with its `source`, when that was, and what came of it.
+
+    Of its `deliveries`, `repeats` had landed before and `unreadable` others went to the quarantine. `accepted` counts
+    the valid entries or hours of the rest, or the geocode responses that have given a station its location so far.
+    Of those, `waited` were used only by a later run than the one that opened the file.
     """
-    columns = {feed.payload_id: "bigint", "created_at": "timestamp_ntz"}
-    loaded = warehouse.table(TableSpec(f"loaded/source={feed.source}", columns, dated_by="created_at"))
-    filed = {"created_at": filing_time("fetched_at", warehouse.zone)}
-    landed = landing.read(feed).withColumns(filed)
-    with scratch_scope(warehouse.spark):
-        payloads = store_payloads(loaded.unseen(landed, [feed.payload_id]), feed, warehouse.zone)
-        _, mark_loaded = run_together(
-            warehouse.spark, lambda: load(payloads), lambda: loaded.prepare_append(payloads.withColumns(filed))
+    ledgers = (warehouse.read(spec).selectExpr(f"'{feed.source}' AS source", "*") for feed, spec in LEDGERS.items())
+    located = warehouse.read_dates(STATION_LOCATIONS, lineage=True).select("response_id", "located_at")
+    used = warehouse.read(GEOCODE_ANSWERS).join(located, "response_id").groupBy("file", "located_at").count()
+    uses = (
+        used.join(warehouse.read(LEDGERS[GEOCODES]), "file")
+        .groupBy("file")
+        .agg(F.expr("sum(count) AS used"), F.expr("sum(IF(located_at > loaded_at, count, 0)) AS waited"))
+    )
+    return (
+        reduce(DataFrame.unionByName, ledgers)
+        .join(uses, "file", "left")
+        .selectExpr(
+            "* EXCEPT (valid, used, waited)",
+            f"IF(source = '{GEOCODES.source}', coalesce(used, 0), valid) AS accepted",
+            "coalesce(waited, 0) AS waited",
         )
-        mark_loaded()
+    )
 
 
 def ingest_snapshots(landing: Landing, warehouse: Warehouse, as_of: datetime, keep_newer: bool = False) -> None:
@@ -52,10 +89,16 @@ def ingest_snapshots(landing: Landing, warehouse: Warehouse, as_of: datetime, ke
 
     A station takes the run's last entry, however old; with `keep_newer`, only if no earlier run had a newer one.
     """
-    _load_new_payloads(landing, warehouse, SNAPSHOTS, lambda polls: store_polls(polls, warehouse, as_of, keep_newer))
 
+    def load(polls: DataFrame, tally: Tally) -> None:
+        store_polls(polls, warehouse, as_of, keep_newer, tally)
+
+    load_new_files(landing, warehouse, SNAPSHOTS, as_of, load)
 
-def store_polls(polls: DataFrame, warehouse: Warehouse, as_of: datetime, keep_newer: bool = False) -> DataFrame:
+
+def store_polls(
+    polls: DataFrame, warehouse: Warehouse, as_of: datetime, keep_newer: bool = False, tally: Tally = _no_tally
+) -> DataFrame:
     """Make the four independent writes that `polls` call for, and return their valid entries."""
 
     def store_entries() -> DataFrame:
@@ -66,6 +109,7 @@ def store_polls(polls: DataFrame, warehouse: Warehouse, as_of: datetime, keep_ne
             lambda: append_docks(entries, warehouse),
             lambda: upsert_stations(entries, warehouse, as_of, keep_newer),
             lambda: quarantine(checked, SNAPSHOTS, warehouse),
+            lambda: tally(checked),
         )
         return entries
 
@@ -106,33 +150,55 @@ def repair_docks(warehouse: Warehouse, start: datetime | None = None, end: datet
     return lost.drop(*DOCKS.lineage)
 
 
-def resolve_locations(landing: Landing, warehouse: Warehouse) -> None:
+def resolve_locations(landing: Landing, warehouse: Warehouse, as_of: datetime | None = None) -> None:
     """Give each unlocated station the place from its earliest readable geocode response.
 
-    A stored location is never revised, even one without a place. A station without a usable
-    response stays pending, and a response for a station that isn't known yet is used once it is.
+    This never revises a stored location, even one without a place. A station without a usable response stays
+    pending. The answer for a station that isn't known yet is used once it is, even if its file has gone by then.
     """
+    as_of = as_of or local_now(warehouse.zone)
+    store_geocode_answers(landing, warehouse, as_of)
     table = warehouse.table(STATION_LOCATIONS)
-    responses = distinct_payloads(landing.read(GEOCODES), GEOCODES, warehouse.zone)
     with scratch_scope(warehouse.spark):
-        places = checkpoint(locations.response_places(responses))
-        answers = locations.first_answers(places, warehouse.read(STATIONS), table.read())
+        answers = locations.first_answers(warehouse.read(GEOCODE_ANSWERS), warehouse.read(STATIONS), table.read())
+        answers = checkpoint(answers.withColumn("located_at", wall_clock(as_of)))
         run_together(
             warehouse.spark,
             lambda: table.append(assign_ids(accepted(answers), table.highest_id(), ["station_id"])),
-            lambda: quarantine(places.where("NOT readable").unionByName(answers), GEOCODES, warehouse),
+            lambda: quarantine(answers, GEOCODES, warehouse),
         )
 
 
+def store_geocode_answers(landing: Landing, warehouse: Warehouse, as_of: datetime) -> None:
+    """Parse each newly landed geocode response, once, into `geocode_answers` or the quarantine."""
+
+    def load(responses: DataFrame, tally: Tally) -> None:
+        places = checkpoint(locations.response_places(responses))
+        run_together(
+            warehouse.spark,
+            lambda: warehouse.table(GEOCODE_ANSWERS).append_new(places.where("readable")),
+            lambda: quarantine(places.where("NOT readable"), GEOCODES, warehouse),
+            lambda: tally(places),
+        )
+
+    load_new_files(landing, warehouse, GEOCODES, as_of, load)
+
+
 def ingest_weather(landing: Landing, warehouse: Warehouse, as_of: datetime, keep_newer: bool = False) -> None:
     """Load landed weather responses, labelling each hour observed or predicted.
 
     An hour overwrites what is stored for its postal code and time; with `keep_newer`, only if it was fetched later.
     """
-    _load_new_payloads(landing, warehouse, FORECASTS, lambda new: upsert_weather(new, warehouse, as_of, keep_newer))
+
+    def load(responses: DataFrame, tally: Tally) -> None:
+        upsert_weather(responses, warehouse, as_of, keep_newer, tally)
+
+    load_new_files(landing, warehouse, FORECASTS, as_of, load)
 
 
-def upsert_weather(responses: DataFrame, warehouse: Warehouse, as_of: datetime, keep_newer: bool = False) -> None:
+def upsert_weather(
+    responses: DataFrame, warehouse: Warehouse, as_of: datetime, keep_newer: bool = False, tally: Tally = _no_tally
+) -> None:
     """Upsert the valid hours of `responses` that have a date, and quarantine the rest."""
     with scratch_scope(warehouse.spark):
         checked = checkpoint(require_date(weather.explode_weather_hours(responses), "epoch", "time"))
@@ -141,4 +207,5 @@ def upsert_weather(responses: DataFrame, warehouse: Warehouse, as_of: datetime,
             warehouse.spark,
             lambda: warehouse.table(WEATHER).upsert(latest, as_of, keep_newer),
             lambda: quarantine(checked, FORECASTS, warehouse),
+            lambda: tally(checked),
         )

@@ -77,9 +77,9 @@ def distinct_zips(locations: DataFrame) -> DataFrame:
     )
 
 
-def first_answers(places: DataFrame, stations: DataFrame, locations: DataFrame) -> DataFrame:
-    """For each unlocated station, the place from its earliest readable response, if there is one."""
-    earliest = first_per_key(places.where("readable"), ["station_id"], ["fetched_at", "response_id"])
+def first_answers(answers: DataFrame, stations: DataFrame, locations: DataFrame) -> DataFrame:
+    """For each unlocated station, the earliest of `answers`, the places of readable responses, if it has one."""
+    earliest = first_per_key(answers, ["station_id"], ["fetched_at", "response_id"])
     return earliest.join(anti_join_located(stations, locations), "station_id", "left_semi")
 
 

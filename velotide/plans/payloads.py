@@ -25,17 +25,19 @@ def distinct_payloads(deliveries: DataFrame, feed: Feed, zone: str = LOCAL_ZONE)
     return payloads.withColumn("created_at", epoch_to_local("fetched_at", zone))
 
 
-def store_payloads(deliveries: DataFrame, feed: Feed, zone: str = LOCAL_ZONE) -> DataFrame:
-    """Like `distinct_payloads`, but checkpointed for several readers, and without sorting or shuffling the bodies.
+def first_deliveries(deliveries: DataFrame, loaded: DataFrame, feed: Feed, zone: str = LOCAL_ZONE) -> DataFrame:
+    """Like `distinct_payloads`, but without those whose id is `loaded`, and without sorting or shuffling the bodies.
 
-    Deliveries are stored as they come. Repeats are found on the id column alone, and skipped on reading.
+    `deliveries` must be stored, each with a unique `row` and its `file`. A payload keeps the oldest file that has it.
+    Repeats are found on these narrow columns alone, and skipped on reading.
     """
-    rows = checkpoint(deliveries.select(*feed.envelope, F.monotonically_increasing_id().alias("row")))
-    counts = rows.groupBy(feed.payload_id).agg(F.count("*").alias("deliveries"), F.min("row").alias("first_row"))
-    repeats = broadcast_if_small(counts.where("deliveries > 1"))
-    firsts = rows.join(repeats, feed.payload_id, "left").where("first_row IS NULL OR first_row = row")
+    first_row = F.expr("min_by(row, struct(file.modified, file.path, row)) AS first_row")
+    counts = deliveries.groupBy(feed.payload_id).agg(F.count("*").alias("deliveries"), first_row)
+    known = loaded.selectExpr(feed.payload_id, "true AS known")
+    repeats = broadcast_if_small(checkpoint(counts.join(known, feed.payload_id, "left").where("deliveries > 1 OR known")))
+    firsts = deliveries.join(repeats, feed.payload_id, "left").where("known IS NULL AND coalesce(first_row, row) = row")
     once = F.expr("coalesce(deliveries, 1) AS deliveries")
-    return firsts.select(*feed.envelope, once, epoch_to_local("fetched_at", zone).alias("created_at"))
+    return firsts.select(*feed.envelope, "file", once, epoch_to_local("fetched_at", zone).alias("created_at"))
 
 
 def _with_fields(rows: DataFrame, struct: str) -> DataFrame:

@@ -9,13 +9,19 @@ A file must appear whole: write it under a name that starts with `_` or `.`, the
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
 
-from velotide.files import Files
+from velotide.files import Files, literal_path
 from velotide.schemas import Feed, ddl
 
 _RAW_LINE = "raw_line"
 _OPTIONS = {"recursiveFileLookup": "true", "mode": "PERMISSIVE", "columnNameOfCorruptRecord": _RAW_LINE}
+_FILE = """struct(
+    _metadata.file_path AS path, _metadata.file_size AS bytes, unix_millis(_metadata.file_modification_time) AS modified
+) AS file"""
 
 
 class Landing:
@@ -31,11 +37,16 @@ class Landing:
 
     def read(self, feed: Feed) -> DataFrame:
         """Every landed delivery of `feed`. A feed that has no folder yet has no deliveries."""
-        files = Files(self.spark, self.root)
-        if not files.exists(self.root):
-            raise FileNotFoundError(f"no landing area at {self.root}")
-        folders = [self.folder(feed)] if files.exists(self.folder(feed)) else []
-        return _envelopes(self.spark.read.schema(_line_schema(feed)).options(**_OPTIONS).json(folders), feed)
+        return _envelopes(self._lines(feed, self._folders(feed)), feed)
+
+    def files(self, feed: Feed) -> DataFrame:
+        """Each landed `file` of `feed` that isn't empty, as its path, size and time. None of them is opened."""
+        listing = self.spark.read.format("binaryFile").option("recursiveFileLookup", "true")
+        return listing.load(self._folders(feed)).selectExpr(_FILE)
+
+    def read_files(self, feed: Feed, paths: Iterable[str]) -> DataFrame:
+        """The deliveries in those of the `files` that have the given `paths`, each with its `file`."""
+        return _envelopes(self._lines(feed, [literal_path(unquote(path)) for path in paths]), feed, _FILE)
 
     def watch(self, feed: Feed) -> DataFrame:
         """The deliveries of `feed` as a stream."""
@@ -49,12 +60,21 @@ class Landing:
         """Land `payloads` as new files."""
         payloads.select(*feed.envelope).write.mode("append").json(self.folder(feed))
 
+    def _folders(self, feed: Feed) -> list[str]:
+        files = Files(self.spark, self.root)
+        if not files.exists(self.root):
+            raise FileNotFoundError(f"no landing area at {self.root}")
+        return [self.folder(feed)] if files.exists(self.folder(feed)) else []
+
+    def _lines(self, feed: Feed, paths: list[str]) -> DataFrame:
+        return self.spark.read.schema(_line_schema(feed)).options(**_OPTIONS).json(paths)
+
 
 def _line_schema(feed: Feed) -> str:
     return ddl({**feed.envelope, _RAW_LINE: "string"})
 
 
-def _envelopes(lines: DataFrame, feed: Feed) -> DataFrame:
+def _envelopes(lines: DataFrame, feed: Feed, *extra: str) -> DataFrame:
     """The envelope columns of landed lines.
 
     A torn line, or one without its id or fetch time, must neither stop a load nor vanish. It becomes
@@ -67,4 +87,5 @@ def _envelopes(lines: DataFrame, feed: Feed) -> DataFrame:
         "fetched_at": "0",
         "body": f"concat('damaged line: ', {text})",
     }
-    return lines.selectExpr(*(f"IF({intact}, {name}, {stand_ins.get(name, name)}) AS {name}" for name in feed.envelope))
+    envelope = (f"IF({intact}, {name}, {stand_ins.get(name, name)}) AS {name}" for name in feed.envelope)
+    return lines.selectExpr(*envelope, *extra)
