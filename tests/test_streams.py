@@ -258,9 +258,9 @@ def test_upkeep_never_makes_a_stopped_monitor_count_a_reading_twice(spark, wareh
 
     store(warehouse, STATION_LOCATIONS, [location(1, 1, "10001")])
     resume(reading(1, 1, at("23:59")))
-    assert merge_small_files(warehouse, at("06:00", days=1)) == {at("23:59").date()}
-    resume(reading(2, 1, at("03:00", days=1)))
-    assert merge_small_files(warehouse, at("07:00", days=1)) == set()
-    resume(reading(3, 1, at("09:00", days=1)))
+    store(warehouse, DOCKS, [reading(2, 1, at("22:30"))])
+    assert rows_of(merge_small_files(warehouse, at("06:00", days=1)), "files_before", "files_after") == [(2, 1)]
+    resume(reading(3, 1, at("03:00", days=1)))
+    resume(reading(4, 1, at("09:00", days=1)))
     found = warehouse.read(spec) if spec.key else monitors.read_appended(warehouse, spec)
-    assert rows_of(found, "readings") == [(1,)] * (12 if spec.key else 2)
+    assert rows_of(found, "readings") == [(1,)] * (16 if spec.key else 3)

@@ -1,25 +1,142 @@
-"""Keeping the stored tables quick to read."""
+"""Keeping the stored tables quick to read, by rewriting finished dates in few, even files.
+
+The rows of a date are numbered through its files, earliest file first, and consecutive ranges of equal length
+become the new files. That takes one shuffle, in which no key plays a part, so a flooding station can't skew it.
+"""
 
 from __future__ import annotations
 
-from datetime import date, datetime, timedelta
+import json
+from collections.abc import Mapping
+from datetime import date, datetime
+from functools import partial
+from itertools import accumulate, batched, chain
+from typing import NamedTuple
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from velotide.jobs.intake import LEDGERS, LOADED
+from velotide.jobs.quarantine import QUARANTINES
+from velotide.operators.digests import digests_by_date
+from velotide.operators.lookups import lookup_join
+from velotide.schemas import STORED_TABLES, TableSpec
+from velotide.session import run_together, scratch_scope, small_table
+from velotide.sources.spans import DATES_PER_WRITE
+from velotide.sources.warehouse import Table, Warehouse
+from velotide.streaming.availability import ENTRY_GROUPS, READING_GROUPS
+from velotide.streaming.runner import files_in_open_batches
+
+GROWING_TABLES = tuple(spec for spec in STORED_TABLES if spec.dated_by)
+BOOKKEEPING_TABLES = (*LEDGERS.values(), *LOADED.values(), *QUARANTINES.values(), READING_GROUPS, ENTRY_GROUPS)
+
+# A date's files are even if the fullest has at most this many times the rows of the emptiest.
+MAX_IMBALANCE = 1.25
+
+_LAYOUTS = "layouts"
+_REPORT = {
+    "table_name": "string",
+    "dt": "date",
+    "finished": "boolean",
+    **dict.fromkeys(["row_count", "files_before", "files_after", "fewest_rows", "most_rows"], "bigint"),
+}
+
+
+class Layout(NamedTuple):
+    """How the rows of one date are spread over its files."""
+
+    rows: int
+    files: int
+    fewest: int
+    most: int
+
+    def files_needed(self, target_rows: int) -> int:
+        """As few as hold the rows at `target_rows` each, but never more than there are."""
+        return min(-(-self.rows // target_rows), self.files)
+
+    def is_tidy(self, target_rows: int) -> bool:
+        """Whether there are no more files than needed, and they are even, or as even as whole rows allow."""
+        is_even = self.most <= max(MAX_IMBALANCE * self.fewest, self.fewest + 1)
+        return is_even and self.files == self.files_needed(target_rows)
 
-from velotide.schemas import DOCKS, STORED_TABLES
-from velotide.sources.warehouse import Warehouse
-from velotide.streaming.monitors import monitors_have_closed
 
+def merge_small_files(
+    warehouse: Warehouse, as_of: datetime, target_rows: int = 5_000_000, bookkeeping: bool = False
+) -> DataFrame:
+    """Rewrite the dates before that of `as_of` in even files, as few as hold them at `target_rows` each.
 
-def merge_small_files(warehouse: Warehouse, as_of: datetime, days: int = 1) -> set[date]:
-    """Rewrite the `days` dates before that of `as_of` in files of an even size. No row changes.
+    No row changes: the new files take over only once they have been read back and found to hold the same rows. A
+    tidy date is left alone, and one whose files are those of the last run isn't even read. With `bookkeeping`, the
+    ledgers, the quarantines and the streams' memory are merged too. Returns per table and date its rows, its files
+    before and after, and the rows of the emptiest and the fullest.
 
-    Every load adds files to its date, so this is worth running once a day. A stream that watches `docks` sees
-    rewritten readings again, so a date's readings are left alone while a monitor, running or stopped, would still
-    count them. Those dates are returned; a later run with enough `days` catches up on them.
+    Streams neither miss nor repeat a reading for this, however long they are stopped. Only a date in which a stream
+    has begun a batch and not finished it waits for the next run.
     """
-    wanted = {as_of.date() - timedelta(days=back) for back in range(1, days + 1)}
-    still_counted = {day for day in wanted if not monitors_have_closed(warehouse, day)}
-    for spec in STORED_TABLES:
-        if spec.dated_by is not None:
-            table = warehouse.table(spec)
-            table.replace_dates(table.read(wanted - still_counted if spec is DOCKS else wanted), rebalance=True)
-    return still_counted
+    if target_rows < 1:
+        raise ValueError(f"target_rows must be at least 1, got {target_rows}")
+    in_use = files_in_open_batches(warehouse)
+    specs = GROWING_TABLES + (BOOKKEEPING_TABLES if bookkeeping else ())
+    merges = (partial(_merge_table, warehouse, spec, as_of.date(), target_rows, in_use) for spec in specs)
+    return small_table(warehouse.spark, chain.from_iterable(run_together(warehouse.spark, *merges)), _REPORT)
+
+
+def _merge_table(warehouse: Warehouse, spec: TableSpec, today: date, target_rows: int, in_use: set[str]) -> list[tuple]:
+    table = warehouse.table(spec)
+    before = _layouts(table)
+    untidy = [day for day, layout in sorted(before.items()) if day < today and not layout.is_tidy(target_rows)]
+    free = [day for day in untidy if in_use.isdisjoint(name.rpartition("/")[2] for name in table.files([day]))]
+    for days in batched(free, DATES_PER_WRITE):
+        with scratch_scope(warehouse.spark):
+            _rewrite(table, {day: before[day].files_needed(target_rows) for day in days})
+    return [
+        (spec.name, day, day < today, after.rows, before[day].files, after.files, after.fewest, after.most)
+        for day, after in sorted(_layouts(table).items())
+    ]
+
+
+def _layouts(table: Table) -> dict[date, Layout]:
+    """Each date's layout. It is noted under the date's version, so only dates whose files have changed are read."""
+    versions = table.versions()
+    try:
+        known = json.loads(table.read_note(_LAYOUTS))
+    except json.JSONDecodeError:
+        known = {}
+    if changed := [day for day, version in versions.items() if version not in known]:
+        sizes = _file_sizes(table.read_files(table.files(changed)), table.spec)
+        measured = sizes.groupBy("dt").agg(F.sum("size"), F.count("*"), F.min("size"), F.max("size")).collect()
+        known |= {versions[day]: layout for day, *layout in measured}
+        table.write_note(_LAYOUTS, json.dumps({version: known.get(version) for version in versions.values()}))
+    return {day: Layout(*known[version]) for day, version in versions.items() if known.get(version)}
+
+
+def _file_sizes(rows: DataFrame, spec: TableSpec) -> DataFrame:
+    sizes = rows.groupBy("_file").agg(F.count("*").alias("size"), F.min(spec.dated_by).alias("earliest"))
+    return sizes.withColumn("dt", F.to_date("earliest"))
+
+
+def _rewrite(table: Table, wanted: Mapping[date, int]) -> None:
+    """Replace all files of some dates by the `wanted` number each, whose sizes differ by at most one row."""
+    spec, names = table.spec, table.files(wanted)
+    rows = table.read_files(names)
+    first_slots = accumulate(wanted.values(), initial=0)
+    slots = small_table(table.spark, zip(wanted, wanted.values(), first_slots), {"dt": "date", "n": "int", "at": "int"})
+    whole_date = Window.partitionBy("dt")
+    so_far = whole_date.orderBy("earliest", "_file")
+    place = F.struct(
+        "n",
+        "at",
+        (F.sum("size").over(so_far) - F.col("size")).alias("before"),
+        F.sum("size").over(whole_date).alias("total"),
+    )
+    places = _file_sizes(rows, spec).join(F.broadcast(slots), "dt").select("_file", place.alias("_place"))
+    slot = F.expr("int(_place.at + (_place.before + _row) * _place.n DIV _place.total)")
+    dealt = lookup_join(rows, places, ["_file"]).repartitionById(sum(wanted.values()), slot)
+
+    def check(staged: DataFrame) -> None:
+        both = rows.select(staged.columns), staged
+        old, new = run_together(table.spark, *(partial(digests_by_date, some, spec.dated_by) for some in both))
+        if differing := sorted(str(day) for day in old | new if old.get(day) != new.get(day)):
+            raise RuntimeError(f"merging would change {spec.name} on {', '.join(differing)}; its files were kept")
+
+    table.swap_files(names, dealt, check)

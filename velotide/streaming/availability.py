@@ -18,6 +18,7 @@ from velotide.jobs.loads import store_polls
 from velotide.jobs.rollups import describe, roll_up, upsert_availability
 from velotide.operators.lookups import lookup_join
 from velotide.plans.availability import (
+    GROUP_KEY,
     closing_groups,
     combine_groups,
     hourly_weather,
@@ -35,6 +36,7 @@ from velotide.schemas import (
     WEATHER,
     WEATHER_COPIES,
     TableSpec,
+    ddl,
 )
 from velotide.session import checkpoint
 from velotide.sources.landing import Landing
@@ -53,11 +55,20 @@ ENRICHED_READINGS = TableSpec(
 )
 
 
+def _groups_spec(name: str, /, **latest: str) -> TableSpec:
+    columns = {column: AVAILABILITY.columns[column] for column in (*GROUP_KEY, "available_bikes", "available_docks")}
+    return TableSpec(name, columns | {"latest": f"struct<{ddl(latest)}>"}, dated_by="time_interval")
+
+
+READING_GROUPS = _groups_spec("reading_groups", created_at="timestamp_ntz", id="bigint")
+ENTRY_GROUPS = _groups_spec("entry_groups", created_at="timestamp_ntz", **STATIONS.lineage, name="string")
+
+
 def stream_availability(readings: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
     """Keep `availability` up to date with a stream of readings, open intervals included."""
 
     def revise(batch: DataFrame) -> None:
-        for span, groups in _with_earlier_batches(rollup_intervals(batch), warehouse, "reading_groups"):
+        for span, groups in _with_earlier_batches(rollup_intervals(batch), warehouse, READING_GROUPS):
             roll_up(_regroup(groups), warehouse, local_now(warehouse.zone), span)
 
     return for_each_batch(readings, revise, warehouse, "availability", every)
@@ -71,7 +82,7 @@ def stream_feed_to_availability(landing: Landing, warehouse: Warehouse, every: s
         entries = store_polls(checkpoint(polls), warehouse, now, keep_newer=True)
         named = entries.where("name IS NOT NULL").withColumnRenamed("status", "station_status")
         new_groups = rollup_intervals(named, order=("created_at", *ENTRY_ORDER, "name"))
-        for span, groups in _with_earlier_batches(new_groups, warehouse, "entry_groups"):
+        for span, groups in _with_earlier_batches(new_groups, warehouse, ENTRY_GROUPS):
             rows = describe(closing_groups(_regroup(groups)), warehouse, span)
             upsert_availability(rows.withColumn("station_name", F.col("latest.name")), warehouse, now, span)
 
@@ -97,9 +108,11 @@ def stream_enrich_readings(readings: DataFrame, warehouse: Warehouse, every: str
     return for_each_batch(readings, enrich, warehouse, "enriched_readings", every)
 
 
-def _with_earlier_batches(groups: DataFrame, warehouse: Warehouse, memory: str) -> Iterator[tuple[Span, DataFrame]]:
+def _with_earlier_batches(
+    groups: DataFrame, warehouse: Warehouse, memory: TableSpec
+) -> Iterator[tuple[Span, DataFrame]]:
     """Span by span, add `groups` to the table `memory`, and yield them with the earlier groups of their intervals."""
-    seen = warehouse.table(TableSpec(memory, dict(groups.dtypes), dated_by="time_interval"))
+    seen = warehouse.table(memory)
     groups = checkpoint(groups)
     for span in spans_of(groups, "time_interval"):
         new = within(groups, "time_interval", *span)

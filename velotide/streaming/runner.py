@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import json
 from collections.abc import Callable
-from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -23,16 +22,20 @@ def start(writer: DataStreamWriter, warehouse: Warehouse, name: str, every: str
     return writer.option("checkpointLocation", warehouse.checkpoint_folder(name)).trigger(**trigger).start()
 
 
-def committed_watermark(warehouse: Warehouse, name: str) -> datetime | None:
-    """The watermark under which the stream `name` finished its last batch; None if it has never begun one."""
-    folder = warehouse.checkpoint_folder(name)
-    files = Files(warehouse.spark, folder)
-    if not files.names(f"{folder}/offsets"):
-        return None
-    if not (batches := [int(batch) for batch in files.names(f"{folder}/commits")]):
-        return datetime.min
-    _version, details, *_offsets = files.read_text(f"{folder}/offsets/{max(batches)}").splitlines()
-    return datetime(1970, 1, 1) + timedelta(milliseconds=json.loads(details)["batchWatermarkMs"])
+def files_in_open_batches(warehouse: Warehouse) -> set[str]:
+    """The names of the files in batches that a stream has begun and not finished. It will read them where they are."""
+    files, found = Files(warehouse.spark, warehouse.root), set()
+    for folder in map(warehouse.checkpoint_folder, files.names(warehouse.checkpoint_folder(""))):
+        finished = -1
+        if commits := [int(batch) for batch in files.names(f"{folder}/commits")]:
+            _version, _details, offset, *_ = files.read_text(f"{folder}/offsets/{max(commits)}").splitlines()
+            finished = json.loads(offset)["logOffset"] if "logOffset" in offset else finished
+        for batch in files.names(f"{folder}/sources/0"):
+            if int(batch.removesuffix(".compact")) > finished:
+                _version, *lines = files.read_text(f"{folder}/sources/0/{batch}").splitlines()
+                entries = (entry for entry in map(json.loads, lines) if entry.get("batchId", -1) > finished)
+                found |= {entry["path"].rpartition("/")[2] for entry in entries}
+    return found
 
 
 def for_each_batch(
