@@ -161,6 +161,7 @@ def build(folder, seed=7):
         for time in quarters
         if chance.random() < 0.9
     ]
+    answered = [10, epoch(starts[0])]
     contents = {
         schemas.STATIONS: [
             station(id, name=pick(NAMES), latitude=latitude, longitude=longitude, total_docks=pick([None, 0, 9, 30]))
@@ -189,7 +190,7 @@ def build(folder, seed=7):
         schemas.FORECASTS: landed(forecasts, "response_id"),
         schemas.GEOCODES: landed(
             [
-                geocode(id, pick(listed), *(some_result() for _ in range(pick([0, 1, 3]))), fetched_at=pick([10, 20]))
+                geocode(id, pick(listed), *(some_result() for _ in range(pick([0, 1, 3]))), fetched_at=pick(answered))
                 for id in ids(40)
             ],
             "response_id",

@@ -4,7 +4,8 @@ import pytest
 
 from tests.support import at, component, entry, epoch, forecast, geocode, hour, poll, rows_of
 from velotide import cli
-from velotide.schemas import AVAILABILITY, FORECASTS, GEOCODES, SNAPSHOTS
+from velotide.jobs.publishing import read_published
+from velotide.schemas import AVAILABILITY, DOCKS, FORECASTS, GEOCODES, SNAPSHOTS
 from velotide.streaming.availability import ENRICHED_READINGS
 
 
@@ -16,7 +17,7 @@ def test_every_command_explains_itself(function, capsys):
     assert inspect.getdoc(function).split()[0] in capsys.readouterr().out
 
 
-def test_from_landed_files_to_a_report(spark, landing, warehouse):
+def test_from_landed_files_to_a_report_and_on_to_retention(spark, landing, warehouse, tmp_path):
     def run(command):
         cli.main([*command.split(), "--tables", warehouse.root], spark)
 
@@ -37,3 +38,12 @@ def test_from_landed_files_to_a_report(spark, landing, warehouse):
 
     warehouse.create_views()
     assert rows_of(spark.sql("SELECT name FROM availability JOIN stations ON id = station_id")) == [("Station 1",)]
+
+    landing.drop(GEOCODES, geocode(2, 1, [component("10001", "postal_code")], fetched_at=epoch(at("13:00"))))
+    run(f"restate-places --landing {landing.root}")
+    for upkeep in ("landed-files", "merge-small-files --bookkeeping", "expire-old-readings --reading-days 30"):
+        run(upkeep)
+    run(f"publish-availability --destination {tmp_path / 'outside'}")
+    assert spark.read.parquet(f"{warehouse.root}/reports/landed_files").count() == 4
+    assert warehouse.read(DOCKS).isEmpty()
+    assert rows_of(read_published(spark, tmp_path / "outside"), "zip", "edition") == [("10001", 1)]

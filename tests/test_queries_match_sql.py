@@ -49,6 +49,8 @@ DEFINITIONS = {
     availability.refresh_weather_day_of_month: availability_sql.DAY_OF_MONTH_REFRESHES,
     availability.fill_missing_weather: availability_sql.FILLED_WEATHER,
     availability.fill_missing_places: availability_sql.FILLED_PLACES,
+    availability.restate_places: availability_sql.RESTATED_PLACES,
+    availability.expire_old_readings: availability_sql.RETENTION_COUNTS,
     streams.stream_docks: streams_sql.POLLED_READINGS,
     streams.stream_upsert_stations: streams_sql.CURRENT_STATIONS,
     streams.stream_upsert_weather: streams_sql.CURRENT_WEATHER,

@@ -18,7 +18,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from velotide.functions.clock import LOCAL_ZONE, local_now
-from velotide.jobs import corrections, cycle, imports, loads, products, quarantine, requests, rollups, upkeep
+from velotide.jobs import (
+    corrections,
+    cycle,
+    imports,
+    loads,
+    products,
+    publishing,
+    quarantine,
+    requests,
+    restatement,
+    retention,
+    rollups,
+    upkeep,
+)
 from velotide.models import demand, outlook
 from velotide.models import weather as weather_models
 from velotide.plans.payloads import distinct_payloads
@@ -37,6 +50,7 @@ from velotide.streaming import monitors
 
 JOBS = (
     cycle.run_update_cycle,
+    loads.load_landed_files,
     loads.ingest_snapshots,
     loads.resolve_locations,
     loads.ingest_weather,
@@ -47,6 +61,7 @@ JOBS = (
     corrections.refresh_weather,
     corrections.fill_missing_weather,
     corrections.fill_missing_places,
+    restatement.restate_places,
     requests.request_geocodes,
     requests.request_forecasts,
     requests.request_missing_weather,
@@ -56,6 +71,8 @@ JOBS = (
     imports.migrate_stored_tables,
     imports.import_from_database,
     upkeep.merge_small_files,
+    retention.expire_old_readings,
+    publishing.publish_availability,
     products.write_station_history,
     products.write_compact_readings,
     products.write_station_sketches,
@@ -81,6 +98,7 @@ STREAMS = (
 
 # A report's result replaces the table `reports/<name>` of the warehouse.
 REPORTS = (
+    loads.landed_files,
     quality.rollup_reading_accounting,
     quality.feed_health,
     quality.feed_schema_drift,
@@ -146,6 +164,9 @@ _OPTIONS = {
     "days_ago": {"type": int, "nargs": "+"},
     "include_start": {"action": "store_true"},
     "keep_newer": {"action": "store_true"},
+    "report_only": {"action": "store_true"},
+    "bookkeeping": {"action": "store_true"},
+    "destination": {"required": True, "metavar": "FOLDER"},
     "match": {"choices": MATCHES},
     "only": {"choices": cycle.CYCLE},
     "run_id": {},

@@ -9,12 +9,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from velotide.functions.clock import local_now, wall_clock
-from velotide.jobs import corrections, rollups
+from velotide.jobs import corrections, restatement, retention, rollups
 from velotide.plans.availability import hour_slice
 from velotide.plans.refresh import DAY_OF_MONTH, refresh_forecasts
-from velotide.queries.defaults import EXPORTED_AT, REFRESHED_AT
+from velotide.queries.defaults import ALL_LOADED_AT, EXPIRED_AT, EXPORTED_AT, REFRESHED_AT
 from velotide.queries.inputs import trial
-from velotide.schemas import AVAILABILITY, DOCKS, STATION_LOCATIONS, STATIONS, WEATHER, WEATHER_COPIES
+from velotide.schemas import (
+    AVAILABILITY,
+    DOCKS,
+    GEOCODES,
+    STATION_LOCATIONS,
+    STATIONS,
+    STATIONS_RAW,
+    WEATHER,
+    WEATHER_COPIES,
+)
 from velotide.sources.warehouse import Warehouse
 
 _ROLLUP_TABLES = (DOCKS, STATIONS, STATION_LOCATIONS, WEATHER, AVAILABILITY)
@@ -88,6 +97,22 @@ def fill_missing_places(spark: SparkSession, folder: str) -> DataFrame:
         return filled.select(*AVAILABILITY.key, "zip", "borough", "hood", *WEATHER_COPIES)
 
 
+def restate_places(spark: SparkSession, folder: str, as_of: datetime = ALL_LOADED_AT) -> DataFrame:
+    """Apply newer geocode answers to located stations; return the restated rows with their former postal code."""
+    with trial(spark, folder, AVAILABILITY, STATION_LOCATIONS, WEATHER) as (export, warehouse):
+        restatement.restate_places(export.land(GEOCODES), warehouse, as_of)
+    rows = warehouse.read(AVAILABILITY).hint("merge").join(warehouse.read(restatement.RESTATED_ROWS), [*AVAILABILITY.key])
+    return rows.select(*AVAILABILITY.key, "response_id", "old_zip", "zip", "borough", "hood", *WEATHER_COPIES)
+
+
+def expire_old_readings(
+    spark: SparkSession, folder: str, as_of: datetime = EXPIRED_AT, reading_days: int = 3, poll_hours: int = 2
+) -> DataFrame:
+    """Roll up and remove old readings and archived polls; return what became of each table's dates."""
+    with trial(spark, folder, STATIONS_RAW, *_ROLLUP_TABLES) as (_, warehouse):
+        return retention.expire_old_readings(warehouse, as_of, reading_days, poll_hours)
+
+
 def _rows_stamped_by(job: Callable[[Warehouse, datetime], object], warehouse: Warehouse) -> DataFrame:
     """Run a correction as of now, a time that no exported row bears, and read back the rows it changed."""
     now = local_now(warehouse.zone)

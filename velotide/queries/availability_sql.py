@@ -1,6 +1,16 @@
 """What the jobs that build and correct availability return, in DuckDB SQL."""
 
-from velotide.queries.inputs_sql import PLACES, SKY, WEATHER_COLUMNS, each, intervals_of
+from velotide.queries.inputs_sql import (
+    ANSWERS,
+    PLACES,
+    SKY,
+    WEATHER_COLUMNS,
+    each,
+    entries_of,
+    intervals_of,
+    local,
+    quarter,
+)
 
 OVERWRITTEN = f"""station_status, latitude, longitude, zip, borough, hood, available_bikes, available_docks,
     {WEATHER_COLUMNS}"""
@@ -84,3 +94,47 @@ SELECT station_id, time_interval, p.zip, p.borough, p.hood, {each("IF(w.zip IS N
 FROM availability a JOIN places p USING (station_id) LEFT JOIN sky w ON w.zip = p.zip AND {SAME_HOUR}
 WHERE coalesce(a.zip, a.borough, a.hood) IS NULL AND coalesce(p.zip, p.borough, p.hood) IS NOT NULL
 """
+
+RESTATED_PLACES = f"""
+WITH {ANSWERS}, {SKY},
+located AS (SELECT station_id, arg_min(created_at, id) AS since FROM station_locations GROUP BY ALL),
+newer AS (
+    SELECT * FROM answers JOIN located USING (station_id)
+    WHERE fits AND zip IS NOT NULL AND {local("fetched_at")} > since
+    QUALIFY row_number() OVER (PARTITION BY station_id ORDER BY fetched_at DESC, response_id DESC) = 1
+)
+SELECT station_id, time_interval, response_id, a.zip AS old_zip, p.zip, p.borough, p.hood_1 AS hood,
+    {each("IF(a.zip = p.zip, a.#, w.#) AS #", WEATHER_COLUMNS)}
+FROM availability a JOIN newer p USING (station_id) LEFT JOIN sky w ON w.zip = p.zip AND {SAME_HOUR}
+WHERE a.zip IS DISTINCT FROM p.zip OR a.borough IS DISTINCT FROM p.borough OR a.hood IS DISTINCT FROM p.hood_1
+"""
+
+RETENTION_COUNTS = f"""
+WITH {entries_of("(SELECT id AS archive_id, data AS body, created_at FROM stations_raw)")},
+readings AS (
+    SELECT d.*, d.created_at < TIMESTAMP '2024-11-01' AS old, s.name IS NOT NULL AS named,
+        a.updated_at IS NULL AS missing, coalesce(a.updated_at >= time_interval + INTERVAL 15 MINUTES, false) AS covered
+    FROM (SELECT station_id, created_at, {quarter("created_at")} AS time_interval FROM docks) d
+    LEFT JOIN availability a USING (station_id, time_interval)
+    LEFT JOIN stations s ON s.id = d.station_id
+),
+fates (table_name, time, fate) AS (
+    SELECT 'docks', created_at, CASE WHEN NOT old THEN 'kept' WHEN covered OR named THEN 'removed' ELSE 'held' END
+    FROM readings
+    UNION ALL
+    SELECT 'stations_raw', created_at,
+        CASE WHEN created_at >= TIMESTAMP '2024-11-04 17:00:00' THEN 'kept'
+            WHEN id IN (SELECT archive_id FROM entries ANTI JOIN docks USING (station_id, created_at)) THEN 'held'
+            ELSE 'removed' END
+    FROM stations_raw
+    UNION ALL
+    SELECT 'availability', time_interval, 'kept' FROM availability
+    UNION ALL
+    SELECT 'availability', time_interval, 'added' FROM readings WHERE old AND named AND missing
+    GROUP BY station_id, time_interval
+)
+SELECT table_name, time::DATE AS dt, count(*) FILTER (fate <> 'added') AS rows_before,
+    {each("count(*) FILTER (fate = '#') AS rows_#", "added, removed, held")},
+    count(*) FILTER (fate <> 'removed') AS rows_after
+FROM fates GROUP BY ALL
+"""
