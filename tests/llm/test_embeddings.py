@@ -6,6 +6,7 @@ import pytest
 
 from tests.llm.support import by_id, smallest_reachable, with_clashes
 from velotide.llm.embeddings import group_similar_vectors, principal_axes
+from velotide.llm.tiles import Links, Rotation, Tile
 from velotide.session import setting
 
 
@@ -63,9 +64,25 @@ def test_single_precision_screening_loses_no_pair_just_above_the_threshold(spark
 
 
 def test_the_strongest_direction_comes_first(spark):
-    axes = principal_axes(vectors(spark, [(0, [0.0, 0.0, 2.0], 0), (1, [0.0, 0.0, -1.0], 0), (2, [9.0, 0.0, 0.0], 0)]))
+    rows = [(0, [0.0, 0.0, 2.0], 0), (1, [0.0, 0.0, -1.0], 0), (2, [9.0, 0.0, 0.0], 0)]
+    _, axes = principal_axes(vectors(spark, rows))
     assert np.abs(axes).argmax(axis=0).tolist() == [2, 0, 1]
 
 
+def test_a_stored_tile_gives_up_its_trailing_dimensions_only_for_a_hopeful_pair(tmp_path):
+    def tile(node, embedding):
+        rows = pa.table({"node": [node], "copies": [node], "embedding": [embedding]})
+        return Tile.of(rows, Rotation(np.eye(3), stage_width=1))
+
+    tile(5, [1.0, 0.1, 0.0]).save(str(tmp_path / "tile"))
+    links = Links({0: 1, 1: 1, 2: 1}, 0.9)
+    with Tile.open(str(tmp_path / "tile")) as stored:
+        links.compare(0, stored, 1, tile(6, [-1.0, 0.1, 0.0]))
+        assert list(stored) == ["heads"]
+        links.compare(0, stored, 2, tile(7, [1.0, 0.0, 0.1]))
+        assert "rotated" in stored and "given" not in stored
+    assert links.report().to_pydict() == {"node": [5, 7], "links": [7, 5], "root": [5, 5]}
+
+
 def test_an_empty_table_gives_no_rows(spark):
     assert group_similar_vectors(vectors(spark, []), 0.93, "label").isEmpty()

@@ -1,62 +1,46 @@
 """Near-duplicate vectors by exact cosine, compared tile against tile in the order of the principal axes.
 
 Rotating unit vectors onto their principal axes keeps every cosine and moves most of it into the leading
-dimensions. By Cauchy-Schwarz, the dimensions not yet added can contribute at most the product of their norms,
-so most pairs are given up after the first few. The first axis also orders the tiles, and a vector is sent
-only to those that lie within its reach along it.
+dimensions, so most pairs can be given up early (see `tiles`). The first axis also orders the tiles, and only those
+within reach of each other along it meet. Each vector is shuffled to its own tile and no further: tiles are stored
+once in the shared folder, and the tasks that compare them are sent only their names.
 """
 
 from __future__ import annotations
 
 import math
+import uuid
 from collections.abc import Iterator
-from itertools import combinations_with_replacement, product
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from velotide.files import Files
 from velotide.llm.batches import as_lists, prepare_workers
-from velotide.llm.components import join_roots, name_components
+from velotide.llm.components import name_components
 from velotide.llm.frames import numbered, salted_join, shuffle_partitions
-from velotide.session import checkpoint
+from velotide.llm.storage import absolute
+from velotide.llm.tiles import BLOCK_VECTORS, SLACK, Links, Rotation, Tile, unit_rows
+from velotide.session import checkpoint, replace_checkpoint, scratch_folder
 
 MAX_TILE_VALUES = 1 << 20
 
 # Only this many components are rotated, which bounds the broadcast axes at 8 MB. The rest keep their order.
 _MAX_AXES = 1024
-# The bound is tested after every stage of at least so many dimensions, on square blocks of so many vectors.
+# The bound is tested after every stage of at least so many dimensions.
 _MIN_STAGE_DIMENSIONS = 16
-_BLOCK_VECTORS = 512
 # Unrelated vectors can be given up once 1 - threshold of their energy is added. The first stage holds this multiple.
 _FIRST_STAGE_MARGIN = 2.5
-# How many entries of a matrix product cost as much as gathering one pair.
-_PRODUCTS_PER_GATHER = 32
 _SLAB_WIDTH = 1 / 64
-# Far more than the rounding error of a rotation.
-_SLACK = 1e-9
+# A unit of work is two bands of consecutive tiles, with up to about so many vectors each. It reports a vector once.
+_MAX_BAND_VECTORS = 1 << 18
 
-
-class _Block(NamedTuple):
-    """Vectors by position, as given, rotated at unit length, and the norm of what is left of them after each stage.
-
-    `heads` is the first stage followed by its residual, in single precision, so one product bounds all cosines.
-    """
-
-    positions: np.ndarray
-    given: np.ndarray
-    rotated: np.ndarray
-    residuals: np.ndarray
-    heads: np.ndarray
-
-    def split(self, chosen: np.ndarray) -> list[_Block]:
-        """The vectors that the mask `chosen` marks, in blocks."""
-        positions = self.positions[chosen]
-        runs = (positions[start : start + _BLOCK_VECTORS] for start in range(0, len(positions), _BLOCK_VECTORS))
-        return [_Block(*(part[run] for part in self)) for run in runs]
+_LINKS = "node long, links long, root long"
+_TILE = "family long, band long, last_band long, tile long, last_tile long, size long, name string"
 
 
 def group_similar_vectors(
@@ -68,10 +52,12 @@ def group_similar_vectors(
     `within`, if one is named. `n_links` counts a row's direct links, `component_id` is the smallest id it can
     reach, and `kept` says whether that is its own. No link is missed. Equal vectors are compared once, a task
     holds two tiles of up to about `max_tile_values` components, and it reports counts and groups instead of pairs.
+    The shared folder must be one that Arrow can open on every executor.
 
     A vector that is null, empty or zero, or has a null or non-finite component, links with nothing, nor does a
     row with a null `within`. Vectors of different lengths never link. Repeated rows link with each other. A null
-    id links as usual, but names no group and is never kept. Other columns are ignored.
+    id links as usual, but names no group and is never kept. Other columns are ignored, and an empty table gives no
+    rows.
     """
     if not 0 < threshold <= 1:
         raise ValueError("threshold must be above 0 and at most 1")
@@ -90,7 +76,7 @@ def group_similar_vectors(
         copies.agg(F.min("row").alias("node"), F.min("vec_id").alias("first_id"), F.count("*").alias("copies"))
     )
 
-    found = checkpoint(_compare_tiles(nodes, threshold, max_tile_values))
+    found = _find_links(nodes, threshold, max_tile_values)
     degrees = found.groupBy("node").agg(F.sum("links").alias("links"))
     named = name_components(nodes.drop("family", "embedding"), found.selectExpr("node AS a", "root AS b"))
     results = named.join(degrees, "node", "left").selectExpr(
@@ -103,8 +89,8 @@ def group_similar_vectors(
     return joined.withColumn("kept", F.expr("coalesce(vec_id = component_id, false)"))
 
 
-def principal_axes(vectors: DataFrame) -> np.ndarray:
-    """The eigenvectors of the second moments of all `embedding`s at unit length, as columns, strongest first."""
+def principal_axes(vectors: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """The eigenvalues and, as columns, eigenvectors of the second moments of all unit `embedding`s, strongest first."""
     width = min(vectors.agg(F.max(F.array_size("embedding"))).first()[0] or 1, _MAX_AXES)
 
     def moments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -118,120 +104,102 @@ def principal_axes(vectors: DataFrame) -> np.ndarray:
     sums = entries.groupBy("pos").agg(F.sum("col").alias("total")).toArrow().sort_by("pos")
     lower = np.zeros((width, width))
     lower[np.tril_indices(width)] = sums["total"].to_numpy() if len(sums) else 0
-    return np.linalg.eigh(lower).eigenvectors[:, ::-1].copy()
+    energies, axes = np.linalg.eigh(lower)
+    return energies[::-1], axes[:, ::-1].copy()
+
+
+def _find_links(nodes: DataFrame, threshold: float, max_tile_values: int) -> DataFrame:
+    """Stored, for each unit of work and linked `node` in it: the rows it `links` with, and its group's `root` there."""
+    spark, tasks = nodes.sparkSession, shuffle_partitions(nodes.sparkSession)
+    energies, axes = principal_axes(nodes)
+    enough = 1 + np.searchsorted(energies.cumsum(), _FIRST_STAGE_MARGIN * (1 - threshold) * energies.sum())
+    rotation = spark.sparkContext.broadcast(Rotation(axes, max(int(enough), _MIN_STAGE_DIMENSIONS)))
+    folder = absolute(scratch_folder(spark, "tiles"))
+
+    def within_tile(rows: pa.Table) -> pa.Table:
+        tile, links = Tile.of(rows, rotation.value), Links({0: len(rows)}, threshold)
+        links.compare(0, tile, 0, tile)
+        extent = {name: [pc.max(rows[name]).as_py()] for name in ("family", "band", "last_band", "tile", "last_tile")}
+        # Every attempt of a task writes a file of its own. A family's only tile meets no other, and needs none.
+        name, stored = f"{uuid.uuid4().hex}.npz", int(len(rows) < rows["family_size"][0].as_py())
+        if stored:
+            tile.save(f"{folder}/{name}")
+        entry = pa.table(extent | {"size": [len(rows)], "name": [name]})[:stored]
+        return pa.concat_tables([links.report(), entry], promote_options="default")
+
+    def between_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for own, others in zip(batch["own"], batch["others"]):
+                yield from _link_bands(folder, own.as_py(), others.as_py(), threshold).to_batches()
 
+    Files(spark, folder).make_folder(folder)
+    try:
+        placed = _in_slabs(nodes, rotation)
+        tiled = _in_tiles(placed, len(axes), threshold, max_tile_values).repartition(tasks, "family", "tile")
+        own = replace_checkpoint(placed, tiled.groupBy("family", "tile").applyInArrow(within_tile, f"{_LINKS}, {_TILE}"))
+        meetings = _band_pairs(own.where("name IS NOT NULL")).repartition(tasks).mapInArrow(between_tiles, _LINKS)
+        return checkpoint(meetings).unionByName(own.where("name IS NULL").select(meetings.columns))
+    finally:
+        Files(spark, folder).discard(folder)
 
-def _compare_tiles(nodes: DataFrame, threshold: float, max_tile_values: int) -> DataFrame:
-    """For each pair of tiles and linked `node` in it: the rows it `links` with, and a `root` for its group there."""
-    spark = nodes.sparkSession
-    axes = spark.sparkContext.broadcast(principal_axes(nodes))
 
-    def compare(pair: pa.Table) -> pa.Table:
-        return _link_tiles(pair, axes.value, threshold)
+def _in_slabs(nodes: DataFrame, rotation: Broadcast) -> DataFrame:
+    """Checkpoint the vectors with their thin `slab` across the first axis, of which a family has at most 129."""
 
-    pair = ["family", "first", "second"]
-    dealt = _deal_to_tile_pairs(nodes, axes, threshold, max_tile_values).repartition(shuffle_partitions(spark), *pair)
-    return dealt.groupBy(*pair).applyInArrow(compare, "node long, links long, root long")
+    @F.arrow_udf("int")
+    def slab(embeddings: pa.Array) -> pa.Array:
+        first_axis = rotation.value.axes[:, 0]
+        return pa.array(np.floor(_unit_heads(embeddings, len(first_axis)) @ first_axis / _SLAB_WIDTH).astype(np.int32))
 
+    return checkpoint(nodes.select("family", "node", "copies", "embedding", slab("embedding").alias("slab")))
 
-def _deal_to_tile_pairs(nodes: DataFrame, axes: Broadcast, threshold: float, max_tile_values: int) -> DataFrame:
-    """Give each vector a `tile`, and copy it to each pair of tiles (`first`, `second`) where it may have a link.
 
-    Vectors are counted in thin slabs across the first axis, of which a family has at most 129. The running count
-    gives each slab a range of places, and tiles are runs of places, so even a single slab can fill many tiles.
-    Larger tiles mean fewer copies, so they are as large as memory allows while a family still occupies every task.
-    """
+def _in_tiles(placed: DataFrame, n_axes: int, threshold: float, max_tile_values: int) -> DataFrame:
+    """Give each vector its `tile` and `band`, and the last of each in which it may have a link.
 
-    @F.arrow_udf("int")
-    def slab(embeddings: pa.Array) -> pa.Array:
-        leading = _unit_heads(embeddings, len(axes.value)) @ axes.value[:, 0]
-        return pa.array(np.floor(leading / _SLAB_WIDTH).astype(np.int32))
-
-    placed = checkpoint(nodes.select("family", "node", "copies", "embedding", slab("embedding").alias("slab")))
-    reach = math.ceil(math.sqrt(2 - 2 * threshold + _SLACK) / _SLAB_WIDTH)
-    along = Window.partitionBy("family").orderBy("slab")
-    limits = {"reach_start": -reach - 1, "start": -1, "reach_end": reach}
+    The running count of a family's slabs gives each a range of places, and tiles are runs of places, so even a single
+    slab can fill many tiles. Tiles and bands are as large as memory allows while a family still occupies every task.
+    """
+    reach = math.ceil(math.sqrt(2 - 2 * threshold + SLACK) / _SLAB_WIDTH)
+    family = Window.partitionBy("family")
     running = {
-        name: F.coalesce(F.sum("count").over(along.rangeBetween(Window.unboundedPreceding, last)), F.lit(0))
-        for name, last in limits.items()
+        name: F.coalesce(F.sum("n").over(family.orderBy("slab").rangeBetween(Window.unboundedPreceding, last)), F.lit(0))
+        for name, last in {"start": -1, "reach_end": reach}.items()
     }
-    tiles = math.sqrt(2 * shuffle_partitions(nodes.sparkSession))
-    wanted = F.greatest(F.sum("count").over(Window.partitionBy("family")) / tiles, F.lit(_BLOCK_VECTORS))
-    size = F.ceil(F.least(wanted, max_tile_values / F.greatest("family.length", F.lit(len(axes.value)))))
-    slabs = placed.groupBy("family", "slab").count().withColumns({**running, "size": size})
-    tiled = salted_join(placed, slabs, ["family", "slab"], "node").selectExpr(
-        "family",
-        "node",
-        "copies",
-        "embedding",
-        "(start + pmod(xxhash64(node), count)) div size AS tile",
-        "explode(sequence(reach_start div size, (reach_end - 1) div size)) AS other",
+    total = F.sum("n").over(family)
+    wanted = F.greatest(total / math.sqrt(2 * shuffle_partitions(placed.sparkSession)), F.lit(BLOCK_VECTORS))
+    size = F.ceil(F.least(wanted, max_tile_values / F.greatest("family.length", F.lit(n_axes))))
+    sizes = {"family_size": total, "size": size, "band_tiles": F.ceil(F.least(wanted, F.lit(_MAX_BAND_VECTORS)) / size)}
+    slabs = placed.groupBy("family", "slab").agg(F.count("*").alias("n"), F.min("node").alias("first_node"))
+    slabs = slabs.withColumns({**running, **sizes, "first_node": F.min("first_node").over(family)})
+    return salted_join(placed, slabs, ["family", "slab"], "node").selectExpr(
+        *("first_node AS family", "family_size", "node", "copies", "embedding"),
+        "(start + pmod(xxhash64(node), n)) div size AS tile",
+        "(reach_end - 1) div size AS last_tile",
+        "tile div band_tiles AS band",
+        "last_tile div band_tiles AS last_band",
     )
-    return tiled.selectExpr("* EXCEPT (other)", "least(tile, other) AS first", "greatest(tile, other) AS second")
-
-
-def _link_tiles(pair: pa.Table, axes: np.ndarray, threshold: float) -> pa.Table:
-    nodes, copies, tiles = (pair[name].to_numpy() for name in ("node", "copies", "tile"))
-    first, second = pair["first"][0].as_py(), pair["second"][0].as_py()
-    vectors = _prepare(pair["embedding"].combine_chunks(), axes, threshold)
-    blocks = vectors.split(tiles == first)
-    if first == second:
-        meetings = combinations_with_replacement(blocks, 2)
-    else:
-        meetings = product(blocks, vectors.split(tiles == second))
-
-    links, roots = np.zeros(len(pair), np.int64), np.arange(len(pair))
-    for left, right in meetings:
-        a, b = _link_blocks(left, right, threshold)
-        np.add.at(links, a, copies[b])
-        np.add.at(links, b, copies[a])
-        join_roots(roots, a, b)
-    return pa.table({"node": nodes, "links": links, "root": nodes[roots]}).filter(links > 0)
-
-
-def _link_blocks(left: _Block, right: _Block, threshold: float) -> tuple[np.ndarray, np.ndarray]:
-    """The positions of the pairs that reach `threshold`; within one block, each pair once."""
-    width = left.heads.shape[1] - 1
-    # Twice the worst rounding error of the product. What passes is added up again in double precision.
-    rounding = (width + 3) * float(np.finfo(np.float32).eps)
-    hopeful = left.heads @ right.heads.T >= threshold - rounding
-    i, j = np.divmod(np.flatnonzero(np.triu(hopeful, 1) if left is right else hopeful), hopeful.shape[1])
-    cosines = np.zeros(len(i))
-    for stage in range(left.residuals.shape[1]):
-        if not len(i):
-            break
-        dimensions = slice(stage * width, (stage + 1) * width)
-        a, b = left.rotated[:, dimensions], right.rotated[:, dimensions]
-        many = len(i) * _PRODUCTS_PER_GATHER > hopeful.size
-        cosines += (a @ b.T)[i, j] if many else np.einsum("ij,ij->i", a[i], b[j])
-        alive = cosines + left.residuals[i, stage] * right.residuals[j, stage] >= threshold - _SLACK
-        i, j, cosines = i[alive], j[alive], cosines[alive]
-
-    if (close := cosines < threshold + _SLACK).any():
-        squares = np.outer(np.square(left.given).sum(axis=1), np.square(right.given).sum(axis=1))
-        cosines[close] = (left.given @ right.given.T / np.sqrt(squares))[i[close], j[close]]
-    return left.positions[i[cosines >= threshold]], right.positions[j[cosines >= threshold]]
-
-
-def _prepare(embeddings: pa.Array, axes: np.ndarray, threshold: float) -> _Block:
-    given = _matrix(embeddings)
-    unit = given / np.linalg.norm(given, axis=1, keepdims=True)
-    rotated = np.hstack([unit[:, : len(axes)] @ axes[: unit.shape[1]], unit[:, len(axes) :]])
-    squares = np.square(rotated)
-    enough = 1 + np.searchsorted(squares.mean(axis=0).cumsum(), _FIRST_STAGE_MARGIN * (1 - threshold))
-    width = max(enough, _MIN_STAGE_DIMENSIONS)
-
-    energies = np.add.reduceat(squares, np.arange(0, rotated.shape[1], width), axis=1)
-    from_stage = np.cumsum(energies[:, ::-1], axis=1)[:, ::-1]
-    residuals = np.sqrt(np.pad(from_stage[:, 1:], [(0, 0), (0, 1)]))
-    heads = np.hstack([rotated[:, :width], residuals[:, :1]], dtype=np.float32)
-    return _Block(np.arange(len(given)), given, rotated, residuals, heads)
-
-
-def _matrix(embeddings: pa.Array) -> np.ndarray:
-    """Vectors of one length as rows, each scaled by a power of two so that its squares stay in range."""
-    matrix = embeddings.flatten().to_numpy().astype(np.float64).reshape(len(embeddings), -1)
-    return np.ldexp(matrix, -np.frexp(np.abs(matrix).max(axis=1, keepdims=True))[1])
+
+
+def _band_pairs(tiles: DataFrame) -> DataFrame:
+    """The lists of `own` tiles and `others` for each band and each band in its reach, itself included."""
+    members = F.sort_array(F.collect_list(F.struct("tile", "last_tile", "size", "name"))).alias("tiles")
+    bands = tiles.groupBy("family", "band").agg(members, F.max("last_band").alias("last_band"))
+    reaching = bands.selectExpr("family", "tiles AS own", "explode(sequence(band, last_band)) AS band")
+    reached = bands.selectExpr("family", "band", "tiles AS others")
+    return reaching.join(reached, ["family", "band"]).select("own", "others")
+
+
+def _link_bands(folder: str, own: list[dict], others: list[dict], threshold: float) -> pa.Table:
+    """Keep one of the `own` tiles at a time, and stream past it the later `others` that it can reach."""
+    links = Links({entry["tile"]: entry["size"] for entry in own + others}, threshold)
+    for first in own:
+        with Tile.open(f"{folder}/{first['name']}") as left:
+            for second in others:
+                if first["tile"] < second["tile"] <= first["last_tile"]:
+                    with Tile.open(f"{folder}/{second['name']}") as right:
+                        links.compare(first["tile"], left, second["tile"], right)
+    return links.report()
 
 
 def _unit_heads(embeddings: pa.Array, width: int) -> np.ndarray:
@@ -239,6 +207,6 @@ def _unit_heads(embeddings: pa.Array, width: int) -> np.ndarray:
     lengths = embeddings.value_lengths().to_numpy()
     heads = np.zeros((len(embeddings), width))
     for length in np.unique(lengths):
-        matrix = _matrix(embeddings.filter(lengths == length))
-        heads[lengths == length, :length] = matrix[:, :width] / np.linalg.norm(matrix, axis=1, keepdims=True)
+        matrix = embeddings.filter(lengths == length).flatten().to_numpy().reshape(-1, length)
+        heads[lengths == length, :length] = unit_rows(matrix)[:, :width]
     return heads

@@ -13,15 +13,12 @@ is complete once its index is, and files that it doesn't list are the leftovers
 
 from __future__ import annotations
 
-import os
 import uuid
 from collections.abc import Iterator
 from itertools import chain
-from urllib.parse import urlsplit
 
 import numpy as np
 import pyarrow as pa
-from pyarrow import fs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,6 +27,7 @@ from tokenizers import Tokenizer
 from velotide.files import Files
 from velotide.llm.batches import as_lists, list_values, prepare_workers, readable, spans, text_slices
 from velotide.llm.frames import shuffle_partitions
+from velotide.llm.storage import absolute, locate, mapped
 from velotide.llm.tokens import TEXT_BYTES_AT_ONCE, Digest, library_encoder, share_vocabulary
 from velotide.operators.ordering import running_total
 from velotide.session import checkpoint
@@ -47,10 +45,11 @@ def write_token_files(
     shards, by default one per shuffle partition. Texts are shuffled once, and tokenized while they are written.
 
     A null or empty text is just `end_id`. Rows with equal ids are all written, ordered by a hash of their text,
-    and null ids come last. An empty table gives an empty index. Other columns are ignored.
+    and null ids come last. An empty table gives an empty index. Other columns are ignored. A long text is tokenized
+    window by window, but all its ids are held at once.
     """
     spark = docs.sparkSession
-    folder = _absolute(folder)
+    folder = absolute(folder)
     if Files(spark, folder).names(folder):
         raise FileExistsError(f"{folder} is not empty")
     if not 0 <= end_id < 2**31:
@@ -64,7 +63,7 @@ def write_token_files(
         shard = TaskContext.get().partitionId()
         name, n_docs, n_tokens = f"shard-{shard:06d}-{uuid.uuid4().hex}", 0, 0
         encoder = library_encoder(definition.value)
-        system, path = _locate(f"{folder}/{name}")
+        system, path = locate(f"{folder}/{name}")
         with (
             system.open_output_stream(f"{path}.tokens") as tokens,
             system.open_output_stream(f"{path}.offsets") as offsets,
@@ -94,13 +93,13 @@ def write_token_files(
 
 def read_index(spark: SparkSession, folder: str) -> DataFrame:
     """One row per shard of the corpus in `folder`."""
-    return spark.read.schema(f"{_SHARD}, doc_base long, token_base long").parquet(f"{_absolute(folder)}/index")
+    return spark.read.schema(f"{_SHARD}, doc_base long, token_base long").parquet(f"{absolute(folder)}/index")
 
 
 def read_token_files(spark: SparkSession, folder: str, digest: Digest | None = None) -> DataFrame:
     """One row per document in `folder`: `doc_id`, `start` (all tokens before it), `ids` and, if asked, `digest`."""
     prepare_workers(spark)
-    folder = _absolute(folder)
+    folder = absolute(folder)
 
     def read_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for shard in chain.from_iterable(batch.to_pylist() for batch in batches):
@@ -113,7 +112,7 @@ def read_token_files(spark: SparkSession, folder: str, digest: Digest | None = N
 
 
 def _read_shard(stem: str, dtype: np.dtype, token_base: int) -> Iterator[pa.RecordBatch]:
-    with _mapped(f"{stem}.tokens") as tokens, _mapped(f"{stem}.offsets") as ends, _mapped(f"{stem}.docs") as docs:
+    with mapped(f"{stem}.tokens") as tokens, mapped(f"{stem}.offsets") as ends, mapped(f"{stem}.docs") as docs:
         offsets, doc_ids = np.frombuffer(ends.read_buffer(), "<i8"), np.frombuffer(docs.read_buffer(), "<i8")
         for first, last in spans(offsets, _TOKENS_AT_ONCE):
             bounds, named = offsets[first : last + 1], doc_ids[first:last]
@@ -125,22 +124,3 @@ def _read_shard(stem: str, dtype: np.dtype, token_base: int) -> Iterator[pa.Reco
                     "ids": as_lists(ids.astype(np.int32), bounds - bounds[0]),
                 }
             )
-
-
-def _mapped(uri: str) -> pa.NativeFile:
-    """Memory-map a file. In an object store, where that isn't possible, its ranges are fetched on demand."""
-    system, path = _locate(uri)
-    return pa.memory_map(path) if isinstance(system, fs.LocalFileSystem) else system.open_input_file(path)
-
-
-def _locate(uri: str) -> tuple[fs.FileSystem, str]:
-    """Arrow's file system and path for a path as Spark spells it."""
-    parts = urlsplit(uri)
-    if parts.scheme in ("", "file"):
-        return fs.LocalFileSystem(), "/" + uri.removeprefix("file:").lstrip("/")
-    return fs.FileSystem.from_uri(parts._replace(scheme="s3").geturl() if parts.scheme == "s3a" else uri)
-
-
-def _absolute(folder: str) -> str:
-    folder = str(folder).rstrip("/")
-    return folder if urlsplit(folder).scheme else f"file://{os.path.abspath(folder)}"
