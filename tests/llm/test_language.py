@@ -6,7 +6,16 @@ import pyarrow as pa
 import pytest
 
 from tests.llm.support import ODD_TEXTS, SYLLABLES, by_id, doc, documents, prose, with_clashes
-from velotide.llm.language import Automaton, identify_language, keep_known_languages, learn_languages, normalise
+from velotide.llm.batches import offsets_of
+from velotide.llm.language import (
+    Automaton,
+    Blocks,
+    identify_language,
+    identify_texts,
+    keep_known_languages,
+    learn_languages,
+    normalise,
+)
 
 # One language has much text, mostly copies, and another a single document.
 LABELLED = [
@@ -23,20 +32,35 @@ def languages(spark):
 
 
 def plain_phrases(text, reference):
-    phrases = 0
-    while text:
-        length = max((n for n in range(1, len(text) + 1) if text[:n] in reference), default=1)
-        text, phrases = text[length:], phrases + 1
+    phrases, start = 0, 0
+    while start < len(text):
+        end = start + 1
+        while end < len(text) and text[start : end + 1] in reference:
+            end += 1
+        phrases, start = phrases + 1, end
     return phrases
 
 
-def test_the_automaton_parses_as_a_search_for_longest_matches_does():
+@pytest.mark.parametrize("block_bytes", [1, 7, 256])
+def test_the_automaton_parses_as_a_search_for_longest_matches_does(block_bytes):
     draw = random.Random(0)
-    for size in (0, 1, 5, 40, 400):
+    for size in (0, 1, 5, 40, 3000):
         reference = bytes(draw.choices(b"abc", k=size))
-        texts = [bytes(draw.choices(b"abcd", [9, 9, 9, 1], k=length)) for length in range(40)] + [reference[:40]]
-        blocks = np.array([list(text.ljust(40, b"\0")) for text in texts], np.uint8)
-        assert Automaton(reference).count_phrases(blocks).tolist() == [plain_phrases(t, reference) for t in texts]
+        texts = [bytes(draw.choices(b"abcd", [9, 9, 9, 1], k=length)) for length in (*range(40), 256, 512, 6000)]
+        texts += [reference * 2, b"a" * 4000, b"abc" * 1000]
+        blocks = Blocks.of(np.frombuffer(b"".join(texts), np.uint8), offsets_of([*map(len, texts)]), block_bytes)
+        assert Automaton(reference).count_phrases(blocks)[0].tolist() == [plain_phrases(t, reference) for t in texts]
+
+
+@pytest.mark.parametrize("window_bytes", [61, 1000, 10**6])
+def test_coverage_is_that_of_one_unbroken_parse_whatever_the_windows(window_bytes):
+    def normalised(text):
+        return normalise(pa.array([text]))[0].tobytes()
+
+    reference = normalised(prose(0, 400, "bb"))
+    text = f"{prose(1, 300, 'bb').upper()} {'1, ' * 100} {prose(0, 300, 'bb')}"
+    (found,) = identify_texts(pa.array([text]), {"bb": Automaton(reference)}, window_bytes).to_pylist()
+    assert found["coverage"] == 1 - plain_phrases(normalised(text), reference) / len(normalised(text))
 
 
 def test_an_automaton_travels_without_its_table():
@@ -89,6 +113,28 @@ def test_filtering_drops_unknown_scripts_and_keeps_rows_as_they_are(spark, langu
     assert keep_known_languages(docs, {}).count() == 4
 
 
+def test_filtering_drops_an_unlearned_language_in_a_known_script_and_keeps_the_wanted_ones(spark, languages):
+    finnish = "Sininen raitiovaunu kulkee satamasta torille, kun aurinko nousee ja kalastajat palaavat kotiin saaristosta."
+    rows = [doc(0, finnish), doc(1, prose("x")), doc(2, prose("x", lang="cc")), doc(3, prose("y"), "own label")]
+    docs = documents(spark, rows)
+    assert identify_language(docs.where("doc_id = 0"), {"aa": languages["aa"]}).first().coverage > 0.4
+
+    def kept(*wanted):
+        found = keep_known_languages(docs, {lang: languages[lang] for lang in ("aa", "cc")}, wanted or None, "lang")
+        return dict(found.select("doc_id", "lang").collect())
+
+    assert (kept(), kept("cc")) == ({1: "aa", 2: "cc", 3: "own label"}, {2: "cc"})
+    with pytest.raises(ValueError, match="fi"):
+        kept("fi")
+
+
+def test_the_number_of_languages_is_limited_only_by_the_bytes_allowed(spark):
+    labelled = documents(spark, [doc(n, "words", str(n)) for n in range(5)])
+    assert len(learn_languages(labelled, max_total_bytes=5 * 256)) == 5
+    with pytest.raises(ValueError, match="room for only 4"):
+        learn_languages(labelled, max_total_bytes=4 * 256)
+
+
 def test_empty_tables_teach_and_give_nothing(spark, languages):
     assert learn_languages(documents(spark, [])) == {}
     assert identify_language(documents(spark, ["words"]), {}).first().lang_pred == "und"

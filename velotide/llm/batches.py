@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import io
 import zipfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from importlib.resources import files
 from importlib.resources.abc import Traversable
 from weakref import WeakSet
@@ -21,6 +21,7 @@ from velotide.session import scratch_folder
 BATCH_BYTES = 6 << 20
 SLICE_BYTES = 2 << 20
 
+_PROBE_BYTES = 4096
 _BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 # Whether each byte value is ASCII white space.
@@ -72,11 +73,27 @@ def spans(offsets: np.ndarray, budget: int, max_rows: int = 10_000) -> Iterator[
 
 
 def text_slices(texts: pa.Array, budget: int = SLICE_BYTES, max_rows: int = 10_000) -> Iterator[pa.Array]:
-    """`texts` in runs of about `budget` bytes, which bounds the working memory whatever a batch holds."""
+    """`texts` in runs of at most `budget` bytes. A longer text comes alone, for the caller to take in windows."""
     for start, end in spans(text_bytes(texts)[1], budget, max_rows):
         yield texts[start:end].cast(pa.string())
 
 
+def text_windows(texts: pa.Array, budget: int, cuts_in: Callable[[np.ndarray], np.ndarray]) -> Iterator[pa.Array]:
+    """One of `text_slices` as it is, or if it is a long text, its consecutive windows without a copy.
+
+    A window ends at the first allowed place after `budget` bytes. `cuts_in` lists those in a stretch of bytes.
+    """
+    data, start = text_bytes(texts)[0], 0
+    if len(data) <= budget:
+        yield texts
+        return
+    while start < len(data):
+        probes = range(start + budget, len(data), _PROBE_BYTES)
+        end = next((probe + int(cut) for probe in probes for cut in cuts_in(data[probe:][:_PROBE_BYTES])), len(data))
+        yield pa.StringArray.from_buffers(1, pa.py_buffer(np.int32([0, end - start])), pa.py_buffer(data[start:end]))
+        start = end
+
+
 def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The UTF-8 of all `texts` end to end, without a copy, and the offsets that delimit each."""
     _, offsets, data = texts.buffers()

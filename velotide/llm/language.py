@@ -9,9 +9,10 @@ from __future__ import annotations
 
 import math
 import string
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 from dataclasses import dataclass
 from functools import cached_property
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -19,16 +20,22 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from velotide.llm.batches import offsets_of, prepare_workers, readable, text_bytes, text_slices
+from velotide.llm.batches import (
+    SLICE_BYTES,
+    offsets_of,
+    prepare_workers,
+    readable,
+    text_bytes,
+    text_slices,
+    text_windows,
+)
 from velotide.llm.frames import restore, set_aside, with_fields
 
 UNDETERMINED = "und"
-MAX_LANGUAGES = 500
 
 _PASSAGE_BYTES = 256
-# Texts are parsed in blocks of this length, thousands side by side. No phrase reaches across two.
-BLOCK_BYTES = 256
-_BLOCKS_AT_ONCE = 8192
+# Texts are parsed in blocks of this length, thousands side by side. The result doesn't depend on it.
+_BLOCK_BYTES = 256
 # What a phrase costs besides its place in the reference.
 _PHRASE_BITS = 8
 
@@ -36,6 +43,27 @@ _PHRASE_BITS = 8
 _FOLD = bytes(byte if byte > 127 or chr(byte) in string.ascii_letters else 32 for byte in range(256))
 _PAD, _UNSEEN = 0, 1
 
+# A quarter of a reference is held out to see what coverage is usual, if that is at least so many bytes.
+_MIN_HELD_OUT = 1024
+
+
+class Blocks(NamedTuple):
+    """Normalised texts cut into the columns of `data`, padded with zeros, and the column at which each text starts."""
+
+    data: np.ndarray
+    firsts: np.ndarray
+
+    @classmethod
+    def of(cls, data: np.ndarray, offsets: np.ndarray, size: int = _BLOCK_BYTES) -> Blocks:
+        """The blocks of the texts that `offsets` delimit in `data`."""
+        lengths = np.diff(offsets)
+        firsts = offsets_of(lengths // size + 1)
+        filled = np.full(firsts[-1], size, np.int16)
+        filled[firsts[1:] - 1] = lengths % size
+        rows = np.zeros((len(filled), size), np.uint8)
+        rows[np.arange(size, dtype=np.int16) < filled[:, None]] = data
+        return cls(rows.T.copy(), firsts[:-1])
+
 
 @dataclass(frozen=True)
 class Automaton:
@@ -68,20 +96,70 @@ class Automaton:
         restart = [int(column != _PAD) + 2 * width * edges[0].get(column, 0) for column in range(width)]
         table = np.tile(np.array(restart, np.int32), len(edges))
         for state in range(1, len(edges)):
-            for column, target in edges[state].items():
+            for column, target in (edges[state] | {_PAD: state}).items():
                 table[state * width + column] = 2 * width * target
         return table
 
-    def count_phrases(self, blocks: np.ndarray) -> np.ndarray:
-        """The number of phrases in each row of `blocks`, which are padded with zeros."""
-        phrases = np.zeros(len(blocks), np.int32)
-        for start in range(0, len(blocks), _BLOCKS_AT_ONCE):
-            some, counts = blocks[start : start + _BLOCKS_AT_ONCE], phrases[start : start + _BLOCKS_AT_ONCE]
-            entries = np.zeros(len(some), np.int32)
-            for columns in np.frombuffer(some.T.tobytes().translate(self.columns), np.uint8).reshape(-1, len(some)):
-                entries = self.table.take((entries >> 1) + columns)
-                counts += entries & 1
-        return phrases
+    def count_phrases(self, blocks: Blocks, state: int = 0) -> tuple[np.ndarray, int]:
+        """The number of phrases that start in each text, and the state after the last. The first goes on from `state`.
+
+        All blocks are parsed from the start state, and then again from the state that their predecessor ends in, until
+        the two parses meet. That usually takes a word or two. Where they never meet, the following blocks have been
+        entered wrongly too, and are parsed one after the other until one ends as it was assumed to.
+        """
+        columns = np.frombuffer(blocks.data.tobytes().translate(self.columns), np.uint8).reshape(blocks.data.shape)
+        counts, ends = np.zeros((2, columns.shape[1]), np.int32)
+        for column in columns:
+            ends = self.table.take(ends + column)
+            counts += ends & 1
+            ends >>= 1
+
+        continues = np.ones(len(ends) + 1, bool)
+        continues[[*blocks.firsts, -1]] = False
+        entries = np.append(state, ends[:-1] * continues[1:-1])
+        for block in self._reparse_until_met(columns, entries, counts, ends) + 1:
+            while continues[block] and entries[block] != ends[block - 1]:
+                entries[block] = ends[block - 1]
+                counts[block], ends[block] = self._walk(columns[:, block].tolist(), int(entries[block]))
+                block += 1
+        return np.add.reduceat(counts, blocks.firsts, dtype=np.int64), int(ends[-1])
+
+    def coverage_limit(self, strictness: float) -> float:
+        """The coverage that lies `strictness` of the way from foreign text to held-out text of this language.
+
+        The held-out text read backwards stands in for foreign text: it has the same letters, in an order that the
+        language doesn't use. A reference that is too short to tell gives 0.
+        """
+        size = len(self.reference) // 4
+        if size < _MIN_HELD_OUT:
+            return 0.0
+        held_out = np.frombuffer(self.reference, np.uint8, size)
+        both = Blocks.of(np.append(held_out, held_out[::-1]), size * np.arange(3))
+        own, foreign = 1 - Automaton(self.reference[size:]).count_phrases(both)[0] / size
+        return float(foreign + strictness * (own - foreign))
+
+    def _reparse_until_met(
+        self, columns: np.ndarray, entries: np.ndarray, counts: np.ndarray, ends: np.ndarray
+    ) -> np.ndarray:
+        """Correct `counts` and `ends` for blocks entered in the states `entries`; return those whose end changes."""
+        apart = np.flatnonzero(entries)
+        states = np.stack([entries[apart], np.zeros_like(apart)])
+        for column in columns:
+            if not len(apart):
+                break
+            states = self.table.take(states + column[apart])
+            counts[apart] += (states[0] & 1) - (states[1] & 1)
+            states >>= 1
+            apart, states = apart[states[0] != states[1]], states[:, states[0] != states[1]]
+        ends[apart] = states[0]
+        return apart
+
+    def _walk(self, columns: list[int], state: int) -> tuple[int, int]:
+        table, phrases = memoryview(self.table), 0
+        for column in columns:
+            state, starts_phrase = divmod(table[state + column], 2)
+            phrases += starts_phrase
+        return phrases, state
 
 
 def learn_languages(
@@ -91,7 +169,8 @@ def learn_languages(
 
     A language gets at most `max_language_bytes` of reference text, and all together `max_total_bytes`. That
     bounds what is collected and broadcast. Passages are chosen by their hash, so copies and order don't matter.
-    Rows with a null or `und` label and passages without a letter teach nothing. Over 500 labels are an error.
+    Rows with a null or `und` label and passages without a letter teach nothing, so an empty table gives no
+    language. It is an error if `max_total_bytes` can't hold one passage of 256 bytes for each label.
     """
     rows = labelled.select(F.col("lang").cast("string"), F.col("text").cast("binary"))
     starts = F.explode(F.sequence(F.lit(1), F.length("text") + 1, F.lit(_PASSAGE_BYTES))).alias("start")
@@ -99,9 +178,10 @@ def learn_languages(
     passages = rows.where(F.col("lang") != UNDETERMINED).select("*", starts).select("lang", passage.alias("passage"))
     passages = passages.where(F.col("passage").rlike(r"\p{L}")).withColumn("draw", F.xxhash64("passage") / 2**62 + 2)
 
-    sizes = dict(passages.groupBy("lang").agg(F.approx_count_distinct("draw")).limit(MAX_LANGUAGES + 1).collect())
-    if len(sizes) > MAX_LANGUAGES:
-        raise ValueError(f"lang has more than {MAX_LANGUAGES} values")
+    room = max_total_bytes // _PASSAGE_BYTES
+    sizes = dict(passages.groupBy("lang").agg(F.approx_count_distinct("draw")).limit(room + 1).collect())
+    if len(sizes) > room:
+        raise ValueError(f"max_total_bytes leaves room for only {room} languages, and lang has more values")
     if not sizes:
         return {}
     wanted = max(1, min(max_language_bytes, max_total_bytes // len(sizes)) // _PASSAGE_BYTES)
@@ -124,27 +204,49 @@ def identify_language(docs: DataFrame, languages: Mapping[str, Automaton]) -> Da
     `score` is the winner's share when each language is weighted by half per extra phrase that it needs.
     `coverage` is the share of bytes that continue a phrase, which is low for text unlike any known language.
     Both run from 0 to 1. Ties go to the first label in order. If the text is null or has no letter, or
-    `languages` is empty, the answer is `und` with zeros.
+    `languages` is empty, the answer is `und` with zeros. A long text is parsed window by window, in constant memory
+    and with the same result. Repeated rows get the same answer, and an empty table gives no rows.
     """
     prepare_workers(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(dict(sorted(languages.items())))
 
     @F.arrow_udf("lang_pred string, score double, coverage double")
     def cross_parse(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([_identify(part, shared.value) for part in text_slices(texts)])
+        return identify_texts(texts, shared.value)
 
     return with_fields(docs, cross_parse(readable("text")))
 
 
-def keep_known_languages(docs: DataFrame, languages: Mapping[str, Automaton], min_coverage: float = 0.4) -> DataFrame:
-    """The rows of `docs`, unchanged, whose text reaches `min_coverage` in its language.
+def keep_known_languages(
+    docs: DataFrame,
+    languages: Mapping[str, Automaton],
+    wanted: Collection[str] | None = None,
+    fill: str | None = None,
+    min_coverage: float = 0.4,
+    strictness: float = 0.4,
+) -> DataFrame:
+    """The rows of `docs` whose text is in one of the `wanted` of `languages`, by default in any of them.
 
+    Some language always wins, so a text must also reach the winner's `coverage_limit` at `strictness`, and in any
+    case `min_coverage`. Rows stay as they are, except that a null in the column `fill` takes the language found.
     If no language is known, nothing can be judged foreign, and only texts without a letter go.
     """
+    if unknown := set(wanted or ()) - languages.keys():
+        raise ValueError(f"no labelled text has taught {sorted(unknown)}")
     if not languages:
         return docs.where(F.col("text").rlike(r"\p{L}"))
-    identified = identify_language(set_aside(docs, text="text"), languages)
-    return restore(identified.where((F.col("lang_pred") != UNDETERMINED) & (F.col("coverage") >= min_coverage)), docs)
+    chosen = languages.keys() if wanted is None else set(wanted)
+    limits = {lang: max(languages[lang].coverage_limit(strictness), min_coverage) for lang in chosen}
+    limit_of = F.create_map(*(F.lit(part) for item in limits.items() for part in item)).cast("map<string, double>")
+    identified = identify_language(set_aside(docs, text="text", label=fill or F.lit(None)), languages)
+    kept = identified.where(F.col("coverage") >= limit_of[F.col("lang_pred")])
+    filled = {fill: "label"} if fill else {}
+    return restore(kept.withColumn("label", F.coalesce("label", "lang_pred")), docs, **filled)
+
+
+def identify_texts(texts: pa.Array, languages: Mapping[str, Automaton], window_bytes: int = SLICE_BYTES) -> pa.Array:
+    """What a task of `identify_language` makes of one batch."""
+    return pa.concat_arrays([_identify(part, languages, window_bytes) for part in text_slices(texts, window_bytes)])
 
 
 def normalise(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -155,21 +257,26 @@ def normalise(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.delete(data, surplus), offsets - np.searchsorted(surplus, offsets)
 
 
-def _identify(texts: pa.Array, languages: dict[str, Automaton]) -> pa.Array:
-    data, offsets = normalise(texts)
-    lengths = np.diff(offsets)
-    first_blocks = offsets_of(lengths // BLOCK_BYTES + 1)
-    filled = np.full(first_blocks[-1], BLOCK_BYTES, np.int16)
-    filled[first_blocks[1:] - 1] = lengths % BLOCK_BYTES
-    blocks = np.zeros((len(filled), BLOCK_BYTES), np.uint8)
-    blocks[np.arange(BLOCK_BYTES, dtype=np.int16) < filled[:, None]] = data
-
+def _identify(texts: pa.Array, languages: Mapping[str, Automaton], window_bytes: int) -> pa.Array:
     judges = languages or {UNDETERMINED: Automaton(b"")}
-    phrases = np.stack([np.add.reduceat(judge.count_phrases(blocks), first_blocks[:-1]) for judge in judges.values()])
+    phrases, states = np.zeros((len(judges), len(texts)), np.int64), [0] * len(judges)
+    lengths, has_letter, after_space = 0, False, False
+    for window in text_windows(texts, window_bytes, lambda data: np.flatnonzero(data >> 6 != 0b10)):
+        data, offsets = normalise(window)
+        if after_space and data[0] == 32:
+            data, offsets = data[1:], offsets - [0, 1]
+        after_space = not len(data) or data[-1] == 32
+        blocks = Blocks.of(data, offsets)
+        for number, judge in enumerate(judges.values()):
+            counts, states[number] = judge.count_phrases(blocks, states[number])
+            phrases[number] += counts
+        lengths += np.diff(offsets)
+        has_letter |= pc.match_substring_regex(window, r"\pL").to_numpy(zero_copy_only=False)
+
     prices = np.array([[judge.phrase_bits] for judge in judges.values()])
     costs = phrases * (prices / prices.max())
     best = costs.argmin(axis=0)
-    known = pc.match_substring_regex(texts, r"\pL").to_numpy(zero_copy_only=False) & bool(languages)
+    known = has_letter & bool(languages)
     fields = {
         "lang_pred": pa.array([*judges, UNDETERMINED]).take(np.where(known, best, len(judges))),
         "score": known / np.exp2(costs.min(axis=0) - costs).sum(axis=0),
