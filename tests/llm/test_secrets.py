@@ -1,9 +1,15 @@
 """Every credential here is made up for the test."""
 
+import re
+from itertools import pairwise
+
 import pytest
+from pyspark.ml.classification import RandomForestClassifier
+from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 
 from tests.llm.support import ODD_TEXTS, by_id, doc, documents, prose, runs_python, with_clashes
+from velotide.llm import secrets
 from velotide.llm.secrets import Forest, learn_secret_forest, redact_secrets, scan_secrets
 from velotide.llm.starter_labels import labelled_findings
 
@@ -37,6 +43,39 @@ def test_credentials_are_found_at_their_places_and_redacted(spark, forest):
         assert [(secret.start, secret.length) for secret in row.secrets] == [(len(before), len(value))]
 
 
+def test_long_variable_names_stay_and_their_values_go(spark, forest):
+    names = "POSTGRES_PASSWORD MYSQL_ROOT_PASSWORD DJANGO_SECRET_KEY TWILIO_AUTH_TOKEN AWS_SECRET_ACCESS_KEY".split()
+    values = [HEX, HEX[3:35], MIXED, "Tromblik42!", "Winterfeld2019", "Sandokar7"]
+    layouts = [[f"export {name}={{0}}"] for name in names]
+    layouts += [[form.replace("NAME", name) for name in names] for form in ("NAME={0}", '  NAME: "{0}"')]
+    cases = [("\n".join(lines), value) for lines in layouts for value in values]
+    found = by_id(scan_secrets(documents(spark, [layout.format(value) for layout, value in cases]), forest))
+    assert [found[n].redacted for n in range(len(cases))] == [layout.format("[SECRET]") for layout, _ in cases]
+
+
+def test_a_candidate_is_described_by_the_plain_text_around_it(spark):
+    text = f"é LONG_SERVICE_NAME_TOKEN={HEX} commit {MIXED}, db://a:pass@b://c:word@example key=UserName7 sample"
+    row = documents(spark, [text]).select(secrets._candidates(F.col("text"), F.lit("")).alias("found")).first().found
+    spans = [re.search(re.escape(value), text).span() for value in row["values"]]
+    plain = (secrets._features(*map(F.lit, (text[a:b], text[:a], text[b:], ""))) for a, b in spans)
+    assert len(spans) == 6 and row.features == list(spark.range(1).select(*plain).first())
+    for value, (length, class_transitions, *_) in zip(row["values"], row.features):
+        classes = [(c.islower(), c.isupper(), c.isdigit()) for c in value]
+        assert (length, class_transitions) == (len(value), sum(a != b for a, b in pairwise(classes)) / len(value))
+
+
+def test_the_case_expressions_vote_as_the_trees_they_came_from(spark, monkeypatch):
+    fit, models = RandomForestClassifier.fit, []
+    monkeypatch.setattr(RandomForestClassifier, "fit", lambda *given: models.append(fit(*given)) or models[0])
+    forest = learn_secret_forest(labelled_findings(spark, 300), trees=5)
+    texts = labelled_findings(spark, 80, seed=2).withColumn("text", F.concat("before", "value", "after"))
+    features = secrets._candidates(F.col("text"), F.col("path"))["features"].alias("features")
+    rows = scan_secrets(texts, forest, "path", threshold=0).select("secrets.score", features).collect()
+    trees = models[0].trees
+    votes = [sum(tree.predict(Vectors.dense(one)) for tree in trees) / 5 for row in rows for one in row.features]
+    assert [score for row in rows for score in row.score] == votes and len(set(votes)) > 2
+
+
 def test_the_forest_removes_look_alikes_by_content_neighbours_and_path(spark, forest):
     texts = [f"commit {HEX}", f"sha256: {MIXED}", "paid with 4012888888881881", "call getUserAccountManager2 first"]
     texts += ['api_key = "YOUR_API_KEY_HERE"', "password: ${DB_PASSWORD}", "DONAUDAMPFSCHIFFFAHRT!!", "token=[SECRET]"]

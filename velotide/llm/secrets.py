@@ -21,6 +21,8 @@ from velotide.session import checkpoint
 PLACEHOLDER = "[SECRET]"
 
 _CONTEXT_CHARACTERS = 40
+# No candidate is shorter than four characters, so no more than this many fit into a context.
+_NEIGHBOURS = _CONTEXT_CHARACTERS // 4
 _CANDIDATE = "|".join(
     [
         # A private key with its armour.
@@ -91,7 +93,8 @@ def scan_secrets(docs: DataFrame, forest: Forest, path: str | None = None, thres
     A secret has its `start` (code points before it), its `length` and its `score`, the share of trees that voted
     for it, which is at least `threshold`. Redacting replaces each by `[SECRET]` and changes nothing else. `path`
     names a column of file paths, if there is one. A null path is no evidence; a null text has no candidates and
-    stays null.
+    stays null. A text of any length is scanned to its end, repeated rows are judged alike, and an empty table gives
+    no rows.
     """
     text, place = F.coalesce("text", F.lit("")), F.coalesce(path or F.lit(None), F.lit(""))
     found = free_name(docs, "found")
@@ -127,12 +130,28 @@ def redact_secrets(docs: DataFrame, forest: Forest, path: str | None = None, thr
 
 
 def _candidates(text: Column, path: Column) -> Column:
-    """The candidates in `text` as `values`, the `gaps` before, between and after them, and their `features`."""
+    """The candidates in `text` as `values`, the `gaps` before, between and after them, and their `features`.
+
+    A long name is a candidate itself, so a value's context reaches across its neighbours. It is put together from
+    their ends, because cutting it out of a long text would count all the characters before it.
+    """
+    width = F.lit(_CONTEXT_CHARACTERS)
 
     def describe(values: Column) -> Column:
         def with_gaps(gaps: Column) -> Column:
-            features = F.transform(values, lambda value, n: _features(value, gaps[n], gaps[n + 1], path))
-            return F.struct(values.alias("values"), gaps.alias("gaps"), features.alias("features"))
+            def features(value: Column, n: Column) -> Column:
+                def tail(other: Column) -> Column:
+                    return F.concat_ws("", F.right(F.get(values, other - 1), width), F.right(gaps[other], width))
+
+                def head(other: Column) -> Column:
+                    return F.concat_ws("", F.left(gaps[other], width), F.left(F.get(values, other), width))
+
+                before = F.transform(F.sequence(F.greatest(n - _NEIGHBOURS, F.lit(0)), n), tail)
+                after = F.transform(F.sequence(n + 1, F.least(n + 1 + _NEIGHBOURS, F.array_size(values))), head)
+                context = F.array(F.concat_ws("", before), F.concat_ws("", after))
+                return let(context, lambda sides: _features(value, sides[0], sides[1], path))
+
+            return F.struct(values.alias("values"), gaps.alias("gaps"), F.transform(values, features).alias("features"))
 
         return let(F.when(F.array_size(values) > 0, F.split(text, _CANDIDATE)), with_gaps)
 

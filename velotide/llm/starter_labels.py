@@ -34,6 +34,7 @@ _BASE62 = string.ascii_letters + string.digits
 _SECRET_NAMES = "token api_key apiKey secret client_secret SECRET_KEY access_token auth_token private_key".split()
 _PASSWORD_NAMES = "password passwd DB_PASSWORD pwd".split()
 _HARMLESS_NAMES = "commit revision sha256 md5 checksum digest hash etag request_id uuid order invoice".split()
+_SYSTEMS = "mail queue cache billing search backup storage gateway webhook database admin staging".split()
 _ASSIGNMENTS = [('{} = "', '"'), ("{}=", ""), ("{}: ", ""), ('"{}": "', '",'), ("{} = '", "'"), ("the {} is ", ".")]
 _CODE_WORDS = "user service request handler config data manager report image release client factory event".split()
 _SHORT_WORDS = "is to of at by on for not get set per add with from next half text thread length bytes dst ctx".split()
@@ -103,6 +104,10 @@ def _look_alike(random: Random) -> tuple[str, tuple[str, str], str]:
         number = _draw(random, string.digits, random.randint(16, 24))
         grouped = "-".join(_draw(random, string.digits, 4) for _ in range(4))
         return random.choice([_hex(random), _uuid(random), number, grouped]), plain, path
+    if kind < 0.32:
+        line_before = f"{_long_name(random, _SECRET_NAMES + _PASSWORD_NAMES)}={_coined(random)}\n"
+        name = _long_name(random, _SECRET_NAMES + _PASSWORD_NAMES + _CODE_WORDS)
+        return name + random.choice(["=", ""]), (random.choice([line_before, "export "]), ""), path
     if kind < 0.64:
         return _identifier(random, random.randint(16, 36)), random.choice([plain] * 5 + [("key in ", "")]), path
     if kind < 0.88:
@@ -154,7 +159,12 @@ def _random_token(random: Random) -> str:
 
 def _named(random: Random, names: list[str]) -> tuple[str, str]:
     before, after = random.choice(_ASSIGNMENTS)
-    return before.format(random.choice(names)), after
+    return before.format(random.choice(names) if random.random() < 0.6 else _long_name(random, names)), after
+
+
+def _long_name(random: Random, names: list[str]) -> str:
+    """One of `names` as the end of an environment variable."""
+    return "_".join([*random.sample(_SYSTEMS, random.randint(1, 2)), random.choice(names)]).upper()
 
 
 def _hex(random: Random) -> str:
