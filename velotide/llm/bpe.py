@@ -13,9 +13,9 @@ import json
 import re
 import sys
 from collections import Counter
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import lru_cache
-from itertools import pairwise, repeat
+from itertools import batched, pairwise, repeat
 from pathlib import Path
 
 import numpy as np
@@ -23,17 +23,23 @@ import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import DataType
 from tokenizers import Tokenizer
 
-from velotide.llm.batches import readable, strings, text_bytes
+from velotide.llm.batches import readable, strings, text_bytes, text_slices
 from velotide.llm.frames import with_fields
-from velotide.llm.tokens import IDS, ChunkEncoder, share_vocabulary, splits_between_words
+from velotide.llm.tokens import IDS, TEXT_BYTES_AT_ONCE, ChunkEncoder, share_vocabulary, splits_between_words
+
+# Reduces one text's blocks of ids, each with the characters that it decodes to, to the values of a row.
+Summary = Callable[[Iterable[tuple[pa.Array, str]]], tuple]
 
 # A stretch of text to normalise at once. It takes along the marks and Hangul letters that may compose with its end.
 _WINDOW = regex.compile(r"(?s).{1,128}[\p{M}\p{Hangul_Syllable_Type=V}\p{Hangul_Syllable_Type=T}]*")
 # More characters than the word patterns look at to tell where a word ends, or which kind it is.
 _SPLIT_CONTEXT = 4
-_DECODED_AT_ONCE = 8192
+_IDS_AT_ONCE = 8192
+_NO_IDS = pa.array([], pa.int32())
 
 # Byte-level vocabularies write printable Latin-1 bytes as themselves, and the others as U+0100 onwards.
 _PRINTABLE = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
@@ -47,6 +53,7 @@ def encode(docs: DataFrame, vocabulary: str) -> DataFrame:
 
     They equal the `tokenizers` library's without added special tokens, truncation or padding. Special tokens
     that the text spells out get their ids. A null or empty text has none. A file of another kind is refused.
+    A long text is encoded window by window, so only its ids grow with it. An empty table gives no rows.
     """
     Transducer(Path(vocabulary).read_text(encoding="utf-8"))
     definition = share_vocabulary(docs.sparkSession, vocabulary)
@@ -75,17 +82,33 @@ def decode(rows: DataFrame, vocabulary: str) -> DataFrame:
 
 def round_trip(docs: DataFrame, vocabulary: str) -> DataFrame:
     """The same as `encode` and then `decode`, for which Spark would encode every text twice."""
+    return stream_round_trips(docs, vocabulary, _gathered, "ids array<int>, decoded string")
+
+
+def stream_round_trips(docs: DataFrame, vocabulary: str, summary: Summary, columns: str) -> DataFrame:
+    """Add the `columns`, given as DDL, that `summary` makes of each text's ids and their decoding.
+
+    It gets them a block at a time, as soon as they are certain, so nothing but the text itself grows with its
+    length. Null and empty texts have no ids, repeated rows are encoded alike, and an empty table gives no rows.
+    """
     Transducer(Path(vocabulary).read_text(encoding="utf-8"))
-    definition = share_vocabulary(docs.sparkSession, vocabulary)
+    definition, kind = share_vocabulary(docs.sparkSession, vocabulary), to_arrow_type(DataType.fromDDL(columns))
 
-    @F.arrow_udf("ids array<int>, decoded string")
+    @F.arrow_udf(columns)
     def encode_and_decode(texts: pa.Array) -> pa.Array:
-        ids = _encoder(definition.value).encode(texts)
-        return pa.record_batch({"ids": ids, "decoded": _decode_lists(definition.value, ids)}).to_struct_array()
+        return pa.array(list(summarise_texts(texts, definition.value, summary)), kind)
 
     return with_fields(docs, encode_and_decode(readable("text")))
 
 
+def summarise_texts(texts: pa.Array, definition: str, summary: Summary) -> Iterator[tuple]:
+    """What a task of `stream_round_trips` makes of one batch, given the text of the vocabulary file."""
+    encoder, decoder = _encoder(definition), _decoder(definition)
+    for part in text_slices(texts, TEXT_BYTES_AT_ONCE):
+        streams = [_stream_ids(part, definition)] if len(part) == 1 else ([ids.values] for ids in encoder.encode(part))
+        yield from (summary(decoder.follow(blocks)) for blocks in streams)
+
+
 def sufficient_lookahead(merges: Sequence[tuple[str, str]]) -> int:
     """How many symbols at the end of an unfinished word its continuation can affect.
 
@@ -195,18 +218,38 @@ class Decoder:
             spellings[token_id] = bytes(map(_BYTE_OF.get, token)) if in_bytes else self._separator + token.encode()
         self._spellings = pa.array(spellings, pa.binary())
 
-    def decode(self, ids: pa.Array, at_once: int = _DECODED_AT_ONCE) -> Iterator[str]:
+    def decode(self, ids: pa.Array, at_once: int = _IDS_AT_ONCE) -> Iterator[str]:
         """Yield the characters that are complete after every `at_once` ids."""
+        return (text for _, text in self.follow([ids], at_once))
+
+    def follow(self, blocks: Iterable[pa.Array], at_once: int = _IDS_AT_ONCE) -> Iterator[tuple[pa.Array, str]]:
+        """Yield the ids of consecutive `blocks`, up to `at_once` at a time, with the characters that they complete."""
         incomplete, skip = b"", len(self._separator)
-        for start in range(0, len(ids), at_once):
-            block = ids[start : start + at_once].fill_null(-1).to_numpy()
-            known = np.where((block >= 0) & (block < self._unknown), block, self._unknown)
+        for ids in (block[start : start + at_once] for block in blocks for start in range(0, len(block), at_once)):
+            values, text = (ids.fill_null(-1) if ids.null_count else ids).to_numpy(), ""
+            known = np.where((values >= 0) & (values < self._unknown), values, self._unknown)
             if data := text_bytes(self._spellings.take(known))[0].tobytes():
                 data, skip = incomplete + data[skip:], 0
                 text, consumed = codecs.utf_8_decode(data, "replace", False)
                 incomplete = data[consumed:]
-                yield text
-        yield incomplete.decode(errors="replace")
+            yield ids, text
+        yield _NO_IDS, incomplete.decode(errors="replace")
+
+
+def _stream_ids(text: pa.Array, definition: str) -> Iterator[pa.Array]:
+    """The ids of a single text in blocks. A long stretch without a place to cut is left to the lookahead alone."""
+    encoder = _encoder(definition)
+    for window in encoder.windows(text):
+        if window.nbytes <= 2 * TEXT_BYTES_AT_ONCE:
+            yield encoder.encode(window).values
+        else:
+            ids = _transducer(definition).encode(window[0].as_py())
+            yield from (pa.array(block, pa.int32()) for block in batched(ids, _IDS_AT_ONCE))
+
+
+def _gathered(steps: Iterable[tuple[pa.Array, str]]) -> tuple[np.ndarray, str]:
+    blocks, texts = zip(*steps)
+    return pa.concat_arrays(blocks).to_numpy(), "".join(texts)
 
 
 def _decode_lists(definition: str, lists: pa.Array) -> pa.Array:
@@ -214,9 +257,14 @@ def _decode_lists(definition: str, lists: pa.Array) -> pa.Array:
     return pa.array(["".join(decoder.decode(ids.values)) if ids.is_valid else "" for ids in lists], pa.string())
 
 
+@lru_cache(maxsize=1)
+def _transducer(definition: str) -> Transducer:
+    return Transducer(definition)
+
+
 @lru_cache(maxsize=1)
 def _encoder(definition: str) -> ChunkEncoder:
-    transducer = Transducer(definition)
+    transducer = _transducer(definition)
 
     def encode_chunks(chunks: pa.Array) -> pa.Array:
         return pa.array((list(transducer.encode(chunk)) for chunk in strings(chunks)), IDS)

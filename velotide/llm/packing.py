@@ -42,7 +42,8 @@ def cut_pieces(docs: DataFrame, vocabulary: str, end_id: int, capacity: int, dig
 
     A piece has `doc_id`, its number `piece` from 0, its `start` in the document, its `length`, its `ids`, and their
     `digest` if one is asked for. A null or empty text is just `end_id`. Repeated rows and null ids are cut like any
-    other, and other columns are ignored.
+    other, and other columns are ignored. A long text is tokenized window by window, but all its ids are held at once.
+    An empty table gives no pieces.
     """
     definition = share_vocabulary(docs.sparkSession, vocabulary)
 

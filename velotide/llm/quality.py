@@ -8,8 +8,9 @@ reduced to the leading singular directions of the labelled examples.
 from __future__ import annotations
 
 import string
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -25,9 +26,12 @@ from velotide.session import checkpoint
 _WORDS, _SHAPES, _ECHOES = slice(0, 512), slice(512, 1024), slice(1024, 1056)
 _TERMS = _ECHOES.stop
 _ECHO_STEPS = 16
+# From this distance on, all echoes fall in the last step.
+_FAR = 1 << (_ECHO_STEPS - 2)
 
 _DOCUMENTS_AT_ONCE = 256
 _SLICE_BYTES = 1 << 20
+_HASHES_AT_ONCE = 1 << 21
 # Similarities this close count as tied.
 _TIE = 1e-9
 
@@ -104,7 +108,9 @@ def score_quality(docs: DataFrame, model: QualityModel, neighbours: int = 15) ->
     """Add `score`, the vote of the `neighbours` examples nearest to the whole `text`, and `predicted` (score >= 0.5).
 
     Every text is compared with every example, a block at a time. Examples tied with the last neighbour vote too.
-    A null, empty or blank text scores 0. With no examples, or no similar one, any other text scores 0.5.
+    A null, empty or blank text scores 0. With no examples, or no similar one, any other text scores 0.5. A long
+    text is counted window by window, in bounded memory and with the same result. Repeated rows get the same score,
+    and an empty table gives no rows.
     """
     prepare_workers(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(model)
@@ -119,32 +125,105 @@ def score_quality(docs: DataFrame, model: QualityModel, neighbours: int = 15) ->
     return with_fields(docs, neighbours_vote(readable("text")))
 
 
-def count_terms(texts: pa.Array) -> Iterator[np.ndarray]:
+def count_terms(texts: pa.Array, window_bytes: int = _SLICE_BYTES) -> Iterator[np.ndarray]:
     """Blocks of rows that count each text's hashed terms. A text without words has none."""
-    for part in text_slices(texts, _SLICE_BYTES, _DOCUMENTS_AT_ONCE):
-        # With two spaces around each text, none of its terms depends on its neighbours in the batch.
-        data, offsets = text_bytes(pc.binary_join_element_wise("", part, "  "))
-        data = data.tobytes() + b"  "
-        rows = np.repeat(np.arange(len(part), dtype=np.int32) * _TERMS, np.diff(offsets))
-
-        shapes = np.frombuffer(data.translate(_SHAPE), np.uint8).astype(np.uint16)
-        triples = (shapes[:-2] * (len(_KINDS) + 1) + shapes[1:-1]) * (len(_KINDS) + 1) + shapes[2:]
-        folded = np.frombuffer(data.translate(_FOLD), np.uint8)
-        starts = np.flatnonzero((folded[:-1] == 32) & (folded[1:] != 32))
-        pairs = _PAIR_HASH.take(folded[:-1].astype(np.uint16) << 8 | folded[1:])
-        words, owners = np.add.reduceat(pairs, starts, dtype=np.uint32), rows[starts]
-        runs, whole = _scramble(_scramble(words[:-2]) + words[1:-1]) + words[2:], owners[:-2] == owners[2:]
-
-        terms = [
-            owners + words % _WORDS.stop,
-            rows + _SHAPE_TERM.take(triples),
-            _echoes(words, owners) + _ECHOES.start,
-            _echoes(runs[whole], owners[2:][whole]) + _ECHOES.start + _ECHO_STEPS,
-        ]
-        counts = sum(np.bincount(some, minlength=len(part) * _TERMS) for some in terms).reshape(len(part), _TERMS)
+    for part in text_slices(texts, window_bytes, _DOCUMENTS_AT_ONCE):
+        data, _ = text_bytes(part)
+        counts = _count_together(part) if len(data) <= window_bytes else _count_in_windows(data, window_bytes)[None]
         yield counts * counts[:, _WORDS].any(axis=1, keepdims=True)
 
 
+def _count_together(texts: pa.Array) -> np.ndarray:
+    # With two spaces around each text, none of its terms depends on its neighbours in the batch.
+    data, offsets = text_bytes(pc.binary_join_element_wise("", texts, "  "))
+    data = data.tobytes() + b"  "
+    rows = np.repeat(np.arange(len(texts), dtype=np.int32) * _TERMS, np.diff(offsets))
+    starts, pairs = _word_pairs(data)
+    words, owners = np.add.reduceat(pairs, starts, dtype=np.uint32), rows[starts]
+    whole = owners[:-2] == owners[2:]
+    terms = [
+        owners + words % _WORDS.stop,
+        rows + _shape_terms(data),
+        _echoes(words, owners) + _ECHOES.start,
+        _echoes(_runs(words)[whole], owners[2:][whole]) + _ECHOES.start + _ECHO_STEPS,
+    ]
+    return sum(np.bincount(some, minlength=len(texts) * _TERMS) for some in terms).reshape(len(texts), _TERMS)
+
+
+def _count_in_windows(text: np.ndarray, window_bytes: int) -> np.ndarray:
+    """The same counts for one long text. A word that a window cuts carries its unfinished hash into the next."""
+
+    def windows() -> Iterator[bytes]:
+        overlap = b"  "
+        for start in range(0, len(text), window_bytes):
+            yield (window := overlap + text[start : start + window_bytes].tobytes())
+            overlap = window[-2:]
+        yield overlap + b"  "
+
+    def words() -> Iterator[np.ndarray]:
+        unfinished = np.zeros(0, np.uint32)
+        for window in windows():
+            starts, pairs = _word_pairs(window[:-1])
+            unfinished += pairs[: starts[0] if len(starts) else None].sum(dtype=np.uint32)
+            hashes = np.append(unfinished, np.add.reduceat(pairs, starts, dtype=np.uint32))
+            yield hashes[:-1]
+            unfinished = hashes[-1:]
+        yield unfinished
+
+    def runs() -> Iterator[np.ndarray]:
+        hashes = np.zeros(0, np.uint32)
+        for block in words():
+            yield _runs(hashes := np.append(hashes[-2:], block))
+
+    tally = partial(np.bincount, minlength=_TERMS)
+    counts = sum(tally(_shape_terms(window)) for window in windows()) + sum(tally(b % _WORDS.stop) for b in words())
+    counts[_ECHOES] = np.append(_count_echoes(words), _count_echoes(runs))
+    return counts
+
+
+def _shape_terms(data: bytes) -> np.ndarray:
+    shapes = np.frombuffer(data.translate(_SHAPE), np.uint8).astype(np.uint16)
+    return _SHAPE_TERM.take((shapes[:-2] * (len(_KINDS) + 1) + shapes[1:-1]) * (len(_KINDS) + 1) + shapes[2:])
+
+
+def _word_pairs(data: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """Which pairs of adjacent bytes begin a word, and the hashes of all pairs."""
+    folded = np.frombuffer(data.translate(_FOLD), np.uint8)
+    starts = np.flatnonzero((folded[:-1] == 32) & (folded[1:] != 32))
+    return starts, _PAIR_HASH.take(folded[:-1].astype(np.uint16) << 8 | folded[1:])
+
+
+def _runs(words: np.ndarray) -> np.ndarray:
+    return _scramble(_scramble(words[:-2]) + words[1:-1]) + words[2:]
+
+
+def _count_echoes(blocks: Callable[[], Iterator[np.ndarray]]) -> np.ndarray:
+    """The histogram of `_echoes` for one text, whose hashes `blocks` yields anew on each call.
+
+    The near steps need only the latest hashes. Of the hashes that aren't among those, as many are first occurrences
+    as there are distinct ones, and these are counted a share at a time, in as many passes as that takes.
+    """
+
+    def histogram(hashes: np.ndarray) -> np.ndarray:
+        return np.bincount(_echoes(hashes, np.zeros(len(hashes), np.int32)), minlength=_ECHO_STEPS)
+
+    counts, latest = np.zeros(_ECHO_STEPS, np.int64), np.zeros(0, np.uint32)
+    for block in blocks():
+        counts += histogram(both := np.append(latest, block)) - histogram(latest)
+        latest = both[-_FAR:]
+    shares, distinct = int(counts[0]) // _HASHES_AT_ONCE + 1, 0
+    for share in range(shares):
+        distinct += len(_distinct(np.concatenate([_distinct(block[block % shares == share]) for block in blocks()])))
+    counts[0], counts[-1] = distinct, counts[-1] + counts[0] - distinct
+    return counts
+
+
+def _distinct(hashes: np.ndarray) -> np.ndarray:
+    """Like `np.unique`, whose hash table would take several times the memory. Sorts `hashes` in place."""
+    hashes.sort()
+    return np.append(hashes[:1], hashes[1:][hashes[1:] != hashes[:-1]])
+
+
 def _echoes(hashes: np.ndarray, owners: np.ndarray) -> np.ndarray:
     """Each owner plus the bit length of the distance back to its last equal hash, or plus 0 if there is none."""
     ordered = np.sort(hashes.astype(np.uint64) << 32 | np.arange(len(hashes), dtype=np.uint64))
@@ -164,9 +243,9 @@ def _inverse_frequencies(texts: DataFrame) -> np.ndarray:
                 total += np.append(np.count_nonzero(counts, axis=0), len(counts))
         yield pa.record_batch({"term": np.arange(_TERMS + 1), "documents": total})
 
-    partial = texts.select("text").mapInArrow(frequencies, "term long, documents long")
+    by_task = texts.select("text").mapInArrow(frequencies, "term long, documents long")
     documents = np.zeros(_TERMS + 1)
-    for term, count in partial.groupBy("term").sum("documents").collect():
+    for term, count in by_task.groupBy("term").sum("documents").collect():
         documents[term] = count
     return 1 + np.log((1 + documents[-1]) / (1 + documents[:-1]))
 

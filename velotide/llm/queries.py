@@ -26,7 +26,7 @@ from velotide.llm import (
     vector_codes,
 )
 from velotide.llm.starter_labels import labelled_findings, labelled_urls
-from velotide.llm.tokens import crc32_of_ids, vocabulary_path
+from velotide.llm.tokens import crc32_of_ids, sha256_of_round_trip, vocabulary_path
 from velotide.session import scratch_folder
 
 WORD_VOCABULARY = "word_bpe_49k.json"
@@ -90,13 +90,9 @@ def secret_findings(spark: SparkSession, folder: str) -> DataFrame:
 
 def bpe_round_trips(spark: SparkSession, folder: str, vocabularies: str | None = None) -> DataFrame:
     """Each document's token count, and digests of its ids and of the text that they decode to."""
-    vocabulary = vocabulary_path(WORD_VOCABULARY, vocabularies)
-    return bpe.round_trip(read(spark, folder, "documents"), vocabulary).select(
-        "doc_id",
-        F.array_size("ids").cast("long").alias("n_tokens"),
-        F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
-        F.sha2("decoded", 256).alias("decoded_sha256"),
-    )
+    docs, vocabulary = read(spark, folder, "documents"), vocabulary_path(WORD_VOCABULARY, vocabularies)
+    columns = "n_tokens long, ids_sha256 string, decoded_sha256 string"
+    return bpe.stream_round_trips(docs.select("doc_id", "text"), vocabulary, sha256_of_round_trip, columns).drop("text")
 
 
 def token_file_contents(spark: SparkSession, folder: str, vocabularies: str | None = None) -> DataFrame:

@@ -9,6 +9,8 @@ each walking half of it, which makes the range join an equi-join on cells. Pairs
 from __future__ import annotations
 
 import math
+import re
+from collections.abc import Buffer
 from itertools import islice, repeat
 
 import numpy as np
@@ -26,7 +28,8 @@ from velotide.session import checkpoint
 HASH_SEED = 42
 MAX_CELL_POINTS = 256
 
-_SHINGLES_AT_ONCE = 50_000
+# A stretch of text that ends with a word, and has few enough to count them in 16 bits.
+_WINDOW = re.compile(rb"(?s).{1,100000}\S*")
 # Roughly how many pairs can be verified in the time that it takes to shuffle and sort one visit to a cell.
 _PAIRS_PER_VISIT = 20
 
@@ -47,7 +50,7 @@ def group_near_copies(
 
     Null and wordless texts have fingerprint zero and link like any other. Repeated rows each get a row. A null
     `doc_id` links as usual but names no group, so a group of only such rows has a null `component_id`. Other
-    columns are ignored.
+    columns are ignored. Long texts are read whole, in bounded memory, and an empty table gives no rows.
     """
     return _grouped(docs, shingle_words, max_distance, segments, max_cell_points).drop("text_hash", "root")
 
@@ -70,19 +73,22 @@ def drop_near_copies(
     return once.where(F.col(place) == 1).join(wanted, key, "left_semi").drop(key, place)
 
 
-def fingerprint(text: bytes, shingle_words: int = 3) -> int:
+def fingerprint(text: Buffer, shingle_words: int = 3) -> int:
     """The bits that are set in over half of the XXH64 hashes of the word shingles of `text`, repeats included.
 
-    Words are separated by ASCII white space, and A-Z are lower-cased. Too few words make a single shingle.
+    Words are separated by ASCII white space, and A-Z are lower-cased. Too few words make a single shingle. The text
+    is taken a window at a time, so the working memory depends only on its longest word.
     """
-    words = text.lower().split()
-    width = min(shingle_words, len(words))
-    shingles = map(b" ".join, zip(*(islice(words, skip, None) for skip in range(width))))
-    hashes = map(xxh64_intdigest, shingles, repeat(HASH_SEED))
-    votes = np.zeros(64, np.int64)
-    while len(block := np.fromiter(islice(hashes, _SHINGLES_AT_ONCE), "<u8")):
-        votes += np.unpackbits(block.view(np.uint8)).reshape(-1, 64).sum(axis=0, dtype=np.uint16)
-    return int.from_bytes(np.packbits(2 * votes > len(words) - width + 1).tobytes(), "little", signed=True)
+    votes, total, words = np.zeros(64, np.int64), 0, []
+    for window in _WINDOW.finditer(text):
+        words = words[max(len(words) - shingle_words + 1, 0) :] + window[0].lower().split()
+        shingles = map(b" ".join, zip(*(islice(words, skip, None) for skip in range(shingle_words))))
+        hashes = np.fromiter(map(xxh64_intdigest, shingles, repeat(HASH_SEED)), "<u8")
+        votes += np.unpackbits(hashes.view(np.uint8)).reshape(-1, 64).sum(axis=0, dtype=np.uint16)
+        total += len(hashes)
+    if words and not total:
+        return fingerprint(b" ".join(words), len(words))
+    return int.from_bytes(np.packbits(2 * votes > total).tobytes(), "little", signed=True)
 
 
 def segments_for(n_fingerprints: int, max_distance: int = 2) -> int:
@@ -138,7 +144,7 @@ def _grouped(
 
     @F.arrow_udf("long")
     def fingerprint_texts(texts: pa.Array) -> pa.Array:
-        return pa.array([fingerprint(text.as_buffer().to_pybytes(), shingle_words) for text in texts], pa.int64())
+        return pa.array([fingerprint(text.as_buffer(), shingle_words) for text in texts], pa.int64())
 
     prints = fingerprint_texts(readable("text")).alias("fingerprint")
     rows = numbered(docs.select("doc_id", F.xxhash64("text").alias("text_hash"), prints))

@@ -10,8 +10,9 @@ import json
 import os
 import string
 import zlib
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
 from functools import lru_cache, partial
+from hashlib import sha256
 from itertools import batched, pairwise
 from pathlib import Path
 
@@ -22,7 +23,16 @@ from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from velotide.llm.batches import IS_SPACE, as_lists, list_values, prepare_workers, strings, text_bytes, text_slices
+from velotide.llm.batches import (
+    IS_SPACE,
+    as_lists,
+    list_values,
+    prepare_workers,
+    strings,
+    text_bytes,
+    text_slices,
+    text_windows,
+)
 
 # Reduces each list of ids to a long. An operator applies it in the worker that has the ids, sparing a second one.
 Digest = Callable[[pa.Array], pa.Array]
@@ -34,6 +44,7 @@ TEXT_BYTES_AT_ONCE = 1 << 20
 _MEMO = pa.schema({"chunk": pa.string(), "ids": IDS})
 _MEMO_BYTES = 48 << 20
 _CHUNKS_AT_ONCE = 64
+_ONE_SPACE = pa.scalar(" ")
 
 # The steps before the merges in a vocabulary that drops white space and marks word ends instead.
 _WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
@@ -64,6 +75,18 @@ def crc32_of_ids(lists: pa.Array) -> pa.Array:
     return pa.array([zlib.crc32(values[a:b].astype("<u4")) for a, b in pairwise(offsets)], pa.int64())
 
 
+def sha256_of_round_trip(steps: Iterable[tuple[pa.Array, str]]) -> tuple[int, str, str]:
+    """For blocks of ids and their text: how many ids, the SHA-256 of them as spaced decimals, and that of the text."""
+    count, of_ids, of_text = 0, sha256(), sha256()
+    for ids, text in steps:
+        if len(ids):
+            of_ids.update(b" " if count else b"")
+            of_ids.update(pc.binary_join(as_lists(ids.cast(pa.string()), [0, len(ids)]), _ONE_SPACE)[0].as_buffer())
+        of_text.update(text.encode())
+        count += len(ids)
+    return count, of_ids.hexdigest(), of_text.hexdigest()
+
+
 def splits_between_words(spec: dict) -> bool:
     """Whether the tokenizer `spec` is a byte-level one whose tokens never reach beyond the end of a word."""
     normalizers, splitters = _steps(spec["normalizer"], "normalizers"), _steps(spec["pre_tokenizer"], "pretokenizers")
@@ -103,7 +126,19 @@ class ChunkEncoder:
         pa.default_memory_pool().release_unused()
         return pa.concat_arrays(parts or [pa.array([], IDS)])
 
+    def windows(self, texts: pa.Array) -> Iterator[pa.Array]:
+        """The `text_windows` of one slice, cut where no token can cross."""
+        return text_windows(texts, TEXT_BYTES_AT_ONCE, self._boundaries) if self._splits else iter([texts])
+
     def _encode_slice(self, texts: pa.Array, end_id: int | None) -> pa.Array:
+        *earlier, last = self.windows(texts)
+        if not earlier:
+            return self._encode_window(last, end_id)
+        lists = [*(self._encode_window(window, None) for window in earlier), self._encode_window(last, end_id)]
+        ids = pa.concat_arrays([some.values for some in lists])
+        return as_lists(ids, [0, len(ids)])
+
+    def _encode_window(self, texts: pa.Array, end_id: int | None) -> pa.Array:
         data, offsets = text_bytes(texts)
         is_cut = np.zeros(len(data) + 1, bool)
         is_cut[offsets] = True
