@@ -1,6 +1,7 @@
 import random
 import re
-from collections import Counter
+import unicodedata
+from collections import Counter, defaultdict
 
 from tests.llm.support import ODD_TEXTS, by_id, doc, documents, prose, runs_python, with_clashes, words_of
 from velotide.llm.line_rules import LineLimits, apply_quality_rules, keep_by_quality_rules
@@ -43,6 +44,35 @@ def test_counts_equal_a_plain_loop_on_odd_and_very_long_texts(spark):
         assert not (row.base_failed and row.kept)
 
 
+def test_removed_lines_and_verdicts_equal_a_plain_loop(spark):
+    def key(line):
+        if not any(map(str.isalpha, line)):
+            return " ".join(words_of(line))
+        bare = "".join(c for c in line.lower() if unicodedata.category(c)[0] not in "PZ" and not c.isspace())
+        return re.sub("[0-9]+", "0", bare)
+
+    draw = random.Random(1)
+    shared = ["", "Page 1 of 20", "page 7, OF 9", "***", " *** ", "---", "42", "3.14159", "1984", "12:30"]
+    shared += [prose(n, 15) for n in range(12)]
+
+    def text(n):
+        return "\n".join([prose(f"own {n}", draw.choice([5, 25, 60])), *draw.sample(shared, 6)])
+
+    rows = [doc(n, text(n), source=draw.choice(["large"] * 4 + ["small", None])) for n in range(90)]
+    having = defaultdict(set)
+    for row in rows:
+        for line in filter(words_of, row["text"].split("\n")):
+            having[row["source"], key(line)].add(row["text"])
+
+    found = by_id(apply_quality_rules(documents(spark, rows)))
+    for row in rows:
+        clean = "\n".join(line for line in row["text"].split("\n") if len(having[row["source"], key(line)]) < 5)
+        enough = len(words_of(clean)) >= max(20, 0.3 * len(words_of(row["text"])))
+        kept = enough and not plain_counts(row["text"])["base_failed"]
+        assert (found[row["doc_id"]].clean_text, found[row["doc_id"]].kept) == (clean, kept)
+    assert any(row.depleted and not row.base_failed for row in found.values())
+
+
 def test_lines_go_only_on_the_host_that_repeats_them(spark):
     footers = ["Copyright 2019, all rights", "copyright  2024 - ALL rights!"]
     rows = [doc(n, f"{footers[n % 2]}\n{prose(n)}\n\n{footers[0]}", source="a") for n in range(5)]

@@ -1,3 +1,5 @@
+import random
+from base64 import b64encode
 from collections import Counter
 from hashlib import sha256
 
@@ -111,6 +113,19 @@ def test_every_stage_of_the_pipeline_takes_effect(spark, tmp_path):
     assert (tmp_path / "documents.parquet").exists()
 
 
+def test_no_line_of_a_key_survives_the_stages_although_many_pages_of_a_host_hold_one(spark):
+    # The keys are random bytes, made up for the test.
+    def key(n):
+        lines = [b64encode(random.Random(f"{n} {row}").randbytes(48 if row < 8 else 7)).decode() for row in range(9)]
+        return "\n".join([armour.format("BEGIN"), *lines, armour.format("END")])
+
+    armour = "-----{} RSA PRIVATE KEY-----"
+    docs = documents(spark, [doc(n, f"Menu\n{prose(n, 600)}\n{key(n)}", "aa", "site") for n in range(12)])
+    for _, stage in corpus_pipeline.STAGES[:-1]:
+        docs = checkpoint(stage(spark, docs, ""))
+    assert dict(docs.select("doc_id", "text").collect()) == {n: f"{prose(n, 600)}\n[SECRET]" for n in range(12)}
+
+
 @pytest.mark.parametrize("name, stage", corpus_pipeline.STAGES, ids=[name for name, _ in corpus_pipeline.STAGES])
 def test_a_stage_takes_odd_rows_clashing_columns_and_empty_tables(spark, name, stage):
     rows = [*ODD_TEXTS, dict.fromkeys(DOCUMENTS.names), *[doc(None, prose(1), "aa")] * 2, doc(99, prose(2, 30_000))]

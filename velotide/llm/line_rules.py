@@ -7,7 +7,15 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from velotide.llm.frames import free_name, let, numbered, restore, salted_join, set_aside, with_fields
+from velotide.llm.frames import (
+    free_name,
+    let,
+    numbered,
+    restore,
+    salted_join,
+    set_aside,
+    with_fields,
+)
 from velotide.session import checkpoint
 
 MIN_WORDS = 50
@@ -16,6 +24,8 @@ MAX_REPEAT_PERCENT = 50
 _WORD = r"[^\x20\x09-\x0D]+"
 _SYMBOL = r"[#*$%&|<>]"
 _WINDOW_WORDS = 3
+# The lines around a key, by which a later scan for secrets recognises it.
+_ARMOUR = r"-----(?:BEGIN|END) [A-Z ]{1,50}-----"
 
 
 @dataclass(frozen=True)
@@ -44,13 +54,15 @@ def apply_quality_rules(docs: DataFrame, host: str = "source", limits: LineLimit
     - `n_repeat_words`: words inside a run of three that occurs more than once;
     - `base_failed`: there are under 50 words, or over half of them are such repeats.
 
-    Lines are compared across a host's documents ignoring case, spacing, punctuation and the values of numbers.
-    `clean_text` lacks those beyond `limits`, which `n_lines_removed` and `n_words_removed` count. A document is
-    `kept` unless it is `base_failed` or `depleted`.
+    Lines are compared across a host's documents ignoring case, spacing, punctuation and the values of numbers. A line
+    without a letter has nothing else, and is compared by its words as they stand. `clean_text` lacks the lines beyond
+    `limits`, which `n_lines_removed` and `n_words_removed` count. The BEGIN and END lines of a key always stay, or a
+    scan for secrets would miss the rest of it. A document is `kept` unless it is `base_failed` or `depleted`.
 
     Rows with the same text count as one document, so exact copies don't erase each other and deduplication can
     still keep one. A null host is a host of its own. A null or empty text has no words, stays as it is, and fails.
-    Ids only help to find a row's lines again; they may be null or repeated.
+    Ids only help to find a row's lines again; they may be null or repeated. A text of any length is judged whole,
+    and an empty table gives no rows.
     """
     key, removed = free_name(docs, "key"), free_name(docs, "removed")
     identity = F.struct("doc_id", F.xxhash64(_host_hash(host), "text").alias("page"))
@@ -90,12 +102,13 @@ def _words(text: Column) -> Column:
 
 
 def _hashed_lines(docs: DataFrame) -> DataFrame:
-    """One narrow row per line that has a word. `line` hashes the host and the normalised line."""
-    lines = docs.select("key", "host", F.posexplode(F.split("text", "\n")).alias("pos", "text"))
-    bare = F.regexp_replace(F.lower("text"), r"[\p{P}\p{Z}\s]+", "")
-    normalised = F.regexp_replace(bare, "[0-9]+", "0")
-    hashed = [F.xxhash64("host", normalised).alias("line"), F.array_size(_words(F.col("text"))).alias("words")]
-    return lines.where(F.col("text").rlike(_WORD)).select("key", "host", "pos", *hashed)
+    """One narrow row per line that has a word and may go. `line` hashes the host and the normalised line."""
+    lines, text = docs.select("key", "host", F.posexplode(F.split("text", "\n")).alias("pos", "text")), F.col("text")
+    bare = F.regexp_replace(F.regexp_replace(F.lower(text), r"[\p{P}\p{Z}\s]+", ""), "[0-9]+", "0")
+    normalised = F.when(text.rlike(r"\p{L}"), bare).otherwise(F.array_join(_words(text), " "))
+    hashed = [F.xxhash64("host", normalised).alias("line"), F.array_size(_words(text)).alias("words")]
+    is_armour = text.contains("-----") & text.rlike(_ARMOUR)
+    return lines.where(text.rlike(_WORD) & ~is_armour).select("key", "host", "pos", *hashed)
 
 
 def _frequent_lines(lines: DataFrame, limits: LineLimits) -> DataFrame:

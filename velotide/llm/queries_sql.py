@@ -49,9 +49,13 @@ repeats AS (
 lines AS (
     SELECT
         n, source, page, line, len(regexp_extract_all(line, '[^\x20\x09-\x0D]+')) AS n_words,
-        regexp_replace(regexp_replace(lower(line), '[\p{P}\p{Z}\x09-\x0D]+', '', 'g'), '[0-9]+', '0', 'g') AS bare
+        IF(
+            regexp_matches(line, '\pL'),
+            regexp_replace(regexp_replace(lower(line), '[\p{P}\p{Z}\x09-\x0D]+', '', 'g'), '[0-9]+', '0', 'g'),
+            array_to_string(regexp_extract_all(line, '[^\x20\x09-\x0D]+'), ' ')
+        ) AS bare
     FROM (SELECT n, source, page, unnest(string_split(body, chr(10))) AS line FROM docs)
-    WHERE regexp_matches(line, '[^\x20\x09-\x0D]')
+    WHERE regexp_matches(line, '[^\x20\x09-\x0D]') AND NOT regexp_matches(line, '-----(BEGIN|END) [A-Z ]{1,50}-----')
 ),
 spread AS (
     SELECT
