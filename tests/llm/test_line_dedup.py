@@ -4,7 +4,7 @@ from collections import Counter
 import pytest
 
 from tests.llm.support import ODD_TEXTS, by_id, doc, documents, with_clashes
-from velotide.llm import line_dedup
+from velotide.llm import frames
 from velotide.llm.line_dedup import drop_repeated_lines, keep_bitmaps
 from velotide.session import setting
 
@@ -41,7 +41,7 @@ def test_the_result_is_that_of_a_plain_loop_wherever_ranges_and_batches_end(
 
     rows = [doc(n, "\n".join(line() for _ in range(draw.randrange(12)))) for n in draw.sample(range(-99, 999), 300)]
     rows += [doc(doc_id, "\n".join(line() for _ in range(900))) for doc_id in (-100, 2**62, 2**62 + 1)]
-    monkeypatch.setattr(line_dedup, "MAX_BROADCAST_ROWS", broadcast_words)
+    monkeypatch.setattr(frames, "MAX_BROADCAST_ROWS", broadcast_words)
     with (
         setting(spark, "spark.sql.shuffle.partitions", ranges),
         setting(spark, "spark.sql.execution.arrow.maxRecordsPerBatch", batch),

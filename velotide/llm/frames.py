@@ -9,6 +9,7 @@ from collections.abc import Callable, Iterable, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from velotide.operators.crowds import MAX_BROADCAST_ROWS
 from velotide.session import checkpoint
 
 
@@ -72,6 +73,12 @@ def salted_join(rows: DataFrame, lookup: DataFrame, key: Sequence[str], spread:
     return salted.join(copies, [*key, "_salt"], how).drop("_salt")
 
 
+def broadcast_if_short(rows: DataFrame, array: str) -> DataFrame:
+    """Have joins broadcast the stored `rows` if the column `array` has few elements in all, and never otherwise."""
+    elements = rows.agg(F.sum(F.array_size(array))).first()[0] or 0
+    return rows.hint("broadcast" if elements <= MAX_BROADCAST_ROWS else "merge")
+
+
 def bounded_sample(rows: DataFrame, size: int) -> DataFrame:
     """The `size` distinct rows that hash lowest, in that order, however `rows` is partitioned.
 

@@ -15,8 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from velotide.llm.batches import prepare_workers
-from velotide.llm.frames import free_name, let, lower_ascii, shuffle_partitions
-from velotide.operators.crowds import MAX_BROADCAST_ROWS
+from velotide.llm.frames import broadcast_if_short, free_name, let, lower_ascii, shuffle_partitions
 from velotide.session import checkpoint
 
 MIN_KEY_LENGTH = 10
@@ -66,10 +65,9 @@ def apply_bitmaps(docs: DataFrame, bitmaps: DataFrame) -> DataFrame:
     bitmaps are too large to broadcast.
     """
     key, keep = free_name(docs, "key"), free_name(docs, "keep")
-    words = bitmaps.agg(F.sum(F.array_size("keep"))).first()[0] or 0
     lookup = bitmaps.select(F.struct("doc_id", "text_hash").alias(key), F.col("keep").alias(keep))
     keyed = docs.withColumn(key, F.struct(F.col("doc_id").cast("long").alias("doc_id"), _text_hash()))
-    rows = keyed.join(lookup.hint("broadcast" if words <= MAX_BROADCAST_ROWS else "merge"), key, "left")
+    rows = keyed.join(broadcast_if_short(lookup, keep), key, "left")
 
     zeros = F.aggregate(keep, F.lit(0), lambda total, word: total + F.bit_count(F.bitwise_not(word["bits"])))
     breaks = F.octet_length("text") - F.octet_length(F.replace("text", F.lit("\n")))

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from velotide.llm.frames import (
+    broadcast_if_short,
     free_name,
     let,
     numbered,
@@ -71,7 +72,7 @@ def apply_quality_rules(docs: DataFrame, host: str = "source", limits: LineLimit
     losses = boilerplate.groupBy("key").agg(F.collect_set(F.struct("pos", "words"))).toDF(key, removed)
 
     rows = with_fields(docs.withColumn(key, identity), _text_counts(F.coalesce("text", F.lit(""))))
-    rows = rows.join(losses, key, "left")
+    rows = rows.join(broadcast_if_short(checkpoint(losses), removed), key, "left")
     lost = F.coalesce(F.aggregate(F.col(removed)["words"], F.lit(0).cast("long"), lambda a, b: a + b), F.lit(0))
     left = F.col("n_words") - lost
     depleted = (lost > 0) & ((left < limits.min_words_left) | (left < limits.min_share_left * F.col("n_words")))
