@@ -61,16 +61,23 @@ def drop_near_copies(
     """One row of `docs`, unchanged, for each group of `group_near_copies`: the one with the smallest `doc_id`.
 
     Among rows that share it, or if the group has only null ids, hashes of the text and the other columns decide.
+    Texts are shuffled only if the rows to drop are too many to broadcast.
     """
-    firsts = _grouped(docs, shingle_words, max_distance, segments, MAX_CELL_POINTS).where("doc_id <=> component_id")
-    chosen = firsts.groupBy("root", "doc_id").agg(F.min("text_hash").alias("text_hash"))
-
+    grouped = _grouped(docs, shingle_words, max_distance, segments, MAX_CELL_POINTS)
     key, place = free_name(docs, "key"), free_name(docs, "place")
-    keyed = docs.withColumn(key, F.struct("doc_id", F.xxhash64("text").alias("text_hash")))
-    others = F.to_json(F.struct("*").dropFields("text"))
-    once = keyed.withColumn(place, F.row_number().over(Window.partitionBy(key).orderBy(F.xxhash64(others))))
-    wanted = chosen.select(F.struct("doc_id", "text_hash").alias(key))
-    return once.where(F.col(place) == 1).join(wanted, key, "left_semi").drop(key, place)
+    keys = checkpoint(grouped.groupBy("root", "component_id", F.struct("doc_id", "text_hash").alias(key)).count())
+    chosen = keys.where(F.col(key)["doc_id"].eqNullSafe(F.col("component_id"))).groupBy("root").agg(F.min(key).alias(key))
+    losers = broadcast_if_small(checkpoint(keys.join(chosen, key, "left_anti").select(key)))
+    repeated = checkpoint(keys.where("count > 1").select(key))
+
+    kept = docs.withColumn(key, F.struct("doc_id", F.xxhash64("text").alias("text_hash"))).join(losers, key, "left_anti")
+    if repeated.isEmpty():
+        return kept.drop(key)
+    # Only rows that share both id and text have to meet each other.
+    repeated = broadcast_if_small(repeated)
+    by_others = Window.partitionBy(key).orderBy(F.xxhash64(F.to_json(F.struct("*").dropFields("text"))))
+    ranked = kept.join(repeated, key, "left_semi").withColumn(place, F.row_number().over(by_others))
+    return kept.join(repeated, key, "left_anti").unionByName(ranked.where(F.col(place) == 1).drop(place)).drop(key)
 
 
 def fingerprint(text: Buffer, shingle_words: int = 3) -> int:
