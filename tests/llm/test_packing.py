@@ -49,6 +49,23 @@ def test_islands_beat_best_fit_decreasing_alike_for_any_partitioning(spark):
     assert sorted(pack_pieces(rows.repartition(5), 100, evolution).collect()) == sorted(placed)
 
 
+def test_an_island_finds_as_few_bins_as_an_exhaustive_search():
+    def fewest_bins(lengths, rooms=()):
+        if not lengths:
+            return len(rooms)
+        first, *others = lengths
+        fitting = [(*rooms[:n], room - first, *rooms[n + 1 :]) for n, room in enumerate(rooms) if room >= first]
+        return min(fewest_bins(others, choice) for choice in [*fitting, (*rooms, 100 - first)])
+
+    draw, improved = np.random.default_rng(0), 0
+    for _ in range(60):
+        lengths = draw.integers(20, 55, size=9)
+        greedy, evolved = (Island(lengths, 100, draw).evolve([], *effort)[0] for effort in [(1, 0), (4, 300)])
+        assert len(evolved.fills) == fewest_bins(lengths.tolist())
+        improved += len(evolved.fills) < len(greedy.fills)
+    assert improved
+
+
 def test_many_pools_waste_under_one_percent(spark):
     lengths = np.minimum(np.random.default_rng(0).lognormal(6.5, 0.9, 3000), 4096).astype(int)
     placed = pack_pieces(pieces(spark, lengths), 4096, Evolution(pool_pieces=700)).collect()

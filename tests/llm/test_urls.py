@@ -1,5 +1,10 @@
+from urllib.parse import urlsplit
+
 import pyarrow as pa
 import pytest
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.feature import HashingTF
+from xxhash import xxh64_intdigest
 
 from tests.llm.support import runs_python, with_clashes
 from velotide.llm.queries import URL_RULES
@@ -48,6 +53,21 @@ def test_the_model_judges_held_out_urls(spark):
     assert {row.url: row.verdict for row in judge_urls(pages(spark, list(verdicts)), model).collect()} == verdicts
 
 
+def test_the_score_is_the_fitted_model_s_probability_for_plainly_cut_grams(spark, monkeypatch):
+    def plain_grams(url):
+        texts = [f".{urlsplit(url).hostname}.", urlsplit(url).path.lower()]
+        grams = {text[start : start + n] for text in texts for n in (3, 4, 5) for start in range(len(text) - n + 1)}
+        return [(xxh64_intdigest(gram.encode(), 42) + 2**63) % 2**64 - 2**63 for gram in grams]
+
+    fit, models = LogisticRegression.fit, []
+    monkeypatch.setattr(LogisticRegression, "fit", lambda *given: models.append(fit(*given)) or models[0])
+    judged = judge_urls(labelled_urls(spark, 300), learn_url_model(labelled_urls(spark, 200), buckets=512)).collect()
+    grams = spark.createDataFrame(pa.table({"grams": [plain_grams(row.url) for row in judged]}))
+    hashed = HashingTF(numFeatures=512, binary=True, inputCol="grams", outputCol="features").transform(grams)
+    expected = [row.probability[1] for row in models[0].transform(hashed).collect()]
+    assert [row.block_score for row in judged] == pytest.approx(expected, abs=1e-5)
+
+
 @pytest.mark.parametrize("rows, verdict", [("false", "allow"), ("blocked", "block"), ("NOT blocked", "allow")])
 def test_without_both_labels_the_model_is_constant(spark, rows, verdict):
     unusable = spark.sql("VALUES (NULL, true), (NULL, false), ('http://a/', NULL)")

@@ -68,7 +68,8 @@ def judge_urls(pages: DataFrame, model: UrlModel, rules: Sequence[Rule] = (), th
     The host follows the first `://` up to a `/`, `?` or `#`, with A-Z lower-cased; the path runs on to a `?` or `#`.
     Both are empty if the URL is null or has no `://`, and the model judges it like any other. Of the rules that
     fit, the longest wins, then the one with the longer host, then a block. It is named by its host and path.
-    If none fits, `rule` is null and the URL is blocked from a score of `threshold`.
+    If none fits, `rule` is null and the URL is blocked from a score of `threshold`. A URL of any length is judged
+    whole, in time and memory that grow with it. Repeated rows are judged alike, and an empty table gives no rows.
     """
     if any(rule.verdict not in (ALLOW, BLOCK) for rule in rules):
         raise ValueError(f"a rule's verdict must be {ALLOW} or {BLOCK}")
