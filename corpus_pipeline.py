@@ -2,10 +2,15 @@
 
 Every stage takes what the one before it kept, and all but the last return the columns of `documents`. `run`
 stores each stage's result as Parquet in the shared folder, so a lost executor never repeats an earlier stage.
+
+Every stage reads a text whole, however long it is, and makes an empty table of an empty one. All but the last hand
+extra columns on unchanged, whatever they are called.
 """
 
 from __future__ import annotations
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,31 +21,43 @@ from velotide.session import scratch_folder, scratch_scope
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut each source's boilerplate lines, and drop documents that are null, short, repetitive or depleted."""
+    """Cut each source's boilerplate lines, and drop documents that are null, short, repetitive or depleted.
+
+    Repeated rows count as one document and share its fate. The lines around a key stay for `redact_secrets` to see.
+    """
     return _with_lengths(line_rules.keep_by_quality_rules(docs))
 
 
-def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learn the languages that `docs` are labelled with, and drop texts that are in none or have no letter.
+def keep_known_languages(
+    spark: SparkSession, docs: DataFrame, sf_dir: str, wanted: Collection[str] | None = None
+) -> DataFrame:
+    """Learn the languages that `docs` are labelled with, and keep the texts in the `wanted` ones, by default in any.
 
-    A document without a label is judged like any other. If none has one, only texts without a letter go.
+    A document without a label is judged like any other, and gets the language found. If none has a label, only null
+    texts and those without a letter go. Repeated rows share their fate.
     """
-    return language.keep_known_languages(docs, language.learn_languages(docs))
+    return language.keep_known_languages(docs, language.learn_languages(docs), wanted, fill="lang")
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each group of exact and near copies. Texts without words are one group."""
+    """Keep the first document of each group of exact and near copies. Texts without words are one group.
+
+    Of repeated rows, one stays.
+    """
     return simhash.drop_near_copies(docs, queries.SHINGLE_WORDS, queries.MAX_BIT_DISTANCE)
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace credentials by a placeholder. Every row stays, and a null text stays null."""
+    """Replace credentials by a placeholder. Every row stays, repeated or not, and a null text stays null."""
     forest = secrets.learn_secret_forest(labelled_findings(spark))
     return _with_lengths(secrets.redact_secrets(docs, forest, path="source"))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One row per piece of a document, with its ids and its place in a sequence. A null text is just the end id."""
+    """One row per piece of a document, with its ids and its place in a sequence. A null text is just the end id.
+
+    Repeated rows are each packed, and extra columns are left behind.
+    """
     return packing.pack_pieces(queries.training_pieces(docs), queries.SEQUENCE_TOKENS)
 
 
