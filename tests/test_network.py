@@ -151,6 +151,18 @@ def test_two_opposite_crowds_are_settled_without_pairing_them(plan_and_passes):
     assert (moves, passes) == ([(id, id + 1, 3, 300) for id in range(0, 4_000, 2)], 3)
 
 
+def test_fifty_towns_with_fifty_distances_take_the_passes_of_one(plan_and_passes):
+    chance, places, excess = random.Random(9), [], []
+    for town in range(50):
+        gap = 100 + 13 * town
+        spots = [(0, 1)] * 9 + [(gap, -1)] * 9 + [(-40, -1), (-gap - 50, -1)]
+        places += [20_000 * town + offset for offset, _ in spots]
+        excess += [side * (chance.randint(3, 9) if offset >= 0 else 1) for offset, side in spots]
+    stations = [north(id, place) for id, place in enumerate(places)]
+    moves, passes, readings = plan_and_passes(stations, excess)
+    assert (moves, passes) == (rebalance_by_hand(readings, stations), 3)
+
+
 @pytest.mark.parametrize("spots", [{0: 1, 300: -1, -300: -1}, {0: 1, 300: -1, 600: 1, 900: -1}])
 def test_crowds_at_tied_distances_get_the_exact_plan(plan_and_passes, spots):
     chance = random.Random(7)

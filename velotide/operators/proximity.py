@@ -14,7 +14,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from velotide.functions.sphere import AXES, FARTHEST_M, distance_m, grid_position, squared_chord
+from velotide.operators.components import connected_components
 from velotide.operators.crowds import broadcast_if_small, crowded_groups
+from velotide.operators.lookups import lookup_join
 from velotide.session import checkpoint, replace_checkpoint
 
 MAX_CELL_TARGETS = 500
@@ -92,6 +94,20 @@ def seekers_in_reach(seekers: DataFrame, targets: DataFrame, radius_m: int) -> D
     return placed.join(broadcast_if_small(cells), "cell", "left_semi").drop("cell")
 
 
+def with_towns(seekers: DataFrame, radius_m: int) -> DataFrame:
+    """Add to the stored `seekers` a `town`, such that no two in different towns lie within `radius_m`.
+
+    Towns are chains of occupied cells that touch, so no seeker is paired with another to find them.
+    """
+    edge = _edge(radius_m)
+    placed = seekers.withColumn("vertex", _cell(edge, "point"))
+    cells = placed.select("vertex").distinct()
+    touching = placed.select(F.col("vertex").alias("a"), _cells_in_reach(edge).alias("b")).distinct()
+    chains = connected_components(touching.join(cells.toDF("b"), "b", "left_semi"))
+    towns = cells.join(chains, "vertex", "left").selectExpr("vertex", "coalesce(component, vertex) AS town")
+    return lookup_join(placed, towns, ["vertex"]).drop("vertex")
+
+
 def crowded_cells(targets: DataFrame, radius_m: int, on: Sequence[str], max_targets: int) -> DataFrame | None:
     """The `on` values and `cell`s in which a seeker would meet over about `max_targets`; None if there are none."""
     return crowded_groups(targets.withColumn("cell", _cell(_edge(radius_m))), [*on, "cell"], max_targets)

@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from velotide.functions.status import has_both_counts
-from velotide.operators.proximity import MAX_CELL_TARGETS, crowded_cells, pairs_within
+from velotide.operators.lookups import lookup_join
+from velotide.operators.proximity import MAX_CELL_TARGETS, crowded_cells, pairs_within, with_towns
 from velotide.operators.transfers import greedy_transfers, queued_transfers
 from velotide.reports.network import LONG_WALK_M, as_targets, positioned
 from velotide.reports.stations import latest_readings
@@ -28,63 +28,72 @@ def rebalancing_plan(
 
     Where stations crowd together, listing all routes at once would pair each with each. The same plan is then
     made in rings, from the spot outwards, and each ring pairs only what the last one left. A ring also ends at each
-    distance that separates two crowded spots, whose stations simply serve each other in order of their ids.
+    distance that separates two crowded spots, whose stations simply serve each other in order of their ids. Towns
+    that can't reach each other take their next such distance in the same pass.
     """
     excess = "available_bikes - (bigint(available_bikes) + available_docks) DIV 2 AS excess"
     current = latest_readings(docks).where(has_both_counts()).selectExpr("station_id", excess)
     balances = checkpoint(current.join(positioned(stations), "station_id"))
     moves: list[DataFrame] = []
 
-    def settle(ring: Callable[[int, DataFrame], DataFrame], metres: int) -> None:
+    def settle(ring: DataFrame) -> None:
         nonlocal balances
-        moves.append(ring(metres, balances))
-        balances = checkpoint(_balances_after(balances, moves[-1]))
+        moves.append(ring)
+        balances = checkpoint(_balances_after(balances, ring))
 
-    radii, queued_m = [radius_m], -1
+    radii = [radius_m]
     spots = balances.selectExpr("point AS target_point").distinct()
     if crowded_cells(spots, radius_m, [], max_cell_stations) is not None:
         radii = [*(metres for metres in _INNER_RINGS_M if metres < radius_m), radius_m]
+    if crowds_meet := not _spot_routes(balances, radius_m, _QUEUE_FROM).isEmpty():
+        balances = checkpoint(with_towns(balances, radius_m).withColumn("queued_m", F.lit(-1)))
     for metres in radii:
-        while (queued_m := _next_between_crowds(balances, queued_m, metres)) is not None:
-            if queued_m:
-                settle(_moves_within, queued_m - 1)
-            settle(_queued_moves, queued_m)
+        while crowds_meet:
+            stops = _next_between_crowds(balances, metres)
+            if (furthest := stops.agg(F.max("stop_m")).first()[0]) is None:
+                break
+            balances = lookup_join(balances.drop("stop_m"), stops, ["town"], "left")
+            balances = balances.withColumn("queued_m", F.coalesce("stop_m", "queued_m"))
+            if furthest:
+                settle(_moves_within(furthest - 1, balances.where("stop_m > 0"), "distance_m < stop_m"))
+            settle(_queued_moves(furthest, balances.where("stop_m IS NOT NULL")))
         if metres < radius_m:
-            settle(_moves_within, metres)
-        queued_m = metres
+            settle(_moves_within(metres, balances))
     return reduce(DataFrame.unionByName, [*moves, _moves_within(radius_m, balances)]).selectExpr(
         "source AS from_station_id", "sink AS to_station_id", "int(amount) AS bikes", "cost AS distance_m"
     )
 
 
-def _moves_within(radius_m: int, balances: DataFrame) -> DataFrame:
+def _moves_within(radius_m: int, balances: DataFrame, allowed: str = "true") -> DataFrame:
     short = as_targets(balances.where("excess < 0"), "-excess AS demand")
     crowded = crowded_cells(short, radius_m, [], MAX_CELL_TARGETS)
-    routes = pairs_within(balances.where("excess > 0"), short, radius_m, crowded=crowded).selectExpr(
-        "station_id AS source", "target_id AS sink", "distance_m AS cost", "excess AS supply", "demand"
-    )
-    return greedy_transfers(routes)
+    routes = pairs_within(balances.where("excess > 0"), short, radius_m, crowded=crowded).where(allowed)
+    columns = "station_id AS source", "target_id AS sink", "distance_m AS cost", "excess AS supply", "demand"
+    return greedy_transfers(routes.selectExpr(*columns))
 
 
-def _spot_routes(balances: DataFrame, radius_m: int, min_stations: int = 1) -> DataFrame:
+def _spot_routes(balances: DataFrame, radius_m: int, min_stations: int = 1, *of_town: str) -> DataFrame:
     """From each `point` with surplus to each `target_point` with need, where both have at least `min_stations`."""
-    spots = balances.groupBy("point", F.signum("excess").alias("side")).count().where(F.col("count") >= min_stations)
+    spots = balances.groupBy("point", F.signum("excess").alias("side"), *of_town).count()
+    spots = spots.where(F.col("count") >= min_stations)
     needy = spots.where("side < 0").selectExpr("point AS target_point")
-    return pairs_within(spots.where("side > 0").select("point"), needy, radius_m)
+    return pairs_within(spots.where("side > 0").select("point", *of_town), needy, radius_m)
 
 
-def _next_between_crowds(balances: DataFrame, beyond_m: int, radius_m: int) -> int | None:
-    routes = _spot_routes(balances, radius_m, _QUEUE_FROM).where(F.col("distance_m") > beyond_m)
-    return routes.agg(F.min("distance_m")).first()[0]
+def _next_between_crowds(balances: DataFrame, radius_m: int) -> DataFrame:
+    """Each `town`'s `stop_m`: the shortest distance between two crowds that it hasn't queued yet, if there is one."""
+    routes = _spot_routes(balances, radius_m, _QUEUE_FROM, "town", "queued_m").where("distance_m > queued_m")
+    return checkpoint(routes.groupBy("town").agg(F.min("distance_m").alias("stop_m")))
 
 
-def _queued_moves(metres: int, balances: DataFrame) -> DataFrame:
-    """Moves over `metres`, once no shorter route is open, among spots that all reach each other and no others.
+def _queued_moves(furthest_m: int, balances: DataFrame) -> DataFrame:
+    """Moves over `stop_m`, once no shorter route is open, among spots that all reach each other and no others.
 
     Usually these are two spots. All routes in such a queue tie, so the lowest ids on either side go first.
     """
     routes = (
-        _spot_routes(balances, metres)
+        _spot_routes(balances, furthest_m, 1, "stop_m")
+        .where("distance_m <= stop_m")
         .selectExpr("*", "min(point) OVER (PARTITION BY target_point) AS queue")
         .selectExpr("*", "min(queue) OVER (PARTITION BY point) = max(queue) OVER (PARTITION BY point) AS exclusive")
     )
@@ -94,7 +103,7 @@ def _queued_moves(metres: int, balances: DataFrame) -> DataFrame:
     sides = routes.join(queues, "queue").selectExpr("queue", "stack(2, point, 1D, target_point, -1D) AS (point, side)")
     lined_up = balances.withColumn("side", F.signum("excess")).join(sides.distinct(), ["point", "side"])
     moves = queued_transfers(checkpoint(lined_up.withColumnRenamed("station_id", "id")), "queue")
-    return checkpoint(moves.withColumn("cost", F.lit(metres)))
+    return checkpoint(moves.join(balances.selectExpr("station_id AS source", "stop_m AS cost"), "source"))
 
 
 def _balances_after(balances: DataFrame, moves: DataFrame) -> DataFrame:
