@@ -78,6 +78,8 @@ def test_encoding_drops_only_the_white_space_outside_strings(evaluate):
     [
         ("int", {"12": 12, "12.0": 12, "12.5": None, '"12"': None, "true": None, "null": None, "2147483648": None}),
         ("bigint", {"1e1": 10, "1.2e9": 1_200_000_000, "1e-30": None, "1e30": None, "9007199254740993.5": None}),
+        ("bigint", {"1e17": 10**17, "-1.23456789012345e18": -123456789012345 * 10**4, "4503599627370497e0": 2**52 + 1}),
+        ("bigint", {"9.3e18": None, "4503599627370497.5": None, "9007199254740993e0": None}),
         ("boolean", {"true": True, "false": False, '"true"': None, "1": None}),
         ("decimal(5,2)", {"1.005": Decimal("1.01"), "-1.005": Decimal("-1.01"), "0.0049": 0, "999.995": None}),
     ],

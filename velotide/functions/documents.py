@@ -42,7 +42,10 @@ def typed_value(value: str, kind: str) -> str:
     if kind not in ("int", "bigint"):
         return as_written
     number = f"try_cast(to_json({value}) AS double)"
-    whole = f"IF({number} % 1 = 0 AND abs({number}) < {2**52}, {number}, NULL)"
+    # A number with an exponent has been parsed as a double. From 2^53 on, that vouches for only 15 of its digits.
+    digits = f"format_string(IF(abs({number}) < {2**53}, '%.0f', '%.14e'), {number})"
+    is_whole = f"{number} % 1 = 0 AND try_cast(to_json({value}) AS decimal(38,18)) % 1 = 0"
+    whole = f"IF({is_whole} AND try_cast({digits} AS double) = {number}, try_cast({digits} AS decimal(19,0)), NULL)"
     return f"coalesce({as_written}, try_cast({whole} AS {kind}))"
 
 
