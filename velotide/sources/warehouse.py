@@ -254,8 +254,13 @@ class Table:
     def _stage_neighbours(self, stage: str, rebalance: bool) -> None:
         """Add to `stage` the unchanged rows of the files that its revised rows supersede."""
         if revised := self._date_folders(f"{stage}/{_REVISED}"):
-            key, replacements = list(self.spec.key), self._scan(revised.values())
-            stored = self._supersede(stage, revised, lambda rows: rows.join(replacements, key, "left_semi"))
+            key, replacements = list(self.spec.key), self._scan(revised.values(), {_HOUR: "int"})
+
+            def replaced(rows: DataFrame) -> DataFrame:
+                hours = replacements.agg(F.min(_HOUR), F.max(_HOUR)).first()
+                return rows.where(F.col(_HOUR).between(*hours)).join(replacements, key, "left_semi")
+
+            stored = self._supersede(stage, revised, replaced)
             self._write(stored.join(replacements, key, "left_anti"), f"{stage}/{_REVISED}", [], rebalance)
 
     def _supersede(
@@ -293,7 +298,7 @@ class Table:
 
     def _scan_with_places(self, paths: list[str]) -> DataFrame:
         places = {"_file": F.substring_index("_metadata.file_path", "/", -2), "_row": F.col("_metadata.row_index")}
-        return self._scan(paths).withColumns(places)
+        return self._scan(paths, {_HOUR: "int"}).withColumns(places)
 
     def _date_folders(self, folder: str) -> dict[date | None, str]:
         names = self._files.names(folder)
