@@ -114,7 +114,7 @@ def test_filtering_drops_unknown_scripts_and_keeps_rows_as_they_are(spark, langu
 
 
 def test_filtering_drops_an_unlearned_language_in_a_known_script_and_keeps_the_wanted_ones(spark, languages):
-    finnish = "Sininen raitiovaunu kulkee satamasta torille, kun aurinko nousee ja kalastajat palaavat kotiin saaristosta."
+    finnish = "Sininen raitiovaunu kulkee satamasta torille, kun aurinko nousee ja kalastajat palaavat saaristosta."
     rows = [doc(0, finnish), doc(1, prose("x")), doc(2, prose("x", lang="cc")), doc(3, prose("y"), "own label")]
     docs = documents(spark, rows)
     assert identify_language(docs.where("doc_id = 0"), {"aa": languages["aa"]}).first().coverage > 0.4

@@ -136,7 +136,8 @@ def _find_links(nodes: DataFrame, threshold: float, max_tile_values: int) -> Dat
     try:
         placed = _in_slabs(nodes, rotation)
         tiled = _in_tiles(placed, len(axes), threshold, max_tile_values).repartition(tasks, "family", "tile")
-        own = replace_checkpoint(placed, tiled.groupBy("family", "tile").applyInArrow(within_tile, f"{_LINKS}, {_TILE}"))
+        own = tiled.groupBy("family", "tile").applyInArrow(within_tile, f"{_LINKS}, {_TILE}")
+        own = replace_checkpoint(placed, own)
         meetings = _band_pairs(own.where("name IS NOT NULL")).repartition(tasks).mapInArrow(between_tiles, _LINKS)
         return checkpoint(meetings).unionByName(own.where("name IS NULL").select(meetings.columns))
     finally:
@@ -162,8 +163,9 @@ def _in_tiles(placed: DataFrame, n_axes: int, threshold: float, max_tile_values:
     """
     reach = math.ceil(math.sqrt(2 - 2 * threshold + SLACK) / _SLAB_WIDTH)
     family = Window.partitionBy("family")
+    along = family.orderBy("slab")
     running = {
-        name: F.coalesce(F.sum("n").over(family.orderBy("slab").rangeBetween(Window.unboundedPreceding, last)), F.lit(0))
+        name: F.coalesce(F.sum("n").over(along.rangeBetween(Window.unboundedPreceding, last)), F.lit(0))
         for name, last in {"start": -1, "reach_end": reach}.items()
     }
     total = F.sum("n").over(family)

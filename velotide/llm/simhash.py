@@ -66,11 +66,12 @@ def drop_near_copies(
     grouped = _grouped(docs, shingle_words, max_distance, segments, MAX_CELL_POINTS)
     key, place = free_name(docs, "key"), free_name(docs, "place")
     keys = checkpoint(grouped.groupBy("root", "component_id", F.struct("doc_id", "text_hash").alias(key)).count())
-    chosen = keys.where(F.col(key)["doc_id"].eqNullSafe(F.col("component_id"))).groupBy("root").agg(F.min(key).alias(key))
+    chosen = keys.where(f"{key}.doc_id <=> component_id").groupBy("root").agg(F.min(key).alias(key))
     losers = broadcast_if_small(checkpoint(keys.join(chosen, key, "left_anti").select(key)))
     repeated = checkpoint(keys.where("count > 1").select(key))
 
-    kept = docs.withColumn(key, F.struct("doc_id", F.xxhash64("text").alias("text_hash"))).join(losers, key, "left_anti")
+    keyed = docs.withColumn(key, F.struct("doc_id", F.xxhash64("text").alias("text_hash")))
+    kept = keyed.join(losers, key, "left_anti")
     if repeated.isEmpty():
         return kept.drop(key)
     # Only rows that share both id and text have to meet each other.
