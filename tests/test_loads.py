@@ -64,7 +64,7 @@ def assert_polls_loaded(warehouse):
     assert quarantined.where("poll_id = 8").first().content == "<html>"
 
 
-def test_polls_feed_three_tables_and_a_repeat_changes_nothing(spark, polls, landing, warehouse, tmp_path):
+def test_polls_feed_three_tables_and_a_repeat_only_enters_the_ledger(spark, polls, landing, warehouse, tmp_path):
     loads.ingest_snapshots(landing, warehouse, NOW)
     assert_polls_loaded(warehouse)
 
@@ -72,7 +72,8 @@ def test_polls_feed_three_tables_and_a_repeat_changes_nothing(spark, polls, land
     only_the_older_poll = Landing(spark, tmp_path / "again")
     only_the_older_poll.deliver(SNAPSHOTS, landing.read(SNAPSHOTS).where("poll_id = 7"))
     loads.ingest_snapshots(only_the_older_poll, warehouse, LATER)
-    assert parquet_files(warehouse.root) == before
+    assert [path.parts[0] for path in parquet_files(warehouse.root) ^ before] == ["landed_files"]
+    assert rows_of(loads.landed_files(warehouse), "loaded_at", "repeats", "accepted")[-1] == (LATER, 1, 0)
 
 
 @pytest.mark.parametrize("step", ["append_docks", "upsert_stations"])

@@ -85,7 +85,8 @@ def test_a_body_is_parsed_once(plan_of, query):
 
 def test_a_load_drops_repeated_payloads_without_sorting_or_shuffling_a_body(spark, data_dir, capsys):
     deliveries = Export(spark, data_dir / "sf0.01").read(SNAPSHOTS)
-    landed = deliveries.selectExpr("*", "struct('a' AS path, 0 AS modified) AS file", "monotonically_increasing_id() row")
+    in_one_file = deliveries.selectExpr("*", "struct('a' AS path, 0 AS modified) AS file")
+    landed = in_one_file.selectExpr("*", "monotonically_increasing_id() AS row")
     payloads = first_deliveries(checkpoint(landed), deliveries.limit(0), SNAPSHOTS).drop("file")
     payloads.explain("formatted")
     nodes = capsys.readouterr().out.split("\n\n")

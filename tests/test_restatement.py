@@ -74,10 +74,11 @@ def assert_restated(warehouse):
 
 
 def test_newer_answers_restate_place_and_history_once(located, landing, warehouse, monkeypatch):
-    before = parquet_files(warehouse.table(AVAILABILITY).path)
+    history = warehouse.table(AVAILABILITY).path
+    before = parquet_files(history)
     assert restate_places(landing, warehouse, NOW) == {at("10:00").date()}
     assert_restated(warehouse)
-    assert {path.parent.name for path in before & parquet_files(warehouse.table(AVAILABILITY).path)} == {"dt=2019-05-08"}
+    assert {path.parent.name for path in before & parquet_files(history)} == {"dt=2019-05-08"}
 
     after = parquet_files(warehouse.root)
     monkeypatch.delattr(restatement, "misplaced_rows")

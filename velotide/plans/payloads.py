@@ -34,7 +34,8 @@ def first_deliveries(deliveries: DataFrame, loaded: DataFrame, feed: Feed, zone:
     first_row = F.expr("min_by(row, struct(file.modified, file.path, row)) AS first_row")
     counts = deliveries.groupBy(feed.payload_id).agg(F.count("*").alias("deliveries"), first_row)
     known = loaded.selectExpr(feed.payload_id, "true AS known")
-    repeats = broadcast_if_small(checkpoint(counts.join(known, feed.payload_id, "left").where("deliveries > 1 OR known")))
+    repeats = counts.join(known, feed.payload_id, "left").where("deliveries > 1 OR known")
+    repeats = broadcast_if_small(checkpoint(repeats))
     firsts = deliveries.join(repeats, feed.payload_id, "left").where("known IS NULL AND coalesce(first_row, row) = row")
     once = F.expr("coalesce(deliveries, 1) AS deliveries")
     return firsts.select(*feed.envelope, "file", once, epoch_to_local("fetched_at", zone).alias("created_at"))

@@ -101,7 +101,8 @@ def restate_places(spark: SparkSession, folder: str, as_of: datetime = ALL_LOADE
     """Apply newer geocode answers to located stations; return the restated rows with their former postal code."""
     with trial(spark, folder, AVAILABILITY, STATION_LOCATIONS, WEATHER) as (export, warehouse):
         restatement.restate_places(export.land(GEOCODES), warehouse, as_of)
-    rows = warehouse.read(AVAILABILITY).hint("merge").join(warehouse.read(restatement.RESTATED_ROWS), [*AVAILABILITY.key])
+    log = warehouse.read(restatement.RESTATED_ROWS)
+    rows = warehouse.read(AVAILABILITY).join(log.hint("merge"), list(AVAILABILITY.key))
     return rows.select(*AVAILABILITY.key, "response_id", "old_zip", "zip", "borough", "hood", *WEATHER_COPIES)
 
 
