@@ -17,6 +17,7 @@ from tests.support import (
 )
 from velotide.jobs.loads import repair_docks
 from velotide.jobs.retention import expire_old_readings
+from velotide.jobs.rollups import backfill_availability, build_availability
 from velotide.jobs.upkeep import merge_small_files
 from velotide.schemas import AVAILABILITY, DOCKS, STATIONS, STATIONS_RAW
 
@@ -134,6 +135,81 @@ def test_no_expired_reading_stays_among_the_superseded_files(warehouse):
     assert {path.parts[0] for path in parquet_files(warehouse.root) if "docks" in path.parts} == {"_expired"}
 
 
+def counts(warehouse):
+    columns = "time_interval", "station_status", "available_bikes", "available_docks"
+    return rows_of(warehouse.read(AVAILABILITY), *columns)
+
+
+@pytest.mark.parametrize(
+    "rebuild",
+    [
+        lambda warehouse: backfill_availability(warehouse, NOW),
+        lambda warehouse: build_availability(warehouse, NOW, hours_back=5 * 24 + 2),
+        lambda warehouse: expire_old_readings(warehouse, NOW, count_late=True),
+    ],
+    ids=["backfill", "hourly job", "retention"],
+)
+def test_a_reading_that_comes_after_expiry_adds_to_its_interval_instead_of_replacing_it(warehouse, rebuild):
+    store(warehouse, STATIONS, [station(1)])
+    on_time = [
+        reading(1, 1, at("10:01"), bikes=1, docks=7),
+        reading(2, 1, at("10:20"), bikes=2, docks=6),
+        reading(3, 1, at("10:31"), bikes=None, docks=4, status=None),
+    ]
+    late = [
+        reading(4, 1, at("10:05"), bikes=9, docks=8),
+        reading(5, 1, at("10:16"), bikes=0, docks=9, status="Not In Service"),
+        reading(6, 1, at("10:35"), bikes=3, docks=None, status=None),
+        reading(7, 1, at("10:46"), bikes=0),
+        reading(8, 1, at("10:47"), bikes=4, status="Planned"),
+    ]
+    store(warehouse, DOCKS, on_time)
+    expire_old_readings(warehouse, NOW)
+    store(warehouse, DOCKS, late)
+    rebuild(warehouse)
+    assert counts(warehouse) == [
+        (at("10:00"), "In Service", 1, 8),
+        (at("10:15"), "In Service", 2, 6),
+        (at("10:30"), None, 3, 4),
+        (at("10:45"), "Planned", 4, 5),
+    ]
+    before = parquet_files(warehouse.root)
+    rebuild(warehouse)
+    assert parquet_files(warehouse.root) == before
+
+
+def test_a_backfill_still_rebuilds_unfinished_rows_and_dates_that_have_all_their_readings(warehouse):
+    store(warehouse, STATIONS, [station(1)])
+    store(warehouse, DOCKS, [reading(1, 1, at("10:00")), reading(2, 2, at("11:00")), reading(3, 1, at("10:00", 2))])
+    wrong = {"bikes": 0, "docks": 9, "station_status": "Planned"}
+    unfinished, recent = interval(2, at("11:00"), **wrong), interval(1, at("10:00", 2), updated_at=NOW, **wrong)
+    store(warehouse, AVAILABILITY, [unfinished, recent])
+    expire_old_readings(warehouse, NOW)
+    store(warehouse, STATIONS, [station(2)])
+    backfill_availability(warehouse, NOW)
+    assert counts(warehouse) == [(time, "In Service", 5, 5) for time in (at("10:00"), at("11:00"), at("10:00", 2))]
+
+
+def test_readings_that_a_finished_row_lacks_can_be_counted_before_they_go(aged, warehouse):
+    store(warehouse, DOCKS, [reading(10, 2, at("10:05", 1), bikes=0)])
+    expire_old_readings(warehouse, NOW, count_late=True)
+    assert rows_of(warehouse.read(DOCKS), "id") == [(6,), (7,), (8,), (9,)]
+    rows = warehouse.read(AVAILABILITY, at("10:00", 1), at("10:15", 1))
+    assert rows_of(rows, "station_name", "available_bikes", "latitude", "created_at", "updated_at") == [
+        ("Station 1", 2, None, LONG_AGO, NOW), ("Station 2", 0, None, LONG_AGO, NOW)
+    ]
+
+
+def test_readings_stay_as_long_as_their_poll_so_that_it_can_go_later(warehouse):
+    store(warehouse, STATIONS, [station(1)])
+    store(warehouse, DOCKS, [reading(1, 1, at("22:00")), reading(2, 1, at("23:10"))])
+    store(warehouse, STATIONS_RAW, [archived(1, at("23:10"), 1)])
+    expire_old_readings(warehouse, at("01:05", 1), reading_days=0)
+    assert rows_of(warehouse.read(DOCKS), "id") == [(2,)]
+    expire_old_readings(warehouse, at("02:00", 1), reading_days=0)
+    assert warehouse.read(STATIONS_RAW).isEmpty() and warehouse.read(DOCKS).isEmpty()
+
+
 def test_an_empty_warehouse_has_nothing_to_expire(warehouse):
     assert expire_old_readings(warehouse, NOW).isEmpty()
     with pytest.raises(ValueError, match="at least 0"):

@@ -165,6 +165,7 @@ _OPTIONS = {
     "include_start": {"action": "store_true"},
     "keep_newer": {"action": "store_true"},
     "report_only": {"action": "store_true"},
+    "count_late": {"action": "store_true"},
     "bookkeeping": {"action": "store_true"},
     "destination": {"required": True, "metavar": "FOLDER"},
     "match": {"choices": MATCHES},

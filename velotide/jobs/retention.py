@@ -14,7 +14,8 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from velotide.jobs.rollups import describe
+from velotide.functions.clock import start_of_hour, wall_clock
+from velotide.jobs.rollups import describe, whole_intervals
 from velotide.operators.merge import IS_NEW, as_changes, with_stored
 from velotide.plans import retention
 from velotide.plans.availability import closing_groups, rollup_intervals
@@ -37,24 +38,28 @@ def expire_old_readings(
     poll_hours: int = 2,
     report_only: bool = False,
     since: datetime | None = None,
+    count_late: bool = False,
 ) -> DataFrame:
     """Roll up and then remove old readings and archived polls, holding back any that the next table still lacks.
 
-    Readings are kept for the date of `as_of` and the `reading_days` before it, and polls for `poll_hours`. An old
-    reading is held while its station is unknown or nameless and no finished availability row covers it. An old poll
-    is held while one of its valid entries has no reading; `repair-docks` supplies those.
+    Polls are kept for `poll_hours`. Readings are kept for the date of `as_of` and the `reading_days` before it, and
+    at least as long as the polls of their hour. An old reading is held while its station is unknown or nameless and no
+    finished availability row covers it. An old poll is held while one of its valid entries has no reading;
+    `repair-docks` supplies those.
+
+    A finished row is trusted to have counted its readings. With `count_late` it is compared with them first, so that
+    one which arrived after the row was built isn't lost. Only the row's status and counts can change by that.
 
     Returns per table and date the rows before, added, removed, held and after. With `report_only`, no table changes
     and the figures are what a real run would give. `since` skips the dates before its own. Files without an expired
-    row aren't touched. Don't backfill an expired date: it would be rebuilt from the few readings that are left.
+    row aren't touched.
     """
     if min(reading_days, poll_hours) < 0:
         raise ValueError("reading_days and poll_hours must be at least 0")
     start = since and datetime.combine(since, time.min)
-    cutoffs = {
-        STATIONS_RAW: as_of - timedelta(hours=poll_hours),
-        DOCKS: datetime.combine(as_of, time.min) - timedelta(days=reading_days),
-    }
+    oldest_poll = as_of - timedelta(hours=poll_hours)
+    oldest_reading = datetime.combine(as_of, time.min) - timedelta(days=reading_days)
+    cutoffs = {STATIONS_RAW: oldest_poll, DOCKS: min(oldest_reading, start_of_hour(oldest_poll))}
 
     def stored() -> dict[TableSpec, DataFrame]:
         return {spec: warehouse.read(spec, start) for spec in _TABLES}
@@ -63,19 +68,25 @@ def expire_old_readings(
     if report_only:
         left = _preview(warehouse, as_of, start, cutoffs)
     else:
-        _expire(warehouse, as_of, start, cutoffs)
+        _expire(warehouse, as_of, start, cutoffs, count_late)
         left = stored()
     return retention.compare_censuses(before, checkpoint(retention.census(left, cutoffs)))
 
 
 def _expire(
-    warehouse: Warehouse, as_of: datetime, start: datetime | None, cutoffs: Mapping[TableSpec, datetime]
+    warehouse: Warehouse,
+    as_of: datetime,
+    start: datetime | None,
+    cutoffs: Mapping[TableSpec, datetime],
+    count_late: bool,
 ) -> None:
     archive, docks, availability = map(warehouse.table, _TABLES)
     for span in spans_between(archive.dates(), start, cutoffs[STATIONS_RAW]):
         with scratch_scope(warehouse.spark):
             archive.expire(span, _loaded_polls(warehouse, span), EXPIRED)
     for span in spans_between(docks.dates(), start, cutoffs[DOCKS]):
+        if count_late:
+            availability.put(_recounted(warehouse, as_of, span), rebalance=False)
         with scratch_scope(warehouse.spark):
             owed = _owed_intervals(warehouse, span)
             availability.put(_rolled_up(owed, warehouse, as_of, span), rebalance=False)
@@ -112,6 +123,12 @@ def _owed_intervals(warehouse: Warehouse, span: Span) -> DataFrame:
     return checkpoint(retention.uncovered(intervals, warehouse.read(AVAILABILITY, *span)))
 
 
+def _recounted(warehouse: Warehouse, as_of: datetime, span: Span) -> DataFrame:
+    intervals = whole_intervals(rollup_intervals(warehouse.read(DOCKS, *span)), warehouse, span)
+    rows = retention.recounted(warehouse.read(AVAILABILITY, *span), intervals)
+    return rows.withColumns({"updated_at": wall_clock(as_of), IS_NEW: F.lit(False)})
+
+
 def _rolled_up(owed: DataFrame, warehouse: Warehouse, as_of: datetime, span: Span) -> DataFrame:
     """The availability rows for the `owed` intervals of named stations, stamped whether or not a value changes."""
     rows = describe(owed, warehouse, span).where("station_name IS NOT NULL")

@@ -13,6 +13,7 @@ from velotide.jobs.quarantine import REJECTED_AVAILABILITY
 from velotide.operators.crowds import broadcast_if_small
 from velotide.operators.merge import IS_NEW, as_changes, upsert_changes, with_stored
 from velotide.plans.availability import closing_groups, enrich, filter_hour_slice, hour_slice, rollup_intervals
+from velotide.plans.retention import with_expired_readings
 from velotide.schemas import AVAILABILITY, DOCKS, STATION_LOCATIONS, STATIONS, WEATHER
 from velotide.session import checkpoint
 from velotide.sources.spans import Span, spans_between
@@ -36,7 +37,8 @@ def backfill_availability(
 ) -> None:
     """Roll up all readings with `start <= created_at < end` in one run, picking up whatever came late.
 
-    The bounds must lie on quarter hours, or an interval would be rebuilt from part of its readings.
+    The bounds must lie on quarter hours, or an interval would be rebuilt from part of its readings. On dates past
+    retention, late readings add to the stored rows instead of replacing them; see `whole_intervals`.
     """
     for bound in filter(None, (start, end)):
         if bound.minute % INTERVAL_MINUTES or bound.second or bound.microsecond:
@@ -68,9 +70,20 @@ def describe(intervals: DataFrame, warehouse: Warehouse, span: Span) -> DataFram
     return enrich(intervals, warehouse.read(STATIONS), warehouse.read(STATION_LOCATIONS), weather)
 
 
+def whole_intervals(groups: DataFrame, warehouse: Warehouse, span: Span) -> DataFrame:
+    """The intervals of the status `groups`, which lie in `span`, allowing for readings that retention has removed.
+
+    A span without an expired date, such as that of the hourly job, reads nothing more for this.
+    """
+    start, end = span
+    if expired := {day for day in warehouse.expired_dates(DOCKS) if start.date() <= day <= end.date()}:
+        groups = with_expired_readings(groups, warehouse.table(AVAILABILITY).between(start, end, expired))
+    return closing_groups(groups)
+
+
 def roll_up(groups: DataFrame, warehouse: Warehouse, as_of: datetime, span: Span) -> None:
     """Upsert the intervals of the status `groups`, which lie in `span`."""
-    upsert_availability(describe(closing_groups(groups), warehouse, span), warehouse, as_of, span)
+    upsert_availability(describe(whole_intervals(groups, warehouse, span), warehouse, span), warehouse, as_of, span)
 
 
 def upsert_availability(rows: DataFrame, warehouse: Warehouse, as_of: datetime, span: Span) -> None:

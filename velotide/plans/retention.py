@@ -1,4 +1,4 @@
-"""Which old readings and archived polls may go: those whose content has reached the next table."""
+"""Which old readings and archived polls may go, and how an availability row then stands in for its readings."""
 
 from __future__ import annotations
 
@@ -11,16 +11,52 @@ from pyspark.sql import functions as F
 
 from velotide.functions.clock import INTERVAL_MINUTES, minutes, time_bucket, wall_clock
 from velotide.operators.lookups import lookup_join
+from velotide.operators.merge import with_stored
+from velotide.plans.availability import combine_groups
 from velotide.plans.snapshots import valid_entries
 from velotide.schemas import AVAILABILITY, TableSpec
 
 EXPIRED = "expired"
 
+# What an availability row takes from its readings.
+_COUNTED = ("station_status", "available_bikes", "available_docks")
+
+
+def finished(availability: DataFrame) -> DataFrame:
+    """The rows that were updated at or after their interval's end. Only their readings ever expire."""
+    return availability.where(F.col("updated_at") >= F.col("time_interval") + minutes(INTERVAL_MINUTES))
+
 
 def uncovered(intervals: DataFrame, availability: DataFrame) -> DataFrame:
-    """Those of `intervals` for which `availability` has no row that was updated at or after the interval's end."""
-    final = availability.where(F.col("updated_at") >= F.col("time_interval") + minutes(INTERVAL_MINUTES))
-    return intervals.join(final.hint("merge"), list(AVAILABILITY.key), "left_anti")
+    """Those of `intervals` for which `availability` has no `finished` row."""
+    return intervals.join(finished(availability).hint("merge"), list(AVAILABILITY.key), "left_anti")
+
+
+def with_expired_readings(groups: DataFrame, availability: DataFrame) -> DataFrame:
+    """Complete status `groups` with the `finished` rows of `availability`, whose own readings may be gone.
+
+    Such a row keeps its status, since nothing shows any more whether a late reading was the interval's last. Readings
+    with that status can lower its bikes and raise its docks, and counting one twice changes nothing.
+    """
+    key = AVAILABILITY.key
+    paired = with_stored(groups, finished(availability).select(*key, *_COUNTED), key)
+    agrees = "stored IS NULL OR stored.station_status <=> station_status"
+    completed = paired.selectExpr(
+        *key,
+        "IF(stored IS NULL, station_status, stored.station_status) AS station_status",
+        f"least(stored.available_bikes, IF({agrees}, available_bikes, NULL)) AS available_bikes",
+        f"greatest(stored.available_docks, IF({agrees}, available_docks, NULL)) AS available_docks",
+        "latest",
+    )
+    return combine_groups(completed)
+
+
+def recounted(availability: DataFrame, intervals: DataFrame) -> DataFrame:
+    """The `finished` rows to which `intervals` give another status or count, with those values in place."""
+    found = intervals.select(*AVAILABILITY.key, F.struct(*_COUNTED).alias("found"))
+    paired = finished(availability).join(found.hint("merge"), list(AVAILABILITY.key))
+    differing = paired.where(~F.struct(*_COUNTED).eqNullSafe(F.col("found")))
+    return differing.withColumns({name: F.col("found")[name] for name in _COUNTED}).drop("found")
 
 
 def mark_readings(readings: DataFrame, held: DataFrame, cutoff: datetime) -> DataFrame:

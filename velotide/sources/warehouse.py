@@ -1,7 +1,7 @@
 """Stored tables: plain Parquet folders, by date, whose writes survive a stop.
 
     <root>/<table>/dt=2024-11-04/part-*.parquet     readable by any Parquet tool
-    <root>/_state/<table>/                          staged writes and the highest id
+    <root>/_state/<table>/                          staged writes, the highest id and the dates past retention
     <root>/_superseded/<table>/dt=2024-11-04/       earlier runs' files that newer ones have replaced
     <root>/_expired/<table>/dt=2024-11-04/          earlier runs' files with rows that retention has removed
 
@@ -94,6 +94,10 @@ class Table:
         """The dates that have rows."""
         return set(self._folders())
 
+    def expired_dates(self) -> set[date]:
+        """The dates that `expire` has worked on, and that may therefore lack some of the rows they once had."""
+        return set(self._date_folders(f"{self._state}/expired"))
+
     def versions(self) -> dict[date, str]:
         """For each date, a token that changes whenever its files do. No file is opened."""
 
@@ -214,6 +218,8 @@ class Table:
         stored = self._supersede(stage, dates, lambda rows: step(rows).where(expired))
         self._write(step(stored).where(~F.col(expired)), f"{stage}/{_REVISED}", [], rebalance=True)
         self._files.write_text(f"{stage}/{_EXPIRED}")
+        for day in set(dates) - self.expired_dates():
+            self.write_note(f"expired/dt={day}", "")
         self._commit(stage)
 
     def swap_files(self, names: Sequence[str], rows: DataFrame, check: Callable[[DataFrame], None]) -> None:
@@ -464,6 +470,10 @@ class Warehouse:
         """The dates on which a table has rows."""
         return self._table(spec).dates()
 
+    def expired_dates(self, spec: TableSpec) -> set[date]:
+        """The dates from which retention may have removed rows of a table."""
+        return self._table(spec).expired_dates()
+
     def table(self, spec: TableSpec) -> Table:
         """Open a table for writing. A job that reads and writes the same table opens it first."""
         table = self._table(spec)

@@ -15,11 +15,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from velotide.functions.clock import hour_floor, local_now
 from velotide.jobs.loads import store_polls
-from velotide.jobs.rollups import describe, roll_up, upsert_availability
+from velotide.jobs.rollups import describe, roll_up, upsert_availability, whole_intervals
 from velotide.operators.lookups import lookup_join
 from velotide.plans.availability import (
     GROUP_KEY,
-    closing_groups,
     combine_groups,
     hourly_weather,
     join_locations,
@@ -83,7 +82,7 @@ def stream_feed_to_availability(landing: Landing, warehouse: Warehouse, every: s
         named = entries.where("name IS NOT NULL").withColumnRenamed("status", "station_status")
         new_groups = rollup_intervals(named, order=("created_at", *ENTRY_ORDER, "name"))
         for span, groups in _with_earlier_batches(new_groups, warehouse, ENTRY_GROUPS):
-            rows = describe(closing_groups(_regroup(groups)), warehouse, span)
+            rows = describe(whole_intervals(_regroup(groups), warehouse, span), warehouse, span)
             upsert_availability(rows.withColumn("station_name", F.col("latest.name")), warehouse, now, span)
 
     return for_each_landing(landing, SNAPSHOTS, load, warehouse, "feed_to_availability", every)
