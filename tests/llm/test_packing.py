@@ -73,6 +73,21 @@ def test_many_pools_waste_under_one_percent(spark):
     assert count_sequences(placed, 4096) <= 1.01 * lengths.sum() / 4096
 
 
+def test_the_spare_room_of_many_pools_is_merged_alike_for_any_partitioning(spark):
+    # Alone, each of the 20 pools fills 8 sequences and starts a ninth with its last piece.
+    rows, evolution = pieces(spark, [5] * 20 * 161), Evolution(pool_pieces=161, islands=2, epochs=1)
+    placed = pack_pieces(rows, 100, evolution).collect()
+    assert sorted(piece.doc_id for piece in placed) == list(range(20 * 161))
+    assert count_sequences(placed, 100) == 161
+    assert sorted(pack_pieces(rows.repartition(5), 100, evolution).collect()) == sorted(placed)
+
+
+def test_pools_with_only_full_or_crowded_sequences_pass_nothing_on(spark):
+    placed = pack_pieces(pieces(spark, [10] * 8 + [0] * 24), 10, Evolution(pool_pieces=16, epochs=1)).collect()
+    assert sorted(piece.doc_id for piece in placed) == list(range(32))
+    assert count_sequences(placed, 10) <= 10
+
+
 def test_repeated_rows_null_ids_and_clashing_columns_are_all_placed(spark):
     rows = [(None, 0, 5)] * 7 + [(1, 0, 5)] * 3 + [(2, None, None)]
     table = spark.createDataFrame(pa.table(list(zip(*rows)), names=["doc_id", "piece", "length"]))

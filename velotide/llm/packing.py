@@ -3,16 +3,20 @@
 Pieces are dealt at random into pools of a fixed size, so that each has the corpus's mix of lengths. A pool is
 packed by several islands, each a population evolving in a task of its own (see `bin_evolution`). Between
 epochs, a shuffle sends every island's best packing to the next island. Only lengths take part in all this.
+
+Every pool ends with some room to spare. So the emptiest sequences of several pools form a new one and are packed
+again, level by level, until a single pool is left. Each level has an eighth of the pools of the one before.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from velotide.llm.batches import as_lists, list_values, offsets_of, prepare_workers, readable
@@ -24,6 +28,9 @@ from velotide.session import checkpoint
 
 _PACKING = "pool long, island int, lengths array<int>, bins array<int>, n_bins int, squares long"
 
+# How many pools share one of the next level. Each may fill its part of that pool and no more.
+_POOLS_MERGED = 8
+
 
 @dataclass(frozen=True)
 class Evolution:
@@ -70,7 +77,7 @@ def cut_pieces(docs: DataFrame, vocabulary: str, end_id: int, capacity: int, dig
 def pack_pieces(pieces: DataFrame, capacity: int, evolution: Evolution = Evolution()) -> DataFrame:
     """Add to `pieces` (`doc_id`, `piece`, `length`) a `sequence_id` and an `offset` there, gapless from 0.
 
-    No sequence holds more than `capacity`, and no pool takes more sequences than best-fit decreasing would.
+    No sequence holds more than `capacity`, and there are never more than best-fit decreasing makes of the pools.
     Every row is placed, also repeated ones and those with a null id, and the packing doesn't depend on how
     `pieces` is partitioned. A null length counts as 0; one below 0 or above `capacity` is an error.
     """
@@ -86,17 +93,17 @@ def pack_pieces(pieces: DataFrame, capacity: int, evolution: Evolution = Evoluti
     ranked = running_total(narrow, ["draw", "row"], "one", "rank")
     pool = F.expr(f"(rank - 1) div {evolution.pool_pieces:d}").alias("pool")
     members = F.sort_array(F.collect_list(F.struct("rank", "row", "length"))).alias("members")
-    pools = checkpoint(ranked.groupBy(pool).agg(members).selectExpr("pool", "members.row", "members.length"))
+    unpacked = "pool", "members.row", "members.length", "CAST(NULL AS array<int>) AS bins"
+    pools = checkpoint(ranked.groupBy(pool).agg(members).selectExpr(*unpacked))
 
-    @F.arrow_udf("array<long>")
-    def offsets_in_bins(lengths: pa.Array, bins: pa.Array) -> pa.Array:
-        return pa.array([_offsets(a.values.to_numpy(), b.values.to_numpy()) for a, b in zip(lengths, bins)])
-
-    packed = pools.join(_evolve(pools, capacity, evolution), "pool").withColumn("at", offsets_in_bins("length", "bins"))
-    places = packed.selectExpr("pool", "inline(arrays_zip(row, bins, at))").selectExpr(
-        f"row AS {row}", f"pool * {evolution.pool_pieces:d} + bins AS sequence_id", "at AS offset"
-    )
-    return pieces.join(places, row).drop(row)
+    settled, first_pool, n_pools = [], 0, pools.count()
+    while n_pools > 1:
+        places = checkpoint(_place(pools, first_pool, capacity, evolution))
+        settled.append(places.where("NOT loose"))
+        pools = checkpoint(_merge_pools(places.where("loose"), evolution))
+        first_pool, n_pools = first_pool + n_pools, -(-n_pools // _POOLS_MERGED)
+    places = reduce(DataFrame.unionByName, settled, _place(pools, first_pool, capacity, evolution))
+    return pieces.join(places.selectExpr(f"row AS {row}", "sequence_id", "at AS offset"), row).drop(row)
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
@@ -112,10 +119,37 @@ def migrate(packings: DataFrame, islands: int) -> DataFrame:
     return packings.selectExpr("pool", f"explode({homes}) AS island", "lengths", "bins")
 
 
+def _place(pools: DataFrame, first_pool: int, capacity: int, evolution: Evolution) -> DataFrame:
+    """Pack the stored `pools`. Each piece gets a `sequence_id` and an offset `at`, and is `loose` if it may go on."""
+    quota = evolution.pool_pieces // _POOLS_MERGED
+
+    def by_pool(step: Callable[[np.ndarray, np.ndarray], np.ndarray], element: str) -> Column:
+        @F.arrow_udf(f"array<{element}>")
+        def apply(lengths: pa.Array, bins: pa.Array) -> pa.Array:
+            return pa.array([step(a.values.to_numpy(), b.values.to_numpy()) for a, b in zip(lengths, bins)])
+
+        return apply("length", "bins")
+
+    loose = by_pool(lambda lengths, bins: _in_emptiest_bins(lengths, bins, capacity, quota), "boolean")
+    packed = pools.drop("bins").join(_evolve(pools, capacity, evolution), "pool")
+    packed = packed.withColumns({"at": by_pool(_offsets, "long"), "loose": loose})
+    members = packed.selectExpr("pool", "posexplode(arrays_zip(row, length, bins, at, loose)) AS (pos, member)")
+    sequence_id = f"({first_pool:d} + pool) * {evolution.pool_pieces:d} + member.bins AS sequence_id"
+    return members.selectExpr("pool", "pos", "member.*", sequence_id)
+
+
+def _merge_pools(loose: DataFrame, evolution: Evolution) -> DataFrame:
+    """The pools of the next level. Their pieces arrive in the `bins` they had, so packing them again can only gain."""
+    bins = F.expr(f"int(pool % {_POOLS_MERGED} * {evolution.pool_pieces:d} + bins) AS bins")
+    members = F.sort_array(F.collect_list(F.struct("pool", "pos", "row", "length", bins))).alias("members")
+    merged = loose.groupBy(F.expr(f"pool div {_POOLS_MERGED} AS merged")).agg(members)
+    return merged.selectExpr("merged AS pool", "members.row", "members.length", "members.bins")
+
+
 def _evolve(pools: DataFrame, capacity: int, evolution: Evolution) -> DataFrame:
-    """The best `bins` that any island of each `pool` has after the last epoch."""
+    """The best `bins` of any island of each `pool` after the last epoch. One starts from the pool's own, if any."""
     islands = f"explode(sequence(0, {evolution.islands - 1:d})) AS island"
-    packings = pools.selectExpr("pool", islands, "length AS lengths", "CAST(NULL AS array<int>) AS bins")
+    packings = pools.selectExpr("pool", islands, "length AS lengths", "IF(island = 0, bins, NULL) AS bins")
     for epoch in range(evolution.epochs):
         settlers = migrate(packings, evolution.islands) if epoch else packings
         dealt = settlers.repartition(shuffle_partitions(pools.sparkSession), "pool", "island")
@@ -146,6 +180,14 @@ def _epoch(epoch: int, capacity: int, evolution: Evolution) -> Callable[[pa.Tabl
     return evolve_island
 
 
+def _in_emptiest_bins(lengths: np.ndarray, bins: np.ndarray, capacity: int, quota: int) -> np.ndarray:
+    """Marks at most `quota` items: all those of some bins that aren't full, the emptiest first."""
+    fills, sizes = np.bincount(bins, lengths), np.bincount(bins)
+    order = np.argsort(fills, kind="stable")
+    order = order[(fills[order] < capacity) & (sizes[order] <= quota)]
+    return np.isin(bins, order[np.cumsum(sizes[order]) <= quota])
+
+
 def _offsets(lengths: np.ndarray, bins: np.ndarray) -> np.ndarray:
     order = np.argsort(bins, kind="stable")
     starts = offsets_of(lengths[order])
