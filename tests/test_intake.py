@@ -106,6 +106,35 @@ def test_a_stop_after_the_tables_leaves_the_same_rows_and_the_same_ledger(landin
     assert [warehouse.read(spec).count() for spec in (DOCKS, QUARANTINES[SNAPSHOTS], LOADED[SNAPSHOTS])] == [2, 1, 1]
 
 
+def test_a_backlog_is_taken_oldest_first_and_a_stop_undoes_only_its_own_batch(landing, warehouse, monkeypatch):
+    commit, read_files, opened = Table._commit, landing.read_files, []
+
+    def commit_or_stop(table, stage):
+        if table.spec is LEDGERS[SNAPSHOTS] and not table.is_empty():
+            raise Stop
+        commit(table, stage)
+
+    def note_and_read(feed, paths):
+        opened.append([Path(path).stem for path in paths])
+        return read_files(feed, paths)
+
+    polls = [poll(n, at(f"10:0{n}"), entry(1, stationName=f"Name {n}")) for n in range(4)]
+    for age, payload in enumerate([polls[2], polls[0], polls[3], polls[1], polls[0]]):
+        landing.drop(SNAPSHOTS, payload)
+        os.utime(Path(landing.folder(SNAPSHOTS), f"{age}.json"), (0, epoch(FIRST) - age))
+    landing.files_per_batch, landing.read_files = 2, note_and_read
+    with monkeypatch.context() as patch, pytest.raises(Stop):
+        patch.setattr(Table, "_commit", commit_or_stop)
+        loads.ingest_snapshots(landing, warehouse, FIRST, keep_newer=True)
+    loads.ingest_snapshots(landing, warehouse, SECOND, keep_newer=True)
+
+    assert opened == [["4", "3"], ["2", "1"], ["2", "1"], ["0"]]
+    new, repeat = ("snapshot", 1, 0, 0, 1, 0), ("snapshot", 1, 1, 0, 0, 0)
+    assert ledger(warehouse) == [(FIRST, *new)] * 2 + [(SECOND, *new)] * 2 + [(SECOND, *repeat)]
+    assert rows_of(warehouse.table(DOCKS).read(), "id", "poll_id") == [(1, 0), (2, 1), (3, 3), (4, 2)]
+    assert rows_of(warehouse.read(STATIONS), "name") == [("Name 3",)]
+
+
 def test_files_with_odd_names_without_payloads_or_still_being_written(landing, warehouse):
     landing.drop(FORECASTS, forecast(1, "10001", epoch(FIRST), hour(epoch(FIRST))))
     folder = Path(landing.folder(FORECASTS))

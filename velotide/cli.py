@@ -141,6 +141,16 @@ REPORTS = (
     demand.station_size_advice,
 )
 
+# The jobs that take in newly landed files.
+_LOADS = (
+    loads.load_landed_files,
+    loads.ingest_snapshots,
+    loads.resolve_locations,
+    loads.ingest_weather,
+    restatement.restate_places,
+    cycle.run_update_cycle,
+)
+
 _TABLES = {
     "docks": DOCKS,
     "stations": STATIONS,
@@ -203,8 +213,8 @@ def _add_options(command: argparse.ArgumentParser, function: Callable) -> None:
     if any(spec.dated_by for name, spec in _TABLES.items() if name in parameters):
         command.add_argument("--start", **_TIME, help="read no rows before this time")
         command.add_argument("--end", **_TIME, help="read no rows from this time on")
-    if function in STREAMS:
-        command.add_argument("--files-per-batch", type=int)
+    if function in (*STREAMS, *_LOADS):
+        command.add_argument("--files-per-batch", type=int, help="by default, all new files at once")
     for name, parameter in parameters.items():
         if name not in _SOURCES:
             default = None if parameter.default is parameter.empty else parameter.default

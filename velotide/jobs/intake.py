@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from datetime import datetime
+from itertools import batched
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -26,8 +27,14 @@ from velotide.sources.warehouse import Warehouse
 # Takes the checked elements of all payloads, each with its payload's `file`, to count them for the ledger.
 Tally = Callable[[DataFrame], None]
 
+# Writes the payloads that it is given to their tables.
+Load = Callable[[DataFrame, Tally], object]
+
 _COUNTS = ["deliveries", "repeats", "unreadable", "valid"]
 
+# Puts files in the order in which they landed.
+_ARRIVAL, _ARRIVAL_TYPE = ("file.modified", "file.path"), "struct<modified: bigint, path: string>"
+
 LEDGERS = {
     feed: TableSpec(
         f"landed_files/source={feed.source}",
@@ -53,35 +60,46 @@ LOADED = {
 }
 
 
-def load_new_files(
-    landing: Landing, warehouse: Warehouse, feed: Feed, as_of: datetime, load: Callable[[DataFrame, Tally], object]
-) -> None:
+def load_new_files(landing: Landing, warehouse: Warehouse, feed: Feed, as_of: datetime, load: Load) -> None:
     """Give `load` the payloads of newly landed files that no earlier run has loaded, and then record both.
 
     Every write in `load` has to be safe to repeat, and it must call its second argument once. If no file is new,
-    nothing is opened or written. The driver holds the names of the new files, as any Spark reader of them does.
+    nothing is opened or written. The names of the new files are collected, as any Spark reader of them does.
+
+    If `landing` has `files_per_batch`, a backlog is taken that many files at a time, oldest first. Each batch is
+    loaded and recorded like a run of its own, which bounds the scratch space and the work that a stop can undo.
     """
+    with scratch_scope(warehouse.spark):
+        files = checkpoint(landing.files(feed).join(warehouse.table(LEDGERS[feed]).read(), "file", "left_anti"))
+        arrivals = sorted(files.select(*_ARRIVAL).collect())
+        for batch in batched(arrivals, landing.files_per_batch or len(arrivals) or 1):
+            first, last = (F.struct(*map(F.lit, arrival)).cast(_ARRIVAL_TYPE) for arrival in (batch[0], batch[-1]))
+            deliveries = landing.read_files(feed, [arrival.path for arrival in batch])
+            with scratch_scope(warehouse.spark):
+                due = files.where(F.struct(*_ARRIVAL).between(first, last))
+                _load_batch(due, deliveries, warehouse, feed, as_of, load)
+
+
+def _load_batch(
+    files: DataFrame, deliveries: DataFrame, warehouse: Warehouse, feed: Feed, as_of: datetime, load: Load
+) -> None:
     ledger, loaded = warehouse.table(LEDGERS[feed]), warehouse.table(LOADED[feed])
     filed = {"created_at": filing_time("fetched_at", warehouse.zone)}
-    with scratch_scope(warehouse.spark):
-        files = checkpoint(landing.files(feed).join(ledger.read(), "file", "left_anti"))
-        if not (paths := [path for (path,) in files.select("file.path").collect()]):
-            return
-        deliveries = checkpoint(landing.read_files(feed, paths).withColumn("row", F.monotonically_increasing_id()))
-        earlier = loaded.read_around(deliveries.withColumns(filed)).join(files, "file", "left_anti")
-        payloads = first_deliveries(deliveries, earlier, feed, warehouse.zone)
-        commits = {}
-
-        def stage_ids() -> None:
-            commits[loaded] = loaded.prepare_append(loaded.unseen(payloads.withColumns(filed), [feed.payload_id]))
-
-        def stage_ledger(checked: DataFrame) -> None:
-            entries = _ledger_entries(files, deliveries, payloads, checked)
-            commits[ledger] = ledger.prepare_append(entries.withColumn("loaded_at", wall_clock(as_of)), rebalance=False)
-
-        run_together(warehouse.spark, lambda: load(payloads, stage_ledger), stage_ids)
-        for table in (loaded, ledger):
-            commits[table]()
+    deliveries = checkpoint(deliveries.withColumn("row", F.monotonically_increasing_id()))
+    earlier = loaded.read_around(deliveries.withColumns(filed)).join(files, "file", "left_anti")
+    payloads = first_deliveries(deliveries, earlier, feed, warehouse.zone)
+    commits = {}
+
+    def stage_ids() -> None:
+        commits[loaded] = loaded.prepare_append(loaded.unseen(payloads.withColumns(filed), [feed.payload_id]))
+
+    def stage_ledger(checked: DataFrame) -> None:
+        entries = _ledger_entries(files, deliveries, payloads, checked)
+        commits[ledger] = ledger.prepare_append(entries.withColumn("loaded_at", wall_clock(as_of)), rebalance=False)
+
+    run_together(warehouse.spark, lambda: load(payloads, stage_ledger), stage_ids)
+    for table in (loaded, ledger):
+        commits[table]()
 
 
 def _ledger_entries(files: DataFrame, deliveries: DataFrame, payloads: DataFrame, checked: DataFrame) -> DataFrame:

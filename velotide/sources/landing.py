@@ -25,7 +25,7 @@ _FILE = """struct(
 
 
 class Landing:
-    """A landing area. `files_per_batch` bounds the micro-batches of streams that watch it."""
+    """A landing area. `files_per_batch` bounds how many files a load, or a stream that watches it, takes at once."""
 
     def __init__(self, spark: SparkSession, root: str, files_per_batch: int | None = None):
         self.spark = spark
