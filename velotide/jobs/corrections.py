@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from velotide.functions.clock import wall_clock
 from velotide.plans import refresh
+from velotide.plans.zips import crowded_zips
 from velotide.schemas import AVAILABILITY, STATION_LOCATIONS, WEATHER
 from velotide.sources.spans import dates_of, in_spans
 from velotide.sources.warehouse import Table, Warehouse
@@ -29,28 +30,31 @@ def refresh_weather(
     warehouse: Warehouse, as_of: datetime, match: str = refresh.CALENDAR_HOUR, since: datetime | None = None
 ) -> set[date]:
     """Replace the forecasts of past intervals with observations or newer forecasts."""
+    crowded = crowded_zips(warehouse.read(STATION_LOCATIONS))
 
     def correction(rows: DataFrame, span: OpenSpan) -> DataFrame:
         weather = warehouse.read(WEATHER, *span) if match == refresh.CALENDAR_HOUR else warehouse.read(WEATHER)
-        return refresh.refresh_forecasts(rows, weather, as_of, match)
+        return refresh.refresh_forecasts(rows, weather, as_of, match, crowded)
 
     return _correct(warehouse, correction, as_of, since)
 
 
 def fill_missing_weather(warehouse: Warehouse, as_of: datetime, since: datetime | None = None) -> set[date]:
     """Add weather to rows built before any had arrived; `refresh_weather` never touches those."""
+    crowded = crowded_zips(warehouse.read(STATION_LOCATIONS))
 
     def correction(rows: DataFrame, span: OpenSpan) -> DataFrame:
-        return refresh.fill_weather(rows, warehouse.read(WEATHER, *span))
+        return refresh.fill_weather(rows, warehouse.read(WEATHER, *span), crowded)
 
     return _correct(warehouse, correction, as_of, since)
 
 
 def fill_missing_places(warehouse: Warehouse, as_of: datetime, since: datetime | None = None) -> set[date]:
     """Add place and weather to rows built before their station was geocoded."""
+    crowded = crowded_zips(warehouse.read(STATION_LOCATIONS))
 
     def correction(rows: DataFrame, span: OpenSpan) -> DataFrame:
-        return refresh.fill_places(rows, warehouse.read(WEATHER, *span), warehouse.read(STATION_LOCATIONS))
+        return refresh.fill_places(rows, warehouse.read(WEATHER, *span), warehouse.read(STATION_LOCATIONS), crowded)
 
     return _correct(warehouse, correction, as_of, since)
 

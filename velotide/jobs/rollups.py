@@ -10,10 +10,11 @@ from pyspark.sql import functions as F
 
 from velotide.functions.clock import INTERVAL_MINUTES, minutes, start_of_hour
 from velotide.jobs.quarantine import REJECTED_AVAILABILITY
-from velotide.operators.crowds import broadcast_if_small
+from velotide.operators.crowds import is_small
 from velotide.operators.merge import IS_NEW, as_changes, upsert_changes, with_stored
 from velotide.plans.availability import closing_groups, enrich, filter_hour_slice, hour_slice, rollup_intervals
 from velotide.plans.retention import with_expired_readings
+from velotide.plans.zips import crowded_zips
 from velotide.schemas import AVAILABILITY, DOCKS, STATION_LOCATIONS, STATIONS, WEATHER
 from velotide.session import checkpoint
 from velotide.sources.spans import Span, spans_between
@@ -65,9 +66,12 @@ def catch_up_availability(warehouse: Warehouse, as_of: datetime, since: datetime
 def describe(intervals: DataFrame, warehouse: Warehouse, span: Span) -> DataFrame:
     """Add station, place and weather, as they are stored now, to intervals that lie in `span`."""
     start, end = span
+    stations, locations = warehouse.read(STATIONS), warehouse.read(STATION_LOCATIONS)
+    weather = warehouse.read(WEATHER, start_of_hour(start), end)
     # Spark would judge these few hours by the size of the files that they lie in.
-    weather = broadcast_if_small(warehouse.read(WEATHER, start_of_hour(start), end))
-    return enrich(intervals, warehouse.read(STATIONS), warehouse.read(STATION_LOCATIONS), weather)
+    if is_small(weather):
+        return enrich(intervals, stations, locations, F.broadcast(weather))
+    return enrich(intervals, stations, locations, weather, crowded_zips(locations))
 
 
 def whole_intervals(groups: DataFrame, warehouse: Warehouse, span: Span) -> DataFrame:

@@ -15,6 +15,7 @@ from velotide.functions.status import has_both_counts
 from velotide.operators.proximity import nearest_within
 from velotide.operators.sequences import with_previous
 from velotide.plans.availability import join_locations
+from velotide.plans.zips import crowded_zips, join_by_zip
 from velotide.reports.network import SHORT_WALK_M, as_targets, positioned
 from velotide.reports.usage import MAX_STEP_MINUTES, TRUCK_BIKES
 from velotide.session import checkpoint
@@ -67,8 +68,7 @@ def fit_rates(exposure: DataFrame, locations: DataFrame, weather: DataFrame) ->
         "zip", "timestamp AS hour_start", "precip_intensity > 0 AS wet", f"temperature < {COLD_FAHRENHEIT} AS cold"
     )
     rows = (
-        join_locations(exposure, locations)
-        .join(sky, ["zip", "hour_start"], "left")
+        join_by_zip(join_locations(exposure, locations), sky, "hour_start", crowded_zips(locations))
         .fillna(False, ["wet", "cold"])
         .select(*exposure.columns, "wet", "cold")
         .withColumns({"weekend": is_weekend("hour_start"), "hour": F.hour("hour_start"), "rate": F.lit(1.0)})

@@ -16,9 +16,14 @@ MAX_BROADCAST_ROWS = 500_000
 _SAMPLE_PER_GROUP = 50
 
 
+def is_small(rows: DataFrame) -> bool:
+    """Whether `rows`, which are counted and so should be stored or checkpointed, are few enough to broadcast."""
+    return rows.count() <= MAX_BROADCAST_ROWS
+
+
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
     """Count `rows`, which should be stored or checkpointed, and have joins broadcast them if they are few."""
-    return F.broadcast(rows) if rows.count() <= MAX_BROADCAST_ROWS else rows
+    return F.broadcast(rows) if is_small(rows) else rows
 
 
 def crowded_groups(

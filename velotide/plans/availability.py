@@ -7,7 +7,7 @@ with the network, so these steps force no broadcast; a lookup is broadcast only
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame
@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from velotide.functions.clock import hour_floor, start_of_hour, time_bucket, wall_clock
 from velotide.operators.merge import latest_per_key
 from velotide.plans.locations import station_places
+from velotide.plans.zips import crowded_zips, join_by_zip
 from velotide.schemas import AVAILABILITY, WEATHER_COPIES
 
 READING_ORDER = ("created_at", "id")
@@ -89,20 +90,22 @@ def hourly_weather(weather: DataFrame) -> DataFrame:
     return weather.select("zip", F.col("timestamp").alias("hour_start"), *weather_copies())
 
 
-def join_weather_hour(intervals: DataFrame, weather: DataFrame) -> DataFrame:
+def join_weather_hour(intervals: DataFrame, weather: DataFrame, crowded: Collection[str] = ()) -> DataFrame:
     """Add the weather at each interval's `zip` and hour. A missing hour gives nulls; no other stands in."""
     rows = intervals.withColumn("hour_start", hour_floor("time_interval"))
-    return rows.join(hourly_weather(weather), ["zip", "hour_start"], "left").drop("hour_start")
+    return join_by_zip(rows, hourly_weather(weather), "hour_start", crowded).drop("hour_start")
 
 
-def enrich(intervals: DataFrame, stations: DataFrame, locations: DataFrame, weather: DataFrame) -> DataFrame:
-    """Add station, place and weather to the intervals of known stations."""
-    return join_weather_hour(join_locations(join_stations(intervals, stations), locations), weather)
+def enrich(
+    intervals: DataFrame, stations: DataFrame, locations: DataFrame, weather: DataFrame, crowded: Collection[str] = ()
+) -> DataFrame:
+    """Add station, place and weather to the intervals of known stations. For `crowded`, see `join_by_zip`."""
+    return join_weather_hour(join_locations(join_stations(intervals, stations), locations), weather, crowded)
 
 
 def project_availability(
     readings: DataFrame, stations: DataFrame, locations: DataFrame, weather: DataFrame
 ) -> DataFrame:
     """The availability rows that `readings` give for named stations, without audit columns."""
-    rows = enrich(closing_groups(rollup_intervals(readings)), stations, locations, weather)
+    rows = enrich(closing_groups(rollup_intervals(readings)), stations, locations, weather, crowded_zips(locations))
     return rows.where("station_name IS NOT NULL").select(*AVAILABILITY.data_columns)

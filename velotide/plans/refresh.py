@@ -1,11 +1,12 @@
 """Corrections to availability rows whose weather or place became known only after they were built.
 
-Each correction returns all the rows it was given, with `corrected` true on those it changed.
+Each correction returns all the rows it was given, with `corrected` true on those it changed. `crowded` names the
+postal codes whose rows are too many for one task; see `plans.zips`.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
@@ -15,6 +16,7 @@ from velotide.functions.clock import date_parts, hour_floor, wall_clock
 from velotide.functions.status import PREDICTED
 from velotide.plans.availability import weather_copies
 from velotide.plans.locations import station_places
+from velotide.plans.zips import join_by_zip
 from velotide.schemas import WEATHER_COPIES
 
 CALENDAR_HOUR = "calendar_hour"
@@ -33,7 +35,11 @@ def weather_changed(weather: Column) -> Column:
 
 
 def join_weather_refresh(
-    availability: DataFrame, weather: DataFrame, match: str = CALENDAR_HOUR, extra: Sequence[str] = ()
+    availability: DataFrame,
+    weather: DataFrame,
+    match: str = CALENDAR_HOUR,
+    extra: Sequence[str] = (),
+    crowded: Collection[str] = (),
 ) -> DataFrame:
     """Add a struct `weather` with the `timestamp`, eight copied and `extra` columns of the matching row, or null.
 
@@ -46,13 +52,13 @@ def join_weather_refresh(
     if match == CALENDAR_HOUR:
         hourly = weather.select("zip", F.col("timestamp").alias("hour_start"), values.alias("weather"))
         rows = availability.withColumn("hour_start", hour_floor("time_interval"))
-        return rows.join(hourly, ["zip", "hour_start"], "left").drop("hour_start")
+        return join_by_zip(rows, hourly, "hour_start", crowded).drop("hour_start")
 
     # One element per stored month: folding them into an array keeps the join from multiplying rows.
     months = F.sort_array(F.collect_list(values), asc=False).alias("months")
+    slots = weather.groupBy("zip", _hour_of_month("timestamp").alias("slot")).agg(months)
     return (
-        availability.withColumn("slot", _hour_of_month("time_interval"))
-        .join(weather.groupBy("zip", _hour_of_month("timestamp").alias("slot")).agg(months), ["zip", "slot"], "left")
+        join_by_zip(availability.withColumn("slot", _hour_of_month("time_interval")), slots, "slot", crowded)
         .withColumn("weather", F.get(F.filter("months", weather_changed), 0))
         .drop("slot", "months")
     )
@@ -70,20 +76,26 @@ def update_from_weather(joined: DataFrame, due: Column) -> DataFrame:
 
 
 def refresh_forecasts(
-    availability: DataFrame, weather: DataFrame, as_of: datetime, match: str = CALENDAR_HOUR
+    availability: DataFrame,
+    weather: DataFrame,
+    as_of: datetime,
+    match: str = CALENDAR_HOUR,
+    crowded: Collection[str] = (),
 ) -> DataFrame:
     """Let the forecast of each past row give way to an observation or to a newer forecast."""
-    joined = join_weather_refresh(availability, weather, match)
+    joined = join_weather_refresh(availability, weather, match, crowded=crowded)
     return update_from_weather(joined, is_stale_forecast(as_of) & weather_changed(F.col("weather")))
 
 
-def fill_weather(availability: DataFrame, weather: DataFrame) -> DataFrame:
+def fill_weather(availability: DataFrame, weather: DataFrame, crowded: Collection[str] = ()) -> DataFrame:
     """Give the rows that were built without any weather that of their hour, if there is some now."""
-    joined = join_weather_refresh(availability, weather)
+    joined = join_weather_refresh(availability, weather, crowded=crowded)
     return update_from_weather(joined, F.expr("weather_status IS NULL AND weather IS NOT NULL"))
 
 
-def fill_places(availability: DataFrame, weather: DataFrame, locations: DataFrame) -> DataFrame:
+def fill_places(
+    availability: DataFrame, weather: DataFrame, locations: DataFrame, crowded: Collection[str] = ()
+) -> DataFrame:
     """Give the rows that were built without any place their station's, if it has one now, and its weather."""
     names = "zip", "borough", "hood"
     no_place = " AND ".join(f"{name} IS NULL" for name in names)
@@ -93,4 +105,4 @@ def fill_places(availability: DataFrame, weather: DataFrame, locations: DataFram
         .withColumn("placed", F.expr(f"{no_place} AND place IS NOT NULL"))
         .withColumns({name: F.expr(f"IF(placed, place.{name}, {name})") for name in names})
     )
-    return update_from_weather(join_weather_refresh(placed, weather), F.col("placed"))
+    return update_from_weather(join_weather_refresh(placed, weather, crowded=crowded), F.col("placed"))

@@ -12,6 +12,7 @@ from velotide.functions.clock import local_now, wall_clock
 from velotide.jobs import corrections, restatement, retention, rollups
 from velotide.plans.availability import hour_slice
 from velotide.plans.refresh import DAY_OF_MONTH, refresh_forecasts
+from velotide.plans.zips import crowded_zips
 from velotide.queries.defaults import ALL_LOADED_AT, EXPIRED_AT, EXPORTED_AT, REFRESHED_AT
 from velotide.queries.inputs import trial
 from velotide.schemas import (
@@ -72,7 +73,8 @@ def refresh_weather_day_of_month(spark: SparkSession, folder: str, as_of: dateti
     with trial(spark, folder, AVAILABILITY, WEATHER) as (export, warehouse):
         corrections.refresh_weather(warehouse, as_of, DAY_OF_MONTH)
     # The table doesn't keep which hour a row's weather came from, so the job's plan is asked for it.
-    refreshed = refresh_forecasts(export.read(AVAILABILITY), export.read(WEATHER), as_of, DAY_OF_MONTH)
+    exported = export.read(AVAILABILITY)
+    refreshed = refresh_forecasts(exported, export.read(WEATHER), as_of, DAY_OF_MONTH, crowded_zips(exported))
     origins = refreshed.where("corrected").selectExpr(*AVAILABILITY.key, "weather.timestamp AS weather_timestamp")
     written = warehouse.read(AVAILABILITY).where(F.col("updated_at") == wall_clock(as_of))
     return written.join(origins.hint("merge"), list(AVAILABILITY.key)).selectExpr(

@@ -15,7 +15,7 @@ from velotide.functions import clock, documents, geo, places, status
 from velotide.jobs import loads
 from velotide.operators import conform as checks
 from velotide.operators import lookups, merge, ordering
-from velotide.plans import availability, locations, refresh, requests, snapshots, weather
+from velotide.plans import availability, locations, refresh, requests, snapshots, weather, zips
 from velotide.plans.payloads import decode_payloads
 from velotide.queries.defaults import ALL_LOADED_AT, EXPORTED_AT, POLLS_LOADED_AT, REFRESHED_AT
 from velotide.queries.inputs import payloads, table, tables, trial
@@ -306,9 +306,14 @@ def join_locations(spark: SparkSession, folder: str) -> DataFrame:
     return availability.join_locations(rollup_intervals(spark, folder), table(spark, folder, STATION_LOCATIONS))
 
 
+def _crowded_zips(spark: SparkSession, folder: str) -> list[str]:
+    return zips.crowded_zips(table(spark, folder, STATION_LOCATIONS))
+
+
 def join_weather_hour(spark: SparkSession, folder: str) -> DataFrame:
     """All status groups, with the weather of their postal code and hour."""
-    joined = availability.join_weather_hour(join_locations(spark, folder), table(spark, folder, WEATHER))
+    placed, hours = join_locations(spark, folder), table(spark, folder, WEATHER)
+    joined = availability.join_weather_hour(placed, hours, _crowded_zips(spark, folder))
     return joined.select(*availability.GROUP_KEY, "zip", *WEATHER_COPIES)
 
 
@@ -337,6 +342,11 @@ def filter_stale_forecasts(spark: SparkSession, folder: str, as_of: datetime = R
     return table(spark, folder, AVAILABILITY).where(refresh.is_stale_forecast(as_of))
 
 
+def _with_weather(spark: SparkSession, folder: str) -> DataFrame:
+    inputs = tables(spark, folder, AVAILABILITY, WEATHER)
+    return refresh.join_weather_refresh(*inputs, crowded=_crowded_zips(spark, folder))
+
+
 def _beside_weather(joined: DataFrame) -> DataFrame:
     offered = "weather.temperature AS new_temperature", "weather.weather_status AS new_status"
     return joined.selectExpr(*AVAILABILITY.key, "temperature", "weather_status", *offered)
@@ -344,16 +354,17 @@ def _beside_weather(joined: DataFrame) -> DataFrame:
 
 def join_weather_refresh(spark: SparkSession, folder: str) -> DataFrame:
     """Each availability row's temperature and status beside those that the weather table has now."""
-    return _beside_weather(refresh.join_weather_refresh(*tables(spark, folder, AVAILABILITY, WEATHER)))
+    return _beside_weather(_with_weather(spark, folder))
 
 
 def filter_weather_changed(spark: SparkSession, folder: str) -> DataFrame:
     """The rows of `join_weather_refresh` in which temperature or status differ."""
-    joined = refresh.join_weather_refresh(*tables(spark, folder, AVAILABILITY, WEATHER))
+    joined = _with_weather(spark, folder)
     return _beside_weather(joined.where(refresh.weather_changed(F.col("weather"))))
 
 
 def update_from_weather(spark: SparkSession, folder: str, as_of: datetime = REFRESHED_AT) -> DataFrame:
     """The rows that a refresh would change, with their new weather."""
-    refreshed = refresh.refresh_forecasts(*tables(spark, folder, AVAILABILITY, WEATHER), as_of)
+    inputs = tables(spark, folder, AVAILABILITY, WEATHER)
+    refreshed = refresh.refresh_forecasts(*inputs, as_of, crowded=_crowded_zips(spark, folder))
     return refreshed.where("corrected").select(*AVAILABILITY.key, *WEATHER_COPIES)

@@ -24,6 +24,7 @@ from velotide.plans.locations import count_locations, distinct_zips, station_pla
 from velotide.plans.payloads import decode_payloads
 from velotide.plans.refresh import join_weather_refresh
 from velotide.plans.snapshots import ENTRY_FIELDS
+from velotide.plans.zips import crowded_zips
 from velotide.schemas import AVAILABILITY, SNAPSHOTS, WEATHER_COPIES, ZIP_LIMIT
 from velotide.session import checkpoint
 
@@ -143,7 +144,7 @@ def availability_drift_audit(
     stations = stations.selectExpr("id AS station_id", "struct(name AS station_name, latitude, longitude) AS station")
     places = station_places(locations).selectExpr("station_id", "struct(zip, borough, hood) AS place")
     return (
-        join_weather_refresh(availability, weather)
+        join_weather_refresh(availability, weather, crowded=crowded_zips(locations))
         .join(stations, "station_id", "left")
         .join(places, "station_id", "left")
         .groupBy("station_id", F.to_date("time_interval").alias("dt"))

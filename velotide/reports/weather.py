@@ -11,6 +11,7 @@ from velotide.operators.gaps import steps_in_gaps
 from velotide.operators.merge import latest_per_key
 from velotide.plans.availability import join_locations
 from velotide.plans.weather import valid_hours
+from velotide.plans.zips import crowded_zips, join_by_zip
 from velotide.reports.supply import supply_measures
 from velotide.reports.usage import bike_steps
 from velotide.session import checkpoint
@@ -80,8 +81,7 @@ def rain_effect_on_turnover(docks: DataFrame, locations: DataFrame, weather: Dat
     observed = weather.where(F.col("status") == OBSERVED)
     rain = observed.selectExpr("zip", "timestamp AS hour_start", "precip_intensity > 0 AS is_wet")
     return (
-        join_locations(hours, locations)
-        .join(rain, ["zip", "hour_start"])
+        join_by_zip(join_locations(hours, locations), rain, "hour_start", crowded_zips(locations), "inner")
         .groupBy("zip", "station_id", F.hour("hour_start"))
         .agg(F.expr("avg(IF(is_wet, turnover, NULL)) AS wet"), F.expr("avg(IF(is_wet, NULL, turnover)) AS dry"))
         .where("wet IS NOT NULL AND dry IS NOT NULL")

@@ -22,6 +22,7 @@ from velotide.plans.locations import anti_join_located
 from velotide.plans.refresh import join_weather_refresh, update_from_weather
 from velotide.plans.snapshots import STATION_FIELDS, storable_entries, valid_entries
 from velotide.plans.weather import label_hours, valid_hours
+from velotide.plans.zips import crowded_zips
 from velotide.schemas import AVAILABILITY, FORECASTS, SNAPSHOTS, STATION_LOCATIONS, WEATHER, WEATHER_COPIES, TableSpec
 from velotide.session import checkpoint, run_together
 from velotide.sources.landing import Landing
@@ -103,10 +104,10 @@ def stream_refresh_weather(landing: Landing, warehouse: Warehouse, every: str |
         hours = label_hours(valid_hours(responses).where(has_date("epoch")), warehouse.zone)
         observations = hours.where(F.col("status") == OBSERVED)
         first_to_land = first_per_key(observations, WEATHER.key, ["response_id", F.desc("pos")])
-        observed = checkpoint(first_to_land)
+        observed, crowded = checkpoint(first_to_land), crowded_zips(warehouse.read(STATION_LOCATIONS))
 
         def observe(rows: DataFrame) -> DataFrame:
-            joined = join_weather_refresh(rows, observed, extra=["response_id"])
+            joined = join_weather_refresh(rows, observed, extra=["response_id"], crowded=crowded)
             return update_from_weather(joined, (F.col("weather_status") == PREDICTED) & F.isnotnull("weather"))
 
         changes = observe(table.read(dates_of(observed, "timestamp"))).where("corrected")
