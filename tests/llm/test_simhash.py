@@ -1,5 +1,6 @@
 import random
-from itertools import combinations
+from collections import Counter
+from itertools import combinations, product
 
 import pyarrow as pa
 import pytest
@@ -7,7 +8,7 @@ from xxhash import xxh64_intdigest
 
 from tests.llm.support import ODD_TEXTS, by_id, doc, documents, prose, smallest_reachable, with_clashes, words_of
 from velotide.llm.components import name_components
-from velotide.llm.simhash import drop_near_copies, group_near_copies, near_pairs, segments_for
+from velotide.llm.simhash import cell_visitors, drop_near_copies, group_near_copies, near_pairs, segments_for
 
 
 def plain_fingerprint(text):
@@ -53,6 +54,24 @@ def test_the_range_join_misses_no_pair_even_in_crowded_cells(spark, max_distance
     }
 
 
+def test_a_cell_that_only_its_neighbours_crowd_is_split_too(spark):
+    draw, prints = random.Random(3), set()
+    nibbles = {ones: [nibble for nibble in range(16) if nibble.bit_count() == ones] for ones in (1, 2, 3)}
+    # Each of the 32 cells around the centre of the grid is just full, and the centre itself is empty.
+    for _ in range(16):
+        centre = [draw.choice(nibbles[2]) for _ in range(16)]
+        for axis, ones in product(range(16), (1, 3)):
+            moved = [*centre[:axis], draw.choice(nibbles[ones]), *centre[axis + 1 :]]
+            prints.add(int.from_bytes(bytes.fromhex("".join(f"{nibble:x}" for nibble in moved)), signed=True))
+    table = spark.createDataFrame(pa.table({"fingerprint": list(prints)}))
+    visitors = cell_visitors(table, 2, 16, 16)[0].collect()
+    assert max(Counter(row.cell for row in visitors).values()) == 512
+    assert max(Counter((row.cell, row.share) for row in visitors).values()) <= 32
+    assert set(map(tuple, near_pairs(table, 2, 16, 16).collect())) == {
+        pair for pair in combinations(sorted(prints), 2) if distance(*pair) <= 2
+    }
+
+
 def test_one_row_of_each_group_stays_whatever_the_ids(spark):
     rows = [doc(doc_id, prose("hot"), source=str(doc_id)) for doc_id in (None, *range(5, 300), 5, 5)]
     rows += [doc(None, prose(1)), doc(None, prose(1).upper()), doc(None, prose(2))]

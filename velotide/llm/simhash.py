@@ -122,6 +122,19 @@ def near_pairs(
 
     A pair is listed once for each cell in which it meets.
     """
+    near, far = cell_visitors(fingerprints, max_distance, segments, max_cell_points)
+    met = near.join(far.hint("merge"), ["cell", "share"])
+    return met.where(f"a < b AND bit_count(a ^ b) <= {max_distance:d}").select("a", "b")
+
+
+def cell_visitors(
+    fingerprints: DataFrame, max_distance: int, segments: int, max_cell_points: int
+) -> tuple[DataFrame, DataFrame]:
+    """The two sides of the range join: each fingerprint as `a` and as `b`, in every `cell` that its half reaches.
+
+    A crowded cell is split. Each `a` goes to one `share` of it and each `b` to all, so a share has at most about twice
+    `max_cell_points` of the former, whether they are at home in the cell or come from its neighbours.
+    """
     if segments not in (8, 16, 32) or max_distance < 0:
         raise ValueError("segments must be 8, 16 or 32, and max_distance at least 0")
     reach = (max_distance + 1) // 2
@@ -133,14 +146,16 @@ def near_pairs(
         moves = F.expr(f"array({', '.join(f'{move}L' for move in _moves(segments, base, steps))})")
         return rows.withColumn("move", F.explode(moves)).withColumn("cell", F.col("home") + F.col("move"))
 
-    crowded = visits(points.groupBy("home").count().where(F.col("count") > max_cell_points), reach)
-    shares = crowded.groupBy("cell").agg(F.ceil(F.sum("count") / max_cell_points).cast("int").alias("shares"))
-    shares = broadcast_if_small(checkpoint(shares))
+    # Homes with no more points than this can't overfill a cell even all together, so they needn't be counted.
+    sparse = max_cell_points // len(_moves(segments, base, reach))
+    dense = visits(points.groupBy("home").count().where(F.col("count") > sparse), reach)
+    shares = dense.groupBy("cell").agg(F.ceil(F.sum("count") / max_cell_points).cast("int").alias("shares"))
+    shares = broadcast_if_small(checkpoint(shares.where("shares > 1")))
     near, far = (visits(points, steps).join(shares, "cell", "left") for steps in (reach, max_distance - reach))
-    near = near.selectExpr("fingerprint AS a", "cell", "pmod(hash(fingerprint), coalesce(shares, 1)) AS share")
-    far = far.selectExpr("fingerprint AS b", "cell", "explode(sequence(0, coalesce(shares, 1) - 1)) AS share")
-    met = near.join(far.hint("merge"), ["cell", "share"])
-    return met.where(f"a < b AND bit_count(a ^ b) <= {max_distance:d}").select("a", "b")
+    return (
+        near.selectExpr("fingerprint AS a", "cell", "pmod(hash(fingerprint), coalesce(shares, 1)) AS share"),
+        far.selectExpr("fingerprint AS b", "cell", "explode(sequence(0, coalesce(shares, 1) - 1)) AS share"),
+    )
 
 
 def _grouped(
