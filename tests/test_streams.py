@@ -1,5 +1,7 @@
 """Streams across restarts, replayed batches, and late and repeated input."""
 
+import random
+from datetime import timedelta
 from itertools import pairwise
 from pathlib import Path
 
@@ -7,6 +9,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.support import (
+    LONG_AGO,
     at,
     entry,
     epoch,
@@ -227,6 +230,44 @@ def test_a_shortage_is_followed_across_restarts_and_raises_one_alert(send, wareh
     ]
 
 
+def plain_shortages(readings, progress):
+    """The alerts, and each station's progress afterwards, from one loop over the readings in order."""
+    state = {row["station_id"]: (row["created_at"], row["last_id"], row["empty_since"]) for row in progress}
+    alerts = []
+    for row in sorted(readings, key=lambda row: (row["created_at"], row["id"])):
+        seen_at, seen_id, since = state.get(row["station_id"], (LONG_AGO, 0, None))
+        if row["available_bikes"] is None or (row["created_at"], row["id"]) <= (seen_at, seen_id):
+            continue
+        is_empty = row["available_bikes"] == 0 and row["station_status"] == "In Service"
+        since = (since or row["created_at"]) if is_empty else None
+        if since and seen_at < since + timedelta(minutes=30) <= row["created_at"]:
+            alerts.append((row["id"], row["station_id"], since, row["created_at"]))
+        state[row["station_id"]] = row["created_at"], row["id"], since
+    return sorted(alerts), sorted((station_id, *last) for station_id, last in state.items())
+
+
+@pytest.mark.parametrize("max_rows", [1_000_000, 3], ids=["whole hours", "hours cut into blocks"])
+def test_shortages_followed_in_parts_equal_those_of_one_loop(spark, uncoalesced, max_rows):
+    draw, readings, progress = random.Random(0), [], []
+    for station_id in range(40):
+        moment, stock = at("08:00"), [0] * draw.choice([3, 12, 200]) + [1, None]
+        for _ in range(60):
+            moment += timedelta(minutes=draw.choice([0, 0, 0.001, 1, 5, 10, 30] + [150] * (station_id % 2)))
+            status = draw.choice(["In Service"] * 60 + ["Closed", None])
+            readings.append(reading(len(readings) + 1, station_id, moment, draw.choice(stock), status=status))
+        if station_id % 4:
+            seen_at = at("07:50:30") + timedelta(minutes=draw.choice([0, 0, 65, 200, 10_000]))
+            since = draw.choice([None, *(seen_at - timedelta(minutes=ago) for ago in (0, 15, 30))])
+            progress.append({"station_id": station_id, "created_at": seen_at, "last_id": 0, "empty_since": since})
+    found = monitors.follow_shortages(
+        frame(spark, DOCKS, readings), frame(spark, monitors.SHORTAGE_PROGRESS, progress), max_rows
+    ).collect()
+    alerts = [(row.alert.reading_id, row.station_id, *row.alert[1:]) for row in found if row.alert]
+    last = {row.station_id: row[:4] for row in sorted(found, key=lambda row: row.created_at)}
+    assert len(alerts) > 50
+    assert (sorted(alerts), sorted(last.values())) == plain_shortages(readings, progress)
+
+
 def test_sliding_windows_are_revised_without_counting_a_reading_twice(send, warehouse):
     store(warehouse, STATION_LOCATIONS, [location(1, 1, "07302")])
     send(monitors.stream_zip_shortage, reading(1, 1, at("10:00"), 0))

@@ -32,7 +32,7 @@ def _slices(readings: DataFrame, lent_minutes: int | None) -> DataFrame:
     return sliced.withColumn("hour_start", F.explode(hours))
 
 
-def _parts(readings: DataFrame, max_rows: int | None, lent_minutes: int | None = None) -> tuple[DataFrame, list[str]]:
+def in_parts(readings: DataFrame, max_rows: int | None, lent_minutes: int | None = None) -> tuple[DataFrame, list[str]]:
     """Slice `readings`, cutting slices of over about `max_rows` into blocks; also returns the columns of a part.
 
     A caller that knows its slices to be small passes None and saves the check.
@@ -60,7 +60,7 @@ def with_previous(
     if within_minutes is not None and not 0 <= within_minutes <= 60:
         raise ValueError(f"within_minutes must be between 0 and 60, got {within_minutes}")
     # An hour's first reading may need a partner from the end of the hour before.
-    sliced, part = _parts(readings.select("station_id", *_ORDER, *values), max_rows, within_minutes)
+    sliced, part = in_parts(readings.select("station_id", *_ORDER, *values), max_rows, within_minutes)
     in_order = Window.partitionBy(*part).orderBy(*_ORDER)
     lags = (F.lag(name).over(in_order).alias(name) for name in (*_ORDER, *values))
     paired = sliced.withColumn("previous", F.struct(*lags))
@@ -87,7 +87,7 @@ def collapse_runs(
     Besides `station_id` and `values`, a run has `first_id`, `first_seen`, `last_seen`, `readings`,
     the `carry` columns of its first reading, and `next_seen`, the time of the reading that ends it.
     """
-    sliced, part = _parts(readings.select("station_id", *_ORDER, *values, *carry), max_rows)
+    sliced, part = in_parts(readings.select("station_id", *_ORDER, *values, *carry), max_rows)
     return _stitch(checkpoint(_runs_within(sliced, part, values, carry)), values, carry)
 
 

@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from velotide.functions.clock import INTERVAL_MINUTES, from_event_time, minutes, to_event_time
 from velotide.functions.status import in_service
+from velotide.operators.crowds import MAX_GROUP_ROWS
 from velotide.operators.lookups import lookup_join
 from velotide.operators.merge import latest_per_key
+from velotide.operators.sequences import in_parts
 from velotide.plans.availability import extremes
 from velotide.plans.locations import station_places
 from velotide.schemas import STATION_LOCATIONS, TableSpec, ddl
@@ -139,14 +141,47 @@ def stream_shortage_alerts(readings: DataFrame, warehouse: Warehouse, every: str
     return for_each_batch(readings, alert, warehouse, SHORTAGE_ALERTS.name, every)
 
 
-def follow_shortages(readings: DataFrame, progress: DataFrame) -> DataFrame:
+def follow_shortages(readings: DataFrame, progress: DataFrame, max_rows: int = MAX_GROUP_ROWS) -> DataFrame:
     """Carry each station's `progress` through `readings`; return the moments with an `alert`, and the last.
 
-    Readings are first reduced to one row per station and moment, so the window that follows sees one row
-    per distinct time. Loads stamp readings in whole seconds, which bounds that by the length of the batch.
+    Readings are reduced to one row per station and moment, and cut into parts of an hour and about `max_rows` at most.
+    These are followed side by side, and only their ends meet per station. So neither a long backlog nor a flooding
+    station goes through one task.
     """
+    known = progress.withColumns({"stays_empty": F.lit(False), "known": F.lit(True)})
+    moments = _moments(readings).unionByName(known, allowMissingColumns=True).withColumnRenamed("last_id", "id")
+    sliced, part = in_parts(checkpoint(moments), max_rows)
+    followed = checkpoint(_follow(sliced.withColumn("part", F.struct(*part)), "part").where("starts_empty OR is_last"))
+
+    # Seen from outside, a whole part acts like one long moment.
+    ends = followed.where("is_last").withColumn("stays_empty", F.expr("leads AND stays_empty"))
+    stitched = _follow(ends, "station_id").selectExpr("part", "before AS handed_on", "is_last AS is_last_part")
+
+    def run_start(in_part: str, unbroken: str) -> Column:
+        return F.expr(f"coalesce(IF({unbroken}, handed_on.empty_since, NULL), {in_part})")
+
+    since = run_start("before.empty_since", "leads")
+    due = since + minutes(SHORTAGE_MINUTES)
+    falls_due = (F.coalesce("before.created_at", "handed_on.created_at") < due) & (due <= F.col("created_at"))
+    alert = F.struct(F.expr("first_id AS reading_id"), since.alias("empty_since"), F.expr("created_at AS alerted_at"))
+    outcome = {
+        "last_id": F.col("id"),
+        "empty_since": run_start("empty_since", "leads AND stays_empty"),
+        "alert": F.when(F.col("starts_empty") & falls_due, alert),
+    }
+    judged = followed.join(stitched, "part").withColumns(outcome)
+    return judged.where("alert IS NOT NULL OR is_last AND is_last_part").select(*SHORTAGE_PROGRESS.columns, "alert")
+
+
+def read_appended(warehouse: Warehouse, spec: TableSpec) -> DataFrame:
+    """What `stream_rollup` or `stream_silent_stations` has committed. Files of failed batches are ignored."""
+    return warehouse.spark.read.schema(ddl(spec.columns)).parquet(f"{warehouse.root}/{spec.name}").select(*spec.columns)
+
+
+def _moments(readings: DataFrame) -> DataFrame:
+    """One row per station and time: whether it `starts_empty` and `stays_empty`, and if it ends so, `empty_since`."""
     stocked_id = F.when(~(in_service() & (F.col("available_bikes") == 0)), F.col("id"))
-    moments = (
+    return (
         readings.where("available_bikes IS NOT NULL")
         .groupBy("station_id", "created_at")
         .agg(
@@ -166,38 +201,34 @@ def follow_shortages(readings: DataFrame, progress: DataFrame) -> DataFrame:
             "false AS known",
         )
     )
-    known = progress.withColumns({"stays_empty": F.lit(False), "known": F.lit(True)})
 
-    in_order = Window.partitionBy("station_id").orderBy("created_at", "last_id", "known")
-    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+
+def _follow(moments: DataFrame, within: str) -> DataFrame:
+    """Move `empty_since` back to the start of its run among the `moments` that agree in `within`.
+
+    Those that precede a `known` one are dropped, and those that follow it are marked `known` too. Each gets the one
+    `before` it, whether it `is_last`, and whether it `leads`, which is to say that all before it stayed empty.
+    """
+    in_order = Window.partitionBy(within).orderBy("created_at", "id", "known")
+    earlier, so_far, whole = (
+        in_order.rowsBetween(Window.unboundedPreceding, end) for end in (-1, 0, Window.unboundedFollowing)
+    )
     continues = F.col("stays_empty") & F.lag("empty_since").over(in_order).isNotNull()
     run_start = F.last(F.when(~continues, F.col("empty_since")), ignorenulls=True).over(so_far)
-    due = F.col("before.empty_since") + minutes(SHORTAGE_MINUTES)
-    alert = F.struct(
-        F.col("first_id").alias("reading_id"), "before.empty_since", F.col("created_at").alias("alerted_at")
-    )
+    surroundings = {
+        "before": F.lag(F.struct("created_at", "empty_since")).over(in_order),
+        "is_last": F.lead("known").over(in_order).isNull(),
+        "leads": F.coalesce(F.min("stays_empty").over(earlier), F.lit(True)),
+        "known": F.max("known").over(so_far),
+    }
     return (
-        moments.unionByName(known, allowMissingColumns=True)
-        .withColumn("superseded", F.max("known").over(whole) & ~F.max("known").over(so_far))
+        moments.withColumn("superseded", F.max("known").over(whole) & ~F.max("known").over(so_far))
         .where("NOT superseded")
         .withColumn("empty_since", F.when(F.isnotnull("empty_since"), run_start))
-        .withColumn("before", F.lag(F.struct("created_at", "empty_since")).over(in_order))
-        .withColumn("is_last", F.lead("known").over(in_order).isNull())
-        .withColumn(
-            "alert",
-            F.when(F.col("starts_empty") & (F.col("before.created_at") < due) & (due <= F.col("created_at")), alert),
-        )
-        .where("alert IS NOT NULL OR is_last")
-        .select(*SHORTAGE_PROGRESS.columns, "alert")
+        .withColumns(surroundings)
     )
 
 
-def read_appended(warehouse: Warehouse, spec: TableSpec) -> DataFrame:
-    """What `stream_rollup` or `stream_silent_stations` has committed. Files of failed batches are ignored."""
-    return warehouse.spark.read.schema(ddl(spec.columns)).parquet(f"{warehouse.root}/{spec.name}").select(*spec.columns)
-
-
 def _watermarked(readings: DataFrame) -> DataFrame:
     return readings.withColumn("event_time", to_event_time("created_at")).withWatermark("event_time", ALLOWED_DELAY)
 
