@@ -4,11 +4,19 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.errors import AnalysisException
 
 from tests.llm.support import with_clashes
 from tests.llm.test_embeddings import vectors
 from velotide.llm.cover_tree import CoverTree
-from velotide.llm.vector_codes import decode_vectors, encode_vectors, learn_codebooks, with_group_errors
+from velotide.llm.vector_codes import (
+    decode_vectors,
+    encode_vectors,
+    learn_codebooks,
+    read_codebooks,
+    with_group_errors,
+    write_codebooks,
+)
 
 
 def plain_nearest(points, entries):
@@ -104,6 +112,19 @@ def test_odd_vectors_repeated_rows_and_clashing_columns_have_defined_results(spa
     assert decode_vectors(spark.sql("SELECT CAST(NULL AS binary) AS code"), codebooks).first().decoded is None
 
 
+@pytest.mark.parametrize("size", [0, 40])
+def test_stored_codebooks_come_back_exactly_and_are_never_replaced(spark, tmp_path, size):
+    table = vectors(spark, [(n, vector, 0) for n, vector in enumerate((clusters(size, 7, 900, 400) / 1000).tolist())])
+    learned = learn_codebooks(table, parts=3, entries=16, rounds=1, scale=100)
+    write_codebooks(spark, learned, tmp_path / "codebooks")
+    stored = read_codebooks(spark, tmp_path / "codebooks")
+    assert stored.grid == learned.grid
+    np.testing.assert_array_equal(stored.entries, learned.entries, strict=True)
+    assert sorted(encode_vectors(table, stored).collect()) == sorted(encode_vectors(table, learned).collect())
+    with pytest.raises(AnalysisException, match="already exists"):
+        write_codebooks(spark, learned, tmp_path / "codebooks")
+
+
 def test_an_empty_table_gives_no_entries_and_no_rows(spark):
     codebooks = learn_codebooks(vectors(spark, []))
     assert codebooks.entries.size == 0

@@ -15,7 +15,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from velotide.llm.batches import as_lists, prepare_workers, text_bytes
@@ -28,6 +28,7 @@ from velotide.session import checkpoint
 MAX_CODEBOOK_VALUES = 1 << 23
 
 _VALUES_AT_ONCE = 1 << 20
+_STORED_CODEBOOK = "part int, width int, scale long, entries array<array<long>>"
 
 
 @dataclass(frozen=True)
@@ -104,6 +105,23 @@ def learn_codebooks(
     return Codebooks(grid, current)
 
 
+def write_codebooks(spark: SparkSession, codebooks: Codebooks, path: str) -> None:
+    """Store `codebooks` as a Parquet table with one row per part, so that later jobs can encode and decode with them.
+
+    `path` must be new, because codes mean nothing once their codebooks have been replaced.
+    """
+    grid = codebooks.grid
+    books = [(part, grid.width, grid.scale, entries) for part, entries in enumerate(codebooks.entries.tolist())]
+    spark.createDataFrame(books, _STORED_CODEBOOK).repartition(1).write.parquet(str(path))
+
+
+def read_codebooks(spark: SparkSession, path: str) -> Codebooks:
+    """The codebooks that `write_codebooks` stored at `path`."""
+    books = sorted(spark.read.schema(_STORED_CODEBOOK).parquet(str(path)).collect())
+    grid = Grid(len(books), books[0].width, books[0].scale)
+    return Codebooks(grid, np.array([book.entries for book in books], np.int64).reshape(grid.parts, -1, grid.width))
+
+
 def encode_vectors(vectors: DataFrame, codebooks: Codebooks) -> DataFrame:
     """Add `code`, a byte per part that names its nearest entry, and `error`, their squared distances on the grid.
 
