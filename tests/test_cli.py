@@ -43,7 +43,9 @@ def test_from_landed_files_to_a_report_and_on_to_retention(spark, landing, wareh
     run(f"restate-places --landing {landing.root}")
     for upkeep in ("landed-files", "merge-small-files --bookkeeping", "expire-old-readings --reading-days 30"):
         run(upkeep)
-    run(f"publish-availability --destination {tmp_path / 'outside'}")
+    run(f"publish-availability --destination {tmp_path / 'outside'} --verify")
+    run("reclaimable-space")
+    assert spark.read.parquet(f"{warehouse.root}/reports/reclaimable_space").where("NOT safe_to_clear").isEmpty()
     assert spark.read.parquet(f"{warehouse.root}/reports/landed_files").count() == 4
     assert warehouse.read(DOCKS).isEmpty()
     assert rows_of(read_published(spark, tmp_path / "outside"), "zip", "edition") == [("10001", 1)]

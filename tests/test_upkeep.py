@@ -8,8 +8,10 @@ from pyspark.errors import StreamingQueryException
 
 from tests.support import DAY, at, interval, parquet_files, reading, rows_of, station, stops_at_every_rename, store
 from velotide.jobs import upkeep
+from velotide.jobs.retention import expire_old_readings
 from velotide.jobs.upkeep import merge_small_files
 from velotide.operators.digests import digests_by_date
+from velotide.reports.storage import reclaimable_space
 from velotide.schemas import AVAILABILITY, DOCKS, STATIONS
 from velotide.sources.readings import watch_readings
 from velotide.sources.warehouse import Table
@@ -114,6 +116,31 @@ def test_only_the_date_of_an_unfinished_batch_waits(warehouse, resume):
     assert rows_of(merge_small_files(warehouse, NOW), "files_after") == [(1,), (1,)]
 
 
+def test_a_folder_is_safe_to_clear_once_every_stream_has_finished_its_files(warehouse, resume, monkeypatch):
+    def report():
+        return rows_of(reclaimable_space(warehouse), "folder", "files", "safe_to_clear", "awaited_by")
+
+    first, second = (f"_superseded/docks/dt=2019-05-0{day}" for day in (7, 8))
+    store_files(warehouse, [1, 1], [1])
+    resume("behind")
+    assert report() == []
+    store(warehouse, DOCKS, [reading(4, 1, at("10:00", days=1))])
+    resume("ahead")
+    merge_small_files(warehouse, NOW)
+    assert report() == [(first, 2, True, []), (second, 2, False, ["behind"])]
+    with pytest.raises(StreamingQueryException):
+        resume("behind", lambda ids: 1 / 0)
+    assert report()[1] == (second, 2, False, ["behind"])
+    assert resume("behind") == [4]
+
+    monkeypatch.setattr("velotide.sources.warehouse._THIS_RUN", "later")
+    store(warehouse, STATIONS, [station(1)])
+    expire_old_readings(warehouse, NOW, reading_days=2)
+    assert report() == [("_expired/docks/dt=2019-05-07", 3, True, []), (second, 2, True, [])]
+    for folder, size in rows_of(reclaimable_space(warehouse), "folder", "bytes"):
+        assert size == sum(path.stat().st_size for path in Path(warehouse.root, folder).rglob("*.parquet"))
+
+
 def test_a_stream_goes_on_from_its_merged_memory(spark, warehouse):
     store(warehouse, STATIONS, [station(1)])
     for id, bikes in enumerate([7, 2, 9]):

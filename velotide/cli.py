@@ -36,7 +36,7 @@ from velotide.models import demand, outlook
 from velotide.models import weather as weather_models
 from velotide.plans.payloads import distinct_payloads
 from velotide.plans.refresh import MATCHES
-from velotide.reports import network, quality, rebalancing, stations, supply, usage, weather
+from velotide.reports import network, quality, rebalancing, stations, storage, supply, usage, weather
 from velotide.schemas import AVAILABILITY, DOCKS, FORECASTS, SNAPSHOTS, STATION_LOCATIONS, STATIONS, WEATHER
 from velotide.session import build_session, scratch_scope
 from velotide.sources.database import Database
@@ -99,6 +99,7 @@ STREAMS = (
 # A report's result replaces the table `reports/<name>` of the warehouse.
 REPORTS = (
     loads.landed_files,
+    storage.reclaimable_space,
     quality.rollup_reading_accounting,
     quality.feed_health,
     quality.feed_schema_drift,
@@ -177,6 +178,7 @@ _OPTIONS = {
     "report_only": {"action": "store_true"},
     "count_late": {"action": "store_true"},
     "bookkeeping": {"action": "store_true"},
+    "verify": {"action": "store_true"},
     "destination": {"required": True, "metavar": "FOLDER"},
     "match": {"choices": MATCHES},
     "only": {"choices": cycle.CYCLE},

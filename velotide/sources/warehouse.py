@@ -491,6 +491,11 @@ class Warehouse:
         for spec in STORED_TABLES:
             self.read(spec, start, end).createOrReplaceTempView(spec.name)
 
+    def aside_folders(self) -> list[str]:
+        """The folders, by table, that hold superseded and expired files."""
+        areas = (f"{self.root}/{area}" for area in (_SUPERSEDED, _EXPIRED))
+        return [f"{area}/{name}" for area in areas for name in Files(self.spark, area).names(area)]
+
     def checkpoint_folder(self, stream: str) -> str:
         """Where the stream called `stream` keeps its offsets and state."""
         return f"{self.root}/_checkpoints/{stream}"

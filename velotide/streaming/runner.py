@@ -22,17 +22,25 @@ def start(writer: DataStreamWriter, warehouse: Warehouse, name: str, every: str
     return writer.option("checkpointLocation", warehouse.checkpoint_folder(name)).trigger(**trigger).start()
 
 
-def files_in_open_batches(warehouse: Warehouse) -> set[str]:
-    """The names of the files in batches that a stream has begun and not finished. It will read them where they are."""
-    files, found = Files(warehouse.spark, warehouse.root), set()
-    for folder in map(warehouse.checkpoint_folder, files.names(warehouse.checkpoint_folder(""))):
-        finished = -1
+def file_logs(warehouse: Warehouse) -> dict[str, tuple[str, int]]:
+    """For each stream, the folder in which it lists the files of its batches, and the last batch that it finished."""
+    files, logs = Files(warehouse.spark, warehouse.root), {}
+    for stream in files.names(warehouse.checkpoint_folder("")):
+        folder, finished = warehouse.checkpoint_folder(stream), -1
         if commits := [int(batch) for batch in files.names(f"{folder}/commits")]:
             _version, _details, offset, *_ = files.read_text(f"{folder}/offsets/{max(commits)}").splitlines()
             finished = json.loads(offset)["logOffset"] if "logOffset" in offset else finished
-        for batch in files.names(f"{folder}/sources/0"):
+        logs[stream] = f"{folder}/sources/0", finished
+    return logs
+
+
+def files_in_open_batches(warehouse: Warehouse) -> set[str]:
+    """The names of the files in batches that a stream has begun and not finished. It will read them where they are."""
+    files, found = Files(warehouse.spark, warehouse.root), set()
+    for log, finished in file_logs(warehouse).values():
+        for batch in files.names(log):
             if int(batch.removesuffix(".compact")) > finished:
-                _version, *lines = files.read_text(f"{folder}/sources/0/{batch}").splitlines()
+                _version, *lines = files.read_text(f"{log}/{batch}").splitlines()
                 entries = (entry for entry in map(json.loads, lines) if entry.get("batchId", -1) > finished)
                 found |= {entry["path"].rpartition("/")[2] for entry in entries}
     return found
