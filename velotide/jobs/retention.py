@@ -15,10 +15,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from velotide.functions.clock import start_of_hour, wall_clock
-from velotide.jobs.rollups import describe, whole_intervals
+from velotide.jobs.rollups import stored_context, whole_intervals
 from velotide.operators.merge import IS_NEW, as_changes, with_stored
 from velotide.plans import retention
-from velotide.plans.availability import closing_groups, rollup_intervals
+from velotide.plans.availability import closing_groups, enrich, rollup_intervals
 from velotide.plans.retention import EXPIRED
 from velotide.schemas import AVAILABILITY, DOCKS, STATIONS_RAW, TableSpec
 from velotide.session import checkpoint, scratch_scope
@@ -131,7 +131,7 @@ def _recounted(warehouse: Warehouse, as_of: datetime, span: Span) -> DataFrame:
 
 def _rolled_up(owed: DataFrame, warehouse: Warehouse, as_of: datetime, span: Span) -> DataFrame:
     """The availability rows for the `owed` intervals of named stations, stamped whether or not a value changes."""
-    rows = describe(owed, warehouse, span).where("station_name IS NOT NULL")
+    rows = enrich(owed, stored_context(owed, warehouse, span)).where("station_name IS NOT NULL")
     paired = with_stored(rows, warehouse.read(AVAILABILITY, *span), AVAILABILITY.key)
     return as_changes(paired, AVAILABILITY, F.lit(True), as_of)
 

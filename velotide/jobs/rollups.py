@@ -12,7 +12,14 @@ from velotide.functions.clock import INTERVAL_MINUTES, minutes, start_of_hour
 from velotide.jobs.quarantine import REJECTED_AVAILABILITY
 from velotide.operators.crowds import is_small
 from velotide.operators.merge import IS_NEW, as_changes, upsert_changes, with_stored
-from velotide.plans.availability import closing_groups, enrich, filter_hour_slice, hour_slice, rollup_intervals
+from velotide.plans.availability import (
+    closing_groups,
+    enrich,
+    filter_hour_slice,
+    hour_slice,
+    hourly_context,
+    rollup_intervals,
+)
 from velotide.plans.retention import with_expired_readings
 from velotide.plans.zips import crowded_zips
 from velotide.schemas import AVAILABILITY, DOCKS, STATION_LOCATIONS, STATIONS, WEATHER
@@ -63,15 +70,15 @@ def catch_up_availability(warehouse: Warehouse, as_of: datetime, since: datetime
     return written.withColumn("action", F.expr(f"IF({IS_NEW}, 'insert', 'replace')")).drop(IS_NEW)
 
 
-def describe(intervals: DataFrame, warehouse: Warehouse, span: Span) -> DataFrame:
-    """Add station, place and weather, as they are stored now, to intervals that lie in `span`."""
+def stored_context(rows: DataFrame, warehouse: Warehouse, span: Span) -> DataFrame:
+    """The `hourly_context` of `rows`, which lie in `span`, from the tables as they are stored now."""
     start, end = span
     stations, locations = warehouse.read(STATIONS), warehouse.read(STATION_LOCATIONS)
     weather = warehouse.read(WEATHER, start_of_hour(start), end)
     # Spark would judge these few hours by the size of the files that they lie in.
     if is_small(weather):
-        return enrich(intervals, stations, locations, F.broadcast(weather))
-    return enrich(intervals, stations, locations, weather, crowded_zips(locations))
+        return hourly_context(rows, stations, locations, F.broadcast(weather))
+    return hourly_context(rows, stations, locations, weather, crowded_zips(locations))
 
 
 def whole_intervals(groups: DataFrame, warehouse: Warehouse, span: Span) -> DataFrame:
@@ -85,9 +92,14 @@ def whole_intervals(groups: DataFrame, warehouse: Warehouse, span: Span) -> Data
     return closing_groups(groups)
 
 
+def describe(groups: DataFrame, warehouse: Warehouse, span: Span) -> DataFrame:
+    """The `whole_intervals` of the status `groups`, with station, place and weather as they are stored now."""
+    return enrich(whole_intervals(groups, warehouse, span), stored_context(groups, warehouse, span))
+
+
 def roll_up(groups: DataFrame, warehouse: Warehouse, as_of: datetime, span: Span) -> None:
     """Upsert the intervals of the status `groups`, which lie in `span`."""
-    upsert_availability(describe(whole_intervals(groups, warehouse, span), warehouse, span), warehouse, as_of, span)
+    upsert_availability(describe(groups, warehouse, span), warehouse, as_of, span)
 
 
 def upsert_availability(rows: DataFrame, warehouse: Warehouse, as_of: datetime, span: Span) -> None:
@@ -102,7 +114,8 @@ def upsert_availability(rows: DataFrame, warehouse: Warehouse, as_of: datetime,
 
 def _catch_up(warehouse: Warehouse, as_of: datetime, span: Span) -> DataFrame:
     table = warehouse.table(AVAILABILITY)
-    rows = describe(closing_groups(rollup_intervals(warehouse.read(DOCKS, *span))), warehouse, span)
+    groups = rollup_intervals(warehouse.read(DOCKS, *span))
+    rows = enrich(closing_groups(groups), stored_context(groups, warehouse, span))
     paired = with_stored(rows, table.between(*span), AVAILABILITY.key)
     written_early = F.col("stored.updated_at") < F.col("time_interval") + minutes(INTERVAL_MINUTES)
     due = paired.where(F.isnull("stored") | written_early | F.expr(_NAMELESS))

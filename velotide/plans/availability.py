@@ -3,6 +3,9 @@
 Readings are aggregated before anything is joined to them. A station that floods the log is thereby
 reduced, task by task, to a few rows per interval before the first shuffle. The lookup tables grow
 with the network, so these steps force no broadcast; a lookup is broadcast only once it is found to be small.
+
+Intervals are then dealt out once, by station and day, and stay there. Station, place and weather are put together per
+station and hour and brought to them, so no interval is shuffled again once it is wide.
 """
 
 from __future__ import annotations
@@ -13,7 +16,8 @@ from datetime import datetime, timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from velotide.functions.clock import hour_floor, start_of_hour, time_bucket, wall_clock
+from velotide.functions.clock import hour_floor, minutes, start_of_hour, time_bucket, wall_clock
+from velotide.operators.days import join_by_day
 from velotide.operators.merge import latest_per_key
 from velotide.plans.locations import station_places
 from velotide.plans.zips import crowded_zips, join_by_zip
@@ -51,18 +55,28 @@ def extremes() -> list[Column]:
 def rollup_intervals(readings: DataFrame, order: Sequence[str] = READING_ORDER) -> DataFrame:
     """One status group per station, quarter hour and status; `latest` holds the `order` of its last reading."""
     columns = {"time_interval": time_bucket("created_at"), "latest": F.struct(*order)}
-    return combine_groups(filter_keyed(readings).withColumns(columns))
+    return _summarise(filter_keyed(readings).withColumns(columns), *GROUP_KEY)
 
 
 def combine_groups(groups: DataFrame) -> DataFrame:
     """Merge status groups that were built from different readings. Seeing a group twice changes nothing."""
-    return groups.groupBy(*GROUP_KEY).agg(*extremes(), F.max("latest").alias("latest"))
+    return _summarise(_by_station_day(groups), *GROUP_KEY, F.to_date("time_interval").alias("day")).drop("day")
+
+
+def _summarise(rows: DataFrame, *key: Column | str) -> DataFrame:
+    return rows.groupBy(*key).agg(*extremes(), F.max("latest").alias("latest"))
+
+
+def _by_station_day(groups: DataFrame) -> DataFrame:
+    """A station has few groups a day, so this one shuffle serves all steps that follow."""
+    return groups.repartition("station_id", F.to_date("time_interval"))
 
 
 def closing_groups(groups: DataFrame) -> DataFrame:
     """Where the status changed within an interval, keep the group of the interval's last reading."""
     # An interval has few groups, so sorting them before the shuffle as well would save nothing.
-    return latest_per_key(groups.repartition(*AVAILABILITY.key), AVAILABILITY.key, ["latest"])
+    key = "station_id", F.to_date("time_interval"), "time_interval"
+    return latest_per_key(_by_station_day(groups), key, ["latest"])
 
 
 def station_identities(stations: DataFrame) -> DataFrame:
@@ -96,16 +110,32 @@ def join_weather_hour(intervals: DataFrame, weather: DataFrame, crowded: Collect
     return join_by_zip(rows, hourly_weather(weather), "hour_start", crowded).drop("hour_start")
 
 
-def enrich(
-    intervals: DataFrame, stations: DataFrame, locations: DataFrame, weather: DataFrame, crowded: Collection[str] = ()
+def hourly_context(
+    rows: DataFrame, stations: DataFrame, locations: DataFrame, weather: DataFrame, crowded: Collection[str] = ()
 ) -> DataFrame:
-    """Add station, place and weather to the intervals of known stations. For `crowded`, see `join_by_zip`."""
-    return join_weather_hour(join_locations(join_stations(intervals, stations), locations), weather, crowded)
+    """Station, place and weather for the known stations of `rows`, hour by hour from a day's first row to its last.
+
+    `rows` need a `station_id` and a `time_interval`, which in the result is the start of the hour. For `crowded`, see
+    `join_by_zip`.
+    """
+    days = rows.groupBy("station_id", F.to_date("time_interval").alias("day")).agg(
+        F.sequence(F.hour(F.min("time_interval")), F.hour(F.max("time_interval"))).alias("hours")
+    )
+    placed = join_locations(join_stations(days, stations), locations).withColumn("hour", F.explode("hours"))
+    start = F.col("day").cast("timestamp_ntz") + F.col("hour") * minutes(60)
+    return join_weather_hour(placed.withColumn("time_interval", start).drop("day", "hours", "hour"), weather, crowded)
+
+
+def enrich(intervals: DataFrame, context: DataFrame) -> DataFrame:
+    """Add to each interval the `hourly_context` of its station and hour. Those of unknown stations are dropped."""
+    # Spark's estimate of the context's size counts its days, not its hours.
+    return join_by_day(intervals, context.hint("merge"), AVAILABILITY.key, lasting=minutes(60))
 
 
 def project_availability(
     readings: DataFrame, stations: DataFrame, locations: DataFrame, weather: DataFrame
 ) -> DataFrame:
     """The availability rows that `readings` give for named stations, without audit columns."""
-    rows = enrich(closing_groups(rollup_intervals(readings)), stations, locations, weather, crowded_zips(locations))
+    groups = rollup_intervals(readings)
+    rows = enrich(closing_groups(groups), hourly_context(groups, stations, locations, weather, crowded_zips(locations)))
     return rows.where("station_name IS NOT NULL").select(*AVAILABILITY.data_columns)

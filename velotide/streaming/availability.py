@@ -15,7 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from velotide.functions.clock import hour_floor, local_now
 from velotide.jobs.loads import store_polls
-from velotide.jobs.rollups import describe, roll_up, upsert_availability, whole_intervals
+from velotide.jobs.rollups import describe, roll_up, upsert_availability
 from velotide.operators.lookups import lookup_join
 from velotide.plans.availability import (
     GROUP_KEY,
@@ -68,7 +68,7 @@ def stream_availability(readings: DataFrame, warehouse: Warehouse, every: str |
 
     def revise(batch: DataFrame) -> None:
         for span, groups in _with_earlier_batches(rollup_intervals(batch), warehouse, READING_GROUPS):
-            roll_up(_regroup(groups), warehouse, local_now(warehouse.zone), span)
+            roll_up(combine_groups(groups), warehouse, local_now(warehouse.zone), span)
 
     return for_each_batch(readings, revise, warehouse, "availability", every)
 
@@ -82,7 +82,7 @@ def stream_feed_to_availability(landing: Landing, warehouse: Warehouse, every: s
         named = entries.where("name IS NOT NULL").withColumnRenamed("status", "station_status")
         new_groups = rollup_intervals(named, order=("created_at", *ENTRY_ORDER, "name"))
         for span, groups in _with_earlier_batches(new_groups, warehouse, ENTRY_GROUPS):
-            rows = describe(whole_intervals(_regroup(groups), warehouse, span), warehouse, span)
+            rows = describe(combine_groups(groups), warehouse, span)
             upsert_availability(rows.withColumn("station_name", F.col("latest.name")), warehouse, now, span)
 
     return for_each_landing(landing, SNAPSHOTS, load, warehouse, "feed_to_availability", every)
@@ -118,8 +118,3 @@ def _with_earlier_batches(
         earlier = seen.between(*span).join(new.hint("merge"), list(AVAILABILITY.key), "left_semi")
         seen.append(new, rebalance=False)
         yield span, new.unionByName(earlier)
-
-
-def _regroup(groups: DataFrame) -> DataFrame:
-    """Groups are few per interval, so one shuffle by interval serves this step and all that follow."""
-    return combine_groups(groups.repartition(*AVAILABILITY.key))
