@@ -1,12 +1,15 @@
 """What keeps shuffles, files and tasks small as the network grows. All rows are made up."""
 
 import re
+from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
 
-from tests.support import at, interval, location, reading, rows_of, station, store, weather_row
+from tests.support import at, interval, location, poll, reading, rows_of, station, store, weather_row, write_export
+from velotide import Export
 from velotide.jobs import rollups
-from velotide.schemas import AVAILABILITY, DOCKS, STATION_LOCATIONS, STATIONS, WEATHER
+from velotide.schemas import AVAILABILITY, DOCKS, SNAPSHOTS, STATION_LOCATIONS, STATIONS, WEATHER
 from velotide.session import setting
 from velotide.sources.warehouse import Table
 
@@ -46,3 +49,11 @@ def test_intervals_are_not_shuffled_once_they_have_their_station(warehouse, shuf
     assert found and not any(map(is_wide, found))
     built = rows_of(warehouse.read(AVAILABILITY).where("station_id = 1"), "time_interval", "temperature")
     assert built == [(at("10:45"), 10), (at("11:00"), 11), (at("13:15"), None)]
+
+
+def test_an_export_lands_compressed_and_in_a_file_per_core(spark, tmp_path):
+    export = Export(spark, write_export(tmp_path, {SNAPSHOTS: [poll(id, at("10:00")) for id in range(30)]}))
+    landing = export.land(SNAPSHOTS)
+    landed = list(Path(urlparse(landing.root).path).rglob("*.json.gz"))
+    assert len(landed) == spark.sparkContext.defaultParallelism
+    assert rows_of(landing.read(SNAPSHOTS)) == rows_of(export.read(SNAPSHOTS))

@@ -51,7 +51,13 @@ class Export:
     def land(self, *feeds: Feed) -> Landing:
         """A new landing area that holds the exported payloads of `feeds`, unchanged."""
         landing = Landing(self.spark, self._new_copy("landing"))
-        run_together(self.spark, *(partial(landing.deliver, feed, self.read(feed)) for feed in feeds))
+
+        def deliver(feed: Feed) -> None:
+            # A gzip file can't be split, so there have to be enough of them to keep all cores busy.
+            share = math.ceil(self.read(feed).count() / self.spark.sparkContext.defaultParallelism)
+            landing.deliver(feed, self.read(feed), compression="gzip", maxRecordsPerFile=share)
+
+        run_together(self.spark, *(partial(deliver, feed) for feed in feeds))
         return landing
 
     def replay(self, feed: Feed, batches: int = REPLAY_BATCHES) -> Landing:

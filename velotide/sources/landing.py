@@ -4,7 +4,8 @@
     <root>/geocode_responses/**   {"response_id": 1, "station_id": 72, "fetched_at": ..., "body": "..."}
     <root>/weather_responses/**   {"response_id": 1, "zip": "07302", "fetched_at": ..., "body": "..."}
 
-A file must appear whole: write it under a name that starts with `_` or `.`, then rename it.
+A file must appear whole: write it under a name that starts with `_` or `.`, then rename it. One whose name ends in
+`.gz` is read as gzip, by a single task.
 """
 
 from __future__ import annotations
@@ -56,9 +57,9 @@ class Landing:
             reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
         return _envelopes(reader.json(self.folder(feed)), feed)
 
-    def deliver(self, feed: Feed, payloads: DataFrame) -> None:
-        """Land `payloads` as new files."""
-        payloads.select(*feed.envelope).write.mode("append").json(self.folder(feed))
+    def deliver(self, feed: Feed, payloads: DataFrame, **options: str | int) -> None:
+        """Land `payloads` as new files. `options` go to Spark's JSON writer."""
+        payloads.select(*feed.envelope).write.mode("append").options(**options).json(self.folder(feed))
 
     def _folders(self, feed: Feed) -> list[str]:
         files = Files(self.spark, self.root)
