@@ -4,6 +4,7 @@ import re
 from pathlib import Path
 from urllib.parse import urlparse
 
+import pyarrow.parquet as pq
 import pytest
 
 from tests.support import at, interval, location, poll, reading, rows_of, station, store, weather_row, write_export
@@ -57,3 +58,11 @@ def test_an_export_lands_compressed_and_in_a_file_per_core(spark, tmp_path):
     landed = list(Path(urlparse(landing.root).path).rglob("*.json.gz"))
     assert len(landed) == spark.sparkContext.defaultParallelism
     assert rows_of(landing.read(SNAPSHOTS)) == rows_of(export.read(SNAPSHOTS))
+
+
+def test_a_large_file_is_compressed_well_and_can_be_shared_among_tasks(spark, warehouse):
+    texts = spark.range(400_000, numPartitions=1).selectExpr("sha2(string(id), 256) AS text")
+    (path,) = warehouse.publish("texts", texts).inputFiles()
+    stored = pq.read_metadata(urlparse(path).path)
+    assert stored.num_row_groups > 1
+    assert stored.row_group(0).column(0).compression == "ZSTD"

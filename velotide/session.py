@@ -41,6 +41,9 @@ DEFAULT_SETTINGS = {
 # For folders that only this library reads, which never looks for a _SUCCESS file.
 PRIVATE_WRITE_OPTIONS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
 
+# For tables and checkpoints. A row group is the least that a task can read, so it has to be small.
+PARQUET_WRITE_OPTIONS = {**PRIVATE_WRITE_OPTIONS, "compression": "zstd", "parquet.block.size": str(8 * 2**20)}
+
 # The checkpoint folders made so far inside the innermost `scratch_scope`, if there is one.
 _scope: ContextVar[list[str] | None] = ContextVar("scratch_scope", default=None)
 
@@ -123,7 +126,7 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     folder = scratch_folder(spark, "checkpoint")
     if (made := _scope.get()) is not None:
         made.append(folder)
-    rows.write.options(**PRIVATE_WRITE_OPTIONS).parquet(folder)
+    rows.write.options(**PARQUET_WRITE_OPTIONS).parquet(folder)
     stored = spark.read.schema(rows.schema).parquet(folder)
     _folders[stored] = folder
     return stored

@@ -28,9 +28,10 @@ from pyspark.sql.streaming import DataStreamReader
 
 from velotide.files import Files, literal_path
 from velotide.functions.clock import LOCAL_ZONE
+from velotide.operators.days import join_on_key
 from velotide.operators.merge import IS_NEW, upsert_changes
 from velotide.schemas import STORED_TABLES, TableSpec, ddl
-from velotide.session import PRIVATE_WRITE_OPTIONS, run_together
+from velotide.session import PARQUET_WRITE_OPTIONS, run_together
 from velotide.sources.spans import Span, hours_by_date, within
 
 # A staged write has up to three folders: rows to add, new contents of some dates, or a whole table.
@@ -264,10 +265,10 @@ class Table:
 
             def replaced(rows: DataFrame) -> DataFrame:
                 hours = replacements.agg(F.min(_HOUR), F.max(_HOUR)).first()
-                return rows.where(F.col(_HOUR).between(*hours)).join(replacements, key, "left_semi")
+                return join_on_key(rows.where(F.col(_HOUR).between(*hours)), replacements, key, "left_semi")
 
             stored = self._supersede(stage, revised, replaced)
-            self._write(stored.join(replacements, key, "left_anti"), f"{stage}/{_REVISED}", [], rebalance)
+            self._write(join_on_key(stored, replacements, key, "left_anti"), f"{stage}/{_REVISED}", [], rebalance)
 
     def _supersede(
         self, stage: str, dates: Collection[date | None], pick: Callable[[DataFrame], DataFrame]
@@ -347,7 +348,7 @@ class Table:
             rows = rows.hint("rebalance", *by_date)
         if in_order:
             rows = rows.sortWithinPartitions(*by, *by_date, _HOUR, *self.spec.key)
-        rows.write.mode("append").options(**PRIVATE_WRITE_OPTIONS).partitionBy(by + by_date).parquet(folder)
+        rows.write.mode("append").options(**PARQUET_WRITE_OPTIONS).partitionBy(by + by_date).parquet(folder)
 
     def _dated(self, rows: DataFrame) -> tuple[DataFrame, list[str]]:
         if self.spec.dated_by is None:
