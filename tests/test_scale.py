@@ -10,6 +10,7 @@ import pytest
 from tests.support import at, interval, location, poll, reading, rows_of, station, store, weather_row, write_export
 from velotide import Export
 from velotide.jobs import rollups
+from velotide.plans import availability, retention
 from velotide.schemas import AVAILABILITY, DOCKS, SNAPSHOTS, STATION_LOCATIONS, STATIONS, WEATHER
 from velotide.session import setting
 from velotide.sources.warehouse import Table
@@ -66,3 +67,10 @@ def test_a_large_file_is_compressed_well_and_can_be_shared_among_tasks(spark, wa
     stored = pq.read_metadata(urlparse(path).path)
     assert stored.num_row_groups > 1
     assert stored.row_group(0).column(0).compression == "ZSTD"
+
+
+@pytest.mark.parametrize("step", [retention.uncovered, lambda found, stored: retention.recounted(stored, found)])
+def test_retention_compares_intervals_where_they_were_closed(warehouse, shuffles, step):
+    intervals = availability.closing_groups(availability.rollup_intervals(warehouse.read(DOCKS)))
+    step(intervals, warehouse.read(AVAILABILITY)).explain("formatted")
+    assert sorted("as date)" in exchange for exchange in shuffles()) == [False, True, True]

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from velotide.functions.clock import INTERVAL_MINUTES, minutes, time_bucket, wall_clock
+from velotide.operators.days import join_by_day
 from velotide.operators.lookups import lookup_join
 from velotide.operators.merge import with_stored
 from velotide.plans.availability import combine_groups
@@ -29,7 +30,7 @@ def finished(availability: DataFrame) -> DataFrame:
 
 def uncovered(intervals: DataFrame, availability: DataFrame) -> DataFrame:
     """Those of `intervals` for which `availability` has no `finished` row."""
-    return intervals.join(finished(availability).hint("merge"), list(AVAILABILITY.key), "left_anti")
+    return join_by_day(intervals, finished(availability).hint("merge"), AVAILABILITY.key, "left_anti")
 
 
 def with_expired_readings(groups: DataFrame, availability: DataFrame) -> DataFrame:
@@ -54,7 +55,7 @@ def with_expired_readings(groups: DataFrame, availability: DataFrame) -> DataFra
 def recounted(availability: DataFrame, intervals: DataFrame) -> DataFrame:
     """The `finished` rows to which `intervals` give another status or count, with those values in place."""
     found = intervals.select(*AVAILABILITY.key, F.struct(*_COUNTED).alias("found"))
-    paired = finished(availability).join(found.hint("merge"), list(AVAILABILITY.key))
+    paired = join_by_day(finished(availability), found.hint("merge"), AVAILABILITY.key)
     differing = paired.where(~F.struct(*_COUNTED).eqNullSafe(F.col("found")))
     return differing.withColumns({name: F.col("found")[name] for name in _COUNTED}).drop("found")
 
