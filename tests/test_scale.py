@@ -1,15 +1,31 @@
 """What keeps shuffles, files and tasks small as the network grows. All rows are made up."""
 
 import re
+from datetime import timedelta
 from pathlib import Path
 from urllib.parse import urlparse
 
 import pyarrow.parquet as pq
 import pytest
-
-from tests.support import at, interval, location, poll, reading, rows_of, station, store, weather_row, write_export
+from pyspark.sql import functions as F
+
+from tests.support import (
+    DAY,
+    at,
+    frame,
+    interval,
+    location,
+    poll,
+    reading,
+    rows_of,
+    station,
+    store,
+    weather_row,
+    write_export,
+)
 from velotide import Export
 from velotide.jobs import rollups
+from velotide.operators import merge
 from velotide.plans import availability, retention
 from velotide.schemas import AVAILABILITY, DOCKS, SNAPSHOTS, STATION_LOCATIONS, STATIONS, WEATHER
 from velotide.session import setting
@@ -74,3 +90,17 @@ def test_retention_compares_intervals_where_they_were_closed(warehouse, shuffles
     intervals = availability.closing_groups(availability.rollup_intervals(warehouse.read(DOCKS)))
     step(intervals, warehouse.read(AVAILABILITY)).explain("formatted")
     assert sorted("as date)" in exchange for exchange in shuffles()) == [False, True, True]
+
+
+def quarters(stations, count=96):
+    return [interval(id, DAY + timedelta(minutes=15 * n), n, zip=f"{id:05d}") for id in stations for n in range(count)]
+
+
+def test_a_day_meets_its_stored_rows_in_one_task_and_as_in_a_plain_join(spark, uncoalesced):
+    key, odd = list(AVAILABILITY.key), [interval(1, DAY), interval(None, DAY), interval(9, None)]
+    incoming = frame(spark, AVAILABILITY, quarters([1, 2]) + odd)
+    stored = frame(spark, AVAILABILITY, quarters([1, 3])[::2] + odd).select(*key, "available_bikes")
+    paired = merge.with_stored(incoming, stored, key)
+    plain = incoming.join(stored.select(*key, F.struct("available_bikes").alias("stored")), key, "left")
+    assert rows_of(paired) == rows_of(plain)
+    assert len(set(rows_of(paired, "station_id", F.spark_partition_id()))) == 4
