@@ -24,7 +24,7 @@ from tests.support import (
     write_export,
 )
 from velotide import Export
-from velotide.jobs import rollups
+from velotide.jobs import corrections, rollups
 from velotide.operators import merge
 from velotide.plans import availability, retention
 from velotide.schemas import AVAILABILITY, DOCKS, SNAPSHOTS, STATION_LOCATIONS, STATIONS, WEATHER
@@ -104,3 +104,12 @@ def test_a_day_meets_its_stored_rows_in_one_task_and_as_in_a_plain_join(spark, u
     plain = incoming.join(stored.select(*key, F.struct("available_bikes").alias("stored")), key, "left")
     assert rows_of(paired) == rows_of(plain)
     assert len(set(rows_of(paired, "station_id", F.spark_partition_id()))) == 4
+
+
+def test_rows_that_are_not_due_pass_by_a_correction_and_none_is_lost(spark):
+    statuses = ["predicted", "observed", None]
+    rows = frame(spark, AVAILABILITY, [interval(id, DAY, weather_status=status) for id, status in enumerate(statuses)])
+    correct = corrections.only_where(
+        F.col("weather_status") == "predicted", lambda due, _span: due.withColumn("corrected", F.lit(True))
+    )
+    assert rows_of(correct(rows, (None, None)), "station_id", "corrected") == [(0, True), (1, False), (2, False)]

@@ -10,7 +10,7 @@ from collections.abc import Callable
 from datetime import date, datetime, time
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from velotide.functions.clock import wall_clock
@@ -59,6 +59,16 @@ def fill_missing_places(warehouse: Warehouse, as_of: datetime, since: datetime |
     return _correct(warehouse, correction, as_of, since)
 
 
+def only_where(due: Column, correction: Correction) -> Correction:
+    """`correction`, given that it changes no row but those that are `due`. The others pass by its joins."""
+
+    def narrowed(rows: DataFrame, span: OpenSpan) -> DataFrame:
+        settled = rows.where(~due.eqNullSafe(True)).withColumn("corrected", F.lit(False))
+        return correction(rows.where(due), span).select(settled.columns).unionByName(settled)
+
+    return narrowed
+
+
 def apply_correction(table: Table, dates: set[date], correction: Correction, as_of: datetime) -> None:
     """Correct the availability rows of `dates`, moving `updated_at` on those that change."""
     updated_at = F.when(F.col("corrected"), wall_clock(as_of)).otherwise(F.col("updated_at"))

@@ -148,8 +148,12 @@ class _DraftTable(Table):
         rows = super()._supersede(stage, dates, pick)
         if self.spec.dated_by is None:
             return rows
-        # An export isn't stored by date, so all rows of these dates may come from a single task.
-        return rows.unionByName(self._exported.where(self._falls_on(dates)).repartition(*self.spec.key))
+        exported = self._exported.where(self._falls_on(dates))
+        # In an export of few files, all rows of these dates may come from a single task.
+        if len(exported.inputFiles()) < self.spark.sparkContext.defaultParallelism:
+            by_day = (F.to_date(name) if name == self.spec.dated_by else name for name in self.spec.key)
+            exported = exported.repartition(*by_day)
+        return rows.unionByName(exported)
 
     def _publish_files(self, superseded: list[str], revised: dict[date | None, str]) -> None:
         super()._publish_files(superseded, revised)

@@ -14,7 +14,7 @@ from velotide.functions.clock import has_date, local_now
 from velotide.functions.geo import has_coordinates, request_key
 from velotide.functions.status import OBSERVED, PREDICTED
 from velotide.jobs import loads
-from velotide.jobs.corrections import apply_correction
+from velotide.jobs.corrections import apply_correction, only_where
 from velotide.jobs.quarantine import quarantine
 from velotide.operators.conform import accepted
 from velotide.operators.merge import first_per_key
@@ -105,16 +105,17 @@ def stream_refresh_weather(landing: Landing, warehouse: Warehouse, every: str |
         observations = hours.where(F.col("status") == OBSERVED)
         first_to_land = first_per_key(observations, WEATHER.key, ["response_id", F.desc("pos")])
         observed, crowded = checkpoint(first_to_land), crowded_zips(warehouse.read(STATION_LOCATIONS))
+        is_forecast = F.col("weather_status") == PREDICTED
 
         def observe(rows: DataFrame) -> DataFrame:
             joined = join_weather_refresh(rows, observed, extra=["response_id"], crowded=crowded)
-            return update_from_weather(joined, (F.col("weather_status") == PREDICTED) & F.isnotnull("weather"))
+            return update_from_weather(joined, is_forecast & F.isnotnull("weather"))
 
         changes = observe(table.read(dates_of(observed, "timestamp"))).where("corrected")
         log = checkpoint(changes.select(*AVAILABILITY.key, "weather.response_id", *WEATHER_COPIES))
         # The log comes first: once the table is updated, a replay no longer finds these rows.
         warehouse.table(WEATHER_CORRECTIONS).append_new(log)
-        dates = dates_of(log, "time_interval")
-        apply_correction(table, dates, lambda rows, _span: observe(rows), local_now(warehouse.zone))
+        correction = only_where(is_forecast, lambda rows, _span: observe(rows))
+        apply_correction(table, dates_of(log, "time_interval"), correction, local_now(warehouse.zone))
 
     return for_each_landing(landing, FORECASTS, correct, warehouse, "refresh_weather", every)
