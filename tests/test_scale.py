@@ -30,6 +30,7 @@ from velotide.plans import availability, retention
 from velotide.schemas import AVAILABILITY, DOCKS, SNAPSHOTS, STATION_LOCATIONS, STATIONS, WEATHER
 from velotide.session import setting
 from velotide.sources.warehouse import Table
+from velotide.streaming.runner import for_each_batch
 
 
 def exchanges(plans):
@@ -113,3 +114,17 @@ def test_rows_that_are_not_due_pass_by_a_correction_and_none_is_lost(spark):
         F.col("weather_status") == "predicted", lambda due, _span: due.withColumn("corrected", F.lit(True))
     )
     assert rows_of(correct(rows, (None, None)), "station_id", "corrected") == [(0, True), (1, False), (2, False)]
+
+
+def test_replayed_batches_stay_apart_however_many_files_each_takes(spark, tmp_path, warehouse, monkeypatch):
+    monkeypatch.setattr("velotide.sources.export.REPLAY_FILE_ROWS", 2)
+    clocks = ["12:00"] * 2 + ["11:00"] * 8 + ["10:00"] * 6
+    readings = [reading(id, 1, at(clock)) for id, clock in enumerate(clocks)]
+    stream = Export(spark, write_export(tmp_path, {DOCKS: readings})).replay_readings("created_at", "id", batches=3)
+    batches = []
+
+    def note(batch):
+        batches.append([id for (id,) in rows_of(batch, "id")])
+
+    for_each_batch(stream, note, warehouse, "replay", None).awaitTermination()
+    assert batches == [list(range(10, 16)), list(range(2, 10)), [0, 1]]

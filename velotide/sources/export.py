@@ -19,13 +19,14 @@ from pyspark.sql import functions as F
 
 from velotide.files import Files
 from velotide.schemas import DOCKS, Feed, TableSpec, ddl
-from velotide.session import run_together, scratch_folder
+from velotide.session import PARQUET_WRITE_OPTIONS, run_together, scratch_folder
 from velotide.sources.landing import Landing
 from velotide.sources.readings import watch_readings
 from velotide.sources.spans import Span, dates_of, within
 from velotide.sources.warehouse import Table, Warehouse
 
 REPLAY_BATCHES = 2
+REPLAY_FILE_ROWS = 200_000
 
 
 class Export:
@@ -63,13 +64,32 @@ class Export:
     def replay(self, feed: Feed, batches: int = REPLAY_BATCHES) -> Landing:
         """A new landing area from which a stream takes `feed` in landing order, in `batches` batches."""
         landing = Landing(self.spark, self._new_copy("landing"))
-        landing.files_per_batch = self._write_in_order(feed, [feed.payload_id], landing.folder(feed), "json", batches)
+        ranges, folder = batches * self.spark.sparkContext.defaultParallelism, landing.folder(feed)
+        landing.deliver(feed, self.read(feed).repartitionByRange(ranges, feed.payload_id), compression="gzip")
+        names = Files(self.spark, folder).names(folder)
+        self._date_in_order(folder, names)
+        landing.files_per_batch = max(1, math.ceil(len(names) / batches))
         return landing
 
     def replay_readings(self, *order: str, batches: int = REPLAY_BATCHES) -> DataFrame:
-        """All readings as a stream of `batches` batches that follow each other in `order`."""
-        folder = self._new_copy("readings")
-        return watch_readings(self.spark, folder, self._write_in_order(DOCKS, order, folder, "parquet", batches))
+        """All readings as a stream of `batches` batches that follow each other in `order`.
+
+        Batches end at quantiles of the first column. Within a batch there is no order, so no reading is shuffled.
+        """
+        folder, readings = self._new_copy("readings"), self.read(DOCKS)
+        writer = readings.withColumn("batch", _range_number(readings, order[0], batches)).write.partitionBy("batch")
+        writer.options(**PARQUET_WRITE_OPTIONS, maxRecordsPerFile=REPLAY_FILE_ROWS).parquet(folder)
+
+        files = Files(self.spark, folder)
+        parts = [f"batch={batch}" for batch in range(batches) if files.exists(f"{folder}/batch={batch}")]
+        sizes = {part: len(files.names(f"{folder}/{part}")) for part in parts}
+        # A stream takes the same number of files each time, so empty ones fill up the smaller batches.
+        per_batch = max(sizes.values(), default=1)
+        for part, size in sizes.items():
+            for number in range(size, per_batch):
+                files.write_text(f"{folder}/{part}/empty-{number}.parquet")
+        self._date_in_order(folder, [f"{part}/{name}" for part in parts for name in files.names(f"{folder}/{part}")])
+        return watch_readings(self.spark, folder, per_batch)
 
     def discard_copies(self) -> None:
         """Remove the scratch folders that this object has landed or replayed rows in."""
@@ -81,21 +101,23 @@ class Export:
         self._copies.append(scratch_folder(self.spark, label))
         return self._copies[-1]
 
-    def _write_in_order(
-        self, source: TableSpec | Feed, order: Sequence[str], folder: str, file_format: str, batches: int
-    ) -> int:
-        """Write consecutive ranges of `source` as ever newer files; return the files per batch."""
-        ranges = batches * self.spark.sparkContext.defaultParallelism
-        self.read(source).repartitionByRange(ranges, *order).write.format(file_format).save(folder)
+    def _date_in_order(self, folder: str, names: Sequence[str]) -> None:
+        """Make each of the files `names` in `folder` newer than the one before."""
         files = Files(self.spark, folder)
-        names = files.names(folder)
         # A file stream takes the oldest files first, so this needs a file system on which times can be set.
         oldest = int(time.time()) - len(names)
         for age, name in enumerate(names):
             files.set_modified(f"{folder}/{name}", 1000 * (oldest + age))
         if any(files.modified(f"{folder}/{a}") >= files.modified(f"{folder}/{b}") for a, b in pairwise(names)):
             raise OSError(f"can't replay in order: the file system of {folder} doesn't keep the times set on files")
-        return max(1, math.ceil(len(names) / batches))
+
+
+def _range_number(rows: DataFrame, column: str, ranges: int) -> Column:
+    """In which of `ranges` consecutive ranges of about equal size a row's `column` lies, from 0. Nulls come first."""
+    quantiles = F.percentile_approx(column, [(number + 1) / ranges for number in range(ranges)])
+    ends = rows.agg(quantiles.cast("array<string>")).first()[0] or []
+    beyond = (F.col(column) > F.lit(end).cast(rows.schema[column].dataType) for end in ends[:-1])
+    return sum((F.when(is_beyond, 1).otherwise(0) for is_beyond in beyond), F.lit(0))
 
 
 class _DraftWarehouse(Warehouse):

@@ -16,6 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 from velotide.functions.clock import hour_floor, local_now
 from velotide.jobs.loads import store_polls
 from velotide.jobs.rollups import describe, roll_up, upsert_availability
+from velotide.operators.days import join_by_day
 from velotide.operators.lookups import lookup_join
 from velotide.plans.availability import (
     GROUP_KEY,
@@ -115,6 +116,6 @@ def _with_earlier_batches(
     groups = checkpoint(groups)
     for span in spans_of(groups, "time_interval"):
         new = within(groups, "time_interval", *span)
-        earlier = seen.between(*span).join(new.hint("merge"), list(AVAILABILITY.key), "left_semi")
+        earlier = join_by_day(seen.between(*span), new.hint("merge"), AVAILABILITY.key, "left_semi")
         seen.append(new, rebalance=False)
         yield span, new.unionByName(earlier)
