@@ -24,7 +24,7 @@ from tests.support import (
     write_export,
 )
 from velotide import Export
-from velotide.jobs import corrections, rollups
+from velotide.jobs import corrections, publishing, rollups
 from velotide.operators import merge
 from velotide.plans import availability, retention
 from velotide.schemas import AVAILABILITY, DOCKS, SNAPSHOTS, STATION_LOCATIONS, STATIONS, WEATHER
@@ -128,3 +128,11 @@ def test_replayed_batches_stay_apart_however_many_files_each_takes(spark, tmp_pa
 
     for_each_batch(stream, note, warehouse, "replay", None).awaitTermination()
     assert batches == [list(range(10, 16)), list(range(2, 10)), [0, 1]]
+
+
+def test_the_day_of_a_station_is_published_in_one_file(warehouse, tmp_path):
+    store(warehouse, AVAILABILITY, quarters(range(12)))
+    publishing.publish_availability(warehouse, tmp_path / "outside", file_rows=400)
+    files = [path.read_text().splitlines()[1:] for path in tmp_path.rglob("*.csv")]
+    assert len(files) == 3 and sum(map(len, files)) == 12 * 96
+    assert sum(len({line.partition(",")[0] for line in lines}) for lines in files) == 12
