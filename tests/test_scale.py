@@ -26,7 +26,7 @@ from tests.support import (
 from velotide import Export
 from velotide.jobs import corrections, publishing, rollups
 from velotide.operators import merge
-from velotide.plans import availability, retention
+from velotide.plans import availability, retention, zips
 from velotide.schemas import AVAILABILITY, DOCKS, SNAPSHOTS, STATION_LOCATIONS, STATIONS, WEATHER
 from velotide.session import setting
 from velotide.sources.warehouse import Table
@@ -136,3 +136,12 @@ def test_the_day_of_a_station_is_published_in_one_file(warehouse, tmp_path):
     files = [path.read_text().splitlines()[1:] for path in tmp_path.rglob("*.csv")]
     assert len(files) == 3 and sum(map(len, files)) == 12 * 96
     assert sum(len({line.partition(",")[0] for line in lines}) for lines in files) == 12
+
+
+def test_the_hours_of_a_postal_code_and_day_meet_their_weather_in_one_task(spark, uncoalesced):
+    rows = frame(spark, AVAILABILITY, quarters(range(5))[::4])
+    lookup = rows.where("available_bikes % 8 = 0").selectExpr("zip", "time_interval", "available_bikes AS warmth")
+    with setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
+        joined = zips.join_by_zip(rows, lookup, "time_interval")
+        assert rows_of(joined) == rows_of(rows.join(lookup, ["zip", "time_interval"], "left"))
+        assert len(set(rows_of(joined, "zip", F.spark_partition_id()))) == 5

@@ -57,8 +57,9 @@ def join_weather_refresh(
     # One element per stored month: folding them into an array keeps the join from multiplying rows.
     months = F.sort_array(F.collect_list(values), asc=False).alias("months")
     slots = weather.groupBy("zip", _hour_of_month("timestamp").alias("slot")).agg(months)
+    rows = availability.withColumn("slot", _hour_of_month("time_interval"))
     return (
-        join_by_zip(availability.withColumn("slot", _hour_of_month("time_interval")), slots, "slot", crowded)
+        join_by_zip(rows, slots, "slot", crowded, day=lambda slot: F.floor(slot / 24))
         .withColumn("weather", F.get(F.filter("months", weather_changed), 0))
         .drop("slot", "months")
     )

@@ -6,12 +6,13 @@ question can be told from the location table, so the rows themselves needn't be
 
 from __future__ import annotations
 
-from collections.abc import Collection
+from collections.abc import Callable, Collection
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from velotide.operators.crowds import is_small
+from velotide.operators.days import join_by_day
 from velotide.operators.lookups import SALTS
 from velotide.plans.locations import distinct_zips
 
@@ -28,12 +29,18 @@ def crowded_zips(placed: DataFrame) -> list[str]:
 
 
 def join_by_zip(
-    rows: DataFrame, lookup: DataFrame, time: str, crowded: Collection[str] = (), how: str = "left"
+    rows: DataFrame,
+    lookup: DataFrame,
+    time: str,
+    crowded: Collection[str] = (),
+    how: str = "left",
+    day: Callable[[Column], Column] = F.to_date,
 ) -> DataFrame:
     """The left or inner join of `rows`, which have a `station_id`, with `lookup` on `zip` and `time`.
 
     The rows of `crowded` codes, and those without a code, are dealt out by station, and the lookup rows of these
     codes are copied to meet them. A lookup that can be broadcast makes that needless. The result is always the same.
+    The hours of a code and `day` stay together; see `join_by_day`.
     """
     key = ["zip", time]
     if crowded:
@@ -44,4 +51,4 @@ def join_by_zip(
     shares = F.when(F.isnull("zip") | F.col("zip").isin(list(crowded)), SALTS).otherwise(1)
     dealt = rows.withColumn("_salt", F.pmod(F.hash("station_id"), shares))
     copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), shares - 1)))
-    return dealt.join(copies, [*key, "_salt"], how).drop("_salt")
+    return join_by_day(dealt, copies, ["zip", "_salt", time], how, day).drop("_salt")
