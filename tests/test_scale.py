@@ -25,11 +25,13 @@ from tests.support import (
 )
 from velotide import Export
 from velotide.jobs import corrections, publishing, rollups
-from velotide.operators import merge
+from velotide.operators import crowds, merge
 from velotide.plans import availability, retention, zips
 from velotide.schemas import AVAILABILITY, DOCKS, SNAPSHOTS, STATION_LOCATIONS, STATIONS, WEATHER
 from velotide.session import setting
+from velotide.sources.readings import watch_readings
 from velotide.sources.warehouse import Table
+from velotide.streaming.availability import ENRICHED_READINGS, stream_enrich_readings
 from velotide.streaming.runner import for_each_batch
 
 
@@ -145,3 +147,11 @@ def test_the_hours_of_a_postal_code_and_day_meet_their_weather_in_one_task(spark
         joined = zips.join_by_zip(rows, lookup, "time_interval")
         assert rows_of(joined) == rows_of(rows.join(lookup, ["zip", "time_interval"], "left"))
         assert len(set(rows_of(joined, "zip", F.spark_partition_id()))) == 5
+
+
+def test_readings_are_not_shuffled_once_they_have_their_station(spark, warehouse, shuffles, monkeypatch):
+    monkeypatch.setattr("velotide.operators.lookups.lookup_join.__defaults__", ("inner", 0, crowds.MAX_GROUP_ROWS))
+    stream_enrich_readings(watch_readings(spark, warehouse.table(DOCKS).path), warehouse).awaitTermination()
+    found = shuffles()
+    assert found and not any(map(is_wide, found))
+    assert rows_of(warehouse.read(ENRICHED_READINGS), "id", "temperature") == [(0, 10), (1, 11), (2, None)]

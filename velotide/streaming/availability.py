@@ -13,19 +13,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from velotide.functions.clock import hour_floor, local_now
+from velotide.functions.clock import local_now, minutes
 from velotide.jobs.loads import store_polls
-from velotide.jobs.rollups import describe, roll_up, upsert_availability
+from velotide.jobs.rollups import describe, roll_up, stored_context, upsert_availability
 from velotide.operators.days import join_by_day
 from velotide.operators.lookups import lookup_join
-from velotide.plans.availability import (
-    GROUP_KEY,
-    combine_groups,
-    hourly_weather,
-    join_locations,
-    rollup_intervals,
-    station_identities,
-)
+from velotide.plans.availability import GROUP_KEY, combine_groups, rollup_intervals
 from velotide.plans.snapshots import ENTRY_ORDER
 from velotide.schemas import (
     AVAILABILITY,
@@ -94,20 +87,27 @@ def stream_enrich_readings(readings: DataFrame, warehouse: Warehouse, every: str
 
     def enrich(batch: DataFrame) -> None:
         table = warehouse.table(ENRICHED_READINGS)
-        stations = join_locations(station_identities(warehouse.read(STATIONS)), warehouse.read(STATION_LOCATIONS))
-        placed = lookup_join(batch.withColumn("hour_start", hour_floor("created_at")), stations, ["station_id"])
         # Ids rise with arrival, so Parquet statistics skip nearly all that earlier batches wrote.
         in_id_range = F.col("id").between(*batch.agg(F.min("id"), F.max("id")).first())
         for span in spans_of(batch, "created_at"):
-            rows, written = within(placed, "created_at", *span), table.between(*span).where(in_id_range)
+            rows = within(batch.select(*_READING), "created_at", *span)
+            context = stored_context(rows.withColumnRenamed("created_at", "time_interval"), warehouse, span)
+            written = table.between(*span).where(in_id_range)
             if not written.isEmpty():
                 rows = rows.join(written, "id", "left_anti")
-            weather = hourly_weather(warehouse.read(WEATHER, *span))
-            table.append(lookup_join(rows, weather, ["zip", "hour_start"], "left"), rebalance=False)
+            table.append(_with_context(rows, context), rebalance=False)
 
     return for_each_batch(readings, enrich, warehouse, "enriched_readings", every)
 
 
+def _with_context(readings: DataFrame, context: DataFrame) -> DataFrame:
+    """Add the `hourly_context`. Readings are shuffled once at most, by station and day, while they are still narrow."""
+    time, start = F.col("created_at"), F.col("time_interval")
+    hours = context.withColumns({"day": F.to_date(start), "hour_end": start + minutes(60)})
+    same_day = lookup_join(readings.withColumn("day", F.to_date(time)), hours, ["station_id", "day"])
+    return same_day.where((start <= time) & (time < F.col("hour_end")))
+
+
 def _with_earlier_batches(
     groups: DataFrame, warehouse: Warehouse, memory: TableSpec
 ) -> Iterator[tuple[Span, DataFrame]]:
