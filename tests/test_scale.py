@@ -155,3 +155,13 @@ def test_readings_are_not_shuffled_once_they_have_their_station(spark, warehouse
     found = shuffles()
     assert found and not any(map(is_wide, found))
     assert rows_of(warehouse.read(ENRICHED_READINGS), "id", "temperature") == [(0, 10), (1, 11), (2, None)]
+
+
+def test_more_input_makes_more_tasks_instead_of_larger_ones(spark, tmp_path):
+    def tasks(megabytes):
+        path = tmp_path / f"{megabytes}.txt"
+        with path.open("wb") as file:
+            file.truncate(megabytes * 2**20)
+        return spark.read.text(str(path)).rdd.getNumPartitions()
+
+    assert tasks(192) == 6 * tasks(32)

@@ -36,6 +36,9 @@ DEFAULT_SETTINGS = {
     "spark.sql.sources.fileCompressionFactor": "10",
     "spark.sql.files.openCostInBytes": "128k",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "32k",
+    # For the same reason, a task of Spark's usual size would get tens of millions of rows to sort.
+    "spark.sql.files.maxPartitionBytes": "8m",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16m",
 }
 
 # For folders that only this library reads, which never looks for a _SUCCESS file.
