@@ -26,7 +26,7 @@ from tests.support import (
 from velotide import Export
 from velotide.jobs import corrections, publishing, rollups
 from velotide.operators import crowds, merge
-from velotide.plans import availability, retention, zips
+from velotide.plans import availability, refresh, retention, zips
 from velotide.schemas import AVAILABILITY, DOCKS, SNAPSHOTS, STATION_LOCATIONS, STATIONS, WEATHER
 from velotide.session import setting
 from velotide.sources.readings import watch_readings
@@ -165,3 +165,34 @@ def test_more_input_makes_more_tasks_instead_of_larger_ones(spark, tmp_path):
         return spark.read.text(str(path)).rdd.getNumPartitions()
 
     assert tasks(192) == 6 * tasks(32)
+
+
+@pytest.fixture
+def joined_stations(warehouse, monkeypatch):
+    """Stations 1 to 4 with a forecast, an observation, no weather and no place; collects those joined to weather."""
+    rows = [
+        interval(1, DAY, zip="07302", weather_status="predicted"),
+        interval(2, DAY, zip="07302", weather_status="observed"),
+        interval(3, DAY, zip="07302"),
+        interval(4, DAY),
+    ]
+    store(warehouse, AVAILABILITY, rows)
+    store(warehouse, WEATHER, [weather_row("07302", DAY, temperature=7)])
+    store(warehouse, STATION_LOCATIONS, [location(4, 4, "07302")])
+    join, seen = refresh.join_weather_refresh, set()
+
+    def note_and_join(rows, *arguments, **options):
+        seen.update(id for (id,) in rows_of(rows, "station_id"))
+        return join(rows, *arguments, **options)
+
+    monkeypatch.setattr(refresh, "join_weather_refresh", note_and_join)
+    return seen
+
+
+def temperatures(warehouse):
+    return [value for _, value in rows_of(warehouse.read(AVAILABILITY), "station_id", "temperature")]
+
+
+def test_a_refresh_by_day_of_month_joins_only_forecasts(warehouse, joined_stations):
+    corrections.refresh_weather(warehouse, at("12:00"), refresh.DAY_OF_MONTH)
+    assert (joined_stations, temperatures(warehouse)) == ({1}, [7, None, None, None])

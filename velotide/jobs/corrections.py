@@ -36,7 +36,7 @@ def refresh_weather(
         weather = warehouse.read(WEATHER, *span) if match == refresh.CALENDAR_HOUR else warehouse.read(WEATHER)
         return refresh.refresh_forecasts(rows, weather, as_of, match, crowded)
 
-    return _correct(warehouse, correction, as_of, since)
+    return _correct(warehouse, only_where(refresh.is_stale_forecast(as_of), correction), as_of, since)
 
 
 def fill_missing_weather(warehouse: Warehouse, as_of: datetime, since: datetime | None = None) -> set[date]:
