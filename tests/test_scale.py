@@ -196,3 +196,11 @@ def temperatures(warehouse):
 def test_a_refresh_by_day_of_month_joins_only_forecasts(warehouse, joined_stations):
     corrections.refresh_weather(warehouse, at("12:00"), refresh.DAY_OF_MONTH)
     assert (joined_stations, temperatures(warehouse)) == ({1}, [7, None, None, None])
+
+
+def test_rows_are_not_sorted_just_to_be_written_by_date(spark, warehouse):
+    store(warehouse, DOCKS, [reading(day, 1, at("10:00", day)) for day in range(2)])
+    spark.read.parquet(warehouse.table(DOCKS).path).createOrReplaceTempView("dated")
+    (plan,) = spark.sql("EXPLAIN INSERT INTO dated SELECT * FROM dated").first()
+    spark.catalog.dropTempView("dated")
+    assert "WriteFiles" in plan and "Sort " not in plan
