@@ -204,3 +204,9 @@ def test_rows_are_not_sorted_just_to_be_written_by_date(spark, warehouse):
     (plan,) = spark.sql("EXPLAIN INSERT INTO dated SELECT * FROM dated").first()
     spark.catalog.dropTempView("dated")
     assert "WriteFiles" in plan and "Sort " not in plan
+
+
+def test_a_refresh_joins_only_the_forecasts_of_past_intervals(warehouse, joined_stations):
+    store(warehouse, AVAILABILITY, [interval(5, at("13:00"), zip="07302", weather_status="predicted")])
+    corrections.refresh_weather(warehouse, at("12:00"))
+    assert (joined_stations, temperatures(warehouse)) == ({1}, [7, None, None, None, None])
