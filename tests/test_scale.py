@@ -210,3 +210,8 @@ def test_a_refresh_joins_only_the_forecasts_of_past_intervals(warehouse, joined_
     store(warehouse, AVAILABILITY, [interval(5, at("13:00"), zip="07302", weather_status="predicted")])
     corrections.refresh_weather(warehouse, at("12:00"))
     assert (joined_stations, temperatures(warehouse)) == ({1}, [7, None, None, None, None])
+
+
+def test_filling_in_places_joins_only_the_rows_without_one(warehouse, joined_stations):
+    corrections.fill_missing_places(warehouse, at("12:00"))
+    assert (joined_stations, temperatures(warehouse)) == ({4}, [None, None, None, 7])

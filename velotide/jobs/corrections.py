@@ -56,7 +56,7 @@ def fill_missing_places(warehouse: Warehouse, as_of: datetime, since: datetime |
     def correction(rows: DataFrame, span: OpenSpan) -> DataFrame:
         return refresh.fill_places(rows, warehouse.read(WEATHER, *span), warehouse.read(STATION_LOCATIONS), crowded)
 
-    return _correct(warehouse, correction, as_of, since)
+    return _correct(warehouse, only_where(refresh.lacks_place(), correction), as_of, since)
 
 
 def only_where(due: Column, correction: Correction) -> Correction:

@@ -23,12 +23,19 @@ CALENDAR_HOUR = "calendar_hour"
 DAY_OF_MONTH = "day_of_month"
 MATCHES = (CALENDAR_HOUR, DAY_OF_MONTH)
 
+_PLACE = ("zip", "borough", "hood")
+
 
 def is_stale_forecast(as_of: datetime) -> Column:
     """Whether a row still holds a forecast although its interval began before `as_of`."""
     return (F.col("weather_status") == PREDICTED) & (F.col("time_interval") < wall_clock(as_of))
 
 
+def lacks_place() -> Column:
+    """Whether a row names no part of a place."""
+    return F.coalesce(*_PLACE).isNull()
+
+
 def weather_changed(weather: Column) -> Column:
     """Whether the struct `weather` has another status or temperature than the row. A null is no difference."""
     return (weather["weather_status"] != F.col("weather_status")) | (weather["temperature"] != F.col("temperature"))
@@ -98,12 +105,10 @@ def fill_places(
     availability: DataFrame, weather: DataFrame, locations: DataFrame, crowded: Collection[str] = ()
 ) -> DataFrame:
     """Give the rows that were built without any place their station's, if it has one now, and its weather."""
-    names = "zip", "borough", "hood"
-    no_place = " AND ".join(f"{name} IS NULL" for name in names)
-    places = station_places(locations).where(f"NOT ({no_place})").select("station_id", F.struct(*names).alias("place"))
+    places = station_places(locations).where(~lacks_place()).select("station_id", F.struct(*_PLACE).alias("place"))
     placed = (
         availability.join(places, "station_id", "left")
-        .withColumn("placed", F.expr(f"{no_place} AND place IS NOT NULL"))
-        .withColumns({name: F.expr(f"IF(placed, place.{name}, {name})") for name in names})
+        .withColumn("placed", lacks_place() & F.isnotnull("place"))
+        .withColumns({name: F.expr(f"IF(placed, place.{name}, {name})") for name in _PLACE})
     )
     return update_from_weather(join_weather_refresh(placed, weather, crowded=crowded), F.col("placed"))
