@@ -215,3 +215,8 @@ def test_a_refresh_joins_only_the_forecasts_of_past_intervals(warehouse, joined_
 def test_filling_in_places_joins_only_the_rows_without_one(warehouse, joined_stations):
     corrections.fill_missing_places(warehouse, at("12:00"))
     assert (joined_stations, temperatures(warehouse)) == ({4}, [None, None, None, 7])
+
+
+def test_filling_in_weather_joins_only_the_rows_without_any(warehouse, joined_stations):
+    corrections.fill_missing_weather(warehouse, at("12:00"))
+    assert (joined_stations, temperatures(warehouse)) == ({3, 4}, [None, None, 7, None])

@@ -46,7 +46,7 @@ def fill_missing_weather(warehouse: Warehouse, as_of: datetime, since: datetime
     def correction(rows: DataFrame, span: OpenSpan) -> DataFrame:
         return refresh.fill_weather(rows, warehouse.read(WEATHER, *span), crowded)
 
-    return _correct(warehouse, correction, as_of, since)
+    return _correct(warehouse, only_where(refresh.lacks_weather(), correction), as_of, since)
 
 
 def fill_missing_places(warehouse: Warehouse, as_of: datetime, since: datetime | None = None) -> set[date]:

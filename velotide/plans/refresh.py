@@ -31,6 +31,11 @@ def is_stale_forecast(as_of: datetime) -> Column:
     return (F.col("weather_status") == PREDICTED) & (F.col("time_interval") < wall_clock(as_of))
 
 
+def lacks_weather() -> Column:
+    """Whether a row was built without any weather."""
+    return F.isnull("weather_status")
+
+
 def lacks_place() -> Column:
     """Whether a row names no part of a place."""
     return F.coalesce(*_PLACE).isNull()
@@ -98,7 +103,7 @@ def refresh_forecasts(
 def fill_weather(availability: DataFrame, weather: DataFrame, crowded: Collection[str] = ()) -> DataFrame:
     """Give the rows that were built without any weather that of their hour, if there is some now."""
     joined = join_weather_refresh(availability, weather, crowded=crowded)
-    return update_from_weather(joined, F.expr("weather_status IS NULL AND weather IS NOT NULL"))
+    return update_from_weather(joined, lacks_weather() & F.isnotnull("weather"))
 
 
 def fill_places(
