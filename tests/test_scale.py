@@ -25,6 +25,7 @@ from tests.support import (
 )
 from velotide import Export
 from velotide.jobs import corrections, publishing, rollups
+from velotide.models import hour_ahead
 from velotide.operators import crowds, merge
 from velotide.plans import availability, refresh, retention, zips
 from velotide.schemas import AVAILABILITY, DOCKS, SNAPSHOTS, STATION_LOCATIONS, STATIONS, WEATHER
@@ -220,3 +221,9 @@ def test_filling_in_places_joins_only_the_rows_without_one(warehouse, joined_sta
 def test_filling_in_weather_joins_only_the_rows_without_any(warehouse, joined_stations):
     corrections.fill_missing_weather(warehouse, at("12:00"))
     assert (joined_stations, temperatures(warehouse)) == ({3, 4}, [None, None, 7, None])
+
+
+def test_training_takes_more_tasks_for_more_cases(spark, monkeypatch):
+    monkeypatch.setattr(crowds, "TASK_ROWS", 92)
+    cases = hour_ahead.hour_ahead_cases(frame(spark, AVAILABILITY, quarters(range(20))))
+    assert hour_ahead._with_other_days(cases).rdd.getNumPartitions() == 20

@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from velotide.files import Files
 from velotide.functions.clock import HOUR_SECONDS, is_weekend, wall_clock, wall_seconds
 from velotide.functions.status import has_bike_count
+from velotide.operators.crowds import in_bounded_tasks
 from velotide.session import checkpoint, run_together, scratch_scope
 
 _SLOT = ["station_id", "weekend", "hour"]
@@ -74,7 +75,8 @@ def _habits(cases: DataFrame) -> DataFrame:
 def _with_other_days(cases: DataFrame) -> DataFrame:
     """Training cases with the habits of all other days. Their own day would give the outcome away."""
     slot = ", ".join(_SLOT)
-    return cases.withColumn("day", F.to_date("time_interval")).selectExpr(
+    dealt = in_bounded_tasks(cases, "station_id")
+    return dealt.withColumn("day", F.to_date("time_interval")).selectExpr(
         "*",
         *(
             f"sum({value}) OVER (PARTITION BY {slot}) - sum({value}) OVER (PARTITION BY {slot}, day) AS {name}"

@@ -11,6 +11,7 @@ from velotide.session import checkpoint
 
 MAX_GROUP_ROWS = 2_000_000
 MAX_BROADCAST_ROWS = 500_000
+TASK_ROWS = 500_000
 
 # How many sampled rows stand for a group of the greatest allowed size.
 _SAMPLE_PER_GROUP = 50
@@ -26,6 +27,15 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
     return F.broadcast(rows) if is_small(rows) else rows
 
 
+def in_bounded_tasks(rows: DataFrame, *key: str) -> DataFrame:
+    """Count `rows`, which should be stored or checkpointed, and deal them by `key` to tasks of about `TASK_ROWS`.
+
+    Spark sizes tasks by compressed bytes, which say little about the memory that sorting repetitive rows takes.
+    """
+    tasks = max(-(-rows.count() // TASK_ROWS), rows.sparkSession.sparkContext.defaultParallelism)
+    return rows.repartition(tasks, *key)
+
+
 def crowded_groups(
     rows: DataFrame,
     group: Sequence[str],
