@@ -1,5 +1,6 @@
 """What keeps shuffles, files and tasks small as the network grows. All rows are made up."""
 
+import random
 import re
 from datetime import timedelta
 from pathlib import Path
@@ -23,6 +24,7 @@ from tests.support import (
     weather_row,
     write_export,
 )
+from tests.test_streams import plain_shortages
 from velotide import Export
 from velotide.jobs import corrections, publishing, rollups
 from velotide.models import hour_ahead
@@ -32,6 +34,7 @@ from velotide.schemas import AVAILABILITY, DOCKS, SNAPSHOTS, STATION_LOCATIONS,
 from velotide.session import setting
 from velotide.sources.readings import watch_readings
 from velotide.sources.warehouse import Table
+from velotide.streaming import monitors
 from velotide.streaming.availability import ENRICHED_READINGS, stream_enrich_readings
 from velotide.streaming.runner import for_each_batch
 
@@ -227,3 +230,25 @@ def test_training_takes_more_tasks_for_more_cases(spark, monkeypatch):
     monkeypatch.setattr(crowds, "TASK_ROWS", 92)
     cases = hour_ahead.hour_ahead_cases(frame(spark, AVAILABILITY, quarters(range(20))))
     assert hour_ahead._with_other_days(cases).rdd.getNumPartitions() == 20
+
+
+def test_an_hour_with_bikes_throughout_is_followed_by_its_last_moment_alone(spark):
+    hour = [reading(id, 1, DAY + timedelta(minutes=id)) for id in range(60)]
+    assert rows_of(monitors._moments(frame(spark, DOCKS, hour)), "last_id") == [(59,)]
+
+
+def test_shortages_between_stocked_hours_equal_those_of_one_loop(spark):
+    draw, readings = random.Random(0), []
+    for station_id in range(20):
+        moment, bikes = DAY, 1
+        for _ in range(80):
+            moment += timedelta(minutes=draw.choice([0, 5, 20, 40]))
+            bikes = 1 - bikes if draw.random() < 0.2 else bikes
+            readings.append(reading(len(readings) + 1, station_id, moment, bikes))
+    seen = {"created_at": at("02:31"), "last_id": 0, "empty_since": at("02:20")}
+    progress = [{"station_id": id, **seen} for id in range(10)]
+    known = frame(spark, monitors.SHORTAGE_PROGRESS, progress)
+    found = monitors.follow_shortages(frame(spark, DOCKS, readings), known).collect()
+    alerts = [(row.alert.reading_id, row.station_id, *row.alert[1:]) for row in found if row.alert]
+    last = {row.station_id: row[:4] for row in sorted(found, key=lambda row: row.created_at)}
+    assert (sorted(alerts), sorted(last.values())) == plain_shortages(readings, progress)

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from velotide.functions.clock import INTERVAL_MINUTES, from_event_time, minutes, to_event_time
+from velotide.functions.clock import INTERVAL_MINUTES, from_event_time, hour_floor, minutes, to_event_time
 from velotide.functions.status import in_service
 from velotide.operators.crowds import MAX_GROUP_ROWS
 from velotide.operators.lookups import lookup_join
@@ -178,11 +178,24 @@ def read_appended(warehouse: Warehouse, spec: TableSpec) -> DataFrame:
     return warehouse.spark.read.schema(ddl(spec.columns)).parquet(f"{warehouse.root}/{spec.name}").select(*spec.columns)
 
 
+def _telling(readings: DataFrame) -> DataFrame:
+    """The counted readings that can bear on a run, and whether each `is_empty`.
+
+    An hour in which a station was never empty ends any run, and its last moment is enough to show that.
+    """
+    is_empty = (in_service() & (F.col("available_bikes") == 0)).alias("is_empty")
+    counted = readings.where("available_bikes IS NOT NULL").select("station_id", "created_at", "id", is_empty)
+    timed, key = counted.withColumn("hour_start", hour_floor("created_at")), ["station_id", "hour_start"]
+    hours = timed.groupBy(key).agg(F.max("is_empty").alias("ran_empty"), F.max("created_at").alias("last_at"))
+    stocked = hours.where("NOT ran_empty").drop("ran_empty")
+    return lookup_join(timed, stocked, key, "left").where("last_at IS NULL OR created_at = last_at")
+
+
 def _moments(readings: DataFrame) -> DataFrame:
     """One row per station and time: whether it `starts_empty` and `stays_empty`, and if it ends so, `empty_since`."""
-    stocked_id = F.when(~(in_service() & (F.col("available_bikes") == 0)), F.col("id"))
+    stocked_id = F.when(~F.col("is_empty"), F.col("id"))
     return (
-        readings.where("available_bikes IS NOT NULL")
+        _telling(readings)
         .groupBy("station_id", "created_at")
         .agg(
             F.min("id").alias("first_id"),
