@@ -252,3 +252,10 @@ def test_shortages_between_stocked_hours_equal_those_of_one_loop(spark):
     alerts = [(row.alert.reading_id, row.station_id, *row.alert[1:]) for row in found if row.alert]
     last = {row.station_id: row[:4] for row in sorted(found, key=lambda row: row.created_at)}
     assert (sorted(alerts), sorted(last.values())) == plain_shortages(readings, progress)
+
+
+def test_finding_cases_takes_more_tasks_for_more_rows(spark, monkeypatch):
+    monkeypatch.setattr(crowds, "TASK_ROWS", 96)
+    cases = hour_ahead.hour_ahead_cases(frame(spark, AVAILABILITY, quarters(range(20))))
+    assert cases.rdd.getNumPartitions() == 20
+    assert rows_of(cases, F.col("actual_bikes") - F.col("baseline_bikes")) == [(4,)] * (20 * 92)

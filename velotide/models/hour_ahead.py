@@ -51,7 +51,7 @@ def hour_ahead_cases(availability: DataFrame) -> DataFrame:
         return F.first(name).over(in_order.rangeBetween(-seconds, -seconds))
 
     return (
-        availability.where(has_bike_count())
+        in_bounded_tasks(availability.where(has_bike_count()), "station_id")
         .withColumn("second", wall_seconds("time_interval"))
         .select(
             "station_id",
