@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from velotide.session import checkpoint
@@ -16,6 +16,13 @@ TASK_ROWS = 500_000
 # How many sampled rows stand for a group of the greatest allowed size.
 _SAMPLE_PER_GROUP = 50
 
+# How many tasks read a table, how many a shuffle starts with, and how many of those Spark must leave apart.
+_TASK_COUNT_SETTINGS = (
+    "spark.sql.files.minPartitionNum",
+    "spark.sql.shuffle.partitions",
+    "spark.sql.adaptive.coalescePartitions.minPartitionNum",
+)
+
 
 def is_small(rows: DataFrame) -> bool:
     """Whether `rows`, which are counted and so should be stored or checkpointed, are few enough to broadcast."""
@@ -36,6 +43,25 @@ def in_bounded_tasks(rows: DataFrame, *key: str) -> DataFrame:
     return rows.repartition(tasks, *key)
 
 
+def session_sized_for(*tables: DataFrame) -> SparkSession:
+    """Count the stored `tables`, and return a session that scans and shuffles them in tasks of about `TASK_ROWS`.
+
+    This is for plans that run only after they have been handed back, when no lent setting holds any more. Read the
+    tables through the result. Their own session stays as it is, and is returned if one task per core is enough.
+    """
+    spark = tables[0].sparkSession
+    tasks = -(-max(rows.count() for rows in tables) // TASK_ROWS)
+    if tasks <= spark.sparkContext.defaultParallelism:
+        return spark
+    settings = spark.conf.getAll
+    for key in _TASK_COUNT_SETTINGS:
+        settings[key] = str(max(tasks, int(spark.conf.get(key) or 0)))
+    sized = spark.newSession()
+    for key, value in settings.items() - sized.conf.getAll.items():
+        sized.conf.set(key, value)
+    return sized
+
+
 def crowded_groups(
     rows: DataFrame,
     group: Sequence[str],

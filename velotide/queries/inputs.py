@@ -7,6 +7,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from velotide.operators.crowds import session_sized_for
 from velotide.plans.payloads import distinct_payloads
 from velotide.schemas import Feed, TableSpec
 from velotide.session import default_settings
@@ -24,6 +25,11 @@ def tables(spark: SparkSession, folder: str, *specs: TableSpec) -> list[DataFram
     return [table(spark, folder, spec) for spec in specs]
 
 
+def sized_tables(spark: SparkSession, folder: str, *specs: TableSpec) -> list[DataFrame]:
+    """Like `tables`, for a plan that sorts their rows: larger tables give it more tasks instead of larger ones."""
+    return tables(session_sized_for(*tables(spark, folder, *specs)), folder, *specs)
+
+
 def payloads(spark: SparkSession, folder: str, feed: Feed) -> DataFrame:
     """The exported payloads of `feed`, each once."""
     return distinct_payloads(table(spark, folder, feed), feed)

@@ -18,7 +18,7 @@ from velotide.operators import lookups, merge, ordering
 from velotide.plans import availability, locations, refresh, requests, snapshots, weather, zips
 from velotide.plans.payloads import decode_payloads
 from velotide.queries.defaults import ALL_LOADED_AT, EXPORTED_AT, POLLS_LOADED_AT, REFRESHED_AT
-from velotide.queries.inputs import payloads, table, tables, trial
+from velotide.queries.inputs import payloads, sized_tables, table, tables, trial
 from velotide.reports.stations import latest_readings
 from velotide.schemas import (
     AVAILABILITY,
@@ -37,6 +37,7 @@ from velotide.schemas import (
 )
 from velotide.session import allow_repeated_fields
 from velotide.sources.export import Export
+from velotide.sources.spans import dates_of
 
 # Reading and decoding
 
@@ -292,7 +293,7 @@ def latest_per_key(spark: SparkSession, folder: str) -> DataFrame:
 
 def rollup_intervals(spark: SparkSession, folder: str) -> DataFrame:
     """The extremes per station, quarter hour and status, before one status is chosen."""
-    groups = availability.rollup_intervals(table(spark, folder, DOCKS))
+    groups = availability.rollup_intervals(*sized_tables(spark, folder, DOCKS))
     return groups.selectExpr("* EXCEPT (latest)", "latest.id AS last_id")
 
 
@@ -319,13 +320,16 @@ def join_weather_hour(spark: SparkSession, folder: str) -> DataFrame:
 
 def project_availability(spark: SparkSession, folder: str) -> DataFrame:
     """The availability rows that all readings give, before they meet the stored table."""
-    return availability.project_availability(*tables(spark, folder, DOCKS, STATIONS, STATION_LOCATIONS, WEATHER))
+    return availability.project_availability(*sized_tables(spark, folder, DOCKS, STATIONS, STATION_LOCATIONS, WEATHER))
 
 
 def upsert_availability(spark: SparkSession, folder: str, as_of: datetime = EXPORTED_AT) -> DataFrame:
     """The availability rows that a backfill would write, and whether each is new."""
-    stored = table(spark, folder, AVAILABILITY)
-    return merge.upsert_changes(stored, project_availability(spark, folder), AVAILABILITY, as_of)
+    # A stored row of a date without readings meets no incoming one, so it needn't be shuffled and sorted.
+    dates = dates_of(table(spark, folder, DOCKS), "created_at") - {None}
+    (history,) = sized_tables(spark, folder, AVAILABILITY)
+    stored = history.where(F.to_date("time_interval").isin(sorted(dates)))
+    return merge.upsert_changes(stored, project_availability(stored.sparkSession, folder), AVAILABILITY, as_of)
 
 
 # Refreshing forecasts
