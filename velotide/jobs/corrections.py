@@ -14,10 +14,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from velotide.functions.clock import wall_clock
+from velotide.operators.crowds import is_small
 from velotide.plans import refresh
 from velotide.plans.zips import crowded_zips
 from velotide.schemas import AVAILABILITY, STATION_LOCATIONS, WEATHER
-from velotide.sources.spans import dates_of, in_spans
+from velotide.session import checkpoint, scratch_scope
+from velotide.sources.spans import dates_of, in_spans, within
 from velotide.sources.warehouse import Table, Warehouse
 
 OpenSpan = tuple[datetime | None, datetime | None]
@@ -29,14 +31,28 @@ Correction = Callable[[DataFrame, OpenSpan], DataFrame]
 def refresh_weather(
     warehouse: Warehouse, as_of: datetime, match: str = refresh.CALENDAR_HOUR, since: datetime | None = None
 ) -> set[date]:
-    """Replace the forecasts of past intervals with observations or newer forecasts."""
+    """Replace the forecasts of past intervals with observations or newer forecasts.
+
+    The weather rows that change something are found first. If they are few they are broadcast, and no availability
+    row is shuffled; otherwise those with a past forecast are, once.
+    """
+    table, searched = warehouse.table(AVAILABILITY), _from_date_of(since)
     crowded = crowded_zips(warehouse.read(STATION_LOCATIONS))
 
-    def correction(rows: DataFrame, span: OpenSpan) -> DataFrame:
-        weather = warehouse.read(WEATHER, *span) if match == refresh.CALENDAR_HOUR else warehouse.read(WEATHER)
+    def weather_for(span: OpenSpan) -> DataFrame:
+        return warehouse.read(WEATHER, *span) if match == refresh.CALENDAR_HOUR else warehouse.read(WEATHER)
+
+    def correction(hours: DataFrame, rows: DataFrame, span: OpenSpan) -> DataFrame:
+        weather, used = weather_for(span), within(hours, "day", *span)
+        if is_small(used):
+            weather = F.broadcast(weather.join(F.broadcast(used), list(WEATHER.key), "left_semi"))
         return refresh.refresh_forecasts(rows, weather, as_of, match, crowded)
 
-    return _correct(warehouse, only_where(refresh.is_stale_forecast(as_of), correction), as_of, since)
+    with scratch_scope(warehouse.spark):
+        hours = checkpoint(refresh.refreshed_hours(table.between(*searched), weather_for(searched), as_of, match))
+        dates = dates_of(hours, "day")
+        apply_correction(table, dates, only_where(refresh.is_stale_forecast(as_of), partial(correction, hours)), as_of)
+    return dates
 
 
 def fill_missing_weather(warehouse: Warehouse, as_of: datetime, since: datetime | None = None) -> set[date]:
@@ -81,9 +97,13 @@ def apply_correction(table: Table, dates: set[date], correction: Correction, as_
         table.revise(days, partial(stamped, (start, end)), "corrected")
 
 
+def _from_date_of(since: datetime | None) -> OpenSpan:
+    return None if since is None else datetime.combine(since, time.min), None
+
+
 def _correct(warehouse: Warehouse, correction: Correction, as_of: datetime, since: datetime | None) -> set[date]:
     table = warehouse.table(AVAILABILITY)
-    span = (None if since is None else datetime.combine(since, time.min), None)
+    span = _from_date_of(since)
     dates = dates_of(correction(table.between(*span), span).where("corrected"), "time_interval")
     apply_correction(table, dates, correction, as_of)
     return dates

@@ -100,6 +100,20 @@ def refresh_forecasts(
     return update_from_weather(joined, is_stale_forecast(as_of) & weather_changed(F.col("weather")))
 
 
+def refreshed_hours(
+    availability: DataFrame, weather: DataFrame, as_of: datetime, match: str = CALENDAR_HOUR
+) -> DataFrame:
+    """The `zip` and `timestamp` of each weather row that `refresh_forecasts` uses, by the `day` that it corrects.
+
+    Rows with the same code, hour and forecast fare alike. One stands in for them all, chosen before any shuffle.
+    """
+    stale = availability.where(is_stale_forecast(as_of)).withColumn("time_interval", hour_floor("time_interval"))
+    alike = stale.groupBy("zip", "time_interval", "weather_status", "temperature")
+    joined = join_weather_refresh(alike.agg(F.min("station_id").alias("station_id")), weather, match)
+    day = F.to_date("time_interval").cast("timestamp_ntz").alias("day")
+    return joined.where(weather_changed(F.col("weather"))).select("zip", "weather.timestamp", day).distinct()
+
+
 def fill_weather(availability: DataFrame, weather: DataFrame, crowded: Collection[str] = ()) -> DataFrame:
     """Give the rows that were built without any weather that of their hour, if there is some now."""
     joined = join_weather_refresh(availability, weather, crowded=crowded)
