@@ -12,6 +12,7 @@ from velotide.functions.clock import has_date, local_now, wall_clock
 from velotide.jobs.intake import LEDGERS, Tally, load_new_files
 from velotide.jobs.quarantine import quarantine
 from velotide.operators.conform import accepted
+from velotide.operators.crowds import is_small
 from velotide.operators.ordering import assign_ids
 from velotide.plans import locations, snapshots, weather
 from velotide.plans.payloads import require_date
@@ -118,12 +119,20 @@ def store_polls(
 
 
 def archive_snapshots(polls: DataFrame, warehouse: Warehouse) -> None:
-    """Append each poll that is JSON, has a date and isn't archived yet to `stations_raw`, numbered in fetch order."""
+    """Append each poll that is JSON, has a date and isn't archived yet to `stations_raw`, numbered in fetch order.
+
+    Polls are picked and numbered by their keys alone. Their texts are shuffled once, and are never sorted for a join.
+    """
     archive = warehouse.table(STATIONS_RAW)
     with scratch_scope(warehouse.spark):
         compacted = checkpoint(snapshots.project_archive(polls.where(has_date("fetched_at"))))
-        rows = archive.unseen(compacted.where("data IS NOT NULL"), ["poll_id"])
-        archive.append(assign_ids(rows, archive.highest_id(), snapshots.POLL_ORDER))
+        rows, key = compacted.where("data IS NOT NULL"), list(snapshots.POLL_ORDER)
+        new = checkpoint(archive.unseen(rows.drop("data"), ["poll_id"]).select(*key))
+        ids = assign_ids(new, archive.highest_id(), key).distinct()
+        if is_small(new):
+            archive.append(rows.join(F.broadcast(ids), key))
+        else:
+            archive.append(rows.join(ids.hint("shuffle_hash"), key), rebalance=False)
 
 
 def upsert_stations(entries: DataFrame, warehouse: Warehouse, as_of: datetime, keep_newer: bool = False) -> None:
